@@ -1,0 +1,41 @@
+"""Keep the delivery fact, the orders' couriers and the courier ledger current from delivery polls."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from dishledger.files import materialize
+from dishledger.operators.merge import with_keys, without_keys
+from dishledger.operators.verdicts import accepted
+from dishledger.plans import marts, staging
+from dishledger.sources.payloads import DELIVERY
+from dishledger.streaming.sink import merge_batches
+from dishledger.warehouse import core_jobs, tables
+from dishledger.warehouse.store import Transaction, Warehouse
+
+
+def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Prices anew the courier months that each batch touches. Polls must arrive whole and in order."""
+    return merge_batches(delivery_feed, warehouse, "courier_ledger", _merge_polls)
+
+
+def _merge_polls(tx: Transaction, polls: DataFrame) -> None:
+    orders_before = marts.settled_orders(tx.read(tables.DIM_ORDERS))
+    polled = accepted(core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY)))
+    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
+    deliveries = tx.read(tables.FACT_DELIVERIES)
+
+    # A delivery affects the order that it names now, and the order that it is stored under. An order
+    # that changes hands affects the month of its old courier as well as that of its new one.
+    stored_under = with_keys(deliveries, polled, ["delivery_id"]).select("order_sk")
+    touched_orders = polled.select("order_sk").union(stored_under).distinct()
+    old_and_new = with_keys(orders_before.union(orders), touched_orders, ["order_sk"])
+    touched_months = materialize(old_and_new.select(*marts.COURIER_MONTH).distinct())
+
+    to_price = materialize(with_keys(orders, touched_months, marts.COURIER_MONTH))
+    delivered = marts.delivered_orders(
+        to_price,
+        with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_price, ["order_sk"]),
+        with_keys(deliveries, to_price, ["order_sk"]),
+    )
+    untouched = without_keys(tx.read(tables.COURIER_LEDGER), touched_months, marts.COURIER_MONTH)
+    core_jobs.replace_ledger(tx, untouched.unionByName(marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS))))

@@ -1,0 +1,41 @@
+"""Keep the sales fact and the restaurant settlement current from the outbox.
+
+Events must arrive in id order. Each batch is resolved against the dimensions as they are stored at
+that moment. There is no watermark, because a payment may be corrected months later.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from dishledger.files import materialize
+from dishledger.operators.lookups import splittable
+from dishledger.operators.merge import with_keys
+from dishledger.operators.verdicts import accepted
+from dishledger.plans import marts, staging
+from dishledger.streaming.sink import merge_batches
+from dishledger.warehouse import core_jobs, tables
+from dishledger.warehouse.store import Transaction, Warehouse
+
+
+def sales_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upserts payments into the sales fact, and quarantines those that it rejects."""
+    return merge_batches(outbox, warehouse, "product_sales", _merge_sales)
+
+
+def settlement_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Does what `sales_writer` does, and settles anew the restaurant days that each batch touches."""
+    return merge_batches(outbox, warehouse, "restaurant_settlement", _merge_sales_and_settle)
+
+
+def _merge_sales(tx: Transaction, outbox: DataFrame) -> DataFrame:
+    return core_jobs.merge_payments(tx, accepted(staging.events(outbox)))
+
+
+def _merge_sales_and_settle(tx: Transaction, outbox: DataFrame) -> None:
+    """A touched day is summed again from the fact, so corrections need no undoing and rounding never adds up."""
+    new_sales = _merge_sales(tx, outbox)
+    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *marts.RESTAURANT_DAY)
+    touched_days = with_keys(orders, new_sales, ["order_sk"]).select(*marts.RESTAURANT_DAY).distinct()
+    to_settle = materialize(with_keys(orders, splittable(touched_days), marts.RESTAURANT_DAY))
+    sales = with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_settle, ["order_sk"])
+    tx.merge(tables.RESTAURANT_SETTLEMENT, core_jobs.settle(tx, to_settle, sales))
