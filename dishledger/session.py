@@ -1,5 +1,10 @@
 """Spark sessions, and the settings that the library relies on."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -32,3 +37,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster, and return their results.
+
+    If a step fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in started]

@@ -47,6 +47,7 @@ RESTAURANT_DOCS = Source("restaurant_docs")
 ORDER_DOCS = Source("order_docs")
 COURIER_FEED = Source("courier_feed")
 DELIVERY_FEED = Source("delivery_feed")
+ALL = (LOYALTY_RANKS, LOYALTY_USERS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
