@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_SETUP = threading.Lock()
 
@@ -91,3 +93,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive the loss of any executor."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Materialize `rows`, and compute one SQL aggregate of them in the same pass."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measured")))
+    return saved, observation.get["measured"]

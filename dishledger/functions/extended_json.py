@@ -7,13 +7,21 @@ _LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][
 _MONTH_AND_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 _REAL_DAY = rf"(?!0000)(?:\d{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29)"
 _REAL_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ESCAPED_ASCII = r"\\u00[2-7]"
 
-# Quotes inside a JSON string are escaped, so these patterns cannot match text that only looks like a wrapper.
-_ID_WRAPPER = r'\{\s*"\$oid"\s*:\s*("(?:[^"\\]++|\\.)*+")\s*\}'
-_DATE_WRAPPER = rf'\{{\s*"\$date"\s*:\s*"({_REAL_DAY})T({_REAL_CLOCK})(?:\.\d+)?Z"\s*\}}'
 
-# Spellings that would hide a wrapper from the patterns above: escaped ASCII, or its key given twice.
-_UNUSUAL_SPELLING = r'\\u00[2-7]|,\s*"\$(?:oid|date)"'
+def _wrapper(key: str, value: str) -> str:
+    """A pattern for an object with just this key, which may repeat.
+
+    Quotes inside a JSON string are escaped, so it cannot match text that only looks like a wrapper.
+    """
+    member = rf'\s*+"\{key}"\s*+:\s*+'
+    return rf"\{{{member}(?:{_STRING}\s*+,{member})*?{value}\s*+\}}"
+
+
+_ID_WRAPPER = _wrapper("$oid", f"({_STRING})")
+_DATE_WRAPPER = _wrapper("$date", rf'"({_REAL_DAY})T({_REAL_CLOCK})(?:\.\d+)?Z"')
 
 
 def unwrap(column: str) -> Column:
@@ -23,5 +31,7 @@ def unwrap(column: str) -> Column:
     including wrappers that cannot be read, such as a date on 30 February.
     """
     document = F.col(column)
-    respelled = F.when(document.rlike(_UNUSUAL_SPELLING), F.to_json(F.try_parse_json(document))).otherwise(document)
+    # Escapes could hide a wrapper from the patterns, so the rare document that escapes ASCII is respelled first.
+    may_hide_wrapper = document.contains("\\u00") & document.rlike(_ESCAPED_ASCII)
+    respelled = F.when(may_hide_wrapper, F.to_json(F.try_parse_json(document))).otherwise(document)
     return F.regexp_replace(F.regexp_replace(respelled, _ID_WRAPPER, "$1"), _DATE_WRAPPER, '"$1 $2"')

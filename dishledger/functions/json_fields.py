@@ -1,83 +1,86 @@
-"""Strict readers for the fields of a JSON payload.
+"""Strictly typed JSON: a field is readable only if it is present, not null and of its declared type.
 
-Each reader takes a variant expression and a path into it, and returns SQL that gives the field's
-value, or null if the field is absent, null or of another JSON type. `from_json` cannot do this: it
-reads the number 5 as text and the text "5" as money.
+`from_json` is too forgiving for that: it reads the number 5 as text and the text "5" as money. So a
+payload is parsed into variants, which remember their JSON types. Each reader here takes SQL for one
+variant and returns SQL for its value, or for null if it is unreadable.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-Reader = Callable[[str, str], str]
-
-# Where `parse_framed` puts the payload.
-PAYLOAD_PATH = "$[0]"
+Reader = Callable[[str], str]
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 
 
 def parse_framed(json_text: str) -> str:
-    """Parse the array [payload, hash of the payload].
+    """Parse the list [payload, hash of the payload]. Pass the result on to `framed_object`.
 
     Spark's parser stops after the first JSON value and ignores what follows. In the frame, anything
-    that follows either breaks the array or takes the place of the hash, which `is_one_object` notices.
+    that follows either breaks the list or takes the place of the hash.
     """
     return f"try_parse_json(concat('[', {json_text}, ',', hash({json_text}), ']'))"
 
 
-def is_one_object(json_text: str, framed: str) -> str:
-    """Whether the text that was parsed into `framed` is exactly one complete JSON object."""
-    return rf"{json_text} RLIKE r'^\s*\{{' AND {_value(framed, '$[1]', 'bigint')} = hash({json_text})"
+def framed_object(json_text: str, framed: str, sql_type: str) -> str:
+    """The payload as a struct or map of variants, or null if the text is not exactly one JSON object."""
+    is_whole = f"try_variant_get({framed}, '$[1]', 'bigint') = hash({json_text})"
+    return f"IF({is_whole}, try_variant_get({framed}, '$[0]', '{sql_type}'), NULL)"
+
+
+def object_type(keys: Iterable[str]) -> str:
+    """A struct with a variant per key. An absent key gives null, and a JSON null gives a variant that holds null."""
+    return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
 
 
-def text(variant: str, path: str) -> str:
-    return f"IF({_kind(variant, path)} = 'STRING', {_value(variant, path, 'string')}, NULL)"
+def text(variant: str) -> str:
+    return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
 
 
-def integer(variant: str, path: str) -> str:
-    return f"IF({_kind(variant, path)} = 'BIGINT', {_value(variant, path, 'int')}, NULL)"
+def integer(variant: str) -> str:
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS int), NULL)"
 
 
-def bigint(variant: str, path: str) -> str:
-    return f"IF({_kind(variant, path)} = 'BIGINT', {_value(variant, path, 'bigint')}, NULL)"
+def bigint(variant: str) -> str:
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', CAST({variant} AS bigint), NULL)"
 
 
-def money(variant: str, path: str) -> str:
+def money(variant: str) -> str:
     """A number, rounded half up to five places."""
-    return _number(variant, path, "decimal(19,5)")
+    return _number(variant, "decimal(19,5)")
 
 
-def cents_or_zero(variant: str, path: str) -> str:
+def cents_or_zero(variant: str) -> str:
     """A number, rounded half up to cents. An absent field reads as 0; an explicit null does not."""
-    return f"IF(variant_get({variant}, '{path}') IS NULL, 0, {_number(variant, path, 'decimal(14,2)')})"
+    return f"IF({variant} IS NULL, 0, {_number(variant, 'decimal(14,2)')})"
 
 
-def time(variant: str, path: str) -> str:
+def time(variant: str) -> str:
     """Text of the form yyyy-MM-dd HH:mm:ss that names a real moment."""
-    return _timestamp(variant, path, f"({_DAY} {_CLOCK})")
+    return _timestamp(f"CAST({variant} AS string)", f"({_DAY} {_CLOCK})")
 
 
-def precise_time(variant: str, path: str) -> str:
+def precise_time(variant: str) -> str:
     """Like `time`, with an optional fraction of up to six digits that is kept."""
-    return _timestamp(variant, path, rf"({_DAY} {_CLOCK}(\.\d{{1,6}})?)")
+    return _timestamp(f"CAST({variant} AS string)", rf"({_DAY} {_CLOCK}(\.\d{{1,6}})?)")
 
 
-def document_id(variant: str, path: str) -> str:
+def document_id(variant: str) -> str:
     """Text, or the document store's wrapper {"$oid": text}."""
-    unwrapped = _value(variant, f"{path}.$oid", "string")
-    return f"IF({_is_wrapper(variant, path, '$oid')}, {unwrapped}, {text(variant, path)})"
+    return f"IF({_is_wrapper(variant, '$oid')}, {_unwrapped(variant, '$oid')}, {text(variant)})"
 
 
-def document_time(variant: str, path: str) -> str:
+def document_time(variant: str) -> str:
     """A `time`, or the document store's wrapper {"$date": UTC instant}, whose fraction is dropped."""
-    unwrapped = _timestamp(variant, f"{path}.$date", rf"({_DAY}T{_CLOCK})(\.\d+)?Z")
-    return f"IF({_is_wrapper(variant, path, '$date')}, {unwrapped}, {time(variant, path)})"
+    instant = _timestamp(_unwrapped(variant, "$date"), rf"({_DAY}T{_CLOCK})(\.\d+)?Z")
+    return f"IF({_is_wrapper(variant, '$date')}, {instant}, {time(variant)})"
 
 
 def list_of(members: Mapping[str, tuple[str, Reader]]) -> Reader:
-    """A reader for a list of objects. `members` maps each struct field to its JSON key and reader."""
-    fields = ", ".join(f"{read('item', f'$.{key}')} AS {name}" for name, (key, read) in members.items())
-    return lambda variant, path: f"transform({_value(variant, path, 'array<variant>')}, item -> struct({fields}))"
+    """A reader for a list of objects. `members` maps each field of the resulting structs to its JSON key and reader."""
+    item_type = object_type(key for key, _ in members.values())
+    fields = ", ".join(f"{read(f'item.{key}')} AS {name}" for name, (key, read) in members.items())
+    return lambda variant: f"transform(try_cast({variant} AS array<{item_type}>), item -> struct({fields}))"
 
 
 def json_type(variant: str) -> str:
@@ -86,21 +89,17 @@ def json_type(variant: str) -> str:
     return f"coalesce(try_element_at({names}, left(schema_of_variant({variant}), 3)), 'number')"
 
 
-def _kind(variant: str, path: str) -> str:
-    return f"schema_of_variant(variant_get({variant}, '{path}'))"
-
-
-def _value(variant: str, path: str, sql_type: str) -> str:
-    return f"try_variant_get({variant}, '{path}', '{sql_type}')"
+def _is_wrapper(variant: str, key: str) -> str:
+    return f"schema_of_variant({variant}) = 'OBJECT<`{key}`: STRING>'"
 
 
-def _is_wrapper(variant: str, path: str, key: str) -> str:
-    return f"{_kind(variant, path)} = 'OBJECT<`{key}`: STRING>'"
+def _unwrapped(variant: str, key: str) -> str:
+    return f"variant_get({variant}, '$.{key}', 'string')"
 
 
-def _number(variant: str, path: str, sql_type: str) -> str:
-    return f"IF({_kind(variant, path)} IN ('STRING', 'BOOLEAN'), NULL, {_value(variant, path, sql_type)})"
+def _number(variant: str, sql_type: str) -> str:
+    return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS {sql_type}))"
 
 
-def _timestamp(variant: str, path: str, pattern: str) -> str:
-    return rf"try_cast(regexp_extract({_value(variant, path, 'string')}, r'^{pattern}\z', 1) AS timestamp_ntz)"
+def _timestamp(value: str, pattern: str) -> str:
+    return rf"try_cast(regexp_extract({value}, r'^{pattern}\z', 1) AS timestamp_ntz)"

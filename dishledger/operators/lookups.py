@@ -1,11 +1,11 @@
 """Joins that attach one row of another table to each row."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dishledger.files import materialize
+from dishledger.files import materialize_measuring
 from dishledger.operators.ordering import latest, running, sort_in_slices
 
 
@@ -18,15 +18,18 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
-def with_first_miss(rows: DataFrame, position: str, miss: str) -> DataFrame:
-    """Add `first_miss`: the lowest `position` at which the condition `miss` holds, or null if it never does."""
-    rows = materialize(rows)
-    return rows.withColumn("first_miss", rows.where(miss).select(F.min(position)).scalar())
+class Queue(NamedTuple):
+    """Rows in arrival order, cut at the first one that cannot be resolved yet."""
 
+    ready: DataFrame
+    waiting: DataFrame
 
-def before_first_miss(rows: DataFrame, position: str) -> DataFrame:
-    """The rows of `with_first_miss` that a load reaches before it has to wait."""
-    return rows.where(f"first_miss IS NULL OR {position} < first_miss")
+
+def cut_at_first_miss(rows: DataFrame, position: str, miss: str) -> Queue:
+    """The rows before the lowest `position` at which the condition `miss` holds, and all the others."""
+    rows, first_miss = materialize_measuring(rows, f"min(IF({miss}, {position}, NULL))")
+    is_ready = "true" if first_miss is None else f"{position} < {first_miss}"
+    return Queue(ready=rows.where(is_ready), waiting=rows.where(f"NOT {is_ready}"))
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ seconds since 1970, so these keys are the same in every run and need no shuffle
 from pyspark.sql import DataFrame
 
 from dishledger.functions import times
-from dishledger.operators.lookups import before_first_miss, with_first_miss
+from dishledger.operators.lookups import Queue, cut_at_first_miss
 from dishledger.operators.verdicts import collapse_accepted, first_that_applies, judge
 from dishledger.plans import current
 
@@ -53,7 +53,7 @@ def known_restaurants(staged: DataFrame, dim_restaurants: DataFrame) -> DataFram
     """The valid staged restaurants, with `restaurant_sk`, that come before the first one the dimension lacks."""
     keys = dim_restaurants.select("restaurant_id", "restaurant_sk")
     resolved = staged.where("defect IS NULL").drop("object_value").join(keys, "restaurant_id", "left")
-    return before_first_miss(with_first_miss(resolved, "first_seq", "restaurant_sk IS NULL"), "first_seq")
+    return cut_at_first_miss(resolved, "first_seq", "restaurant_sk IS NULL").ready
 
 
 def products(keyed_restaurants: DataFrame) -> DataFrame:
@@ -69,11 +69,10 @@ def products(keyed_restaurants: DataFrame) -> DataFrame:
     return collapse_accepted(judged, ["product_id"], ["record_id", "item_no"], first)
 
 
-def order_queue(staged: DataFrame, dim_restaurants: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """The staged orders with their restaurant and user resolved.
+def order_queue(staged: DataFrame, dim_restaurants: DataFrame, dim_users: DataFrame) -> Queue:
+    """The staged orders with their restaurant and user resolved, cut at the first valid one that lacks either.
 
-    `miss` says what a valid order lacks, and `first_miss` is the staging id of the first such order.
-    An invalid order is never a miss, so it blocks nothing.
+    `miss` says what an order lacks. An invalid order is never a miss, so it blocks nothing.
     """
     miss = first_that_applies({"unknown_restaurant": "restaurant_sk IS NULL", "unknown_user": "user_sk IS NULL"})
     judged = _judge_staged(staged, ["order_key", "order_status", "order_ts", "restaurant_id", "user_id", "first_seq"])
@@ -82,16 +81,16 @@ def order_queue(staged: DataFrame, dim_restaurants: DataFrame, dim_users: DataFr
         .join(dim_users.select("user_id", "user_sk"), "user_id", "left")
         .selectExpr("* EXCEPT (restaurant_id, user_id)", f"IF(reason IS NULL, {miss}, NULL) AS miss")
     )
-    return with_first_miss(resolved, "first_seq", "miss IS NOT NULL")
+    return cut_at_first_miss(resolved, "first_seq", "miss IS NOT NULL")
 
 
-def orders(queue: DataFrame) -> DataFrame:
+def orders(queue: Queue) -> DataFrame:
     """The orders before the first miss. That order and all later ones wait, so that the cursor passes none."""
-    return before_first_miss(queue, "first_seq").selectExpr(
+    return queue.ready.selectExpr(
         "first_seq AS order_sk",
         f"{times.to_seconds('order_ts')} AS timestamp_sk",
         "CAST(NULL AS bigint) AS courier_sk",
-        "* EXCEPT (first_seq, order_ts, miss, first_miss)",
+        "* EXCEPT (first_seq, order_ts, miss)",
     )
 
 

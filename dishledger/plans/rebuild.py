@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import Queue, splittable
 from dishledger.operators.merge import updated_rows
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, facts, marts, staging
@@ -45,7 +45,7 @@ class Rebuild:
         return materialize(accepted(dimensions.couriers(staged)).drop("load_ts"))
 
     @cached_property
-    def order_queue(self) -> DataFrame:
+    def order_queue(self) -> Queue:
         staged = staging.decoded_documents(self._landing.read(source.ORDER_DOCS), payloads.ORDER)
         return dimensions.order_queue(staged, self.restaurants, splittable(self.users))
 

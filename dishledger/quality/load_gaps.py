@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.files import materialize
+from dishledger.files import materialize_measuring
+from dishledger.operators.lookups import Queue
 from dishledger.operators.ordering import number_rows
 
 
-def pending_orders(order_queue: DataFrame) -> DataFrame:
+def pending_orders(order_queue: Queue) -> DataFrame:
     """The first order that cannot be resolved and all valid orders behind it, each with its own fault, if any."""
-    waiting = order_queue.where("reason IS NULL AND first_seq >= first_miss").select("order_key", "first_seq", "miss")
-    blocker = order_queue.where("miss IS NOT NULL").select(F.min_by("order_key", "first_seq")).scalar()
+    waiting = order_queue.waiting.where("reason IS NULL").select("order_key", "first_seq", "miss")
+    blocker = waiting.where("miss IS NOT NULL").select(F.min_by("order_key", "first_seq")).scalar()
     queue = number_rows(waiting, ["first_seq"], "queue_position").withColumn("blocked_by", blocker)
     return queue.selectExpr(
         "order_key", "first_seq", "queue_position", "coalesce(miss, 'waiting') AS reason", "blocked_by"
@@ -25,9 +26,10 @@ def rejected_payments(resolved_payments: DataFrame) -> DataFrame:
         "rejection AS reason",
         "IF(well_formed, coalesce(product_cost, 0), NULL) AS cost",
     )
-    payments = materialize(readable.groupBy("event_id", "order_id", "reason").agg(F.sum("cost").alias("amount")))
-    cursor = payments.where("reason IS NULL").select(F.max("event_id")).scalar()
-    return payments.where("reason IS NOT NULL").withColumn("lost", F.coalesce(F.col("event_id") < cursor, F.lit(False)))
+    payments = readable.groupBy("event_id", "order_id", "reason").agg(F.sum("cost").alias("amount"))
+    payments, cursor = materialize_measuring(payments, "max(IF(reason IS NULL, event_id, NULL))")
+    is_lost = "false" if cursor is None else f"event_id < {cursor}"
+    return payments.where("reason IS NOT NULL").selectExpr("*", f"{is_lost} AS lost")
 
 
 def rejected_deliveries(resolved_deliveries: DataFrame) -> DataFrame:

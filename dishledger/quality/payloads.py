@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dishledger.functions import json_fields
 from dishledger.operators.merge import union_all
 from dishledger.sources import payloads
-from dishledger.sources.decoding import decode, parse
+from dishledger.sources.decoding import decode
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing, Source
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Merge, Table
@@ -56,10 +56,11 @@ def key_profile(landing: Landing) -> DataFrame:
         )
         for source in (*payloads.POLLED, LOYALTY_OUTBOX)
     )
-    members = f"variant_get(_json, '{json_fields.PAYLOAD_PATH}', 'map<string,variant>')"
+    parsed = texts.selectExpr("*", f"{json_fields.parse_framed('text')} AS framed")
+    members = json_fields.framed_object("text", "framed", "map<string,variant>")
     shape = f"map_entries(transform_values({members}, (key, value) -> {json_fields.json_type('value')}))"
     # Copies of a record are dropped once only its keys are left, so that no payload is shuffled.
-    shapes = parse(texts, "text").selectExpr("source", "record_id", "seen", f"{shape} AS shape").distinct()
+    shapes = parsed.selectExpr("source", "record_id", "seen", f"{shape} AS shape").distinct()
     keys = shapes.selectExpr("source", "seen", "inline_outer(shape) AS (json_key, json_type)")
     return (
         keys.where("json_key IS NOT NULL")

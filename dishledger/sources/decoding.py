@@ -22,14 +22,22 @@ class Field:
     path: str
     read: json_fields.Reader
     unreadable_if: str | None = None
-    only_if: str = "true"
+    only_if: str | None = None
 
-    def value(self, variant: str) -> str:
-        return f"IF({self.only_if}, {self.read(variant, f'{json_fields.PAYLOAD_PATH}.{self.path}')}, NULL)"
+    @property
+    def top_level_key(self) -> str:
+        return self.path.partition(".")[0]
+
+    def value(self, members: str) -> str:
+        """SQL for the column, given the payload's top-level members."""
+        variant, inner_path = f"{members}.{self.top_level_key}", self.path.partition(".")[2]
+        value = self.read(f"variant_get({variant}, '$.{inner_path}')" if inner_path else variant)
+        return f"IF({self.only_if}, {value}, NULL)" if self.only_if else value
 
     @property
     def unreadable(self) -> str:
-        return f"{self.only_if} AND ({self.unreadable_if or f'{self.column} IS NULL'})"
+        condition = self.unreadable_if or f"{self.column} IS NULL"
+        return f"{self.only_if} AND ({condition})" if self.only_if else condition
 
 
 @dataclass(frozen=True)
@@ -52,31 +60,25 @@ class Payload:
         return Payload([each for each in self.fields if each.column in columns])
 
 
-def parse(rows: DataFrame, text: str) -> DataFrame:
-    """Add `_json`, a variant that holds the payload at `PAYLOAD_PATH`, or null if it is not one JSON object."""
-    prepare(rows.sparkSession)
-    framed = rows.selectExpr("*", f"{json_fields.parse_framed(text)} AS _framed")
-    return framed.selectExpr(*rows.columns, f"IF({json_fields.is_one_object(text, '_framed')}, _framed, NULL) AS _json")
-
-
 def decode(rows: DataFrame, payload: Payload, text: str = "body") -> DataFrame:
     """Add a typed column per field of the payload, null where unreadable, and two columns that judge it.
 
     `well_formed` says that every field is readable. `defect` is null for a valid payload, and
     otherwise names the first fault: `not_object`, `unreadable_field:<path>` or a broken rule.
     """
-    values = ", ".join(f"{each.value('_json')} AS {each.column}" for each in payload.fields)
-    # Filters are not pushed below a generator. Below a plain projection, each would parse the text again.
-    typed = parse(rows, text).selectExpr(
-        *rows.columns, f"inline_outer(array(struct(_json IS NULL AS _not_object, {values})))"
-    )
-    malformed = {"not_object": "_not_object"} | {
-        f"unreadable_field:{each.path}": each.unreadable for each in payload.fields
-    }
-    return typed.selectExpr(
-        "* EXCEPT (_not_object)",
-        f"NOT ({' OR '.join(malformed.values())}) AS well_formed",
-        f"{first_that_applies({**malformed, **payload.violations})} AS defect",
+    prepare(rows.sparkSession)
+    declared = json_fields.object_type(dict.fromkeys(each.top_level_key for each in payload.fields))
+    faults = {"not_object": "_members IS NULL"}
+    faults |= {f"unreadable_field:{each.path}": each.unreadable for each in payload.fields}
+    defect = f"coalesce(_fault, {first_that_applies(payload.violations)})" if payload.violations else "_fault"
+    added = ", ".join([*payload.columns, "_fault IS NULL AS well_formed", f"{defect} AS defect"])
+    return (
+        rows.selectExpr("*", f"{json_fields.parse_framed(text)} AS _framed")
+        .selectExpr("*", f"{json_fields.framed_object(text, '_framed', declared)} AS _members")
+        .selectExpr("*", *(f"{each.value('_members')} AS {each.column}" for each in payload.fields))
+        .selectExpr("*", f"{first_that_applies(faults)} AS _fault")
+        # Filters are not pushed below a generator. Below a plain projection, each would parse the text again.
+        .selectExpr(*rows.columns, f"inline_outer(array(struct({added})))")
     )
 
 

@@ -49,7 +49,9 @@ COURIER_FEED = Source("courier_feed")
 DELIVERY_FEED = Source("delivery_feed")
 ALL = (LOYALTY_RANKS, LOYALTY_USERS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
+# The least and the most compressed input that is worth a task of its own.
+_MIN_TASK_BYTES = 128 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 class Landing:
@@ -71,7 +73,8 @@ class Landing:
             rows = rows.where(self._condition(source))
         cores = self.spark.sparkContext.defaultParallelism
         files, size = self.folder.size(source.file_name)
-        return rows.repartition(cores) if source.text and files < cores and size < cores * _BYTES_PER_TASK else rows
+        tasks = min(cores, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks) if source.text and files < tasks and size < cores * _MAX_TASK_BYTES else rows
 
     def dated_before(self, moment: datetime) -> "Landing":
         """Only the rows whose own time lies before `moment`, however late they were written."""

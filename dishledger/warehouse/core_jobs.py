@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from dishledger.files import materialize
 from dishledger.operators import merge
 from dishledger.operators.ordering import number_rows
+from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, facts, marts
+from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode
 from dishledger.warehouse import tables
@@ -43,29 +45,24 @@ def load_products(tx: Transaction) -> None:
     if last_restaurant is None:
         return
     items = dimensions.products(restaurants)
-    append_with_new_keys(tx, table, items.where("reason IS NULL"), ["record_id", "item_no"])
-    tx.merge(table.quarantine, items.where("reason IS NOT NULL"))
+    tx.load(table, number_rows(items, ["record_id", "item_no"], table.surrogate, next_key(tx, table)), cursor=None)
     tx.set_cursor(table.name, last_restaurant)
 
 
-def append_with_new_keys(tx: Transaction, table: Table, batch: DataFrame, order: list[str]) -> None:
-    """Append the rows not yet stored, with surrogate keys that continue in `order` after the highest stored one."""
-    highest = 0
-    if tx.has(table):
-        stored = tx.read(table)
-        highest = stored.agg(F.max(table.surrogate)).first()[0]
-        batch = merge.missing_rows(stored, materialize(batch), table.key)
-    tx.put(table, number_rows(batch, order, table.surrogate, start=highest + 1), Merge.APPEND)
+def next_key(stored: Snapshot, table: Table) -> int:
+    """The surrogate key that follows the highest one stored."""
+    return stored.read(table).agg(F.max(table.surrogate)).first()[0] + 1 if stored.has(table) else 1
 
 
 def load_orders(tx: Transaction) -> None:
-    """An order can change its date while it waits, after the time dimension has passed it; that time is added here."""
+    """Also adds the order times that their dimension lacks, since a waiting order can change its date."""
     staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER, tables.DIM_ORDERS)
     queue = dimensions.order_queue(staged, tx.read(tables.DIM_RESTAURANTS), tx.read(tables.DIM_USERS))
     orders = dimensions.orders(queue)
-    order_times = orders.where("reason IS NULL").select("timestamp_sk").distinct()
-    tx.merge(tables.DIM_TIMESTAMPS, dimensions.with_calendar(order_times))
-    tx.load(tables.DIM_ORDERS, orders)
+    order_times = dimensions.with_calendar(accepted(orders).select("timestamp_sk").distinct())
+    run_together(
+        tx.spark, lambda: tx.load(tables.DIM_ORDERS, orders), lambda: tx.merge(tables.DIM_TIMESTAMPS, order_times)
+    )
 
 
 def load_couriers(tx: Transaction) -> None:
@@ -92,8 +89,12 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
     """Merge decoded polls into the delivery fact and the orders' couriers, and return them as judged."""
     orders = tx.read(tables.DIM_ORDERS)
     resolved = materialize(facts.resolve_deliveries(staged_polls, orders, tx.read(tables.DIM_COURIERS)))
-    tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("load_ts"))
-    tx.put(tables.DIM_ORDERS, merge.updated_rows(orders, facts.order_couriers(resolved), ["order_sk"]), Merge.UPSERT)
+    reassigned = merge.updated_rows(orders, facts.order_couriers(resolved), ["order_sk"])
+    run_together(
+        tx.spark,
+        lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("load_ts")),
+        lambda: tx.put(tables.DIM_ORDERS, reassigned, Merge.UPSERT),
+    )
     return resolved
 
 

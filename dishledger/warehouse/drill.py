@@ -31,4 +31,4 @@ def load_sales_with_stops(landing: Landing, warehouse_dir: str) -> Snapshot:
     with suppress(LoadStopped):
         run_jobs(_StopsBeforeEventCursor(spark, warehouse_dir), jobs_behind("stg_events"), landing)
     run_jobs(Warehouse(spark, warehouse_dir), jobs_behind("stg_events", "dim_orders"), landing)
-    return run_jobs(Warehouse(spark, warehouse_dir), jobs_behind("fact_product_sales"), landing)
+    return run_jobs(Warehouse(spark, warehouse_dir), jobs_behind("dim_timestamps", "fact_product_sales"), landing)

@@ -19,14 +19,18 @@ logger = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    """A staging job reads a landing table; any other job reads what the jobs it comes `after` have stored."""
+    """A staging job reads a landing table; any other job reads what the jobs it comes `after` have stored.
+
+    A job does not need those that it `yields_to`. It writes to their tables, so it waits for them if they run.
+    """
 
     run: Callable[..., None]
     reads: Source | None = None
     after: tuple[str, ...] = ()
+    yields_to: tuple[str, ...] = ()
 
 
-# Every job is listed below the jobs that it comes after.
+# Every job is listed below the jobs that it waits for.
 JOBS = {
     "stg_orders": Job(partial(staging_jobs.stage_documents, table=tables.STG_ORDERS), reads=source.ORDER_DOCS),
     "stg_users": Job(partial(staging_jobs.stage_documents, table=tables.STG_USERS), reads=source.USER_DOCS),
@@ -43,7 +47,7 @@ JOBS = {
     "dim_timestamps": Job(core_jobs.load_timestamps, after=("stg_orders",)),
     "dim_couriers": Job(core_jobs.load_couriers, after=("stg_couriers",)),
     "dim_products": Job(core_jobs.load_products, after=("dim_restaurants",)),
-    "dim_orders": Job(core_jobs.load_orders, after=("dim_users", "dim_restaurants", "dim_timestamps")),
+    "dim_orders": Job(core_jobs.load_orders, after=("stg_orders", "dim_users", "dim_restaurants"), yields_to=("dim_timestamps",)),
     "fact_product_sales": Job(core_jobs.load_sales, after=("stg_events", "dim_orders", "dim_products")),
     "fact_deliveries": Job(core_jobs.load_deliveries, after=("stg_deliveries", "dim_orders", "dim_couriers")),
     "restaurant_settlement": Job(core_jobs.load_settlement, after=("fact_product_sales",)),
@@ -90,7 +94,7 @@ def run_jobs(warehouse: Warehouse, names: Iterable[str], landing: Landing | None
     started: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=len(JOBS)) as pool:
         for name in sorted(names, key=list(JOBS).index):
-            predecessors = [started[other] for other in JOBS[name].after if other in started]
+            predecessors = [started[other] for other in JOBS[name].after + JOBS[name].yields_to if other in started]
             started[name] = pool.submit(inheritable_thread_target(warehouse.spark)(run), name, predecessors)
     for outcome in started.values():
         outcome.result()

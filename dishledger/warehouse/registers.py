@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
-from dishledger.operators.merge import collapse, last_per_key, with_keys
-from dishledger.operators.ordering import running, sort_in_slices, total
+from dishledger.operators.merge import collapse, last_per_key, with_keys, without_keys
+from dishledger.operators.ordering import number_rows, running, sort_in_slices, total
 from dishledger.plans import current
 from dishledger.sources.decoding import decode
 from dishledger.sources.payloads import LINE_NUMBERS, ORDER
-from dishledger.warehouse.core_jobs import append_with_new_keys
+from dishledger.warehouse.core_jobs import next_key
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Merge, Table
 from dishledger.warehouse.tables import BIGINT, INT, MONEY, TEXT, TIME
@@ -58,7 +58,8 @@ def number_new_orders(warehouse: Warehouse, records: DataFrame, batch: int) -> N
     keyed = decode(records, ORDER.only("order_key")).where("order_key IS NOT NULL")
     arrivals = keyed.groupBy("order_key").agg(F.min("seq").alias("first_seq")).withColumn("batch", F.lit(batch))
     with warehouse.transaction() as tx:
-        append_with_new_keys(tx, ORDER_NUMBERS, arrivals, ["first_seq"])
+        new = without_keys(arrivals, tx.read(ORDER_NUMBERS), ORDER_NUMBERS.key)
+        tx.merge(ORDER_NUMBERS, number_rows(new, ["first_seq"], "id", start=next_key(tx, ORDER_NUMBERS)))
 
 
 def merge_sales_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:

@@ -76,11 +76,14 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that can be changed. It sees its own changes; others see them once it is published."""
+    """A snapshot that can be changed. It sees its own changes; others see them once it is published.
 
-    def __init__(self, start: Snapshot, verify_keys: bool):
+    Different tables may be changed from different threads at once.
+    """
+
+    def __init__(self, start: Snapshot):
         super().__init__(start.spark, start.folder, dict(start.manifest))
-        self._verify_keys = verify_keys
+        self._added: list[tuple[Table, list[str]]] = []
 
     def set_cursor(self, name: str, position: int | None) -> None:
         self.manifest[f"cursor:{name}"] = position
@@ -118,13 +121,28 @@ class Transaction(Snapshot):
         routed.write.partitionBy("verdict").parquet(self.folder.path(folder))
         measured = _checked(table, observation)
         parts = {verdict: [f"{folder}/verdict={verdict}"] if measured[verdict] else [] for verdict in ("kept", "rejected")}
-        self._verify(table, parts["kept"])
         self._merge_written(table, parts["kept"])
         self._merge_written(table.quarantine, parts["rejected"])
         if measured.get("cursor") is not None:
             self.set_cursor(table.name, measured["cursor"])
         return self._scan(table, parts["kept"])
 
+    def verify_keys(self) -> None:
+        """Raise if any rows added so far repeat a unique key among themselves, or point at a missing parent."""
+        faults = []
+        for table, folders in self._added:
+            if not folders or table.is_quarantine:
+                continue
+            rows = self._scan(table, folders)
+            found = {f"unique ({', '.join(key)})": constraints.repeated_keys(rows, key) for key in table.unique_keys}
+            for parent in table.parents:
+                dangling = constraints.dangling_keys(rows, self.read(parent), parent.surrogate)
+                found[f"{parent.surrogate} in {parent.name}"] = dangling
+            faults += [keys.select(F.lit(_broken(table, rule)).alias("fault")) for rule, keys in found.items()]
+        fault = faults and merge.union_all(faults).agg(F.min("fault")).first()[0]
+        if fault:
+            raise ConstraintError(fault)
+
     def _depends_on_stored_rows(self, table: Table) -> bool:
         return self.has(table) and (table.merge is Merge.INSERT_MISSING or bool(table.fixed))
 
@@ -154,9 +172,7 @@ class Transaction(Snapshot):
         observed.write.partitionBy(*partitions).parquet(self.folder.path(folder))
         if not _checked(table, observation)["kept"]:
             return []
-        folders = self.folder.subfolders(folder) if partitions else [folder]
-        self._verify(table, folders)
-        return folders
+        return self.folder.subfolders(folder) if partitions else [folder]
 
     def _attach(self, table: Table, how: Merge, written: list[str]) -> None:
         rows, patches = self.folders(table), self.folders(table, "patches")
@@ -169,19 +185,7 @@ class Transaction(Snapshot):
         if len(patches) > _MAX_PATCHES:
             patches = self._write(table, self._fold(table, patches))
         self.manifest[f"table:{table.name}"] = {"rows": rows, "patches": patches}
-
-    def _verify(self, table: Table, folders: list[str]) -> None:
-        if not (self._verify_keys and folders):
-            return
-        rows = self._scan(table, folders)
-        faults = {f"unique ({', '.join(key)})": constraints.repeated_keys(rows, key) for key in table.unique_keys}
-        for parent in table.parents:
-            dangling = constraints.dangling_keys(rows, self.read(parent), parent.surrogate)
-            faults[f"{parent.surrogate} in {parent.name}"] = dangling
-        broken = merge.union_all(keys.selectExpr(f"'{rule}' AS rule") for rule, keys in faults.items())
-        rule = broken.agg(F.min("rule")).first()[0]
-        if rule:
-            raise ConstraintError(f"Rows for {table.name} break the rule: {rule}")
+        self._added.append((table, written))
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{uuid.uuid4().hex}"
@@ -191,7 +195,7 @@ class Warehouse:
     """The tables and cursors under one folder.
 
     Row rules are checked on every write, in the same pass. With `verify_keys`, the unique and foreign
-    keys of each batch are checked too, at the price of one more query per write.
+    keys of each batch are checked too, at the price of one more query per transaction.
     """
 
     def __init__(self, spark: SparkSession, root: str, verify_keys: bool = False):
@@ -210,8 +214,10 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once if the block ends without an error."""
         start = self.snapshot()
-        transaction = Transaction(start, self._verify_keys)
+        transaction = Transaction(start)
         yield transaction
+        if self._verify_keys:
+            transaction.verify_keys()
         self.publish(start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
@@ -263,5 +269,9 @@ def _observe(rows: DataFrame, table: Table, stored: str, measures: dict[str, str
 def _checked(table: Table, observation: Observation) -> dict[str, Any]:
     measured = observation.get
     if measured["broken_rule"] is not None:
-        raise ConstraintError(f"Rows for {table.name} break the rule: {table.row_rules[measured['broken_rule']]}")
+        raise ConstraintError(_broken(table, table.row_rules[measured["broken_rule"]]))
     return measured
+
+
+def _broken(table: Table, rule: str) -> str:
+    return f"Rows for {table.name} break the rule: {rule}"

@@ -38,6 +38,7 @@ class Table:
     checks: tuple[str, ...] = ()
     parents: tuple["Table", ...] = ()
     folder_per: tuple[str, str] | None = None
+    is_quarantine: bool = False
 
     @property
     def schema(self) -> str:
@@ -55,4 +56,4 @@ class Table:
     def quarantine(self) -> "Table":
         """Where the records that this table's load rejected are kept, each once per reason."""
         columns = {"record_id": "bigint", "reason": "string", "payload": "string"}
-        return Table(f"{self.name}_quarantine", columns, tuple(columns), Merge.INSERT_MISSING)
+        return Table(f"{self.name}_quarantine", columns, tuple(columns), Merge.INSERT_MISSING, is_quarantine=True)
