@@ -2,42 +2,59 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
 from dishledger.functions import times
 
+HALF_LIFE_WEEKS = 3
 
-def forecast_orders(orders: DataFrame, start: date, days: int = 7, half_life_weeks: int = 3) -> DataFrame:
+_DECAY = 0.5 ** (1 / HALF_LIFE_WEEKS)
+# A day's slot stands for its weekday: it counts back from the last day of history, modulo seven.
+_SLOTS = range(7)
+
+
+def forecast_orders(orders: DataFrame, start: date, days: int = 7) -> DataFrame:
     """Forecast `days` days from `start` for each restaurant with earlier orders, beside what really happened.
 
-    The forecast is the restaurant's recent weekly volume, spread over the week as the whole platform's
-    orders are. Older weeks count less, and the days before a restaurant's first order not at all.
+    The forecast is the platform's usual volume on that weekday, times the restaurant's share of it.
+    Older weeks count less, and the days before a restaurant's first order not at all.
     """
-    decay = 0.5 ** (1 / half_life_weeks)
-    daily = materialize(
-        orders.groupBy("restaurant_id", F.expr(f"{times.day_of('order_ts')} AS day")).agg(F.count("*").alias("orders"))
-    )
+    day = F.expr(f"{times.day_of('order_ts')} AS day")
+    daily = materialize(orders.groupBy("restaurant_id", day).agg(F.count("*").alias("orders")))
     # Weights are decimals, so that their sums do not depend on how the rows are partitioned.
     history = (
-        daily.selectExpr("*", f"date_diff(DATE '{start}', day) AS age")
-        .where("age > 0")
-        .selectExpr("*", f"CAST(orders * pow({decay}, (age - 1) DIV 7) AS decimal(28,12)) AS weighted")
+        daily.selectExpr("*", f"date_diff(DATE '{start}', day) - 1 AS age")
+        .where("age >= 0")
+        .selectExpr("*", f"CAST(orders * pow({_DECAY}, age DIV 7) AS decimal(28,12)) AS weighted")
     )
+    restaurants = history.groupBy("restaurant_id").agg(F.sum("weighted").alias("own"), F.max("age").alias("oldest"))
+    platform_meanwhile = " + ".join(f"usual[{slot}] * {_weight_of_days(slot, 'oldest')}" for slot in _SLOTS)
+    forecasts = (
+        restaurants.withColumn("usual", _usual_volumes(history))
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        .selectExpr(
+            "restaurant_id",
+            f"date_add(DATE '{start}', ahead) AS day",
+            f"double(own) / ({platform_meanwhile}) * usual[6 - ahead % 7] AS forecast_orders",
+        )
+    )
+    compared = forecasts.join(daily.where(f"day >= DATE '{start}'"), ["restaurant_id", "day"], "left")
+    return compared.selectExpr("restaurant_id", "day", "coalesce(orders, 0) AS actual_orders", "forecast_orders")
 
-    # The weights of all days since the first order: a geometric series of whole weeks, and the part of a week before.
-    last_weight = f"pow({decay}, max(age) DIV 7)"
-    weeks_open = f"((1 - {last_weight}) / (1 - {decay}) + {last_weight} * (max(age) % 7) / 7)"
-    volumes = history.groupBy("restaurant_id").agg(F.expr(f"double(sum(weighted)) / {weeks_open} AS per_week"))
-
-    # One extra order per weekday evens out the pattern while there is little history.
-    shares = (f"(double(sum(IF(weekday(day) = {day}, weighted, 0))) + 1) / (sum(weighted) + 7)" for day in range(7))
-    weekday_shares = history.selectExpr(f"array({', '.join(shares)})").scalar()
 
-    horizon = volumes.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead").withColumns(
-        {"day": F.expr(f"date_add(DATE '{start}', ahead)"), "shares": weekday_shares}
-    )
-    return horizon.join(daily.where(f"day >= DATE '{start}'"), ["restaurant_id", "day"], "left").selectExpr(
-        "restaurant_id", "day", "coalesce(orders, 0) AS actual_orders", "per_week * shares[weekday(day)] AS forecast_orders"
+def _usual_volumes(history: DataFrame) -> Column:
+    """The platform's orders per day in each slot. One extra order at the mean rate fills slots without history."""
+    all_days = " + ".join(_weight_of_days(slot, "max(age)") for slot in _SLOTS)
+    days_per_order = f"({all_days}) / greatest(double(sum(weighted)), 1)"
+    volumes = (
+        f"(double(sum(IF(age % 7 = {slot}, weighted, 0))) + 1) / ({_weight_of_days(slot, 'max(age)')} + {days_per_order})"
+        for slot in _SLOTS
     )
+    return history.selectExpr(f"array({', '.join(volumes)})").scalar()
+
+
+def _weight_of_days(slot: int, oldest: str) -> str:
+    """The summed weights, a geometric series, of a slot's days that are at most `oldest` days old."""
+    return f"(1 - pow({_DECAY}, ({oldest} + {7 - slot}) DIV 7)) / {1 - _DECAY}"

@@ -47,7 +47,8 @@ RESTAURANT_DOCS = Source("restaurant_docs")
 ORDER_DOCS = Source("order_docs")
 COURIER_FEED = Source("courier_feed")
 DELIVERY_FEED = Source("delivery_feed")
-ALL = (LOYALTY_RANKS, LOYALTY_USERS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
+SNAPSHOTS = (LOYALTY_RANKS, LOYALTY_USERS)
+ALL = (*SNAPSHOTS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
 
 # The least and the most compressed input that is worth a task of its own.
 _MIN_TASK_BYTES = 128 * 1024
@@ -81,9 +82,11 @@ class Landing:
         return Landing(self.spark, self.folder.root, lambda source: f"{source.time} < {times.literal(moment)}")
 
     def as_seen_at(self, moment: datetime) -> "Landing":
-        """Each log as far as it had been written at `moment`: up to its first row of that time or later."""
+        """What had been written at `moment`: the earlier snapshots, and each log up to its first later row."""
 
         def condition(source: Source) -> str:
+            if source in SNAPSHOTS:
+                return f"{source.time} < {times.literal(moment)}"
             later_rows = self._scan(source).where(f"{source.time} >= {times.literal(moment)}")
             end = later_rows.agg(F.min(source.position)).first()[0]
             return "true" if end is None else f"{source.position} < {end}"

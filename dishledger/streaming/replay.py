@@ -23,7 +23,7 @@ class Replay:
         self._folder.make("inbox")
         rows = landing.read(source)
         place = source.position if source is LOYALTY_OUTBOX else times.to_micros(source.time)
-        shares = [number / instalments for number in range(1, instalments)]
+        shares = [number / instalments for number in range(1, instalments + 1)]
         cuts = rows.select(F.percentile_approx(F.expr(place), shares, 100)).scalar()
         numbered = rows.withColumn("cuts", cuts).selectExpr(
             *rows.columns, f"size(filter(cuts, cut -> cut < {place})) AS instalment"

@@ -44,8 +44,9 @@ def load_products(tx: Transaction) -> None:
     last_restaurant = restaurants.agg(F.max("first_seq")).first()[0]
     if last_restaurant is None:
         return
-    items = dimensions.products(restaurants)
-    tx.load(table, number_rows(items, ["record_id", "item_no"], table.surrogate, next_key(tx, table)), cursor=None)
+    accepted_first = ["reason", "record_id", "item_no"]
+    items = number_rows(dimensions.products(restaurants), accepted_first, table.surrogate, next_key(tx, table))
+    tx.load(table, items, cursor=None)
     tx.set_cursor(table.name, last_restaurant)
 
 

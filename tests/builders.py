@@ -89,9 +89,9 @@ class LandingBuilder:
     def account(self, key: int, user: str | None) -> None:
         self.rows["loyalty_users"].append((key, user, self.now))
 
-    def write(self, folder: Path) -> str:
+    def write(self, folder: Path, without: str | None = None) -> str:
         folder.mkdir(exist_ok=True)
-        for table, columns in SCHEMAS.items():
-            rows = [dict(zip(columns, row)) for row in self.rows[table]]
-            pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{table}.parquet")
+        for table in SCHEMAS.keys() - {without}:
+            rows = [dict(zip(SCHEMAS[table], row)) for row in self.rows[table]]
+            pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), folder / f"{table}.parquet")
         return str(folder)

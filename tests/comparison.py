@@ -1,11 +1,17 @@
 """Compare query results with expected rows."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.brute_force import loads, quality, reports, streams
-from tests.brute_force.sources import Sources, parse_object
+from tests.brute_force.sources import TABLES, Sources, parse_object
 
 BRUTE_FORCE = vars(loads) | vars(quality) | vars(reports) | vars(streams)
 
@@ -13,8 +19,30 @@ BRUTE_FORCE = vars(loads) | vars(quality) | vars(reports) | vars(streams)
 _RISING_IDS = ("dim_users", "dim_restaurants", "dim_orders")
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in result.toArrow().to_pylist()]
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
+def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    return [tuple(row.values()) for row in result.to_pylist()] if isinstance(result, pa.Table) else result
+
+
+def run_sql(statement: str, landing_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{landing_dir}/{table}.parquet").create_view(table)
+        return pa.table(connection.sql(statement))
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -23,12 +51,12 @@ def assert_same_rows(actual, expected) -> None:
     def tally(rows):
         return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
 
-    actual, expected = (tally(rows_of(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = tally(rows_of(actual)), tally(rows_of(expected))
     unexpected, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
     assert not (unexpected or missing), f"{len(unexpected)} unexpected {unexpected[:3]}, {len(missing)} missing {missing[:3]}"
 
 
-def assert_matches_brute_force(name: str, result: DataFrame, sources: Sources) -> None:
+def assert_matches_brute_force(name: str, result: DataFrame | pa.Table, sources: Sources) -> None:
     actual, expected = rows_of(result), BRUTE_FORCE[name](sources)
     if name.startswith("dim_"):
         ids = {row[0] for row in actual}

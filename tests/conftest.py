@@ -15,6 +15,8 @@ from tests.builders import LandingBuilder
 def spark():
     settings = {
         "spark.driver.memory": "8g",
+        # Tests run many short jobs, for which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         # Small inputs still get several partitions, so that groups really are cut into slices.
@@ -50,3 +52,22 @@ def sources_in():
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    apply(before)
+
+
+@pytest.fixture
+def many_slices(configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
