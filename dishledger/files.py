@@ -29,11 +29,6 @@ class Folder:
         entries = self._system.listStatus(self._locate(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
-    def size(self, name: str) -> tuple[int, int]:
-        """The number of files and of bytes at or below `name`."""
-        summary = self._system.getContentSummary(self._locate(name))
-        return summary.getFileCount(), summary.getLength()
-
     def make(self, name: str) -> None:
         self._system.mkdirs(self._locate(name))
 

@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import lookup_table, splittable
 
 
 class AdditiveModel(NamedTuple):
@@ -56,7 +55,7 @@ def fit_means(training: DataFrame, target: str, shrinkage: Mapping[str, int], fa
     model = AdditiveModel(fallback if mean is None else mean, {})
     for feature, extra in shrinkage.items():
         effect = F.expr(f"{_repeatable_sum(f'{target} - score')} / (count(*) + {extra})")
-        effects = materialize(model.score(training).groupBy(feature).agg(effect))
+        effects = lookup_table(model.score(training).groupBy(feature).agg(effect.alias("effect")))
         model = model._replace(effects={**model.effects, feature: effects})
     return model
 

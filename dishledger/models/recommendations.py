@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import lookup_table, splittable
 from dishledger.operators.merge import without_keys
 from dishledger.operators.ordering import running, sort_in_slices, top_per_group, total
 
@@ -37,7 +37,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 
 def _family_members(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     """An order's anchor is its most popular product, and a product's family is its most frequent anchor."""
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    buyers = lookup_table(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     anchors = (
         purchases.join(buyers, "product_id")
         .groupBy("order_key")

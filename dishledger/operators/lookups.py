@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dishledger.files import materialize_measuring
 from dishledger.operators.ordering import latest, running, sort_in_slices
+from dishledger.operators.sizes import fits_broadcast, row_bytes
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
@@ -18,6 +20,21 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the right side of a join, and broadcast it if its measured size allows.
+
+    Spark cannot tell how small a filtered or joined result is, and would shuffle the other side just
+    to find out. Rows that are too large are joined by shuffle, with their hot keys split.
+    """
+    saved, size = materialize_measuring(rows, f"coalesce(sum({row_bytes(rows)}), 0)")
+    return F.broadcast(saved) if fits_broadcast(rows.sparkSession, size) else saved
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch as a `lookup_table`, for picking its rows out of a much larger table."""
+    return lookup_table(rows.select(*keys).distinct())
+
+
 class Queue(NamedTuple):
     """Rows in arrival order, cut at the first one that cannot be resolved yet."""
 

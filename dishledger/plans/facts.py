@@ -29,16 +29,19 @@ _DELIVERY_REJECTIONS = {
 }
 
 
-def resolve_payments(staged_events: DataFrame, dim_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
+def decode_payments(staged_events: DataFrame) -> DataFrame:
+    payments = payloads.decode_events(staged_events, payloads.PAYMENT_EVENT)
+    return payments.select("event_id", "order_key", "well_formed", "defect", "lines")
+
+
+def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """One row per payment line, or per payment that has none, with the payment's `rejection` or null.
 
     One unknown product rejects all lines of its payment. The window that finds it spans the lines
     of a single payload, so it is bounded by the size of one row.
     """
-    payments = payloads.decode_events(staged_events, payloads.PAYMENT_EVENT)
     lines = (
-        payments.selectExpr("event_id", "order_key", "well_formed", "defect", "lines")
-        .join(dim_orders.select("order_key", "order_sk"), "order_key", "left")
+        payments.join(dim_orders.select("order_key", "order_sk"), "order_key", "left")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("* EXCEPT (line)", "line.*")
         .join(dim_products.select("product_id", "product_sk"), "product_id", "left")

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import Queue, splittable
+from dishledger.operators.lookups import Queue, lookup_table, splittable
 from dishledger.operators.merge import updated_rows
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, facts, marts, staging
@@ -42,7 +42,7 @@ class Rebuild:
     @cached_property
     def couriers(self) -> DataFrame:
         staged = staging.decoded_polled_objects(self._landing.read(source.COURIER_FEED), payloads.COURIER)
-        return materialize(accepted(dimensions.couriers(staged)).drop("load_ts"))
+        return lookup_table(accepted(dimensions.couriers(staged)).drop("load_ts"))
 
     @cached_property
     def order_queue(self) -> Queue:
@@ -57,7 +57,7 @@ class Rebuild:
     @cached_property
     def resolved_payments(self) -> DataFrame:
         events = accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX)))
-        return facts.resolve_payments(events, self.orders, splittable(self.products))
+        return facts.resolve_payments(facts.decode_payments(events), self.orders, splittable(self.products))
 
     @cached_property
     def sales(self) -> DataFrame:

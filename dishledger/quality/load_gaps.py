@@ -58,3 +58,17 @@ def missed_order_changes(valid_versions: DataFrame, order_values: DataFrame) ->
         "last.order_ts AS last_date",
         f"CAST(coalesce(order_value, 0) * ({direction}) AS decimal(29,5)) AS revenue_change",
     )
+
+
+def settlement_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The restaurant days whose stored reward differs from a fresh computation, which calls for a replay.
+
+    Cursors hide changed orders, new menu items and skipped payments from later runs. `underpaid` is
+    what the restaurant is still owed because of that, and is negative if it got too much.
+    """
+    day = ["restaurant_id", "settlement_date"]
+    compared = stored.selectExpr(*day, "restaurant_reward_sum AS stored_reward").join(
+        fresh.selectExpr(*day, "restaurant_reward_sum AS fresh_reward"), day, "full"
+    )
+    underpaid = "CAST(coalesce(fresh_reward, 0) - coalesce(stored_reward, 0) AS decimal(24,2)) AS underpaid"
+    return compared.where("NOT stored_reward <=> fresh_reward").selectExpr("*", underpaid)

@@ -4,12 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishledger.files import scratch_folder
+from dishledger.files import materialize, scratch_folder
 from dishledger.functions import times
 from dishledger.operators.merge import union_all
 from dishledger.plans import current, staging
 from dishledger.plans.rebuild import Rebuild
+from dishledger.quality import load_gaps
 from dishledger.queries.defaults import AS_OF, CUTOFF, RESTATED_MONTH, empty_warehouse, warehouse_with
+from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.warehouse import exports, registers, views
@@ -29,6 +31,16 @@ def warehouse_incremental_load(spark: SparkSession, landing_dir: str, first_run:
     return views.settlement(run_jobs(warehouse, jobs_behind("restaurant_settlement"), landing))
 
 
+def incremental_settlement_drift(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:
+    """The restaurant days on which two incremental loads pay something other than one load from scratch would."""
+    stored, fresh = run_together(
+        spark,
+        lambda: warehouse_incremental_load(spark, landing_dir, first_run),
+        lambda: materialize(Rebuild(Landing(spark, landing_dir)).restaurant_settlement),
+    )
+    return load_gaps.settlement_drift(stored, fresh)
+
+
 def warehouse_replay_from_staging(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:
     """The settlement after one load at `first_run` and a replay of all staging, with the rows left stale marked."""
     landing = Landing(spark, landing_dir)
@@ -47,8 +59,13 @@ def settlement_month_backfill(
 ) -> DataFrame:
     """The settlement as stored at `stored_at`, with one month restated from everything known since."""
     landing, warehouse = Landing(spark, landing_dir), empty_warehouse(spark)
-    exports.store_settlement_by_month(warehouse, Rebuild(landing.dated_before(stored_at)).restaurant_settlement)
-    return exports.restate_month(warehouse, Rebuild(landing).restaurant_settlement, month)
+    known_then = Rebuild(landing.dated_before(stored_at))
+    fresh, _ = run_together(
+        spark,
+        lambda: materialize(Rebuild(landing).restaurant_settlement),
+        lambda: exports.store_settlement_by_month(warehouse, known_then.restaurant_settlement),
+    )
+    return exports.restate_month(warehouse, fresh, month)
 
 
 def sales_star_export(spark: SparkSession, landing_dir: str) -> DataFrame:

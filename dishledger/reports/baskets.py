@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import lookup_table
 from dishledger.operators.merge import with_keys
 from dishledger.operators.ordering import top_per_group
 
@@ -57,7 +57,7 @@ def _frequent_products(items: DataFrame, in_large: DataFrame, min_baskets: int)
     largest = top_per_group(in_large, ["product_id"], [F.desc("basket_size"), "order_key"], min_baskets - 1)
     set_aside = largest.groupBy("product_id").agg(F.collect_list("order_key").alias("set_aside"))
     products = counts.join(set_aside, "product_id", "left")
-    return materialize(products.selectExpr("product_id", "baskets", "coalesce(set_aside, array()) AS set_aside"))
+    return lookup_table(products.selectExpr("product_id", "baskets", "coalesce(set_aside, array()) AS set_aside"))
 
 
 def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:

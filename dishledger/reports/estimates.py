@@ -15,6 +15,8 @@ from dishledger.warehouse.tables import BIGINT, DATE, TEXT
 HLL_LOG_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+# Frequent-items sketches are large, so the tasks' sketches are merged into this many rather than into one.
+SKETCH_SHARDS = 512
 
 CUSTOMER_SKETCHES = Table(
     "customer_sketches",
@@ -69,16 +71,22 @@ def order_value_quantiles(valued_orders: DataFrame, percentiles: tuple[int, ...]
 def frequent_keys(payments: DataFrame, one_in: int = 1000) -> DataFrame:
     """The accounts and products behind more than one in `one_in` payments or lines, with estimated counts.
 
-    A frequent-items sketch miscounts by at most 3.5 occurrences per counter's share of the input.
-    With 16 counters per `one_in` that is under a quarter of the threshold, so cutting at three
-    quarters of it misses no key above the threshold and admits none below half of it.
+    Each shard of the input keeps a frequent-items sketch, sized so that no count is off by more than
+    a quarter of the threshold's share of that shard. The shards' errors add up to a quarter of the
+    threshold, so cutting at three quarters of it misses no key above it and admits none below half.
     """
     account = "array(struct('account' AS kind, string(account_id) AS key_value))"
     products = "transform(lines, line -> struct('product' AS kind, line.product_id AS key_value))"
-    sketched = (
-        payments.selectExpr(f"inline(concat({account}, {products}))")
-        .groupBy("kind")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(key_value, {2 * one_in}, {16 * one_in}) AS top"))
+    occurrences = payments.selectExpr(f"inline(concat({account}, {products}))")
+    shards = materialize(
+        occurrences.groupBy("kind", (F.spark_partition_id() % SKETCH_SHARDS).alias("shard")).agg(
+            F.count("*").alias("in_shard"), F.expr(f"approx_top_k(key_value, {4 * one_in}, {24 * one_in}) AS top")
+        )
     )
-    keys = sketched.selectExpr("kind", "inline(top) AS (key_value, occurrences)", "total")
-    return keys.where(f"occurrences > 0.75 * total / {one_in}")
+    counts = (
+        shards.selectExpr("kind", "inline(top) AS (key_value, estimate)")
+        .groupBy("kind", "key_value")
+        .agg(F.sum("estimate").alias("occurrences"))
+    )
+    one_row_per_kind = F.broadcast(shards.groupBy("kind").agg(F.sum("in_shard").alias("total")))
+    return counts.join(one_row_per_kind, "kind").where(f"occurrences > 0.75 * total / {one_in}")

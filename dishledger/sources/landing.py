@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.files import Folder
 from dishledger.functions import times
+from dishledger.operators.sizes import file_bytes
 from dishledger.session import prepare
 
 
@@ -50,9 +50,9 @@ DELIVERY_FEED = Source("delivery_feed")
 SNAPSHOTS = (LOYALTY_RANKS, LOYALTY_USERS)
 ALL = (*SNAPSHOTS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
 
-# The least and the most compressed input that is worth a task of its own.
+# Compressed sizes: the least that is worth a task of its own, and the most that counts as a small table.
 _MIN_TASK_BYTES = 128 * 1024
-_MAX_TASK_BYTES = 128 * 1024 * 1024
+_SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 class Landing:
@@ -60,26 +60,24 @@ class Landing:
 
     def __init__(self, spark: SparkSession, root: str, condition: Callable[[Source], str] | None = None):
         self.spark = prepare(spark)
-        self.folder = Folder(spark, root)
+        self.root = root
         self._condition = condition
 
     def read(self, source: Source) -> DataFrame:
         """A table with its declared schema.
 
-        Parsing JSON costs far more than moving it, so a small table that has too few files to keep
-        every core busy is spread out first. A large table is read as it lies.
+        Spark makes few tasks of a small table, but parsing JSON costs far more than moving it, so a
+        small table is spread over the cores first. A large table is read as it lies.
         """
-        rows = self._scan(source)
-        if self._condition:
-            rows = rows.where(self._condition(source))
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self.folder.size(source.file_name)
+        scan = self._scan(source)
+        rows = scan.where(self._condition(source)) if self._condition else scan
+        size, cores = file_bytes(scan), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks) if source.text and files < tasks and size < cores * _MAX_TASK_BYTES else rows
+        return rows.repartition(tasks) if source.text and tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 
     def dated_before(self, moment: datetime) -> "Landing":
         """Only the rows whose own time lies before `moment`, however late they were written."""
-        return Landing(self.spark, self.folder.root, lambda source: f"{source.time} < {times.literal(moment)}")
+        return Landing(self.spark, self.root, lambda source: f"{source.time} < {times.literal(moment)}")
 
     def as_seen_at(self, moment: datetime) -> "Landing":
         """What had been written at `moment`: the earlier snapshots, and each log up to its first later row."""
@@ -91,7 +89,7 @@ class Landing:
             end = later_rows.agg(F.min(source.position)).first()[0]
             return "true" if end is None else f"{source.position} < {end}"
 
-        return Landing(self.spark, self.folder.root, condition)
+        return Landing(self.spark, self.root, condition)
 
     def _scan(self, source: Source) -> DataFrame:
-        return self.spark.read.schema(source.schema).parquet(self.folder.path(source.file_name))
+        return self.spark.read.schema(source.schema).parquet(f"{self.root}/{source.file_name}")

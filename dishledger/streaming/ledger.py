@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from dishledger.files import materialize
+from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.merge import with_keys, without_keys
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import marts, staging
@@ -20,18 +20,19 @@ def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def _merge_polls(tx: Transaction, polls: DataFrame) -> None:
     orders_before = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    polled = accepted(core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY)))
+    judged = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY))
+    polled = key_set(accepted(judged), ["delivery_id", "order_sk"])
     orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
     deliveries = tx.read(tables.FACT_DELIVERIES)
 
     # A delivery affects the order that it names now, and the order that it is stored under. An order
     # that changes hands affects the month of its old courier as well as that of its new one.
     stored_under = with_keys(deliveries, polled, ["delivery_id"]).select("order_sk")
-    touched_orders = polled.select("order_sk").union(stored_under).distinct()
+    touched_orders = key_set(accepted(judged).select("order_sk").union(stored_under), ["order_sk"])
     old_and_new = with_keys(orders_before.union(orders), touched_orders, ["order_sk"])
-    touched_months = materialize(old_and_new.select(*marts.COURIER_MONTH).distinct())
+    touched_months = key_set(old_and_new, marts.COURIER_MONTH)
 
-    to_price = materialize(with_keys(orders, touched_months, marts.COURIER_MONTH))
+    to_price = lookup_table(with_keys(orders, touched_months, marts.COURIER_MONTH))
     delivered = marts.delivered_orders(
         to_price,
         with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_price, ["order_sk"]),

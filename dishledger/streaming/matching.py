@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.files import materialize
 from dishledger.functions import times
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import key_set
 from dishledger.operators.merge import with_keys
 from dishledger.operators.ordering import latest, running, sort_in_slices, total
 from dishledger.sources import payloads
@@ -93,7 +93,7 @@ def _reaches(delivery_times: DataFrame, deadline: str) -> DataFrame:
 def _rematch(tx: Transaction, batch: DataFrame) -> None:
     batch = materialize(batch.distinct())
     tx.merge(DELIVERY_TIMES, batch.where("delivery_id IS NOT NULL"))
-    touched = splittable(batch.select("order_id").distinct())
+    touched = key_set(batch, ["order_id"])
     stored_payments = with_keys(tx.read(PAYMENT_MATCHES), touched, ["order_id"]).select(*_PAYMENT)
     payments = stored_payments.unionByName(batch.where("event_id IS NOT NULL").select(*_PAYMENT))
     tx.merge(PAYMENT_MATCHES, match(payments, with_keys(tx.read(DELIVERY_TIMES), touched, ["order_id"])))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.files import materialize
+from dishledger.operators.lookups import key_set
 from dishledger.operators.merge import first_per_key, union_all, with_keys
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode, valid
@@ -46,7 +47,7 @@ def _merge_versions(tx: Transaction, versions: DataFrame) -> None:
     new = remember_new(tx, SEEN_ORDER_VERSIONS, versions.distinct())
     state = ["last_seq", *_ORDER_FIELDS, "is_valid"]
     additions = new.withColumnRenamed("seq", "last_seq").selectExpr("order_key", *state, "1L AS versions")
-    stored = with_keys(tx.read(LATEST_ORDER_VERSIONS), new.select("order_key").distinct(), ["order_key"])
+    stored = with_keys(tx.read(LATEST_ORDER_VERSIONS), key_set(new, ["order_key"]), ["order_key"])
     merged = (
         stored.unionByName(additions)
         .groupBy("order_key")

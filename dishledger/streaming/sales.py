@@ -7,11 +7,11 @@ that moment. There is no watermark, because a payment may be corrected months la
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.merge import with_keys
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import marts, staging
+from dishledger.plans.marts import RESTAURANT_DAY
 from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse import core_jobs, tables
 from dishledger.warehouse.store import Transaction, Warehouse
@@ -34,8 +34,8 @@ def _merge_sales(tx: Transaction, outbox: DataFrame) -> DataFrame:
 def _merge_sales_and_settle(tx: Transaction, outbox: DataFrame) -> None:
     """A touched day is summed again from the fact, so corrections need no undoing and rounding never adds up."""
     new_sales = _merge_sales(tx, outbox)
-    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *marts.RESTAURANT_DAY)
-    touched_days = with_keys(orders, new_sales, ["order_sk"]).select(*marts.RESTAURANT_DAY).distinct()
-    to_settle = materialize(with_keys(orders, splittable(touched_days), marts.RESTAURANT_DAY))
+    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *RESTAURANT_DAY)
+    touched_days = key_set(with_keys(orders, new_sales.select("order_sk").distinct(), ["order_sk"]), RESTAURANT_DAY)
+    to_settle = lookup_table(with_keys(orders, touched_days, RESTAURANT_DAY))
     sales = with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_settle, ["order_sk"])
     tx.merge(tables.RESTAURANT_SETTLEMENT, core_jobs.settle(tx, to_settle, sales))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from dishledger.files import materialize
 from dishledger.operators import merge
+from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.ordering import number_rows
+from dishledger.operators.sizes import file_bytes, fits_broadcast
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, facts, marts
 from dishledger.session import run_together
@@ -78,7 +80,8 @@ def load_sales(tx: Transaction) -> None:
 def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
     """Upsert the payments past the cursor into the sales fact, and return the sales that they set."""
     new = past_position(staged_events, "id", tx.cursor(tables.FACT_PRODUCT_SALES.name))
-    resolved = facts.resolve_payments(new, tx.read(tables.DIM_ORDERS), tx.read(tables.DIM_PRODUCTS))
+    payments, orders = _with_its_orders(tx, facts.decode_payments(new), tables.FACT_PRODUCT_SALES)
+    resolved = facts.resolve_payments(payments, orders, tx.read(tables.DIM_PRODUCTS))
     return tx.load(tables.FACT_PRODUCT_SALES, facts.sales(resolved), keep=facts.IS_SALE)
 
 
@@ -88,7 +91,7 @@ def load_deliveries(tx: Transaction) -> None:
 
 def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
     """Merge decoded polls into the delivery fact and the orders' couriers, and return them as judged."""
-    orders = tx.read(tables.DIM_ORDERS)
+    staged_polls, orders = _with_its_orders(tx, staged_polls.drop("object_value"), tables.FACT_DELIVERIES)
     resolved = materialize(facts.resolve_deliveries(staged_polls, orders, tx.read(tables.DIM_COURIERS)))
     reassigned = merge.updated_rows(orders, facts.order_couriers(resolved), ["order_sk"])
     run_together(
@@ -125,6 +128,19 @@ def replace_ledger(tx: Transaction, months: DataFrame) -> None:
     tx.merge(tables.COURIER_LEDGER, months.orderBy("courier_id", "settlement_year", "settlement_month"))
 
 
+def _with_its_orders(stored: Snapshot, batch: DataFrame, fact: Table) -> tuple[DataFrame, DataFrame]:
+    """A fact's batch, and as much of the order dimension as it needs.
+
+    That dimension grows like the facts, and after the first load a batch names only a sliver of it.
+    Filtering it by the batch's keys saves shuffling all of it in every run.
+    """
+    orders = stored.read(tables.DIM_ORDERS)
+    if not stored.has(fact) or fits_broadcast(stored.spark, file_bytes(orders)):
+        return batch, orders
+    batch = materialize(batch)
+    return batch, lookup_table(merge.with_keys(orders, key_set(batch, ["order_key"]), ["order_key"]))
+
+
 def _new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
     new = past_position(stored.read(staged), "first_seq", stored.cursor(target.name))
     return decode(new.select("first_seq", "object_value"), payload, "object_value")

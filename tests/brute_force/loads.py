@@ -296,6 +296,16 @@ def warehouse_incremental_load(sources):
     return list(Loaded(sources.as_seen_at(CUTOFF)).run(sources).mart.values())
 
 
+def incremental_settlement_drift(sources):
+    marts = warehouse_incremental_load(sources), restaurant_settlement(sources)
+    stored, fresh = ({(row[0], row[2]): row[-1] for row in mart} for mart in marts)
+    return [
+        (*day, stored.get(day), fresh.get(day), fresh.get(day, 0) - stored.get(day, 0))
+        for day in stored.keys() | fresh.keys()
+        if stored.get(day) != fresh.get(day)
+    ]
+
+
 def warehouse_replay_from_staging(sources):
     loaded = Loaded(sources.as_seen_at(CUTOFF))
     loaded.cursors.clear()
