@@ -2,12 +2,19 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from dishledger.queries.catalog import QUERIES
 from dishledger.session import build_session
+from dishledger.sources.documents import ConnectorStore, JsonExport
+from dishledger.sources.extract import extract_sources
+from dishledger.sources.paged import HttpService
+from dishledger.sources.relational import JdbcDatabase
 from dishledger.warehouse import views
 from dishledger.warehouse.load import JOBS, compact, load_warehouse, replay_staging
 from dishledger.warehouse.store import Warehouse
@@ -24,17 +31,33 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dishledger").setLevel(logging.INFO)
-    result = _run(spark or build_session(options.master), options)
-    if options.command == "query" and options.output:
+    command = {"extract": _extract, "query": _query}.get(options.command, _maintain)
+    command(spark or build_session(options.master), options)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = tomllib.loads(options.sources.read_text(encoding="utf-8"))
+    store = ConnectorStore if "format" in settings["documents"] else JsonExport
+    as_of = options.as_of or datetime.now(UTC)
+    extract_sources(
+        spark,
+        options.landing,
+        as_of.astimezone(UTC).replace(tzinfo=None, microsecond=0) if as_of.tzinfo else as_of,
+        loyalty=JdbcDatabase(**settings["loyalty"]),
+        documents=store(**settings["documents"]),
+        courier_service=HttpService(**settings["courier_service"]),
+    )
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = QUERIES[options.name](spark, options.landing)
+    if options.output:
         result.write.parquet(options.output)
     else:
         result.show(_PREVIEW_ROWS, truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "query":
-        return QUERIES[options.name](spark, options.landing)
-
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse, verify_keys=True)
     if options.command == "load":
         load_warehouse(spark, options.landing, options.warehouse, options.jobs)
@@ -44,7 +67,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         replay_staging(warehouse, options.jobs)
     elif options.command == "compact":
         compact(warehouse)
-    return views.load_summary(warehouse.snapshot()).orderBy("job")
+    views.load_summary(warehouse.snapshot()).orderBy("job").show(_PREVIEW_ROWS, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dishledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
+    extract = commands.add_parser("extract", parents=[landing], help="poll the source systems once")
+    extract.add_argument("--sources", required=True, type=Path, help="TOML file that says where they are")
+    extract.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the poll; by default, now")
     commands.add_parser("load", parents=[landing, warehouse, jobs], help="create a warehouse or bring it up to date")
     commands.add_parser("replay", parents=[warehouse, jobs], help="reset the cursors and load all of staging again")
     commands.add_parser("compact", parents=[warehouse], help="rewrite the tables that have grown to many folders")

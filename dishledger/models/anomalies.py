@@ -33,11 +33,12 @@ def score_settlement(settlement: DataFrame) -> DataFrame:
     windows hold one row per day.
     """
     own_days = "OVER (PARTITION BY restaurant_id)"
-    shown = ["restaurant_id", "settlement_date", "orders_total_sum", "orders_bonus_payment_sum", "restaurant_reward_sum"]
+    amounts = ["orders_total_sum", "orders_bonus_payment_sum", "restaurant_reward_sum"]
+    shown = ["restaurant_id", "settlement_date", *amounts]
     gaps = [f"{signal.value} - median({signal.value}) {own_days} AS {name}_gap" for name, signal in SIGNALS.items()]
     distances = [
-        f"{name}_gap / greatest({_MAD_TO_SIGMA} * median(abs({name}_gap)) {own_days}, {signal.least_spread}) AS {name}_z"
-        for name, signal in SIGNALS.items()
+        f"{name}_gap / greatest({_MAD_TO_SIGMA} * median(abs({name}_gap)) {own_days}, {least_spread}) AS {name}_z"
+        for name, (_, least_spread) in SIGNALS.items()
     ]
     ranked = ", ".join(f"struct(abs({name}_z) AS anomaly_score, '{name}' AS main_signal)" for name in SIGNALS)
     return (

@@ -46,11 +46,10 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 7) -> DataFrame:
 
 def _usual_volumes(history: DataFrame) -> Column:
     """The platform's orders per day in each slot. One extra order at the mean rate fills slots without history."""
-    all_days = " + ".join(_weight_of_days(slot, "max(age)") for slot in _SLOTS)
-    days_per_order = f"({all_days}) / greatest(double(sum(weighted)), 1)"
+    days = [_weight_of_days(slot, "max(age)") for slot in _SLOTS]
+    days_per_order = f"({' + '.join(days)}) / greatest(double(sum(weighted)), 1)"
     volumes = (
-        f"(double(sum(IF(age % 7 = {slot}, weighted, 0))) + 1) / ({_weight_of_days(slot, 'max(age)')} + {days_per_order})"
-        for slot in _SLOTS
+        f"(double(sum(IF(age % 7 = {slot}, weighted, 0))) + 1) / ({days[slot]} + {days_per_order})" for slot in _SLOTS
     )
     return history.selectExpr(f"array({', '.join(volumes)})").scalar()
 

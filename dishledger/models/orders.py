@@ -12,7 +12,7 @@ from dishledger.files import materialize
 from dishledger.functions import times
 from dishledger.functions.money import PAY_TIERS
 from dishledger.models.effects import fit_log_odds, fit_means
-from dishledger.reports.restaurants import DELIVERY_SECONDS
+from dishledger.reports.terms import DELIVERY_SECONDS
 
 # Longer or negative durations are clock errors rather than deliveries.
 _PLAUSIBLE = "minutes > 0 AND minutes <= 180"

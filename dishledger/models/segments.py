@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.files import materialize
+from dishledger.files import materialize_measuring
 from dishledger.functions import times
 
 FEATURES = ("recency_days", "orders", "spent")
@@ -13,22 +13,19 @@ FEATURES = ("recency_days", "orders", "spent")
 
 def segment_customers(valued_orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster customers with k-means on the standardised logarithms of their three features."""
-    customers = materialize(
-        valued_orders.groupBy("user_id").agg(
-            F.expr(f"max({times.day_of('order_ts')}) AS last_day"),
-            F.count("*").alias("orders"),
-            F.expr("CAST(coalesce(sum(order_value), 0) AS decimal(29,5)) AS spent"),
-        )
+    per_customer = valued_orders.groupBy("user_id").agg(
+        F.expr(f"max({times.day_of('order_ts')}) AS last_day"),
+        F.count("*").alias("orders"),
+        F.expr("CAST(coalesce(sum(order_value), 0) AS decimal(29,5)) AS spent"),
     )
-    today = customers.select(F.max("last_day")).scalar()
-    profiles = customers.withColumn("recency_days", F.date_diff(today, "last_day")).select("user_id", *FEATURES)
+    customers, today = materialize_measuring(per_customer, "max(last_day)")
+    profiles = customers.withColumn("recency_days", F.date_diff(F.lit(today), "last_day")).select("user_id", *FEATURES)
 
-    moments = profiles.selectExpr(*(f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in FEATURES)).first()
-    if not any(spread for _, spread in moments):
+    logs = [f"log1p({name})" for name in FEATURES]
+    moments = profiles.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    standardised = [f"({log} - {mean!r}D) / {spread!r}D" for log, (mean, spread) in zip(logs, moments) if spread]
+    if not standardised:
         return profiles.withColumn("segment", F.lit(0))
-    standardised = [
-        f"(log1p({name}) - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in zip(FEATURES, moments)
-    ]
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

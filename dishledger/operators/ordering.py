@@ -66,9 +66,10 @@ def running(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -> Data
     keeps the slices, so it can be passed to `running` again.
     """
     group = ["_slice", *keys]
+    in_slice = f"PARTITION BY {', '.join(group)} ORDER BY _row"
     columns = []
     for name, measure in measures.items():
-        frame = f"PARTITION BY {', '.join(group)} ORDER BY _row ROWS BETWEEN UNBOUNDED PRECEDING AND {measure.frame_end}"
+        frame = f"{in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND {measure.frame_end}"
         own = f"{measure.over_frame.format(measure.value)} OVER ({frame})"
         columns.append(f"{measure.combine.format(earlier=f'_earlier_{name}', own=own)} AS {name}")
     # A slice boundary cuts at most one key, so there are fewer carried rows than slices.

@@ -24,5 +24,6 @@ def row_bytes(rows: DataFrame) -> str:
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether `size` bytes are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    number, unit = re.match(r"\s*(-?\d+)([a-z]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([a-z]?)", threshold.lower()).groups()
     return size <= int(number) * 1024 ** _UNITS.index(unit)

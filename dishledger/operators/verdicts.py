@@ -1,7 +1,7 @@
 """Judged batches: accepted and rejected rows travelling in one DataFrame.
 
 A judged batch has three extra columns. `record_id` is the source record's position, `reason` is
-null for an accepted row, and `payload` holds the raw text of a rejected one. Keeping both kinds
+null for an accepted row, and `payload` shows what a rejected one held. Keeping both kinds
 together lets a job parse its input once and write its table and its quarantine in the same pass.
 """
 
@@ -13,6 +13,9 @@ from dishledger.operators.merge import collapse
 
 VERDICT_COLUMNS = ("record_id", "reason", "payload")
 
+# SQL for where a cursor stands after a judged batch.
+LAST_ACCEPTED = "max(IF(reason IS NULL, record_id, NULL))"
+
 
 def first_that_applies(conditions: Mapping[str, str]) -> str:
     """SQL for the name of the first condition that holds, or null if none does."""

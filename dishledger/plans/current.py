@@ -15,9 +15,6 @@ from dishledger.sources.landing import DELIVERY_FEED, LOYALTY_OUTBOX, ORDER_DOCS
 
 IS_CLOSED = "order_status = 'CLOSED'"
 
-# A restaurant's menu without its invalid items.
-VALID_MENU = f"filter(menu, item -> {payloads.MENU_ITEM_DEFECT} IS NULL)"
-
 
 def versions(records: DataFrame, payload: Payload) -> DataFrame:
     """The version of each key with the highest `seq`, if it is valid. No older version stands in."""

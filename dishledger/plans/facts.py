@@ -14,6 +14,7 @@ IS_SALE = "product_sk IS NOT NULL"
 # What a delivery keeps from the first poll that accepted it.
 DELIVERY_FIXED_COLUMNS = ("order_sk", "courier_sk", "load_ts")
 
+_SALE_MEASURES = ("quantity AS count", "price", "product_cost AS total_sum", "bonus_payment", "bonus_grant")
 _PAYMENT_REJECTIONS = {
     "malformed": "NOT well_formed",
     "unknown_order": "order_sk IS NULL",
@@ -56,7 +57,7 @@ def sales(resolved_payments: DataFrame) -> DataFrame:
     """
     judged = judge(
         resolved_payments.where("rejection IS NULL OR coalesce(line_no, 0) = 0"),
-        [*SALE_KEY, "quantity AS count", "price", "product_cost AS total_sum", "bonus_payment", "bonus_grant", "line_no"],
+        [*SALE_KEY, *_SALE_MEASURES, "line_no"],
         record_id="event_id",
         reason="rejection",
         payload="to_json(struct(event_id, order_key, defect))",

@@ -37,7 +37,8 @@ def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants:
     sums = [F.sum(name).alias(name) for name in ("count", "total_sum", "bonus_payment", "bonus_grant")]
     days = orders.join(sales.groupBy("order_sk").agg(*sums), "order_sk").groupBy(*RESTAURANT_DAY).agg(*sums)
     fee = f"total_sum * {money.PROCESSING_FEE_RATE}"
-    return days.join(dim_restaurants.select("restaurant_sk", "restaurant_id", "restaurant_name"), "restaurant_sk").selectExpr(
+    names = dim_restaurants.select("restaurant_sk", "restaurant_id", "restaurant_name")
+    return days.join(names, "restaurant_sk").selectExpr(
         "restaurant_sk",
         "restaurant_id",
         "restaurant_name",

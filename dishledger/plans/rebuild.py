@@ -19,10 +19,14 @@ from dishledger.sources.decoding import valid
 
 
 class Rebuild:
-    """Lazily builds each dimension, fact and mart from the landing tables, at most once."""
+    """Lazily builds each dimension, fact and mart from the landing tables, at most once.
 
-    def __init__(self, landing: source.Landing):
+    A caller that needs both marts should pass `save_sales`, so that the sales fact is not computed for each.
+    """
+
+    def __init__(self, landing: source.Landing, save_sales: bool = False):
         self._landing = landing
+        self._save_sales = save_sales
 
     @cached_property
     def users(self) -> DataFrame:
@@ -61,7 +65,8 @@ class Rebuild:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return accepted(facts.sales(self.resolved_payments)).where(facts.IS_SALE)
+        sales = accepted(facts.sales(self.resolved_payments)).where(facts.IS_SALE)
+        return materialize(sales) if self._save_sales else sales
 
     @cached_property
     def resolved_deliveries(self) -> DataFrame:
@@ -82,10 +87,6 @@ class Rebuild:
     def courier_ledger(self) -> DataFrame:
         return marts.courier_ledger(self.delivered_orders, self.couriers)
 
-    def materialize_sales(self) -> None:
-        """Compute the sales fact now, for a caller that goes on to build both marts from it."""
-        self.sales = materialize(self.sales)
-
     @cached_property
     def _staged_restaurants(self) -> DataFrame:
         return materialize(staging.decoded_documents(self._landing.read(source.RESTAURANT_DOCS), payloads.RESTAURANT))

@@ -20,7 +20,9 @@ def arrival_lag(landing: Landing) -> DataFrame:
     A document arrives when it is read. The outbox has no arrival time, so an event arrives at the
     latest event time that had been committed up to it.
     """
-    documents = union_all(landing.read(source).selectExpr(f"'{source.name}' AS source", "*") for source in COLLECTIONS.values())
+    documents = union_all(
+        landing.read(source).selectExpr(f"'{source.name}' AS source", "*") for source in COLLECTIONS.values()
+    )
     dated = valid(decode(documents, ANY_DOCUMENT.only("update_ts"))).select("source", "seq", "update_ts", "read_ts")
     document_arrivals = dated.distinct().selectExpr("source", "update_ts AS changed", "read_ts AS arrived")
 

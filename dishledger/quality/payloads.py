@@ -9,8 +9,7 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import decode
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing, Source
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, TEXT
+from dishledger.warehouse.table import BIGINT, TEXT, Merge, Table
 
 MALFORMED_RECORDS = Table(
     "malformed_records",
@@ -33,7 +32,7 @@ def malformed_records(landing: Landing) -> DataFrame:
             f"{source.text} AS payload",
         )
 
-    parts = [faults(decode(landing.read(source), payload), source, "seq") for source, payload in payloads.POLLED.items()]
+    parts = [faults(decode(landing.read(table), payload), table, "seq") for table, payload in payloads.POLLED.items()]
     events = payloads.decode_events(landing.read(LOYALTY_OUTBOX), *payloads.EVENT_TYPES)
     return union_all([*parts, faults(events, LOYALTY_OUTBOX, "event_id")]).distinct()
 

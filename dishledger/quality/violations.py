@@ -1,6 +1,6 @@
 """Source rows that would break the warehouse's row rules, unique keys or foreign keys."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +30,30 @@ LINKS = {
 def row_rules(landing: Landing) -> DataFrame:
     """Per source, record and broken rule, the number of snapshot rows, payment lines or menu items at fault."""
 
-    def table_rows(table: source.Source, rules: Mapping[str, str]) -> DataFrame:
-        hits = broken_rules(landing.read(table), "id", rules)
-        return hits.groupBy("record_id", "rule").agg(F.sum("hits").alias("hits"))
+    def check(table: source.Source, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+        return broken_rules(rows, table.position, rules).selectExpr(f"'{table.name}' AS source", "*")
 
-    def records(table: source.Source, payload: Payload, rules: Mapping[str, str]) -> DataFrame:
-        return broken_rules(decode(landing.read(table), payload), "seq", rules).distinct()
+    def columns_of(table: source.Source, rules: Mapping[str, str]) -> DataFrame:
+        hits = check(table, landing.read(table), rules)
+        return hits.groupBy("source", "record_id", "rule").agg(F.sum("hits").alias("hits"))
 
-    payments = payloads.decode_events(landing.read(source.LOYALTY_OUTBOX), payloads.PAYMENT_EVENT).where("well_formed")
-    negative_items = {"negative": "size(filter(menu, item -> item.product_price < 0))"}
-    findings = [
-        (source.LOYALTY_RANKS, table_rows(source.LOYALTY_RANKS, staging.RANK_VIOLATIONS)),
-        (source.LOYALTY_USERS, table_rows(source.LOYALTY_USERS, staging.ACCOUNT_VIOLATIONS)),
-        (source.LOYALTY_OUTBOX, table_rows(source.LOYALTY_OUTBOX, staging.EVENT_VIOLATIONS)),
-        (source.LOYALTY_OUTBOX, broken_rules(payments, "event_id", {"negative": payloads.NEGATIVE_LINES})),
-        (source.RESTAURANT_DOCS, records(source.RESTAURANT_DOCS, payloads.RESTAURANT.only("menu"), negative_items)),
-        (source.ORDER_DOCS, records(source.ORDER_DOCS, payloads.ORDER_DATE, payloads.ORDER.violations)),
-        (source.DELIVERY_FEED, records(source.DELIVERY_FEED, payloads.DELIVERY.only("rate"), payloads.DELIVERY.violations)),
-    ]
-    return union_all(rows.selectExpr(f"'{table.name}' AS source", "*") for table, rows in findings)
+    def payloads_of(table: source.Source, payload: Payload, rules: Mapping[str, str]) -> DataFrame:
+        return check(table, decode(landing.read(table), payload), rules).distinct()
+
+    outbox = source.LOYALTY_OUTBOX
+    payments = payloads.decode_events(landing.read(outbox), payloads.PAYMENT_EVENT).where("well_formed")
+    negative_items = "size(filter(menu, item -> item.product_price < 0))"
+    return union_all(
+        [
+            columns_of(source.LOYALTY_RANKS, staging.RANK_VIOLATIONS),
+            columns_of(source.LOYALTY_USERS, staging.ACCOUNT_VIOLATIONS),
+            columns_of(outbox, staging.EVENT_VIOLATIONS),
+            check(outbox, payments.withColumnRenamed("event_id", "id"), {"negative": payloads.NEGATIVE_LINES}),
+            payloads_of(source.RESTAURANT_DOCS, payloads.RESTAURANT.only("menu"), {"negative": negative_items}),
+            payloads_of(source.ORDER_DOCS, payloads.ORDER_DATE, payloads.ORDER.violations),
+            payloads_of(source.DELIVERY_FEED, payloads.DELIVERY.only("rate"), payloads.DELIVERY.violations),
+        ]
+    )
 
 
 def unique_keys(landing: Landing) -> DataFrame:
@@ -75,48 +80,45 @@ def foreign_keys(landing: Landing) -> DataFrame:
     Each source is parsed once into mentions of keys, which either define a key or point at it. They
     are counted before the shuffle, so no join is needed and a much-used key costs nothing extra.
     """
+    uses = ", ".join(f"'{link}', count_if(link = '{link}')" for link in LINKS)
+    keys = (
+        union_all(_all_mentions(landing))
+        .groupBy("kind", "key")
+        .agg(F.expr("bool_or(link IS NULL) AS known"), F.expr(f"map({uses}) AS uses"))
+    )
+    unknown = keys.where("NOT known").selectExpr("key", "explode(uses) AS (link, referring_rows)")
+    return unknown.where("referring_rows > 0").selectExpr("link", "key AS missing_key", "referring_rows")
+
 
+def _all_mentions(landing: Landing) -> Iterator[DataFrame]:
     def latest(table: source.Source, payload: Payload) -> DataFrame:
         return current.versions(landing.read(table), payload)
 
-    is_payment = f"event_type = '{payloads.PAYMENT_EVENT}'"
-    on_menu = f"transform({current.VALID_MENU}, item -> {_defines('product', 'item.product_id')})"
-    sold = f"transform(lines, line -> {_points('line_product', 'line.product_id')})"
-    mentions = union_all(
-        [
-            _mentions(landing.read(source.LOYALTY_RANKS), _defines("rank", "id")),
-            _mentions(landing.read(source.LOYALTY_USERS), _defines("account", "id")),
-            _mentions(latest(source.USER_DOCS, payloads.USER), _defines("user", "user_id")),
-            _mentions(latest(source.COURIER_FEED, payloads.COURIER), _defines("courier", "courier_id")),
-            _mentions(
-                latest(source.RESTAURANT_DOCS, payloads.RESTAURANT),
-                _defines("restaurant", "restaurant_id"),
-                listed=on_menu,
-            ),
-            _mentions(
-                current.orders(landing),
-                _defines("order", "order_key"),
-                _points("order_user", "user_id"),
-                _points("order_restaurant", "restaurant_id"),
-            ),
-            _mentions(
-                current.events(landing, payloads.PAYMENT_EVENT, payloads.RANK_EVENT),
-                _points("payment_order", "order_key"),
-                _points("payment_account", f"IF({is_payment}, account_id, NULL)"),
-                _points("event_rank", "rank_id"),
-                listed=sold,
-            ),
-            _mentions(
-                current.deliveries(landing),
-                _points("delivery_order", "order_key"),
-                _points("delivery_courier", "courier_id"),
-            ),
-        ]
+    yield _mentions(landing.read(source.LOYALTY_RANKS), _defines("rank", "id"))
+    yield _mentions(landing.read(source.LOYALTY_USERS), _defines("account", "id"))
+    yield _mentions(latest(source.USER_DOCS, payloads.USER), _defines("user", "user_id"))
+    yield _mentions(latest(source.COURIER_FEED, payloads.COURIER), _defines("courier", "courier_id"))
+    yield _mentions(
+        latest(source.RESTAURANT_DOCS, payloads.RESTAURANT),
+        _defines("restaurant", "restaurant_id"),
+        listed=f"transform({payloads.VALID_MENU}, item -> {_defines('product', 'item.product_id')})",
+    )
+    yield _mentions(
+        current.orders(landing),
+        _defines("order", "order_key"),
+        _points("order_user", "user_id"),
+        _points("order_restaurant", "restaurant_id"),
+    )
+    yield _mentions(
+        current.events(landing, payloads.PAYMENT_EVENT, payloads.RANK_EVENT),
+        _points("payment_order", "order_key"),
+        _points("payment_account", f"IF(event_type = '{payloads.PAYMENT_EVENT}', account_id, NULL)"),
+        _points("event_rank", "rank_id"),
+        listed=f"transform(lines, line -> {_points('line_product', 'line.product_id')})",
+    )
+    yield _mentions(
+        current.deliveries(landing), _points("delivery_order", "order_key"), _points("delivery_courier", "courier_id")
     )
-    counts = ", ".join(f"'{link}', count_if(link = '{link}')" for link in LINKS)
-    keys = mentions.groupBy("kind", "key").agg(F.expr("bool_or(link IS NULL) AS known"), F.expr(f"map({counts}) AS uses"))
-    unknown = keys.where("NOT known").selectExpr("key", "explode(uses) AS (link, referring_rows)")
-    return unknown.where("referring_rows > 0").selectExpr("link", "key AS missing_key", "referring_rows")
 
 
 def _defines(kind: str, key: str) -> str:

@@ -20,8 +20,7 @@ def restaurant_payout_carry_forward(spark: SparkSession, landing_dir: str) -> Da
 
 def mart_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The settlement against the ledger per month, and the platform's margin after courier pay."""
-    rebuilt = Rebuild(Landing(spark, landing_dir))
-    rebuilt.materialize_sales()
+    rebuilt = Rebuild(Landing(spark, landing_dir), save_sales=True)
     return settlement.reconcile_with_ledger(rebuilt.restaurant_settlement, rebuilt.courier_ledger)
 
 

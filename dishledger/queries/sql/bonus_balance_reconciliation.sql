@@ -1,7 +1,8 @@
 WITH reports AS (
     SELECT
         *,
-        sum(granted - paid + coalesce(rank_award, 0)) OVER (PARTITION BY account_id ORDER BY event_ts, event_id) AS moved
+        sum(granted - paid + coalesce(rank_award, 0))
+            OVER (PARTITION BY account_id ORDER BY event_ts, event_id) AS moved
     FROM valid_events
     QUALIFY is_balance
 )

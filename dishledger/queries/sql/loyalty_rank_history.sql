@@ -2,7 +2,9 @@ WITH compared AS (
     SELECT *, rank_id IS DISTINCT FROM lag(rank_id) OVER (PARTITION BY account_id ORDER BY event_ts, event_id) AS starts
     FROM valid_events WHERE is_rank
 ), numbered AS (
-    SELECT *, (count(*) FILTER (starts) OVER (PARTITION BY account_id ORDER BY event_ts, event_id))::INTEGER AS period_no
+    SELECT
+        *,
+        (count(*) FILTER (starts) OVER (PARTITION BY account_id ORDER BY event_ts, event_id))::INTEGER AS period_no
     FROM compared
 )
 SELECT

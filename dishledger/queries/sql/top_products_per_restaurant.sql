@@ -4,7 +4,9 @@ SELECT
     product_id, pieces, revenue,
     revenue::VARCHAR::DOUBLE / nullif(sum(revenue) OVER restaurant_month, 0)::VARCHAR::DOUBLE AS share
 FROM (
-    SELECT restaurant_id, month, product_id, sum(quantity)::BIGINT AS pieces, sum(product_cost)::DECIMAL(29, 5) AS revenue
+    SELECT
+        restaurant_id, month, product_id,
+        sum(quantity)::BIGINT AS pieces, sum(product_cost)::DECIMAL(29, 5) AS revenue
     FROM current_lines JOIN closed_orders USING (order_key)
     GROUP BY ALL
 )

@@ -23,7 +23,8 @@ def cohort_retention(valued_orders: DataFrame) -> DataFrame:
             F.expr("CAST(coalesce(sum(revenue), 0) AS decimal(29,5)) AS revenue"),
         )
     )
-    sized = cohorts.selectExpr("*", "first(active_users) OVER (PARTITION BY cohort_week ORDER BY weeks_since) AS cohort_size")
+    in_first_week = "first(active_users) OVER (PARTITION BY cohort_week ORDER BY weeks_since)"
+    sized = cohorts.selectExpr("*", f"{in_first_week} AS cohort_size")
     return sized.selectExpr(
         "cohort_week",
         "weeks_since",

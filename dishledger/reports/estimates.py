@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from dishledger.files import materialize
 from dishledger.operators.lookups import splittable
-from dishledger.reports.restaurants import BOTH_SCOPES, ORDER_MONTH
-from dishledger.reports.settlement import CUBE_LEVEL
+from dishledger.reports.terms import BOTH_SCOPES, CUBE_LEVEL, ORDER_MONTH
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, DATE, TEXT
+from dishledger.warehouse.table import BIGINT, DATE, TEXT, Merge, Table
 
 # 2^14 registers take at most 16 kB and give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -41,7 +39,7 @@ def store_customer_sketches(warehouse: Warehouse, orders: DataFrame) -> DataFram
 def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Orders and estimated customers per restaurant and month, per restaurant, per month and overall."""
     merged = sketches.cube("restaurant_id", "month").agg(
-        F.expr(f"{CUBE_LEVEL} AS level"),
+        F.expr(CUBE_LEVEL),
         F.sum("orders").alias("orders"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS customers"),
     )

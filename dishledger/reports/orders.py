@@ -7,7 +7,7 @@ from dishledger.files import materialize
 from dishledger.operators.ordering import top_per_group
 from dishledger.operators.verdicts import first_that_applies
 from dishledger.plans.current import IS_CLOSED
-from dishledger.reports.restaurants import ORDER_MONTH
+from dishledger.reports.terms import ORDER_MONTH
 
 
 def three_way_match(orders: DataFrame, order_values: DataFrame, deliveries: DataFrame) -> DataFrame:

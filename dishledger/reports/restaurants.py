@@ -7,12 +7,7 @@ from dishledger.files import materialize
 from dishledger.functions import times
 from dishledger.operators.lookups import splittable
 from dishledger.operators.ordering import running, sort_in_slices, top_per_group, total
-
-ORDER_MONTH = f"{times.month_of('order_ts')} AS month"
-DELIVERY_SECONDS = f"({times.to_seconds('delivery_ts')} - {times.to_seconds('order_ts')})"
-
-# Counts a row once for its restaurant and once for the whole platform.
-BOTH_SCOPES = "stack(2, 'restaurant', restaurant_id, 'platform', '') AS (scope, restaurant_id)"
+from dishledger.reports.terms import BOTH_SCOPES, DELIVERY_SECONDS, ORDER_MONTH
 
 
 def revenue_trend(valued_orders: DataFrame) -> DataFrame:
@@ -44,14 +39,12 @@ def top_products(orders: DataFrame, lines: DataFrame, count: int = 5) -> DataFra
     """Each restaurant's best-selling products per month, by revenue, with their share of its revenue."""
     group = ["restaurant_id", "month"]
     sold = lines.join(splittable(orders.selectExpr("order_key", "restaurant_id", ORDER_MONTH)), "order_key")
-    products = materialize(
-        sold.groupBy(*group, "product_id").agg(F.sum("quantity").alias("pieces"), F.sum("product_cost").alias("revenue"))
-    )
+    sums = F.sum("quantity").alias("pieces"), F.sum("product_cost").alias("revenue")
+    products = materialize(sold.groupBy(*group, "product_id").agg(*sums))
     best = top_per_group(products, group, [F.desc("revenue"), "product_id"], count)
     totals = products.groupBy(*group).agg(F.sum("revenue").alias("all_revenue"))
-    return best.join(totals, group).selectExpr(
-        *group, "position", "product_id", "pieces", "revenue", "try_divide(double(revenue), double(all_revenue)) AS share"
-    )
+    share = "try_divide(double(revenue), double(all_revenue)) AS share"
+    return best.join(totals, group).selectExpr(*group, "position", "product_id", "pieces", "revenue", share)
 
 
 def delivery_times(delivered: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

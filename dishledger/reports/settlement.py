@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions import times
-
-# Names the levels of a cube over restaurant_id and month.
-CUBE_LEVEL = "elt(int(grouping_id()) + 1, 'restaurant_month', 'restaurant', 'month', 'total')"
+from dishledger.reports.terms import CUBE_LEVEL
 
 _TOTAL = "decimal(24,2)"
 
@@ -21,7 +19,7 @@ def rollup(settlement: DataFrame) -> DataFrame:
         days.unionByName(nothing, allowMissingColumns=True)
         .cube("restaurant_id", "month")
         .agg(
-            F.expr(f"{CUBE_LEVEL} AS level"),
+            F.expr(CUBE_LEVEL),
             F.count("month").alias("settled_days"),
             F.expr("count_if(restaurant_reward_sum < 0) AS negative_days"),
             *(F.sum(name).alias(name) for name in amounts),

@@ -48,4 +48,5 @@ class ConnectorStore:
             "timeZone": "UTC",
             "ignoreNullFields": "false",
         }
-        return documents.where(f"update_ts > {since}").select(F.to_json(F.struct("*"), as_text).alias("body"), "update_ts")
+        changed = documents.where(f"update_ts > {since}")
+        return changed.select(F.to_json(F.struct("*"), as_text).alias("body"), "update_ts")

@@ -1,10 +1,10 @@
 """Poll the three source systems and append what they answer to the landing tables.
 
-Every poll is stamped with one UTC time, `as_of`, which also fixes its time windows. A table that
-already holds that poll is skipped, so a run that failed halfway can simply be repeated.
+A poll is one folder per table, stamped with one UTC time, `as_of`, which also fixes its time windows.
+A table that already holds that poll is skipped, so a run that failed halfway can simply be repeated.
 """
 
-from collections.abc import Callable
+import uuid
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Protocol
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from dishledger.files import Folder, materialize
 from dishledger.functions import times
-from dishledger.operators.merge import union_all
+from dishledger.operators.merge import union_all, without_keys
 from dishledger.operators.ordering import number_rows
 from dishledger.plans.staging import LOOKBACK_DAYS
 from dishledger.session import run_together
@@ -56,7 +56,7 @@ def extract_sources(
 
 
 def poll_summary(landed: Landing) -> DataFrame:
-    """Per landing table that has rows: their number, their range of positions, the latest time and the payload bytes."""
+    """Per landing table that has rows: their number, range of positions, latest time and payload bytes."""
     rows = union_all(
         landed.read(source).selectExpr(
             f"'{source.name}' AS source",
@@ -84,38 +84,62 @@ class Poll:
         self._as_of = as_of
 
     def snapshot(self, database: Database, table: str, target: Source) -> None:
-        self._append_once(target, lambda: database.read(self._spark, table))
+        if self._is_due(target):
+            self._land(target, database.read(self._spark, table))
 
     def new_events(self, database: Database, table: str) -> None:
         """The landed events are their own cursor, so none is taken twice."""
         target = landing.LOYALTY_OUTBOX
-        self._append(target, database.read(self._spark, table, after_id=self._highest(target, "id")))
+        if self._is_due(target):
+            self._land(target, database.read(self._spark, table, after_id=self._last_position(target)))
 
     def changed_documents(self, store: DocumentStore, collection: str) -> None:
-        """All documents that changed within the lookback, oldest first and without a cap."""
-        since, target = self._as_of - timedelta(days=LOOKBACK_DAYS), COLLECTIONS[collection]
-        self._append_once(
-            target, lambda: self._numbered(target, store.changed_since(self._spark, collection, since), "update_ts")
-        )
+        """The documents that changed within the lookback and are not landed yet, oldest first and without a cap."""
+        target, since = COLLECTIONS[collection], self._as_of - timedelta(days=LOOKBACK_DAYS)
+        if not self._is_due(target):
+            return
+        digest = F.sha2("body", 256).alias("digest")
+        changed = store.changed_since(self._spark, collection, since).select("*", digest)
+        recent_polls = [poll for poll in self._polls(target) if poll >= _poll_folder(target, since)]
+        if recent_polls:
+            changed = without_keys(changed, self._read(target, *recent_polls).select(digest), ["digest"])
+        self._land(target, self._numbered(target, changed, ["update_ts", "digest"]))
 
     def pages(self, objects: DataFrame, target: Source) -> None:
-        self._append_once(target, lambda: self._numbered(target, objects, "row_offset"))
-
-    def _numbered(self, target: Source, records: DataFrame, order: str) -> DataFrame:
-        """Continue the table's `seq`. Sorting takes two passes, so the answer is saved first and asked for only once."""
-        start = (self._highest(target, "seq") or 0) + 1
-        return number_rows(materialize(records), [order, F.xxhash64("body")], "seq", start)
-
-    def _append_once(self, target: Source, read: Callable[[], DataFrame]) -> None:
-        last_poll = self._highest(target, "read_ts")
-        if last_poll is None or last_poll < self._as_of:
-            self._append(target, read().withColumn("read_ts", F.expr(times.literal(self._as_of))))
-
-    def _append(self, target: Source, rows: DataFrame) -> None:
-        rows.to(StructType.fromDDL(target.schema)).write.mode("append").parquet(self._folder.path(target.file_name))
-
-    def _highest(self, target: Source, column: str):
-        if not self._folder.exists(target.file_name):
-            return None
-        landed = self._spark.read.schema(target.schema).parquet(self._folder.path(target.file_name))
-        return landed.agg(F.max(column)).first()[0]
+        if self._is_due(target):
+            self._land(target, self._numbered(target, objects, ["row_offset"]))
+
+    def _numbered(self, target: Source, records: DataFrame, order: list[str]) -> DataFrame:
+        """Continue the table's `seq`. Sorting reads its input twice, so the source's answer is saved first."""
+        return number_rows(materialize(records), order, "seq", start=(self._last_position(target) or 0) + 1)
+
+    def _land(self, target: Source, rows: DataFrame) -> None:
+        """Write under a name that readers skip and then rename, so that staging never sees half a poll."""
+        draft = f"{target.file_name}/_draft-{uuid.uuid4().hex}"
+        stamped = rows.withColumn("read_ts", F.expr(times.literal(self._as_of)))
+        stamped.to(StructType.fromDDL(target.schema)).write.parquet(self._folder.path(draft))
+        if not self._folder.rename(draft, _poll_folder(target, self._as_of)):
+            raise OSError(f"Could not publish {self._folder.path(draft)}")
+
+    def _is_due(self, target: Source) -> bool:
+        return all(poll < _poll_folder(target, self._as_of) for poll in self._polls(target))
+
+    def _last_position(self, target: Source) -> int | None:
+        """The highest id or seq landed. Only if the last poll was empty is more than that poll read."""
+        whole_table = [target.file_name] if self._folder.exists(target.file_name) else []
+        for folder in self._polls(target)[-1:] + whole_table:
+            position = self._read(target, folder).agg(F.max(target.position)).first()[0]
+            if position is not None:
+                return position
+        return None
+
+    def _polls(self, target: Source) -> list[str]:
+        folders = self._folder.subfolders(target.file_name) if self._folder.exists(target.file_name) else []
+        return [folder for folder in folders if "/poll-" in folder]
+
+    def _read(self, target: Source, *folders: str) -> DataFrame:
+        return target.reader(self._spark).parquet(*map(self._folder.path, folders))
+
+
+def _poll_folder(target: Source, as_of: datetime) -> str:
+    return f"{target.file_name}/poll-{as_of:%Y%m%d-%H%M%S}"

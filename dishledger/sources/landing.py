@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions import times
@@ -25,6 +25,14 @@ class Source(NamedTuple):
     def file_name(self) -> str:
         return f"{self.name}.parquet"
 
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        """A table may be one file, a folder of files or a folder of polls."""
+        return spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+
+    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table's rows as their files appear anywhere below `folder`."""
+        return spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(folder)
+
 
 LOYALTY_RANKS = Source(
     "loyalty_ranks",
@@ -92,4 +100,4 @@ class Landing:
         return Landing(self.spark, self.root, condition)
 
     def _scan(self, source: Source) -> DataFrame:
-        return self.spark.read.schema(source.schema).parquet(f"{self.root}/{source.file_name}")
+        return source.reader(self.spark).parquet(f"{self.root}/{source.file_name}")

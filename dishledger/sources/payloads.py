@@ -27,6 +27,7 @@ _MENU_ITEM = {
 MENU_ITEM_DEFECT = first_that_applies(
     {"unreadable_item": any_null([f"item.{name}" for name in _MENU_ITEM]), "negative": "item.product_price < 0"}
 )
+VALID_MENU = f"filter(menu, item -> {MENU_ITEM_DEFECT} IS NULL)"
 
 RESTAURANT = Payload(
     [

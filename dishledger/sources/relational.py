@@ -31,5 +31,5 @@ class JdbcDatabase:
         lowest, highest = reader().option("query", bounds).load().first()
         if lowest is None:
             return reader().option("dbtable", table).load().where("false")
-        split = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        split = dict(partitionColumn="id", lowerBound=lowest, upperBound=highest, numPartitions=self.connections)
         return reader().options(dbtable=table, **split).load().where(f"id BETWEEN {lowest} AND {highest}")

@@ -18,8 +18,7 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import decode, valid
 from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse.store import Transaction, Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, TEXT, TIME
+from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Table
 
 DEADLINE_HOURS = 2
 
@@ -81,13 +80,13 @@ def _reaches(delivery_times: DataFrame, deadline: str) -> DataFrame:
     """
     delivery = ["order_id", "delivery_id"]
     block = F.expr(f"floor({times.to_seconds('delivery_ts')} / {DEADLINE_HOURS * 3600}) AS block")
-    blocks = delivery_times.groupBy(*delivery, block).agg(
-        F.min("delivery_ts").alias("first_ts"), F.max("delivery_ts").alias("last_ts")
-    )
+    span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    instants = delivery_times.selectExpr("*", "delivery_ts AS first_ts", "delivery_ts AS last_ts")
+    blocks = instants.groupBy(*delivery, block).agg(*span)
     in_order = "OVER (PARTITION BY order_id, delivery_id ORDER BY block)"
     gaps = blocks.selectExpr("*", f"first_ts - lag(last_ts) {in_order} > {deadline} AS after_gap")
     numbered = gaps.selectExpr("*", f"count_if(after_gap) {in_order} AS reach")
-    return numbered.groupBy(*delivery, "reach").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return numbered.groupBy(*delivery, "reach").agg(*span)
 
 
 def _rematch(tx: Transaction, batch: DataFrame) -> None:

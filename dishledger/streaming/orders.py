@@ -11,8 +11,7 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode, valid
 from dishledger.streaming.sink import merge_batches, remember_new
 from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, TEXT, TIME
+from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Table
 
 _ORDER_FIELDS = {"order_status": TEXT, "order_ts": TIME, "restaurant_id": TEXT, "user_id": TEXT}
 
@@ -82,7 +81,7 @@ def waiting_orders_writer(
 def order_outcomes(stored: Snapshot) -> DataFrame:
     """Every order seen, and whether it went on `at_once`, was `delayed` or is still `waiting`."""
     orders = stored.read(RELEASED_ORDERS).unionByName(stored.read(WAITING_ORDERS), allowMissingColumns=True)
-    outcome = "CASE WHEN released_ts = arrived_ts THEN 'at_once' WHEN released_ts > arrived_ts THEN 'delayed' ELSE 'waiting' END"
+    outcome = "IF(released_ts IS NULL, 'waiting', IF(released_ts > arrived_ts, 'delayed', 'at_once'))"
     return orders.selectExpr("*", f"{outcome} AS outcome")
 
 

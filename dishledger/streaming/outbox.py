@@ -14,8 +14,7 @@ from dishledger.sources.decoding import valid
 from dishledger.sources.landing import LOYALTY_OUTBOX
 from dishledger.streaming.sink import checkpoint_location, merge_batches, remember_new
 from dishledger.warehouse.store import Transaction, Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, MONEY, TIME
+from dishledger.warehouse.table import BIGINT, MONEY, TIME, Merge, Table
 
 EVENTS_BY_DAY = "events_by_day"
 EVENTS_BY_DAY_QUARANTINE = "events_by_day_quarantine"

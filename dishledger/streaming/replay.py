@@ -5,7 +5,6 @@ This is how a new stream catches up on history in bounded batches before it foll
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,8 +28,7 @@ class Replay:
             *rows.columns, f"size(filter(cuts, cut -> cut < {place})) AS instalment"
         )
         numbered.write.partitionBy("instalment").parquet(self._folder.path("held"))
-        inbox = landing.spark.readStream.schema(source.schema).option("recursiveFileLookup", "true")
-        self.stream: DataFrame = inbox.parquet(self._folder.path("inbox"))
+        self.stream = source.stream(landing.spark, self._folder.path("inbox"))
 
     def release(self, number: int) -> None:
         """Move an instalment, all its files at once, to where the stream finds it."""

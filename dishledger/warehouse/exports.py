@@ -8,8 +8,7 @@ from dishledger.functions import times
 from dishledger.plans.dimensions import ORDER_TIME
 from dishledger.warehouse import tables
 from dishledger.warehouse.store import Snapshot, Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import DATE, INT, MONEY, TEXT, TIME
+from dishledger.warehouse.table import DATE, INT, MONEY, TEXT, TIME, Merge, Table
 
 SALES_STAR = Table(
     "sales_star",

@@ -47,7 +47,9 @@ JOBS = {
     "dim_timestamps": Job(core_jobs.load_timestamps, after=("stg_orders",)),
     "dim_couriers": Job(core_jobs.load_couriers, after=("stg_couriers",)),
     "dim_products": Job(core_jobs.load_products, after=("dim_restaurants",)),
-    "dim_orders": Job(core_jobs.load_orders, after=("stg_orders", "dim_users", "dim_restaurants"), yields_to=("dim_timestamps",)),
+    "dim_orders": Job(
+        core_jobs.load_orders, after=("stg_orders", "dim_users", "dim_restaurants"), yields_to=("dim_timestamps",)
+    ),
     "fact_product_sales": Job(core_jobs.load_sales, after=("stg_events", "dim_orders", "dim_products")),
     "fact_deliveries": Job(core_jobs.load_deliveries, after=("stg_deliveries", "dim_orders", "dim_couriers")),
     "restaurant_settlement": Job(core_jobs.load_settlement, after=("fact_product_sales",)),

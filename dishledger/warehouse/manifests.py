@@ -1,0 +1,57 @@
+"""Numbered JSON files that say which folders make up each table and where each cursor stands."""
+
+import json
+import threading
+from typing import Any
+
+from dishledger.files import Folder
+
+Manifest = dict[str, Any]
+
+# A local disk lets a rename replace a file, so the jobs of one application take turns.
+_PUBLISHING = threading.Lock()
+
+
+class ConflictError(Exception):
+    """Another job changed the same table or cursor first. Nothing of this transaction was published."""
+
+
+class Manifests:
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._newest_seen: tuple[int, Manifest] = (0, {})
+
+    def newest(self) -> tuple[int, Manifest]:
+        """The newest manifest and its number. Numbers have no gaps, so probing finds it without listing them all."""
+        seen, manifest = self._newest_seen
+        number, step = seen, 1
+        while step:
+            if self._folder.exists(_file_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != seen:
+            manifest = json.loads(self._folder.read_text(_file_name(number)))
+            self._newest_seen = (number, manifest)
+        return number, manifest
+
+    def publish(self, before: Manifest, after: Manifest) -> None:
+        """Add a manifest with one job's changes, on top of whatever other jobs have published meanwhile."""
+        changes = {entry: value for entry, value in after.items() if value != before.get(entry)}
+        if not changes:
+            return
+        with _PUBLISHING:
+            while True:
+                number, newest = self.newest()
+                conflicts = [entry for entry in changes if newest.get(entry) != before.get(entry)]
+                if conflicts:
+                    raise ConflictError(f"Changed by another job: {', '.join(conflicts)}")
+                name = _file_name(number + 1)
+                if self._folder.publish_text(name, json.dumps(newest | changes, indent=1, sort_keys=True)):
+                    return
+                if not self._folder.exists(name):
+                    raise OSError(f"Could not publish {self._folder.path(name)}")
+
+
+def _file_name(number: int) -> str:
+    return f"_manifests/{number:010d}.json"

@@ -11,8 +11,7 @@ from dishledger.sources.decoding import decode
 from dishledger.sources.payloads import LINE_NUMBERS, ORDER
 from dishledger.warehouse.core_jobs import next_key
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import Merge, Table
-from dishledger.warehouse.tables import BIGINT, INT, MONEY, TEXT, TIME
+from dishledger.warehouse.table import BIGINT, INT, MONEY, TEXT, TIME, Merge, Table
 
 ORDER_NUMBERS = Table(
     "order_numbers",

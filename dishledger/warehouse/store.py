@@ -1,48 +1,36 @@
 """Parquet tables and cursors that change together or not at all.
 
-Spark writes every batch to a new folder. A small numbered JSON manifest then says which folders
-make up each table and where each cursor stands. Nothing is visible before its manifest exists and
-nothing is overwritten, so a job can stop at any point and simply be run again.
+Spark writes every batch to a new folder, and a manifest then names the folders of each table.
+Nothing is visible before its manifest exists and nothing is overwritten, so a job can stop at any
+point and simply be run again.
 
 A table is a list of folders of rows, plus patches that replace rows by key. A load therefore writes
 in proportion to its batch, not to the table.
 """
 
-import json
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.files import Folder
-from dishledger.operators import constraints, merge
-from dishledger.operators.verdicts import VERDICT_COLUMNS
+from dishledger.operators import merge
+from dishledger.operators.verdicts import LAST_ACCEPTED, VERDICT_COLUMNS
 from dishledger.session import prepare
+from dishledger.warehouse.checks import RowCheck, check_keys
+from dishledger.warehouse.manifests import Manifest, Manifests
 from dishledger.warehouse.table import Merge, Table
 
-LAST_ACCEPTED = "max(IF(reason IS NULL, record_id, NULL))"
-
 # Patches beyond this number are folded into one, which keeps the plan of a read small.
 _MAX_PATCHES = 8
-_PUBLISHING = threading.Lock()
-
-
-class ConstraintError(Exception):
-    """A batch breaks a rule of its table. Nothing of its transaction was published."""
-
-
-class ConflictError(Exception):
-    """Another job changed the same table or cursor first. Nothing of this transaction was published."""
 
 
 class Snapshot:
     """The tables and cursors as one manifest describes them."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]):
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: Manifest):
         self.spark = spark
         self.folder = folder
         self.manifest = manifest
@@ -90,7 +78,7 @@ class Transaction(Snapshot):
 
     def merge(self, table: Table, batch: DataFrame) -> None:
         """Apply a batch that holds one row per key, in the way that the table declares."""
-        self._attach(table, table.merge, self._write(table, self._changes(table, batch)))
+        self.put(table, self._changes(table, batch), table.merge)
 
     def put(self, table: Table, rows: DataFrame, how: Merge) -> None:
         """Append, upsert or swap in rows exactly as given, without comparing them with the stored ones."""
@@ -103,45 +91,35 @@ class Transaction(Snapshot):
         written = self._write(table, rows.where(F.expr(expression) == value))
         self._attach(table, Merge.REPLACE, others + written)
 
-    def load(self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED, keep: str = "true") -> DataFrame:
+    def load(
+        self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED, keep: str = "true"
+    ) -> DataFrame:
         """Merge a judged batch: accepted rows into the table, rejected ones into its quarantine.
 
-        The batch is computed once. The table's cursor moves to the aggregate `cursor` of it, unless
-        that is null. Accepted rows that fail the condition `keep` count for the cursor only.
-        Returns the accepted rows that were kept.
+        The batch is computed and written once. The table's cursor moves to the SQL aggregate `cursor`
+        of it, unless that is null. Accepted rows that fail the condition `keep` count for the cursor
+        only. Returns the accepted rows that were kept.
         """
-        measures = {"kept": f"count_if(reason IS NULL AND {keep})", "rejected": "count(reason)"}
-        if cursor:
-            measures["cursor"] = cursor
-        observed, observation = _observe(judged, table, f"reason IS NULL AND {keep}", measures)
-        folder = self._new_folder(table)
-        routed = observed.where(f"reason IS NOT NULL OR {keep}").selectExpr(
-            *_conformed(table), *VERDICT_COLUMNS, "IF(reason IS NULL, 'kept', 'rejected') AS verdict"
+        is_kept = f"reason IS NULL AND {keep}"
+        measures = {"kept": f"count_if({is_kept})", "rejected": "count(reason)", "cursor": cursor or "bigint(NULL)"}
+        check, folder = RowCheck(table, judged, measures, applies_to=is_kept), _new_folder(table)
+        routed = check.rows.where(f"reason IS NOT NULL OR {keep}").selectExpr(
+            *table.typed_columns, *VERDICT_COLUMNS, "IF(reason IS NULL, 'kept', 'rejected') AS verdict"
         )
         routed.write.partitionBy("verdict").parquet(self.folder.path(folder))
-        measured = _checked(table, observation)
-        parts = {verdict: [f"{folder}/verdict={verdict}"] if measured[verdict] else [] for verdict in ("kept", "rejected")}
-        self._merge_written(table, parts["kept"])
-        self._merge_written(table.quarantine, parts["rejected"])
-        if measured.get("cursor") is not None:
+        measured = check.finish()
+
+        kept, rejected = ([f"{folder}/verdict={name}"] if measured[name] else [] for name in ("kept", "rejected"))
+        self._merge_written(table, kept)
+        self._merge_written(table.quarantine, rejected)
+        if measured["cursor"] is not None:
             self.set_cursor(table.name, measured["cursor"])
-        return self._scan(table, parts["kept"])
+        return self._scan(table, kept)
 
     def verify_keys(self) -> None:
-        """Raise if any rows added so far repeat a unique key among themselves, or point at a missing parent."""
-        faults = []
-        for table, folders in self._added:
-            if not folders or table.is_quarantine:
-                continue
-            rows = self._scan(table, folders)
-            found = {f"unique ({', '.join(key)})": constraints.repeated_keys(rows, key) for key in table.unique_keys}
-            for parent in table.parents:
-                dangling = constraints.dangling_keys(rows, self.read(parent), parent.surrogate)
-                found[f"{parent.surrogate} in {parent.name}"] = dangling
-            faults += [keys.select(F.lit(_broken(table, rule)).alias("fault")) for rule, keys in found.items()]
-        fault = faults and merge.union_all(faults).agg(F.min("fault")).first()[0]
-        if fault:
-            raise ConstraintError(fault)
+        """Check the unique and foreign keys of every batch added so far."""
+        batches = [(table, folders) for table, folders in self._added if folders and not table.is_quarantine]
+        check_keys(((table, self._scan(table, folders)) for table, folders in batches), self.read)
 
     def _depends_on_stored_rows(self, table: Table) -> bool:
         return self.has(table) and (table.merge is Merge.INSERT_MISSING or bool(table.fixed))
@@ -162,15 +140,14 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write and check rows that no reader sees yet, and return the folders that hold any."""
-        folder = self._new_folder(table)
-        rows, partitions = rows.selectExpr(*_conformed(table)), []
+        rows, partitions = rows.selectExpr(*table.typed_columns), []
         if table.folder_per:
             name, expression = table.folder_per
             # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
             rows, partitions = rows.selectExpr("*", f"{expression} AS {name}").hint("rebalance", name), [name]
-        observed, observation = _observe(rows, table, "true", {"kept": "count(*)"})
-        observed.write.partitionBy(*partitions).parquet(self.folder.path(folder))
-        if not _checked(table, observation)["kept"]:
+        check, folder = RowCheck(table, rows, {"written": "count(*)"}), _new_folder(table)
+        check.rows.write.partitionBy(*partitions).parquet(self.folder.path(folder))
+        if not check.finish()["written"]:
             return []
         return self.folder.subfolders(folder) if partitions else [folder]
 
@@ -187,9 +164,6 @@ class Transaction(Snapshot):
         self.manifest[f"table:{table.name}"] = {"rows": rows, "patches": patches}
         self._added.append((table, written))
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{uuid.uuid4().hex}"
-
 
 class Warehouse:
     """The tables and cursors under one folder.
@@ -201,11 +175,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, verify_keys: bool = False):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
+        self._manifests = Manifests(self.folder)
         self._verify_keys = verify_keys
-        self._newest_seen = (0, {})
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.folder, self._newest_manifest()[1])
+        _, manifest = self._manifests.newest()
+        return Snapshot(self.spark, self.folder, manifest)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -221,57 +196,8 @@ class Warehouse:
         self.publish(start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
-        """Make the changes between two snapshots visible, on top of what other jobs have published meanwhile."""
-        changes = {entry: value for entry, value in end.manifest.items() if value != start.manifest.get(entry)}
-        with _PUBLISHING:
-            while changes:
-                number, newest = self._newest_manifest()
-                conflicts = [entry for entry in changes if newest.get(entry) != start.manifest.get(entry)]
-                if conflicts:
-                    raise ConflictError(f"Changed by another job: {', '.join(conflicts)}")
-                name = _manifest_name(number + 1)
-                if self.folder.publish_text(name, json.dumps(newest | changes, indent=1, sort_keys=True)):
-                    return
-                if not self.folder.exists(name):
-                    raise OSError(f"Could not publish {self.folder.path(name)}")
-
-    def _newest_manifest(self) -> tuple[int, dict[str, Any]]:
-        """Manifests are numbered without gaps, so the last is found by probing rather than by listing them all."""
-        seen, manifest = self._newest_seen
-        number, step = seen, 1
-        while step:
-            if self.folder.exists(_manifest_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != seen:
-            manifest = json.loads(self.folder.read_text(_manifest_name(number)))
-            self._newest_seen = (number, manifest)
-        return number, manifest
-
-
-def _manifest_name(number: int) -> str:
-    return f"_manifests/{number:010d}.json"
-
-
-def _conformed(table: Table) -> list[str]:
-    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
-
-
-def _observe(rows: DataFrame, table: Table, stored: str, measures: dict[str, str]) -> tuple[DataFrame, Observation]:
-    """Have the next write of `rows` compute `measures`, and look for a row rule that the `stored` rows break."""
-    broken = " ".join(f"WHEN NOT ({rule}) THEN {number}" for number, rule in enumerate(table.row_rules))
-    measures = measures | {"broken_rule": f"min(CASE WHEN NOT ({stored}) THEN NULL {broken} END)"}
-    observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
-
-
-def _checked(table: Table, observation: Observation) -> dict[str, Any]:
-    measured = observation.get
-    if measured["broken_rule"] is not None:
-        raise ConstraintError(_broken(table, table.row_rules[measured["broken_rule"]]))
-    return measured
-
-
-def _broken(table: Table, rule: str) -> str:
-    return f"Rows for {table.name} break the rule: {rule}"
+        self._manifests.publish(start.manifest, end.manifest)
+
+
+def _new_folder(table: Table) -> str:
+    return f"{table.name}/{uuid.uuid4().hex}"

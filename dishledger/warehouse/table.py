@@ -4,6 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
 
+TEXT = "string"
+INT = "int"
+BIGINT = "bigint"
+TIME = "timestamp_ntz"
+DATE = "date"
+MONEY = "decimal(19,5)"
+CENTS = "decimal(14,2)"
+
 
 class Merge(Enum):
     """What a batch does to the rows that a table already holds."""
@@ -44,6 +52,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def typed_columns(self) -> list[str]:
+        """SQL that selects the table's columns with their declared types."""
+        return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
+
     @property
     def row_rules(self) -> list[str]:
         return [f"{name} IS NOT NULL" for name in self.columns if name not in self.nullable] + list(self.checks)

@@ -2,15 +2,7 @@
 
 from dishledger.plans.facts import DELIVERY_FIXED_COLUMNS, SALE_KEY
 from dishledger.plans.marts import COURIER_MONTH, RESTAURANT_DAY
-from dishledger.warehouse.table import Merge, Table
-
-TEXT = "string"
-INT = "int"
-BIGINT = "bigint"
-TIME = "timestamp_ntz"
-DATE = "date"
-MONEY = "decimal(19,5)"
-CENTS = "decimal(14,2)"
+from dishledger.warehouse.table import BIGINT, CENTS, DATE, INT, MONEY, TEXT, TIME, Merge, Table
 
 # Staging
 

@@ -17,6 +17,8 @@ USERS = ["", "U1", "u1", "u1 ", "ю", "😀", "～", *(f"u{number}" for number i
 RESTAURANTS = ["r0", "", "r:2", "R3", "ресторан", "r5"]
 COURIERS = ["c0", "", "c:2", "C3", "курьер", "c5", "c6", "c7"]
 ACCOUNTS = [2**33, -7, 0, *range(1, 12)]
+AGES = [timedelta(days=8), timedelta(days=8, seconds=-1), timedelta(minutes=16), timedelta(hours=-1)]
+STATUSES = ["CLOSED"] * 12 + ["CANCELLED", "CANCELLED", "OPEN", "closed", "CLOSED "]
 WRONG_VALUES = [None, True, 7, 2.5, "7", [], {}, 2**70, "2024-02-30 10:00:00", "2024-03-01T10:00:00", "2024-03-01"]
 SPOILERS = [
     lambda text: None,
@@ -36,7 +38,9 @@ class Marketplace:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.landing = LandingBuilder(str(START))
-        self.menus = {key: {f"p{index}{item}": 100 + 50.5 * item for item in range(5)} for index, key in enumerate(RESTAURANTS)}
+        self.menus = {
+            key: {f"p{index}{item}": 100 + 50.5 * item for item in range(5)} for index, key in enumerate(RESTAURANTS)
+        }
         self.orders, self.deliveries, self.payments = [], [], []
 
     def sometimes(self, share: float) -> bool:
@@ -70,7 +74,7 @@ class Marketplace:
         return self.random.choice(SPOILERS)(text.strip()) if self.sometimes(dirt) else text
 
     def document(self, table: str, key: str, fields: dict, dirt: float) -> None:
-        age = self.random.choice([timedelta(days=8), timedelta(days=8, seconds=-1), timedelta(minutes=16), timedelta(hours=-1)])
+        age = self.random.choice(AGES)
         changed = self.landing.now - (age if self.sometimes(2 * dirt) else timedelta())
         extras = {"seen": [{"$date": "2024-02-29T01:02:03.4Z"}, {"$date": "2023-02-29T01:02:03Z"}, {"by": {"$oid": 5}}]}
         body = {"_id": self.wrapped_id(key), "update_ts": self.wrapped_time(changed), **fields}
@@ -83,7 +87,7 @@ class Marketplace:
     def restaurant(self, key: str, dirt: float = 0) -> None:
         prices = self.menus.get(key, {"stray": 1})
         prices[self.random.choice(list(prices))] += self.random.choice([0, 10, 0.000005])
-        items = [{"_id": self.wrapped_id(item), "name": f"Dish {item}", "price": price} for item, price in prices.items()]
+        items = [{"_id": self.wrapped_id(item), "name": f"Dish {item}", "price": prices[item]} for item in prices]
         oddities = [None, 5, items[0] | {"price": 1}, items[-1] | {"price": -1}, {"_id": "p00", "name": "", "price": 0}]
         menu = [self.mistyped(item, 0.05) for item in items] + self.random.sample(oddities, 2)
         self.random.shuffle(menu)
@@ -92,7 +96,7 @@ class Marketplace:
     def order(self, order: dict) -> None:
         fields = {
             "date": self.wrapped_time(order["date"]),
-            "final_status": self.random.choice(["CLOSED"] * 12 + ["CANCELLED", "CANCELLED", "OPEN", "closed", "CLOSED "]),
+            "final_status": self.random.choice(STATUSES),
             "restaurant": {"id": self.wrapped_id(order["restaurant"])},
             "user": {"id": self.wrapped_id(order["user"])},
         }
@@ -105,7 +109,8 @@ class Marketplace:
 
     def payment(self, order: dict, time) -> None:
         lines = []
-        for product, price in self.random.choices(list(self.menus[order["restaurant"]].items()), k=self.random.randrange(5)):
+        menu = list(self.menus[order["restaurant"]].items())
+        for product, price in self.random.choices(menu, k=self.random.randrange(5)):
             quantity = self.random.choice([0, 1, 1, 2, 3, 30] * 8 + [-1])
             cost = price * quantity + self.random.choice([0, 0, 0, 0.005, 0.000015])
             paid = self.random.choice([0, 0, 10, cost])
@@ -121,7 +126,8 @@ class Marketplace:
         tip = {} if self.sometimes(0.2) else {"tip_sum": self.random.choice([0, 10, 2.675, 33.3, -4.005, 1e2])}
         courier = "unknown" if self.sometimes(0.03) else self.skewed(COURIERS)
         rate = self.random.choice([5] * 14 + [4] * 6 + [3, 2, 1, 0, 6])
-        return {"delivery_id": key, "order_id": order["key"], "courier_id": courier, "rate": rate, "delivery_ts": str(time), **tip}
+        ids = {"delivery_id": key, "order_id": order["key"], "courier_id": courier}
+        return ids | {"rate": rate, "delivery_ts": str(time)} | tip
 
     def trade(self, day: int) -> None:
         """One order with its payment and deliveries, and some changes to what came before."""
@@ -159,7 +165,8 @@ class Marketplace:
     def snapshot_loyalty(self) -> None:
         for key in self.random.sample(range(1, 6), 4):
             percent = self.random.choice([5, 5, 5, 3.33333, -1, None])
-            self.landing.rank(key, self.random.choice([*NAMES, None]), percent, self.random.choice([1, 9000, 9000, 30000]))
+            name, threshold = self.random.choice([*NAMES, None]), self.random.choice([1, 9000, 9000, 30000])
+            self.landing.rank(key, name, percent, threshold)
         for key in self.random.sample([*ACCOUNTS[:-1], 99], 9):
             self.landing.account(key, self.random.choice([None, "nobody", f"u{key % 20}", f"u{key % 20 + 1}"]))
 

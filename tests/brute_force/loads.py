@@ -48,7 +48,8 @@ def price_month(orders, totals, rates, tips):
     total, rating = float(sum(totals)), sum(rates) / len(rates)
     _, share, _, floor = tier_of(rating)
     pay = max(total / orders * share, floor) * orders
-    floats = [float_cents(value) for value in (rating, total * 0.25, pay, float(sum(tips)), pay + float(sum(tips)) * 0.95)]
+    tipped = float(sum(tips))
+    floats = [float_cents(value) for value in (rating, total * 0.25, pay, tipped, pay + tipped * 0.95)]
     return (orders, cents(sum(totals)), *floats)
 
 
@@ -123,7 +124,8 @@ class Loaded:
                 self.cursors["fact_product_sales"] = event.id
 
     def settle(self):
-        closed = [(self.orders[key], line) for (key, _), line in self.sales.items() if self.orders[key].status == "CLOSED"]
+        with_orders = [(self.orders[key], line) for (key, _), line in self.sales.items()]
+        closed = [(order, line) for order, line in with_orders if order.status == "CLOSED"]
         rows = {}
         for (restaurant, day), sold in grouped(closed, lambda sale: (sale[0].restaurant, sale[0].date.date())).items():
             pieces, total, paid, granted = (sum(getattr(line, name) for _, line in sold) for name in NUMBERS[1:])
@@ -286,7 +288,8 @@ def warehouse_full_load(sources):
     counted += [dim_users, dim_restaurants, dim_timestamps, dim_products, dim_orders, dim_couriers]
     rows = [(job.__name__, len(job(sources)), None) for job in counted]
     rows.append(("order_couriers", len(Loaded(sources).order_courier), None))
-    for job, column in ((fact_product_sales, 4), (fact_deliveries, 4), (restaurant_settlement, -1), (courier_ledger, -1)):
+    summed = {fact_product_sales: 4, fact_deliveries: 4, restaurant_settlement: -1, courier_ledger: -1}
+    for job, column in summed.items():
         result = job(sources)
         rows.append((job.__name__, len(result), sum((row[column] for row in result), Decimal(0))))
     return rows
@@ -331,7 +334,8 @@ def sales_star_export(sources):
     for (key, product), line in loaded.sales.items():
         order = loaded.orders[key]
         sale = (key, product, loaded.products[product][0].name, order.status, order.date, order.date.date())
-        parties = (order.restaurant, loaded.restaurants[order.restaurant].name, order.user, loaded.users[order.user].name)
+        restaurant, user = loaded.restaurants[order.restaurant], loaded.users[order.user]
+        parties = (restaurant.key, restaurant.name, user.key, user.name)
         rows.append((*sale, *parties, line.quantity, line.product_cost, line.bonus_payment, line.bonus_grant))
     return rows
 
@@ -363,7 +367,8 @@ def sales_merge_changes(sources):
             action = "unchanged" if same else "updated"
         else:
             action = "kept" if key in stored else "inserted"
-        rows.append((*key, action, stored[key][1].product_cost if key in stored else None, line.product_cost, payment.id))
+        old_cost = stored[key][1].product_cost if key in stored else None
+        rows.append((*key, action, old_cost, line.product_cost, payment.id))
     return rows
 
 

@@ -37,7 +37,8 @@ def row_rule_violations(sources):
     for table in ("loyalty_ranks", "loyalty_users", "loyalty_outbox"):
         for row in sources.rows[table]:
             hits[table, row["id"], "required"] += None in row.values()
-            hits[table, row["id"], "negative"] += any(isinstance(value, Decimal) and value < 0 for value in row.values())
+            amounts = [value for value in row.values() if isinstance(value, Decimal)]
+            hits[table, row["id"], "negative"] += any(amount < 0 for amount in amounts)
     for event in sources.events:
         hits["loyalty_outbox", event.id, "negative"] += 0 if event.fault else event.negative_lines
     for each in sources.records["restaurant_docs"]:
@@ -50,7 +51,8 @@ def row_rule_violations(sources):
 
 
 def unique_key_violations(sources):
-    keys = [("product", item.key, "") for each in sources.current("restaurant_docs").values() for item in valid_items(each)]
+    restaurants = sources.current("restaurant_docs").values()
+    keys = [("product", item.key, "") for each in restaurants for item in valid_items(each)]
     keys += [("sale", each.order, line.product_id) for each in sources.valid_events(PAYMENT) for line in each.lines]
     for name in ("courier", "delivery"):
         records = [record for record in sources.records[f"{name}_feed"] if record.key is not None]

@@ -297,9 +297,10 @@ def linked_user_groups(sources):
 
 
 def delivery_zones(sources):
-    ties = [(f"courier:{each.courier}", f"restaurant:{order.restaurant}") for each, order in sources.deliveries_with_orders]
+    delivered = sources.deliveries_with_orders
+    ties = [(f"courier:{each.courier}", f"restaurant:{order.restaurant}") for each, order in delivered]
     work = Counter(member for tie in ties for member in tie)
-    links = [tie for tie, shared in Counter(ties).items() if shared >= 2 and all(shared * 20 >= work[end] for end in tie)]
+    links = [(a, b) for (a, b), shared in Counter(ties).items() if shared >= 2 and shared * 20 >= max(work[a], work[b])]
     return [(*member.split(":", 1), *zone) for member, zone in components(work, links).items()]
 
 
@@ -310,10 +311,12 @@ def user_cohort_retention(sources):
     by_user = grouped(sources.closed_orders, lambda order: order.user)
     cohort_of = {user: min(map(monday, orders)) for user, orders in by_user.items()}
     sizes, rows = Counter(cohort_of.values()), []
-    for (cohort, week), orders in grouped(sources.closed_orders, lambda each: (cohort_of[each.user], monday(each))).items():
+    weeks = grouped(sources.closed_orders, lambda order: (cohort_of[order.user], monday(order)))
+    for (cohort, week), orders in weeks.items():
         active = len({order.user for order in orders})
         revenue = sum(sources.order_values.get(order.key, 0) for order in orders)
-        rows.append((cohort, (week - cohort).days // 7, sizes[cohort], active, active / sizes[cohort], len(orders), revenue))
+        size = sizes[cohort]
+        rows.append((cohort, (week - cohort).days // 7, size, active, active / size, len(orders), revenue))
     return rows
 
 
@@ -328,7 +331,7 @@ def decode_loyalty_events(sources):
 def unnest_payment_lines(sources):
     columns = ("product_id", "product_name", *NUMBERS)
     return [
-        (event.id, place, event.ts, event.account, event.order, event.order_date, *(getattr(line, name) for name in columns))
+        (event.id, place, event.ts, event.account, event.order, event.order_date, *map(vars(line).get, columns))
         for event in sources.events
         if event.type == PAYMENT and not event.fault
         for place, line in enumerate(event.lines)
@@ -363,7 +366,8 @@ def loyalty_rank_history(sources):
         for index, period in enumerate(periods):
             before = periods[index - 1][0].rank if index else None
             until = periods[index + 1][0].ts if index + 1 < len(periods) else None
-            rows.append((account, index + 1, period[0].rank, before, period[0].ts, until, sum(each.award for each in period)))
+            awards = sum(each.award for each in period)
+            rows.append((account, index + 1, period[0].rank, before, period[0].ts, until, awards))
     return rows
 
 

@@ -65,7 +65,8 @@ class LandingBuilder:
         self.document("restaurant_docs", key, name=name, menu=menu)
 
     def order(self, key: str, restaurant: str, user: str, date: str, status: str = "CLOSED") -> None:
-        self.document("order_docs", key, restaurant={"id": restaurant}, user={"id": user}, date=date, final_status=status)
+        links = {"restaurant": {"id": restaurant}, "user": {"id": user}}
+        self.document("order_docs", key, date=date, final_status=status, **links)
 
     def courier(self, key: str, name: str = "Some Rider") -> None:
         self.record("courier_feed", {"_id": key, "name": name})

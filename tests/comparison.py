@@ -49,11 +49,12 @@ def assert_same_rows(actual, expected) -> None:
     """The same rows, the same number of times, in any order. Doubles must agree to twelve digits."""
 
     def tally(rows):
-        return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+        return Counter(tuple(f"{each:.12g}" if isinstance(each, float) else each for each in row) for row in rows)
 
     actual, expected = tally(rows_of(actual)), tally(rows_of(expected))
     unexpected, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
-    assert not (unexpected or missing), f"{len(unexpected)} unexpected {unexpected[:3]}, {len(missing)} missing {missing[:3]}"
+    report = f"{len(unexpected)} unexpected {unexpected[:3]}, {len(missing)} missing {missing[:3]}"
+    assert not (unexpected or missing), report
 
 
 def assert_matches_brute_force(name: str, result: DataFrame | pa.Table, sources: Sources) -> None:

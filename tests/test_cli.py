@@ -1,7 +1,12 @@
 import pytest
 
+from dishledger import cli
 from dishledger.cli import main
 from dishledger.queries.catalog import QUERIES
+from dishledger.sources.documents import JsonExport
+from dishledger.sources.paged import HttpService
+from dishledger.sources.relational import JdbcDatabase
+from tests.builders import at
 from tests.comparison import assert_matches_brute_force
 
 
@@ -27,3 +32,20 @@ def test_maintenance_needs_a_warehouse_and_changes_no_totals(spark, awkward_dir,
     for command in (["replay", *where, "--jobs", "dim_couriers"], ["compact", *where]):
         main(command, spark)
         assert capsys.readouterr().out == summary
+
+
+def test_extract_polls_the_configured_sources_in_utc(spark, tmp_path, monkeypatch):
+    # These addresses are made up for the test and are never contacted.
+    settings = tmp_path / "sources.toml"
+    settings.write_text(
+        """
+        loyalty = {url = "jdbc:example:loyalty", connections = 2}
+        documents = {root = "exports"}
+        courier_service = {base_url = "https://couriers.invalid"}
+        """
+    )
+    polls = []
+    monkeypatch.setattr(cli, "extract_sources", lambda _, *where, **systems: polls.append([*where, *systems.values()]))
+    main(["extract", "--landing", "landing", "--sources", str(settings), "--as-of", "2024-04-01T03:00+03:00"], spark)
+    systems = [JdbcDatabase("jdbc:example:loyalty", connections=2), JsonExport("exports")]
+    assert polls == [["landing", at("2024-04-01"), *systems, HttpService("https://couriers.invalid")]]

@@ -83,9 +83,11 @@ def test_last_of_a_repeated_key_counts_and_keys_are_case_sensitive(spark):
 
 
 def test_only_real_dates_are_unwrapped(spark):
-    days = [f"{year}-{month:02}-{day:02}" for year in (2023, 2024, 2100, 2400) for month in range(14) for day in range(33)]
-    real = {str(date(year, 1, 1) + timedelta(offset)) for year in (2023, 2024, 2100, 2400) for offset in range(366)}
-    documents = frame(spark, [(day, json.dumps({"$date": f"{day}T10:00:00Z"})) for day in days], "day string, body string")
+    years = (2023, 2024, 2100, 2400)
+    days = [f"{year}-{month:02}-{day:02}" for year in years for month in range(14) for day in range(33)]
+    real = {str(date(year, 1, 1) + timedelta(offset)) for year in years for offset in range(366)}
+    wrapped = [(day, json.dumps({"$date": f"{day}T10:00:00Z"})) for day in days]
+    documents = frame(spark, wrapped, "day string, body string")
     for day, body, result in rows_of(documents.withColumn("result", extended_json.unwrap("body"))):
         assert result == (f'"{day} 10:00:00"' if day in real else body)
 

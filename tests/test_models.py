@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
-from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -60,7 +59,8 @@ def test_low_ratings_are_ranked_well(spark, folder, sources):
 
 def test_delivery_times_beat_the_median(spark, folder, sources):
     rows = rows_of(predictions.delivery_time_model(spark, folder))
-    timed = [(order.date, each.key, seconds_to_deliver(each, order) / 60) for each, order in sources.deliveries_with_orders]
+    delivered = sources.deliveries_with_orders
+    timed = [(order.date, each.key, seconds_to_deliver(each, order) / 60) for each, order in delivered]
     split = grouped([row for row in timed if 0 < row[2] <= 180], lambda row: row[0] >= CUTOFF)
     assert_same_rows([row[:2] for row in rows], [row[1:] for row in split[True]])
     median = np.median([row[2] for row in split[False]])
@@ -94,13 +94,15 @@ def test_scores_do_not_depend_on_the_outcomes_being_predicted(spark, awkward_dir
 def test_forecast_of_a_steady_restaurant_ignores_the_future_and_the_time_before_it_opened(spark):
     days = [at("2024-03-15") + timedelta(offset) for offset in range(10)]
     placed = [("r1", day) for day in days] * 100 + [("r1", at("2024-03-25")), ("new", at("2024-03-26"))] * 500
-    rows = rows_of(demand.forecast_orders(frame(spark, placed, "restaurant_id string, order_ts timestamp_ntz"), FORECAST_START))
+    history = frame(spark, placed, "restaurant_id string, order_ts timestamp_ntz")
+    rows = rows_of(demand.forecast_orders(history, FORECAST_START))
     assert [row[0] for row in rows] == ["r1"] * 7
     assert [row[3] for row in rows] == pytest.approx([100] * 7, rel=0.01)
 
 
 def test_recommendations_beat_the_best_sellers(spark, folder, sources):
-    purchases = {(each.account, line.product_id, each.order_date < CUTOFF) for each, line in sources.current_lines.values()}
+    lines = sources.current_lines.values()
+    purchases = {(payment.account, line.product_id, payment.order_date < CUTOFF) for payment, line in lines}
     past, future = ({(user, product) for user, product, early in purchases if early == side} for side in (True, False))
     lists = grouped(sorted(rows_of(predictions.product_recommendations(spark, folder))), lambda row: row[0])
     buyers = Counter(product for _, product in past)
@@ -150,7 +152,8 @@ def test_segments_are_tight(spark, folder, sources):
 @pytest.mark.parametrize("values", [[5], [5, 5], [5, None, 900]])
 def test_fewer_customers_than_segments(spark, values):
     placed = [(f"u{number}", at("2024-01-01"), value) for number, value in enumerate(values)]
-    rows = rows_of(segments.segment_customers(frame(spark, placed, "user_id string, order_ts timestamp_ntz, order_value int")))
+    valued = frame(spark, placed, "user_id string, order_ts timestamp_ntz, order_value int")
+    rows = rows_of(segments.segment_customers(valued))
     assert len(rows) == len(values) and len({row[-1] for row in rows}) == len(set(values))
 
 
@@ -158,12 +161,14 @@ def test_planted_anomalies_are_the_days_marked_for_review(spark):
     dice = random.Random(5)
     sales = [("r1", offset, dice.randrange(7000, 13000), 0.05) for offset in range(60)]
     sales += [("r1", 60, 900_000, 0.05), ("r1", 61, 10_000, 0.6), ("one day only", 0, 5, 1)]
-    days = [
-        (key, date(2024, 1, 1) + timedelta(offset), *(Decimal(round(total * part)) for part in (1, bonus, 0.75 - bonus)))
-        for key, offset, total, bonus in sales
-    ]
-    money = "orders_total_sum decimal(14,2), orders_bonus_payment_sum decimal(14,2), restaurant_reward_sum decimal(14,2)"
-    scored = anomalies.score_settlement(frame(spark, days, f"restaurant_id string, settlement_date date, {money}"))
-    assert scored.count() == len(days)
+    days = frame(spark, sales, "restaurant_id string, day int, total int, bonus_share double").selectExpr(
+        "restaurant_id",
+        "DATE '2024-01-01' + day AS settlement_date",
+        "total AS orders_total_sum",
+        "total * bonus_share AS orders_bonus_payment_sum",
+        "total * (0.75 - bonus_share) AS restaurant_reward_sum",
+    )
+    scored = anomalies.score_settlement(days)
+    assert scored.count() == len(sales)
     flagged = dict(rows_of(scored.where("needs_review").select("settlement_date", "main_signal")))
     assert flagged.keys() == {date(2024, 3, 1), date(2024, 3, 2)} and flagged[date(2024, 3, 2)] == "bonus_use"

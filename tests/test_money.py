@@ -7,7 +7,8 @@ from tests.comparison import frame, rows_of
 
 
 def test_each_tier_pays_its_share_or_its_floor(spark):
-    months = frame(spark, [(total, rating) for total in (10_000, 100) for rating in (3.99, 4.0, 4.5, 4.9)], "t int, r double")
+    cases = [(total, rating) for total in (10_000, 100) for rating in (3.99, 4.0, 4.5, 4.9)]
+    months = frame(spark, cases, "t int, r double")
     pay = [round(amount) for (amount,) in rows_of(months.selectExpr(money.courier_order_pay("t", "1", "r")))]
     assert pay == [500, 700, 800, 1000, 100, 150, 175, 200]
 

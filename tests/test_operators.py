@@ -69,7 +69,8 @@ def test_running_measures_cross_slice_boundaries(spark, many_slices, skewed_rows
     sizes = [size for (size,) in rows_of(sliced.groupBy("_slice").count().select("count"))]
     assert max(sizes) < len(skewed_rows) / 8
 
-    measures = {kind.__name__: kind("value") for kind in (ordering.total, ordering.highest, ordering.latest, ordering.previous)}
+    kinds = (ordering.total, ordering.highest, ordering.latest, ordering.previous)
+    measures = {kind.__name__: kind("value") for kind in kinds}
     expected = []
     for rows in grouped(skewed_rows, lambda row: row[0]).values():
         seen = []

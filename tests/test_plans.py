@@ -31,7 +31,12 @@ def test_cursors_and_event_types_are_pushed_to_the_scan(landing):
 
 @pytest.mark.parametrize(
     "name, payload_tables",
-    [("unnest_payment_lines", 1), ("order_three_way_match", 3), ("foreign_key_violations", 6), ("payload_key_profile", 6)],
+    [
+        ("unnest_payment_lines", 1),
+        ("order_three_way_match", 3),
+        ("foreign_key_violations", 6),
+        ("payload_key_profile", 6),
+    ],
 )
 def test_each_payload_is_parsed_once_and_inside_the_jvm(spark, awkward_dir, name, payload_tables):
     plan = plan_of(QUERIES[name](spark, awkward_dir))

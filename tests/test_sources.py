@@ -15,7 +15,7 @@ from dishledger.sources.documents import ConnectorStore, JsonExport
 from dishledger.sources.extract import extract_sources, poll_summary
 from dishledger.sources.relational import JdbcDatabase
 from tests.builders import at
-from tests.comparison import assert_same_rows, frame, plan_of, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 AS_OF = at("2024-04-01 00:00:00")
 
@@ -35,7 +35,7 @@ def database(spark, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
     execute = connection.createStatement().execute
-    execute("CREATE TABLE ranks (id INT, name VARCHAR(9), bonus_percent NUMERIC(9,2), min_payment_threshold NUMERIC(9,2))")
+    execute("CREATE TABLE ranks (id INT, name VARCHAR(9), bonus_percent NUMERIC(9,2), min_payment_threshold INT)")
     execute("CREATE TABLE users (id INT, order_user_id VARCHAR(9), unused INT)")
     execute("CREATE TABLE outbox (id BIGINT, event_ts TIMESTAMP, event_type VARCHAR(20), event_value VARCHAR(99))")
     execute("INSERT INTO ranks VALUES (1, 'First', 2.5, 0)")
@@ -50,7 +50,7 @@ def test_a_cursor_range_is_read_in_parallel_and_filtered_by_the_database(spark,
     loyalty, execute = database
     events = loyalty.read(spark, "outbox", after_id=8)
     execute("INSERT INTO outbox (id) VALUES (21)")
-    assert sorted(rows_of(events.select("id", "event_ts"))) == [(key, at("2024-03-10 02:30:00")) for key in range(9, 21)]
+    assert_same_rows(events.select("id", "event_ts"), [(key, at("2024-03-10 02:30:00")) for key in range(9, 21)])
     assert "numPartitions=4" in plan_of(events) and "GreaterThanOrEqual(ID,9)" in plan_of(events)
     assert loyalty.read(spark, "outbox", after_id=21).isEmpty()
 
@@ -72,7 +72,7 @@ def test_every_object_is_read_exactly_once(spark, count, readers):
 
 def test_every_page_is_asked_for_with_the_same_window(spark):
     requests = [json.loads(body) for *_, body in rows_of(paged.read_deliveries(spark, service_with(120), AS_OF, 2))]
-    assert {(request["from"], request["to"]) for request in requests} == {("2024-03-25 00:00:00", "2024-04-01 00:00:00")}
+    assert {(each["from"], each["to"]) for each in requests} == {("2024-03-25 00:00:00", "2024-04-01 00:00:00")}
 
 
 def test_one_failing_page_fails_the_read(spark):
@@ -115,11 +115,13 @@ def test_two_polls_from_the_source_systems_to_staging(spark, database, tmp_path)
 
     extract_sources(spark, landing_dir, AS_OF, loyalty, JsonExport(str(tmp_path)), service_with(60))
     execute("INSERT INTO outbox VALUES (25, '2024-04-01 00:01:00', 'ping', '{}')")
+    (tmp_path / "users").write_text(documents[1].replace("10:00:00", "11:00:00"))
     for _ in range(2):
         extract_sources(spark, landing_dir, later, loyalty, JsonExport(str(tmp_path)), service_with(2))
 
     landed = poll_summary(source.Landing(spark, landing_dir)).select("source", "records", "last_position")
     expected = [("loyalty_ranks", 2, 1), ("loyalty_users", 4, 2), ("loyalty_outbox", 21, 25)]
-    expected += [(f"{kind}_docs", 2, 2) for kind in ("user", "restaurant", "order")]
+    expected += [("user_docs", 2, 2), ("restaurant_docs", 1, 1), ("order_docs", 1, 1)]
     assert_same_rows(landed, expected + [("courier_feed", 62, 62), ("delivery_feed", 62, 62)])
-    assert_same_rows(layers.stg_couriers(spark, landing_dir).drop("object_value"), [("c0", 61, later), ("c1", 62, later)])
+    roster = layers.stg_couriers(spark, landing_dir).drop("object_value")
+    assert_same_rows(roster, [("c0", 61, later), ("c1", 62, later)])

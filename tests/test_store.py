@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from dishledger.warehouse.checks import ConstraintError
 from dishledger.warehouse.load import compact
-from dishledger.warehouse.store import ConflictError, ConstraintError, Warehouse
+from dishledger.warehouse.manifests import ConflictError
+from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Merge, Table
 from tests.comparison import assert_same_rows, frame
 
