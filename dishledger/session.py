@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Joins on users, restaurants, couriers and products rely on Spark splitting their hot keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes accepted and rejected rows to two folders, which needs no sort if both can be open at once.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -11,6 +11,7 @@ in proportion to its batch, not to the table.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from dishledger.files import Folder
 from dishledger.operators import merge
 from dishledger.operators.verdicts import LAST_ACCEPTED, VERDICT_COLUMNS
-from dishledger.session import prepare
+from dishledger.session import prepare, run_together
 from dishledger.warehouse.checks import RowCheck, check_keys
 from dishledger.warehouse.manifests import Manifest, Manifests
 from dishledger.warehouse.table import Merge, Table
@@ -110,8 +111,8 @@ class Transaction(Snapshot):
         measured = check.finish()
 
         kept, rejected = ([f"{folder}/verdict={name}"] if measured[name] else [] for name in ("kept", "rejected"))
-        self._merge_written(table, kept)
-        self._merge_written(table.quarantine, rejected)
+        parts = (table, kept), (table.quarantine, rejected)
+        run_together(self.spark, *(partial(self._merge_written, *part) for part in parts))
         if measured["cursor"] is not None:
             self.set_cursor(table.name, measured["cursor"])
         return self._scan(table, kept)
