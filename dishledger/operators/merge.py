@@ -67,6 +67,7 @@ def updated_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return stored.drop(*changed_columns).join(changes, list(keys))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after a batch, which holds one row per key, has replaced or joined the stored rows."""
-    return without_keys(stored, batch, keys).unionByName(batch).selectExpr(*stored.columns)
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
+    """The whole table after a batch with one row per key, in one shuffle. Stored keys keep their `fixed` columns."""
+    versions = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+    return collapse(versions, keys, ["_is_new"], first=fixed).select(*stored.columns)

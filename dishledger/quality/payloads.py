@@ -40,8 +40,7 @@ def malformed_records(landing: Landing) -> DataFrame:
 def quarantine_malformed_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Store the malformed records with their raw payloads, and read them back."""
     with warehouse.transaction() as tx:
-        tx.merge(MALFORMED_RECORDS, malformed_records(landing))
-    return warehouse.read(MALFORMED_RECORDS)
+        return tx.merge(MALFORMED_RECORDS, malformed_records(landing))
 
 
 def key_profile(landing: Landing) -> DataFrame:

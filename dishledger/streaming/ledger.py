@@ -5,7 +5,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.merge import with_keys, without_keys
-from dishledger.operators.verdicts import accepted
 from dishledger.plans import marts, staging
 from dishledger.sources.payloads import DELIVERY
 from dishledger.streaming.sink import merge_batches
@@ -20,23 +19,17 @@ def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def _merge_polls(tx: Transaction, polls: DataFrame) -> None:
     orders_before = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    judged = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY))
-    polled = key_set(accepted(judged), ["delivery_id", "order_sk"])
-    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    deliveries = tx.read(tables.FACT_DELIVERIES)
+    revised, reassigned = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY))
 
-    # A delivery affects the order that it names now, and the order that it is stored under. An order
+    # A delivery affects the order that it is stored under, and the order that it names now. An order
     # that changes hands affects the month of its old courier as well as that of its new one.
-    stored_under = with_keys(deliveries, polled, ["delivery_id"]).select("order_sk")
-    touched_orders = key_set(accepted(judged).select("order_sk").union(stored_under), ["order_sk"])
-    old_and_new = with_keys(orders_before.union(orders), touched_orders, ["order_sk"])
+    touched_orders = revised.select("order_sk").union(reassigned.select("order_sk")).distinct()
+    old_and_new = with_keys(orders_before, touched_orders, ["order_sk"]).unionByName(marts.settled_orders(reassigned))
     touched_months = key_set(old_and_new, marts.COURIER_MONTH)
 
+    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *marts.COURIER_MONTH)
     to_price = lookup_table(with_keys(orders, touched_months, marts.COURIER_MONTH))
-    delivered = marts.delivered_orders(
-        to_price,
-        with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_price, ["order_sk"]),
-        with_keys(deliveries, to_price, ["order_sk"]),
-    )
+    sales, deliveries = (with_keys(tx.read(fact), to_price, ["order_sk"]) for fact in tables.FACTS)
+    delivered = marts.delivered_orders(to_price, sales, deliveries)
     untouched = without_keys(tx.read(tables.COURIER_LEDGER), touched_months, marts.COURIER_MONTH)
     core_jobs.replace_ledger(tx, untouched.unionByName(marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS))))

@@ -91,8 +91,8 @@ def _reaches(delivery_times: DataFrame, deadline: str) -> DataFrame:
 
 def _rematch(tx: Transaction, batch: DataFrame) -> None:
     batch = materialize(batch.distinct())
-    tx.merge(DELIVERY_TIMES, batch.where("delivery_id IS NOT NULL"))
-    touched = key_set(batch, ["order_id"])
-    stored_payments = with_keys(tx.read(PAYMENT_MATCHES), touched, ["order_id"]).select(*_PAYMENT)
-    payments = stored_payments.unionByName(batch.where("event_id IS NOT NULL").select(*_PAYMENT))
+    new_payments = batch.where("event_id IS NOT NULL").select(*_PAYMENT)
+    new_times = tx.merge(DELIVERY_TIMES, batch.where("delivery_id IS NOT NULL"))
+    touched = key_set(new_payments.select("order_id").union(new_times.select("order_id")), ["order_id"])
+    payments = with_keys(tx.read(PAYMENT_MATCHES), touched, ["order_id"]).select(*_PAYMENT).union(new_payments)
     tx.merge(PAYMENT_MATCHES, match(payments, with_keys(tx.read(DELIVERY_TIMES), touched, ["order_id"])))

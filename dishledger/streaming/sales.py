@@ -15,6 +15,7 @@ from dishledger.plans.marts import RESTAURANT_DAY
 from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse import core_jobs, tables
 from dishledger.warehouse.store import Transaction, Warehouse
+from dishledger.warehouse.table import Merge
 
 
 def sales_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -38,4 +39,5 @@ def _merge_sales_and_settle(tx: Transaction, outbox: DataFrame) -> None:
     touched_days = key_set(with_keys(orders, new_sales.select("order_sk").distinct(), ["order_sk"]), RESTAURANT_DAY)
     to_settle = lookup_table(with_keys(orders, touched_days, RESTAURANT_DAY))
     sales = with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_settle, ["order_sk"])
-    tx.merge(tables.RESTAURANT_SETTLEMENT, core_jobs.settle(tx, to_settle, sales))
+    # A restaurant's name never changes in its dimension, so the stored one need not be looked up.
+    tx.put(tables.RESTAURANT_SETTLEMENT, core_jobs.settle(tx, to_settle, sales), Merge.UPSERT)

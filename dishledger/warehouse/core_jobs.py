@@ -89,17 +89,16 @@ def load_deliveries(tx: Transaction) -> None:
     merge_deliveries(tx, _new_polls(tx, tables.STG_DELIVERY_POLLS, payloads.DELIVERY, tables.FACT_DELIVERIES))
 
 
-def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
-    """Merge decoded polls into the delivery fact and the orders' couriers, and return them as judged."""
+def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> list[DataFrame]:
+    """Merge decoded polls into the delivery fact and the orders' couriers, and return the rows stored in each."""
     staged_polls, orders = _with_its_orders(tx, staged_polls.drop("object_value"), tables.FACT_DELIVERIES)
     resolved = materialize(facts.resolve_deliveries(staged_polls, orders, tx.read(tables.DIM_COURIERS)))
     reassigned = merge.updated_rows(orders, facts.order_couriers(resolved), ["order_sk"])
-    run_together(
+    return run_together(
         tx.spark,
         lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("load_ts")),
         lambda: tx.put(tables.DIM_ORDERS, reassigned, Merge.UPSERT),
     )
-    return resolved
 
 
 def load_settlement(tx: Transaction) -> None:
@@ -107,9 +106,7 @@ def load_settlement(tx: Transaction) -> None:
     table = tables.RESTAURANT_SETTLEMENT
     tx.set_cursor(table.name, (tx.cursor(table.name) or 0) + 1)
     days = settle(tx, marts.settled_orders(tx.read(tables.DIM_ORDERS)), tx.read(tables.FACT_PRODUCT_SALES))
-    if tx.has(table):
-        days = merge.collapse(tx.read(table).unionByName(days), table.key, ["run_no"], first=table.fixed)
-    tx.put(table, days, Merge.REPLACE)
+    tx.put(table, merge.upsert(tx.read(table), days, table.key, table.fixed) if tx.has(table) else days, Merge.REPLACE)
 
 
 def settle(stored: Snapshot, settled_orders: DataFrame, sales: DataFrame) -> DataFrame:

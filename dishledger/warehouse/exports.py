@@ -57,8 +57,7 @@ def sales_star(stored: Snapshot) -> DataFrame:
 def export_sales_star(warehouse: Warehouse) -> DataFrame:
     """Write the wide sales table in place of any earlier export, and read it back."""
     with warehouse.transaction() as tx:
-        tx.merge(SALES_STAR, sales_star(tx))
-    return warehouse.read(SALES_STAR)
+        return tx.merge(SALES_STAR, sales_star(tx))
 
 
 def store_settlement_by_month(warehouse: Warehouse, settlement: DataFrame) -> None:

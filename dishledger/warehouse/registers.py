@@ -65,17 +65,17 @@ def merge_sales_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Upsert a batch of valid payments, and say of every row whether it was inserted, updated, unchanged or kept."""
     key = list(SALES_LINES.key)
     lines = current.payment_lines(payments).withColumnRenamed("order_key", "order_id")
-    batch = materialize(last_per_key(lines.select(*SALES_LINES.columns, "line_no"), key, ["event_id", "line_no"]))
+    batch = last_per_key(lines.select(*SALES_LINES.columns, "line_no"), key, ["event_id", "line_no"])
     with warehouse.transaction() as tx:
         before = tx.read(SALES_LINES)
-        tx.merge(SALES_LINES, batch)
+        merged = tx.merge(SALES_LINES, batch)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*key, f"event_id AS {name}_event", f"struct({', '.join(LINE_NUMBERS)}) AS {name}")
 
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
-    compared = side(before, "old").join(side(batch, "new"), key, "full")
+    compared = side(before, "old").join(side(merged, "new"), key, "full")
     return compared.selectExpr(
         *key,
         f"{action} AS action",

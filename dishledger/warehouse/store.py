@@ -49,7 +49,10 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         rows, patches = self._scan(table, self.folders(table)), self.folders(table, "patches")
-        return merge.upsert(rows, self._fold(table, patches), table.key) if patches else rows
+        if not patches:
+            return rows
+        unpatched = merge.without_keys(rows, self._scan(table, patches), table.key)
+        return unpatched.unionByName(self._fold(table, patches)).select(*table.columns)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -72,18 +75,18 @@ class Transaction(Snapshot):
 
     def __init__(self, start: Snapshot):
         super().__init__(start.spark, start.folder, dict(start.manifest))
-        self._added: list[tuple[Table, list[str]]] = []
+        self._added: list[tuple[Table, DataFrame]] = []
 
     def set_cursor(self, name: str, position: int | None) -> None:
         self.manifest[f"cursor:{name}"] = position
 
-    def merge(self, table: Table, batch: DataFrame) -> None:
-        """Apply a batch that holds one row per key, in the way that the table declares."""
-        self.put(table, self._changes(table, batch), table.merge)
+    def merge(self, table: Table, batch: DataFrame) -> DataFrame:
+        """Apply a batch that holds one row per key, in the way that the table declares. Returns the rows stored."""
+        return self._merge_written(table, self._write(table, batch))
 
-    def put(self, table: Table, rows: DataFrame, how: Merge) -> None:
-        """Append, upsert or swap in rows exactly as given, without comparing them with the stored ones."""
-        self._attach(table, how, self._write(table, rows))
+    def put(self, table: Table, rows: DataFrame, how: Merge) -> DataFrame:
+        """Append, upsert or swap in rows without comparing them with the stored ones. Returns the rows stored."""
+        return self._attach(table, how, self._write(table, rows))
 
     def replace_folder(self, table: Table, value: str, rows: DataFrame) -> None:
         """In a table with `folder_per`, replace the folder of one value by those of `rows` that belong there."""
@@ -99,7 +102,7 @@ class Transaction(Snapshot):
 
         The batch is computed and written once. The table's cursor moves to the SQL aggregate `cursor`
         of it, unless that is null. Accepted rows that fail the condition `keep` count for the cursor
-        only. Returns the accepted rows that were kept.
+        only. Returns the rows stored in the table.
         """
         is_kept = f"reason IS NULL AND {keep}"
         measures = {"kept": f"count_if({is_kept})", "rejected": "count(reason)", "cursor": cursor or "bigint(NULL)"}
@@ -112,32 +115,26 @@ class Transaction(Snapshot):
 
         kept, rejected = ([f"{folder}/verdict={name}"] if measured[name] else [] for name in ("kept", "rejected"))
         parts = (table, kept), (table.quarantine, rejected)
-        run_together(self.spark, *(partial(self._merge_written, *part) for part in parts))
+        stored, _ = run_together(self.spark, *(partial(self._merge_written, *part) for part in parts))
         if measured["cursor"] is not None:
             self.set_cursor(table.name, measured["cursor"])
-        return self._scan(table, kept)
+        return stored
 
     def verify_keys(self) -> None:
         """Check the unique and foreign keys of every batch added so far."""
-        batches = [(table, folders) for table, folders in self._added if folders and not table.is_quarantine]
-        check_keys(((table, self._scan(table, folders)) for table, folders in batches), self.read)
+        check_keys(self._added, self.read)
 
-    def _depends_on_stored_rows(self, table: Table) -> bool:
-        return self.has(table) and (table.merge is Merge.INSERT_MISSING or bool(table.fixed))
+    def _merge_written(self, table: Table, folders: list[str]) -> DataFrame:
+        """Adopt a written batch as it is, unless the stored rows have a say in what it changes.
 
-    def _changes(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows that have to be written for a batch to take effect."""
-        if not self._depends_on_stored_rows(table):
-            return batch
+        Read back, a batch has a known size, so Spark can compare a small one without shuffling the table.
+        """
+        if not (folders and self.has(table) and (table.fixed or table.merge is Merge.INSERT_MISSING)):
+            return self._attach(table, table.merge, folders)
+        stored, batch = self.read(table), self._scan(table, folders)
         if table.merge is Merge.INSERT_MISSING:
-            return merge.missing_rows(self.read(table), batch, table.key)
-        return merge.keep_stored_columns(self.read(table), batch, table.key, table.fixed)
-
-    def _merge_written(self, table: Table, folders: list[str]) -> None:
-        if folders and self._depends_on_stored_rows(table):
-            self.merge(table, self._scan(table, folders))
-        else:
-            self._attach(table, table.merge, folders)
+            return self.put(table, merge.missing_rows(stored, batch, table.key), Merge.APPEND)
+        return self.put(table, merge.keep_stored_columns(stored, batch, table.key, table.fixed), Merge.UPSERT)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write and check rows that no reader sees yet, and return the folders that hold any."""
@@ -152,7 +149,7 @@ class Transaction(Snapshot):
             return []
         return self.folder.subfolders(folder) if partitions else [folder]
 
-    def _attach(self, table: Table, how: Merge, written: list[str]) -> None:
+    def _attach(self, table: Table, how: Merge, written: list[str]) -> DataFrame:
         rows, patches = self.folders(table), self.folders(table, "patches")
         if how is Merge.REPLACE or not rows:
             rows, patches = written, []
@@ -163,7 +160,10 @@ class Transaction(Snapshot):
         if len(patches) > _MAX_PATCHES:
             patches = self._write(table, self._fold(table, patches))
         self.manifest[f"table:{table.name}"] = {"rows": rows, "patches": patches}
-        self._added.append((table, written))
+        added = self._scan(table, written)
+        if written and not table.is_quarantine:
+            self._added.append((table, added))
+        return added
 
 
 class Warehouse:

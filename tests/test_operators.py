@@ -25,13 +25,13 @@ def test_merging_two_batches_equals_applying_their_rows_one_by_one(spark, first,
         rows = frame(spark, [(*row, seq) for seq, row in enumerate(batch)], "key int, fixed int, revised int, seq int")
         return merge.collapse(rows, ["key"], ["seq"], first=["fixed"]).drop("seq")
 
-    stored = collapsed(first)
-    merged = merge.upsert(stored, merge.keep_stored_columns(stored, collapsed(second), ["key"], ["fixed"]), ["key"])
-
     expected = {}
     for key, fixed, revised in first + second:
         expected[key] = (key, expected.get(key, (key, fixed))[1], revised)
-    assert_same_rows(merged, list(expected.values()))
+
+    arguments = collapsed(first), collapsed(second), ["key"], ["fixed"]
+    assert_same_rows(merge.upsert(*arguments), list(expected.values()))
+    assert_same_rows(merge.keep_stored_columns(*arguments), [expected[key] for key in {row[0] for row in second}])
 
 
 def test_missing_rows_are_only_new_keys_and_updates_never_insert(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dishledger import files
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import lookup_table, splittable
 from dishledger.operators.ordering import top_per_group
 from dishledger.plans import current, staging
 from dishledger.queries.catalog import QUERIES
@@ -67,6 +67,15 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure):
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (1000, False)])
+def test_a_lookup_table_is_broadcast_only_if_its_measured_size_allows(spark, configure, name_length, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    names = spark.range(100_000).where("id % 1000 = 0").selectExpr("id", f"repeat('x', {name_length}) AS name")
+    joined = spark.range(100_000).join(lookup_table(names), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 100
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = (files.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dishledger.queries.catalog import QUERIES
 from dishledger.sources import landing as source
 from dishledger.streaming import matching, orders, outbox
 from dishledger.streaming.replay import Replay, drain
@@ -94,3 +95,9 @@ def test_either_side_of_a_match_may_arrive_first(landing, warehouse, sources, de
         replay.release(0)
         drain([writer])
     assert_matches_brute_force("stream_payment_delivery_match", warehouse.read(matching.PAYMENT_MATCHES), sources)
+
+
+@pytest.mark.parametrize("name", ["stream_restaurant_settlement", "stream_courier_ledger"])
+def test_marts_are_kept_current_when_nothing_is_small_enough_to_broadcast(spark, configure, awkward_dir, sources, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_brute_force(name, QUERIES[name](spark, awkward_dir), sources)
