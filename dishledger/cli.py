@@ -15,8 +15,8 @@ from dishledger.sources.documents import ConnectorStore, JsonExport
 from dishledger.sources.extract import extract_sources
 from dishledger.sources.paged import HttpService
 from dishledger.sources.relational import JdbcDatabase
-from dishledger.warehouse import views
-from dishledger.warehouse.load import JOBS, compact, load_warehouse, replay_staging
+from dishledger.warehouse import upkeep, views
+from dishledger.warehouse.load import JOBS, load_warehouse, replay_staging
 from dishledger.warehouse.store import Warehouse
 
 _PREVIEW_ROWS = 30
@@ -66,7 +66,11 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.command == "replay":
         replay_staging(warehouse, options.jobs)
     elif options.command == "compact":
-        compact(warehouse)
+        upkeep.compact(warehouse)
+    elif options.command == "unused":
+        for path in upkeep.unused_folders(warehouse.snapshot()):
+            print(path)
+        return
     views.load_summary(warehouse.snapshot()).orderBy("job").show(_PREVIEW_ROWS, truncate=60)
 
 
@@ -87,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("load", parents=[landing, warehouse, jobs], help="create a warehouse or bring it up to date")
     commands.add_parser("replay", parents=[warehouse, jobs], help="reset the cursors and load all of staging again")
     commands.add_parser("compact", parents=[warehouse], help="rewrite the tables that have grown to many folders")
+    commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
     commands.add_parser("status", parents=[warehouse], help="show row counts and control totals")
     commands.add_parser("list", help="list the ready-made queries")
     query = commands.add_parser("query", parents=[landing], help="run a ready-made query")

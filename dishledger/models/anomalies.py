@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 
 
 class Signal(NamedTuple):
-    """What is measured, and the least spread assumed for it, so that a short or flat history raises no alarm."""
+    """SQL for what is measured, and for the least spread assumed, so that a short or flat history raises no alarm."""
 
     value: str
-    least_spread: float
+    least_spread: str
 
 
-# Revenue varies by factors, so it is compared on a log scale. `asinh` is one that allows negative rewards.
 SIGNALS = {
-    "revenue": Signal("log1p(orders_total_sum)", 0.5),
-    "bonus_use": Signal("double(orders_bonus_payment_sum) / greatest(orders_total_sum, 1)", 0.1),
-    "reward": Signal("asinh(restaurant_reward_sum)", 0.5),
+    # Revenue varies by factors, so it is compared on a log scale.
+    "revenue": Signal("log1p(orders_total_sum)", "0.5"),
+    # One customer can pay for most of a quiet day in bonuses, but not for most of a busy one.
+    "bonus_use": Signal(
+        "double(orders_bonus_payment_sum) / greatest(orders_total_sum, 1)", "0.05 + 0.4 / sqrt(orders_count + 1)"
+    ),
+    # `asinh` is a log scale that also allows negative rewards.
+    "reward": Signal("asinh(restaurant_reward_sum / usual_revenue)", "0.5"),
 }
 
 # The usual cut-off for modified z-scores (Iglewicz and Hoaglin, 1993).
 REVIEW_THRESHOLD = 3.5
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_SIGMA = 1.4826
+_OWN_DAYS = "OVER (PARTITION BY restaurant_id)"
+_SHOWN = ("restaurant_id", "settlement_date", "orders_total_sum", "orders_bonus_payment_sum", "restaurant_reward_sum")
 
 
 def score_settlement(settlement: DataFrame) -> DataFrame:
@@ -32,18 +38,16 @@ def score_settlement(settlement: DataFrame) -> DataFrame:
     cannot distort. `anomaly_score` is the largest of the three, and `main_signal` names it. The
     windows hold one row per day.
     """
-    own_days = "OVER (PARTITION BY restaurant_id)"
-    amounts = ["orders_total_sum", "orders_bonus_payment_sum", "restaurant_reward_sum"]
-    shown = ["restaurant_id", "settlement_date", *amounts]
-    gaps = [f"{signal.value} - median({signal.value}) {own_days} AS {name}_gap" for name, signal in SIGNALS.items()]
+    gaps = [f"{value} - median({value}) {_OWN_DAYS} AS {name}_gap" for name, (value, _) in SIGNALS.items()]
     distances = [
-        f"{name}_gap / greatest({_MAD_TO_SIGMA} * median(abs({name}_gap)) {own_days}, {least_spread}) AS {name}_z"
+        f"{name}_gap / greatest({_MAD_TO_SIGMA} * median(abs({name}_gap)) {_OWN_DAYS}, {least_spread}) AS {name}_z"
         for name, (_, least_spread) in SIGNALS.items()
     ]
     ranked = ", ".join(f"struct(abs({name}_z) AS anomaly_score, '{name}' AS main_signal)" for name in SIGNALS)
     return (
-        settlement.selectExpr(*shown, *gaps)
-        .selectExpr(*shown, *distances)
+        settlement.selectExpr("*", f"greatest(median(orders_total_sum) {_OWN_DAYS}, 1) AS usual_revenue")
+        .selectExpr("*", *gaps)
+        .selectExpr(*_SHOWN, *distances)
         .selectExpr("*", f"greatest({ranked}) AS worst")
         .selectExpr("* EXCEPT (worst)", "worst.*", f"worst.anomaly_score > {REVIEW_THRESHOLD} AS needs_review")
     )

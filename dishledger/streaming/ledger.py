@@ -9,6 +9,7 @@ from dishledger.plans import marts, staging
 from dishledger.sources.payloads import DELIVERY
 from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse import core_jobs, tables
+from dishledger.warehouse.cursors import past_time
 from dishledger.warehouse.store import Transaction, Warehouse
 
 
@@ -18,8 +19,9 @@ def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def _merge_polls(tx: Transaction, polls: DataFrame) -> None:
+    new = past_time(polls, "read_ts", tx.cursor(tables.FACT_DELIVERIES.name))
     orders_before = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    revised, reassigned = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY))
+    revised, reassigned = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(new, DELIVERY))
 
     # A delivery affects the order that it is stored under, and the order that it names now. An order
     # that changes hands affects the month of its old courier as well as that of its new one.

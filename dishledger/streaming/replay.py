@@ -1,6 +1,6 @@
 """Feed stored landing tables to a streaming job in instalments, as if they were arriving now.
 
-This is how a new stream catches up on history in bounded batches before it follows the live folder.
+This builds a stream's tables from history, in batches of a chosen size. No row is added or changed.
 """
 
 from collections.abc import Sequence

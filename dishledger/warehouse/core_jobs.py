@@ -25,21 +25,25 @@ from dishledger.warehouse.table import Merge, Table
 
 
 def load_users(tx: Transaction) -> None:
+    """Add the valid users that are missing. Stored ones never change."""
     staged = _new_documents(tx, tables.STG_USERS, payloads.USER, tables.DIM_USERS)
     tx.load(tables.DIM_USERS, dimensions.users(staged))
 
 
 def load_restaurants(tx: Transaction) -> None:
+    """Add the valid restaurants that are missing. Stored ones are never renamed or closed."""
     staged = _new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT_WITHOUT_MENU, tables.DIM_RESTAURANTS)
     tx.load(tables.DIM_RESTAURANTS, dimensions.restaurants(staged))
 
 
 def load_timestamps(tx: Transaction) -> None:
+    """Add the missing times of all orders with a usable date, whether or not the orders can be loaded."""
     staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER_DATE, tables.DIM_TIMESTAMPS)
     tx.load(tables.DIM_TIMESTAMPS, dimensions.timestamps(staged))
 
 
 def load_products(tx: Transaction) -> None:
+    """Add the menu items that are missing, waiting at the first restaurant that is not in its dimension yet."""
     table = tables.DIM_PRODUCTS
     staged = _new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT, table)
     restaurants = dimensions.known_restaurants(staged, tx.read(tables.DIM_RESTAURANTS))
@@ -58,7 +62,10 @@ def next_key(stored: Snapshot, table: Table) -> int:
 
 
 def load_orders(tx: Transaction) -> None:
-    """Also adds the order times that their dimension lacks, since a waiting order can change its date."""
+    """Upsert the orders before the first one whose restaurant or user is unknown, keeping their keys and couriers.
+
+    A time that its dimension lacks is added rather than waited for, since a waiting order can change its date.
+    """
     staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER, tables.DIM_ORDERS)
     queue = dimensions.order_queue(staged, tx.read(tables.DIM_RESTAURANTS), tx.read(tables.DIM_USERS))
     orders = dimensions.orders(queue)
@@ -69,11 +76,13 @@ def load_orders(tx: Transaction) -> None:
 
 
 def load_couriers(tx: Transaction) -> None:
+    """Give each courier their latest name. Couriers who have left stay."""
     staged = _new_polls(tx, tables.STG_COURIER_POLLS, payloads.COURIER, tables.DIM_COURIERS)
     tx.load(tables.DIM_COURIERS, dimensions.couriers(staged), cursor=latest_time("load_ts"))
 
 
 def load_sales(tx: Transaction) -> None:
+    """Merge the staged payments into the sales fact, rejecting whole those that cannot be resolved."""
     merge_payments(tx, tx.read(tables.STG_EVENTS))
 
 
@@ -86,6 +95,7 @@ def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
 
 
 def load_deliveries(tx: Transaction) -> None:
+    """Merge the staged polls into the delivery fact and set the orders' couriers, to be published together."""
     merge_deliveries(tx, _new_polls(tx, tables.STG_DELIVERY_POLLS, payloads.DELIVERY, tables.FACT_DELIVERIES))
 
 
@@ -116,6 +126,7 @@ def settle(stored: Snapshot, settled_orders: DataFrame, sales: DataFrame) -> Dat
 
 
 def load_ledger(tx: Transaction) -> None:
+    """Recompute every courier month and replace the mart, so that months without orders disappear."""
     orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
     delivered = marts.delivered_orders(orders, tx.read(tables.FACT_PRODUCT_SALES), tx.read(tables.FACT_DELIVERIES))
     replace_ledger(tx, marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS)))

@@ -13,7 +13,6 @@ from dishledger.sources import landing as source
 from dishledger.sources.landing import Landing, Source
 from dishledger.warehouse import core_jobs, staging_jobs, tables
 from dishledger.warehouse.store import Snapshot, Warehouse
-from dishledger.warehouse.table import Merge, Table
 
 logger = logging.getLogger(__name__)
 
@@ -115,11 +114,3 @@ def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS)) -
             if table.name in names:
                 tx.set_cursor(table.name, None)
     return run_jobs(warehouse, names)
-
-
-def compact(warehouse: Warehouse, to_compact: Iterable[Table] = tables.ALL) -> None:
-    """Rewrite each table that has grown to several folders as one, so that it is read without merging."""
-    for table in to_compact:
-        with warehouse.transaction() as tx:
-            if len(tx.folders(table)) + len(tx.folders(table, "patches")) > 1:
-                tx.put(table, tx.read(table), Merge.REPLACE)

@@ -13,16 +13,19 @@ from dishledger.warehouse.table import Table
 
 
 def stage_ranks(tx: Transaction, snapshots: DataFrame) -> None:
+    """Overwrite ranks by id. A rank that the source has deleted stays."""
     new = past_time(snapshots, "read_ts", tx.cursor(tables.STG_RANKS.name))
     tx.load(tables.STG_RANKS, staging.ranks(new), cursor=latest_time("read_ts"))
 
 
 def stage_accounts(tx: Transaction, snapshots: DataFrame) -> None:
+    """Add new loyalty accounts. A stored account keeps its user."""
     new = past_time(snapshots, "read_ts", tx.cursor(tables.STG_LOYALTY_USERS.name))
     tx.load(tables.STG_LOYALTY_USERS, staging.accounts(new), cursor=latest_time("read_ts"))
 
 
 def stage_events(tx: Transaction, outbox: DataFrame) -> None:
+    """Append the events past the cursor. Both are published together, so a retry adds no event twice."""
     new = past_position(outbox, "id", tx.cursor(tables.STG_EVENTS.name))
     tx.load(tables.STG_EVENTS, staging.events(new))
 

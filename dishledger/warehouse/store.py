@@ -197,6 +197,7 @@ class Warehouse:
         self.publish(start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
+        """The one step that makes a transaction visible. Raises `ConflictError` if another job got there first."""
         self._manifests.publish(start.manifest, end.manifest)
 
 

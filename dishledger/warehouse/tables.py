@@ -97,6 +97,7 @@ DIM_COURIERS = Table(
     surrogate="courier_sk",
     fixed=("courier_sk",),
 )
+# The courier is set later, by the delivery load. Files written without that column read as null there.
 DIM_ORDERS = Table(
     "dim_orders",
     {

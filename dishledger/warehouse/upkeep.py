@@ -1,0 +1,43 @@
+"""Keep a long-lived warehouse quick to read, and find what it no longer needs."""
+
+from collections.abc import Iterable, Iterator
+from posixpath import dirname
+
+from dishledger.warehouse import tables
+from dishledger.warehouse.store import Snapshot, Warehouse
+from dishledger.warehouse.table import Merge, Table
+
+
+def compact(warehouse: Warehouse, chosen: Iterable[Table] = tables.ALL) -> None:
+    """Rewrite each table and quarantine that has grown to several folders as one, so that reads merge nothing."""
+    for table in _with_quarantines(chosen):
+        with warehouse.transaction() as tx:
+            if len(_folders(tx, table)) > 1:
+                tx.put(table, tx.read(table), Merge.REPLACE)
+
+
+def unused_folders(stored: Snapshot, chosen: Iterable[Table] = tables.ALL) -> list[str]:
+    """The paths of folders that were superseded, or left behind by a job that stopped. Nothing is deleted.
+
+    The folders of a job that is still running are among them, and an older reader may still use others.
+    """
+    chosen = _with_quarantines(chosen)
+    used = {folder for table in chosen for folder in _folders(stored, table)}
+    partly_used = {dirname(folder) for folder in used}
+
+    def unused_below(parent: str) -> Iterator[str]:
+        for folder in stored.folder.subfolders(parent):
+            if folder in partly_used:
+                yield from unused_below(folder)
+            elif folder not in used:
+                yield stored.folder.path(folder)
+
+    return [path for table in chosen if stored.folder.exists(table.name) for path in unused_below(table.name)]
+
+
+def _with_quarantines(chosen: Iterable[Table]) -> list[Table]:
+    return [each for table in chosen for each in (table, table.quarantine)]
+
+
+def _folders(stored: Snapshot, table: Table) -> list[str]:
+    return stored.folders(table) + stored.folders(table, "patches")

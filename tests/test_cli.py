@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from dishledger import cli
@@ -15,6 +17,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in documented] == []
+
+
 def test_query_writes_its_whole_result(spark, awkward_dir, sources_in, tmp_path):
     output = str(tmp_path / "shifts")
     main(["query", "courier_shifts", "--landing", awkward_dir, "--output", output], spark)

@@ -5,12 +5,14 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
-from dishledger.sources.landing import Landing
-from dishledger.warehouse import exports, tables, views
+from dishledger.sources.landing import ORDER_DOCS, Landing
+from dishledger.warehouse import core_jobs, exports, registers, tables, views
 from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
 from dishledger.warehouse.store import Warehouse
 from tests.builders import LandingBuilder, at, line
@@ -178,6 +180,35 @@ def test_staging_in_several_runs_equals_staging_at_once(spark, awkward_dir, sour
         assert_matches_brute_force(table.name, stored.read(table), sources_in(awkward_dir))
 
 
+def test_the_ledger_is_stored_in_courier_and_month_order(loaded, warehouse, many_slices):
+    months = loaded.read(tables.COURIER_LEDGER).drop("settlement_month")
+    with warehouse.transaction() as tx:
+        core_jobs.replace_ledger(tx, months.selectExpr("*", "explode(sequence(12, 1)) AS settlement_month"))
+    files = sorted(Path(tx.folder.path(*tx.folders(tables.COURIER_LEDGER))).glob("*.parquet"))
+    stored = [row for file in files for row in rows_of(pq.read_table(file, columns=["courier_id", "settlement_month"]))]
+    assert len(files) > 1 and stored == [(courier, month) for courier in ("c1", "c2") for month in range(1, 13)]
+
+
+def test_merging_the_same_payments_again_changes_no_line(spark, warehouse, tmp_path):
+    payments = current.payments(Landing(spark, first_day().write(tmp_path / "landing")))
+    for action in ("inserted", "unchanged"):
+        assert rows_of(registers.merge_sales_lines(warehouse, payments).select("action")) == [(action,)] * 8
+
+
+def test_a_refused_poll_leaves_the_strict_order_table_as_it_was(spark, warehouse, tmp_path):
+    sources = first_day()
+    sources.order("o1", "r1", "u1", "2024-01-31 10:00:00", "REOPENED")
+    sources.now = at("2024-02-03")
+    sources.order("o2", "r1", "u2", "2024-01-31 23:59:59", "REOPENED")
+    sources.order("o5", "r1", "u2", "1999-01-01 00:00:00")
+    records = Landing(spark, sources.write(tmp_path / "landing")).read(ORDER_DOCS)
+    registers.load_orders_strictly(warehouse, records.where("seq <= 4"))
+    polls = registers.load_orders_strictly(warehouse, records.where("seq > 4"))
+    assert_same_rows(polls.drop("read_ts"), [(1, 0, True, 4), (2, 1, False, 4)])
+    statuses = dict(rows_of(warehouse.read(registers.STRICT_ORDERS).select("order_key", "order_status")))
+    assert statuses == {"o1": "REOPENED", "o2": "CLOSED", "o3": "CLOSED", "o4": "CANCELLED"}
+
+
 def test_exporting_again_replaces_the_export(warehouse):
     for _ in range(2):
         assert exports.export_sales_star(warehouse).count() == 5

@@ -164,6 +164,7 @@ def test_planted_anomalies_are_the_days_marked_for_review(spark):
     days = frame(spark, sales, "restaurant_id string, day int, total int, bonus_share double").selectExpr(
         "restaurant_id",
         "DATE '2024-01-01' + day AS settlement_date",
+        "total DIV 200 AS orders_count",
         "total AS orders_total_sum",
         "total * bonus_share AS orders_bonus_payment_sum",
         "total * (0.75 - bonus_share) AS restaurant_reward_sum",

@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 
 from dishledger.warehouse.checks import ConstraintError
-from dishledger.warehouse.load import compact
 from dishledger.warehouse.manifests import ConflictError
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Merge, Table
+from dishledger.warehouse.upkeep import compact, unused_folders
 from tests.comparison import assert_same_rows, frame
 
 SHELVES = Table("shelves", {"shelf_sk": "int"}, key=("shelf_sk",), merge=Merge.APPEND, surrogate="shelf_sk")
@@ -47,6 +47,12 @@ def test_a_batch_is_merged_as_its_table_declares(spark, warehouse, table, expect
         assert_same_rows(Warehouse(spark, warehouse.folder.root).read(table), expected)
 
 
+def test_rows_stored_before_a_nullable_column_existed_read_as_null_there(warehouse):
+    merge_into(warehouse, replace(ITEMS, columns={"item": "string", "stock": "int"}), ("a", 1), ("b", 1))
+    merge_into(warehouse, ITEMS, ("b", 7, 1))
+    assert_same_rows(warehouse.read(ITEMS), [("a", None, 1), ("b", 7, 1)])
+
+
 def test_an_empty_batch_empties_a_replaced_table_only(warehouse):
     merge_into(warehouse, ITEMS, ("a", 1, 1))
     merge_into(warehouse, ITEMS)
@@ -113,6 +119,22 @@ def test_patches_stay_few_and_compaction_changes_no_row(warehouse):
     assert_same_rows(first_version, [("untouched", 1, 0)])
 
 
+def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, warehouse):
+    verdicts = "record_id bigint, reason string, payload string"
+    for key in (1, 2):
+        rows = [("a", 1, key, key, None, None), (None, None, None, -key, "broken", "")]
+        with warehouse.transaction() as tx:
+            tx.load(ITEMS, frame(spark, rows[:key], f"{ITEMS.schema}, {verdicts}"))
+    assert unused_folders(warehouse.snapshot(), [ITEMS]) == []
+
+    compact(warehouse, [ITEMS])
+    folders = unused_folders(warehouse.snapshot(), [ITEMS])
+    unused = {file for folder in folders for file in Path(folder).rglob("*.parquet")}
+    read = warehouse.read(ITEMS).inputFiles() + warehouse.read(ITEMS.quarantine).inputFiles()
+    in_use = {Path(file.removeprefix("file://")) for file in read}
+    assert unused and data_files(warehouse) - unused == in_use
+
+
 def test_replacing_one_folder_leaves_the_others_alone(spark, warehouse):
     table = replace(ITEMS, merge=Merge.REPLACE, folder_per=("shelf", "string(shelf_sk)"))
     merge_into(warehouse, table, ("a", 1, 1), ("b", 2, 1), ("c", 3, 1))
