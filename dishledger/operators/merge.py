@@ -44,25 +44,16 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others.selectExpr(*keys), list(keys), "left_anti")
 
 
-def missing_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not stored yet.
-
-    The stored side is cut down to the batch's keys first, so a small batch never shuffles a large table.
-    """
-    return without_keys(batch, with_keys(stored, batch, keys), keys)
-
-
-def keep_stored_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str], fixed: Sequence[str]) -> DataFrame:
-    """The batch, with the `fixed` columns of keys that are already stored set back to their stored values."""
-    matches = with_keys(stored, batch, keys).selectExpr(*keys, f"struct({', '.join(fixed)}) AS _stored")
-    columns = [
-        f"IF(_stored IS NULL, {name}, _stored.{name}) AS {name}" if name in fixed else name for name in batch.columns
-    ]
-    return batch.join(matches, list(keys), "left").selectExpr(*columns)
+def update(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows`, with the other columns of `changes` set, even to null, in those that it names."""
+    changed = [name for name in changes.columns if name not in keys]
+    matches = changes.selectExpr(*keys, f"struct({', '.join(changed)}) AS _new")
+    columns = [f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in changed else name for name in rows.columns]
+    return rows.join(matches, list(keys), "left").selectExpr(*columns)
 
 
 def updated_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that `changes` names, with its columns set. A column they lack is added; no row is."""
+    """Only the stored rows that `changes` names, with its columns set. A column they lack is added; no row is."""
     changed_columns = [name for name in changes.columns if name not in keys]
     return stored.drop(*changed_columns).join(changes, list(keys))
 

@@ -20,18 +20,17 @@ def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def _merge_polls(tx: Transaction, polls: DataFrame) -> None:
     new = past_time(polls, "read_ts", tx.cursor(tables.FACT_DELIVERIES.name))
-    orders_before = marts.settled_orders(tx.read(tables.DIM_ORDERS))
     revised, reassigned = core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(new, DELIVERY))
 
     # A delivery affects the order that it is stored under, and the order that it names now. An order
     # that changes hands affects the month of its old courier as well as that of its new one.
     touched_orders = revised.select("order_sk").union(reassigned.select("order_sk")).distinct()
-    old_and_new = with_keys(orders_before, touched_orders, ["order_sk"]).unionByName(marts.settled_orders(reassigned))
-    touched_months = key_set(old_and_new, marts.COURIER_MONTH)
+    old_and_new = tx.start.lookup(tables.DIM_ORDERS, touched_orders).unionByName(reassigned)
+    touched_months = key_set(marts.settled_orders(old_and_new), marts.COURIER_MONTH)
 
     orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *marts.COURIER_MONTH)
     to_price = lookup_table(with_keys(orders, touched_months, marts.COURIER_MONTH))
-    sales, deliveries = (with_keys(tx.read(fact), to_price, ["order_sk"]) for fact in tables.FACTS)
+    sales, deliveries = (tx.lookup(fact, to_price.select("order_sk")) for fact in tables.FACTS)
     delivered = marts.delivered_orders(to_price, sales, deliveries)
     untouched = without_keys(tx.read(tables.COURIER_LEDGER), touched_months, marts.COURIER_MONTH)
     core_jobs.replace_ledger(tx, untouched.unionByName(marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS))))

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from dishledger.files import materialize
 from dishledger.functions import times
 from dishledger.operators.lookups import key_set
-from dishledger.operators.merge import with_keys
 from dishledger.operators.ordering import latest, running, sort_in_slices, total
 from dishledger.sources import payloads
 from dishledger.sources.decoding import decode, valid
@@ -94,5 +93,5 @@ def _rematch(tx: Transaction, batch: DataFrame) -> None:
     new_payments = batch.where("event_id IS NOT NULL").select(*_PAYMENT)
     new_times = tx.merge(DELIVERY_TIMES, batch.where("delivery_id IS NOT NULL"))
     touched = key_set(new_payments.select("order_id").union(new_times.select("order_id")), ["order_id"])
-    payments = with_keys(tx.read(PAYMENT_MATCHES), touched, ["order_id"]).select(*_PAYMENT).union(new_payments)
-    tx.merge(PAYMENT_MATCHES, match(payments, with_keys(tx.read(DELIVERY_TIMES), touched, ["order_id"])))
+    payments = tx.lookup(PAYMENT_MATCHES, touched).select(*_PAYMENT).union(new_payments)
+    tx.merge(PAYMENT_MATCHES, match(payments, tx.lookup(DELIVERY_TIMES, touched)))

@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import key_set
-from dishledger.operators.merge import first_per_key, union_all, with_keys
+from dishledger.operators.merge import first_per_key, union_all
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode, valid
-from dishledger.streaming.sink import merge_batches, remember_new
+from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
 from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Table
 
 _ORDER_FIELDS = {"order_status": TEXT, "order_ts": TIME, "restaurant_id": TEXT, "user_id": TEXT}
 
-SEEN_ORDER_VERSIONS = Table("seen_order_versions", {"seq": BIGINT}, key=("seq",), merge=Merge.APPEND)
+ORDER_VERSIONS = Table(
+    "order_versions",
+    {"seq": BIGINT, "order_key": TEXT, **_ORDER_FIELDS, "is_valid": "boolean"},
+    key=("seq",),
+    merge=Merge.INSERT_MISSING,
+    nullable=tuple(_ORDER_FIELDS),
+)
 # An order whose newest version is invalid stays here, so that an older version cannot bring it back.
 LATEST_ORDER_VERSIONS = Table(
     "latest_order_versions",
@@ -26,7 +31,14 @@ LATEST_ORDER_VERSIONS = Table(
 )
 
 _HELD_ORDER = {"order_key": TEXT, "user_id": TEXT, "restaurant_id": TEXT, "arrived_ts": TIME}
-ARRIVALS = Table("arrivals", {"kind": TEXT, "id": TEXT, "arrived_ts": TIME}, key=("kind", "id"), merge=Merge.APPEND)
+# When each document first arrived. An order also says which user and restaurant it `needs`.
+ARRIVALS = Table(
+    "arrivals",
+    {"kind": TEXT, "id": TEXT, "arrived_ts": TIME, "needs": "struct<user_id: string, restaurant_id: string>"},
+    key=("kind", "id"),
+    merge=Merge.INSERT_MISSING,
+    nullable=("needs",),
+)
 WAITING_ORDERS = Table("waiting_orders", _HELD_ORDER, key=("order_key",), merge=Merge.REPLACE)
 RELEASED_ORDERS = Table("released_orders", {**_HELD_ORDER, "released_ts": TIME}, key=("order_key",), merge=Merge.APPEND)
 
@@ -43,10 +55,10 @@ def current_orders(stored: Snapshot) -> DataFrame:
 
 
 def _merge_versions(tx: Transaction, versions: DataFrame) -> None:
-    new = remember_new(tx, SEEN_ORDER_VERSIONS, versions.distinct())
+    new = tx.merge(ORDER_VERSIONS, versions.distinct())
     state = ["last_seq", *_ORDER_FIELDS, "is_valid"]
     additions = new.withColumnRenamed("seq", "last_seq").selectExpr("order_key", *state, "1L AS versions")
-    stored = with_keys(tx.read(LATEST_ORDER_VERSIONS), key_set(new, ["order_key"]), ["order_key"])
+    stored = tx.lookup(LATEST_ORDER_VERSIONS, new.select("order_key").distinct())
     merged = (
         stored.unionByName(additions)
         .groupBy("order_key")
@@ -86,7 +98,7 @@ def order_outcomes(stored: Snapshot) -> DataFrame:
 
 
 def _release_orders(tx: Transaction, documents: DataFrame) -> None:
-    new = remember_new(tx, ARRIVALS, first_per_key(documents, ARRIVALS.key, ["arrived_ts", "seq"]))
+    new = tx.merge(ARRIVALS, first_per_key(documents, ARRIVALS.key, ["arrived_ts", "seq"]))
     new_orders = new.where("kind = 'order'").selectExpr("id AS order_key", "needs.*", "arrived_ts")
     orders = tx.read(WAITING_ORDERS).unionByName(new_orders)
     for kind in ("user", "restaurant"):

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.functions import times
-from dishledger.operators.merge import first_per_key, with_keys
+from dishledger.operators.merge import first_per_key
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import staging
 from dishledger.reports.loyalty import standings
 from dishledger.sources import payloads
 from dishledger.sources.decoding import valid
 from dishledger.sources.landing import LOYALTY_OUTBOX
-from dishledger.streaming.sink import checkpoint_location, merge_batches, remember_new
+from dishledger.streaming.sink import checkpoint_location, merge_batches
 from dishledger.warehouse.store import Transaction, Warehouse
 from dishledger.warehouse.table import BIGINT, MONEY, TIME, Merge, Table
 
@@ -33,16 +33,13 @@ LOYALTY_BALANCES = Table(
     merge=Merge.UPSERT,
     nullable=("balance", "balance_ts", "peak_balance", "rank_id"),
 )
-COUNTED_PAYMENTS = Table("counted_payments", {"digest": "binary"}, key=("digest",), merge=Merge.APPEND)
+_SUMS = {"amount": "decimal(29,5)", "bonus_paid": "decimal(29,5)"}
+COUNTED_PAYMENTS = Table(
+    "counted_payments", {"digest": "binary", "event_ts": TIME, **_SUMS}, key=("digest",), merge=Merge.INSERT_MISSING
+)
 PAYMENT_WINDOWS = Table(
     "payment_windows",
-    {
-        "window_start": TIME,
-        "window_end": TIME,
-        "payments": BIGINT,
-        "amount": "decimal(29,5)",
-        "bonus_paid": "decimal(29,5)",
-    },
+    {"window_start": TIME, "window_end": TIME, "payments": BIGINT, **_SUMS},
     key=("window_start",),
     merge=Merge.UPSERT,
 )
@@ -102,10 +99,10 @@ def payment_windows_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStrea
 
 
 def _add_to_windows(tx: Transaction, payments: DataFrame) -> None:
-    new = remember_new(tx, COUNTED_PAYMENTS, first_per_key(payments, ["digest"], ["event_id"]))
+    new = tx.merge(COUNTED_PAYMENTS, first_per_key(payments, ["digest"], ["event_id"]))
     additions = new.withColumn("window", F.window("event_ts", "1 hour", "15 minutes")).selectExpr(
         "window.start AS window_start", "window.end AS window_end", "1L AS payments", "amount", "bonus_paid"
     )
-    stored = with_keys(tx.read(PAYMENT_WINDOWS), additions.select("window_start").distinct(), ["window_start"])
+    stored = tx.lookup(PAYMENT_WINDOWS, additions.select("window_start").distinct())
     sums = [F.sum(name).alias(name) for name in ("payments", "amount", "bonus_paid")]
     tx.merge(PAYMENT_WINDOWS, stored.unionByName(additions).groupBy("window_start", "window_end").agg(*sums))

@@ -34,10 +34,10 @@ def _merge_sales(tx: Transaction, outbox: DataFrame) -> DataFrame:
 
 def _merge_sales_and_settle(tx: Transaction, outbox: DataFrame) -> None:
     """A touched day is summed again from the fact, so corrections need no undoing and rounding never adds up."""
-    new_sales = _merge_sales(tx, outbox)
+    touched_orders = tx.lookup(tables.DIM_ORDERS, _merge_sales(tx, outbox).select("order_sk").distinct())
+    touched_days = key_set(marts.settled_orders(touched_orders), RESTAURANT_DAY)
     orders = marts.settled_orders(tx.read(tables.DIM_ORDERS)).select("order_sk", *RESTAURANT_DAY)
-    touched_days = key_set(with_keys(orders, new_sales.select("order_sk").distinct(), ["order_sk"]), RESTAURANT_DAY)
     to_settle = lookup_table(with_keys(orders, touched_days, RESTAURANT_DAY))
-    sales = with_keys(tx.read(tables.FACT_PRODUCT_SALES), to_settle, ["order_sk"])
+    sales = tx.lookup(tables.FACT_PRODUCT_SALES, to_settle.select("order_sk"))
     # A restaurant's name never changes in its dimension, so the stored one need not be looked up.
     tx.put(tables.RESTAURANT_SETTLEMENT, core_jobs.settle(tx, to_settle, sales), Merge.UPSERT)

@@ -5,11 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from dishledger.files import materialize
-from dishledger.operators.lookups import lookup_table
-from dishledger.operators.merge import with_keys, without_keys
 from dishledger.warehouse.store import Transaction, Warehouse
-from dishledger.warehouse.table import Table
 
 
 def checkpoint_location(warehouse: Warehouse, name: str) -> str:
@@ -40,13 +36,3 @@ def merge_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", checkpoint_location(warehouse, name))
-
-
-def remember_new(tx: Transaction, seen: Table, batch: DataFrame) -> DataFrame:
-    """Return the rows of a batch, one per key, whose key no earlier batch had, and add them to the table `seen`."""
-    new = materialize(batch)
-    if tx.has(seen):
-        repeated = lookup_table(with_keys(tx.read(seen), lookup_table(new.select(*seen.key)), seen.key))
-        new = without_keys(new, repeated, seen.key)
-    tx.merge(seen, new)
-    return new

@@ -103,11 +103,16 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> list[DataFrame
     """Merge decoded polls into the delivery fact and the orders' couriers, and return the rows stored in each."""
     staged_polls, orders = _with_its_orders(tx, staged_polls.drop("object_value"), tables.FACT_DELIVERIES)
     resolved = materialize(facts.resolve_deliveries(staged_polls, orders, tx.read(tables.DIM_COURIERS)))
-    reassigned = merge.updated_rows(orders, facts.order_couriers(resolved), ["order_sk"])
+    couriers = facts.order_couriers(resolved)
+    if tx.has(tables.FACT_DELIVERIES):
+        reassigned, how = merge.updated_rows(orders, couriers, ["order_sk"]), Merge.UPSERT
+    else:
+        # The first load gives nearly every order its courier, so a patch would be as large as the table.
+        reassigned, how = merge.update(orders, couriers, ["order_sk"]), Merge.REPLACE
     return run_together(
         tx.spark,
         lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("load_ts")),
-        lambda: tx.put(tables.DIM_ORDERS, reassigned, Merge.UPSERT),
+        lambda: tx.put(tables.DIM_ORDERS, reassigned, how),
     )
 
 
@@ -146,11 +151,11 @@ def _with_its_orders(stored: Snapshot, batch: DataFrame, fact: Table) -> tuple[D
     if not stored.has(fact) or fits_broadcast(stored.spark, file_bytes(orders)):
         return batch, orders
     batch = materialize(batch)
-    return batch, lookup_table(merge.with_keys(orders, key_set(batch, ["order_key"]), ["order_key"]))
+    return batch, lookup_table(stored.lookup(tables.DIM_ORDERS, key_set(batch, ["order_key"])))
 
 
 def _new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
-    new = past_position(stored.read(staged), "first_seq", stored.cursor(target.name))
+    new = stored.read(staged, lambda rows: past_position(rows, "first_seq", stored.cursor(target.name)))
     return decode(new.select("first_seq", "object_value"), payload, "object_value")
 
 

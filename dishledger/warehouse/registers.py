@@ -67,7 +67,6 @@ def merge_sales_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     lines = current.payment_lines(payments).withColumnRenamed("order_key", "order_id")
     batch = last_per_key(lines.select(*SALES_LINES.columns, "line_no"), key, ["event_id", "line_no"])
     with warehouse.transaction() as tx:
-        before = tx.read(SALES_LINES)
         merged = tx.merge(SALES_LINES, batch)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -75,7 +74,7 @@ def merge_sales_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
 
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
-    compared = side(before, "old").join(side(merged, "new"), key, "full")
+    compared = side(tx.start.read(SALES_LINES), "old").join(side(merged, "new"), key, "full")
     return compared.selectExpr(
         *key,
         f"{action} AS action",

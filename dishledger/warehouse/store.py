@@ -9,7 +9,7 @@ in proportion to its batch, not to the table.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -47,12 +47,21 @@ class Snapshot:
         """The table's folders of `rows` or of `patches`, oldest first, relative to the warehouse."""
         return self.manifest.get(f"table:{table.name}", {}).get(kind, [])
 
-    def read(self, table: Table) -> DataFrame:
-        rows, patches = self._scan(table, self.folders(table)), self.folders(table, "patches")
-        if not patches:
-            return rows
-        unpatched = merge.without_keys(rows, self._scan(table, patches), table.key)
-        return unpatched.unionByName(self._fold(table, patches)).select(*table.columns)
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table with its patches applied.
+
+        `narrow` filters rows and patches before they are merged, so that reading a little costs
+        little. It may look only at columns that never change for a key.
+        """
+        rows = narrow(self._scan(table, self.folders(table)))
+        patches = [narrow(self._scan(table, [patch])) for patch in self.folders(table, "patches")]
+        if patches:
+            rows = merge.without_keys(rows, merge.union_all(patches), table.key).unionByName(_fold(table, patches))
+        return rows.select(*table.columns)
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys` in all of its columns, which must be ones that never change."""
+        return self.read(table, lambda rows: merge.with_keys(rows, keys, keys.columns))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -60,21 +69,16 @@ class Snapshot:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self.spark.read.schema(table.schema).parquet(*map(self.folder.path, folders))
 
-    def _fold(self, table: Table, patches: list[str]) -> DataFrame:
-        if len(patches) == 1:
-            return self._scan(table, patches)
-        numbered = (self._scan(table, [patch]).selectExpr("*", f"{n} AS _patch") for n, patch in enumerate(patches))
-        return merge.last_per_key(merge.union_all(numbered), table.key, ["_patch"]).drop("_patch")
-
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own changes; others see them once it is published.
 
-    Different tables may be changed from different threads at once.
+    `start` shows the tables as they were. Different tables may be changed from different threads at once.
     """
 
     def __init__(self, start: Snapshot):
         super().__init__(start.spark, start.folder, dict(start.manifest))
+        self.start = start
         self._added: list[tuple[Table, DataFrame]] = []
 
     def set_cursor(self, name: str, position: int | None) -> None:
@@ -131,10 +135,12 @@ class Transaction(Snapshot):
         """
         if not (folders and self.has(table) and (table.fixed or table.merge is Merge.INSERT_MISSING)):
             return self._attach(table, table.merge, folders)
-        stored, batch = self.read(table), self._scan(table, folders)
+        batch = self._scan(table, folders)
+        stored = self.lookup(table, batch.select(*table.key))
         if table.merge is Merge.INSERT_MISSING:
-            return self.put(table, merge.missing_rows(stored, batch, table.key), Merge.APPEND)
-        return self.put(table, merge.keep_stored_columns(stored, batch, table.key, table.fixed), Merge.UPSERT)
+            return self.put(table, merge.without_keys(batch, stored, table.key), Merge.APPEND)
+        unchangeable = stored.select(*table.key, *table.fixed)
+        return self.put(table, merge.update(batch, unchangeable, table.key), Merge.UPSERT)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write and check rows that no reader sees yet, and return the folders that hold any."""
@@ -158,7 +164,7 @@ class Transaction(Snapshot):
         else:
             rows = rows + written
         if len(patches) > _MAX_PATCHES:
-            patches = self._write(table, self._fold(table, patches))
+            patches = self._write(table, _fold(table, [self._scan(table, [patch]) for patch in patches]))
         self.manifest[f"table:{table.name}"] = {"rows": rows, "patches": patches}
         added = self._scan(table, written)
         if written and not table.is_quarantine:
@@ -189,17 +195,24 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        start = self.snapshot()
-        transaction = Transaction(start)
+        transaction = Transaction(self.snapshot())
         yield transaction
         if self._verify_keys:
             transaction.verify_keys()
-        self.publish(start, transaction)
+        self.publish(transaction.start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
         """The one step that makes a transaction visible. Raises `ConflictError` if another job got there first."""
         self._manifests.publish(start.manifest, end.manifest)
 
 
+def _fold(table: Table, patches: list[DataFrame]) -> DataFrame:
+    """Each key's row from the last of the patches that has one."""
+    if len(patches) == 1:
+        return patches[0]
+    numbered = merge.union_all(patch.selectExpr("*", f"{number} AS _patch") for number, patch in enumerate(patches))
+    return merge.last_per_key(numbered, table.key, ["_patch"]).drop("_patch")
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"

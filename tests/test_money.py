@@ -2,8 +2,9 @@ import random
 from decimal import Decimal
 
 from dishledger.functions import money, times
-from tests.builders import at
-from tests.comparison import frame, rows_of
+from dishledger.queries.loyalty import bonus_grant_audit
+from tests.builders import LandingBuilder, at, line
+from tests.comparison import assert_matches_brute_force, frame, rows_of
 
 
 def test_each_tier_pays_its_share_or_its_floor(spark):
@@ -34,6 +35,16 @@ def test_doubles_round_by_their_exact_binary_value(spark):
     assert all(result == Decimal(f"{value:.2f}") for value, result in rows_of(rounded))
 
 
+def test_expected_grants_are_rounded_once_however_many_digits_they_have(spark, sources_in, tmp_path):
+    sources = LandingBuilder()
+    sources.rank(1, "Odd", "49.99999", 0)
+    sources.event("user_rank", {"user_id": 1, "rank_id": 1, "rank_name": "Odd", "rank_award": 0})
+    for cost, paid in ((0.01, 0), (0, 0.03), (99_999_999_999_999, 0.00001)):
+        sources.payment("o1", line("p1", 1, cost, paid, price=1))
+    folder = sources.write(tmp_path)
+    assert_matches_brute_force("bonus_grant_audit", bonus_grant_audit(spark, folder), sources_in(folder))
+
+
 def test_times_survive_a_daylight_saving_gap_and_the_years_before_1970(spark):
     moments = frame(spark, [(at("2024-03-10 02:30:00.7"),), (at("1969-12-31 23:59:59.5"),)], "ts timestamp_ntz")
     converted = moments.selectExpr(

@@ -28,17 +28,14 @@ def test_merging_two_batches_equals_applying_their_rows_one_by_one(spark, first,
     expected = {}
     for key, fixed, revised in first + second:
         expected[key] = (key, expected.get(key, (key, fixed))[1], revised)
+    assert_same_rows(merge.upsert(collapsed(first), collapsed(second), ["key"], ["fixed"]), list(expected.values()))
 
-    arguments = collapsed(first), collapsed(second), ["key"], ["fixed"]
-    assert_same_rows(merge.upsert(*arguments), list(expected.values()))
-    assert_same_rows(merge.keep_stored_columns(*arguments), [expected[key] for key in {row[0] for row in second}])
 
-
-def test_missing_rows_are_only_new_keys_and_updates_never_insert(spark):
+def test_updates_can_set_null_or_add_a_column_but_never_insert(spark):
     stored = frame(spark, [(1, "a"), (2, "b")], "key int, name string")
-    changes = frame(spark, [(2, 20), (3, 30)], "key int, added int")
-    assert rows_of(merge.missing_rows(stored, changes, ["key"])) == [(3, 30)]
-    assert rows_of(merge.updated_rows(stored, changes, ["key"])) == [(2, "b", 20)]
+    changes = frame(spark, [(2, None), (3, "c")], "key int, name string")
+    assert_same_rows(merge.update(stored, changes, ["key"]), [(1, "a"), (2, None)])
+    assert rows_of(merge.updated_rows(stored, changes.toDF("key", "added"), ["key"])) == [(2, "b", None)]
 
 
 def test_constraint_checks(spark):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from dishledger.queries.catalog import QUERIES
 from dishledger.sources import payloads
 from dishledger.sources.landing import DELIVERY_FEED, ORDER_DOCS, Landing
 from dishledger.warehouse.cursors import past_position, past_time
-from tests.comparison import plan_of
+from dishledger.warehouse.table import Merge, Table
+from tests.comparison import plan_of, rows_of
 
 
 @pytest.fixture
@@ -76,6 +78,18 @@ def test_a_lookup_table_is_broadcast_only_if_its_measured_size_allows(spark, con
     assert joined.count() == 100
 
 
+def test_looking_up_a_few_keys_filters_rows_and_patches_before_any_shuffle(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    table = Table("counters", {"id": "bigint", "version": "int"}, key=("id",), merge=Merge.UPSERT)
+    with warehouse.transaction() as tx:
+        for version in range(3):
+            tx.merge(table, spark.range(version, 20_000).withColumn("version", F.lit(version)))
+    found = tx.lookup(table, spark.range(3))
+    operators = re.findall(r"^\(\d+\) (Scan|BroadcastHashJoin|Exchange)", plan_of(found), re.MULTILINE)
+    assert {following for operator, following in pairwise(operators) if operator == "Scan"} == {"BroadcastHashJoin"}
+    assert sorted(rows_of(found)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = (files.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
