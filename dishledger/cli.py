@@ -15,6 +15,7 @@ from dishledger.sources.documents import ConnectorStore, JsonExport
 from dishledger.sources.extract import extract_sources
 from dishledger.sources.paged import HttpService
 from dishledger.sources.relational import JdbcDatabase
+from dishledger.streaming.follow import STREAMS, follow
 from dishledger.warehouse import upkeep, views
 from dishledger.warehouse.load import JOBS, load_warehouse, replay_staging
 from dishledger.warehouse.store import Warehouse
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dishledger").setLevel(logging.INFO)
-    command = {"extract": _extract, "query": _query}.get(options.command, _maintain)
+    command = {"extract": _extract, "query": _query, "stream": _stream}.get(options.command, _maintain)
     command(spark or build_session(options.master), options)
 
 
@@ -57,6 +58,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(_PREVIEW_ROWS, truncate=60)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    follow(options.name, options.landing, Warehouse(spark, options.warehouse), options.every)
+
+
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse, verify_keys=True)
     if options.command == "load":
@@ -89,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--sources", required=True, type=Path, help="TOML file that says where they are")
     extract.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the poll; by default, now")
     commands.add_parser("load", parents=[landing, warehouse, jobs], help="create a warehouse or bring it up to date")
+    stream = commands.add_parser("stream", parents=[landing, warehouse], help="resume a streaming job")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
     commands.add_parser("replay", parents=[warehouse, jobs], help="reset the cursors and load all of staging again")
     commands.add_parser("compact", parents=[warehouse], help="rewrite the tables that have grown to many folders")
     commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")

@@ -81,8 +81,8 @@ def resolve_deliveries(staged_polls: DataFrame, dim_orders: DataFrame, dim_couri
 
 def deliveries(resolved_deliveries: DataFrame) -> DataFrame:
     """A judged batch with one accepted row per delivery. Later polls revise only its rating, tip and time."""
-    judged = resolved_deliveries.drop("order_key", "courier_id", "first_seq")
-    return collapse_accepted(judged, ["delivery_id"], ["load_ts"], first=DELIVERY_FIXED_COLUMNS)
+    judged = resolved_deliveries.drop("order_key", "courier_id", "first_seq").selectExpr("*", "load_ts AS polled_ts")
+    return collapse_accepted(judged, ["delivery_id"], ["polled_ts"], first=DELIVERY_FIXED_COLUMNS)
 
 
 def order_couriers(resolved_deliveries: DataFrame) -> DataFrame:

@@ -10,85 +10,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.queries.defaults import warehouse_with
 from dishledger.session import run_together
-from dishledger.sources.landing import (
-    DELIVERY_FEED,
-    LOYALTY_OUTBOX,
-    ORDER_DOCS,
-    RESTAURANT_DOCS,
-    USER_DOCS,
-    Landing,
-    Source,
-)
-from dishledger.streaming import ledger, matching, orders, outbox, sales
+from dishledger.sources.landing import Landing
+from dishledger.streaming import matching, orders, outbox
+from dishledger.streaming.follow import STREAMS
 from dishledger.streaming.replay import Replay, play
 from dishledger.warehouse import views
+from dishledger.warehouse.store import Warehouse
 
 
 def stream_product_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The sales fact, merged batch by batch from the outbox."""
-    warehouse, events = _prepare(spark, landing_dir, LOYALTY_OUTBOX, after=("dim_orders", "dim_products"))
-    play([events], [sales.sales_writer(events.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "product_sales", after=("dim_orders", "dim_products"))
     return views.sales(warehouse.snapshot())
 
 
 def stream_restaurant_settlement(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The daily settlement, kept current as payments and their corrections arrive."""
-    warehouse, events = _prepare(spark, landing_dir, LOYALTY_OUTBOX, after=("dim_orders", "dim_products"))
-    play([events], [sales.settlement_writer(events.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "restaurant_settlement", after=("dim_orders", "dim_products"))
     return views.settlement(warehouse.snapshot())
 
 
 def stream_courier_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The monthly courier ledger, kept current as delivery polls revise ratings, tips and couriers."""
-    warehouse, polls = _prepare(spark, landing_dir, DELIVERY_FEED, after=("fact_product_sales", "dim_couriers"))
-    play([polls], [ledger.ledger_writer(polls.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "courier_ledger", after=("fact_product_sales", "dim_couriers"))
     return views.ledger(warehouse.snapshot())
 
 
 def stream_outbox_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Land the outbox exactly once in a folder per day, and account for what the files hold."""
-    warehouse, events = _prepare(spark, landing_dir, LOYALTY_OUTBOX)
-    play([events], outbox.landing_writers(events.stream, warehouse))
+    warehouse = _replayed(spark, landing_dir, "outbox_landing")
     return outbox.landing_summary(warehouse)
 
 
 def stream_loyalty_balances(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each account's latest balance and rank, however late its events arrive."""
-    warehouse, events = _prepare(spark, landing_dir, LOYALTY_OUTBOX)
-    play([events], [outbox.balances_writer(events.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "loyalty_balances")
     return warehouse.read(outbox.LOYALTY_BALANCES)
 
 
 def stream_payment_windows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Payment volume over the last hour, every 15 minutes, without payments that were merely resent."""
-    warehouse, events = _prepare(spark, landing_dir, LOYALTY_OUTBOX)
-    play([events], [outbox.payment_windows_writer(events.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "payment_windows")
     return warehouse.read(outbox.PAYMENT_WINDOWS)
 
 
 def stream_current_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each order's current version, kept from a stream of document versions."""
-    warehouse, versions = _prepare(spark, landing_dir, ORDER_DOCS)
-    play([versions], [orders.current_orders_writer(versions.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "current_orders")
     return orders.current_orders(warehouse.snapshot())
 
 
 def stream_waiting_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """When each order could go on, if it waits only for its own user and restaurant."""
-    warehouse, *collections = _prepare(spark, landing_dir, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS)
-    play(collections, [orders.waiting_orders_writer(*(replay.stream for replay in collections), warehouse)])
+    warehouse = _replayed(spark, landing_dir, "waiting_orders")
     return orders.order_outcomes(warehouse.snapshot())
 
 
 def stream_payment_delivery_match(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each payment with the deliveries of its order in the following two hours."""
-    warehouse, events, polls = _prepare(spark, landing_dir, LOYALTY_OUTBOX, DELIVERY_FEED)
-    play([events, polls], [matching.matches_writer(events.stream, polls.stream, warehouse)])
+    warehouse = _replayed(spark, landing_dir, "payment_delivery_match")
     return warehouse.read(matching.PAYMENT_MATCHES)
 
 
-def _prepare(spark: SparkSession, landing_dir: str, *streamed: Source, after: tuple[str, ...] = ()) -> list:
-    """A new warehouse in which the batch jobs `after` have run, followed by a replay of each streamed table."""
-    landing = Landing(spark, landing_dir)
-    replays = (partial(Replay, landing, source) for source in streamed)
-    return run_together(spark, partial(warehouse_with, landing, *after), *replays)
+def _replayed(spark: SparkSession, landing_dir: str, name: str, after: tuple[str, ...] = ()) -> Warehouse:
+    """A new warehouse in which the batch jobs `after` have run, and then the named stream over all history."""
+    landing, stream = Landing(spark, landing_dir), STREAMS[name]
+    warehouse, *replays = run_together(
+        spark, partial(warehouse_with, landing, *after), *(partial(Replay, landing, source) for source in stream.reads)
+    )
+    inputs = [replay.stream for replay in replays]
+    play(replays, [writer(*inputs, warehouse) for writer in stream.writers])
+    return warehouse

@@ -45,23 +45,22 @@ PAYMENT_WINDOWS = Table(
 )
 
 
-def landing_writers(outbox: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
-    """Append each event to the folder of its day, or to quarantine if it has a null column.
+def landing_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Appends each event that has no null column to the folder of its day."""
+    landed = accepted(staging.check_events(outbox)).selectExpr("*", f"{times.day_of('event_ts')} AS event_day")
+    return _append_files(landed.hint("rebalance", "event_day"), warehouse, EVENTS_BY_DAY).partitionBy("event_day")
 
-    Spark's file sink logs the files of each batch, so readers see every event exactly once.
-    """
-    judged = staging.check_events(outbox)
-    landed = accepted(judged).selectExpr("*", f"{times.day_of('event_ts')} AS event_day")
-    writers = {
-        EVENTS_BY_DAY: landed.hint("rebalance", "event_day").writeStream.partitionBy("event_day"),
-        EVENTS_BY_DAY_QUARANTINE: judged.where("reason IS NOT NULL").select(*outbox.columns, "reason").writeStream,
-    }
-    return [
-        writer.format("parquet").options(
-            path=warehouse.folder.path(name), checkpointLocation=checkpoint_location(warehouse, name)
-        )
-        for name, writer in writers.items()
-    ]
+
+def quarantine_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Appends the events that `landing_writer` leaves out to a quarantine folder."""
+    rejected = staging.check_events(outbox).where("reason IS NOT NULL").select(*outbox.columns, "reason")
+    return _append_files(rejected, warehouse, EVENTS_BY_DAY_QUARANTINE)
+
+
+def _append_files(rows: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """Spark's file sink logs the files of each batch, so readers see every row exactly once."""
+    location = {"path": warehouse.folder.path(name), "checkpointLocation": checkpoint_location(warehouse, name)}
+    return rows.writeStream.format("parquet").options(**location)
 
 
 def landing_summary(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dishledger.files import Folder, scratch_folder
 from dishledger.functions import times
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing, Source
+from dishledger.streaming.sink import run_streams
 
 
 class Replay:
@@ -37,22 +38,9 @@ class Replay:
             raise OSError(f"Could not release {self._folder.path(held)}")
 
 
-def drain(writers: Sequence[DataStreamWriter]) -> None:
-    """Start the streams from their checkpoints, let them process all that has arrived, and stop them."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter]) -> None:
     """Release the instalments one by one. The streams stop after each, and resume for the next."""
     for number in range(max(replay.instalments for replay in replays)):
         for replay in replays:
             replay.release(number)
-        drain(writers)
+        run_streams(writers)

@@ -1,6 +1,6 @@
 """Apply each micro-batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,3 +36,20 @@ def merge_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", checkpoint_location(warehouse, name))
+
+
+def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -> None:
+    """Start streams from their checkpoints and wait for them. If one fails, the others are stopped too.
+
+    They end once they have processed all that has arrived, unless `every` gives an interval such as "5 minutes".
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running = []
+    try:
+        for writer in writers:
+            running.append(writer.trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

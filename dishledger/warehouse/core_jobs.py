@@ -111,7 +111,7 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> list[DataFrame
         reassigned, how = merge.update(orders, couriers, ["order_sk"]), Merge.REPLACE
     return run_together(
         tx.spark,
-        lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("load_ts")),
+        lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("polled_ts")),
         lambda: tx.put(tables.DIM_ORDERS, reassigned, how),
     )
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from dishledger.cli import main
 from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
 from dishledger.sources.landing import ORDER_DOCS, Landing
@@ -148,14 +149,34 @@ def test_changed_documents_reach_the_marts_only_through_a_replay(loaded, load, w
 def test_a_reassigned_delivery_moves_the_order_but_not_the_fact(loaded, load):
     sources = first_day()
     sources.courier("c1", "Renamed")
+    sources.delivery("d3", "o3", "c2", 2, "2024-02-01 00:40:00")
+    sources.now = at("2024-02-03")
     sources.delivery("d3", "o3", "c1", 4, "2024-02-01 00:40:00")
     stored = load(sources, "courier_ledger")
+    assert stored.cursor("fact_deliveries") == stored.cursor("stg_delivery_polls")
     assert ("d3", "c2", 4) in rows_of(views.deliveries(stored).select("delivery_id", "courier_id", "rate"))
     months = views.ledger(stored).select("courier_name", "settlement_month")
     assert sorted(rows_of(months)) == [("Renamed", 1), ("Renamed", 2)]
     assert_same_rows(*(each.read(tables.DIM_COURIERS).drop("courier_name") for each in (stored, loaded)))
 
 
+def test_streams_carry_on_from_where_the_last_load_stopped(spark, warehouse, tmp_path):
+    sources = first_day()
+    sources.payment("o3", line("p3", 1, 4000))
+    sources.delivery("d3", "o3", "c1", 5, "2024-02-01 00:40:00")
+    for table in Path(sources.write(tmp_path / "files")).iterdir():
+        poll = tmp_path / "landing" / table.name / "poll"
+        poll.mkdir(parents=True)
+        shutil.copy(table, poll)
+    for name in ("restaurant_settlement", "courier_ledger"):
+        main(["stream", name, "--landing", str(tmp_path / "landing"), "--warehouse", warehouse.folder.root], spark)
+
+    rewards = views.settlement(warehouse.snapshot()).select("restaurant_id", "restaurant_reward_sum")
+    assert sorted(rows_of(rewards)) == [("r1", Decimal("1212.88")), ("r2", 3000)]
+    months = views.ledger(warehouse.snapshot()).select("courier_id", "settlement_month", "courier_reward_sum")
+    assert sorted(rows_of(months)) == [("c1", 1, 490), ("c1", 2, 400)]
+
+
 def test_a_poll_without_any_readable_key_empties_the_staged_roster(load):
     sources = first_day()
     sources.record("courier_feed", "service unavailable")

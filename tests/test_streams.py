@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 from dishledger.queries.catalog import QUERIES
 from dishledger.sources import landing as source
 from dishledger.streaming import matching, orders, outbox
-from dishledger.streaming.replay import Replay, drain
+from dishledger.streaming.replay import Replay
+from dishledger.streaming.sink import run_streams
 from dishledger.warehouse.store import Warehouse
 from tests.comparison import assert_matches_brute_force
 
@@ -59,9 +60,9 @@ def test_a_batch_counts_once_wherever_the_stream_stops(spark, landing, warehouse
     for number, stopping in enumerate((StopsBeforePublishing, StopsAfterPublishing)):
         replay.release(number)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            drain([writer(replay.stream, stopping(spark, warehouse.folder.root))])
+            run_streams([writer(replay.stream, stopping(spark, warehouse.folder.root))])
     replay.release(2)
-    drain([writer(replay.stream, warehouse)])
+    run_streams([writer(replay.stream, warehouse)])
     assert_matches_brute_force(name, result(warehouse), sources)
 
 
@@ -72,7 +73,7 @@ def test_older_rows_that_arrive_later_overwrite_nothing(landing, warehouse, sour
     for instalments in (range(1, 12, 2), range(0, 12, 2)):
         for number in instalments:
             replay.release(number)
-        drain([writer(replay.stream, warehouse)])
+        run_streams([writer(replay.stream, warehouse)])
     assert_matches_brute_force(name, result(warehouse), sources)
 
 
@@ -83,7 +84,7 @@ def test_orders_wait_for_streams_that_lag_far_behind(landing, warehouse, sources
     for replay in reversed(replays):
         assert not warehouse.snapshot().has(orders.RELEASED_ORDERS)
         replay.release(0)
-        drain([writer])
+        run_streams([writer])
     assert_matches_brute_force("stream_waiting_orders", orders.order_outcomes(warehouse.snapshot()), sources)
 
 
@@ -93,7 +94,7 @@ def test_either_side_of_a_match_may_arrive_first(landing, warehouse, sources, de
     writer = matching.matches_writer(*(replay.stream for replay in replays), warehouse)
     for replay in reversed(replays) if deliveries_first else replays:
         replay.release(0)
-        drain([writer])
+        run_streams([writer])
     assert_matches_brute_force("stream_payment_delivery_match", warehouse.read(matching.PAYMENT_MATCHES), sources)
 
 
