@@ -5,6 +5,8 @@ last row it accepted. Rejected rows at the end are thus tried again by the next
 the cursor has passed only by a replay.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ def load_orders(tx: Transaction) -> None:
     A time that its dimension lacks is added rather than waited for, since a waiting order can change its date.
     """
     staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER, tables.DIM_ORDERS)
-    queue = dimensions.order_queue(staged, tx.read(tables.DIM_RESTAURANTS), tx.read(tables.DIM_USERS))
-    orders = dimensions.orders(queue)
+    named = {tables.DIM_RESTAURANTS: "restaurant_id", tables.DIM_USERS: "user_id"}
+    staged, restaurants, users = _with_dimensions(tx, tables.DIM_ORDERS, staged, named)
+    orders = dimensions.orders(dimensions.order_queue(staged, restaurants, users))
     order_times = dimensions.with_calendar(accepted(orders).select("timestamp_sk").distinct())
     run_together(
         tx.spark, lambda: tx.load(tables.DIM_ORDERS, orders), lambda: tx.merge(tables.DIM_TIMESTAMPS, order_times)
@@ -89,8 +92,9 @@ def load_sales(tx: Transaction) -> None:
 def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
     """Upsert the payments past the cursor into the sales fact, and return the sales that they set."""
     new = past_position(staged_events, "id", tx.cursor(tables.FACT_PRODUCT_SALES.name))
-    payments, orders = _with_its_orders(tx, facts.decode_payments(new), tables.FACT_PRODUCT_SALES)
-    resolved = facts.resolve_payments(payments, orders, tx.read(tables.DIM_PRODUCTS))
+    named = {tables.DIM_ORDERS: "order_key", tables.DIM_PRODUCTS: "explode(lines.product_id)"}
+    payments, orders, products = _with_dimensions(tx, tables.FACT_PRODUCT_SALES, facts.decode_payments(new), named)
+    resolved = facts.resolve_payments(payments, orders, products)
     return tx.load(tables.FACT_PRODUCT_SALES, facts.sales(resolved), keep=facts.IS_SALE)
 
 
@@ -101,14 +105,15 @@ def load_deliveries(tx: Transaction) -> None:
 
 def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> list[DataFrame]:
     """Merge decoded polls into the delivery fact and the orders' couriers, and return the rows stored in each."""
-    staged_polls, orders = _with_its_orders(tx, staged_polls.drop("object_value"), tables.FACT_DELIVERIES)
-    resolved = materialize(facts.resolve_deliveries(staged_polls, orders, tx.read(tables.DIM_COURIERS)))
-    couriers = facts.order_couriers(resolved)
+    named = {tables.DIM_ORDERS: "order_key", tables.DIM_COURIERS: "courier_id"}
+    polls, orders, couriers = _with_dimensions(tx, tables.FACT_DELIVERIES, staged_polls.drop("object_value"), named)
+    resolved = materialize(facts.resolve_deliveries(polls, orders, couriers))
+    assignments = facts.order_couriers(resolved)
     if tx.has(tables.FACT_DELIVERIES):
-        reassigned, how = merge.updated_rows(orders, couriers, ["order_sk"]), Merge.UPSERT
+        reassigned, how = merge.updated_rows(orders, assignments, ["order_sk"]), Merge.UPSERT
     else:
         # The first load gives nearly every order its courier, so a patch would be as large as the table.
-        reassigned, how = merge.update(orders, couriers, ["order_sk"]), Merge.REPLACE
+        reassigned, how = merge.update(orders, assignments, ["order_sk"]), Merge.REPLACE
     return run_together(
         tx.spark,
         lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("polled_ts")),
@@ -141,17 +146,20 @@ def replace_ledger(tx: Transaction, months: DataFrame) -> None:
     tx.merge(tables.COURIER_LEDGER, months.orderBy("courier_id", "settlement_year", "settlement_month"))
 
 
-def _with_its_orders(stored: Snapshot, batch: DataFrame, fact: Table) -> tuple[DataFrame, DataFrame]:
-    """A fact's batch, and as much of the order dimension as it needs.
+def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: Mapping[Table, str]) -> list[DataFrame]:
+    """A batch for `target`, followed by as much of each dimension as it needs. `named` gives SQL for the ids it names.
 
-    That dimension grows like the facts, and after the first load a batch names only a sliver of it.
-    Filtering it by the batch's keys saves shuffling all of it in every run.
+    Dimensions grow with the business, while after the first load a batch names only a sliver of
+    them. Filtering a large one by the batch's ids saves shuffling all of it in every run.
     """
-    orders = stored.read(tables.DIM_ORDERS)
-    if not stored.has(fact) or fits_broadcast(stored.spark, file_bytes(orders)):
-        return batch, orders
-    batch = materialize(batch)
-    return batch, lookup_table(stored.lookup(tables.DIM_ORDERS, key_set(batch, ["order_key"])))
+    needed = {table: stored.read(table) for table in named}
+    large = [table for table, rows in needed.items() if not fits_broadcast(stored.spark, file_bytes(rows))]
+    if large and stored.has(target):
+        batch = materialize(batch)
+        for table in large:
+            ids = key_set(batch.selectExpr(named[table]).toDF(*table.key), table.key)
+            needed[table] = lookup_table(stored.lookup(table, ids))
+    return [batch, *needed.values()]
 
 
 def _new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from dishledger.cli import main
 from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
+from dishledger.queries.operations import warehouse_incremental_load
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.warehouse import core_jobs, exports, registers, tables, views
 from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
@@ -201,6 +202,14 @@ def test_staging_in_several_runs_equals_staging_at_once(spark, awkward_dir, sour
         assert_matches_brute_force(table.name, stored.read(table), sources_in(awkward_dir))
 
 
+def test_a_later_load_is_the_same_when_its_dimensions_are_too_large_to_broadcast(
+    spark, configure, awkward_dir, sources_in
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500"})
+    settlement = warehouse_incremental_load(spark, awkward_dir)
+    assert_matches_brute_force("warehouse_incremental_load", settlement, sources_in(awkward_dir))
+
+
 def test_the_ledger_is_stored_in_courier_and_month_order(loaded, warehouse, many_slices):
     months = loaded.read(tables.COURIER_LEDGER).drop("settlement_month")
     with warehouse.transaction() as tx:
