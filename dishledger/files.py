@@ -53,12 +53,16 @@ class Folder:
     def publish_text(self, name: str, text: str) -> bool:
         """Create a file that readers see whole or not at all. Returns False if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._locate(draft), False)
+        self.write_bytes(draft, text.encode())
+        return self.rename(draft, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
+        stream = self._system.create(self._locate(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        return self.rename(draft, name)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -17,15 +17,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `nodes` has a unique column `node`. `edges` has the columns `a` and `b`, in either direction.
     """
-    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    labels = links.selectExpr("high AS node", "low AS component")
+    labels = component_labels(edges)
     sizes = labels.groupBy("component").agg(F.expr("count(*) + 1 AS component_size"))
     labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return labelled.join(splittable(sizes), "component", "left").fillna({"component_size": 1})
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` that is connected to a smaller one, and the smallest such node as its `component`."""
+    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    while not _all_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links.selectExpr("high AS node", "low AS component")
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")))
 
