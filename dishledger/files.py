@@ -22,6 +22,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def qualified_root(self) -> str:
+        """The folder with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
