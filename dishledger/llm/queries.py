@@ -9,8 +9,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.llm import bpe, decontamination, jaccard_join, line_dedup, quality_classifier
+from dishledger.files import scratch_folder
+from dishledger.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    lm_scoring,
+    pii,
+    quality_classifier,
+    quality_rules,
+    warc,
+)
 from dishledger.llm.boosting import Forest
+from dishledger.llm.steps import save
 from dishledger.session import prepare
 
 
@@ -57,10 +69,58 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(3).alias("held_out"), "score", "predicted")
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule measures and verdict. The trusted text is that of the documents labelled as good."""
+    docs = _texts(spark, folder)
+    trusted = docs.join(read_table(spark, folder, "labels").where("quality = 1"), "doc_id", "left_semi")
+    return quality_rules.judge_documents(docs, quality_rules.fit_weights(trusted, docs))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers as `kind:start:end`, with counts and a digest of those that are undisguised."""
+    found = pii.find_personal_data(_texts(spark, folder)).selectExpr(
+        "doc_id", "spans", "filter(spans, span -> NOT span.disguised) AS plain"
+    )
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii.KINDS),
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram and a unigram model of all but a held-out fifth."""
+    docs = _texts(spark, folder)
+    model = lm_scoring.train_language_model(docs.where(~is_held_out(5)))
+    scored = lm_scoring.unigram_baseline(docs, model).join(lm_scoring.score_documents(docs, model), "doc_id")
+    return scored.select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where documents link that share 90% of their three-word shingles."""
     return jaccard_join.similarity_groups(_texts(spark, folder), shingle_words=3, threshold=0.9)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC, read the archives back, and describe each page's record and full payload."""
+    archives = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = warc.read_archives(spark, archives).withColumns(measures)
+    records = save(records.select("page_id", "record_type", "record_id", "refers_to", *measures), "records")
+    resolved = warc.resolve_revisits(records, tuple(measures))
+    return resolved.select("page_id", *measures, "record_type", F.col("original_id").alias("refers_to"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
