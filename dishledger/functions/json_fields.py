@@ -6,6 +6,7 @@ variant and returns SQL for its value, or for null if it is unreadable.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 Reader = Callable[[str], str]
 
@@ -76,11 +77,16 @@ def document_time(variant: str) -> str:
     return f"IF({_is_wrapper(variant, '$date')}, {instant}, {time(variant)})"
 
 
-def list_of(members: Mapping[str, tuple[str, Reader]]) -> Reader:
+@dataclass(frozen=True, eq=False)
+class ListOf:
     """A reader for a list of objects. `members` maps each field of the resulting structs to its JSON key and reader."""
-    item_type = object_type(key for key, _ in members.values())
-    fields = ", ".join(f"{read(f'item.{key}')} AS {name}" for name, (key, read) in members.items())
-    return lambda variant: f"transform(try_cast({variant} AS array<{item_type}>), item -> struct({fields}))"
+
+    members: Mapping[str, tuple[str, Reader]]
+
+    def __call__(self, variant: str) -> str:
+        item_type = object_type(key for key, _ in self.members.values())
+        fields = ", ".join(f"{read(f'item.{key}')} AS {name}" for name, (key, read) in self.members.items())
+        return f"transform(try_cast({variant} AS array<{item_type}>), item -> struct({fields}))"
 
 
 def json_type(variant: str) -> str:

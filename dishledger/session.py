@@ -7,13 +7,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 REQUIRED_SETTINGS = {
     # A key may repeat within a payload; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    _REPEATED_KEYS: "true",
     # Joins on users, restaurants, couriers and products rely on Spark splitting their hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load writes accepted and rejected rows to two folders, which needs no sort if both can be open at once.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A task writes rejected rows and those of a few periods to separate folders, which needs no sort if all are open.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 
@@ -24,6 +29,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def require_prepared(spark: SparkSession) -> None:
+    """Refuse a session that would silently read payloads with a repeated key as broken."""
+    if spark.conf.get(_REPEATED_KEYS) != "true":
+        raise RuntimeError("Pass the session through dishledger.session.prepare before decoding payloads")
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Without `master`, spark-submit decides where it runs."""
     defaults = {
@@ -34,6 +45,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One load generates several hundred classes, and the next load needs the same ones.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Parsing JSON costs far more than opening a file, so even small tables are split over the cores.
+        "spark.sql.files.openCostInBytes": "256k",
+        # Streams keep a row per account for ever, which must not have to fit the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }
     builder = SparkSession.builder.appName("dishledger").config(map=defaults | (settings or {}))
     if master:

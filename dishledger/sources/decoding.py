@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from dishledger.functions import json_fields
+from dishledger.functions import json_fields, json_shapes
 from dishledger.operators.verdicts import first_that_applies
-from dishledger.session import prepare
+from dishledger.session import require_prepared
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,13 @@ class Field:
     def top_level_key(self) -> str:
         return self.path.partition(".")[0]
 
-    def value(self, members: str) -> str:
-        """SQL for the column, given the payload's top-level members."""
+    def value(self, members: str, regular: str | None) -> str:
+        """SQL for the column, given the payload's top-level members and, if it may have one, its typed struct."""
         variant, inner_path = f"{members}.{self.top_level_key}", self.path.partition(".")[2]
         value = self.read(f"variant_get({variant}, '$.{inner_path}')" if inner_path else variant)
+        if regular:
+            typed = json_shapes.shape_of(self.read).finish(f"{regular}.{self.path}")
+            value = f"IF({regular} IS NULL, {value}, {typed})"
         return f"IF({self.only_if}, {value}, NULL)" if self.only_if else value
 
     @property
@@ -55,6 +58,12 @@ class Payload:
     def columns(self) -> list[str]:
         return [each.column for each in self.fields]
 
+    @property
+    def regular_shape(self) -> json_shapes.Shape | None:
+        """The shape that spares most payloads the strict readers. Only with a list does that repay checking it."""
+        has_list = any(isinstance(each.read, json_fields.ListOf) for each in self.fields)
+        return json_shapes.object_shape({each.path: each.read for each in self.fields}) if has_list else None
+
     def only(self, *columns: str) -> "Payload":
         """The same payload with just these fields and no rules, for jobs that need no more."""
         return Payload([each for each in self.fields if each.column in columns])
@@ -66,16 +75,19 @@ def decode(rows: DataFrame, payload: Payload, text: str = "body") -> DataFrame:
     `well_formed` says that every field is readable. `defect` is null for a valid payload, and
     otherwise names the first fault: `not_object`, `unreadable_field:<path>` or a broken rule.
     """
-    prepare(rows.sparkSession)
+    require_prepared(rows.sparkSession)
+    shape = payload.regular_shape
     declared = json_fields.object_type(dict.fromkeys(each.top_level_key for each in payload.fields))
-    faults = {"not_object": "_members IS NULL"}
+    values = [f"{each.value('_members', shape and '_regular')} AS {each.column}" for each in payload.fields]
+    faults = {"not_object": "_members IS NULL AND _regular IS NULL"}
     faults |= {f"unreadable_field:{each.path}": each.unreadable for each in payload.fields}
     defect = f"coalesce(_fault, {first_that_applies(payload.violations)})" if payload.violations else "_fault"
     added = ", ".join([*payload.columns, "_fault IS NULL AS well_formed", f"{defect} AS defect"])
     return (
-        rows.selectExpr("*", f"{json_fields.parse_framed(text)} AS _framed")
+        rows.selectExpr("*", f"{json_shapes.parse_if_regular(text, shape) if shape else 'NULL'} AS _regular")
+        .selectExpr("*", f"IF(_regular IS NULL, {json_fields.parse_framed(text)}, NULL) AS _framed")
         .selectExpr("*", f"{json_fields.framed_object(text, '_framed', declared)} AS _members")
-        .selectExpr("*", *(f"{each.value('_members')} AS {each.column}" for each in payload.fields))
+        .selectExpr("*", *values)
         .selectExpr("*", f"{first_that_applies(faults)} AS _fault")
         # Filters are not pushed below a generator. Below a plain projection, each would parse the text again.
         .selectExpr(*rows.columns, f"inline_outer(array(struct({added})))")

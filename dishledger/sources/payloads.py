@@ -35,7 +35,7 @@ RESTAURANT = Payload(
         Field("restaurant_name", "name", read.text),
         Field("update_ts", "update_ts", read.document_time),
         # Menu items are judged one by one and never spoil their restaurant.
-        Field("menu", "menu", read.list_of(_MENU_ITEM), unreadable_if="false"),
+        Field("menu", "menu", read.ListOf(_MENU_ITEM), unreadable_if="false"),
     ]
 )
 RESTAURANT_WITHOUT_MENU = RESTAURANT.only("restaurant_id", "restaurant_name", "update_ts")
@@ -105,7 +105,7 @@ _EVENTS = {
         [
             Field("order_key", "order_id", read.text),
             Field("order_date", "order_date", read.time),
-            Field("lines", "product_payments", read.list_of(_PAYMENT_LINE), unreadable_if=_UNREADABLE_LINES),
+            Field("lines", "product_payments", read.ListOf(_PAYMENT_LINE), unreadable_if=_UNREADABLE_LINES),
         ],
         violations={"negative": f"{NEGATIVE_LINES} > 0"},
     ),

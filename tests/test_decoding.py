@@ -1,6 +1,7 @@
 """Strict reading of payloads. The broken texts are made up for the tests."""
 
 import json
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import Field, Payload, decode
 from tests.brute_force import sources as plain
 from tests.brute_force.loads import unwrapped
-from tests.builders import at
+from tests.builders import at, line
 from tests.comparison import frame, rows_of
 
 FIELD_CASES = {
@@ -82,6 +83,32 @@ def test_last_of_a_repeated_key_counts_and_keys_are_case_sensitive(spark):
     ]
 
 
+def test_the_shortcut_for_regular_payments_changes_no_result(spark, monkeypatch):
+    chance = random.Random(3)
+    lines = [line("p\u00e9\"", 2, 10.5), line("😀", 1, 99999999999999, -0.00001) | {"note": None}]
+    header = {"user_id": -7, "order_id": "o1", "order_date": "2024-02-29 10:00:00"}
+    payment = json.dumps(header | {"product_payments": lines})
+    snippets = [*'{}[],:"\\.-e0159 \n', "", "", '"price": "1",', '"price": 1,', '"\\u0070rice": true,', "00000"]
+    bodies = [payment, payment.replace(json.dumps(lines), json.dumps(lines * 3_000))]
+    for place in range(len(payment) + 1):
+        bodies += [payment[:place] + snippet + payment[place + chance.randrange(2) :] for snippet in snippets]
+    events = [(number, at("2024-01-01"), payloads.PAYMENT_EVENT, body) for number, body in enumerate(bodies)]
+    outbox = frame(spark, events, "id int, event_ts timestamp_ntz, event_type string, event_value string")
+
+    def read() -> list[tuple]:
+        return rows_of(payloads.decode_events(outbox, payloads.PAYMENT_EVENT).drop("event_value"))
+
+    with_shortcut = read()
+    monkeypatch.setattr(Payload, "regular_shape", None)
+    assert with_shortcut == read()
+
+
+def test_decoding_leaves_the_session_alone(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    with pytest.raises(RuntimeError, match="prepare"):
+        decoded(spark, ["{}"], payloads.COURIER)
+
+
 def test_only_real_dates_are_unwrapped(spark):
     years = (2023, 2024, 2100, 2400)
     days = [f"{year}-{month:02}-{day:02}" for year in years for month in range(14) for day in range(33)]
