@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.lookups import lookup_table, splittable
+from dishledger.operators.lookups import lookup_table
 
 
 class AdditiveModel(NamedTuple):
@@ -42,7 +42,7 @@ def fit_log_odds(training: DataFrame, label: str, shrinkage: Mapping[str, int])
     effects = {}
     for feature, extra in shrinkage.items():
         odds = f"(count_if({label}) + {extra * rate!r}D) / (count_if(NOT {label}) + {extra * (1 - rate)!r}D)"
-        effects[feature] = splittable(training.groupBy(feature).agg(F.expr(f"ln({odds}) - {baseline!r}D")))
+        effects[feature] = lookup_table(training.groupBy(feature).agg(F.expr(f"ln({odds}) - {baseline!r}D")))
     return AdditiveModel(baseline, effects)
 
 

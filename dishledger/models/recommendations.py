@@ -28,13 +28,20 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     purchases = materialize(purchases)
     owned = materialize(purchases.groupBy("account_id", "product_id").agg(F.count("*").alias("times")))
     members = materialize(_family_members(purchases, owned))
-    offers = _wanted_ranks(owned, members, count).join(_ranked(members), ["family", "rank"])
+    offers = _offers(materialize(_wanted_ranks(owned, members, count)), materialize(_ranked(members)))
     scored = offers.groupBy("account_id", "product_id").agg(F.expr("max(affinity * popularity) AS score"))
     candidates = without_keys(scored, owned, ["account_id", "product_id"])
     best = top_per_group(candidates, ["account_id"], [F.desc("score"), "product_id"], count)
     return best.selectExpr("account_id AS user_id", "position", "product_id", "score")
 
 
+def _offers(wanted: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The product at each wanted rank. All accounts want the top of all products, so that short list is broadcast."""
+    is_top = F.expr(f"family = '{_ALL_PRODUCTS}' AND rank <= {_RANKS_PER_BLOCK}")
+    top = wanted.where(is_top).join(F.broadcast(ranked.where(is_top)), ["family", "rank"])
+    return top.unionByName(wanted.where(~is_top).join(ranked, ["family", "rank"]))
+
+
 def _family_members(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     """An order's anchor is its most popular product, and a product's family is its most frequent anchor."""
     buyers = lookup_table(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))

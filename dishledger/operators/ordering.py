@@ -72,8 +72,9 @@ def running(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -> Data
         frame = f"{in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND {measure.frame_end}"
         own = f"{measure.over_frame.format(measure.value)} OVER ({frame})"
         columns.append(f"{measure.combine.format(earlier=f'_earlier_{name}', own=own)} AS {name}")
-    # A slice boundary cuts at most one key, so there are fewer carried rows than slices.
-    carried = F.broadcast(_carried_into_slices(sliced, keys, measures))
+    # A slice boundary cuts at most one key, so there are fewer carried rows than slices. Saving them
+    # leaves a single scan of the slices in the plan, however many calls are nested.
+    carried = F.broadcast(materialize(_carried_into_slices(sliced, keys, measures)))
     return sliced.join(carried, group, "left").selectExpr(*sliced.columns, *columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import as_of_join, splittable
+from dishledger.operators.lookups import as_of_join, lookup_table, splittable
 from dishledger.operators.ordering import previous, running, sort_in_slices, total
 from dishledger.operators.verdicts import first_that_applies
 from dishledger.sources.payloads import BALANCE_EVENT, PAYMENT_EVENT, RANK_EVENT, sum_over_lines
@@ -50,10 +50,13 @@ def account_states(
         .join(splittable(users.selectExpr("user_id AS order_user_id", "user_name")), "order_user_id", "left")
         .withColumn("spent", F.expr("coalesce(spent, 0)"))
     )
-    thresholds = ranks.groupBy(F.expr("min_payment_threshold AS spent")).agg(F.min("id").alias("earned_rank_id"))
-    ranked = as_of_join(states, thresholds, [], ["spent"]).join(splittable(percents), "rank_id", "left")
-    return ranked.select(
-        "account_id", "order_user_id", "user_name", "rank_id", "bonus_percent", "balance", "spent", "earned_rank_id"
+    # The programme has a handful of ranks however many accounts there are, so they travel as one sorted list.
+    steps = ranks.groupBy(F.expr("min_payment_threshold AS threshold")).agg(F.min("id").alias("id"))
+    ladder = steps.select(F.sort_array(F.collect_list(F.struct("threshold", "id")), asc=False)).scalar()
+    ranked = states.join(lookup_table(percents), "rank_id", "left").withColumn("ladder", ladder)
+    earned = "get(filter(ladder, step -> step.threshold <= spent), 0).id AS earned_rank_id"
+    return ranked.selectExpr(
+        "account_id", "order_user_id", "user_name", "rank_id", "bonus_percent", "balance", "spent", earned
     )
 
 
@@ -88,7 +91,7 @@ def grant_audit(events: DataFrame, ranks: DataFrame) -> DataFrame:
     )
     rank_events = summed.where("NOT is_payment").select("account_id", *EVENT_ORDER, "rank_id")
     payments = as_of_join(summed.where("is_payment").drop("rank_id"), rank_events, _ACCOUNT, EVENT_ORDER)
-    rated = payments.join(splittable(ranks.selectExpr("id AS rank_id", "bonus_percent")), "rank_id", "left")
+    rated = payments.join(lookup_table(ranks.selectExpr("id AS rank_id", "bonus_percent")), "rank_id", "left")
     finding = first_that_applies(
         {
             "no_rank": "expected IS NULL",
