@@ -1,6 +1,7 @@
 """Load, maintain and query a settlement warehouse."""
 
 import argparse
+import inspect
 import logging
 import tomllib
 from collections.abc import Sequence
@@ -9,16 +10,19 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from dishledger.plans.staging import LOOKBACK_DAYS
 from dishledger.queries.catalog import QUERIES
 from dishledger.session import build_session
 from dishledger.sources.documents import ConnectorStore, JsonExport
-from dishledger.sources.extract import extract_sources
-from dishledger.sources.paged import HttpService
+from dishledger.sources.extract import Scope, extract_sources
+from dishledger.sources.landing import FILES_PER_BATCH
+from dishledger.sources.paged import DELIVERY_DAYS, HttpService
 from dishledger.sources.relational import JdbcDatabase
 from dishledger.streaming.follow import STREAMS, follow
 from dishledger.warehouse import upkeep, views
 from dishledger.warehouse.load import JOBS, load_warehouse, replay_staging
 from dishledger.warehouse.store import Warehouse
+from dishledger.warehouse.table import Grain
 
 _PREVIEW_ROWS = 30
 
@@ -47,11 +51,15 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
         loyalty=JdbcDatabase(**settings["loyalty"]),
         documents=store(**settings["documents"]),
         courier_service=HttpService(**settings["courier_service"]),
+        scope=Scope(options.document_days, options.delivery_days),
     )
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.landing)
+    query, stored = QUERIES[options.name], {"warehouse_dir": options.warehouse} if options.warehouse else {}
+    if not stored.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} reads the landing tables; pass --landing")
+    result = query(spark, options.landing, **stored)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -59,13 +67,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    follow(options.name, options.landing, Warehouse(spark, options.warehouse), options.every)
+    warehouse = Warehouse(spark, options.warehouse, options.grain)
+    follow(options.name, options.landing, warehouse, options.every, options.max_files)
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, verify_keys=True)
+    warehouse = Warehouse(spark, options.warehouse, options.grain)
     if options.command == "load":
-        load_warehouse(spark, options.landing, options.warehouse, options.jobs)
+        load_warehouse(spark, options.landing, options.warehouse, options.jobs, options.document_days, options.grain)
     elif not warehouse.snapshot().manifest:
         raise SystemExit(f"There is no warehouse at {options.warehouse}")
     elif options.command == "replay":
@@ -79,10 +88,18 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     views.load_summary(warehouse.snapshot()).orderBy("job").show(_PREVIEW_ROWS, truncate=60)
 
 
+def _days(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
-    landing, warehouse, jobs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    landing, warehouse, jobs, lookback = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     landing.add_argument("--landing", required=True, help="folder of the landing tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    daily = {"action": "store_const", "const": Grain.DAY, "default": Grain.MONTH, "dest": "grain"}
+    warehouse.add_argument("--daily-folders", **daily, help="write a folder per day rather than per month")
+    days = {"type": _days, "metavar": "DAYS|all"}
+    lookback.add_argument("--document-days", **days, default=LOOKBACK_DAYS, help="how old a document's change may be")
     jobs.add_argument(
         "--jobs", nargs="+", choices=JOBS, default=list(JOBS), metavar="JOB", help="run only these and what they need"
     )
@@ -90,19 +107,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dishledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
-    extract = commands.add_parser("extract", parents=[landing], help="poll the source systems once")
+    extract = commands.add_parser("extract", parents=[landing, lookback], help="poll the source systems once")
     extract.add_argument("--sources", required=True, type=Path, help="TOML file that says where they are")
     extract.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the poll; by default, now")
-    commands.add_parser("load", parents=[landing, warehouse, jobs], help="create a warehouse or bring it up to date")
+    extract.add_argument("--delivery-days", **days, default=DELIVERY_DAYS, help="how old a delivery may be")
+    commands.add_parser("load", parents=[landing, warehouse, jobs, lookback], help="create or update a warehouse")
     stream = commands.add_parser("stream", parents=[landing, warehouse], help="resume a streaming job")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    stream.add_argument("--max-files", type=int, default=FILES_PER_BATCH, help="landed files per micro-batch")
     commands.add_parser("replay", parents=[warehouse, jobs], help="reset the cursors and load all of staging again")
-    commands.add_parser("compact", parents=[warehouse], help="rewrite the tables that have grown to many folders")
+    commands.add_parser("compact", parents=[warehouse], help="join up the small folders that loads have left")
     commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
     commands.add_parser("status", parents=[warehouse], help="show row counts and control totals")
     commands.add_parser("list", help="list the ready-made queries")
-    query = commands.add_parser("query", parents=[landing], help="run a ready-made query")
+    query = commands.add_parser("query", help="run a ready-made query")
+    origin = query.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landing", help="folder of the landing tables")
+    origin.add_argument("--warehouse", help="folder of a stored warehouse, for the audits that can read one")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the whole result as Parquet; without it, a preview is shown")
     return parser

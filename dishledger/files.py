@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._locate(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
@@ -75,7 +79,7 @@ class Folder:
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder within the shared folder that `spark.checkpoint.dir` names.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     with _CHECKPOINT_SETUP:
@@ -83,7 +87,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             shared = spark.conf.get("spark.checkpoint.dir", None)
             if not shared and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="dishledger-"))
+            context.setCheckpointDir(shared or Folder(spark, tempfile.gettempdir()).make_temporary("dishledger"))
         return context.getCheckpointDir()
 
 

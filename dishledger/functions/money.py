@@ -23,17 +23,17 @@ PAY_TIERS = (
 
 
 def round_exact(amount: str) -> str:
-    """Round a decimal to cents, ties away from zero."""
-    return f"CAST({amount} AS decimal(14,2))"
+    """Round a decimal to cents, ties away from zero. An amount of over 12 digits gives null."""
+    return f"try_cast({amount} AS decimal(14,2))"
 
 
 def round_float(amount: str, sql_type: str = "decimal(14,2)") -> str:
-    """Round a double to two places by its exact binary value, ties to even.
+    """Round a double to two places by its exact binary value, ties to even, or give null if it is too large.
 
     `round` and `bround` work on the double's shortest decimal spelling instead, so they see a tie
     in 2.675, which is stored as 2.67499999...
     """
-    return f"CAST(format_number({amount}, '0.00') AS {sql_type})"
+    return f"try_cast(format_number({amount}, '0.00') AS {sql_type})"
 
 
 def pay_tier(rating: str, term: str) -> str:

@@ -4,7 +4,7 @@ Spark's own `date_format`, `date_trunc` and `unix_seconds` pass through the sess
 shift times that fall into a daylight-saving gap. These expressions give the same result in any zone.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 # The end of a validity period that is still open.
 END_OF_TIME = "TIMESTAMP_NTZ '2099-12-31 00:00:00'"
@@ -53,3 +53,7 @@ def week_of(time: str) -> str:
 def month_of(time: str) -> str:
     """The first day of the time's month."""
     return f"trunc({day_of(time)}, 'month')"
+
+
+def in_month(time: str, month: date) -> str:
+    return f"{month_of(time)} = DATE '{month.replace(day=1)}'"

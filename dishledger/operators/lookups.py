@@ -27,12 +27,48 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     to find out. Rows that are too large are joined by shuffle, with their hot keys split.
     """
     saved, size = materialize_measuring(rows, f"coalesce(sum({row_bytes(rows)}), 0)")
-    return F.broadcast(saved) if fits_broadcast(rows.sparkSession, size) else saved
+    return _broadcast_if_small(saved, size)
 
 
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of a batch as a `lookup_table`, for picking its rows out of a much larger table."""
-    return lookup_table(rows.select(*keys).distinct())
+class Span(NamedTuple):
+    """The lowest and the highest value of a column, as text. Both are None if it has no value."""
+
+    lowest: str | None
+    highest: str | None
+
+    @staticmethod
+    def sql(value: str) -> str:
+        return f"struct(CAST(min({value}) AS string) AS lowest, CAST(max({value}) AS string) AS highest)"
+
+    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows within the span. Ids grow with time, so the Parquet scan can skip nearly all older files."""
+        return rows.where(F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in self)))
+
+
+class KeySet(NamedTuple):
+    """The distinct keys of a batch, the span of their first column, and the days that they are stored under."""
+
+    rows: DataFrame
+    span: Span
+    days: list[str] | None
+
+    def pick(self, others: DataFrame) -> DataFrame:
+        """The rows of a much larger table that match a key in all the columns that both have."""
+        shared = [name for name in self.rows.columns if name in others.columns]
+        return self.span.narrow(others, self.rows.columns[0]).join(self.rows, shared, "left_semi")
+
+
+def key_set(rows: DataFrame, keys: Sequence[str], day: str | None = None) -> KeySet:
+    """Materialize and measure the distinct `keys`, one of which may be their `day`. They are broadcast if small."""
+    distinct = rows.select(*keys).distinct()
+    days = f"array_join(collect_set(CAST({day or 'NULL'} AS string)), ' ')"
+    measures = f"struct(coalesce(sum({row_bytes(distinct)}), 0), {Span.sql(keys[0])}, {days})"
+    saved, (size, span, days) = materialize_measuring(distinct, measures)
+    return KeySet(_broadcast_if_small(saved, size), Span(*span), days.split() if day else None)
+
+
+def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
 
 
 class Queue(NamedTuple):

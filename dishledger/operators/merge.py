@@ -58,7 +58,30 @@ def updated_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return stored.drop(*changed_columns).join(changes, list(keys))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
-    """The whole table after a batch with one row per key, in one shuffle. Stored keys keep their `fixed` columns."""
-    versions = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-    return collapse(versions, keys, ["_is_new"], first=fixed).select(*stored.columns)
+def compare(stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The stored rows whose key the batch holds, with `differs`: whether it has other values in `compared`."""
+    offered = batch.selectExpr(*keys, f"{_values(compared)} AS _new")
+    return stored.join(offered, list(keys)).selectExpr(*stored.columns, f"NOT {_values(compared)} <=> _new AS differs")
+
+
+def changes(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str], fixed: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a batch that are new or differ in `compared`. A stored key keeps its `fixed` columns.
+
+    Together with `not_replaced` they are the table after an upsert.
+    """
+    held = compare(stored, batch, keys, compared).selectExpr(*keys, "differs", f"{_values(fixed)} AS _old")
+    columns = [f"IF(differs, _old.{name}, {name}) AS {name}" if name in fixed else name for name in batch.columns]
+    return batch.join(held, list(keys), "left").where("differs IS NOT FALSE").selectExpr(*columns)
+
+
+def not_replaced(stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The stored rows that a batch does not hold, or holds with the same values in `compared`."""
+    offered = batch.selectExpr(*keys, f"{_values(compared)} AS _new")
+    paired = stored.join(offered, list(keys), "left")
+    return paired.where(f"_new IS NULL OR {_values(compared)} <=> _new").select(stored.columns)
+
+
+def _values(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns) or 'true'})"

@@ -11,12 +11,18 @@ from dishledger.functions import times
 from dishledger.operators.lookups import Queue, cut_at_first_miss
 from dishledger.operators.verdicts import collapse_accepted, first_that_applies, judge
 from dishledger.plans import current
+from dishledger.sources.decoding import Payload, decode
 
 ORDER_TIME = times.from_seconds("timestamp_sk")
 
 _VALIDITY = ["update_ts AS active_from", f"{times.END_OF_TIME} AS active_to"]
 
 
+def decode_staged(envelopes: DataFrame, payload: Payload) -> DataFrame:
+    """Read staged documents. Loads and audits both start here, from the text whose wrappers staging has removed."""
+    return decode(envelopes.select("first_seq", "object_value"), payload, "object_value")
+
+
 def users(staged: DataFrame) -> DataFrame:
     return _judge_staged(staged, ["first_seq AS user_sk", "user_id", "user_name", "user_login"])
 
@@ -90,6 +96,7 @@ def orders(queue: Queue) -> DataFrame:
         "first_seq AS order_sk",
         f"{times.to_seconds('order_ts')} AS timestamp_sk",
         "CAST(NULL AS bigint) AS courier_sk",
+        f"{times.day_of('order_ts')} AS filed_on",
         "* EXCEPT (first_seq, order_ts, miss)",
     )
 

@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+from dishledger.files import materialize
+from dishledger.operators.lookups import lookup_table
 from dishledger.operators.merge import last_per_key
 from dishledger.operators.verdicts import accepted, collapse_accepted, first_that_applies, judge
 from dishledger.sources import payloads
 
 SALE_KEY = ("order_sk", "product_sk")
 
-# A payment without lines is accepted, and moves the cursor, but is not a sale.
-IS_SALE = "product_sk IS NOT NULL"
-
 # What a delivery keeps from the first poll that accepted it.
-DELIVERY_FIXED_COLUMNS = ("order_sk", "courier_sk", "load_ts")
+DELIVERY_FIXED_COLUMNS = ("order_sk", "filed_on", "courier_sk", "load_ts")
 
+_ORDER_COLUMNS = ("order_key", "order_sk", "filed_on")
 _SALE_MEASURES = ("quantity AS count", "price", "product_cost AS total_sum", "bonus_payment", "bonus_grant")
 _PAYMENT_REJECTIONS = {
     "malformed": "NOT well_formed",
     "unknown_order": "order_sk IS NULL",
-    "unknown_product": "bool_or(line_no IS NOT NULL AND product_sk IS NULL) OVER (PARTITION BY event_id)",
+    "unknown_product": "has_unknown_product",
     "negative": "defect = 'negative'",
 }
 _DELIVERY_REJECTIONS = {
@@ -38,16 +38,20 @@ def decode_payments(staged_events: DataFrame) -> DataFrame:
 def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """One row per payment line, or per payment that has none, with the payment's `rejection` or null.
 
-    One unknown product rejects all lines of its payment. The window that finds it spans the lines
-    of a single payload, so it is bounded by the size of one row.
+    One unknown product rejects all lines of its payment. Such payments are few, so their ids are gathered
+    and sent to the lines, rather than all lines being brought together by payment.
     """
-    lines = (
-        payments.join(dim_orders.select("order_key", "order_sk"), "order_key", "left")
+    lines = materialize(
+        payments.join(dim_orders.select(*_ORDER_COLUMNS), "order_key", "left")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("* EXCEPT (line)", "line.*")
         .join(dim_products.select("product_id", "product_sk"), "product_id", "left")
+        .drop("product_id", "product_name")
     )
-    return lines.selectExpr("*", f"{first_that_applies(_PAYMENT_REJECTIONS)} AS rejection")
+    unknown = lines.where("order_sk IS NOT NULL AND line_no IS NOT NULL AND product_sk IS NULL")
+    spoiled = lookup_table(unknown.selectExpr("event_id", "true AS has_unknown_product").distinct())
+    rejection = f"{first_that_applies(_PAYMENT_REJECTIONS)} AS rejection"
+    return lines.join(spoiled, "event_id", "left").selectExpr(*lines.columns, rejection)
 
 
 def sales(resolved_payments: DataFrame) -> DataFrame:
@@ -56,8 +60,8 @@ def sales(resolved_payments: DataFrame) -> DataFrame:
     A later line replaces an earlier one and is never added to it. Costs are taken as sent.
     """
     judged = judge(
-        resolved_payments.where("rejection IS NULL OR coalesce(line_no, 0) = 0"),
-        [*SALE_KEY, *_SALE_MEASURES, "line_no"],
+        resolved_payments.where("IF(rejection IS NULL, line_no IS NOT NULL, coalesce(line_no, 0) = 0)"),
+        [*SALE_KEY, *_SALE_MEASURES, "filed_on", "line_no"],
         record_id="event_id",
         reason="rejection",
         payload="to_json(struct(event_id, order_key, defect))",
@@ -67,12 +71,12 @@ def sales(resolved_payments: DataFrame) -> DataFrame:
 
 def resolve_deliveries(staged_polls: DataFrame, dim_orders: DataFrame, dim_couriers: DataFrame) -> DataFrame:
     """A judged batch with one row per poll and delivery."""
-    resolved = staged_polls.join(dim_orders.select("order_key", "order_sk"), "order_key", "left").join(
+    resolved = staged_polls.join(dim_orders.select(*_ORDER_COLUMNS), "order_key", "left").join(
         dim_couriers.select("courier_id", "courier_sk"), "courier_id", "left"
     )
     return judge(
         resolved,
-        [*payloads.DELIVERY.columns, "order_sk", "courier_sk", "load_ts", "first_seq"],
+        [*payloads.DELIVERY.columns, "order_sk", "filed_on", "courier_sk", "load_ts", "first_seq"],
         record_id="first_seq",
         reason=first_that_applies(_DELIVERY_REJECTIONS),
         payload=f"to_json(struct({', '.join(payloads.DELIVERY.columns)}))",

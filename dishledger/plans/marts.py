@@ -2,12 +2,16 @@
 
 Both facts are summed per order before any join, so every join is one to one and no busy restaurant,
 courier or order can skew it. An order's day and month follow from its time key, without a lookup.
+
+Both marts are judged batches: a day or month with an amount too large for its column is set aside.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions import money, times
+from dishledger.operators.constraints import any_null
+from dishledger.operators.verdicts import judge
 from dishledger.plans.current import IS_CLOSED
 from dishledger.plans.dimensions import ORDER_TIME
 
@@ -22,6 +26,7 @@ def settled_orders(dim_orders: DataFrame) -> DataFrame:
         "order_key",
         "restaurant_sk",
         "courier_sk",
+        "filed_on",
         f"{times.day_of(ORDER_TIME)} AS settlement_date",
         f"year({ORDER_TIME}) AS settlement_year",
         f"month({ORDER_TIME}) AS settlement_month",
@@ -38,7 +43,7 @@ def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants:
     days = orders.join(sales.groupBy("order_sk").agg(*sums), "order_sk").groupBy(*RESTAURANT_DAY).agg(*sums)
     fee = f"total_sum * {money.PROCESSING_FEE_RATE}"
     names = dim_restaurants.select("restaurant_sk", "restaurant_id", "restaurant_name")
-    return days.join(names, "restaurant_sk").selectExpr(
+    priced = days.join(names, "restaurant_sk").selectExpr(
         "restaurant_sk",
         "restaurant_id",
         "restaurant_name",
@@ -50,6 +55,7 @@ def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants:
         f"{money.round_exact(fee)} AS order_processing_fee",
         f"{money.round_exact(f'total_sum - {fee} - bonus_payment')} AS restaurant_reward_sum",
     )
+    return _judge_amounts(priced, "restaurant_sk")
 
 
 def delivered_orders(orders: DataFrame, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def courier_ledger(delivered: DataFrame, dim_couriers: DataFrame) -> DataFrame:
     fee = f"double(paired_total) * {money.PROCESSING_FEE_RATE}D"
     order_pay = money.courier_order_pay("paired_total", "orders_count", "paired_rating")
     months = courier_months(delivered).join(dim_couriers, "courier_sk")
-    return months.selectExpr(
+    priced = months.selectExpr(
         "courier_sk",
         "courier_id",
         "courier_name",
@@ -110,3 +116,10 @@ def courier_ledger(delivered: DataFrame, dim_couriers: DataFrame) -> DataFrame:
         f"{money.round_exact('paired_tips')} AS courier_tips_sum",
         f"{monthly_reward('paired')} AS courier_reward_sum",
     )
+    return _judge_amounts(priced, "courier_sk")
+
+
+def _judge_amounts(priced: DataFrame, payee: str) -> DataFrame:
+    overflows = any_null([name for name, sql_type in priced.dtypes if sql_type.startswith("decimal")])
+    reason = f"IF({overflows}, 'amount_too_large', NULL)"
+    return judge(priced, ["*"], record_id=payee, reason=reason, payload="to_json(struct(*))")

@@ -1,37 +1,40 @@
 """The warehouse as one load from empty would leave it, computed without storing its tables.
 
 Audits and restatements use this to get fresh figures from the landing tables. It runs the same
-plans as the load jobs, but parses each payload once and never shuffles raw text.
+plans as the load jobs, from staging on.
 """
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from dishledger.files import materialize
+from dishledger.functions import times
 from dishledger.operators.lookups import Queue, lookup_table, splittable
-from dishledger.operators.merge import updated_rows
+from dishledger.operators.merge import updated_rows, with_keys
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, facts, marts, staging
 from dishledger.sources import landing as source
 from dishledger.sources import payloads
-from dishledger.sources.decoding import valid
+from dishledger.sources.decoding import Payload, valid
 
 
 class Rebuild:
     """Lazily builds each dimension, fact and mart from the landing tables, at most once.
 
     A caller that needs both marts should pass `save_sales`, so that the sales fact is not computed for each.
+    With a `month`, the orders and all that follows from them are only those of that month.
     """
 
-    def __init__(self, landing: source.Landing, save_sales: bool = False):
+    def __init__(self, landing: source.Landing, save_sales: bool = False, month: date | None = None):
         self._landing = landing
         self._save_sales = save_sales
+        self._month = month
 
     @cached_property
     def users(self) -> DataFrame:
-        staged = staging.decoded_documents(self._landing.read(source.USER_DOCS), payloads.USER)
-        return accepted(dimensions.users(staged))
+        return accepted(dimensions.users(self._staged(source.USER_DOCS, payloads.USER)))
 
     @cached_property
     def restaurants(self) -> DataFrame:
@@ -50,22 +53,25 @@ class Rebuild:
 
     @cached_property
     def order_queue(self) -> Queue:
-        staged = staging.decoded_documents(self._landing.read(source.ORDER_DOCS), payloads.ORDER)
+        staged = self._staged(source.ORDER_DOCS, payloads.ORDER)
         return dimensions.order_queue(staged, self.restaurants, splittable(self.users))
 
     @cached_property
     def orders(self) -> DataFrame:
         """The order dimension before deliveries have set its couriers."""
-        return accepted(dimensions.orders(self.order_queue))
+        orders = accepted(dimensions.orders(self.order_queue))
+        return orders.where(times.in_month("filed_on", self._month)) if self._month else orders
 
     @cached_property
     def resolved_payments(self) -> DataFrame:
-        events = accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX)))
-        return facts.resolve_payments(facts.decode_payments(events), self.orders, splittable(self.products))
+        payments = facts.decode_payments(accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX))))
+        if self._month:
+            payments = with_keys(payments, lookup_table(self.orders.select("order_key")), ["order_key"])
+        return facts.resolve_payments(payments, self.orders, splittable(self.products))
 
     @cached_property
     def sales(self) -> DataFrame:
-        sales = accepted(facts.sales(self.resolved_payments)).where(facts.IS_SALE)
+        sales = accepted(facts.sales(self.resolved_payments))
         return materialize(sales) if self._save_sales else sales
 
     @cached_property
@@ -81,12 +87,17 @@ class Rebuild:
 
     @cached_property
     def restaurant_settlement(self) -> DataFrame:
-        return marts.restaurant_settlement(marts.settled_orders(self.orders), self.sales, self.restaurants)
+        return accepted(marts.restaurant_settlement(marts.settled_orders(self.orders), self.sales, self.restaurants))
 
     @cached_property
     def courier_ledger(self) -> DataFrame:
-        return marts.courier_ledger(self.delivered_orders, self.couriers)
+        return accepted(marts.courier_ledger(self.delivered_orders, self.couriers))
 
     @cached_property
     def _staged_restaurants(self) -> DataFrame:
-        return materialize(staging.decoded_documents(self._landing.read(source.RESTAURANT_DOCS), payloads.RESTAURANT))
+        return materialize(self._staged(source.RESTAURANT_DOCS, payloads.RESTAURANT))
+
+    def _staged(self, collection: source.Source, payload: Payload) -> DataFrame:
+        """No quarantine is written here, so the documents' text is not carried beyond decoding."""
+        decoded = dimensions.decode_staged(accepted(staging.documents(self._landing.read(collection))), payload)
+        return decoded.selectExpr("* EXCEPT (object_value)", "CAST(NULL AS string) AS object_value")

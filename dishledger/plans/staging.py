@@ -17,7 +17,7 @@ from dishledger.plans import current
 from dishledger.sources.decoding import Payload, decode
 from dishledger.sources.payloads import ANY_DOCUMENT
 
-# A document is staged only if it changed less than this many days before it was read.
+# By default, a document is taken only if it changed less than this many days before it was read.
 LOOKBACK_DAYS = 8
 
 # Where the outbox cursor starts, so an event with a negative id is never staged.
@@ -52,31 +52,24 @@ def events(outbox: DataFrame) -> DataFrame:
     return check_events(outbox.where(f"id > {OUTBOX_START}"))
 
 
-def documents(records: DataFrame) -> DataFrame:
+def documents(records: DataFrame, lookback_days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """One envelope per document of any collection, holding its last version as plain JSON.
 
     `first_seq` and `update_ts` are those of the first version. As `first_seq` is unique, rises with
     arrival and never changes, it is the document's staging id, and no global numbering is needed.
+    Without `lookback_days`, a document lands however long ago it changed.
     """
     judged = judge(
         decode(records, ANY_DOCUMENT),
         ["object_id", "body AS object_value", "update_ts", "seq AS first_seq", "seq AS last_seq"],
         record_id="seq",
-        reason=f"coalesce(defect, IF({_within_lookback('read_ts')}, NULL, 'beyond_lookback'))",
+        reason=f"coalesce(defect, IF({_within_lookback('read_ts', lookback_days)}, NULL, 'beyond_lookback'))",
         payload="body",
     )
     envelopes = collapse_accepted(judged, ["object_id"], ["last_seq"], first=["update_ts", "first_seq"])
     return envelopes.withColumn("object_value", extended_json.unwrap("object_value"))
 
 
-def decoded_documents(records: DataFrame, payload: Payload) -> DataFrame:
-    """What decoding the accepted rows of `documents` gives, without shuffling or rewriting their text."""
-    landed = decode(records, payload).where(f"{payload.key} IS NOT NULL AND {_within_lookback('read_ts')}")
-    versions = landed.selectExpr(*payload.columns, "defect", "seq AS first_seq")
-    staged = collapse(versions, [payload.key], ["first_seq"], first=["first_seq"])
-    return staged.selectExpr("*", "CAST(NULL AS string) AS object_value")
-
-
 def polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
     """One envelope per poll and key. A key that repeats within a poll keeps its first place and its last body."""
     judged = judge(
@@ -97,15 +90,15 @@ def decoded_polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
     return staged.selectExpr("*", "CAST(NULL AS string) AS object_value")
 
 
-def oldest_changed(records: DataFrame, as_of: datetime, batch_size: int) -> DataFrame:
+def oldest_changed(records: DataFrame, as_of: datetime, batch_size: int, days: int = LOOKBACK_DAYS) -> DataFrame:
     """A work batch: the `batch_size` documents that changed longest ago within the lookback, with their `position`."""
-    changed = current.versions(records, ANY_DOCUMENT).where(_within_lookback(times.literal(as_of)))
+    changed = current.versions(records, ANY_DOCUMENT).where(_within_lookback(times.literal(as_of), days))
     batch = changed.orderBy("update_ts", "object_id").limit(batch_size)
     return batch.withColumn("position", F.expr("row_number() OVER (ORDER BY update_ts, object_id)"))
 
 
-def _within_lookback(now: str) -> str:
-    return f"update_ts > {now} - INTERVAL {LOOKBACK_DAYS} DAYS"
+def _within_lookback(now: str, days: int | None) -> str:
+    return "true" if days is None else f"update_ts > {now} - INTERVAL {days:d} DAYS"
 
 
 def _judge_table_rows(rows: DataFrame, violations: dict[str, str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
 from dishledger.quality import arrival, load_gaps, payloads, violations
-from dishledger.queries.defaults import empty_warehouse
+from dishledger.queries.defaults import empty_warehouse, figures
 from dishledger.sources.decoding import decode, valid
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
@@ -41,9 +41,9 @@ def source_arrival_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arrival.arrival_lag(Landing(spark, landing_dir))
 
 
-def pending_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+def pending_orders(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The orders that wait behind the first one with an unknown restaurant or user."""
-    return load_gaps.pending_orders(Rebuild(Landing(spark, landing_dir)).order_queue)
+    return load_gaps.pending_orders(figures(spark, landing_dir, warehouse_dir).order_queue)
 
 
 def rejected_payment_events(spark: SparkSession, landing_dir: str) -> DataFrame:

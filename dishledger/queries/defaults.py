@@ -1,11 +1,13 @@
 """What the ready-made queries share: their default dates, and warehouses that last for one application."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from dishledger.files import scratch_folder
+from dishledger.plans.rebuild import Rebuild
 from dishledger.sources.landing import Landing
+from dishledger.warehouse.figures import StoredFigures
 from dishledger.warehouse.load import jobs_behind, run_jobs
 from dishledger.warehouse.store import Warehouse
 
@@ -13,6 +15,8 @@ from dishledger.warehouse.store import Warehouse
 AS_OF = datetime(2024, 4, 1)
 # What separates the first of two loads from the second, and a model's past from its future.
 CUTOFF = datetime(2024, 3, 1)
+# Eleven loads ten days apart, and a last one that sees everything.
+LOAD_SCHEDULE = (*(datetime(2023, 12, 1) + timedelta(days=10 * run_no) for run_no in range(1, 12)), None)
 RESTATED_MONTH = date(2024, 2, 1)
 FORECAST_START = date(2024, 3, 25)
 
@@ -26,3 +30,12 @@ def warehouse_with(landing: Landing, *jobs: str) -> Warehouse:
     warehouse = empty_warehouse(landing.spark)
     run_jobs(warehouse, jobs_behind(*jobs), landing)
     return warehouse
+
+
+def figures(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None, save_sales: bool = False
+) -> Rebuild | StoredFigures:
+    """What an audit starts from: a stored warehouse if one is named, or else a rebuild from the landing tables."""
+    if warehouse_dir:
+        return StoredFigures(Warehouse(spark, warehouse_dir).snapshot())
+    return Rebuild(Landing(spark, landing_dir), save_sales)

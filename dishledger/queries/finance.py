@@ -1,39 +1,44 @@
-"""Totals, payouts and audits of what restaurants and couriers are paid."""
+"""Totals, payouts and audits of what restaurants and couriers are paid.
+
+A query that is given a `warehouse_dir` reads that stored warehouse instead of the landing tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.plans import current
-from dishledger.plans.rebuild import Rebuild
+from dishledger.queries.defaults import figures
 from dishledger.reports import couriers, menus, orders, settlement
 from dishledger.sources.landing import RESTAURANT_DOCS, Landing
 
 
-def settlement_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+def settlement_rollup(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The settlement per restaurant and month, per restaurant, per month and overall."""
-    return settlement.rollup(Rebuild(Landing(spark, landing_dir)).restaurant_settlement)
+    return settlement.rollup(figures(spark, landing_dir, warehouse_dir).restaurant_settlement)
 
 
-def restaurant_payout_carry_forward(spark: SparkSession, landing_dir: str) -> DataFrame:
+def restaurant_payout_carry_forward(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each restaurant's daily payout, after the debt from its negative days."""
-    return settlement.payouts(Rebuild(Landing(spark, landing_dir)).restaurant_settlement)
+    return settlement.payouts(figures(spark, landing_dir, warehouse_dir).restaurant_settlement)
 
 
-def mart_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The settlement against the ledger per month, and the platform's margin after courier pay."""
-    rebuilt = Rebuild(Landing(spark, landing_dir), save_sales=True)
-    return settlement.reconcile_with_ledger(rebuilt.restaurant_settlement, rebuilt.courier_ledger)
+    audited = figures(spark, landing_dir, warehouse_dir, save_sales=True)
+    return settlement.reconcile_with_ledger(audited.restaurant_settlement, audited.courier_ledger)
 
 
-def courier_overpayment_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def courier_overpayment_audit(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far counting tips once per product distorts each courier's monthly reward."""
-    rebuilt = Rebuild(Landing(spark, landing_dir))
-    return couriers.overpayment(rebuilt.delivered_orders, rebuilt.couriers)
+    audited = figures(spark, landing_dir, warehouse_dir)
+    return couriers.overpayment(audited.delivered_orders, audited.couriers)
 
 
-def courier_order_pay_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+def courier_order_pay_lines(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Courier pay itemised per order."""
-    rebuilt = Rebuild(Landing(spark, landing_dir))
-    return couriers.pay_lines(rebuilt.delivered_orders, rebuilt.couriers)
+    audited = figures(spark, landing_dir, warehouse_dir)
+    return couriers.pay_lines(audited.delivered_orders, audited.couriers)
 
 
 def order_three_way_match(spark: SparkSession, landing_dir: str) -> DataFrame:

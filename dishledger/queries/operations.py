@@ -1,5 +1,6 @@
 """Running a warehouse: full and incremental loads, recovery, replays, restatements and exports."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from dishledger.operators.merge import union_all
 from dishledger.plans import current, staging
 from dishledger.plans.rebuild import Rebuild
 from dishledger.quality import load_gaps
-from dishledger.queries.defaults import AS_OF, CUTOFF, RESTATED_MONTH, empty_warehouse, warehouse_with
+from dishledger.queries.defaults import AS_OF, CUTOFF, LOAD_SCHEDULE, RESTATED_MONTH, empty_warehouse, warehouse_with
 from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.landing import ORDER_DOCS, Landing
-from dishledger.warehouse import exports, registers, views
+from dishledger.warehouse import exports, first_wins, journal, registers, views
 from dishledger.warehouse.drill import load_sales_with_stops
 from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
+from dishledger.warehouse.store import Warehouse
 
 
 def warehouse_full_load(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -31,6 +33,30 @@ def warehouse_incremental_load(spark: SparkSession, landing_dir: str, first_run:
     return views.settlement(run_jobs(warehouse, jobs_behind("restaurant_settlement"), landing))
 
 
+def courier_ledger_incremental_load(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:
+    """The ledger after one load at `first_run` and a second, which judges the staged deliveries again."""
+    landing = Landing(spark, landing_dir)
+    warehouse = warehouse_with(landing.as_seen_at(first_run), "courier_ledger")
+    return views.ledger(run_jobs(warehouse, jobs_behind("courier_ledger"), landing))
+
+
+def warehouse_load_journal(
+    spark: SparkSession,
+    landing_dir: str,
+    location: str | None = None,
+    cutoffs: Sequence[datetime | None] = LOAD_SCHEDULE,
+) -> DataFrame:
+    """What each of a schedule of loads inserted, updated and deleted in each table of the warehouse at `location`."""
+    warehouse = Warehouse(spark, location) if location else empty_warehouse(spark)
+    return journal.run_schedule(warehouse, Landing(spark, landing_dir), cutoffs)
+
+
+def stored_key_conflicts(spark: SparkSession, landing_dir: str, strict: bool = False) -> DataFrame:
+    """The sales and deliveries that monthly appends refuse, because their key is stored or earlier in the batch."""
+    stored = first_wins.append_history(empty_warehouse(spark), Landing(spark, landing_dir), strict)
+    return first_wins.key_conflicts(stored)
+
+
 def incremental_settlement_drift(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:
     """The restaurant days on which two incremental loads pay something other than one load from scratch would."""
     stored, fresh = run_together(
@@ -46,7 +72,7 @@ def warehouse_replay_from_staging(spark: SparkSession, landing_dir: str, first_r
     landing = Landing(spark, landing_dir)
     warehouse = warehouse_with(landing.as_seen_at(first_run), "restaurant_settlement")
     run_jobs(warehouse, [name for name in jobs_behind("restaurant_settlement") if JOBS[name].reads], landing)
-    return views.settlement_with_staleness(replay_staging(warehouse, ["restaurant_settlement"]))
+    return views.settlement_with_staleness(replay_staging(warehouse, ["restaurant_settlement"], reset_to=-1))
 
 
 def warehouse_restart_after_stop(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -62,7 +88,7 @@ def settlement_month_backfill(
     known_then = Rebuild(landing.dated_before(stored_at))
     fresh, _ = run_together(
         spark,
-        lambda: materialize(Rebuild(landing).restaurant_settlement),
+        lambda: materialize(Rebuild(landing, month=month).restaurant_settlement),
         lambda: exports.store_settlement_by_month(warehouse, known_then.restaurant_settlement),
     )
     return exports.restate_month(warehouse, fresh, month)

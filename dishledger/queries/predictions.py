@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dishledger.functions import times
 from dishledger.models import anomalies, demand, orders, recommendations, segments
 from dishledger.plans import current
-from dishledger.plans.rebuild import Rebuild
-from dishledger.queries.defaults import CUTOFF, FORECAST_START
+from dishledger.queries.defaults import CUTOFF, FORECAST_START, figures
 from dishledger.sources.landing import Landing
 
 
@@ -43,6 +42,6 @@ def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
     return segments.segment_customers(current.closed_orders_with_values(Landing(spark, landing_dir)))
 
 
-def settlement_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+def settlement_anomaly_scores(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How unusual each day's settlement is for its restaurant, and whether to review it before payout."""
-    return anomalies.score_settlement(Rebuild(Landing(spark, landing_dir)).restaurant_settlement)
+    return anomalies.score_settlement(figures(spark, landing_dir, warehouse_dir).restaurant_settlement)

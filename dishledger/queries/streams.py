@@ -36,6 +36,12 @@ def stream_courier_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
     return views.ledger(warehouse.snapshot())
 
 
+def stream_shared_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What restaurants and couriers are owed, kept current in one warehouse while payments and deliveries stream in."""
+    warehouse = _replayed(spark, landing_dir, "payouts", after=("dim_orders", "dim_products", "dim_couriers"))
+    return views.payees(warehouse.snapshot())
+
+
 def stream_outbox_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Land the outbox exactly once in a folder per day, and account for what the files hold."""
     warehouse = _replayed(spark, landing_dir, "outbox_landing")

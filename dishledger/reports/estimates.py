@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize
-from dishledger.operators.lookups import splittable
+from dishledger.operators.lookups import key_set, splittable
 from dishledger.reports.terms import BOTH_SCOPES, CUBE_LEVEL, ORDER_MONTH
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import BIGINT, DATE, TEXT, Merge, Table
+from dishledger.warehouse.table import BIGINT, DATE, TEXT, Grain, Merge, Partitioning, Table
 
 # 2^14 registers take at most 16 kB and give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -21,17 +21,24 @@ CUSTOMER_SKETCHES = Table(
     {"restaurant_id": TEXT, "month": DATE, "orders": BIGINT, "sketch": "binary"},
     key=("restaurant_id", "month"),
     merge=Merge.UPSERT,
+    version="orders",
+    partitioning=Partitioning("month", grain=Grain.MONTH),
 )
 
 
 def store_customer_sketches(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Store a HyperLogLog sketch of the customers per restaurant and month of `orders`, and return all sketches."""
+    """Add new `orders` to the HyperLogLog sketches of customers per restaurant and month, and return all sketches."""
     # The sketch skips empty text, which is a valid id, so ids are hashed first.
     customers = orders.selectExpr("restaurant_id", ORDER_MONTH, "xxhash64(user_id) AS customer")
     sketches = customers.groupBy("restaurant_id", "month").agg(
         F.count("*").alias("orders"), F.hll_sketch_agg("customer", HLL_LOG_REGISTERS).alias("sketch")
     )
     with warehouse.transaction() as tx:
+        if tx.has(CUSTOMER_SKETCHES):
+            sketches = materialize(sketches)
+            stored = tx.lookup(CUSTOMER_SKETCHES, key_set(sketches, CUSTOMER_SKETCHES.key, day="month"))
+            merged = F.sum("orders").alias("orders"), F.hll_union_agg("sketch").alias("sketch")
+            sketches = sketches.unionByName(stored).groupBy(*CUSTOMER_SKETCHES.key).agg(*merged)
         tx.merge(CUSTOMER_SKETCHES, sketches)
     return warehouse.read(CUSTOMER_SKETCHES)
 

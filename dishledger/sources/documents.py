@@ -12,6 +12,12 @@ from dishledger.sources.decoding import decode
 from dishledger.sources.payloads import ANY_DOCUMENT
 
 _TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
+_AS_TEXT = {
+    "timestampFormat": _TIME_TEXT,
+    "timestampNTZFormat": _TIME_TEXT,
+    "timeZone": "UTC",
+    "ignoreNullFields": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -20,33 +26,38 @@ class JsonExport:
 
     root: str
 
-    def changed_since(self, spark: SparkSession, collection: str, moment: datetime) -> DataFrame:
-        lines = spark.read.text(f"{self.root}/{collection}").toDF("body")
-        dated = decode(lines, ANY_DOCUMENT.only("update_ts"))
-        return dated.where(f"update_ts > {times.literal(moment)}").select("body", "update_ts")
+    def changed_since(self, spark: SparkSession, collection: str, moment: datetime | None) -> DataFrame:
+        return _changed_texts(spark.read.text(f"{self.root}/{collection}").toDF("body"), moment)
 
 
 @dataclass(frozen=True)
 class ConnectorStore:
-    """Collections behind a Spark connector that gives typed rows, such as MongoDB's.
+    """Collections behind a Spark connector, such as MongoDB's. `{collection}` in an option stands for the name.
 
-    `{collection}` in an option's value stands for the collection's name. The time filter is applied
-    to the typed column, so a connector can hand it to the store.
+    A connector infers its columns from a sample, so typed rows can lack a document's rare keys. Name a
+    `json_column` that holds the whole document to keep them all. If there is a typed `update_ts`, the time
+    filter is applied to it, so that the connector can hand it to the store.
     """
 
     format: str
     options: Mapping[str, str] = field(repr=False)
+    json_column: str | None = None
 
-    def changed_since(self, spark: SparkSession, collection: str, moment: datetime) -> DataFrame:
+    def changed_since(self, spark: SparkSession, collection: str, moment: datetime | None) -> DataFrame:
         options = {name: value.replace("{collection}", collection) for name, value in self.options.items()}
         documents = spark.read.format(self.format).options(**options).load()
-        is_zoned = dict(documents.dtypes)["update_ts"] == "timestamp"
-        since = f"TIMESTAMP '{moment.isoformat()}Z'" if is_zoned else times.literal(moment)
-        as_text = {
-            "timestampFormat": _TIME_TEXT,
-            "timestampNTZFormat": _TIME_TEXT,
-            "timeZone": "UTC",
-            "ignoreNullFields": "false",
-        }
-        changed = documents.where(f"update_ts > {since}")
-        return changed.select(F.to_json(F.struct("*"), as_text).alias("body"), "update_ts")
+        body = (F.col(self.json_column) if self.json_column else F.to_json(F.struct("*"), _AS_TEXT)).alias("body")
+        time_type = dict(documents.dtypes).get("update_ts", "")
+        if not time_type.startswith("timestamp"):
+            return _changed_texts(documents.select(body), moment)
+        return documents.where(_changed_after(moment, is_zoned=time_type == "timestamp")).select(body, "update_ts")
+
+
+def _changed_texts(bodies: DataFrame, moment: datetime | None) -> DataFrame:
+    return decode(bodies, ANY_DOCUMENT.only("update_ts")).where(_changed_after(moment)).select("body", "update_ts")
+
+
+def _changed_after(moment: datetime | None, is_zoned: bool = False) -> str:
+    if moment is None:
+        return "update_ts IS NOT NULL"
+    return f"update_ts > TIMESTAMP '{moment.isoformat()}Z'" if is_zoned else f"update_ts > {times.literal(moment)}"

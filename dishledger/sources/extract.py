@@ -5,8 +5,9 @@ A table that already holds that poll is skipped, so a run that failed halfway ca
 """
 
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from dishledger.files import Folder, materialize
 from dishledger.functions import times
 from dishledger.operators.merge import union_all, without_keys
 from dishledger.operators.ordering import number_rows
-from dishledger.plans.staging import LOOKBACK_DAYS
-from dishledger.session import run_together
+from dishledger.plans.staging import LOOKBACK_DAYS, OUTBOX_START
+from dishledger.session import prepare, run_together
 from dishledger.sources import landing, paged
+from dishledger.sources.decoding import decode
 from dishledger.sources.landing import Landing, Source
-from dishledger.sources.payloads import COLLECTIONS
+from dishledger.sources.payloads import COLLECTIONS, POLLED
 
 
 class Database(Protocol):
@@ -30,8 +32,20 @@ class Database(Protocol):
 
 
 class DocumentStore(Protocol):
-    def changed_since(self, spark: SparkSession, collection: str, moment: datetime) -> DataFrame:
-        """The `body` and `update_ts` of the documents that changed after `moment`."""
+    def changed_since(self, spark: SparkSession, collection: str, moment: datetime | None) -> DataFrame:
+        """The `body` and `update_ts` of the documents that changed after `moment`, or at any time."""
+
+
+@dataclass(frozen=True)
+class Scope:
+    """How much a poll takes. A lookback of None has no lower bound, which a first poll needs to miss nothing.
+
+    Successive lookbacks overlap; with `skip_unchanged`, a document is landed again only if it has changed.
+    """
+
+    document_days: int | None = LOOKBACK_DAYS
+    delivery_days: int | None = paged.DELIVERY_DAYS
+    skip_unchanged: bool = True
 
 
 def extract_sources(
@@ -41,17 +55,19 @@ def extract_sources(
     loyalty: Database,
     documents: DocumentStore,
     courier_service: paged.PageFetcher,
+    scope: Scope = Scope(),
 ) -> None:
     """Take one poll of all eight landing tables, side by side. A source that fails does not stop the others."""
     poll = Poll(spark, landing_dir, as_of)
+    deliveries = paged.read_deliveries(spark, courier_service, as_of, days=scope.delivery_days)
     run_together(
         spark,
         partial(poll.snapshot, loyalty, "ranks", landing.LOYALTY_RANKS),
         partial(poll.snapshot, loyalty, "users", landing.LOYALTY_USERS),
         partial(poll.new_events, loyalty, "outbox"),
-        *(partial(poll.changed_documents, documents, collection) for collection in COLLECTIONS),
+        *(partial(poll.changed_documents, documents, collection, scope) for collection in COLLECTIONS),
         partial(poll.pages, paged.read_couriers(spark, courier_service), landing.COURIER_FEED),
-        partial(poll.pages, paged.read_deliveries(spark, courier_service, as_of), landing.DELIVERY_FEED),
+        partial(poll.pages, deliveries, landing.DELIVERY_FEED),
     )
 
 
@@ -75,11 +91,28 @@ def poll_summary(landed: Landing) -> DataFrame:
     )
 
 
+def landed_objects(landed: Landing) -> DataFrame:
+    """All that the polls took: the poll's `as_of`, the `source`, the `record_key` and the source's own columns."""
+    stamp = r"regexp_extract(_metadata.file_path, r'/poll-(\d{8}-\d{6})/[^/]*$', 1)"
+    as_of = f"to_timestamp_ntz({stamp}, 'yyyyMMdd-HHmmss') AS as_of"
+
+    def objects(source: Source) -> DataFrame:
+        rows, key = landed.read(source).selectExpr("*", as_of), source.position
+        own_columns = [name for name in rows.columns if name not in (key, "read_ts", "as_of")]
+        if source in POLLED:
+            key = POLLED[source].key
+            rows = decode(rows, POLLED[source].only(key))
+        return rows.selectExpr("as_of", f"'{source.name}' AS source", f"string({key}) AS record_key", *own_columns)
+
+    sources = (*POLLED, landing.LOYALTY_OUTBOX, landing.LOYALTY_USERS, landing.LOYALTY_RANKS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(objects, sources))
+
+
 class Poll:
     """One reading of the sources into the landing tables under `landing_dir`."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, as_of: datetime):
-        self._spark = spark
+        self._spark = prepare(spark)
         self._folder = Folder(spark, landing_dir)
         self._as_of = as_of
 
@@ -91,17 +124,19 @@ class Poll:
         """The landed events are their own cursor, so none is taken twice."""
         target = landing.LOYALTY_OUTBOX
         if self._is_due(target):
-            self._land(target, database.read(self._spark, table, after_id=self._last_position(target)))
+            cursor = self._last_position(target)
+            self._land(target, database.read(self._spark, table, after_id=OUTBOX_START if cursor is None else cursor))
 
-    def changed_documents(self, store: DocumentStore, collection: str) -> None:
-        """The documents that changed within the lookback and are not landed yet, oldest first and without a cap."""
-        target, since = COLLECTIONS[collection], self._as_of - timedelta(days=LOOKBACK_DAYS)
+    def changed_documents(self, store: DocumentStore, collection: str, scope: Scope) -> None:
+        """The documents that changed within the lookback, oldest first and without a cap."""
+        target = COLLECTIONS[collection]
         if not self._is_due(target):
             return
+        since = None if scope.document_days is None else self._as_of - timedelta(days=scope.document_days)
         digest = F.sha2("body", 256).alias("digest")
         changed = store.changed_since(self._spark, collection, since).select("*", digest)
-        recent_polls = [poll for poll in self._polls(target) if poll >= _poll_folder(target, since)]
-        if recent_polls:
+        recent_polls = [poll for poll in self._polls(target) if since is None or poll >= _poll_folder(target, since)]
+        if scope.skip_unchanged and recent_polls:
             changed = without_keys(changed, self._read(target, *recent_polls).select(digest), ["digest"])
         self._land(target, self._numbered(target, changed, ["update_ts", "digest"]))
 

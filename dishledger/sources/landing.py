@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions import times
-from dishledger.operators.sizes import file_bytes
 from dishledger.session import prepare
 
+FILES_PER_BATCH = 1000
+
 
 class Source(NamedTuple):
     """A landing table, with the columns that give a row's position, its time and its JSON payload."""
@@ -29,9 +30,10 @@ class Source(NamedTuple):
         """A table may be one file, a folder of files or a folder of polls."""
         return spark.read.schema(self.schema).option("recursiveFileLookup", "true")
 
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table's rows as their files appear anywhere below `folder`."""
-        return spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(folder)
+    def stream(self, spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+        """The table's rows as their files appear anywhere below `folder`, a bounded number of files at a time."""
+        options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": max_files}
+        return spark.readStream.schema(self.schema).options(**options).parquet(folder)
 
 
 LOYALTY_RANKS = Source(
@@ -56,11 +58,8 @@ ORDER_DOCS = Source("order_docs")
 COURIER_FEED = Source("courier_feed")
 DELIVERY_FEED = Source("delivery_feed")
 SNAPSHOTS = (LOYALTY_RANKS, LOYALTY_USERS)
-ALL = (*SNAPSHOTS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, COURIER_FEED, DELIVERY_FEED)
-
-# Compressed sizes: the least that is worth a task of its own, and the most that counts as a small table.
-_MIN_TASK_BYTES = 128 * 1024
-_SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+FEEDS = (COURIER_FEED, DELIVERY_FEED)
+ALL = (*SNAPSHOTS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, *FEEDS)
 
 
 class Landing:
@@ -72,26 +71,21 @@ class Landing:
         self._condition = condition
 
     def read(self, source: Source) -> DataFrame:
-        """A table with its declared schema.
-
-        Spark makes few tasks of a small table, but parsing JSON costs far more than moving it, so a
-        small table is spread over the cores first. A large table is read as it lies.
-        """
+        """A table with its declared schema."""
         scan = self._scan(source)
-        rows = scan.where(self._condition(source)) if self._condition else scan
-        size, cores = file_bytes(scan), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks) if source.text and tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+        return scan.where(self._condition(source)) if self._condition else scan
 
     def dated_before(self, moment: datetime) -> "Landing":
         """Only the rows whose own time lies before `moment`, however late they were written."""
         return Landing(self.spark, self.root, lambda source: f"{source.time} < {times.literal(moment)}")
 
-    def as_seen_at(self, moment: datetime) -> "Landing":
-        """What had been written at `moment`: the earlier snapshots, and each log up to its first later row."""
+    def as_seen_at(self, moment: datetime | None) -> "Landing":
+        """What had been written at `moment`: earlier snapshots and polls, and each log up to its first later row."""
+        if moment is None:
+            return self
 
         def condition(source: Source) -> str:
-            if source in SNAPSHOTS:
+            if source in (*SNAPSHOTS, *FEEDS):
                 return f"{source.time} < {times.literal(moment)}"
             later_rows = self._scan(source).where(f"{source.time} >= {times.literal(moment)}")
             end = later_rows.agg(F.min(source.position)).first()[0]

@@ -18,14 +18,14 @@ from dishledger.operators.merge import union_all
 from dishledger.sources.decoding import decode
 from dishledger.sources.payloads import COURIER, DELIVERY
 
-# This is the only module whose code runs in tasks. It travels with them, so executors need not install the library.
+# This module's code runs in tasks. It travels with them, so executors need not install the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes an endpoint and its query parameters, and returns the JSON text of each object on that page.
 PageFetcher = Callable[[str, Mapping[str, object]], list[str]]
 
 PAGE_SIZE = 50
-DELIVERY_WINDOW = timedelta(days=7)
+DELIVERY_DAYS = 7
 
 _ROWS_PER_ARROW_BATCH = 5000
 _BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
@@ -103,9 +103,12 @@ def read_couriers(spark: SparkSession, fetch: PageFetcher, readers: int = 8) ->
     return read_pages(spark, fetch, "couriers", {"sort_field": "_id", "sort_direction": "asc"}, readers)
 
 
-def read_deliveries(spark: SparkSession, fetch: PageFetcher, as_of: datetime, readers: int = 8) -> DataFrame:
-    """The deliveries of the seven days before `as_of`. Every page is asked for with the same window."""
-    window = {"from": f"{as_of - DELIVERY_WINDOW:%Y-%m-%d %H:%M:%S}", "to": f"{as_of:%Y-%m-%d %H:%M:%S}"}
+def read_deliveries(
+    spark: SparkSession, fetch: PageFetcher, as_of: datetime, readers: int = 8, days: int | None = DELIVERY_DAYS
+) -> DataFrame:
+    """The deliveries of the `days` before `as_of`, or all before it. Every page is asked for with the same window."""
+    bounds = {"to": as_of} if days is None else {"from": as_of - timedelta(days=days), "to": as_of}
+    window = {name: f"{moment:%Y-%m-%d %H:%M:%S}" for name, moment in bounds.items()}
     return read_pages(spark, fetch, "deliveries", {**window, "sort_field": "date", "sort_direction": "asc"}, readers)
 
 

@@ -5,8 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from dishledger.sources.landing import DELIVERY_FEED, LOYALTY_OUTBOX, ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS, Source
-from dishledger.streaming import ledger, matching, orders, outbox, sales
+from dishledger.sources.landing import (
+    DELIVERY_FEED,
+    FILES_PER_BATCH,
+    LOYALTY_OUTBOX,
+    ORDER_DOCS,
+    RESTAURANT_DOCS,
+    USER_DOCS,
+    Source,
+)
+from dishledger.streaming import marts, matching, orders, outbox
 from dishledger.streaming.sink import run_streams
 from dishledger.warehouse.store import Warehouse
 
@@ -19,9 +27,10 @@ class Stream(NamedTuple):
 
 
 STREAMS = {
-    "product_sales": Stream([LOYALTY_OUTBOX], [sales.sales_writer]),
-    "restaurant_settlement": Stream([LOYALTY_OUTBOX], [sales.settlement_writer]),
-    "courier_ledger": Stream([DELIVERY_FEED], [ledger.ledger_writer]),
+    "product_sales": Stream([LOYALTY_OUTBOX], [marts.sales_writer]),
+    "restaurant_settlement": Stream([LOYALTY_OUTBOX], [marts.settlement_writer]),
+    "courier_ledger": Stream([DELIVERY_FEED], [marts.ledger_writer]),
+    "payouts": Stream([LOYALTY_OUTBOX, DELIVERY_FEED], [marts.payouts_writer]),
     "outbox_landing": Stream([LOYALTY_OUTBOX], [outbox.landing_writer, outbox.quarantine_writer]),
     "loyalty_balances": Stream([LOYALTY_OUTBOX], [outbox.balances_writer]),
     "payment_windows": Stream([LOYALTY_OUTBOX], [outbox.payment_windows_writer]),
@@ -31,11 +40,14 @@ STREAMS = {
 }
 
 
-def follow(name: str, landing_dir: str, warehouse: Warehouse, every: str | None = None) -> None:
+def follow(
+    name: str, landing_dir: str, warehouse: Warehouse, every: str | None = None, max_files: int = FILES_PER_BATCH
+) -> None:
     """Resume a stream where it stopped. It ends once it has caught up, unless `every` gives an interval.
 
-    The landing tables must be folders, as `sources.extract` writes them.
+    The landing tables must be folders, as `sources.extract` writes them. A backlog is worked off
+    `max_files` at a time, rounded up to whole polls for the jobs that need them.
     """
     stream = STREAMS[name]
-    inputs = [source.stream(warehouse.spark, f"{landing_dir}/{source.file_name}") for source in stream.reads]
+    inputs = [source.stream(warehouse.spark, f"{landing_dir}/{source.file_name}", max_files) for source in stream.reads]
     run_streams([writer(*inputs, warehouse) for writer in stream.writers], every)

@@ -17,7 +17,7 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import decode, valid
 from dishledger.streaming.sink import merge_batches
 from dishledger.warehouse.store import Transaction, Warehouse
-from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Table
+from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Partitioning, Table
 
 DEADLINE_HOURS = 2
 
@@ -28,6 +28,7 @@ PAYMENT_MATCHES = Table(
     key=("event_id",),
     merge=Merge.UPSERT,
     nullable=("first_delivery_ts",),
+    partitioning=Partitioning("event_ts"),
 )
 DELIVERY_TIMES = Table(
     "delivery_times",

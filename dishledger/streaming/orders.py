@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.files import materialize
+from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.merge import first_per_key, union_all
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode, valid
-from dishledger.streaming.sink import merge_batches
+from dishledger.sources.landing import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
+from dishledger.streaming.sink import merge_batches, merge_polls
 from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
-from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Table
+from dishledger.warehouse.table import BIGINT, TEXT, TIME, Merge, Partitioning, Table
 
 _ORDER_FIELDS = {"order_status": TEXT, "order_ts": TIME, "restaurant_id": TEXT, "user_id": TEXT}
+_VERSION = {**_ORDER_FIELDS, "is_valid": "boolean", "read_ts": TIME}
 
 ORDER_VERSIONS = Table(
     "order_versions",
-    {"seq": BIGINT, "order_key": TEXT, **_ORDER_FIELDS, "is_valid": "boolean"},
+    {"seq": BIGINT, "order_key": TEXT, **_VERSION},
     key=("seq",),
     merge=Merge.INSERT_MISSING,
     nullable=tuple(_ORDER_FIELDS),
@@ -24,10 +27,12 @@ ORDER_VERSIONS = Table(
 # An order whose newest version is invalid stays here, so that an older version cannot bring it back.
 LATEST_ORDER_VERSIONS = Table(
     "latest_order_versions",
-    {"order_key": TEXT, "last_seq": BIGINT, **_ORDER_FIELDS, "is_valid": "boolean", "versions": BIGINT},
+    {"order_key": TEXT, "last_seq": BIGINT, **_VERSION, "versions": BIGINT},
     key=("order_key",),
     merge=Merge.UPSERT,
+    version="versions",
     nullable=tuple(_ORDER_FIELDS),
+    partitioning=Partitioning("read_ts", follows_key=False),
 )
 
 _HELD_ORDER = {"order_key": TEXT, "user_id": TEXT, "restaurant_id": TEXT, "arrived_ts": TIME}
@@ -35,7 +40,7 @@ _HELD_ORDER = {"order_key": TEXT, "user_id": TEXT, "restaurant_id": TEXT, "arriv
 ARRIVALS = Table(
     "arrivals",
     {"kind": TEXT, "id": TEXT, "arrived_ts": TIME, "needs": "struct<user_id: string, restaurant_id: string>"},
-    key=("kind", "id"),
+    key=("id", "kind"),
     merge=Merge.INSERT_MISSING,
     nullable=("needs",),
 )
@@ -46,19 +51,19 @@ RELEASED_ORDERS = Table("released_orders", {**_HELD_ORDER, "released_ts": TIME},
 def current_orders_writer(order_docs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keeps each order's newest version and counts its versions. Records may arrive in any order, and twice."""
     keyed = decode(order_docs, payloads.ORDER).where("order_key IS NOT NULL")
-    versions = keyed.selectExpr("order_key", "seq", *_ORDER_FIELDS, "defect IS NULL AS is_valid")
+    versions = keyed.selectExpr("order_key", "seq", *_ORDER_FIELDS, "defect IS NULL AS is_valid", "read_ts")
     return merge_batches(versions, warehouse, "current_orders", _merge_versions)
 
 
 def current_orders(stored: Snapshot) -> DataFrame:
-    return stored.read(LATEST_ORDER_VERSIONS).where("is_valid").drop("is_valid")
+    return stored.read(LATEST_ORDER_VERSIONS).where("is_valid").drop("is_valid", "read_ts")
 
 
 def _merge_versions(tx: Transaction, versions: DataFrame) -> None:
     new = tx.merge(ORDER_VERSIONS, versions.distinct())
-    state = ["last_seq", *_ORDER_FIELDS, "is_valid"]
+    state = ["last_seq", *_VERSION]
     additions = new.withColumnRenamed("seq", "last_seq").selectExpr("order_key", *state, "1L AS versions")
-    stored = tx.lookup(LATEST_ORDER_VERSIONS, new.select("order_key").distinct())
+    stored = tx.lookup(LATEST_ORDER_VERSIONS, key_set(new, ["order_key"]))
     merged = (
         stored.unionByName(additions)
         .groupBy("order_key")
@@ -80,14 +85,16 @@ def waiting_orders_writer(
             f"'{kind}' AS kind", f"{payload.key} AS id", "read_ts AS arrived_ts", "seq", f"{needs} AS needs"
         )
 
-    documents = union_all(
-        [
-            arrivals(order_docs, payloads.ORDER, "order", needs="struct(user_id, restaurant_id)"),
-            arrivals(user_docs, payloads.USER, "user"),
-            arrivals(restaurant_docs, payloads.RESTAURANT_WITHOUT_MENU, "restaurant"),
+    def merge(tx: Transaction, users: DataFrame, restaurants: DataFrame, orders: DataFrame) -> None:
+        documents = [
+            arrivals(orders, payloads.ORDER, "order", needs="struct(user_id, restaurant_id)"),
+            arrivals(users, payloads.USER, "user"),
+            arrivals(restaurants, payloads.RESTAURANT_WITHOUT_MENU, "restaurant"),
         ]
-    )
-    return merge_batches(documents, warehouse, WAITING_ORDERS.name, _release_orders)
+        _release_orders(tx, union_all(documents))
+
+    streams = {USER_DOCS: user_docs, RESTAURANT_DOCS: restaurant_docs, ORDER_DOCS: order_docs}
+    return merge_polls(streams, warehouse, WAITING_ORDERS.name, merge)
 
 
 def order_outcomes(stored: Snapshot) -> DataFrame:
@@ -102,8 +109,9 @@ def _release_orders(tx: Transaction, documents: DataFrame) -> None:
     new_orders = new.where("kind = 'order'").selectExpr("id AS order_key", "needs.*", "arrived_ts")
     orders = tx.read(WAITING_ORDERS).unionByName(new_orders)
     for kind in ("user", "restaurant"):
-        arrived = tx.read(ARRIVALS).where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id", f"arrived_ts AS {kind}_ts")
-        orders = orders.join(arrived, f"{kind}_id", "left")
+        needed = key_set(orders.selectExpr(f"{kind}_id AS id", f"'{kind}' AS kind"), ARRIVALS.key)
+        arrived = tx.lookup(ARRIVALS, needed).selectExpr(f"id AS {kind}_id", f"arrived_ts AS {kind}_ts")
+        orders = orders.join(lookup_table(arrived), f"{kind}_id", "left")
     orders = materialize(orders.selectExpr("*", "greatest(arrived_ts, user_ts, restaurant_ts) AS released_ts"))
     is_ready = "user_ts IS NOT NULL AND restaurant_ts IS NOT NULL"
     tx.merge(RELEASED_ORDERS, orders.where(is_ready))

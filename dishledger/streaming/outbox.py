@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.functions import times
+from dishledger.operators.lookups import key_set
 from dishledger.operators.merge import first_per_key
 from dishledger.operators.verdicts import accepted
 from dishledger.plans import staging
@@ -12,9 +13,9 @@ from dishledger.reports.loyalty import standings
 from dishledger.sources import payloads
 from dishledger.sources.decoding import valid
 from dishledger.sources.landing import LOYALTY_OUTBOX
-from dishledger.streaming.sink import checkpoint_location, merge_batches
+from dishledger.streaming.sink import checkpoint_location, merge_batches, merge_polls
 from dishledger.warehouse.store import Transaction, Warehouse
-from dishledger.warehouse.table import BIGINT, MONEY, TIME, Merge, Table
+from dishledger.warehouse.table import BIGINT, MONEY, TIME, Merge, Partitioning, Table
 
 EVENTS_BY_DAY = "events_by_day"
 EVENTS_BY_DAY_QUARANTINE = "events_by_day_quarantine"
@@ -34,14 +35,19 @@ LOYALTY_BALANCES = Table(
     nullable=("balance", "balance_ts", "peak_balance", "rank_id"),
 )
 _SUMS = {"amount": "decimal(29,5)", "bonus_paid": "decimal(29,5)"}
+# A resend has the same order date, so leading the key with it spares a batch the search of older files.
 COUNTED_PAYMENTS = Table(
-    "counted_payments", {"digest": "binary", "event_ts": TIME, **_SUMS}, key=("digest",), merge=Merge.INSERT_MISSING
+    "counted_payments",
+    {"order_date": TIME, "digest": "binary", "event_ts": TIME, **_SUMS},
+    key=("order_date", "digest"),
+    merge=Merge.INSERT_MISSING,
 )
 PAYMENT_WINDOWS = Table(
     "payment_windows",
     {"window_start": TIME, "window_end": TIME, "payments": BIGINT, **_SUMS},
     key=("window_start",),
     merge=Merge.UPSERT,
+    partitioning=Partitioning("window_start"),
 )
 
 
@@ -87,21 +93,22 @@ def payment_windows_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStrea
 
     A payment whose text was seen before, however long ago, is a resend and does not count again.
     """
-    payments = valid(payloads.decode_events(outbox, payloads.PAYMENT_EVENT)).selectExpr(
+    return merge_polls({LOYALTY_OUTBOX: outbox}, warehouse, PAYMENT_WINDOWS.name, _add_to_windows)
+
+
+def _add_to_windows(tx: Transaction, events: DataFrame) -> None:
+    payments = valid(payloads.decode_events(events, payloads.PAYMENT_EVENT)).selectExpr(
+        "order_date",
         "unhex(sha2(event_value, 256)) AS digest",
         "event_id",
         "event_ts",
         f"{payloads.sum_over_lines('line.product_cost')} AS amount",
         f"{payloads.sum_over_lines('line.bonus_payment')} AS bonus_paid",
     )
-    return merge_batches(payments, warehouse, PAYMENT_WINDOWS.name, _add_to_windows)
-
-
-def _add_to_windows(tx: Transaction, payments: DataFrame) -> None:
-    new = tx.merge(COUNTED_PAYMENTS, first_per_key(payments, ["digest"], ["event_id"]))
+    new = tx.merge(COUNTED_PAYMENTS, first_per_key(payments, COUNTED_PAYMENTS.key, ["event_id"]))
     additions = new.withColumn("window", F.window("event_ts", "1 hour", "15 minutes")).selectExpr(
         "window.start AS window_start", "window.end AS window_end", "1L AS payments", "amount", "bonus_paid"
     )
-    stored = tx.lookup(PAYMENT_WINDOWS, additions.select("window_start").distinct())
+    stored = tx.lookup(PAYMENT_WINDOWS, key_set(additions, ["window_start"]))
     sums = [F.sum(name).alias(name) for name in ("payments", "amount", "bonus_paid")]
     tx.merge(PAYMENT_WINDOWS, stored.unionByName(additions).groupBy("window_start", "window_end").agg(*sums))

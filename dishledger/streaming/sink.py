@@ -1,10 +1,13 @@
 """Apply each micro-batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from dishledger.operators.merge import union_all
+from dishledger.sources.landing import LOYALTY_OUTBOX, Source
+from dishledger.warehouse.cursors import from_time, latest_time, past_position
 from dishledger.warehouse.store import Transaction, Warehouse
 
 
@@ -38,6 +41,36 @@ def merge_batches(
     return writer.option("checkpointLocation", checkpoint_location(warehouse, name))
 
 
+def merge_polls(
+    streams: Mapping[Source, DataFrame], warehouse: Warehouse, name: str, merge: Callable[..., object]
+) -> DataStreamWriter:
+    """Like `merge_batches`, for a job that needs whole polls in order. `merge` gets a batch of each landing table.
+
+    A bounded micro-batch may end within a poll, whose files come in no order. So the stream only tells which
+    folders have new files, and these are read whole, from where the job has come to. The last poll can thus
+    be passed to `merge` again, and must then change nothing.
+    """
+    folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B')) AS folder"
+    arrivals = union_all(rows.selectExpr(f"'{source.name}' AS source", folder) for source, rows in streams.items())
+
+    def merge_folders(tx: Transaction, batch: DataFrame) -> None:
+        arrived = batch.distinct().collect()
+        folders = {source: [row.folder for row in arrived if row.source == source.name] for source in streams}
+        merge(tx, *(_unread_rows(tx, f"stream_{name}_{each.name}", each, folders[each]) for each in streams))
+
+    return merge_batches(arrivals, warehouse, name, merge_folders)
+
+
+def _unread_rows(tx: Transaction, cursor: str, source: Source, folders: list[str]) -> DataFrame:
+    rows = source.reader(tx.spark).parquet(*folders)
+    if source is LOYALTY_OUTBOX:
+        rows, reached = past_position(rows, source.position, tx.cursor(cursor)), f"max({source.position})"
+    else:
+        rows, reached = from_time(rows, source.time, tx.cursor(cursor)), latest_time(source.time)
+    tx.advance_cursor(cursor, rows.selectExpr(reached).first()[0])
+    return rows
+
+
 def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -> None:
     """Start streams from their checkpoints and wait for them. If one fails, the others are stopped too.
 

@@ -1,53 +1,53 @@
-"""Enforce a table's declared constraints on the rows that are about to enter it."""
+"""Enforce a table's unique and foreign keys on a batch, against the stored rows too."""
 
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators.constraints import dangling_keys, repeated_keys
-from dishledger.operators.merge import union_all
-from dishledger.warehouse.table import Table
-
-
-class ConstraintError(Exception):
-    """A batch breaks a rule of its table. Nothing of its transaction was published."""
-
-
-class RowCheck:
-    """Checks the row rules, and takes other measures of a batch, while `rows` are written. No second pass is needed.
-
-    Only the rows for which `applies_to` holds have to keep the rules.
-    """
-
-    def __init__(self, table: Table, batch: DataFrame, measures: Mapping[str, str], applies_to: str = "true"):
-        self._table = table
-        self._observation = Observation()
-        broken = " ".join(f"WHEN NOT ({rule}) THEN {number}" for number, rule in enumerate(table.row_rules))
-        aggregates = {**measures, "broken_rule": f"min(IF({applies_to}, CASE {broken} END, NULL))"}
-        self.rows = batch.observe(self._observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-
-    def finish(self) -> dict[str, Any]:
-        """After the write: raise if a rule was broken, and otherwise return the measures."""
-        measured = self._observation.get
-        if measured["broken_rule"] is not None:
-            raise ConstraintError(_message(self._table, self._table.row_rules[measured["broken_rule"]]))
-        return measured
-
-
-def check_keys(batches: Iterable[tuple[Table, DataFrame]], read: Callable[[Table], DataFrame]) -> None:
-    """Raise if a batch repeats a unique key of its table, or points at a row that `read` does not find in a parent."""
-    faults = []
-    for table, rows in batches:
-        found = {f"unique ({', '.join(key)})": repeated_keys(rows, key) for key in table.unique_keys}
-        for parent in table.parents:
-            found[f"{parent.surrogate} in {parent.name}"] = dangling_keys(rows, read(parent), parent.surrogate)
-        faults += [keys.select(F.lit(_message(table, rule)).alias("fault")) for rule, keys in found.items()]
-    fault = union_all(faults).agg(F.min("fault")).first()[0] if faults else None
+from dishledger.operators.merge import union_all, with_keys
+from dishledger.warehouse.batches import Batch, ConstraintError
+from dishledger.warehouse.table import Merge, Table
+
+
+class Addition(NamedTuple):
+    """A batch that has entered a table, its rows, and whether the table holds others."""
+
+    table: Table
+    batch: Batch
+    rows: DataFrame
+    joins_stored_rows: bool
+
+    def meeting(self, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """As much of a stored table as can hold one of the new keys. It is cut down before any shuffle."""
+        if not self.joins_stored_rows:
+            return others
+        return with_keys(self.batch.spans[key[0]].narrow(others, key[0]), self.rows, key)
+
+
+def check_keys(additions: Iterable[Addition], read: Callable[..., DataFrame]) -> None:
+    """Raise if a new row repeats a unique key or points at no parent. `read` shows the tables with the new rows."""
+    faults = [
+        keys.select(F.lit(addition.table.name).alias("table_name"), F.lit(rule).alias("rule"))
+        for addition in additions
+        for rule, keys in _faulty_keys(addition, read)
+    ]
+    fault = union_all(faults).orderBy("table_name", "rule").first() if faults else None
     if fault:
-        raise ConstraintError(fault)
-
-
-def _message(table: Table, rule: str) -> str:
-    return f"Rows for {table.name} break the rule: {rule}"
+        raise ConstraintError(*fault)
+
+
+def _faulty_keys(addition: Addition, read: Callable[..., DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+    table = addition.table
+    for key in table.unique_keys:
+        holders = addition.rows
+        # Any merge but an append has already matched the table's own key with the stored ones.
+        if addition.joins_stored_rows and (key != table.key or table.merge is Merge.APPEND):
+            periods = addition.batch.searched_periods(table) if key == table.key else None
+            holders = addition.meeting(read(table, periods), key)
+        yield f"unique ({', '.join(key)})", repeated_keys(holders, key)
+    for parent in table.parents:
+        known = addition.meeting(read(parent), (parent.surrogate,))
+        yield f"{parent.surrogate} in {parent.name}", dangling_keys(addition.rows, known, parent.surrogate)

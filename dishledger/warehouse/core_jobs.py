@@ -1,53 +1,63 @@
-"""Jobs that load dimensions, facts and marts from the tables stored before them.
+"""Jobs that load dimensions and facts from the tables stored before them.
 
-A dimension or fact job takes only the staged rows past its own cursor, and moves that cursor to the
-last row it accepted. Rejected rows at the end are thus tried again by the next run, and those that
-the cursor has passed only by a replay.
+A job takes only the staged rows past its own cursor, and moves that cursor to the last row it accepted.
+Rejected rows at the end are thus tried again by the next run, and those that the cursor has passed only
+by a replay. The delivery job works in whole polls, and always judges the latest that it has seen once more.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.files import materialize
+from dishledger.files import materialize, materialize_measuring
 from dishledger.operators import merge
 from dishledger.operators.lookups import key_set, lookup_table
 from dishledger.operators.ordering import number_rows
 from dishledger.operators.sizes import file_bytes, fits_broadcast
 from dishledger.operators.verdicts import accepted
-from dishledger.plans import dimensions, facts, marts
+from dishledger.plans import dimensions, facts
 from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode
 from dishledger.warehouse import tables
-from dishledger.warehouse.cursors import latest_time, past_position, past_time
+from dishledger.warehouse.cursors import from_time, latest_time, past_position, past_time
 from dishledger.warehouse.store import Snapshot, Transaction
 from dishledger.warehouse.table import Merge, Table
 
+# Setting an order's courier changes a column that the order load may not, and never moves the order to another day.
+_ORDER_COURIERS = replace(
+    tables.DIM_ORDERS,
+    fixed=(),
+    version="courier_sk",
+    parents=(tables.DIM_COURIERS,),
+    partitioning=replace(tables.DIM_ORDERS.partitioning, follows_key=True),
+)
+
 
 def load_users(tx: Transaction) -> None:
     """Add the valid users that are missing. Stored ones never change."""
-    staged = _new_documents(tx, tables.STG_USERS, payloads.USER, tables.DIM_USERS)
+    staged = new_documents(tx, tables.STG_USERS, payloads.USER, tables.DIM_USERS)
     tx.load(tables.DIM_USERS, dimensions.users(staged))
 
 
 def load_restaurants(tx: Transaction) -> None:
     """Add the valid restaurants that are missing. Stored ones are never renamed or closed."""
-    staged = _new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT_WITHOUT_MENU, tables.DIM_RESTAURANTS)
+    staged = new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT_WITHOUT_MENU, tables.DIM_RESTAURANTS)
     tx.load(tables.DIM_RESTAURANTS, dimensions.restaurants(staged))
 
 
 def load_timestamps(tx: Transaction) -> None:
     """Add the missing times of all orders with a usable date, whether or not the orders can be loaded."""
-    staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER_DATE, tables.DIM_TIMESTAMPS)
+    staged = new_documents(tx, tables.STG_ORDERS, payloads.ORDER_DATE, tables.DIM_TIMESTAMPS)
     tx.load(tables.DIM_TIMESTAMPS, dimensions.timestamps(staged))
 
 
 def load_products(tx: Transaction) -> None:
     """Add the menu items that are missing, waiting at the first restaurant that is not in its dimension yet."""
     table = tables.DIM_PRODUCTS
-    staged = _new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT, table)
+    staged = new_documents(tx, tables.STG_RESTAURANTS, payloads.RESTAURANT, table)
     restaurants = dimensions.known_restaurants(staged, tx.read(tables.DIM_RESTAURANTS))
     last_restaurant = restaurants.agg(F.max("first_seq")).first()[0]
     if last_restaurant is None:
@@ -68,7 +78,7 @@ def load_orders(tx: Transaction) -> None:
 
     A time that its dimension lacks is added rather than waited for, since a waiting order can change its date.
     """
-    staged = _new_documents(tx, tables.STG_ORDERS, payloads.ORDER, tables.DIM_ORDERS)
+    staged = new_documents(tx, tables.STG_ORDERS, payloads.ORDER, tables.DIM_ORDERS)
     named = {tables.DIM_RESTAURANTS: "restaurant_id", tables.DIM_USERS: "user_id"}
     staged, restaurants, users = _with_dimensions(tx, tables.DIM_ORDERS, staged, named)
     orders = dimensions.orders(dimensions.order_queue(staged, restaurants, users))
@@ -80,70 +90,72 @@ def load_orders(tx: Transaction) -> None:
 
 def load_couriers(tx: Transaction) -> None:
     """Give each courier their latest name. Couriers who have left stay."""
-    staged = _new_polls(tx, tables.STG_COURIER_POLLS, payloads.COURIER, tables.DIM_COURIERS)
-    tx.load(tables.DIM_COURIERS, dimensions.couriers(staged), cursor=latest_time("load_ts"))
+    table = tables.DIM_COURIERS
+    staged = past_time(tx.read(tables.STG_COURIER_POLLS), "load_ts", tx.cursor(table.name))
+    tx.load(table, dimensions.couriers(decode(staged, payloads.COURIER, "object_value")), cursor=None)
+    tx.advance_cursor(table.name, tx.cursor(tables.STG_COURIER_POLLS.name))
 
 
 def load_sales(tx: Transaction) -> None:
     """Merge the staged payments into the sales fact, rejecting whole those that cannot be resolved."""
-    merge_payments(tx, tx.read(tables.STG_EVENTS))
+    merge_payments(tx, past_position(tx.read(tables.STG_EVENTS), "id", tx.cursor(tables.FACT_PRODUCT_SALES.name)))
 
 
 def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
-    """Upsert the payments past the cursor into the sales fact, and return the sales that they set."""
-    new = past_position(staged_events, "id", tx.cursor(tables.FACT_PRODUCT_SALES.name))
+    """Upsert the payments past the cursor into the sales fact.
+
+    Returns the stored orders that any of the events name, even those that another job has loaded already.
+    """
+    table = tables.FACT_PRODUCT_SALES
     named = {tables.DIM_ORDERS: "order_key", tables.DIM_PRODUCTS: "explode(lines.product_id)"}
-    payments, orders, products = _with_dimensions(tx, tables.FACT_PRODUCT_SALES, facts.decode_payments(new), named)
+    payments, orders, products = _with_dimensions(tx, table, facts.decode_payments(staged_events), named)
     resolved = facts.resolve_payments(payments, orders, products)
-    return tx.load(tables.FACT_PRODUCT_SALES, facts.sales(resolved), keep=facts.IS_SALE)
-
-
-def load_deliveries(tx: Transaction) -> None:
-    """Merge the staged polls into the delivery fact and set the orders' couriers, to be published together."""
-    merge_deliveries(tx, _new_polls(tx, tables.STG_DELIVERY_POLLS, payloads.DELIVERY, tables.FACT_DELIVERIES))
-
-
-def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> list[DataFrame]:
-    """Merge decoded polls into the delivery fact and the orders' couriers, and return the rows stored in each."""
-    named = {tables.DIM_ORDERS: "order_key", tables.DIM_COURIERS: "courier_id"}
-    polls, orders, couriers = _with_dimensions(tx, tables.FACT_DELIVERIES, staged_polls.drop("object_value"), named)
-    resolved = materialize(facts.resolve_deliveries(polls, orders, couriers))
-    assignments = facts.order_couriers(resolved)
-    if tx.has(tables.FACT_DELIVERIES):
-        reassigned, how = merge.updated_rows(orders, assignments, ["order_sk"]), Merge.UPSERT
-    else:
-        # The first load gives nearly every order its courier, so a patch would be as large as the table.
-        reassigned, how = merge.update(orders, assignments, ["order_sk"]), Merge.REPLACE
-    return run_together(
+    new = past_position(resolved, "event_id", tx.cursor(table.name))
+    # A payment without lines is no sale, but it is accepted and so moves the cursor.
+    _, last_accepted = run_together(
         tx.spark,
-        lambda: tx.load(tables.FACT_DELIVERIES, facts.deliveries(resolved), cursor=latest_time("polled_ts")),
-        lambda: tx.put(tables.DIM_ORDERS, reassigned, how),
+        lambda: tx.load(table, facts.sales(new), cursor=None),
+        lambda: new.where("rejection IS NULL").agg(F.max("event_id")).first()[0],
     )
+    tx.advance_cursor(table.name, last_accepted)
+    return merge.with_keys(orders, resolved, ["order_sk"])
 
 
-def load_settlement(tx: Transaction) -> None:
-    """Recompute every restaurant day and upsert it. As that touches nearly all rows, the mart is written anew."""
-    table = tables.RESTAURANT_SETTLEMENT
-    tx.set_cursor(table.name, (tx.cursor(table.name) or 0) + 1)
-    days = settle(tx, marts.settled_orders(tx.read(tables.DIM_ORDERS)), tx.read(tables.FACT_PRODUCT_SALES))
-    tx.put(table, merge.upsert(tx.read(table), days, table.key, table.fixed) if tx.has(table) else days, Merge.REPLACE)
-
+def load_deliveries(tx: Transaction) -> None:
+    """Apply the last poll of the run before and all newer ones, so that a delivery whose order came late is paid."""
+    table, last_poll = tables.FACT_DELIVERIES, tx.cursor(tables.STG_DELIVERY_POLLS.name)
+    if last_poll is not None:
+        staged = from_time(tx.read(tables.STG_DELIVERY_POLLS), "load_ts", tx.cursor(table.name))
+        merge_deliveries(tx, decode(staged, payloads.DELIVERY, "object_value"))
+        tx.advance_cursor(table.name, last_poll)
 
-def settle(stored: Snapshot, settled_orders: DataFrame, sales: DataFrame) -> DataFrame:
-    """Rows for the settlement mart, stamped with the number of its latest full run."""
-    days = marts.restaurant_settlement(settled_orders, sales, stored.read(tables.DIM_RESTAURANTS))
-    return days.withColumn("run_no", F.lit(stored.cursor(tables.RESTAURANT_SETTLEMENT.name) or 0))
 
+def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
+    """Merge the decoded polls from the cursor on into the delivery fact and the orders' couriers.
 
-def load_ledger(tx: Transaction) -> None:
-    """Recompute every courier month and replace the mart, so that months without orders disappear."""
-    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    delivered = marts.delivered_orders(orders, tx.read(tables.FACT_PRODUCT_SALES), tx.read(tables.FACT_DELIVERIES))
-    replace_ledger(tx, marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS)))
+    Returns all the polls, resolved, even those that another job has loaded already.
+    """
+    table = tables.FACT_DELIVERIES
+    named = {tables.DIM_ORDERS: "order_key", tables.DIM_COURIERS: "courier_id"}
+    polls, orders, couriers = _with_dimensions(tx, table, staged_polls.drop("object_value"), named)
+    resolved = facts.resolve_deliveries(polls, orders, couriers)
+    resolved, last_poll = materialize_measuring(resolved, latest_time("load_ts"))
+    due = from_time(resolved, "load_ts", tx.cursor(table.name))
+    assignments = facts.order_couriers(due)
+    if tx.cursor(table.name) is None and not tx.has(table):
+        # The first load gives nearly every order its courier, so there are no unchanged folders to look for.
+        reassignment = replace(_ORDER_COURIERS, merge=Merge.REPLACE), merge.update(orders, assignments, ["order_sk"])
+    else:
+        reassignment = _ORDER_COURIERS, merge.updated_rows(orders, assignments, ["order_sk"])
+    run_together(tx.spark, lambda: tx.load(table, facts.deliveries(due), cursor=None), lambda: tx.merge(*reassignment))
+    tx.advance_cursor(table.name, last_poll)
+    return resolved
 
 
-def replace_ledger(tx: Transaction, months: DataFrame) -> None:
-    tx.merge(tables.COURIER_LEDGER, months.orderBy("courier_id", "settlement_year", "settlement_month"))
+def new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
+    """The staged documents past the cursor of `target`, decoded."""
+    new = past_position(stored.read(staged), "first_seq", stored.cursor(target.name))
+    return dimensions.decode_staged(new, payload)
 
 
 def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: Mapping[Table, str]) -> list[DataFrame]:
@@ -160,12 +172,3 @@ def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: M
             ids = key_set(batch.selectExpr(named[table]).toDF(*table.key), table.key)
             needed[table] = lookup_table(stored.lookup(table, ids))
     return [batch, *needed.values()]
-
-
-def _new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
-    new = stored.read(staged, lambda rows: past_position(rows, "first_seq", stored.cursor(target.name)))
-    return decode(new.select("first_seq", "object_value"), payload, "object_value")
-
-
-def _new_polls(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
-    return decode(past_time(stored.read(staged), "load_ts", stored.cursor(target.name)), payload, "object_value")

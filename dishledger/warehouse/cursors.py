@@ -14,6 +14,11 @@ def past_time(rows: DataFrame, column: str, cursor: int | None) -> DataFrame:
     return rows if cursor is None else rows.where(f"{column} > {times.from_micros(cursor)}")
 
 
+def from_time(rows: DataFrame, column: str, cursor: int | None) -> DataFrame:
+    """Like `past_time`, but with the poll at which the cursor stands."""
+    return past_time(rows, column, None if cursor is None else cursor - 1)
+
+
 def latest_time(column: str) -> str:
     """SQL for the cursor of a job that takes whole polls or snapshots."""
     return times.to_micros(f"max({column})")

@@ -1,5 +1,6 @@
 """Tables for consumers outside the warehouse, stored in one folder per day or month."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from dishledger.functions import times
 from dishledger.plans.dimensions import ORDER_TIME
 from dishledger.warehouse import tables
 from dishledger.warehouse.store import Snapshot, Warehouse
-from dishledger.warehouse.table import DATE, INT, MONEY, TEXT, TIME, Merge, Table
+from dishledger.warehouse.table import DATE, INT, MONEY, TEXT, TIME, Grain, Merge, Partitioning, Table
 
 SALES_STAR = Table(
     "sales_star",
@@ -30,14 +31,14 @@ SALES_STAR = Table(
     },
     key=("order_key", "product_id"),
     merge=Merge.REPLACE,
-    folder_per=("day", "order_day"),
+    partitioning=Partitioning("order_day", grain=Grain.DAY),
 )
 SETTLEMENT_BY_MONTH = Table(
     "settlement_by_month",
     tables.SETTLEMENT_COLUMNS,
     key=("restaurant_id", "settlement_date"),
     merge=Merge.REPLACE,
-    folder_per=("month", "left(CAST(settlement_date AS string), 7)"),
+    partitioning=Partitioning("settlement_date", grain=Grain.MONTH),
 )
 
 
@@ -73,5 +74,6 @@ def restate_month(warehouse: Warehouse, fresh_settlement: DataFrame, month: date
     table = SETTLEMENT_BY_MONTH
     with warehouse.transaction() as tx:
         before = tx.read(table).selectExpr(*table.key, "restaurant_reward_sum AS previous_reward_sum")
-        tx.replace_folder(table, f"{month:%Y-%m}", fresh_settlement)
+        tx.drop(table, tx.folders(table, [f"{month:%Y-%m}"]))
+        tx.merge(replace(table, merge=Merge.APPEND), fresh_settlement.where(times.in_month("settlement_date", month)))
     return tx.read(table).join(before, list(table.key), "left").select(*table.columns, "previous_reward_sum")

@@ -9,10 +9,13 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from dishledger.plans.staging import LOOKBACK_DAYS
 from dishledger.sources import landing as source
 from dishledger.sources.landing import Landing, Source
-from dishledger.warehouse import core_jobs, staging_jobs, tables
+from dishledger.sources.payloads import COLLECTIONS
+from dishledger.warehouse import core_jobs, mart_jobs, staging_jobs, tables
 from dishledger.warehouse.store import Snapshot, Warehouse
+from dishledger.warehouse.table import Grain
 
 logger = logging.getLogger(__name__)
 
@@ -51,17 +54,22 @@ JOBS = {
     ),
     "fact_product_sales": Job(core_jobs.load_sales, after=("stg_events", "dim_orders", "dim_products")),
     "fact_deliveries": Job(core_jobs.load_deliveries, after=("stg_deliveries", "dim_orders", "dim_couriers")),
-    "restaurant_settlement": Job(core_jobs.load_settlement, after=("fact_product_sales",)),
-    "courier_ledger": Job(core_jobs.load_ledger, after=("fact_product_sales", "fact_deliveries")),
+    "restaurant_settlement": Job(mart_jobs.load_settlement, after=("fact_product_sales",)),
+    "courier_ledger": Job(mart_jobs.load_ledger, after=("fact_product_sales", "fact_deliveries")),
 }
 
 
 def load_warehouse(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, targets: Iterable[str] = tuple(JOBS)
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    targets: Iterable[str] = tuple(JOBS),
+    lookback_days: int | None = LOOKBACK_DAYS,
+    grain: Grain = Grain.MONTH,
 ) -> Snapshot:
     """Bring the warehouse at `warehouse_dir`, which may be new, up to date, checking every constraint."""
-    warehouse = Warehouse(spark, warehouse_dir, verify_keys=True)
-    return run_jobs(warehouse, jobs_behind(*targets), Landing(spark, landing_dir))
+    warehouse = Warehouse(spark, warehouse_dir, grain)
+    return run_jobs(warehouse, jobs_behind(*targets), Landing(spark, landing_dir), lookback_days)
 
 
 def jobs_behind(*targets: str) -> list[str]:
@@ -76,7 +84,12 @@ def jobs_behind(*targets: str) -> list[str]:
     return [name for name in JOBS if name in needed]
 
 
-def run_jobs(warehouse: Warehouse, names: Iterable[str], landing: Landing | None = None) -> Snapshot:
+def run_jobs(
+    warehouse: Warehouse,
+    names: Iterable[str],
+    landing: Landing | None = None,
+    lookback_days: int | None = LOOKBACK_DAYS,
+) -> Snapshot:
     """Run exactly these jobs and return the warehouse as they leave it. Only staging jobs need `landing`.
 
     Independent jobs share the cluster at the same time. If one fails, the jobs that depend on it
@@ -88,6 +101,8 @@ def run_jobs(warehouse: Warehouse, names: Iterable[str], landing: Landing | None
             predecessor.result()
         job = JOBS[name]
         inputs = [landing.read(job.reads)] if job.reads else []
+        if job.reads in COLLECTIONS.values():
+            inputs.append(lookback_days)
         with warehouse.transaction() as tx:
             job.run(tx, *inputs)
         logger.info("Finished %s", name)
@@ -102,8 +117,8 @@ def run_jobs(warehouse: Warehouse, names: Iterable[str], landing: Landing | None
     return warehouse.snapshot()
 
 
-def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS)) -> Snapshot:
-    """Reset the dimension and fact cursors behind `targets`, and judge everything in staging again.
+def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS), reset_to: int | None = None) -> Snapshot:
+    """Reset the dimension and fact cursors behind `targets`, by default below every value, and judge staging again.
 
     Changed orders and payments that were skipped then reach the facts and marts. Stored users,
     restaurants and products keep their values, and nothing is deleted.
@@ -112,5 +127,5 @@ def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS)) -
     with warehouse.transaction() as tx:
         for table in (*tables.DIMENSIONS, *tables.FACTS):
             if table.name in names:
-                tx.set_cursor(table.name, None)
+                tx.set_cursor(table.name, reset_to)
     return run_jobs(warehouse, names)

@@ -31,10 +31,14 @@ class Manifests:
             else:
                 step //= 2
         if number != seen:
-            manifest = json.loads(self._folder.read_text(_file_name(number)))
+            manifest = self.read(number)
             self._newest_seen = (number, manifest)
         return number, manifest
 
+    def read(self, number: int) -> Manifest:
+        """One manifest. Number 0 is the empty warehouse."""
+        return json.loads(self._folder.read_text(_file_name(number))) if number else {}
+
     def publish(self, before: Manifest, after: Manifest) -> None:
         """Add a manifest with one job's changes, on top of whatever other jobs have published meanwhile."""
         changes = {entry: value for entry, value in after.items() if value != before.get(entry)}

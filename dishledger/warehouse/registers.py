@@ -11,7 +11,7 @@ from dishledger.sources.decoding import decode
 from dishledger.sources.payloads import LINE_NUMBERS, ORDER
 from dishledger.warehouse.core_jobs import next_key
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import BIGINT, INT, MONEY, TEXT, TIME, Merge, Table
+from dishledger.warehouse.table import BIGINT, INT, MONEY, TEXT, TIME, Merge, Partitioning, Table
 
 ORDER_NUMBERS = Table(
     "order_numbers",
@@ -26,6 +26,7 @@ SALES_LINES = Table(
         "order_id": TEXT,
         "product_id": TEXT,
         "event_id": BIGINT,
+        "event_ts": TIME,
         "price": MONEY,
         "quantity": INT,
         "product_cost": MONEY,
@@ -34,6 +35,8 @@ SALES_LINES = Table(
     },
     key=("order_id", "product_id"),
     merge=Merge.UPSERT,
+    version="event_id",
+    partitioning=Partitioning("event_ts", follows_key=False),
 )
 STRICT_ORDERS = Table(
     "strict_orders",
@@ -49,6 +52,7 @@ STRICT_ORDERS = Table(
     key=("order_key",),
     merge=Merge.UPSERT,
     fixed=("first_read_ts",),
+    partitioning=Partitioning("first_read_ts", follows_key=False),
 )
 
 
@@ -65,16 +69,16 @@ def merge_sales_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Upsert a batch of valid payments, and say of every row whether it was inserted, updated, unchanged or kept."""
     key = list(SALES_LINES.key)
     lines = current.payment_lines(payments).withColumnRenamed("order_key", "order_id")
-    batch = last_per_key(lines.select(*SALES_LINES.columns, "line_no"), key, ["event_id", "line_no"])
+    batch = materialize(last_per_key(lines.select(*SALES_LINES.columns, "line_no"), key, ["event_id", "line_no"]))
     with warehouse.transaction() as tx:
-        merged = tx.merge(SALES_LINES, batch)
+        tx.merge(SALES_LINES, batch)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*key, f"event_id AS {name}_event", f"struct({', '.join(LINE_NUMBERS)}) AS {name}")
 
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
-    compared = side(tx.start.read(SALES_LINES), "old").join(side(merged, "new"), key, "full")
+    compared = side(tx.start.read(SALES_LINES), "old").join(side(batch, "new"), key, "full")
     return compared.selectExpr(
         *key,
         f"{action} AS action",

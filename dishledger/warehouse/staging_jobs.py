@@ -1,5 +1,7 @@
 """Jobs that copy what is new in the landing tables into staging."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from dishledger.functions import times
@@ -14,14 +16,12 @@ from dishledger.warehouse.table import Table
 
 def stage_ranks(tx: Transaction, snapshots: DataFrame) -> None:
     """Overwrite ranks by id. A rank that the source has deleted stays."""
-    new = past_time(snapshots, "read_ts", tx.cursor(tables.STG_RANKS.name))
-    tx.load(tables.STG_RANKS, staging.ranks(new), cursor=latest_time("read_ts"))
+    _stage_snapshots(tx, snapshots, staging.ranks, tables.STG_RANKS)
 
 
 def stage_accounts(tx: Transaction, snapshots: DataFrame) -> None:
     """Add new loyalty accounts. A stored account keeps its user."""
-    new = past_time(snapshots, "read_ts", tx.cursor(tables.STG_LOYALTY_USERS.name))
-    tx.load(tables.STG_LOYALTY_USERS, staging.accounts(new), cursor=latest_time("read_ts"))
+    _stage_snapshots(tx, snapshots, staging.accounts, tables.STG_LOYALTY_USERS)
 
 
 def stage_events(tx: Transaction, outbox: DataFrame) -> None:
@@ -30,10 +30,10 @@ def stage_events(tx: Transaction, outbox: DataFrame) -> None:
     tx.load(tables.STG_EVENTS, staging.events(new))
 
 
-def stage_documents(tx: Transaction, records: DataFrame, table: Table) -> None:
+def stage_documents(tx: Transaction, records: DataFrame, lookback_days: int | None, table: Table) -> None:
     """Merge one collection. A record that did not land never will, so the cursor passes those too."""
     new = past_position(records, "seq", tx.cursor(table.name))
-    tx.load(table, staging.documents(new), cursor="max(record_id)")
+    tx.load(table, staging.documents(new, lookback_days), cursor="max(record_id)")
 
 
 def stage_couriers(tx: Transaction, records: DataFrame) -> None:
@@ -44,6 +44,12 @@ def stage_deliveries(tx: Transaction, records: DataFrame) -> None:
     _stage_polls(tx, records, payloads.DELIVERY, tables.STG_DELIVERY_POLLS, tables.STG_DELIVERIES)
 
 
+def _stage_snapshots(tx: Transaction, snapshots: DataFrame, judge: Callable, table: Table) -> None:
+    new = past_time(snapshots, "read_ts", tx.cursor(table.name))
+    tx.load(table, judge(new), cursor=None)
+    tx.advance_cursor(table.name, new.selectExpr(latest_time("read_ts")).first()[0])
+
+
 def _stage_polls(tx: Transaction, records: DataFrame, payload: Payload, log: Table, latest: Table) -> None:
     """Log the new polls, and let the last of them replace the table of the latest answer, even with nothing."""
     before = tx.cursor(log.name)

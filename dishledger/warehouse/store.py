@@ -1,15 +1,12 @@
 """Parquet tables and cursors that change together or not at all.
 
-Spark writes every batch to a new folder, and a manifest then names the folders of each table.
-Nothing is visible before its manifest exists and nothing is overwritten, so a job can stop at any
-point and simply be run again.
-
-A table is a list of folders of rows, plus patches that replace rows by key. A load therefore writes
-in proportion to its batch, not to the table.
+A table is a list of plain Parquet folders, each with rows of one period, and a read is one scan of them. A merge
+adds its new and changed rows as new folders, and writes anew only those that held a changed row. A manifest
+then names the folders of each table. Nothing is visible before that and nothing is overwritten, so a job can
+stop at any point and simply be run again.
 """
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -18,22 +15,26 @@ from pyspark.sql import functions as F
 
 from dishledger.files import Folder
 from dishledger.operators import merge
+from dishledger.operators.lookups import KeySet
 from dishledger.operators.verdicts import LAST_ACCEPTED, VERDICT_COLUMNS
 from dishledger.session import prepare, run_together
-from dishledger.warehouse.checks import RowCheck, check_keys
+from dishledger.warehouse import batches
+from dishledger.warehouse.batches import REJECTED, Batch, period_of
+from dishledger.warehouse.checks import Addition, check_keys
 from dishledger.warehouse.manifests import Manifest, Manifests
-from dishledger.warehouse.table import Merge, Table
+from dishledger.warehouse.table import Grain, Merge, Table
 
-# Patches beyond this number are folded into one, which keeps the plan of a read small.
-_MAX_PATCHES = 8
+# SQL for the folder that a stored row lies in, relative to the warehouse.
+_OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
 
 
 class Snapshot:
-    """The tables and cursors as one manifest describes them."""
+    """The tables and cursors as the manifest of one `version` describes them."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, manifest: Manifest):
+    def __init__(self, spark: SparkSession, folder: Folder, version: int, manifest: Manifest):
         self.spark = spark
         self.folder = folder
+        self.version = version
         self.manifest = manifest
 
     def cursor(self, name: str) -> int | None:
@@ -43,27 +44,23 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return bool(self.folders(table))
 
-    def folders(self, table: Table, kind: str = "rows") -> list[str]:
-        """The table's folders of `rows` or of `patches`, oldest first, relative to the warehouse."""
-        return self.manifest.get(f"table:{table.name}", {}).get(kind, [])
-
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table with its patches applied.
+    def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The table's folders, relative to the warehouse, or only those that overlap some days or months."""
+        folders = self.manifest.get(f"table:{table.name}", [])
+        if periods is None or table.partitioning is None:
+            return folders
+        month = slice(Grain.MONTH.value)
+        wanted, overlapped = set(periods), {*periods, *(period[month] for period in periods)}
+        return [each for each in folders if period_of(each) in overlapped or period_of(each)[month] in wanted]
 
-        `narrow` filters rows and patches before they are merged, so that reading a little costs
-        little. It may look only at columns that never change for a key.
-        """
-        rows = narrow(self._scan(table, self.folders(table)))
-        patches = [narrow(self._scan(table, [patch])) for patch in self.folders(table, "patches")]
-        if patches:
-            rows = merge.without_keys(rows, merge.union_all(patches), table.key).unionByName(_fold(table, patches))
-        return rows.select(*table.columns)
+    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        return self.scan(table, self.folders(table, periods))
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys` in all of its columns, which must be ones that never change."""
-        return self.read(table, lambda rows: merge.with_keys(rows, keys, keys.columns))
+    def lookup(self, table: Table, keys: KeySet) -> DataFrame:
+        """The rows that match one of the `keys`. If these know their days, no other folder is opened."""
+        return keys.pick(self.read(table, keys.days))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -76,118 +73,128 @@ class Transaction(Snapshot):
     `start` shows the tables as they were. Different tables may be changed from different threads at once.
     """
 
-    def __init__(self, start: Snapshot):
-        super().__init__(start.spark, start.folder, dict(start.manifest))
+    def __init__(self, start: Snapshot, grain: Grain):
+        super().__init__(start.spark, start.folder, start.version, dict(start.manifest))
         self.start = start
-        self._added: list[tuple[Table, DataFrame]] = []
+        self.additions: list[Addition] = []
+        self._grain = grain
 
     def set_cursor(self, name: str, position: int | None) -> None:
         self.manifest[f"cursor:{name}"] = position
 
-    def merge(self, table: Table, batch: DataFrame) -> DataFrame:
-        """Apply a batch that holds one row per key, in the way that the table declares. Returns the rows stored."""
-        return self._merge_written(table, self._write(table, batch))
+    def advance_cursor(self, name: str, position: int | None) -> None:
+        """Move a cursor forward. A position that is null or behind it changes nothing."""
+        if position is not None and (self.cursor(name) is None or position > self.cursor(name)):
+            self.set_cursor(name, position)
 
-    def put(self, table: Table, rows: DataFrame, how: Merge) -> DataFrame:
-        """Append, upsert or swap in rows without comparing them with the stored ones. Returns the rows stored."""
-        return self._attach(table, how, self._write(table, rows))
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Apply a batch with one row per key, in the way that the table declares. Returns the new and changed rows."""
+        written = batches.write_periods(self.folder, table, self._dated(table, rows), batches.batch_measures(table))
+        return self._merge_batch(table, batches.measured_batch(table, *written))
 
-    def replace_folder(self, table: Table, value: str, rows: DataFrame) -> None:
-        """In a table with `folder_per`, replace the folder of one value by those of `rows` that belong there."""
-        name, expression = table.folder_per
-        others = [folder for folder in self.folders(table) if not folder.endswith(f"/{name}={value}")]
-        written = self._write(table, rows.where(F.expr(expression) == value))
-        self._attach(table, Merge.REPLACE, others + written)
-
-    def load(
-        self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED, keep: str = "true"
-    ) -> DataFrame:
+    def load(self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED) -> DataFrame:
         """Merge a judged batch: accepted rows into the table, rejected ones into its quarantine.
 
-        The batch is computed and written once. The table's cursor moves to the SQL aggregate `cursor`
-        of it, unless that is null. Accepted rows that fail the condition `keep` count for the cursor
-        only. Returns the rows stored in the table.
+        The batch is computed and written once. The table's cursor advances to `cursor`, an SQL aggregate
+        of the table's and the verdict's columns. Returns the table's new and changed rows.
         """
-        is_kept = f"reason IS NULL AND {keep}"
-        measures = {"kept": f"count_if({is_kept})", "rejected": "count(reason)", "cursor": cursor or "bigint(NULL)"}
-        check, folder = RowCheck(table, judged, measures, applies_to=is_kept), _new_folder(table)
-        routed = check.rows.where(f"reason IS NOT NULL OR {keep}").selectExpr(
-            *table.typed_columns, *VERDICT_COLUMNS, "IF(reason IS NULL, 'kept', 'rejected') AS verdict"
-        )
-        routed.write.partitionBy("verdict").parquet(self.folder.path(folder))
-        measured = check.finish()
-
-        kept, rejected = ([f"{folder}/verdict={name}"] if measured[name] else [] for name in ("kept", "rejected"))
-        parts = (table, kept), (table.quarantine, rejected)
-        stored, _ = run_together(self.spark, *(partial(self._merge_written, *part) for part in parts))
-        if measured["cursor"] is not None:
-            self.set_cursor(table.name, measured["cursor"])
+        measures = {"cursor": cursor or "bigint(NULL)"} | batches.batch_measures(table, "reason IS NULL")
+        measures |= batches.batch_measures(table.quarantine, "reason IS NOT NULL")
+        period = f"IF(reason IS NULL, {batches.period_sql(table, self._grain)}, '{REJECTED}') AS period"
+        routed = judged.selectExpr(*table.typed_columns, *VERDICT_COLUMNS, period)
+        folders, measured = batches.write_periods(self.folder, table, routed, measures)
+
+        def merge_part(target: Table) -> DataFrame:
+            own = [folder for folder in folders if (period_of(folder) == REJECTED) == target.is_quarantine]
+            return self._merge_batch(target, batches.measured_batch(target, own, measured))
+
+        stored, _ = run_together(self.spark, partial(merge_part, table), partial(merge_part, table.quarantine))
+        self.advance_cursor(table.name, measured["cursor"])
         return stored
 
-    def verify_keys(self) -> None:
-        """Check the unique and foreign keys of every batch added so far."""
-        check_keys(self._added, self.read)
+    def drop(self, table: Table, folders: Collection[str]) -> None:
+        """Take folders out of a table. Their files stay, for readers of older versions."""
+        if dropped := set(folders):
+            self.manifest[f"table:{table.name}"] = [each for each in self.folders(table) if each not in dropped]
+
+    def _dated(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*table.typed_columns, f"{batches.period_sql(table, self._grain)} AS period")
+
+    def _merge_batch(self, table: Table, batch: Batch) -> DataFrame:
+        if table.merge is Merge.REPLACE:
+            self.drop(table, self.folders(table))
+        elif table.merge is not Merge.APPEND and batch.folders:
+            batch = self._reconcile(table, batch)
+        added = self.scan(table, batch.folders)
+        if batch.folders and not table.is_quarantine:
+            self.additions.append(Addition(table, batch, added, self.has(table)))
+        self._attach(table, batch.folders)
+        return added
+
+    def _attach(self, table: Table, folders: list[str]) -> None:
+        if folders:
+            self.manifest[f"table:{table.name}"] = self.folders(table) + folders
 
-    def _merge_written(self, table: Table, folders: list[str]) -> DataFrame:
-        """Adopt a written batch as it is, unless the stored rows have a say in what it changes.
+    def _reconcile(self, table: Table, batch: Batch) -> Batch:
+        """Reduce a batch to its new and changed rows, and take the rows that it replaces out of the table.
 
         Read back, a batch has a known size, so Spark can compare a small one without shuffling the table.
         """
-        if not (folders and self.has(table) and (table.fixed or table.merge is Merge.INSERT_MISSING)):
-            return self._attach(table, table.merge, folders)
-        batch = self._scan(table, folders)
-        stored = self.lookup(table, batch.select(*table.key))
-        if table.merge is Merge.INSERT_MISSING:
-            return self.put(table, merge.without_keys(batch, stored, table.key), Merge.APPEND)
-        unchangeable = stored.select(*table.key, *table.fixed)
-        return self.put(table, merge.update(batch, unchangeable, table.key), Merge.UPSERT)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write and check rows that no reader sees yet, and return the folders that hold any."""
-        rows, partitions = rows.selectExpr(*table.typed_columns), []
-        if table.folder_per:
-            name, expression = table.folder_per
-            # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
-            rows, partitions = rows.selectExpr("*", f"{expression} AS {name}").hint("rebalance", name), [name]
-        check, folder = RowCheck(table, rows, {"written": "count(*)"}), _new_folder(table)
-        check.rows.write.partitionBy(*partitions).parquet(self.folder.path(folder))
-        if not check.finish()["written"]:
-            return []
-        return self.folder.subfolders(folder) if partitions else [folder]
-
-    def _attach(self, table: Table, how: Merge, written: list[str]) -> DataFrame:
-        rows, patches = self.folders(table), self.folders(table, "patches")
-        if how is Merge.REPLACE or not rows:
-            rows, patches = written, []
-        elif how is Merge.UPSERT:
-            patches = patches + written
-        else:
-            rows = rows + written
-        if len(patches) > _MAX_PATCHES:
-            patches = self._write(table, _fold(table, [self._scan(table, [patch]) for patch in patches]))
-        self.manifest[f"table:{table.name}"] = {"rows": rows, "patches": patches}
-        added = self._scan(table, written)
-        if written and not table.is_quarantine:
-            self._added.append((table, added))
-        return added
+        searched = self.folders(table, batch.searched_periods(table))
+        if not searched:
+            return batch
+        offered, key = self.scan(table, batch.folders), list(table.key)
+        stored = batch.spans[key[0]].narrow(self._with_folders(table, searched), key[0])
+        pairs = merge.compare(stored, offered, key, table.compared_columns)
+        holders = pairs.groupBy("folder").agg(F.count("*").alias("keys"), F.bool_or("differs").alias("stale")).collect()
+        stale = [holder.folder for holder in holders if holder.stale]
+        if not holders:
+            return batch
+        if not stale and sum(holder["keys"] for holder in holders) == batch.row_count:
+            return batch._replace(folders=[], row_count=0)
+
+        held = batch.spans[key[0]].narrow(self.scan(table, [holder.folder for holder in holders]), key[0])
+        changes = merge.changes(held, offered, key, table.compared_columns, table.fixed)
+        return self._rewrite(table, changes, stale, offered)
+
+    def _rewrite(self, table: Table, changes: DataFrame, stale: list[str], offered: DataFrame) -> Batch:
+        """In one write, store `changes` and the `stale` folders without the rows that `offered` replaces.
+
+        Each stale folder stays one of its own, so that rewrites never grow with the table's history.
+        """
+        rows = self._dated(table, changes)
+        if stale:
+            kept = merge.not_replaced(self._with_folders(table, stale), offered, table.key, table.compared_columns)
+            own_period = "concat(regexp_extract(folder, '=([^_]*)'), '_', hex(xxhash64(folder))) AS period"
+            rows = rows.union(kept.selectExpr(*table.typed_columns, own_period))
+        measures = batches.batch_measures(table, "NOT contains(period, '_')")
+        folders, measured = batches.write_periods(self.folder, table, rows, measures)
+        added = [folder for folder in folders if folder.endswith(f"={period_of(folder)}")]
+        self.drop(table, stale)
+        self._attach(table, sorted(set(folders) - set(added)))
+        return batches.measured_batch(table, added, measured)
+
+    def _with_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        return self.scan(table, folders).selectExpr("*", f"{_OWN_FOLDER} AS folder")
 
 
 class Warehouse:
-    """The tables and cursors under one folder.
+    """The tables and cursors under one folder. Row rules and keys are checked before anything is published.
 
-    Row rules are checked on every write, in the same pass. With `verify_keys`, the unique and foreign
-    keys of each batch are checked too, at the price of one more query per transaction.
+    New rows go into folders of one `grain`. Days suit a warehouse whose months are too large to rewrite; the
+    grain may change from one run to the next.
     """
 
-    def __init__(self, spark: SparkSession, root: str, verify_keys: bool = False):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.MONTH):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
         self._manifests = Manifests(self.folder)
-        self._verify_keys = verify_keys
+        self._grain = grain
 
-    def snapshot(self) -> Snapshot:
-        _, manifest = self._manifests.newest()
-        return Snapshot(self.spark, self.folder, manifest)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest version, or an earlier one."""
+        found = self._manifests.newest() if version is None else (version, self._manifests.read(version))
+        return Snapshot(self.spark, self.folder, *found)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -195,24 +202,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        transaction = Transaction(self.snapshot())
+        transaction = Transaction(self.snapshot(), self._grain)
         yield transaction
-        if self._verify_keys:
-            transaction.verify_keys()
+        check_keys(transaction.additions, transaction.read)
         self.publish(transaction.start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
         """The one step that makes a transaction visible. Raises `ConflictError` if another job got there first."""
         self._manifests.publish(start.manifest, end.manifest)
-
-
-def _fold(table: Table, patches: list[DataFrame]) -> DataFrame:
-    """Each key's row from the last of the patches that has one."""
-    if len(patches) == 1:
-        return patches[0]
-    numbered = merge.union_all(patch.selectExpr("*", f"{number} AS _patch") for number, patch in enumerate(patches))
-    return merge.last_per_key(numbered, table.key, ["_patch"]).drop("_patch")
-
-
-def _new_folder(table: Table) -> str:
-    return f"{table.name}/{uuid.uuid4().hex}"

@@ -17,7 +17,7 @@ class Merge(Enum):
     """What a batch does to the rows that a table already holds."""
 
     APPEND = auto()
-    """The batch holds only new keys and is added as it is."""
+    """The batch is added as it is. A key that is already stored is an error."""
     INSERT_MISSING = auto()
     """Stored rows stay as they are; only new keys are added."""
     UPSERT = auto()
@@ -26,14 +26,33 @@ class Merge(Enum):
     """The batch becomes the whole table."""
 
 
+class Grain(Enum):
+    """The period that one folder covers, as the length of its name: 2024-02 or 2024-02-29."""
+
+    MONTH = 7
+    DAY = 10
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Rows lie in folders by the period of `day`, an SQL expression, at `grain` or else at the warehouse's.
+
+    With `follows_key`, a key has the same day in every batch, so a merge searches only the batch's periods.
+    """
+
+    day: str
+    follows_key: bool = True
+    grain: Grain | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns, its merge behaviour and its constraints.
+    """A table's columns, its merge behaviour, its constraints and its layout.
 
     Every column is required unless listed in `nullable`. `key` and `surrogate` are each unique.
     `checks` are SQL conditions on a row. For each of its `parents`, the table has a column that is
-    named like that parent's surrogate key and points at it. `folder_per` is a name and an SQL
-    expression; the rows are stored in one folder per value.
+    named like that parent's surrogate key and points at it. A `version` column changes whenever any
+    other does, which spares a merge from reading the others.
     """
 
     name: str
@@ -42,10 +61,12 @@ class Table:
     merge: Merge
     surrogate: str | None = None
     fixed: tuple[str, ...] = ()
+    version: str | None = None
     nullable: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     parents: tuple["Table", ...] = ()
-    folder_per: tuple[str, str] | None = None
+    partitioning: Partitioning | None = None
+    sorted_by: tuple[str, ...] = ()
     is_quarantine: bool = False
 
     @property
@@ -65,6 +86,18 @@ class Table:
     def unique_keys(self) -> list[tuple[str, ...]]:
         return [self.key, (self.surrogate,)] if self.surrogate else [self.key]
 
+    @property
+    def searched_columns(self) -> list[str]:
+        """The columns by which a batch is matched with stored rows, of this table or of a parent."""
+        return list(dict.fromkeys([key[0] for key in self.unique_keys] + [each.surrogate for each in self.parents]))
+
+    @property
+    def compared_columns(self) -> list[str]:
+        """The columns in which a batch must differ from a stored row in order to replace it."""
+        if self.merge is not Merge.UPSERT:
+            return []
+        return [self.version] if self.version else [name for name in self.columns if name not in self.key + self.fixed]
+
     @property
     def quarantine(self) -> "Table":
         """Where the records that this table's load rejected are kept, each once per reason."""

@@ -1,8 +1,9 @@
 """The tables of the warehouse, layer by layer."""
 
+from dishledger.plans.dimensions import ORDER_TIME
 from dishledger.plans.facts import DELIVERY_FIXED_COLUMNS, SALE_KEY
 from dishledger.plans.marts import COURIER_MONTH, RESTAURANT_DAY
-from dishledger.warehouse.table import BIGINT, CENTS, DATE, INT, MONEY, TEXT, TIME, Merge, Table
+from dishledger.warehouse.table import BIGINT, CENTS, DATE, INT, MONEY, TEXT, TIME, Grain, Merge, Partitioning, Table
 
 # Staging
 
@@ -32,6 +33,8 @@ def _staged_collection(name: str) -> Table:
         merge=Merge.UPSERT,
         surrogate="first_seq",
         fixed=("update_ts", "first_seq"),
+        version="last_seq",
+        partitioning=Partitioning("update_ts", follows_key=False),
     )
 
 
@@ -98,6 +101,8 @@ DIM_COURIERS = Table(
     fixed=("courier_sk",),
 )
 # The courier is set later, by the delivery load. Files written without that column read as null there.
+# `filed_on` is the day that the order had when it was first loaded. Its facts are stored under that day,
+# so they stay where they are if a replay changes the order's date.
 DIM_ORDERS = Table(
     "dim_orders",
     {
@@ -108,13 +113,15 @@ DIM_ORDERS = Table(
         "timestamp_sk": BIGINT,
         "user_sk": BIGINT,
         "courier_sk": BIGINT,
+        "filed_on": DATE,
     },
     key=("order_key",),
     merge=Merge.UPSERT,
     surrogate="order_sk",
-    fixed=("order_sk", "courier_sk"),
+    fixed=("order_sk", "courier_sk", "filed_on"),
     nullable=("courier_sk",),
     parents=(DIM_RESTAURANTS, DIM_TIMESTAMPS, DIM_USERS, DIM_COURIERS),
+    partitioning=Partitioning(ORDER_TIME, follows_key=False),
 )
 
 # Facts
@@ -122,11 +129,12 @@ DIM_ORDERS = Table(
 _SALE_MEASURES = {"count": INT, "price": MONEY, "total_sum": MONEY, "bonus_payment": MONEY, "bonus_grant": MONEY}
 FACT_PRODUCT_SALES = Table(
     "fact_product_sales",
-    {"order_sk": BIGINT, "product_sk": BIGINT, **_SALE_MEASURES},
+    {"order_sk": BIGINT, "product_sk": BIGINT, **_SALE_MEASURES, "filed_on": DATE},
     key=SALE_KEY,
     merge=Merge.UPSERT,
     checks=tuple(f"{measure} >= 0" for measure in _SALE_MEASURES),
     parents=(DIM_ORDERS, DIM_PRODUCTS),
+    partitioning=Partitioning("filed_on"),
 )
 FACT_DELIVERIES = Table(
     "fact_deliveries",
@@ -138,12 +146,14 @@ FACT_DELIVERIES = Table(
         "tip_sum": CENTS,
         "delivery_ts": TIME,
         "load_ts": TIME,
+        "filed_on": DATE,
     },
     key=("delivery_id",),
     merge=Merge.UPSERT,
     fixed=DELIVERY_FIXED_COLUMNS,
     checks=("rate BETWEEN 1 AND 5",),
     parents=(DIM_ORDERS, DIM_COURIERS),
+    partitioning=Partitioning("filed_on", follows_key=False),
 )
 
 # Marts
@@ -167,6 +177,7 @@ RESTAURANT_SETTLEMENT = Table(
     merge=Merge.UPSERT,
     fixed=("restaurant_name",),
     parents=(DIM_RESTAURANTS,),
+    partitioning=Partitioning("settlement_date"),
 )
 COURIER_LEDGER = Table(
     "courier_ledger",
@@ -188,6 +199,8 @@ COURIER_LEDGER = Table(
     merge=Merge.REPLACE,
     checks=("settlement_month BETWEEN 1 AND 12",),
     parents=(DIM_COURIERS,),
+    partitioning=Partitioning("make_date(settlement_year, settlement_month, 1)", grain=Grain.MONTH),
+    sorted_by=("courier_id", "settlement_year", "settlement_month"),
 )
 
 STAGING = (

@@ -1,19 +1,25 @@
 """Keep a long-lived warehouse quick to read, and find what it no longer needs."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from posixpath import dirname
 
 from dishledger.warehouse import tables
+from dishledger.warehouse.batches import period_of
 from dishledger.warehouse.store import Snapshot, Warehouse
 from dishledger.warehouse.table import Merge, Table
 
 
-def compact(warehouse: Warehouse, chosen: Iterable[Table] = tables.ALL) -> None:
-    """Rewrite each table and quarantine that has grown to several folders as one, so that reads merge nothing."""
+def compact(warehouse: Warehouse, chosen: Iterable[Table] = tables.ALL, small_bytes: int = 1 << 30) -> None:
+    """Join up the folders below `small_bytes` that loads have left within each period. Others are not touched."""
     for table in _with_quarantines(chosen):
         with warehouse.transaction() as tx:
-            if len(_folders(tx, table)) > 1:
-                tx.put(table, tx.read(table), Merge.REPLACE)
+            small = [folder for folder in tx.folders(table) if tx.folder.size(folder) < small_bytes]
+            per_period = Counter(map(period_of, small))
+            if scattered := [folder for folder in small if per_period[period_of(folder)] > 1]:
+                tx.drop(table, scattered)
+                tx.merge(replace(table, merge=Merge.APPEND), tx.scan(table, scattered))
 
 
 def unused_folders(stored: Snapshot, chosen: Iterable[Table] = tables.ALL) -> list[str]:
@@ -22,7 +28,7 @@ def unused_folders(stored: Snapshot, chosen: Iterable[Table] = tables.ALL) -> li
     The folders of a job that is still running are among them, and an older reader may still use others.
     """
     chosen = _with_quarantines(chosen)
-    used = {folder for table in chosen for folder in _folders(stored, table)}
+    used = {folder for table in chosen for folder in stored.folders(table)}
     partly_used = {dirname(folder) for folder in used}
 
     def unused_below(parent: str) -> Iterator[str]:
@@ -37,7 +43,3 @@ def unused_folders(stored: Snapshot, chosen: Iterable[Table] = tables.ALL) -> li
 
 def _with_quarantines(chosen: Iterable[Table]) -> list[Table]:
     return [each for table in chosen for each in (table, table.quarantine)]
-
-
-def _folders(stored: Snapshot, table: Table) -> list[str]:
-    return stored.folders(table) + stored.folders(table, "patches")

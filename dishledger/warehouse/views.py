@@ -87,6 +87,27 @@ def ledger(stored: Snapshot) -> DataFrame:
     return stored.read(tables.COURIER_LEDGER).drop("courier_sk")
 
 
+def payees(stored: Snapshot) -> DataFrame:
+    """Both marts as one list of who is owed what for which day or month. Each keeps its own counting and rounding."""
+    marts = {
+        "restaurant": (settlement(stored), "settlement_date"),
+        "courier": (ledger(stored), "make_date(settlement_year, settlement_month, 1)"),
+    }
+    return union_all(
+        rows.selectExpr(
+            f"'{kind}' AS payee_kind",
+            f"{kind}_id AS payee_id",
+            f"{kind}_name AS payee_name",
+            f"{start} AS period_start",
+            "orders_count",
+            "orders_total_sum",
+            "order_processing_fee",
+            f"{kind}_reward_sum AS reward",
+        )
+        for kind, (rows, start) in marts.items()
+    )
+
+
 def load_summary(stored: Snapshot) -> DataFrame:
     """Per job, the number of rows it has stored and, for facts and marts, a control total."""
     single_tables = [tables.STG_RANKS, tables.STG_LOYALTY_USERS, tables.STG_EVENTS]
@@ -94,14 +115,14 @@ def load_summary(stored: Snapshot) -> DataFrame:
     results = {table.name: stored.read(table) for table in single_tables}
     results["stg_documents"] = documents(stored)
     results["order_couriers"] = results[tables.DIM_ORDERS.name].where("courier_sk IS NOT NULL")
-    return _totals(stored.spark, results, _CONTROL_TOTALS)
+    return totals(stored.spark, results)
 
 
 def sales_progress(stored: Snapshot) -> DataFrame:
     """Per job on the way to the sales fact, its row count and its cursor, which is -1 before it accepts a row."""
     cursors = {table.name: stored.cursor(table.name) for table in _SALES_PATH}
     positions = " ".join(f"WHEN '{job}' THEN {-1 if cursor is None else cursor}L" for job, cursor in cursors.items())
-    counts = _totals(stored.spark, {table.name: stored.read(table) for table in _SALES_PATH}, {})
+    counts = totals(stored.spark, {table.name: stored.read(table) for table in _SALES_PATH})
     return counts.selectExpr("job", "row_count", f"CASE job {positions} END AS last_loaded")
 
 
@@ -112,11 +133,12 @@ def quarantine(stored: Snapshot) -> DataFrame:
     )
 
 
-def _totals(spark: SparkSession, results: Mapping[str, DataFrame], amounts: Mapping[str, str]) -> DataFrame:
+def totals(spark: SparkSession, results: Mapping[str, DataFrame]) -> DataFrame:
     """Count and sum several tables in one aggregation. A zero row per job keeps empty tables in the result."""
-    zeros = ", ".join(f"('{job}', 0, {0 if job in amounts else 'NULL'})" for job in results)
+    zeros = ", ".join(f"('{job}', 0, {0 if job in _CONTROL_TOTALS else 'NULL'})" for job in results)
     parts = [spark.sql(f"SELECT * FROM VALUES {zeros} AS zeros(job, row_count, amount)")]
     for job, rows in results.items():
-        parts.append(rows.selectExpr(f"'{job}' AS job", "1 AS row_count", f"{amounts.get(job, 'NULL')} AS amount"))
+        amount = _CONTROL_TOTALS.get(job, "NULL")
+        parts.append(rows.selectExpr(f"'{job}' AS job", "1 AS row_count", f"{amount} AS amount"))
     sums = ["sum(row_count) AS row_count", "sum(CAST(amount AS decimal(19,5))) AS amount"]
     return union_all(parts).groupBy("job").agg(*map(F.expr, sums))

@@ -52,6 +52,10 @@ class Marketplace:
     def wrapped_id(self, key):
         return {"$oid": key} if self.sometimes(0.7) else key
 
+    def rewrapped(self, text: str):
+        """Now and then, a wrapper where plain text belongs. It is unreadable until staging has removed it."""
+        return {"$oid": text} if len(self.orders) % 7 == 3 else text
+
     def wrapped_time(self, time):
         fraction = self.random.choice(["", ".9", ".123", ".999999999"])
         return {"$date": f"{time:%FT%T}{fraction}Z"} if self.sometimes(0.7) else f"{time:%F %T}"
@@ -82,7 +86,7 @@ class Marketplace:
 
     def user(self, key: str, dirt: float = 0) -> None:
         login = self.random.choice(["", " ", "É", "é", *(f"{shape}{n}" for shape in ("k", " K") for n in range(25))])
-        self.document("user_docs", key, {"name": self.random.choice(NAMES), "login": login}, dirt)
+        self.document("user_docs", key, {"name": self.rewrapped(self.random.choice(NAMES)), "login": login}, dirt)
 
     def restaurant(self, key: str, dirt: float = 0) -> None:
         prices = self.menus.get(key, {"stray": 1})
@@ -96,7 +100,7 @@ class Marketplace:
     def order(self, order: dict) -> None:
         fields = {
             "date": self.wrapped_time(order["date"]),
-            "final_status": self.random.choice(STATUSES),
+            "final_status": self.rewrapped(self.random.choice(STATUSES)),
             "restaurant": {"id": self.wrapped_id(order["restaurant"])},
             "user": {"id": self.wrapped_id(order["user"])},
         }

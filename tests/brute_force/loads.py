@@ -1,5 +1,6 @@
 """The warehouse as dictionaries, loaded one record at a time, and the queries that show its tables."""
 
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -8,12 +9,14 @@ from tests.brute_force.sources import (
     COLLECTIONS,
     NUMBERS,
     PAYMENT,
+    RECORD_FIELDS,
     cents,
     document_id,
     document_time,
     grouped,
     last_lines,
     parse_object,
+    read_fields,
     usable_date,
     valid_items,
 )
@@ -34,6 +37,13 @@ def staged_versions(sources, table):
     return [(versions[0], versions[-1]) for versions in grouped(landed, lambda record: record.key).values()]
 
 
+def as_staged(record, table):
+    """A document as the loads read it: from its staged text, which has no wrappers."""
+    staged = read_fields(unwrapped(parse_object(record.body)), RECORD_FIELDS[table])
+    staged.valid = not staged.fault and (table != "order_docs" or usable_date(staged))
+    return staged
+
+
 def float_cents(value):
     return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
 
@@ -56,13 +66,14 @@ def price_month(orders, totals, rates, tips):
 class Loaded:
     def __init__(self, sources):
         self.users, self.restaurants, self.products, self.orders, self.sales = {}, {}, {}, {}, {}
-        self.times, self.mart, self.cursors = set(), {}, defaultdict(lambda: -1)
+        self.times, self.mart, self.cursors = set(), {}, defaultdict(lambda: -math.inf)
+        self.couriers, self.deliveries, self.order_courier, self.staged_poll = {}, {}, {}, datetime.min
         self.run(sources)
-        self.load_deliveries(sources)
 
     def past_cursor(self, sources, table, job):
         start = self.cursors[job]
-        return [(first.seq, last) for first, last in staged_versions(sources, table) if first.seq > start]
+        staged = staged_versions(sources, table)
+        return [(first.seq, as_staged(last, table)) for first, last in staged if first.seq > start]
 
     def run(self, sources):
         for table, job, target in (
@@ -84,6 +95,7 @@ class Loaded:
                 self.cursors["dim_timestamps"] = position
         self.load_orders(sources)
         self.load_sales(sources)
+        self.load_deliveries(sources)
         self.fresh = self.settle()
         self.mart.update(self.fresh)
         return self
@@ -113,7 +125,7 @@ class Loaded:
         return "negative" if payment.negative_lines else None
 
     def load_sales(self, sources):
-        self.rejected_payments, start = [], self.cursors["fact_product_sales"]
+        self.rejected_payments, start = [], max(self.cursors["fact_product_sales"], -1)
         for event in sources.events:
             if event.type != PAYMENT or event.id <= start or event.ts is None or event.body is None:
                 continue
@@ -134,10 +146,13 @@ class Loaded:
         return rows
 
     def load_deliveries(self, sources):
-        self.couriers, self.deliveries, self.order_courier, self.rejected_deliveries = {}, {}, {}, []
+        self.rejected_deliveries = []
         for poll in sources.polls("courier_feed").values():
             self.couriers.update({courier.key: courier.name for courier, _ in poll if courier.valid})
         for read_ts, poll in sources.polls("delivery_feed").items():
+            if read_ts < self.staged_poll:
+                continue
+            self.staged_poll = read_ts
             for delivery, _ in poll:
                 faults = {
                     "unknown_order": delivery.order not in self.orders,
@@ -166,6 +181,28 @@ class Loaded:
                 months[courier, order.date.year, order.date.month].append(entry)
         return months
 
+    def ledger(self):
+        return [
+            (courier, self.couriers[courier], year, month, *price_pairs(orders))
+            for (courier, year, month), orders in self.courier_months().items()
+        ]
+
+    def contents(self):
+        """Per journaled job, the values of each key. For facts and marts, the last value is the one that is summed."""
+        return {
+            "dim_users": {key: (user.name, user.login) for key, user in self.users.items()},
+            "dim_restaurants": {key: (each.name, each.update_ts) for key, each in self.restaurants.items()},
+            "dim_products": {key: (item.name, item.price, owner.key) for key, (item, owner) in self.products.items()},
+            "dim_couriers": dict(self.couriers),
+            "order_couriers": {key: (order.status, self.order_courier.get(key)) for key, order in self.orders.items()},
+            "fact_product_sales": {
+                key: (*(getattr(line, name) for name in NUMBERS), line.product_cost) for key, line in self.sales.items()
+            },
+            "fact_deliveries": {key: (last.rate, last.ts, last.tip) for key, (_, last) in self.deliveries.items()},
+            "restaurant_settlement": dict(self.mart),
+            "courier_ledger": {(row[0], *row[2:4]): row for row in self.ledger()},
+        }
+
 
 def paired(orders):
     return [(line, delivery) for _, lines, deliveries in orders for line in lines for delivery in deliveries]
@@ -276,11 +313,7 @@ def restaurant_settlement(sources):
 
 
 def courier_ledger(sources):
-    loaded = Loaded(sources)
-    return [
-        (courier, loaded.couriers[courier], year, month, *price_pairs(orders))
-        for (courier, year, month), orders in loaded.courier_months().items()
-    ]
+    return Loaded(sources).ledger()
 
 
 def warehouse_full_load(sources):
@@ -299,6 +332,40 @@ def warehouse_incremental_load(sources):
     return list(Loaded(sources.as_seen_at(CUTOFF)).run(sources).mart.values())
 
 
+def courier_ledger_incremental_load(sources):
+    return Loaded(sources.as_seen_at(CUTOFF)).run(sources).ledger()
+
+
+def warehouse_load_journal(sources):
+    seen = [sources.as_seen_at(datetime(2023, 12, 1) + timedelta(days=10 * run_no)) for run_no in range(1, 12)]
+    loaded, rows = Loaded(sources.as_seen_at(datetime.min)), []
+    for run_no, known in enumerate([*seen, sources], 1):
+        before = loaded.contents()
+        for job, new in loaded.run(known).contents().items():
+            old = before[job]
+            updated = sum(new[key] != old[key] for key in new.keys() & old.keys())
+            amount = None if job.startswith(("dim_", "order_")) else sum((row[-1] for row in new.values()), Decimal(0))
+            rows.append((run_no, job, len(new.keys() - old), updated, len(old.keys() - new), len(new), amount))
+    return rows
+
+
+def stored_key_conflicts(sources):
+    offered = [
+        (f"{payment.ts:%Y-%m}", "sales", payment.id, line_no, payment.order, line.product_id)
+        for payment in sources.valid_events(PAYMENT)
+        for line_no, line in enumerate(payment.lines)
+    ]
+    deliveries = sources.valid_records("delivery_feed")
+    offered += [(f"{each.read_ts:%Y-%m}", "deliveries", each.seq, 0, each.key, "") for each in deliveries]
+    holders, rows = {}, []
+    for month, target, record_id, line_no, *key in sorted(offered):
+        first = holders.setdefault((target, *key), (month, record_id, line_no))
+        if first != (month, record_id, line_no):
+            reason = "repeated_in_batch" if first[0] == month else "already_stored"
+            rows.append((target, record_id, line_no, *key, reason, first[1]))
+    return rows
+
+
 def incremental_settlement_drift(sources):
     marts = warehouse_incremental_load(sources), restaurant_settlement(sources)
     stored, fresh = ({(row[0], row[2]): row[-1] for row in mart} for mart in marts)
@@ -311,7 +378,7 @@ def incremental_settlement_drift(sources):
 
 def warehouse_replay_from_staging(sources):
     loaded = Loaded(sources.as_seen_at(CUTOFF))
-    loaded.cursors.clear()
+    loaded.cursors = defaultdict(lambda: -1)
     return [(*row, key not in loaded.fresh) for key, row in loaded.run(sources).mart.items()]
 
 
@@ -319,7 +386,7 @@ def warehouse_restart_after_stop(sources):
     cursors = Loaded(sources).cursors
     cursors["stg_events"] = max((row[0] for row in stg_events(sources)), default=-1)
     jobs = (stg_events, dim_users, dim_restaurants, dim_products, dim_timestamps, dim_orders, fact_product_sales)
-    return [(job.__name__, len(job(sources)), cursors[job.__name__]) for job in jobs]
+    return [(job.__name__, len(job(sources)), max(cursors[job.__name__], -1)) for job in jobs]
 
 
 def settlement_month_backfill(sources):

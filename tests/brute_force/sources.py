@@ -188,9 +188,10 @@ class Sources:
         for table, rows in self.rows.items():
             for row in sorted(rows, key=lambda row: row.get("seq", row.get("id"))):
                 time = row.get("read_ts") or row["event_ts"]
-                if time is not None and time >= cutoff:
+                if time is None or time < cutoff:
+                    seen[table].append(row)
+                elif not table.endswith("_feed"):
                     break
-                seen[table].append(row)
         return Sources(seen)
 
     @cached_property

@@ -6,6 +6,7 @@ from dishledger import cli
 from dishledger.cli import main
 from dishledger.queries.catalog import QUERIES
 from dishledger.sources.documents import JsonExport
+from dishledger.sources.extract import Scope
 from dishledger.sources.paged import HttpService
 from dishledger.sources.relational import JdbcDatabase
 from tests.builders import at
@@ -53,6 +54,7 @@ def test_extract_polls_the_configured_sources_in_utc(spark, tmp_path, monkeypatc
     )
     polls = []
     monkeypatch.setattr(cli, "extract_sources", lambda _, *where, **systems: polls.append([*where, *systems.values()]))
-    main(["extract", "--landing", "landing", "--sources", str(settings), "--as-of", "2024-04-01T03:00+03:00"], spark)
+    when = ["--as-of", "2024-04-01T03:00+03:00", "--document-days", "all"]
+    main(["extract", "--landing", "landing", "--sources", str(settings), *when], spark)
     systems = [JdbcDatabase("jdbc:example:loyalty", connections=2), JsonExport("exports")]
-    assert polls == [["landing", at("2024-04-01"), *systems, HttpService("https://couriers.invalid")]]
+    assert polls == [["landing", at("2024-04-01"), *systems, HttpService("https://couriers.invalid"), Scope(None, 7)]]

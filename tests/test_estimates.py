@@ -7,7 +7,12 @@ from decimal import Decimal
 import pytest
 
 from dishledger.queries import marketplace
-from dishledger.reports.estimates import frequent_keys, order_value_quantiles
+from dishledger.reports.estimates import (
+    distinct_customers,
+    frequent_keys,
+    order_value_quantiles,
+    store_customer_sketches,
+)
 from tests.brute_force.reports import cube_groups, month_of
 from tests.brute_force.sources import PAYMENT, grouped
 from tests.comparison import frame, rows_of
@@ -27,6 +32,13 @@ def test_distinct_customers(spark, folder, sources_in):
         assert abs(estimate - exact) <= max(0.05 * exact, 1)
 
 
+def test_later_orders_are_added_to_a_stored_month(spark, warehouse):
+    for users in (spark.range(100), spark.range(95, 110)):
+        orders = users.selectExpr("'r1' AS restaurant_id", "TIMESTAMP_NTZ '2024-01-05' AS order_ts", "id AS user_id")
+        sketches = store_customer_sketches(warehouse, orders)
+    assert set(rows_of(distinct_customers(sketches).select("orders", "customers"))) == {(115, 110)}
+
+
 def test_order_value_quantiles(spark, folder, sources_in):
     values = sources_in(folder).order_values
     valued = [order for order in sources_in(folder).closed_orders if order.key in values]

@@ -1,5 +1,6 @@
 """The stored warehouse over several runs, starting from a case small enough to check by hand."""
 
+import json
 import shutil
 from datetime import date
 from decimal import Decimal
@@ -12,13 +13,17 @@ from pyspark.errors import AnalysisException
 from dishledger.cli import main
 from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
+from dishledger.queries import finance
+from dishledger.queries.data_quality import pending_orders
 from dishledger.queries.operations import warehouse_incremental_load
 from dishledger.sources.landing import ORDER_DOCS, Landing
-from dishledger.warehouse import core_jobs, exports, registers, tables, views
+from dishledger.streaming.follow import follow
+from dishledger.warehouse import exports, first_wins, registers, tables, views
+from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
 from dishledger.warehouse.store import Warehouse
 from tests.builders import LandingBuilder, at, line
-from tests.comparison import assert_matches_brute_force, assert_same_rows, rows_of
+from tests.comparison import assert_matches_brute_force, assert_same_rows, plan_of, rows_of
 
 
 def amounts(text: str) -> list[Decimal]:
@@ -53,6 +58,16 @@ def first_day() -> LandingBuilder:
     return day
 
 
+def as_polls(sources: LandingBuilder, folder: Path, files: int = 1) -> str:
+    """Landing tables that a stream can follow. Each is one folder, whose later rows are in its older files."""
+    for table in Path(sources.write(folder / "files")).iterdir():
+        poll, rows = folder / "landing" / table.name / "poll", pq.read_table(table)
+        poll.mkdir(parents=True)
+        for part in reversed(range(files)):
+            pq.write_table(rows[part * len(rows) // files : (part + 1) * len(rows) // files], poll / f"{part}.parquet")
+    return str(folder / "landing")
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("first_day")
@@ -165,12 +180,9 @@ def test_streams_carry_on_from_where_the_last_load_stopped(spark, warehouse, tmp
     sources = first_day()
     sources.payment("o3", line("p3", 1, 4000))
     sources.delivery("d3", "o3", "c1", 5, "2024-02-01 00:40:00")
-    for table in Path(sources.write(tmp_path / "files")).iterdir():
-        poll = tmp_path / "landing" / table.name / "poll"
-        poll.mkdir(parents=True)
-        shutil.copy(table, poll)
+    landing_dir = as_polls(sources, tmp_path)
     for name in ("restaurant_settlement", "courier_ledger"):
-        main(["stream", name, "--landing", str(tmp_path / "landing"), "--warehouse", warehouse.folder.root], spark)
+        main(["stream", name, "--landing", landing_dir, "--warehouse", warehouse.folder.root], spark)
 
     rewards = views.settlement(warehouse.snapshot()).select("restaurant_id", "restaurant_reward_sum")
     assert sorted(rows_of(rewards)) == [("r1", Decimal("1212.88")), ("r2", 3000)]
@@ -178,6 +190,98 @@ def test_streams_carry_on_from_where_the_last_load_stopped(spark, warehouse, tmp
     assert sorted(rows_of(months)) == [("c1", 1, 490), ("c1", 2, 400)]
 
 
+@pytest.mark.parametrize(
+    "jobs, streams",
+    [
+        (["dim_orders", "dim_products"], ["product_sales", "restaurant_settlement"]),
+        (["dim_orders", "dim_products"], ["restaurant_settlement", "product_sales"]),
+        (["fact_product_sales", "fact_deliveries"], ["courier_ledger"]),
+        (["fact_deliveries", "dim_products"], ["product_sales", "payouts"]),
+    ],
+)
+def test_a_mart_stream_misses_nothing_that_another_job_loaded_first(spark, loaded, tmp_path, jobs, streams):
+    landing_dir, warehouse = as_polls(first_day(), tmp_path), Warehouse(spark, str(tmp_path / "new"))
+    run_jobs(warehouse, jobs_behind(*jobs), Landing(spark, landing_dir))
+    for name in streams:
+        follow(name, landing_dir, warehouse)
+    view = {"courier_ledger": views.ledger, "payouts": views.payees}.get(streams[-1], views.settlement)
+    assert_same_rows(view(warehouse.snapshot()), view(loaded))
+
+
+def test_a_poll_in_several_files_loses_no_row_under_a_batch_bound(spark, loaded, tmp_path):
+    landing_dir, warehouse = as_polls(first_day(), tmp_path, files=2), Warehouse(spark, str(tmp_path / "new"))
+    run_jobs(warehouse, jobs_behind("dim_orders", "dim_products", "dim_couriers"), Landing(spark, landing_dir))
+    follow("payouts", landing_dir, warehouse, max_files=1)
+    assert warehouse.snapshot().cursor("stream_payouts") == 1
+    assert_same_rows(views.payees(warehouse.snapshot()), views.payees(loaded))
+
+
+def test_a_batch_neither_reads_nor_writes_the_sales_and_marts_of_other_months(warehouse, tmp_path):
+    sources = first_day()
+    sources.payment("o3", line("p3", 1, 4000))
+    sources.delivery("d3", "o3", "c1", 5, "2024-02-01 00:40:00")
+    for table in ("loyalty_outbox", "delivery_feed"):
+        del sources.rows[table][:-1]
+
+    def january() -> list[str]:
+        pruned = (tables.FACT_PRODUCT_SALES, *tables.MARTS)
+        return [folder for table in pruned for folder in warehouse.snapshot().folders(table, ["2024-01"])]
+
+    # These copies are corrupted on purpose, so that opening one would fail the stream.
+    untouched = january()
+    for file in (file for folder in untouched for file in Path(warehouse.folder.path(folder)).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+    follow("payouts", as_polls(sources, tmp_path), warehouse)
+    assert len(untouched) == 3 and january() == untouched
+    february = warehouse.snapshot().read(tables.COURIER_LEDGER, ["2024-02"])
+    assert rows_of(february.select("courier_id", "courier_reward_sum")) == [("c1", 400)]
+
+
+def test_a_delivery_whose_order_waited_is_paid_without_a_new_poll(load):
+    sources = first_day()
+    sources.order("o5", "r2", "late", "2024-03-01 09:00:00")
+    sources.payment("o5", line("p3", 1, 3000))
+    sources.delivery("d7", "o5", "c2", 5, "2024-03-01 09:30:00")
+    in_march = "settlement_month = 3"
+    assert views.ledger(load(sources, "courier_ledger")).where(in_march).isEmpty()
+    sources.user("late")
+    paid = views.ledger(load(sources, "courier_ledger")).where(in_march)
+    assert rows_of(paid.select("courier_id", "courier_reward_sum")) == [("c2", 300)]
+
+
+def test_an_amount_too_large_for_a_mart_sets_only_its_own_row_aside(spark, loaded, load):
+    sources = first_day()
+    sources.order("o5", "r2", "u1", "2024-03-01 09:00:00")
+    sources.payment("o5", line("p3", 1, 2_000_000_000_000))
+    sources.delivery("d7", "o5", "c2", 5, "2024-03-01 09:30:00")
+    stored = load(sources, "restaurant_settlement", "courier_ledger")
+    assert_same_rows(views.payees(stored), views.payees(loaded))
+    set_aside = dict(rows_of(views.quarantine(stored).where("reason = 'amount_too_large'").select("target", "payload")))
+    assert json.loads(set_aside["restaurant_settlement"])["settlement_date"] == "2024-03-01"
+    assert json.loads(set_aside["courier_ledger"])["courier_id"] == "c2"
+
+
+def test_audits_of_a_stored_warehouse_parse_nothing_and_agree_with_a_rebuild(spark, loaded, tmp_path):
+    landing_dir = first_day().write(tmp_path / "landing")
+    for audit in (finance.mart_reconciliation, finance.courier_overpayment_audit):
+        stored = audit(spark, "unused", loaded.folder.root)
+        assert "Json" not in plan_of(stored)
+        assert_same_rows(stored, audit(spark, landing_dir))
+    assert pending_orders(spark, "unused", loaded.folder.root).isEmpty()
+    main(["query", "settlement_rollup", "--warehouse", loaded.folder.root, "--output", str(tmp_path / "out")], spark)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), finance.settlement_rollup(spark, landing_dir))
+
+
+def test_in_strict_mode_one_conflict_leaves_the_table_as_it_was(spark, warehouse, tmp_path):
+    payments = current.payments(Landing(spark, first_day().write(tmp_path / "landing")))
+    lines = current.payment_lines(payments).withColumnRenamed("event_id", "record_id")
+    first_wins.append_batch(warehouse, first_wins.FIRST_SALES, lines.where("record_id <= 3"), strict=True)
+    before = warehouse.snapshot().manifest
+    with pytest.raises(ConstraintError, match="unique"):
+        first_wins.append_batch(warehouse, first_wins.FIRST_SALES, lines.where("record_id >= 3"), strict=True)
+    assert warehouse.snapshot().manifest == before and warehouse.read(first_wins.FIRST_SALES).count() == 3
+
+
 def test_a_poll_without_any_readable_key_empties_the_staged_roster(load):
     sources = first_day()
     sources.record("courier_feed", "service unavailable")
@@ -210,13 +314,14 @@ def test_a_later_load_is_the_same_when_its_dimensions_are_too_large_to_broadcast
     assert_matches_brute_force("warehouse_incremental_load", settlement, sources_in(awkward_dir))
 
 
-def test_the_ledger_is_stored_in_courier_and_month_order(loaded, warehouse, many_slices):
-    months = loaded.read(tables.COURIER_LEDGER).drop("settlement_month")
+def test_each_month_of_the_ledger_is_stored_in_courier_order(loaded, warehouse, many_slices):
+    table = tables.COURIER_LEDGER
+    months = loaded.read(table).drop("settlement_month").sort("courier_id", ascending=False)
     with warehouse.transaction() as tx:
-        core_jobs.replace_ledger(tx, months.selectExpr("*", "explode(sequence(12, 1)) AS settlement_month"))
-    files = sorted(Path(tx.folder.path(*tx.folders(tables.COURIER_LEDGER))).glob("*.parquet"))
+        tx.merge(table, months.selectExpr("*", "explode(sequence(12, 1)) AS settlement_month"))
+    files = sorted(file for folder in tx.folders(table) for file in Path(tx.folder.path(folder)).glob("*.parquet"))
     stored = [row for file in files for row in rows_of(pq.read_table(file, columns=["courier_id", "settlement_month"]))]
-    assert len(files) > 1 and stored == [(courier, month) for courier in ("c1", "c2") for month in range(1, 13)]
+    assert stored == [(courier, month) for month in range(1, 13) for courier in ("c1", "c2")]
 
 
 def test_merging_the_same_payments_again_changes_no_line(spark, warehouse, tmp_path):
@@ -243,7 +348,7 @@ def test_exporting_again_replaces_the_export(warehouse):
     for _ in range(2):
         assert exports.export_sales_star(warehouse).count() == 5
     days = [Path(folder).name for folder in warehouse.snapshot().folders(exports.SALES_STAR)]
-    assert days == ["day=2024-01-31", "day=2024-02-01"]
+    assert days == ["period=2024-01-31", "period=2024-02-01"]
 
 
 def test_restating_a_month_twice_leaves_the_same_table(spark, loaded, warehouse, tmp_path):
@@ -252,7 +357,9 @@ def test_restating_a_month_twice_leaves_the_same_table(spark, loaded, warehouse,
     sources.payment("o1", line("p1", 1, 1))
     sources.payment("o3", line("p3", 1, 4000))
     fresh = Rebuild(Landing(spark, sources.write(tmp_path / "landing"))).restaurant_settlement
+    january = warehouse.snapshot().folders(exports.SETTLEMENT_BY_MONTH, ["2024-01"])
     for previous in ("-250", "3000"):
         restated = exports.restate_month(warehouse, fresh, date(2024, 2, 1))
         rewards = restated.select("restaurant_reward_sum", "previous_reward_sum")
         assert_same_rows(rewards, [tuple(amounts("1212.88 1212.88")), tuple(amounts(f"3000 {previous}"))])
+    assert warehouse.snapshot().folders(exports.SETTLEMENT_BY_MONTH, ["2024-01"]) == january

@@ -17,6 +17,7 @@ from dishledger.plans import current
 from dishledger.queries import predictions
 from dishledger.queries.defaults import CUTOFF, FORECAST_START
 from dishledger.sources.landing import Landing
+from tests.brute_force.loads import restaurant_settlement
 from tests.brute_force.reports import seconds_to_deliver
 from tests.brute_force.sources import grouped
 from tests.builders import at
@@ -173,3 +174,11 @@ def test_planted_anomalies_are_the_days_marked_for_review(spark):
     assert scored.count() == len(sales)
     flagged = dict(rows_of(scored.where("needs_review").select("settlement_date", "main_signal")))
     assert flagged.keys() == {date(2024, 3, 1), date(2024, 3, 2)} and flagged[date(2024, 3, 2)] == "bonus_use"
+
+
+def test_every_settled_day_is_scored_and_few_need_review(spark, folder, sources):
+    scored = predictions.settlement_anomaly_scores(spark, folder).toArrow()
+    days = scored.select(["restaurant_id", "settlement_date", "restaurant_reward_sum"])
+    assert_same_rows(days, [(row[0], row[2], row[-1]) for row in restaurant_settlement(sources)])
+    assert min(scored["anomaly_score"].to_pylist()) >= 0
+    assert 0 < sum(scored["needs_review"].to_pylist()) < 0.03 * len(scored)

@@ -1,15 +1,16 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
-from itertools import pairwise
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from dishledger import files
-from dishledger.operators.lookups import lookup_table, splittable
+from dishledger.operators.lookups import key_set, lookup_table, splittable
 from dishledger.operators.ordering import top_per_group
 from dishledger.plans import current, staging
+from dishledger.plans.rebuild import Rebuild
 from dishledger.queries.catalog import QUERIES
 from dishledger.sources import payloads
 from dishledger.sources.landing import DELIVERY_FEED, ORDER_DOCS, Landing
@@ -78,18 +79,36 @@ def test_a_lookup_table_is_broadcast_only_if_its_measured_size_allows(spark, con
     assert joined.count() == 100
 
 
-def test_looking_up_a_few_keys_filters_rows_and_patches_before_any_shuffle(spark, warehouse, configure):
+def test_looking_up_a_few_keys_filters_the_scan_and_shuffles_nothing(spark, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     table = Table("counters", {"id": "bigint", "version": "int"}, key=("id",), merge=Merge.UPSERT)
     with warehouse.transaction() as tx:
         for version in range(3):
             tx.merge(table, spark.range(version, 20_000).withColumn("version", F.lit(version)))
-    found = tx.lookup(table, spark.range(3))
-    operators = re.findall(r"^\(\d+\) (Scan|BroadcastHashJoin|Exchange)", plan_of(found), re.MULTILINE)
-    assert {following for operator, following in pairwise(operators) if operator == "Scan"} == {"BroadcastHashJoin"}
+    found = tx.lookup(table, key_set(spark.range(3), ["id"]))
+    assert "LessThanOrEqual(id,2)" in plan_of(found) and "hashpartitioning" not in plan_of(found)
     assert sorted(rows_of(found)) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_payment_lines_are_shuffled_only_by_their_sale(landing):
+    assert re.findall(r"hashpartitioning\((\w+)", plan_of(Rebuild(landing).sales)) == ["order_sk"]
+
+
+def test_a_restated_month_is_cut_out_before_payments_meet_products_or_are_summed(landing):
+    lines = Rebuild(landing, month=date(2024, 2, 1)).resolved_payments
+    assert rows_of(lines.selectExpr("month(filed_on)").distinct()) == [(2,)]
+
+
+@pytest.mark.parametrize("name", ["bonus_balance_reconciliation", "loyalty_rank_history"])
+def test_nested_running_totals_scan_and_shuffle_the_sorted_events_once(spark, awkward_dir, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert len(re.findall(r"Scan ExistingRDD.*\nOutput.*event_id", plan)) == plan.count("hashpartitioning(_slice") == 1
+
+
+def test_accounts_are_not_sorted_to_find_their_earned_rank(spark, awkward_dir):
+    assert "_slice" not in plan_of(QUERIES["loyalty_account_state"](spark, awkward_dir))
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = (files.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

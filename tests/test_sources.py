@@ -12,8 +12,10 @@ from dishledger.queries import layers
 from dishledger.sources import landing as source
 from dishledger.sources import paged
 from dishledger.sources.documents import ConnectorStore, JsonExport
-from dishledger.sources.extract import extract_sources, poll_summary
+from dishledger.sources.extract import Scope, extract_sources, poll_summary
 from dishledger.sources.relational import JdbcDatabase
+from dishledger.warehouse import tables
+from dishledger.warehouse.load import load_warehouse
 from tests.builders import at
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
@@ -63,6 +65,24 @@ def test_typed_documents_become_json_with_utc_times_and_nulls(spark, tmp_path):
     assert bodies == [('{"_id":"u1","name":null,"update_ts":"2024-03-24 00:00:01"}',)]
 
 
+def test_a_rare_key_survives_a_connector_that_gives_whole_documents(spark, tmp_path):
+    body = '{"_id": "u1", "update_ts": "2024-03-25 00:00:00", "rare": {"deep": 1.10}}'
+    spark.sql(f"SELECT 'u1' AS _id, '{body}' AS raw").write.parquet(str(tmp_path / "users"))
+    store = ConnectorStore("parquet", {"path": f"{tmp_path}/{{collection}}"}, json_column="raw")
+    assert rows_of(store.changed_since(spark, "users", at("2024-03-24")).select("body")) == [(body,)]
+
+
+def test_a_widened_first_poll_loads_a_month_old_user(spark, database, tmp_path):
+    user = {"_id": "u1", "name": "Old Hand", "login": "old", "update_ts": "2024-03-01 00:00:00"}
+    for collection in ("users", "restaurants", "orders"):
+        (tmp_path / collection).write_text(json.dumps(user))
+    landing_dir, systems = str(tmp_path / "landing"), (database[0], JsonExport(str(tmp_path)), service_with(1))
+    extract_sources(spark, landing_dir, AS_OF, *systems, Scope(document_days=40, delivery_days=None))
+    stored = load_warehouse(spark, landing_dir, str(tmp_path / "warehouse"), ["dim_users", "stg_deliveries"], 40)
+    assert rows_of(stored.read(tables.DIM_USERS).select("user_name")) == [("Old Hand",)]
+    assert "from" not in json.loads(stored.read(tables.STG_DELIVERIES).first().object_value)
+
+
 @pytest.mark.parametrize("count, readers", [(0, 2), (49, 1), (50, 3), (101, 2), (1000, 7)])
 def test_every_object_is_read_exactly_once(spark, count, readers):
     rows = rows_of(paged.read_couriers(spark, service_with(count), readers))

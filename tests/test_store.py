@@ -1,14 +1,16 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from dishledger.warehouse.checks import ConstraintError
+from dishledger.operators.lookups import key_set
+from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.manifests import ConflictError
 from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import Merge, Table
+from dishledger.warehouse.table import Grain, Merge, Partitioning, Table
 from dishledger.warehouse.upkeep import compact, unused_folders
-from tests.comparison import assert_same_rows, frame
+from tests.comparison import assert_same_rows, frame, plan_of
 
 SHELVES = Table("shelves", {"shelf_sk": "int"}, key=("shelf_sk",), merge=Merge.APPEND, surrogate="shelf_sk")
 ITEMS = Table(
@@ -20,6 +22,13 @@ ITEMS = Table(
     checks=("stock >= 0",),
     parents=(SHELVES,),
 )
+READINGS = Table(
+    "readings",
+    {"id": "int", "day": "string", "value": "int"},
+    key=("id",),
+    merge=Merge.UPSERT,
+    partitioning=Partitioning("day", follows_key=False),
+)
 
 
 def merge_into(warehouse: Warehouse, table: Table, *rows: tuple) -> None:
@@ -31,6 +40,12 @@ def data_files(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.folder.root).rglob("*.parquet"))
 
 
+@pytest.fixture
+def warehouse(warehouse):
+    merge_into(warehouse, SHELVES, (1,), (2,), (7,))
+    return warehouse
+
+
 @pytest.mark.parametrize(
     "table, expected",
     [
@@ -48,7 +63,7 @@ def test_a_batch_is_merged_as_its_table_declares(spark, warehouse, table, expect
 
 
 def test_rows_stored_before_a_nullable_column_existed_read_as_null_there(warehouse):
-    merge_into(warehouse, replace(ITEMS, columns={"item": "string", "stock": "int"}), ("a", 1), ("b", 1))
+    merge_into(warehouse, replace(ITEMS, columns={"item": "string", "stock": "int"}, parents=()), ("a", 1), ("b", 1))
     merge_into(warehouse, ITEMS, ("b", 7, 1))
     assert_same_rows(warehouse.read(ITEMS), [("a", None, 1), ("b", 7, 1)])
 
@@ -82,20 +97,30 @@ def test_a_failed_transaction_publishes_nothing(spark, warehouse):
         (("b", 9, 1), "shelf_sk in shelves"),
     ],
 )
-def test_a_batch_that_breaks_a_rule_is_refused_whole(spark, tmp_path, row, rule):
-    warehouse = Warehouse(spark, str(tmp_path), verify_keys=True)
-    merge_into(warehouse, SHELVES, (1,))
+def test_a_batch_that_breaks_a_rule_is_refused_whole(warehouse, row, rule):
     with pytest.raises(ConstraintError, match=rule):
         merge_into(warehouse, ITEMS, ("a", None, 1), row)
     assert not warehouse.snapshot().has(ITEMS)
 
 
+def test_a_stored_key_cannot_be_appended_and_a_stored_surrogate_cannot_be_reused(warehouse):
+    with pytest.raises(ConstraintError, match=r"unique \(shelf_sk\)"):
+        merge_into(warehouse, SHELVES, (3,), (2,))
+    numbered = replace(ITEMS, surrogate="stock")
+    merge_into(warehouse, numbered, ("a", 1, 5))
+    with pytest.raises(ConstraintError, match=r"unique \(stock\)"):
+        merge_into(warehouse, numbered, ("b", 1, 5))
+    with pytest.raises(ConstraintError, match="shelf_sk in shelves"):
+        merge_into(warehouse, numbered, ("a", 3, 5))
+    assert (warehouse.read(SHELVES).count(), warehouse.read(ITEMS).count()) == (3, 1)
+
+
 def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     other_job = Warehouse(spark, warehouse.folder.root)
     with warehouse.transaction() as tx:
         tx.merge(ITEMS, frame(spark, [("a", 1, 1)], ITEMS.schema))
-        merge_into(other_job, SHELVES, (1,))
-    assert other_job.snapshot().has(ITEMS) and warehouse.snapshot().has(SHELVES)
+        merge_into(other_job, SHELVES, (3,))
+    assert other_job.snapshot().has(ITEMS) and warehouse.read(SHELVES).count() == 4
 
     with pytest.raises(ConflictError), warehouse.transaction() as tx:
         tx.merge(ITEMS, frame(spark, [("a", 1, 2)], ITEMS.schema))
@@ -103,26 +128,62 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     assert_same_rows(warehouse.read(ITEMS), [("a", 1, 3)])
 
 
-def test_patches_stay_few_and_compaction_changes_no_row(warehouse):
-    merge_into(warehouse, ITEMS, ("untouched", 1, 0))
-    first_version, first_files = warehouse.read(ITEMS), data_files(warehouse)
-    for stock in range(12):
-        merge_into(warehouse, ITEMS, (f"item {stock % 3}", 1, stock))
-    expected = [("untouched", 1, 0), ("item 0", 1, 9), ("item 1", 1, 10), ("item 2", 1, 11)]
-    assert len(warehouse.snapshot().folders(ITEMS, "patches")) <= 8
-    assert_same_rows(warehouse.read(ITEMS), expected)
-
-    compact(warehouse, [ITEMS])
-    assert warehouse.snapshot().folders(ITEMS, "patches") == []
-    assert_same_rows(warehouse.read(ITEMS), expected)
-    assert first_files < data_files(warehouse)
-    assert_same_rows(first_version, [("untouched", 1, 0)])
+def test_what_a_load_writes_does_not_grow_with_history(warehouse):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in data_files(warehouse))
+
+    written = []
+    for load in range(26):
+        before = rows_on_disk()
+        new_and_one_revised = range(max(100 * load - 1, 0), 100 * (load + 1))
+        merge_into(warehouse, READINGS, *((key, "2024-01-01", load) for key in new_and_one_revised))
+        written.append(rows_on_disk() - before)
+    # A load writes its batch as offered and as stored, and the rest of the one folder that held the revised row.
+    assert written == [100, 301] + [302] * 24
+    assert_same_rows(warehouse.read(READINGS), [(key, "2024-01-01", min((key + 1) // 100, 25)) for key in range(2600)])
+    assert "Join" not in plan_of(warehouse.read(READINGS))
+
+
+def test_only_folders_with_a_changed_row_are_rewritten(warehouse):
+    rows = [(1, "2024-01-05", 0), (2, "2024-02-05", 0), (3, "2024-02-06", 0), (4, "2024-03-05", 0)]
+    merge_into(warehouse, READINGS, *rows)
+    first = warehouse.snapshot()
+    merge_into(warehouse, READINGS, *rows[1:])
+    assert warehouse.snapshot().manifest == first.manifest
+
+    merge_into(warehouse, READINGS, rows[0], (2, "2024-04-01", 9))
+    rewritten = set(first.folders(READINGS)) - set(warehouse.snapshot().folders(READINGS))
+    assert rewritten == set(first.folders(READINGS, ["2024-02"]))
+    assert_same_rows(warehouse.snapshot().read(READINGS, ["2024-02", "2024-04-30"]), [rows[2], (2, "2024-04-01", 9)])
+    assert_same_rows(first.read(READINGS), rows)
+
+
+def test_daily_and_monthly_folders_mix_and_a_lookup_opens_only_its_own(spark, warehouse):
+    table = replace(READINGS, partitioning=Partitioning("day"))
+    daily = Warehouse(spark, warehouse.folder.root, Grain.DAY)
+    merge_into(warehouse, table, (1, "2024-01-05", 0), (2, "2024-02-05", 0))
+    merge_into(daily, table, (2, "2024-02-05", 1), (3, "2024-02-06", 1), (4, "2024-02-07", 1))
+    merge_into(warehouse, table, (3, "2024-02-06", 2))
+    keys = key_set(warehouse.read(table).where("id IN (2, 3)"), ["id", "day"], day="day")
+    found = warehouse.snapshot().lookup(table, keys)
+    assert_same_rows(found, [(2, "2024-02-05", 1), (3, "2024-02-06", 2)])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"period=2024-02-05", "period=2024-02"}
+
+
+def test_compaction_joins_the_folders_of_a_period_and_changes_no_row(warehouse):
+    rows = [(1, "2024-01-05", 0), (2, "2024-02-05", 0), (3, "2024-02-06", 0)]
+    for row in rows:
+        merge_into(warehouse, READINGS, row)
+    [january] = warehouse.snapshot().folders(READINGS, ["2024-01"])
+    compact(warehouse, [READINGS])
+    assert len(warehouse.snapshot().folders(READINGS)) == 2 and january in warehouse.snapshot().folders(READINGS)
+    assert_same_rows(warehouse.read(READINGS), rows)
 
 
 def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, warehouse):
     verdicts = "record_id bigint, reason string, payload string"
     for key in (1, 2):
-        rows = [("a", 1, key, key, None, None), (None, None, None, -key, "broken", "")]
+        rows = [(f"item {key}", None, key, key, None, None), (None, None, None, -key, "broken", "")]
         with warehouse.transaction() as tx:
             tx.load(ITEMS, frame(spark, rows[:key], f"{ITEMS.schema}, {verdicts}"))
     assert unused_folders(warehouse.snapshot(), [ITEMS]) == []
@@ -130,18 +191,6 @@ def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, wareho
     compact(warehouse, [ITEMS])
     folders = unused_folders(warehouse.snapshot(), [ITEMS])
     unused = {file for folder in folders for file in Path(folder).rglob("*.parquet")}
-    read = warehouse.read(ITEMS).inputFiles() + warehouse.read(ITEMS.quarantine).inputFiles()
+    read = [file for table in (SHELVES, ITEMS, ITEMS.quarantine) for file in warehouse.read(table).inputFiles()]
     in_use = {Path(file.removeprefix("file://")) for file in read}
     assert unused and data_files(warehouse) - unused == in_use
-
-
-def test_replacing_one_folder_leaves_the_others_alone(spark, warehouse):
-    table = replace(ITEMS, merge=Merge.REPLACE, folder_per=("shelf", "string(shelf_sk)"))
-    merge_into(warehouse, table, ("a", 1, 1), ("b", 2, 1), ("c", 3, 1))
-    first_shelf = warehouse.snapshot().folders(table)[0]
-    fresh = frame(spark, [("a", 1, 9), ("d", 2, 9)], table.schema)
-    with warehouse.transaction() as tx:
-        tx.replace_folder(table, "2", fresh)
-        tx.replace_folder(table, "3", fresh)
-    assert first_shelf in warehouse.snapshot().folders(table)
-    assert_same_rows(warehouse.read(table), [("a", 1, 1), ("d", 2, 9)])
