@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import GOLDEN, Lists, RunHasher, list_array, mix, offsets_of, ranges, sums, word_hashes
-from dishledger.llm.steps import Columns, identified_texts, map_slices, save, unused_name, with_shared_key
+from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save, unused_name, with_shared_key
 from dishledger.operators.lookups import splittable
 
 _PLACE = ["doc_id", "line_no"]
@@ -58,18 +58,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) ->
     describe = partial(_describe_lines, max_edits=max_edits, min_words=min_words)
     lines = save(map_slices(texts, describe, _LINE_SCHEMA), "lines")
     is_copy = F.coalesce(F.struct(*_PLACE) != F.col("earliest"), F.lit(False)).alias("is_copy")
-    judged = save(lines.join(_earliest_holders(lines, _DIGEST), _DIGEST, "left").select(*_PLACE, "keys", is_copy), "lines")
+    judged = lines.join(_earliest_holders(lines, _DIGEST), _DIGEST, "left")
+    judged = save(judged.select(*_PLACE, "keys", is_copy), "lines")
 
     segments = judged.where("NOT is_copy").select(*_PLACE, F.explode("keys").alias("key"))
     wanted = _per_document(with_shared_key(segments), "numbers")
     numbered = F.arrays_zip(F.col("numbers").alias("line_no"), _lines_at(F.col("numbers")).alias("text"))
-    suspects = texts.join(save(wanted, "suspects"), "doc_id").select("doc_id", F.inline(numbered))
+    suspects = texts.join(corpus_sized(save(wanted, "suspects")), "doc_id").select("doc_id", F.inline(numbered))
     return judged.where("is_copy").select(*_PLACE).union(_near_repeats(save(suspects, "suspects"), max_edits))
 
 
 def _cut_lines(docs: DataFrame, places: DataFrame, removed: str) -> DataFrame:
     """Cut the lines at `places` from `text`, and list their numbers in the new column `removed`."""
-    marked = docs.join(save(_per_document(places, removed), "removed-lines"), "doc_id", "left")
+    marked = docs.join(corpus_sized(save(_per_document(places, removed), "removed-lines")), "doc_id", "left")
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), removed)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(F.array_join(_lines_at(kept_numbers), "\n"))
     return marked.withColumns({"text": text, removed: F.coalesce(removed, F.array())})
@@ -87,7 +88,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _earliest_holders(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     holders = lines.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("lines"))
-    return splittable(holders.where("lines > 1").drop("lines"))
+    return corpus_sized(splittable(holders.where("lines > 1").drop("lines")))
 
 
 def _per_document(places: DataFrame, name: str) -> DataFrame:

@@ -54,13 +54,18 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. It is never broadcast, so every size runs the same plan."""
+    return rows.hint("merge")
+
+
 def with_shared_key(rows: DataFrame) -> DataFrame:
     """The rows whose `key` occurs more than once, with the number of its `holders`.
 
     Keys are counted before the shuffle, and Spark can split the join on a hot one.
     """
     counts = rows.groupBy("key").agg(F.count("*").alias("holders"))
-    return rows.join(save(counts.where("holders > 1"), "shared-keys"), "key")
+    return rows.join(corpus_sized(save(counts.where("holders > 1"), "shared-keys")), "key")
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str):
