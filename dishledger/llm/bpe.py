@@ -49,7 +49,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add `decoded`, the text of `token_ids` with its special tokens. Null lists, null ids and unknown ids give none."""
+    """Add `decoded`, the text of `token_ids` with its special tokens. Nulls and unknown ids give no text."""
     codec = _broadcast_codec(encoded, tokenizer_file)
 
     def decode(ids: pa.ListArray) -> Columns:
@@ -181,8 +181,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _check_supported(spec: dict, text_rules: str) -> None:
     model = spec["model"]
-    endings = {"", model.get("end_of_word_suffix") or ""}
-    if model["type"] != "BPE" or any(symbol + end not in model["vocab"] for symbol in _BYTE_OF_SYMBOL for end in endings):
+    alphabet = {symbol + end for symbol in _BYTE_OF_SYMBOL for end in ("", model.get("end_of_word_suffix") or "")}
+    if model["type"] != "BPE" or not alphabet.issubset(model["vocab"]):
         raise ValueError("Only byte-level BPE tokenizers are supported")
     if any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")):
         raise ValueError("Dropout, subword prefixes and ignore_merges are not supported")

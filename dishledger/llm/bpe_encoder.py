@@ -29,8 +29,8 @@ class BacktrackingEncoder:
             # A merge whose parts never stand side by side never happens.
             if left in usable and right in usable and self._stay_apart(usable[left], usable[right]):
                 token = usable[left + right] = tokens[left + right]
-                self._ranks[token], self._left_parts[token], self._right_parts[token] = rank, usable[left], usable[right]
-                self._pair_ranks[usable[left] * size + usable[right]] = rank
+                self._left_parts[token], self._right_parts[token] = usable[left], usable[right]
+                self._ranks[token] = self._pair_ranks[usable[left] * size + usable[right]] = rank
 
         self._lengths, self._shorter = [0] * size, [_NO_TOKEN] * size
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)

@@ -11,7 +11,7 @@ The corpus is never shuffled: the benchmark is broadcast, in blocks of bounded s
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dishledger.llm.arrays import offsets_of, owners, ranges
-from dishledger.llm.steps import Columns, identified_texts, map_slices, save
+from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save
+from dishledger.operators.merge import union_all
 
 MATCH_SCHEMA = "doc_id long, item_id long, span_start long, span_end long, n_passages long, edits long"
 
@@ -71,13 +72,13 @@ def find_contamination(
         index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items, rule))
         found.append(save(map_slices(texts, lambda part, index=index: index.value.search(part), MATCH_SCHEMA), "leaks"))
         index.destroy()
-    return reduce(lambda left, right: left.union(right), found).distinct()
+    return union_all(found).distinct()
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows of `docs` that hold no benchmark passage."""
     contaminated = find_contamination(docs, benchmark, rule).select("doc_id").distinct()
-    return docs.join(save(contaminated, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(corpus_sized(contaminated), "doc_id", "left_anti").select(docs.columns)
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
@@ -229,5 +230,5 @@ class PassageIndex:
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.where(row < lengths, np.minimum.accumulate(step - lanes) + lanes, costs)
         edits, start = costs.min(axis=0), origins[0] + costs.argmin(axis=0)
-        matches = np.stack([text, passage, np.maximum(start, text_start), np.minimum(start + lengths, text_stop), edits])
+        matches = np.stack([text, passage, *np.clip([start, start + lengths], text_start, text_stop), edits])
         return matches[:, edits <= self._rule.budget(lengths)]

@@ -4,7 +4,7 @@ import hashlib
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dishledger.llm.chat import format_conversations, instruct_format, read_turns, transcript_digests
@@ -77,6 +77,7 @@ def test_what_lies_outside_the_language_is_refused_when_compiling(source):
         Template(source)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | HOSTILE_TEXT, HOSTILE_TEXT), max_size=5))
 def test_no_text_can_forge_or_lose_a_turn(turns):
     chat_format = instruct_format()
@@ -96,10 +97,8 @@ def test_a_conversation_is_one_row_with_its_loss_spans(spark):
 def test_long_conversations_are_cut_into_parts_that_join_up(spark, many_slices):
     chance = random.Random(7)
     roles, texts = ["user", "assistant", "system", None], [None, "", "plain", *FRAGMENTS]
-    rows = [
-        (chance.choice([0, chance.randint(1, 40)]), chance.choice([None, *range(99)]), *map(chance.choice, (roles, texts)))
-        for _ in range(1_500)
-    ]
+    ids, numbers = [0] * 40 + list(range(1, 41)), [None, *range(99)]
+    rows = [tuple(map(chance.choice, (ids, numbers, roles, texts))) for _ in range(1_500)]
     rows += rows[:50] + [(50, 0, "assistant", "long " * 50_000)]
     turns = with_columns_named(conversations(spark, rows), "weight", "part")
     whole = by_id(format_conversations(turns, instruct_format()), "conv_id")

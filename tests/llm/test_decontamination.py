@@ -58,9 +58,9 @@ def test_copies_are_found_in_any_case_and_spacing_and_clean_texts_are_not(spark)
         prose(chance, 30) + items[4][1][:40] + prose(chance, 30),
         *ODD_TEXTS,
     ]
-    odd_items = [items[0], (7, None), (8, ""), (9, "one"), (None, None)]
+    with_odd_items = benchmark(spark, [*items, items[0], (7, None), (8, ""), (9, "one"), (None, None)])
     for block_chars in (10**6, 600):
-        found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items + odd_items), block_chars=block_chars))
+        found = by_id(find_contamination(documents(spark, texts), with_odd_items, block_chars=block_chars))
         assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 2, 3: 3}
         assert texts[0][found[0].span_start : found[0].span_end] == items[0][1]
 

@@ -52,7 +52,8 @@ def model(spark, texts):
 @pytest.fixture(scope="module")
 def counts(texts):
     sequences = [("end", *tokens(text)) for text in texts[40:]]
-    return Counter(s[start:end] for s in sequences for end in range(2, len(s) + 1) for start in range(max(end - 3, 0), end))
+    endings = (sequence[max(end - 3, 0) : end] for sequence in sequences for end in range(2, len(sequence) + 1))
+    return Counter(ending[start:] for ending in endings for start in range(len(ending)))
 
 
 def test_a_level_is_never_too_low_and_rarely_too_high():

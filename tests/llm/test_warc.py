@@ -26,9 +26,9 @@ def test_pages_that_quote_records_survive_a_round_trip(spark, tmp_path, gzip_lev
     chance, quoted = random.Random(11), record(999, b"never a page").decode()
     texts = [*ODD_TEXTS, quoted * 60, "x" + quoted[:-4], "WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"]
     texts += [prose(chance, 100) for _ in range(20)]
-    rows = [(number, f"http://example.com/é/{number}" if number else None, text) for number, text in enumerate(texts * 2)]
-    folder = str(tmp_path / "with blank")
-    write_archives(with_columns_named(pages(spark, rows), "payload", "digest"), folder, None, gzip_level, file_bytes=90_000)
+    rows = [(key, f"http://example.com/é/{key}" if key else None, text) for key, text in enumerate(texts * 2)]
+    folder, crawl = str(tmp_path / "with blank"), with_columns_named(pages(spark, rows), "payload", "digest")
+    write_archives(crawl, folder, gzip_level=gzip_level, file_bytes=90_000)
     found = by_id(resolve_revisits(read_archives(spark, folder, range_bytes)), "page_id")
     assert len(found) == len(rows)
     for page_id, url, html in rows:
@@ -61,9 +61,10 @@ def test_a_url_cannot_add_header_fields(spark, tmp_path):
 
 @pytest.mark.parametrize("sizes", [[], [(7, 100), (3, 100), (3, 100), (9, 100), (1, 99), (2, 99), (4, 0)]])
 def test_the_query_revisits_from_one_hundred_bytes(spark, tmp_path, sizes):
-    pages(spark, [(page_id, None, "x" * size or None) for page_id, size in sizes]).write.parquet(f"{tmp_path}/pages.parquet")
+    crawl = pages(spark, [(key, None, "x" * size or None) for key, size in sizes])
+    crawl.write.parquet(f"{tmp_path}/pages.parquet")
     expected = [
-        (page_id, size, hashlib.sha256(b"x" * size).hexdigest(), *(("revisit", 3) if page_id > 4 else ("response", None)))
-        for page_id, size in sorted(sizes)
+        (key, size, hashlib.sha256(b"x" * size).hexdigest(), *(("revisit", 3) if key > 4 else ("response", None)))
+        for key, size in sorted(sizes)
     ]
     assert archived_pages(spark, str(tmp_path)).orderBy("page_id").collect() == expected
