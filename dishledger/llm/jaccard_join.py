@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import Lists, list_array, mix, offsets_of, shingle_sets, sums, word_hashes
 from dishledger.llm.parity_sketch import JaccardBound, folded_sketches, hamming
-from dishledger.llm.steps import Columns, identified_texts, map_groups, map_slices, save, with_shared_key
+from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_groups, map_slices, save, with_shared_key
 from dishledger.operators.components import component_labels
 from dishledger.operators.lookups import splittable
 
@@ -41,7 +41,7 @@ def similarity_groups(
     texts, comparer = identified_texts(docs), _Comparer(shingle_words, JaccardBound(threshold))
     members = _equal_sets(texts, comparer)
     spokes = _spokes(texts, members.where("doc_id != representative").select("doc_id"), comparer)
-    involved = spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
+    involved = corpus_sized(spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct())
     candidates = save(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
 
     pairs = spokes.join(candidates, "doc_id").join(candidates.toDF("hub", "hub_text"), "hub")
@@ -60,7 +60,7 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` that have the smallest id of their group, or no id."""
     later = similarity_groups(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(save(later, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(corpus_sized(save(later, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
 
 
 class _Comparer:
