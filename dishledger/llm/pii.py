@@ -44,12 +44,13 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def find_spans(text: str) -> list[Span]:
-    """All identifiers in a text, by start and then by kind. Spans of different kinds, or disguised ones, may overlap."""
+    """All identifiers in a text, by start and then kind. Spans of different kinds, or disguised ones, may overlap."""
     spans = set(_plain_spans(text))
     revealed = Deobfuscated(text)
     if revealed.text != text:
         mapped = {Span(span.kind, *revealed.source_span(span.start, span.end)) for span in _plain_spans(revealed.text)}
         spans |= {span._replace(disguised=True) for span in mapped - spans}
+        spans.update(_spelled_phones(text, revealed, {span.end for span in spans}))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -69,6 +70,15 @@ def _plain_spans(text: str) -> Iterator[Span]:
         yield from (Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0]))
 
 
+def _spelled_phones(text: str, revealed: Deobfuscated, known_ends: set[int]) -> Iterator[Span]:
+    """Digits alone need a plus sign to count as a phone number, but nobody spells out so many for another reason."""
+    for found in _CARD.finditer(revealed.text):
+        start, end = revealed.source_span(*found.span())
+        is_counting = _digits(found[0]) in "01234567890 9876543210"
+        if _is_phone(found[0]) and not is_counting and end not in known_ends and any(map(str.isalpha, text[start:end])):
+            yield Span("phone", start, end, disguised=True)
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Look back from each domain for its mailbox. Looking ahead from every letter would be quadratic."""
     floor = 0

@@ -55,15 +55,26 @@ def test_plain_spans_are_those_of_the_textbook_patterns(text):
         ("card", "four " + "one " * 14 + "ONE"),
         ("card", "４111 1111 one one one one ١111"),
         ("phone", "plus one two zero two five five five zero one four three"),
+        ("phone", "two zero two, five five five, zero one four three"),
         ("phone", "+1 (202) fünf fünf fünf-0143"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguise):
     text = f"😀 so\u00adon, one two: reach me at {disguise}\u200b, or at six."
-    assert [(span.kind, text[span.start : span.end]) for span in find_spans(text) if span.disguised] == [(kind, disguise)]
+    revealed = [(span.kind, text[span.start : span.end]) for span in find_spans(text) if span.disguised]
+    assert revealed == [(kind, disguise)]
 
 
-@pytest.mark.parametrize("text", ["See us at example.com at one.", "One, two, three dot four", "The dot at the end. Of it"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "See us at example.com at one.",
+        "One, two, three dot four",
+        "The dot at the end. Of it",
+        "One order has the number 2025550143.",
+        "one two three four five six seven eight nine",
+    ],
+)
 def test_ordinary_sentences_are_left_alone(text):
     assert find_spans(text) == []
 
