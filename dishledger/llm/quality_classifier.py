@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import Lists, list_array, offsets_of, shingle_sets, utf8, word_hashes
 from dishledger.llm.boosting import Boosting, Forest, grow_forest
-from dishledger.llm.steps import Columns, add_columns, identified_texts, unused_name
+from dishledger.llm.steps import Columns, add_columns, identified_texts, save, unused_name
 
 # Kinds of bytes whose share of a text is a statistic.
 _BYTE_KINDS = {
@@ -73,7 +73,7 @@ def train_classifier(
     """
     texts = identified_texts(docs)
     usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = usable.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
+    sample = _lowest_hashes(save(usable.join(texts, "doc_id", "left_semi"), "labels"), max_training_rows)
 
     def describe(column: pa.Array) -> Columns:
         return [list_array(text_statistics(column).ravel(), np.arange(len(column) + 1) * len(STATISTICS))]
@@ -95,5 +95,12 @@ def drop_low_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     return _with_score(docs, forest, score).where(F.col(score) >= 0.5).drop(score)
 
 
+def _lowest_hashes(labelled: DataFrame, count: int) -> DataFrame:
+    """A repeatable sample of at most `count` rows. A generous cut first keeps the final sort to about that size."""
+    share = (1.2 * count + 100) / max(labelled.count(), 1)
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return labelled.where(place <= share).orderBy(place, "doc_id").limit(count)
+
+
 def _with_score(docs: DataFrame, forest: Forest, name: str) -> DataFrame:
     return add_columns(docs, lambda texts: [forest.probabilities(text_statistics(texts))], f"{name} double")

@@ -8,7 +8,6 @@ joins, whose number is logarithmic in the ranges of the largest file.
 Tasks reach the files through `pyarrow.fs`, so the folder must be a shared mount, HDFS, S3 or GCS.
 """
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -88,7 +87,8 @@ def resolve_revisits(records: DataFrame, columns: tuple[str, ...] = ("payload",)
     """
     wanted = records.where("record_type = 'revisit'").selectExpr("refers_to AS record_id").distinct()
     originals = records.where("record_type = 'response'").join(wanted, "record_id", "left_semi")
-    originals = originals.dropDuplicates(["record_id"]).selectExpr("record_id AS refers_to", "page_id AS original_id", *columns)
+    originals = originals.selectExpr("record_id AS refers_to", "page_id AS original_id", *columns)
+    originals = originals.dropDuplicates(["refers_to"])
     records = records.drop("original_id")
     revisits = records.where("record_type = 'revisit'").drop(*columns).join(splittable(originals), "refers_to", "left")
     return records.where("record_type IS DISTINCT FROM 'revisit'").unionByName(revisits, allowMissingColumns=True)
@@ -113,7 +113,7 @@ def _write_drafts(
     """Write a task's pages under names that no other attempt uses, and report those names."""
 
     def encode(page: dict) -> bytes:
-        record = format_record(**page | {"digest": page["digest"] or hashlib.sha256(page["payload"]).hexdigest()}, date=date)
+        record = format_record(**page, date=date)
         return record if gzip_level is None else gzip_member(record, gzip_level)
 
     system, root = file_system(folder)

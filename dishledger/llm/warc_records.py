@@ -1,5 +1,6 @@
 """The WARC 1.1 record format, plain or with one gzip member per record."""
 
+import hashlib
 import re
 import uuid
 import zlib
@@ -37,15 +38,20 @@ class Record(NamedTuple):
     payload: bytes
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, digest: str, original_id: int | None, date: str) -> bytes:
-    """A response, or with `original_id` a revisit. Blanks and control characters in `url` are percent-encoded."""
+def format_record(
+    page_id: int, url: str | None, payload: bytes, date: str, original_id: int | None = None, digest: str | None = None
+) -> bytes:
+    """A response, or a revisit of the page `original_id` whose payload has the SHA-256 `digest`.
+
+    Blanks and control characters in `url` are percent-encoded.
+    """
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
     fields = {
         "WARC-Type": "response" if original_id is None else "revisit",
         "WARC-Record-ID": _record_id(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": _NO_URL if url is None else re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url),
-        "WARC-Payload-Digest": f"sha256:{digest}",
+        "WARC-Payload-Digest": f"sha256:{digest or hashlib.sha256(payload).hexdigest()}",
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }

@@ -18,7 +18,7 @@ def pages(spark, rows):
 
 
 def record(page_id, payload):
-    return format_record(page_id, "http://example.com/", payload, "0", None, "2024-01-01T00:00:00Z")
+    return format_record(page_id, "http://example.com/", payload, "2024-01-01T00:00:00Z")
 
 
 @pytest.mark.parametrize("gzip_level, range_bytes", [(None, 9_000), (1, 2_000)])
