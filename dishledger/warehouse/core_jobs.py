@@ -140,6 +140,8 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
     polls, orders, couriers = _with_dimensions(tx, table, staged_polls.drop("object_value"), named)
     resolved = facts.resolve_deliveries(polls, orders, couriers)
     resolved, last_poll = materialize_measuring(resolved, latest_time("load_ts"))
+    if last_poll is None:
+        return resolved
     due = from_time(resolved, "load_ts", tx.cursor(table.name))
     assignments = facts.order_couriers(due)
     if tx.cursor(table.name) is None and not tx.has(table):

@@ -25,6 +25,8 @@ CUTOFF = datetime(2024, 3, 1)
 AS_OF = datetime(2024, 4, 1)
 END_OF_TIME = datetime(2099, 12, 31)
 LOOKBACK = timedelta(days=8)
+# A first load, one at which orders wait for their user, one that releases them, and one that finds nothing new.
+JOURNAL_CUTOFFS = (datetime(2024, 2, 9), datetime(2024, 2, 29), None, None)
 
 
 def staged_versions(sources, table):
@@ -337,9 +339,9 @@ def courier_ledger_incremental_load(sources):
 
 
 def warehouse_load_journal(sources):
-    seen = [sources.as_seen_at(datetime(2023, 12, 1) + timedelta(days=10 * run_no)) for run_no in range(1, 12)]
+    seen = [sources.as_seen_at(cutoff) if cutoff else sources for cutoff in JOURNAL_CUTOFFS]
     loaded, rows = Loaded(sources.as_seen_at(datetime.min)), []
-    for run_no, known in enumerate([*seen, sources], 1):
+    for run_no, known in enumerate(seen, 1):
         before = loaded.contents()
         for job, new in loaded.run(known).contents().items():
             old = before[job]

@@ -6,9 +6,11 @@ import pytest
 
 from dishledger.queries import sql
 from dishledger.queries.catalog import QUERIES
+from tests.brute_force.loads import JOURNAL_CUTOFFS
 from tests.comparison import BRUTE_FORCE, assert_matches_brute_force, assert_same_rows, run_sql
 
 EXACT_QUERIES = [name for name in QUERIES if name in BRUTE_FORCE]
+ARGUMENTS = {"warehouse_load_journal": {"cutoffs": JOURNAL_CUTOFFS}}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,7 @@ def results(request, spark, folders):
     """The results that the selected tests need, computed a few at a time because each leaves most cores idle."""
 
     def compute(data: str, name: str):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return QUERIES[name](spark, folders[data], **ARGUMENTS.get(name, {})).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=5) as pool:
