@@ -27,7 +27,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     to find out. Rows that are too large are joined by shuffle, with their hot keys split.
     """
     saved, size = materialize_measuring(rows, f"coalesce(sum({row_bytes(rows)}), 0)")
-    return _broadcast_if_small(saved, size)
+    return broadcast_if_small(saved, size)
 
 
 class Span(NamedTuple):
@@ -64,10 +64,11 @@ def key_set(rows: DataFrame, keys: Sequence[str], day: str | None = None) -> Key
     days = f"array_join(collect_set(CAST({day or 'NULL'} AS string)), ' ')"
     measures = f"struct(coalesce(sum({row_bytes(distinct)}), 0), {Span.sql(keys[0])}, {days})"
     saved, (size, span, days) = materialize_measuring(distinct, measures)
-    return KeySet(_broadcast_if_small(saved, size), Span(*span), days.split() if day else None)
+    return KeySet(broadcast_if_small(saved, size), Span(*span), days.split() if day else None)
 
 
-def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Broadcast rows that are known to take at most `size` bytes, if the session allows that much."""
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
 
 

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# About what a value of fixed width takes in a broadcast table.
+COLUMN_BYTES = 16
+
 _UNITS = "bkmgtp"
 
 
@@ -13,13 +16,13 @@ def file_bytes(scan: DataFrame) -> int:
 
 
 def row_bytes(rows: DataFrame) -> str:
-    """SQL for about how much memory a row takes: 16 bytes per column, plus the length of any text or nested value."""
+    """SQL for about how much memory a row takes: its columns, plus the length of any text or nested value."""
     lengths = [
         f"coalesce(octet_length(CAST({name} AS string)), 0)"
         for name, sql_type in rows.dtypes
         if sql_type.startswith(("string", "binary", "array", "map", "struct"))
     ]
-    return " + ".join([f"{16 * len(rows.columns)}L", *lengths])
+    return " + ".join([f"{COLUMN_BYTES * len(rows.columns)}L", *lengths])
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from dishledger.files import materialize
-from dishledger.operators.lookups import lookup_table
+from dishledger.files import materialize_measuring
+from dishledger.operators.lookups import broadcast_if_small
 from dishledger.operators.merge import last_per_key
+from dishledger.operators.sizes import COLUMN_BYTES
 from dishledger.operators.verdicts import accepted, collapse_accepted, first_that_applies, judge
 from dishledger.sources import payloads
 
@@ -41,15 +42,17 @@ def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: D
     One unknown product rejects all lines of its payment. Such payments are few, so their ids are gathered
     and sent to the lines, rather than all lines being brought together by payment.
     """
-    lines = materialize(
+    lines = (
         payments.join(dim_orders.select(*_ORDER_COLUMNS), "order_key", "left")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("* EXCEPT (line)", "line.*")
         .join(dim_products.select("product_id", "product_sk"), "product_id", "left")
         .drop("product_id", "product_name")
     )
-    unknown = lines.where("order_sk IS NOT NULL AND line_no IS NOT NULL AND product_sk IS NULL")
-    spoiled = lookup_table(unknown.selectExpr("event_id", "true AS has_unknown_product").distinct())
+    is_unknown = "order_sk IS NOT NULL AND line_no IS NOT NULL AND product_sk IS NULL"
+    lines, unknown_lines = materialize_measuring(lines, f"count_if({is_unknown})")
+    spoiled = lines.where(is_unknown).selectExpr("event_id", "true AS has_unknown_product").distinct()
+    spoiled = broadcast_if_small(spoiled, unknown_lines * len(spoiled.columns) * COLUMN_BYTES)
     rejection = f"{first_that_applies(_PAYMENT_REJECTIONS)} AS rejection"
     return lines.join(spoiled, "event_id", "left").selectExpr(*lines.columns, rejection)
 

@@ -1,11 +1,13 @@
 """Apply each micro-batch of a stream to the warehouse exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dishledger.operators.merge import union_all
+from dishledger.session import run_together
 from dishledger.sources.landing import LOYALTY_OUTBOX, Source
 from dishledger.warehouse.cursors import from_time, latest_time, past_position
 from dishledger.warehouse.store import Transaction, Warehouse
@@ -55,20 +57,26 @@ def merge_polls(
 
     def merge_folders(tx: Transaction, batch: DataFrame) -> None:
         arrived = batch.distinct().collect()
-        folders = {source: [row.folder for row in arrived if row.source == source.name] for source in streams}
-        merge(tx, *(_unread_rows(tx, f"stream_{name}_{each.name}", each, folders[each]) for each in streams))
+        unread, cursor_moves = [], []
+        for source in streams:
+            cursor = f"stream_{name}_{source.name}"
+            folders = [row.folder for row in arrived if row.source == source.name]
+            unread.append(_unread_rows(source, source.reader(tx.spark).parquet(*folders), tx.cursor(cursor)))
+            cursor_moves.append(partial(_mark_read, tx, cursor, source, unread[-1]))
+        run_together(tx.spark, partial(merge, tx, *unread), *cursor_moves)
 
     return merge_batches(arrivals, warehouse, name, merge_folders)
 
 
-def _unread_rows(tx: Transaction, cursor: str, source: Source, folders: list[str]) -> DataFrame:
-    rows = source.reader(tx.spark).parquet(*folders)
+def _unread_rows(source: Source, rows: DataFrame, cursor: int | None) -> DataFrame:
     if source is LOYALTY_OUTBOX:
-        rows, reached = past_position(rows, source.position, tx.cursor(cursor)), f"max({source.position})"
-    else:
-        rows, reached = from_time(rows, source.time, tx.cursor(cursor)), latest_time(source.time)
+        return past_position(rows, source.position, cursor)
+    return from_time(rows, source.time, cursor)
+
+
+def _mark_read(tx: Transaction, cursor: str, source: Source, rows: DataFrame) -> None:
+    reached = f"max({source.position})" if source is LOYALTY_OUTBOX else latest_time(source.time)
     tx.advance_cursor(cursor, rows.selectExpr(reached).first()[0])
-    return rows
 
 
 def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -> None:

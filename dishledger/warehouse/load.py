@@ -14,7 +14,7 @@ from dishledger.sources import landing as source
 from dishledger.sources.landing import Landing, Source
 from dishledger.sources.payloads import COLLECTIONS
 from dishledger.warehouse import core_jobs, mart_jobs, staging_jobs, tables
-from dishledger.warehouse.store import Snapshot, Warehouse
+from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
 from dishledger.warehouse.table import Grain
 
 logger = logging.getLogger(__name__)
@@ -92,31 +92,48 @@ def run_jobs(
 ) -> Snapshot:
     """Run exactly these jobs and return the warehouse as they leave it. Only staging jobs need `landing`.
 
-    Independent jobs share the cluster at the same time. If one fails, the jobs that depend on it
-    do not run, all others finish, and its error is then raised.
+    Independent jobs share the cluster at the same time. A job starts as soon as those before it have written
+    their rows, while their keys are still being checked, and is published only after them. If one fails, nothing
+    of it or of the jobs that depend on it is published, all others finish, and its error is then raised.
     """
+    written: dict[str, Future] = {}
+    published: dict[str, Future] = {}
 
-    def run(name: str, predecessors: list[Future]) -> None:
-        for predecessor in predecessors:
-            predecessor.result()
-        job = JOBS[name]
+    def write(name: str, earlier: list[str]) -> Transaction:
+        job, tx = JOBS[name], warehouse.begin(after=[written[other].result() for other in earlier])
         inputs = [landing.read(job.reads)] if job.reads else []
         if job.reads in COLLECTIONS.values():
             inputs.append(lookback_days)
-        with warehouse.transaction() as tx:
-            job.run(tx, *inputs)
+        job.run(tx, *inputs)
+        return tx
+
+    def publish(name: str, earlier: list[str]) -> None:
+        tx = written[name].result()
+        tx.verify_keys()
+        for other in earlier:
+            published[other].result()
+        warehouse.publish(tx.start, tx)
         logger.info("Finished %s", name)
 
-    started: dict[str, Future] = {}
-    with ThreadPoolExecutor(max_workers=len(JOBS)) as pool:
-        for name in sorted(names, key=list(JOBS).index):
-            predecessors = [started[other] for other in JOBS[name].after + JOBS[name].yields_to if other in started]
-            started[name] = pool.submit(inheritable_thread_target(warehouse.spark)(run), name, predecessors)
-    for outcome in started.values():
+    with ThreadPoolExecutor(max_workers=2 * len(JOBS)) as pool:
+        for name, earlier in _running_order(set(names)).items():
+            for outcomes, step in ((written, write), (published, publish)):
+                outcomes[name] = pool.submit(inheritable_thread_target(warehouse.spark)(step), name, earlier)
+    for outcome in published.values():
         outcome.result()
     return warehouse.snapshot()
 
 
+def _running_order(names: set[str]) -> dict[str, list[str]]:
+    """Each of the jobs with all among them that it waits for, directly or not."""
+    order: dict[str, list[str]] = {}
+    for name in sorted(names, key=list(JOBS).index):
+        direct = names.intersection(JOBS[name].after + JOBS[name].yields_to)
+        waits_for = direct.union(*(order[other] for other in direct))
+        order[name] = [other for other in order if other in waits_for]
+    return order
+
+
 def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS), reset_to: int | None = None) -> Snapshot:
     """Reset the dimension and fact cursors behind `targets`, by default below every value, and judge staging again.
 

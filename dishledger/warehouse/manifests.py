@@ -16,6 +16,10 @@ class ConflictError(Exception):
     """Another job changed the same table or cursor first. Nothing of this transaction was published."""
 
 
+def changes(before: Manifest, after: Manifest) -> Manifest:
+    return {entry: value for entry, value in after.items() if value != before.get(entry)}
+
+
 class Manifests:
     def __init__(self, folder: Folder):
         self._folder = folder
@@ -41,17 +45,17 @@ class Manifests:
 
     def publish(self, before: Manifest, after: Manifest) -> None:
         """Add a manifest with one job's changes, on top of whatever other jobs have published meanwhile."""
-        changes = {entry: value for entry, value in after.items() if value != before.get(entry)}
-        if not changes:
+        changed = changes(before, after)
+        if not changed:
             return
         with _PUBLISHING:
             while True:
                 number, newest = self.newest()
-                conflicts = [entry for entry in changes if newest.get(entry) != before.get(entry)]
+                conflicts = [entry for entry in changed if newest.get(entry) != before.get(entry)]
                 if conflicts:
                     raise ConflictError(f"Changed by another job: {', '.join(conflicts)}")
                 name = _file_name(number + 1)
-                if self._folder.publish_text(name, json.dumps(newest | changes, indent=1, sort_keys=True)):
+                if self._folder.publish_text(name, json.dumps(newest | changed, indent=1, sort_keys=True)):
                     return
                 if not self._folder.exists(name):
                     raise OSError(f"Could not publish {self._folder.path(name)}")

@@ -6,7 +6,7 @@ then names the folders of each table. Nothing is visible before that and nothing
 stop at any point and simply be run again.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -21,7 +21,7 @@ from dishledger.session import prepare, run_together
 from dishledger.warehouse import batches
 from dishledger.warehouse.batches import REJECTED, Batch, period_of
 from dishledger.warehouse.checks import Addition, check_keys
-from dishledger.warehouse.manifests import Manifest, Manifests
+from dishledger.warehouse.manifests import Manifest, Manifests, changes
 from dishledger.warehouse.table import Grain, Merge, Table
 
 # SQL for the folder that a stored row lies in, relative to the warehouse.
@@ -76,7 +76,7 @@ class Transaction(Snapshot):
     def __init__(self, start: Snapshot, grain: Grain):
         super().__init__(start.spark, start.folder, start.version, dict(start.manifest))
         self.start = start
-        self.additions: list[Addition] = []
+        self._additions: list[Addition] = []
         self._grain = grain
 
     def set_cursor(self, name: str, position: int | None) -> None:
@@ -117,6 +117,10 @@ class Transaction(Snapshot):
         if dropped := set(folders):
             self.manifest[f"table:{table.name}"] = [each for each in self.folders(table) if each not in dropped]
 
+    def verify_keys(self) -> None:
+        """Raise `ConstraintError` if a batch added so far breaks a unique or a foreign key."""
+        check_keys(self._additions, self.read)
+
     def _dated(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.typed_columns, f"{batches.period_sql(table, self._grain)} AS period")
 
@@ -127,7 +131,7 @@ class Transaction(Snapshot):
             batch = self._reconcile(table, batch)
         added = self.scan(table, batch.folders)
         if batch.folders and not table.is_quarantine:
-            self.additions.append(Addition(table, batch, added, self.has(table)))
+            self._additions.append(Addition(table, batch, added, self.has(table)))
         self._attach(table, batch.folders)
         return added
 
@@ -199,12 +203,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def begin(self, after: Iterable[Transaction] = ()) -> Transaction:
+        """A transaction that already sees the changes of those it comes `after`, which must be published before it."""
+        newest = self.snapshot()
+        pending = {entry: value for tx in after for entry, value in changes(tx.start.manifest, tx.manifest).items()}
+        return Transaction(Snapshot(self.spark, self.folder, newest.version, newest.manifest | pending), self._grain)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        transaction = Transaction(self.snapshot(), self._grain)
+        transaction = self.begin()
         yield transaction
-        check_keys(transaction.additions, transaction.read)
+        transaction.verify_keys()
         self.publish(transaction.start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:

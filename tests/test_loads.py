@@ -297,6 +297,15 @@ def test_a_broken_source_stops_only_the_jobs_that_need_it(spark, tmp_path):
     assert warehouse.snapshot().has(tables.DIM_RESTAURANTS) and not warehouse.snapshot().has(tables.DIM_ORDERS)
 
 
+def test_nothing_that_was_built_on_a_refused_batch_is_published(loaded, load, warehouse):
+    sources = first_day()
+    sources.payment("o3", line("p3", 1, 4000))
+    sources.rows["loyalty_outbox"] += sources.rows["loyalty_outbox"][-1:]
+    with pytest.raises(ConstraintError, match="stg_events"):
+        load(sources, "fact_product_sales")
+    assert warehouse.snapshot().manifest == loaded.manifest
+
+
 def test_staging_in_several_runs_equals_staging_at_once(spark, awkward_dir, sources_in, tmp_path):
     landing, warehouse = Landing(spark, awkward_dir), Warehouse(spark, str(tmp_path))
     for known in (landing.as_seen_at(at("2024-02-10")), landing.as_seen_at(at("2024-03-10")), landing):
