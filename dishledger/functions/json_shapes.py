@@ -11,9 +11,10 @@ from typing import NamedTuple
 from dishledger.functions import json_fields
 from dishledger.functions.json_fields import ListOf, Reader
 
-# Every repetition is possessive, so matching is linear and needs no stack however long a list is.
-_GAP = r"[ \t\r\n]*+"
-_UNESCAPED = r"[\x23-\x5b\x5d-\x{10ffff} !]*+"
+# Groups repeat possessively, so matching needs no stack however long a list is. Character classes repeat
+# greedily, which Java runs as a tight loop; what follows one never starts like it, so matching stays linear.
+_GAP = r"[ \t\r\n]*"
+_UNESCAPED = r"[\x5d-\x{10ffff}\x23-\x5b !]*"
 _STRING = rf'"{_UNESCAPED}(?:\\(?:u[0-9a-fA-F]{{4}}|["\\/bfnrt]){_UNESCAPED})*+"'
 
 

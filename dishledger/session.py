@@ -45,8 +45,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One load generates several hundred classes, and the next load needs the same ones.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # Parsing JSON costs far more than opening a file, so even small tables are split over the cores.
+        # Parsing JSON costs far more than starting a task, so even small tables are split over the cores.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Streams keep a row per account for ever, which must not have to fit the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }

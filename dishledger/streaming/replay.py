@@ -28,7 +28,8 @@ class Replay:
         numbered = rows.withColumn("cuts", cuts).selectExpr(
             *rows.columns, f"size(filter(cuts, cut -> cut < {place})) AS instalment"
         )
-        numbered.write.partitionBy("instalment").parquet(self._folder.path("held"))
+        # Every instalment gets files from all tasks, so that the stream can parse it on all cores.
+        numbered.hint("rebalance").write.partitionBy("instalment").parquet(self._folder.path("held"))
         self.stream = source.stream(landing.spark, self._folder.path("inbox"))
 
     def release(self, number: int) -> None:
