@@ -132,10 +132,12 @@ def _spokes(texts: DataFrame, copies: DataFrame, comparer: _Comparer) -> DataFra
     shared = with_shared_key(blocks.select("doc_id", "band", "spare", F.explode("keys").alias("key")))
     sketch = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
     whole_sketch = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = shared.join(copies, "doc_id", "left_anti").withColumns(
+    ranked = shared.withColumns(
         {"rank": F.dense_rank().over(sketch), "centrality": F.sum("holders").over(whole_sketch)}
     )
     entries = save(ranked.where("rank > spare").select("key", "doc_id", "centrality"), "buckets")
+    # Copies leave only now, when few rows are left. Any earlier, all sketches would be shuffled to find them.
+    entries = entries.join(copies, "doc_id", "left_anti")
     hubs = entries.groupBy("key").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
     spokes = entries.join(splittable(hubs), "key").where("doc_id != hub").select("hub", "doc_id")
     return save(spokes.distinct(), "spokes")
