@@ -13,6 +13,9 @@ from dishledger.llm.arrays import mix, offsets_of
 
 # These give a false positive in about 1 probe of 100.
 _BITS_PER_ENTRY, _HASHES = 10, 5
+# Few enough for their working arrays to stay in the processor's cache.
+_KEYS_AT_ONCE = 16_384
+_MAX_LEVEL = 63
 
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
@@ -34,8 +37,8 @@ def build_block(keys: np.ndarray, levels: np.ndarray) -> bytes:
     bits = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 8 * 8 + 64, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for salt in _salts(level):
-            bits[_bit_places(keys, salt, np.uint64(len(bits)))] = True
+        for places in _bit_places(keys, level, np.uint64(len(bits))):
+            bits[places] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -50,22 +53,29 @@ class FrequencyFilter:
         self._bit_offsets = 8 * offsets_of([0, *map(len, held), 0])
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key. Sorted keys are read fastest, since neighbours then probe the same block."""
+        return np.concatenate([self._probe(part) for part in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         slot = np.clip(block_of(keys, self._total_blocks) - self._first_block + 1, 0, len(self._bit_offsets) - 2)
-        starts, sizes = self._bit_offsets[slot], np.diff(self._bit_offsets).view(np.uint64)[slot]
-        levels, alive = np.zeros(len(keys), np.int8), np.flatnonzero(sizes)
-        for level in range(1, 64):
-            for salt in _salts(level):
-                places = starts[alive] + _bit_places(keys[alive], salt, sizes[alive])
-                alive = alive[(self._bytes[places >> 3] >> (places & 7)) & 1 == 1]
-            if not len(alive):
-                break
+        starts = self._bit_offsets[slot]
+        sizes = (self._bit_offsets[slot + 1] - starts).view(np.uint64)
+        levels, alive, level = np.zeros(len(keys), np.int8), np.flatnonzero(sizes), 0
+        while len(alive) and level < _MAX_LEVEL:
+            level += 1
+            block_starts, all_set = starts[alive], np.ones(len(alive), np.uint8)
+            for places in _bit_places(keys[alive], level, sizes[alive]):
+                places += block_starts
+                all_set &= self._bytes.take(places >> 3) >> (places.astype(np.uint8) & 7)
+            alive = alive[all_set.view(bool)]
             levels[alive] = level
         return levels
 
 
-def _salts(level: int) -> Iterator[np.uint64]:
-    return iter(mix(np.arange(_HASHES) + level * _HASHES))
-
-
-def _bit_places(keys: np.ndarray, salt: np.uint64, sizes: np.ndarray | np.uint64) -> np.ndarray:
-    return (((mix(keys ^ salt) >> 32) * sizes) >> 32).view(np.int64)
+def _bit_places(keys: np.ndarray, level: int, sizes: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The bits of each key at a level, from the two halves of one hash (Kirsch and Mitzenmacher, 2006)."""
+    hashes = mix(keys + np.uint64(level))
+    place, step = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
+    for _ in range(_HASHES):
+        place += step
+        yield ((place * sizes) >> 32).view(np.int64)

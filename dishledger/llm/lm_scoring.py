@@ -152,9 +152,8 @@ class _Ngrams:
 
     def levels(self, held: FrequencyFilter) -> np.ndarray:
         """The level of each key, probing each distinct one once."""
-        distinct = pa.array(self.keys.ravel()).dictionary_encode()
-        levels = held.levels(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        return levels.reshape(self.keys.shape) * self.within_text
+        distinct, numbers = np.unique(self.keys.ravel(), return_inverse=True)
+        return held.levels(distinct)[numbers].reshape(self.keys.shape) * self.within_text
 
 
 def _count_ngrams(docs: pa.RecordBatch, order: int, total_blocks: int) -> Iterator[Columns]:
