@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 from operator import attrgetter
 from typing import NamedTuple
@@ -90,11 +90,17 @@ def _plain_character(char: str) -> str:
     return compatible if len(compatible) == 1 and compatible.isascii() else _LOOK_ALIKES.get(char, char)
 
 
+def _one_of(words: Collection[str]) -> str:
+    """A pattern for any of the words. It first turns away, with one test per letter, what starts like none of them."""
+    letters = ("".join(sorted(set(column))) for column in zip(*words))
+    return f"(?={''.join(f'[{each}]' for each in letters)})(?:{'|'.join(words)})"
+
+
 def _bracketed(name: str) -> str:
     return rf"(?: {{0,3}}[\[({{<] ?(?:{name}) ?[\])}}>] {{0,3}}| ?_(?:{name})_ ?| -(?:{name})- )"
 
 
-_DIGIT_NAME = rf"(?:{'|'.join(_DIGIT_OF_NAME)})\b"
+_DIGIT_NAME = rf"{_one_of(_DIGIT_OF_NAME)}\b"
 _HIDDEN_DOT = rf"(?:{_bracketed(r'dot|point|punkt|punto|\.')}| (?:dot|\.) )"
 _HIDDEN_AT = _bracketed("at|arobase|arroba|@")
 _DOMAIN = rf"(?>[a-z0-9-]{{1,63}}(?:(?:\.|{_HIDDEN_DOT})[a-z0-9-]{{1,63}}){{1,8}})"
