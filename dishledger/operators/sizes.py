@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 # About what a value of fixed width takes in a broadcast table.
-COLUMN_BYTES = 16
+_COLUMN_BYTES = 16
 
 _UNITS = "bkmgtp"
 
@@ -22,7 +22,7 @@ def row_bytes(rows: DataFrame) -> str:
         for name, sql_type in rows.dtypes
         if sql_type.startswith(("string", "binary", "array", "map", "struct"))
     ]
-    return " + ".join([f"{COLUMN_BYTES * len(rows.columns)}L", *lengths])
+    return " + ".join([f"{_COLUMN_BYTES * len(rows.columns)}L", *lengths])
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
