@@ -4,24 +4,23 @@ A text's tokens are its words, with A to Z in lower case, and then one end token
 context of the first word. Tokens and n-grams are compared by their 63-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, sums, word_hashes
 from dishledger.llm.frequency_filter import FrequencyFilter, block_of, build_block, expected_counts, quantise
-from dishledger.llm.steps import Columns, identified_texts, map_groups, map_slices, save
-from dishledger.operators.merge import union_all
+from dishledger.llm.steps import Columns, identified_texts, map_cogroups, map_groups, map_slices, save
 
 _END = np.uint64(0)
+_SCORE_SCHEMA = "doc_id long, score double"
 _COUNTED_BYTES_AT_ONCE = 3 << 20
 # So much text gives a block about a million n-grams of each order, which one task merges in memory.
 _TEXT_BYTES_PER_BLOCK = 4 << 20
@@ -61,7 +60,7 @@ class LanguageModel:
 
     blocks: DataFrame
     total_blocks: int
-    largest_block_bytes: int
+    filter_bytes: int
     totals: Totals
     smoothing: Smoothing
 
@@ -69,9 +68,8 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> LanguageModel:
     """Count every n-gram of every row that has an id. Tasks add up their own n-grams before the one shuffle."""
     texts = identified_texts(docs)
-    text_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 0)").first()[0]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total_blocks = max(text_bytes // _TEXT_BYTES_PER_BLOCK, 4 * partitions)
+    total_blocks = max(_text_bytes(texts) // _TEXT_BYTES_PER_BLOCK, 4 * partitions)
     partial_counts = map_slices(
         texts.select("text"),
         partial(_count_ngrams, order=smoothing.order, total_blocks=total_blocks),
@@ -80,30 +78,26 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     )
     schema = "block long, bits binary, tokens array<long>, counts array<long>, n_tokens long"
     blocks = save(map_groups(partial_counts, ["block"], partial(_merge_block, smoothing), schema), "language-model")
-    sizes = blocks.selectExpr("max(length(bits))", "sum(n_tokens)", "sum(size(counts))").first()
-    largest, *totals = (size or 0 for size in sizes)
-    return LanguageModel(blocks, total_blocks, largest, Totals(*totals), smoothing)
+    sizes = blocks.selectExpr("sum(length(bits))", "sum(n_tokens)", "sum(size(counts))").first()
+    filter_bytes, *totals = (size or 0 for size in sizes)
+    return LanguageModel(blocks, total_blocks, filter_bytes, Totals(*totals), smoothing)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 64 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 64 << 20, bundle_bytes: int = 2 << 20
+) -> DataFrame:
     """For each row that has an id, `doc_id` and `score`, the log10 probability of its text.
 
-    The filter grows with the training corpus and is broadcast in parts of at most `broadcast_bytes`. Each part
-    costs a pass over `docs`, and hands the levels that it found to the last. Scores do not depend on that size.
+    A filter of at most `broadcast_bytes` is broadcast, and nothing is shuffled. It grows with the training corpus,
+    so a larger one stays in its blocks, and the probes of about `bundle_bytes` of text at a time travel to them.
+    Both ways take linear work and give the same scores.
     """
-    texts, step = identified_texts(docs), max(broadcast_bytes // max(model.largest_block_bytes, 1), 1)
-    *earlier_parts, last_part = (range(first, first + step) for first in range(0, model.total_blocks, step))
-    found = []
-    for part in earlier_parts:
-        held = _broadcast_filter(model, part)
-        probe = partial(_probe_part, held=held, order=model.smoothing.order)
-        found.append(save(map_slices(texts, probe, "doc_id long, found array<long>"), "levels"))
-        held.destroy()
-    if found:
-        gathered = union_all(found).groupBy("doc_id").agg(F.flatten(F.collect_set("found")).alias("found"))
-        texts = texts.join(gathered, "doc_id")
-    score = partial(_score, held=_broadcast_filter(model, last_part), totals=model.totals, smoothing=model.smoothing)
-    return map_slices(texts, score, "doc_id long, score double")
+    texts = identified_texts(docs)
+    if model.filter_bytes > broadcast_bytes:
+        return _score_by_shuffle(texts, model, bundle_bytes)
+    whole = FrequencyFilter(dict(model.blocks.select("block", "bits").collect()), model.total_blocks)
+    shared = docs.sparkSession.sparkContext.broadcast(whole)
+    return map_slices(texts, partial(_score_by_probing, shared, model.totals, model.smoothing), _SCORE_SCHEMA)
 
 
 def unigram_baseline(docs: DataFrame, model: LanguageModel, broadcast_tokens: int = 4_000_000) -> DataFrame:
@@ -132,6 +126,32 @@ def unigram_baseline(docs: DataFrame, model: LanguageModel, broadcast_tokens: in
     )
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 0)").first()[0]
+
+
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel, bundle_bytes: int) -> DataFrame:
+    """Deal the texts into bundles, each of which asks the filter's blocks for its distinct n-grams.
+
+    A common n-gram is asked for once per bundle, so no block is hot. Where the texts outweigh the training
+    corpus, each block answers in several copies. An answer is one byte per key, in the order of the keys.
+    """
+    bundles = _text_bytes(texts) // bundle_bytes + 1
+    copies = bundles // model.total_blocks + 1
+    bundled = texts.selectExpr(f"pmod(xxhash64(doc_id), {bundles}) AS bundle", "doc_id", "text")
+    ask = partial(_ask_blocks, order=model.smoothing.order, total_blocks=model.total_blocks)
+    questions = map_groups(bundled, ["bundle"], ask, "bundle long, block long, keys array<long>")
+    answers = map_cogroups(
+        questions.withColumn("copy", F.col("bundle") % copies),
+        model.blocks.selectExpr("block", f"explode(sequence(0L, {copies - 1})) AS copy", "bits"),
+        ["block", "copy"],
+        partial(_answer, total_blocks=model.total_blocks),
+        "bundle long, block long, levels array<tinyint>",
+    )
+    score = partial(_score_from_answers, model.totals, model.smoothing)
+    return map_cogroups(bundled, save(answers, "levels"), ["bundle"], score, _SCORE_SCHEMA)
+
+
 class _Ngrams:
     """The n-grams of some texts. `keys[n - 1, i]` is that of `n` tokens which ends at position `i`.
 
@@ -150,18 +170,29 @@ class _Ngrams:
         self.is_token = tokens_before > 0
         self.within_text = tokens_before >= np.arange(order)[:, None]
 
-    def levels(self, held: FrequencyFilter) -> np.ndarray:
-        """The level of each key, probing each distinct one once."""
-        distinct, numbers = np.unique(self.keys.ravel(), return_inverse=True)
-        return held.levels(distinct)[numbers].reshape(self.keys.shape) * self.within_text
+    def levels(self, of_keys: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The level of each key, from a function that is given the distinct ones in ascending order."""
+        distinct, numbers = np.unique(self.keys[self.within_text], return_inverse=True)
+        levels = np.zeros(self.keys.shape, np.int8)
+        levels[self.within_text] = of_keys(distinct)[numbers]
+        return levels
 
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in ascending order, and how often each occurs."""
+        return np.unique(self.keys[self.within_text & self.is_token], return_counts=True)
 
-def _count_ngrams(docs: pa.RecordBatch, order: int, total_blocks: int) -> Iterator[Columns]:
-    grams = _Ngrams(docs["text"], order)
-    keys, counts = np.unique(grams.keys[grams.within_text & grams.is_token], return_counts=True)
-    blocks = block_of(keys, total_blocks)
+
+def _cut_into_blocks(sorted_keys: np.ndarray, total_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks that hold any of the keys, and the offsets of their keys."""
+    blocks = block_of(sorted_keys, total_blocks)
     offsets = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
-    yield [blocks[offsets[:-1]], list_array(keys.view(np.int64), offsets), list_array(counts.astype(np.int32), offsets)]
+    return blocks[offsets[:-1]], offsets
+
+
+def _count_ngrams(docs: pa.RecordBatch, order: int, total_blocks: int) -> Iterator[Columns]:
+    keys, counts = _Ngrams(docs["text"], order).counted()
+    blocks, offsets = _cut_into_blocks(keys, total_blocks)
+    yield [blocks, list_array(keys.view(np.int64), offsets), list_array(counts.astype(np.int32), offsets)]
 
 
 def _merge_block(smoothing: Smoothing, partial_counts: pa.RecordBatch) -> Columns:
@@ -175,29 +206,31 @@ def _merge_block(smoothing: Smoothing, partial_counts: pa.RecordBatch) -> Column
     return [partial_counts["block"][:1], [bits], [keys[is_single]], [counts[is_single]], [counts[is_single].sum()]]
 
 
-def _broadcast_filter(model: LanguageModel, part: range) -> Broadcast:
-    rows = model.blocks.where(F.col("block").between(part[0], part[-1])).select("block", "bits").collect()
-    return model.blocks.sparkSession.sparkContext.broadcast(FrequencyFilter(dict(rows), model.total_blocks))
+def _ask_blocks(docs: pa.RecordBatch, order: int, total_blocks: int) -> Columns:
+    keys, _ = _Ngrams(docs["text"], order).counted()
+    blocks, offsets = _cut_into_blocks(keys, total_blocks)
+    return [pa.repeat(docs["bundle"][0], len(blocks)), blocks, list_array(keys.view(np.int64), offsets)]
 
 
-def _probe_part(docs: pa.RecordBatch, held: Broadcast, order: int) -> Iterator[Columns]:
-    """The levels above 0 in each text, each packed with its position and length as one number."""
-    grams = _Ngrams(docs["text"], order)
-    levels = grams.levels(held.value).T.ravel()
-    cells = np.flatnonzero(levels)
-    offsets = np.searchsorted(cells, grams.offsets * order)
-    own_cells = cells - np.repeat(grams.offsets[:-1] * order, np.diff(offsets))
-    yield [docs["doc_id"], list_array(own_cells << 8 | levels[cells], offsets)]
+def _answer(questions: pa.RecordBatch, block: pa.RecordBatch, total_blocks: int) -> Columns:
+    held = FrequencyFilter({row["block"]: row["bits"] for row in block.to_pylist()}, total_blocks)
+    keys = questions["keys"]
+    levels = held.levels(keys.flatten().to_numpy().view(np.uint64))
+    return [questions["bundle"], questions["block"], list_array(levels, offsets_of(keys.value_lengths().to_numpy()))]
 
 
-def _score(docs: pa.RecordBatch, held: Broadcast, totals: Totals, smoothing: Smoothing) -> Iterator[Columns]:
-    grams = _Ngrams(docs["text"], smoothing.order)
-    levels = grams.levels(held.value)
-    if "found" in docs.column_names:
-        found, text = docs["found"].flatten().to_numpy(), pc.list_parent_indices(docs["found"]).to_numpy()
-        position, shorter = np.divmod(found >> 8, smoothing.order)
-        levels[shorter, grams.offsets[text] + position] = found & 0xFF
+def _score_from_answers(totals: Totals, smoothing: Smoothing, docs: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
+    levels = answers.sort_by("block")["levels"].flatten().to_numpy()
+    return _scores(docs, lambda _: levels, totals, smoothing)
 
+
+def _score_by_probing(held: Broadcast, totals: Totals, smoothing: Smoothing, docs: pa.RecordBatch) -> Iterator[Columns]:
+    yield _scores(docs, held.value.levels, totals, smoothing)
+
+
+def _scores(docs: pa.RecordBatch, levels_of_keys: Callable, totals: Totals, smoothing: Smoothing) -> Columns:
+    grams = _Ngrams(docs["text"], smoothing.order)
+    levels = grams.levels(levels_of_keys)
     counts = expected_counts(levels[0])
     probability = np.minimum(counts + 0.5, totals.smoothed) / totals.smoothed
     for longer_levels in levels[1:]:
@@ -206,7 +239,7 @@ def _score(docs: pa.RecordBatch, held: Broadcast, totals: Totals, smoothing: Smo
         counts = np.minimum(expected_counts(longer_levels, smoothing.min_count), np.minimum(context, counts))
         weight_per_count = smoothing.max_weight / (context + smoothing.half_weight_count)
         probability += weight_per_count * (counts - context * probability)
-    yield [docs["doc_id"], sums(np.log10(probability) * grams.is_token, grams.offsets)]
+    return [docs["doc_id"], sums(np.log10(probability) * grams.is_token, grams.offsets)]
 
 
 def _sum_common_tokens(docs: pa.RecordBatch, common: Broadcast) -> Iterator[Columns]:

@@ -103,11 +103,30 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Reco
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.table(list(function(group.combine_chunks().to_batches()[0])), schema=arrow_schema)
+        return pa.table(list(function(_as_batch(group))), schema=arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], function: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Call `function` on each group of `left` and the maybe empty one of `right`. Both must have a bounded size."""
+    _ship_package(left.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
+        if not len(one):
+            return arrow_schema.empty_table()
+        return pa.table(list(function(_as_batch(one), _as_batch(other))), schema=arrow_schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
+
+
+def _as_batch(group: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in group.columns], schema=group.schema)
+
+
 def _map_batches(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
     _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)

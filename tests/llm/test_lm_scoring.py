@@ -74,10 +74,11 @@ def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, texts, mo
         assert found[number][1:] == (len(seen), sum(map(bool, seen)), pytest.approx(score, rel=1e-12))
 
 
-def test_scores_follow_exact_counts_and_ignore_how_the_filter_is_cut(spark, texts, model, counts):
+@pytest.mark.parametrize("bundle_bytes", [2_000, 10**6])
+def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark, texts, model, counts, bundle_bytes):
     docs = with_columns_named(documents(spark, [*texts, (0, texts[0])]), "found", "score")
     whole = sorted(score_documents(docs, model).collect())
-    assert sorted(score_documents(docs, model, broadcast_bytes=12 * model.largest_block_bytes).collect()) == whole
+    assert sorted(score_documents(docs, model, model.filter_bytes - 1, bundle_bytes).collect()) == whole
     errors = [abs(row.score / exact_score(texts[row.doc_id], counts, model.totals.smoothed) - 1) for row in whole]
     assert len(whole) == len(texts) + 1 and np.mean(errors) < 0.01
 
@@ -88,11 +89,17 @@ def test_unseen_text_scores_higher_than_its_shuffled_words(spark, texts, model):
     assert all(scores[number] > scores[number + 40] + 20 for number in range(40))
 
 
-def test_a_model_of_nothing_knows_only_the_unknown_token(spark, model):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_a_model_of_nothing_knows_only_the_unknown_token(spark, model, broadcast_bytes):
     empty, docs = train_language_model(documents(spark, [])), documents(spark, ["a b"])
-    assert score_documents(docs, empty).first().score == 0
+    assert score_documents(docs, empty, broadcast_bytes).first().score == 0
     assert unigram_baseline(docs, empty).first() == (0, 3, 0, 0)
-    assert score_documents(documents(spark, []), model).isEmpty()
+    assert score_documents(documents(spark, []), model, broadcast_bytes).isEmpty()
+
+
+def test_probes_of_blocks_that_training_left_empty_read_as_unseen(spark, texts):
+    sparse, docs = train_language_model(documents(spark, ["one one one"])), documents(spark, texts[-20:])
+    assert by_id(score_documents(docs, sparse, broadcast_bytes=0)) == by_id(score_documents(docs, sparse))
 
 
 def test_the_query_beats_the_unigram_model_on_held_out_text(spark, data_dir):
