@@ -45,6 +45,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One load generates several hundred classes, and the next load needs the same ones.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Every start of a stream clones the session. Isolated, each clone would compile all those classes again.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Spark describes a plan anew after each of its stages, even without a web page to show it on.
+        "spark.sql.ui.explainMode": "simple",
+        # By default every sort and hash table starts with a page of up to 64 MB, however few rows it gets.
+        "spark.buffer.pageSize": "4m",
         # Parsing JSON costs far more than starting a task, so even small tables are split over the cores.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
