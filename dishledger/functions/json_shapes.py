@@ -62,7 +62,10 @@ def shape_of(read: Reader) -> Shape | None:
     # Items are taken as they are parsed, so none of their fields may need renaming or finishing.
     if not item or any(name != key or shape_of(each).finish is not str for name, (key, each) in read.members.items()):
         return None
-    return Shape(rf"\[{_GAP}(?:{item.pattern}{_GAP}(?:,{_GAP}(?=\{{)|(?=\])))*+\]", f"array<{item.sql_type}>")
+    # Nearly all items list their keys as declared, which is matched without trying each key at each place.
+    as_declared = ", ?+".join(f'"{key}": ?+{shape_of(each).pattern}' for key, each in read.members.values())
+    any_item = rf"(?>\{{{as_declared}\}}|{item.pattern})"
+    return Shape(rf"\[{_GAP}(?:{any_item}{_GAP}(?:,{_GAP}(?=\{{)|(?=\])))*+\]", f"array<{item.sql_type}>")
 
 
 def parse_if_regular(json_text: str, shape: Shape) -> str:
