@@ -61,9 +61,10 @@ def judge_documents(
         {
             "summed": summed,
             "lines": F.expr(rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})"),
-            "windows": F.expr(_SORTED_WINDOWS),
+            "packed": F.expr(_PACKED_WINDOWS),
         }
     )
+    prepared = prepared.withColumn("windows", F.expr(_SUSPECT_WINDOWS))
     # A generator keeps a later filter from being pushed below it, where it would compute the arrays many times over.
     measured = prepared.selectExpr(
         "doc_id",
@@ -81,9 +82,19 @@ def judge_documents(
 
 
 # Sorting puts equal three-word windows side by side, so a text of n words costs n log n rather than n squared.
-_SORTED_WINDOWS = """
+# Plain numbers sort far faster than structs, so all windows are first sorted as half their hash and their start.
+# Only those that tie in that half are sorted again by their whole hash.
+_PACKED_WINDOWS = """
     sort_array(transform(
-        slice(unigrams, 3, size(bigrams)), (third, i) -> struct(xxhash64(bigrams[i], third) AS hash, i AS start)))
+        slice(unigrams, 3, size(bigrams)), (third, i) -> shiftleft(xxhash64(bigrams[i], third), 32) | i))
+"""
+_SUSPECT_WINDOWS = """
+    sort_array(transform(
+        transform(
+            filter(packed, (own, i) ->
+                shiftright(own ^ get(packed, i - 1), 32) = 0 OR shiftright(own ^ get(packed, i + 1), 32) = 0),
+            own -> int(own & 2147483647)),
+        start -> struct(xxhash64(bigrams[start], unigrams[start + 2]) AS hash, start AS start)))
 """
 _REPEATED_WORDS = """
     size(array_distinct(flatten(transform(
