@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from dishledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, sums, word_hashes
 from dishledger.llm.frequency_filter import FrequencyFilter, block_of, build_block, expected_counts, quantise
 from dishledger.llm.steps import Columns, identified_texts, map_cogroups, map_groups, map_slices, save
+from dishledger.operators.merge import union_all
 
 _END = np.uint64(0)
 _SCORE_SCHEMA = "doc_id long, score double"
 _COUNTED_BYTES_AT_ONCE = 3 << 20
 # So much text gives a block about a million n-grams of each order, which one task merges in memory.
 _TEXT_BYTES_PER_BLOCK = 4 << 20
+# Probes are several times as large as their text. They travel in waves, of which only one is on disk at a time.
+_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -133,23 +136,31 @@ def _text_bytes(texts: DataFrame) -> int:
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, bundle_bytes: int) -> DataFrame:
     """Deal the texts into bundles, each of which asks the filter's blocks for its distinct n-grams.
 
-    A common n-gram is asked for once per bundle, so no block is hot. Where the texts outweigh the training
-    corpus, each block answers in several copies. An answer is one byte per key, in the order of the keys.
+    A common n-gram is asked for once per bundle, so no block is hot.
+    """
+    per_wave = _text_bytes(texts) // (bundle_bytes * _WAVES) + 1
+    bundled = texts.selectExpr(f"pmod(xxhash64(doc_id), {per_wave * _WAVES}) AS bundle", "doc_id", "text")
+    waves = (bundled.where(f"bundle DIV {per_wave} = {number}") for number in range(_WAVES))
+    answers = union_all(save(_probe_blocks(wave, per_wave, model), "levels") for wave in waves)
+    score = partial(_score_from_answers, model.totals, model.smoothing)
+    return map_cogroups(bundled, answers, ["bundle"], score, _SCORE_SCHEMA)
+
+
+def _probe_blocks(bundled: DataFrame, bundles: int, model: LanguageModel) -> DataFrame:
+    """Per `bundle` and `block`, the `levels` of its keys in ascending order.
+
+    Where the texts outweigh the training corpus, each block answers in several copies, which bounds a group.
     """
-    bundles = _text_bytes(texts) // bundle_bytes + 1
     copies = bundles // model.total_blocks + 1
-    bundled = texts.selectExpr(f"pmod(xxhash64(doc_id), {bundles}) AS bundle", "doc_id", "text")
     ask = partial(_ask_blocks, order=model.smoothing.order, total_blocks=model.total_blocks)
     questions = map_groups(bundled, ["bundle"], ask, "bundle long, block long, keys array<long>")
-    answers = map_cogroups(
+    return map_cogroups(
         questions.withColumn("copy", F.col("bundle") % copies),
         model.blocks.selectExpr("block", f"explode(sequence(0L, {copies - 1})) AS copy", "bits"),
         ["block", "copy"],
         partial(_answer, total_blocks=model.total_blocks),
         "bundle long, block long, levels array<tinyint>",
     )
-    score = partial(_score_from_answers, model.totals, model.smoothing)
-    return map_cogroups(bundled, save(answers, "levels"), ["bundle"], score, _SCORE_SCHEMA)
 
 
 class _Ngrams:
