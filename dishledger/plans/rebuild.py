@@ -1,11 +1,12 @@
 """The warehouse as one load from empty would leave it, computed without storing its tables.
 
-Audits and restatements use this to get fresh figures from the landing tables. It runs the same
-plans as the load jobs, from staging on.
+Audits and restatements use this to get fresh figures from the landing tables or from a warehouse's staging.
+It runs the same plans as the load jobs.
 """
 
 from datetime import date
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -20,15 +21,39 @@ from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, valid
 
 
+class Staging(Protocol):
+    """The accepted rows of the staging layer. Polls come decoded, and the others as text."""
+
+    def documents(self, collection: source.Source) -> DataFrame: ...
+
+    def events(self) -> DataFrame: ...
+
+    def polls(self, feed: source.Source, payload: Payload) -> DataFrame: ...
+
+
+class _FreshStaging:
+    def __init__(self, landing: source.Landing):
+        self._landing = landing
+
+    def documents(self, collection: source.Source) -> DataFrame:
+        return accepted(staging.documents(self._landing.read(collection)))
+
+    def events(self) -> DataFrame:
+        return accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX)))
+
+    def polls(self, feed: source.Source, payload: Payload) -> DataFrame:
+        return staging.decoded_polled_objects(self._landing.read(feed), payload)
+
+
 class Rebuild:
-    """Lazily builds each dimension, fact and mart from the landing tables, at most once.
+    """Lazily builds each dimension, fact and mart from the landing tables or from staged rows, at most once.
 
     A caller that needs both marts should pass `save_sales`, so that the sales fact is not computed for each.
     With a `month`, the orders and all that follows from them are only those of that month.
     """
 
-    def __init__(self, landing: source.Landing, save_sales: bool = False, month: date | None = None):
-        self._landing = landing
+    def __init__(self, origin: source.Landing | Staging, save_sales: bool = False, month: date | None = None):
+        self._staging = _FreshStaging(origin) if isinstance(origin, source.Landing) else origin
         self._save_sales = save_sales
         self._month = month
 
@@ -48,7 +73,7 @@ class Rebuild:
 
     @cached_property
     def couriers(self) -> DataFrame:
-        staged = staging.decoded_polled_objects(self._landing.read(source.COURIER_FEED), payloads.COURIER)
+        staged = self._staging.polls(source.COURIER_FEED, payloads.COURIER)
         return lookup_table(accepted(dimensions.couriers(staged)).drop("load_ts"))
 
     @cached_property
@@ -64,7 +89,7 @@ class Rebuild:
 
     @cached_property
     def resolved_payments(self) -> DataFrame:
-        payments = facts.decode_payments(accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX))))
+        payments = facts.decode_payments(self._staging.events())
         if self._month:
             payments = with_keys(payments, lookup_table(self.orders.select("order_key")), ["order_key"])
         return facts.resolve_payments(payments, self.orders, splittable(self.products))
@@ -76,7 +101,7 @@ class Rebuild:
 
     @cached_property
     def resolved_deliveries(self) -> DataFrame:
-        staged = staging.decoded_polled_objects(self._landing.read(source.DELIVERY_FEED), payloads.DELIVERY)
+        staged = self._staging.polls(source.DELIVERY_FEED, payloads.DELIVERY)
         return facts.resolve_deliveries(staged, self.orders, self.couriers)
 
     @cached_property
@@ -99,5 +124,5 @@ class Rebuild:
 
     def _staged(self, collection: source.Source, payload: Payload) -> DataFrame:
         """No quarantine is written here, so the documents' text is not carried beyond decoding."""
-        decoded = dimensions.decode_staged(accepted(staging.documents(self._landing.read(collection))), payload)
+        decoded = dimensions.decode_staged(self._staging.documents(collection), payload)
         return decoded.selectExpr("* EXCEPT (object_value)", "CAST(NULL AS string) AS object_value")

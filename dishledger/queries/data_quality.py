@@ -1,11 +1,14 @@
-"""What is wrong with the sources, and what the loads leave out because of it."""
+"""What is wrong with the sources, and what the loads leave out because of it.
+
+Given a `warehouse_dir`, the two lists of rejections judge all that it has staged, as one load from empty would.
+What its own loads rejected at the time is in its quarantine.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.plans import current
-from dishledger.plans.rebuild import Rebuild
 from dishledger.quality import arrival, load_gaps, payloads, violations
-from dishledger.queries.defaults import empty_warehouse, figures
+from dishledger.queries.defaults import empty_warehouse, figures, fresh_figures
 from dishledger.sources.decoding import decode, valid
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
@@ -46,14 +49,14 @@ def pending_orders(spark: SparkSession, landing_dir: str, warehouse_dir: str | N
     return load_gaps.pending_orders(figures(spark, landing_dir, warehouse_dir).order_queue)
 
 
-def rejected_payment_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+def rejected_payment_events(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The payments that the sales load drops, and whether it will try them again."""
-    return load_gaps.rejected_payments(Rebuild(Landing(spark, landing_dir)).resolved_payments)
+    return load_gaps.rejected_payments(fresh_figures(spark, landing_dir, warehouse_dir).resolved_payments)
 
 
-def rejected_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+def rejected_deliveries(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The polled deliveries that the delivery load skips, and why."""
-    return load_gaps.rejected_deliveries(Rebuild(Landing(spark, landing_dir)).resolved_deliveries)
+    return load_gaps.rejected_deliveries(fresh_figures(spark, landing_dir, warehouse_dir).resolved_deliveries)
 
 
 def missed_order_changes(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -39,3 +39,10 @@ def figures(
     if warehouse_dir:
         return StoredFigures(Warehouse(spark, warehouse_dir).snapshot())
     return Rebuild(Landing(spark, landing_dir), save_sales)
+
+
+def fresh_figures(spark: SparkSession, landing_dir: str, warehouse_dir: str | None) -> Rebuild:
+    """One load from empty, of all that a stored warehouse has staged if one is named, or else of the landing tables."""
+    if warehouse_dir:
+        return Rebuild(StoredFigures(Warehouse(spark, warehouse_dir).snapshot()).staging)
+    return Rebuild(Landing(spark, landing_dir))

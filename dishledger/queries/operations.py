@@ -11,7 +11,16 @@ from dishledger.operators.merge import union_all
 from dishledger.plans import current, staging
 from dishledger.plans.rebuild import Rebuild
 from dishledger.quality import load_gaps
-from dishledger.queries.defaults import AS_OF, CUTOFF, LOAD_SCHEDULE, RESTATED_MONTH, empty_warehouse, warehouse_with
+from dishledger.queries.defaults import (
+    AS_OF,
+    CUTOFF,
+    LOAD_SCHEDULE,
+    RESTATED_MONTH,
+    empty_warehouse,
+    figures,
+    fresh_figures,
+    warehouse_with,
+)
 from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.landing import ORDER_DOCS, Landing
@@ -57,14 +66,23 @@ def stored_key_conflicts(spark: SparkSession, landing_dir: str, strict: bool = F
     return first_wins.key_conflicts(stored)
 
 
-def incremental_settlement_drift(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:
-    """The restaurant days on which two incremental loads pay something other than one load from scratch would."""
-    stored, fresh = run_together(
-        spark,
-        lambda: warehouse_incremental_load(spark, landing_dir, first_run),
-        lambda: materialize(Rebuild(Landing(spark, landing_dir)).restaurant_settlement),
-    )
-    return load_gaps.settlement_drift(stored, fresh)
+def incremental_settlement_drift(
+    spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The restaurant days on which incremental loads pay something other than one load from scratch would.
+
+    The loads are those that built the warehouse at `warehouse_dir`, or else two that are split at `first_run`.
+    """
+
+    def stored() -> DataFrame:
+        if warehouse_dir:
+            return figures(spark, landing_dir, warehouse_dir).restaurant_settlement
+        return warehouse_incremental_load(spark, landing_dir, first_run)
+
+    def fresh() -> DataFrame:
+        return materialize(fresh_figures(spark, landing_dir, warehouse_dir).restaurant_settlement)
+
+    return load_gaps.settlement_drift(*run_together(spark, stored, fresh))
 
 
 def warehouse_replay_from_staging(spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF) -> DataFrame:

@@ -4,17 +4,44 @@ from pyspark.sql import DataFrame
 
 from dishledger.operators.lookups import Queue
 from dishledger.plans import dimensions, marts
+from dishledger.sources import landing as source
 from dishledger.sources import payloads
+from dishledger.sources.decoding import Payload, decode
 from dishledger.warehouse import tables
 from dishledger.warehouse.core_jobs import new_documents
 from dishledger.warehouse.store import Snapshot
 
+_STAGED_IN = {
+    source.USER_DOCS: tables.STG_USERS,
+    source.RESTAURANT_DOCS: tables.STG_RESTAURANTS,
+    source.ORDER_DOCS: tables.STG_ORDERS,
+    source.COURIER_FEED: tables.STG_COURIER_POLLS,
+    source.DELIVERY_FEED: tables.STG_DELIVERY_POLLS,
+}
+
+
+class StoredStaging:
+    """A warehouse's staging layer, from which a rebuild can start without the landing tables."""
+
+    def __init__(self, stored: Snapshot):
+        self._stored = stored
+
+    def documents(self, collection: source.Source) -> DataFrame:
+        return self._stored.read(_STAGED_IN[collection])
+
+    def events(self) -> DataFrame:
+        return self._stored.read(tables.STG_EVENTS)
+
+    def polls(self, feed: source.Source, payload: Payload) -> DataFrame:
+        return decode(self._stored.read(_STAGED_IN[feed]), payload, "object_value")
+
 
 class StoredFigures:
     def __init__(self, stored: Snapshot):
         if not stored.manifest:
             raise FileNotFoundError(f"There is no warehouse at {stored.folder.root}")
         self._stored = stored
+        self.staging = StoredStaging(stored)
 
     @property
     def couriers(self) -> DataFrame:

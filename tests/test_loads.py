@@ -14,8 +14,8 @@ from dishledger.cli import main
 from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
 from dishledger.queries import finance
-from dishledger.queries.data_quality import pending_orders
-from dishledger.queries.operations import warehouse_incremental_load
+from dishledger.queries.data_quality import pending_orders, rejected_deliveries, rejected_payment_events
+from dishledger.queries.operations import incremental_settlement_drift, warehouse_incremental_load
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.streaming.follow import follow
 from dishledger.warehouse import exports, first_wins, registers, tables, views
@@ -272,6 +272,23 @@ def test_audits_of_a_stored_warehouse_parse_nothing_and_agree_with_a_rebuild(spa
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), finance.settlement_rollup(spark, landing_dir))
 
 
+def test_rejections_are_found_from_a_warehouse_without_its_landing_tables(spark, awkward_dir, sources_in, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "new"))
+    run_jobs(warehouse, [name for name, job in JOBS.items() if job.reads], Landing(spark, awkward_dir))
+    for query in (rejected_payment_events, rejected_deliveries):
+        found = query(spark, "unused", warehouse.folder.root)
+        assert_matches_brute_force(query.__name__, found, sources_in(awkward_dir))
+
+
+def test_the_drift_of_a_stored_warehouse_shows_an_order_that_closed_after_it_was_loaded(spark, load):
+    sources = first_day()
+    load(sources, "dim_orders")
+    sources.order("o4", "r2", "u2", "2024-02-01 00:00:00")
+    stored = load(sources, "restaurant_settlement")
+    drift = incremental_settlement_drift(spark, "unused", warehouse_dir=stored.folder.root)
+    assert rows_of(drift) == [("r2", date(2024, 2, 1), -250, 2000, 2250)]
+
+
 def test_in_strict_mode_one_conflict_leaves_the_table_as_it_was(spark, warehouse, tmp_path):
     payments = current.payments(Landing(spark, first_day().write(tmp_path / "landing")))
     lines = current.payment_lines(payments).withColumnRenamed("event_id", "record_id")
