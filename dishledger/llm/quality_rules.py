@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = r"r'[^\x20\x09-\x0D]+'"
+# Splitting at one plain character is much cheaper than matching a pattern for every word.
+_WORDS = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of addition.
 _UNITS_PER_NAT = 1_000_000
 
@@ -51,7 +53,7 @@ def judge_documents(
     reaches `min_log_ratio`. That lies a little below 0, since ordinary text of a mostly good corpus
     scatters around 0.
     """
-    weight = F.from_json(F.lit(json.dumps(list(weights))), "array<int>")
+    weight = F.from_json(F.lit(json.dumps(list(weights))), "array<long>")
     summed = F.aggregate(
         F.concat("unigrams", "bigrams"),
         F.lit(0).cast("long"),
@@ -107,7 +109,7 @@ def _with_ngrams(docs: DataFrame, *kept: str) -> DataFrame:
     """The `words` of each text, and the 64-bit hashes of its `unigrams` and `bigrams`."""
     return (
         docs.selectExpr(*kept, "coalesce(text, '') AS text")
-        .selectExpr("*", f"regexp_extract_all(text, {_WORD}, 0) AS words")
+        .selectExpr("*", f"{_WORDS} AS words")
         .selectExpr("*", "transform(words, word -> xxhash64(word)) AS unigrams")
         .selectExpr("*", "transform(slice(unigrams, 2, size(unigrams)), (w, i) -> xxhash64(unigrams[i], w)) AS bigrams")
     )
