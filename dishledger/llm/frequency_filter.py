@@ -27,9 +27,9 @@ def quantise(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 
 
-def expected_counts(levels: np.ndarray, unit: int = 1) -> np.ndarray:
-    """The middle of the counts `c` for which `quantise(c // unit)` is each level, or 0 for level 0."""
-    return np.where(levels > 0, np.ldexp(0.75 * unit, levels.astype(np.int32)) - 0.5, 0)
+def expected_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts `c` for which `quantise(c)` is each level, or 0 for level 0."""
+    return np.where(levels > 0, np.ldexp(0.75, levels.astype(np.int32)) - 0.5, 0)
 
 
 def build_block(keys: np.ndarray, levels: np.ndarray) -> bytes:

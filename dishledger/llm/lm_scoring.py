@@ -35,12 +35,11 @@ class Smoothing:
 
     Single tokens get half a count each. Every longer n-gram is interpolated with the next shorter one, at a
     weight that rises to `max_weight` with the count of its context and is half of that at `half_weight_count`.
-    All n-grams are counted, but those of several tokens read as unseen below `min_count`, so that a training
-    document is not rated by its own n-grams.
+    That weight is what discounts thin evidence, so every n-gram is kept, even one seen once. A training document
+    is rated partly by its own n-grams; only the scores of other documents show how well the model predicts.
     """
 
     order: int = 3
-    min_count: int = 2
     max_weight: float = 0.3
     half_weight_count: float = 30.0
 
@@ -80,7 +79,7 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         size=_COUNTED_BYTES_AT_ONCE,
     )
     schema = "block long, bits binary, tokens array<long>, counts array<long>, n_tokens long"
-    blocks = save(map_groups(partial_counts, ["block"], partial(_merge_block, smoothing), schema), "language-model")
+    blocks = save(map_groups(partial_counts, ["block"], _merge_block, schema), "language-model")
     sizes = blocks.selectExpr("sum(length(bits))", "sum(n_tokens)", "sum(size(counts))").first()
     filter_bytes, *totals = (size or 0 for size in sizes)
     return LanguageModel(blocks, total_blocks, filter_bytes, Totals(*totals), smoothing)
@@ -206,14 +205,14 @@ def _count_ngrams(docs: pa.RecordBatch, order: int, total_blocks: int) -> Iterat
     yield [blocks, list_array(keys.view(np.int64), offsets), list_array(counts.astype(np.int32), offsets)]
 
 
-def _merge_block(smoothing: Smoothing, partial_counts: pa.RecordBatch) -> Columns:
+def _merge_block(partial_counts: pa.RecordBatch) -> Columns:
     keys, counts = (partial_counts[name].flatten().to_numpy() for name in ("keys", "counts"))
     order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
     is_single = keys & 1 == 0
-    bits = build_block(keys.view(np.uint64), quantise(np.where(is_single, counts, counts // smoothing.min_count)))
+    bits = build_block(keys.view(np.uint64), quantise(counts))
     return [partial_counts["block"][:1], [bits], [keys[is_single]], [counts[is_single]], [counts[is_single].sum()]]
 
 
@@ -247,7 +246,7 @@ def _scores(docs: pa.RecordBatch, levels_of_keys: Callable, totals: Totals, smoo
     for longer_levels in levels[1:]:
         # An n-gram is no commoner than its parts, which removes most of the filter's false positives.
         context = np.roll(counts, 1)
-        counts = np.minimum(expected_counts(longer_levels, smoothing.min_count), np.minimum(context, counts))
+        counts = np.minimum(expected_counts(longer_levels), np.minimum(context, counts))
         weight_per_count = smoothing.max_weight / (context + smoothing.half_weight_count)
         probability += weight_per_count * (counts - context * probability)
     return [docs["doc_id"], sums(np.log10(probability) * grams.is_token, grams.offsets)]

@@ -21,9 +21,8 @@ def exact_score(text, counts, smoothed_total, smoothing=Smoothing()):
     """The model's formula over quantised counts from a dictionary, which has no false positives."""
 
     def count(gram):
-        unit = smoothing.min_count if len(gram) > 1 else 1
-        level = (counts[gram] // unit).bit_length()
-        return 0.75 * unit * 2**level - 0.5 if level else 0
+        level = counts[gram].bit_length()
+        return 0.75 * 2**level - 0.5 if level else 0
 
     sequence, score = ("end", *tokens(text)), 0
     for at in range(1, len(sequence)):
@@ -83,6 +82,14 @@ def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark
     assert len(whole) == len(texts) + 1 and np.mean(errors) < 0.01
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_word_order_seen_only_once_in_training_is_known(spark, broadcast_bytes):
+    once = [f"word{number}" for number in range(2_000)]
+    docs = documents(spark, [" ".join(once), " ".join(reversed(once))])
+    scores = dict(score_documents(docs, train_language_model(docs.where("doc_id = 0")), broadcast_bytes).collect())
+    assert scores[0] > scores[1] + len(once)
+
+
 def test_unseen_text_scores_higher_than_its_shuffled_words(spark, texts, model):
     shuffled = [" ".join(random.Random(0).sample(text.split(), len(text.split()))) for text in texts[:40]]
     scores = dict(score_documents(documents(spark, texts[:40] + shuffled), model).collect())
