@@ -8,6 +8,9 @@ verified only against the earliest holder of each variant, and no group is expan
 A line has about (2 * words) ** max_edits variants, so two lossless steps come first. Exact repeats are
 settled by a 128-bit digest. And since `max_edits` edits leave one of `max_edits + 1` segments intact, a
 line that shares no segment with another has no neighbour and need not emit its variants.
+
+Long lines are allowed too many edits for variants. Those that share a fingerprint with another are cut into short
+phrases, of which the edits must leave one of the rarest intact, and are verified against earlier holders of these.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,10 +20,21 @@ from itertools import chain, combinations_with_replacement, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishledger.llm.arrays import GOLDEN, Lists, RunHasher, list_array, mix, offsets_of, ranges, sums, word_hashes
+from dishledger.llm.arrays import (
+    GOLDEN,
+    Lists,
+    RunHasher,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    sums,
+    word_hashes,
+)
 from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save, unused_name, with_shared_key
 from dishledger.operators.lookups import splittable
 
@@ -28,9 +42,12 @@ _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest_a", "digest_b"]
 _LINE_SCHEMA = "doc_id long, line_no int, digest_a long, digest_b long, keys array<long>"
 _VARIANTS_AT_ONCE = 200_000
+_WORDS_PER_EDIT = 20
+# These two only steer the search; the result does not depend on them.
+_FINGERPRINT_WORDS, _PHRASE_WORDS = 7, 4
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
     """Every row of `docs`, with the lines that `repeated_lines` finds cut from `text`.
 
     `removed_lines` lists their numbers. A null text stays null, and a row without an id is left as it is.
@@ -38,18 +55,19 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) -> Dat
     return _cut_lines(docs.drop("removed_lines"), repeated_lines(docs, max_edits, min_words), "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
     """Like `dedup_lines`, but adding no column and leaving out the documents that lose all their words."""
     removed = unused_name(docs, "removed_lines")
     shortened = _cut_lines(docs, repeated_lines(docs, max_edits, min_words), removed)
     return shortened.where((F.size(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
     """The `doc_id` and `line_no` (from 0) of each line that repeats an earlier one, in that order.
 
     Lines end at line feeds and are compared as sequences of words; a line without words never repeats.
-    Two lines of at least `min_words` may also differ by `max_edits` inserted, deleted or replaced words.
+    Two lines of at least `min_words` may also differ by `max_edits` inserted, deleted or replaced words,
+    or, unless that is 0, by one for every 20 words of the longer line if these are more.
     The earlier line counts even if it is itself a repeat.
     """
     if not 0 <= max_edits < min_words:
@@ -65,7 +83,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 10) ->
     wanted = _per_document(with_shared_key(segments), "numbers")
     numbered = F.arrays_zip(F.col("numbers").alias("line_no"), _lines_at(F.col("numbers")).alias("text"))
     suspects = texts.join(corpus_sized(save(wanted, "suspects")), "doc_id").select("doc_id", F.inline(numbered))
-    return judged.where("is_copy").select(*_PLACE).union(_near_repeats(save(suspects, "suspects"), max_edits))
+    suspects = save(suspects, "suspects")
+    near = _near_repeats(suspects, max_edits).union(_long_repeats(suspects, max_edits)).distinct()
+    return judged.where("is_copy").select(*_PLACE).union(near)
 
 
 def _cut_lines(docs: DataFrame, places: DataFrame, removed: str) -> DataFrame:
@@ -77,10 +97,37 @@ def _cut_lines(docs: DataFrame, places: DataFrame, removed: str) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those of the distinct `lines` that have an earlier one within the edit bound."""
+    """The places of those of the distinct, short `lines` that have an earlier one within `max_edits`."""
     variants = map_slices(lines, partial(_variants, max_edits=max_edits), "doc_id long, line_no int, key long")
     shared = save(with_shared_key(variants), "variants")
     candidates = shared.join(_earliest_holders(shared, ["key"]), "key").where(F.struct(*_PLACE) != F.col("earliest"))
+    return _verified(candidates, lines, max_edits)
+
+
+def _long_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those of the distinct, long `lines` that have an earlier one within the edit bound.
+
+    The earliest holder of a phrase settles a group of near copies in linear work. Only the lines that
+    it leaves open meet the other holders.
+    """
+    schema, place = "doc_id long, line_no int, size long, reach long, at long, key long", F.struct(*_PLACE)
+    phrases = map_slices(lines, partial(_phrases, max_edits=max_edits), schema)
+    holders = phrases.groupBy("key").agg(F.min(place).alias("earliest"), F.count("*").alias("holders"))
+    holders = corpus_sized(save(holders.where("holders > 1"), "phrases"))
+    disjoint = phrases.where(F.col("at") % _PHRASE_WORDS == 0).join(holders, "key", "left")
+    disjoint = disjoint.withColumn("holders", F.when(F.col("earliest") < place, F.col("holders")).otherwise(0))
+    ranked = disjoint.withColumn("rank", F.dense_rank().over(Window.partitionBy(*_PLACE).orderBy("holders", "at")))
+    probes = save(ranked.where("rank <= reach + 1 AND holders > 0").drop("at", "rank", "holders").distinct(), "probes")
+    settled = save(_verified(probes, lines, max_edits), "settled")
+
+    left_open = save(probes.join(corpus_sized(settled), _PLACE, "left_anti").drop("earliest"), "probes")
+    others = phrases.select("key", place.alias("earliest"), F.col("size").alias("other_size"))
+    pairs = left_open.join(corpus_sized(others), "key").where(F.col("earliest") < place)
+    return settled.union(_verified(pairs.where("abs(size - other_size) <= reach"), lines, max_edits))
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the `candidates` that are within the edit bound of the line at their `earliest`."""
     earlier_lines = lines.select(F.struct(*_PLACE).alias("earliest"), F.col("text").alias("earlier_text"))
     pairs = candidates.select(*_PLACE, "earliest").distinct().join(lines, _PLACE).join(earlier_lines, "earliest")
     return map_slices(pairs, partial(_verify, max_edits=max_edits), "doc_id long, line_no int").distinct()
@@ -101,7 +148,7 @@ def _lines_at(numbers: Column) -> Column:
 
 
 def _describe_lines(docs: pa.RecordBatch, max_edits: int, min_words: int) -> Iterator[Columns]:
-    """The place, digest and segment keys of each line that has words."""
+    """The place, digest and segment keys or fingerprints of each line that has words."""
     lines = pc.split_pattern(docs["text"], "\n")
     line_counts = pc.list_value_length(lines).to_numpy()
     words = word_hashes(lines.flatten())
@@ -113,13 +160,16 @@ def _describe_lines(docs: pa.RecordBatch, max_edits: int, min_words: int) -> Ite
     keys = np.sort(np.column_stack(list(_segment_keys(hash_run, starts, sizes, max_edits))), axis=1)
     needed = np.ones(keys.shape, bool)
     needed[:, 1:] = keys[:, 1:] != keys[:, :-1]
-    needed[sizes < min_words] = False
+    needed[(sizes < min_words) | (_bound(sizes, max_edits) > max_edits)] = False
+    prints = _fingerprints(hash_run, starts, sizes * (sizes >= min_words), max_edits)
+    segment_offsets = offsets_of(needed.sum(axis=1))
+    keys = np.insert(keys[needed], np.repeat(segment_offsets[1:], prints.sizes), prints.values)
     yield [
         np.repeat(docs["doc_id"].to_numpy(), line_counts)[filled],
         ranges(0, line_counts)[filled].astype(np.int32),
         hash_run(starts, starts + sizes).view(np.int64),
         sums(placed_words, words.offsets)[filled].view(np.int64),
-        list_array(keys[needed].view(np.int64), offsets_of(needed.sum(axis=1))),
+        list_array(keys.view(np.int64), segment_offsets + prints.offsets),
     ]
 
 
@@ -140,7 +190,7 @@ def _segment_keys(hash_run: RunHasher, starts: np.ndarray, sizes: np.ndarray, ma
 
 
 def _variants(lines: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    """The hash of every variant of every line. Gap `2i` lies before word `i`, and gap `2i + 1` deletes it."""
+    """The hash of every variant of every short line. Gap `2i` lies before word `i`, and gap `2i + 1` deletes it."""
     words = word_hashes(lines["text"])
     hash_run = RunHasher(words.values)
     for line, gaps in _gap_choices(words, max_edits):
@@ -157,6 +207,7 @@ def _gap_choices(words: Lists, max_edits: int) -> Iterator[tuple[np.ndarray, np.
     choices = (
         (line, *gaps)
         for line, size in enumerate(words.sizes.tolist())
+        if _bound(size, max_edits) == max_edits
         for gaps in combinations_with_replacement(range(2 * size + 1), max_edits)
     )
     while len(chunk := np.fromiter(chain.from_iterable(islice(choices, _VARIANTS_AT_ONCE)), np.int64)):
@@ -165,15 +216,65 @@ def _gap_choices(words: Lists, max_edits: int) -> Iterator[tuple[np.ndarray, np.
         yield line[possible, 0], gaps[possible]
 
 
+def _bound(longer: np.ndarray | int, max_edits: int) -> np.ndarray:
+    """The edits allowed between two lines, from the number of words of the longer."""
+    return np.maximum(longer // _WORDS_PER_EDIT * (max_edits > 0), max_edits)
+
+
+def _reach(sizes: np.ndarray, max_edits: int) -> np.ndarray:
+    """The most edits allowed between a line and any neighbour, which may be longer by as many words."""
+    return _bound(sizes + sizes // (_WORDS_PER_EDIT - 1), max_edits)
+
+
+def _fingerprints(hash_run: RunHasher, starts: np.ndarray, sizes: np.ndarray, max_edits: int) -> Lists:
+    """For long lines, the least phrase hash in each run of as many words as any neighbour leaves intact somewhere.
+
+    Neighbours thus share one (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+    """
+    is_long, pieces = _reach(sizes, max_edits) > max_edits, _bound(sizes, max_edits) + 1
+    intact = np.minimum(sizes // pieces, _WORDS_PER_EDIT * pieces // (pieces + 1))
+    phrases, runs = (sizes - _FINGERPRINT_WORDS + 1) * is_long, (sizes - intact + 1) * is_long
+    places = ranges(starts, phrases)
+    hashes = hash_run(places, places + _FINGERPRINT_WORDS)
+    firsts, spans = ranges(offsets_of(phrases)[:-1], runs), np.repeat(intact - _FINGERPRINT_WORDS, runs)
+    least = hashes[firsts]
+    for span in range(1, spans.max(initial=0) + 1):
+        hashes, ending = np.minimum(hashes[:-1], hashes[1:]), spans == span
+        least[ending] = hashes[firsts[ending]]
+    is_new = (least != np.roll(least, 1)) | (ranges(0, runs) == 0)
+    return Lists(least[is_new], offsets_of(sums(is_new, offsets_of(runs))))
+
+
+def _phrases(lines: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
+    """Every phrase of the long lines, with its line's size and reach and its own position."""
+    words = word_hashes(lines["text"])
+    reach = _reach(words.sizes, max_edits)
+    counts = (words.sizes - _PHRASE_WORDS + 1) * (reach > max_edits)
+    line, starts = owners(counts), ranges(words.offsets[:-1], counts)
+    keys = RunHasher(words.values)(starts, starts + _PHRASE_WORDS).view(np.int64)
+    yield [*lines.select(_PLACE).take(line).columns, words.sizes[line], reach[line], ranges(0, counts), keys]
+
+
 def _verify(pairs: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    later, earlier = (pairs[name].cast(pa.binary()).to_pylist() for name in ("text", "earlier_text"))
-    close = [_within(one.split(), other.split(), max_edits) for one, other in zip(later, earlier)]
+    sides = (map(bytes.split, pairs[name].cast(pa.binary()).to_pylist()) for name in ("text", "earlier_text"))
+    close = [_within(one, other, int(_bound(max(len(one), len(other)), max_edits))) for one, other in zip(*sides)]
     yield pairs.select(_PLACE).filter(pa.array(close)).columns
 
 
 def _within(one: list[bytes], other: list[bytes], edits: int) -> bool:
-    """Whether at most so many edits turn one sequence of words into the other."""
-    if one == other or edits == 0:
-        return one == other
-    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
-    return any(_within(one[same + a :], other[same + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
+    """Whether at most so many edits turn one sequence of words into the other.
+
+    For each number of edits, this follows every diagonal of the alignment as far as it gets (Ukkonen, 1985).
+    """
+    goal, furthest = len(other) - len(one), {0: -1}
+    for spent in range(edits + 1):
+        before, furthest, left = furthest, {}, edits - spent
+        for shift in range(max(-spent, -len(one), goal - left), min(spent, len(other), goal + left) + 1):
+            end = min(len(one), len(other) - shift)
+            at = min(max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1)), end)
+            while at < end and one[at] == other[at + shift]:
+                at += 1
+            furthest[shift] = at
+        if furthest.get(goal) == len(one):
+            return True
+    return False

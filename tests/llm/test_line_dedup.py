@@ -6,6 +6,12 @@ from dishledger.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edit_distance, edited, with_columns_named, words
 
 
+def is_close(one, other, max_edits, min_words):
+    shorter, longer = sorted([len(one), len(other)])
+    bound = max(max_edits, longer // 20) if max_edits and shorter >= min_words else 0
+    return longer - shorter <= bound and edit_distance(one, other) <= bound
+
+
 def brute_force(rows, max_edits, min_words):
     """Compare every line with every earlier one."""
     seen, result = [], {}
@@ -13,8 +19,7 @@ def brute_force(rows, max_edits, min_words):
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
             own = line.encode().split()
-            bounds = ((other, max_edits if min(len(own), len(other)) >= min_words else 0) for other in seen)
-            if own and any(edit_distance(own, other) <= bound for other, bound in bounds):
+            if own and any(is_close(own, other, max_edits, min_words) for other in seen):
                 removed.append(number)
             else:
                 kept.append(line)
@@ -37,6 +42,22 @@ def test_it_equals_comparing_all_pairs(spark, max_edits, min_words):
     assert {key: (row.text, row.removed_lines) for key, row in found.items()} == brute_force(rows, max_edits, min_words)
 
 
+def test_the_bound_starts_at_six_words_and_grows_with_the_line(spark):
+    chance, lines = random.Random(5), []
+    for alphabet in (["a", "b"], words(chance, 500)):
+        for size in (5, 6, 9, 37, 38, 39, 40, 57, 60, 106):
+            family = [chance.choices(alphabet, k=size)]
+            for _ in range(7):
+                family.append(edited(chance, chance.choice(family), chance.randint(1, size // 20 + 2), alphabet))
+            lines += map(" ".join, family)
+    shortest = words(chance, 38)
+    lines += [" ".join(shortest), " ".join([*shortest[:13], "x", *shortest[13:26], "y", *shortest[26:]])]
+    chance.shuffle(lines)
+    rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
+    found = by_id(dedup_lines(documents(spark, rows)))
+    assert {key: (row.text, row.removed_lines) for key, row in found.items()} == brute_force(rows, 1, 6)
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = words(random.Random(3), 30_000)
     changed = " ".join([*long[:12_345], "other", *long[12_346:]])
