@@ -29,7 +29,11 @@ _DOCUMENT_WEIGHT = 100
 
 
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 250_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = 250_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per `doc_id`, with `n_shingles` and `component_id`, the smallest id reachable by links.
 
@@ -37,6 +41,9 @@ def similarity_groups(
     text is one shingle. Two documents link if their Jaccard similarity is at least `threshold`. A text
     without words links with nothing, and rows without an id are skipped. A task holds two tiles of about
     `tile_shingles` at a time; the result does not depend on that size.
+
+    `count_links` adds `n_links`, the number of other documents that each links with directly. That takes
+    comparing all distinct sets of a group with each other.
     """
     texts, comparer = identified_texts(docs), _Comparer(shingle_words, JaccardBound(threshold))
     members = _equal_sets(texts, comparer)
@@ -52,9 +59,12 @@ def similarity_groups(
     links = verdicts.where("linked").selectExpr("hub AS a", "doc_id AS b").union(more_links)
 
     labels = component_labels(save(links, "links")).withColumnRenamed("node", "representative")
-    return members.join(labels, "representative", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
+    groups = members.join(labels, "representative", "left").select(
+        "representative", "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
     )
+    if count_links:
+        groups = _with_link_counts(save(groups, "groups"), candidates, comparer, tile_shingles)
+    return groups.drop("representative")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -103,6 +113,21 @@ class _Comparer:
                     links.append((ids[one], ids[other]))
         return list(np.array(links, np.int64).reshape(-1, 2).T)
 
+    def count_across_tiles(self, docs: pa.RecordBatch) -> Columns:
+        """For each representative, the documents that it links with in the other tile, or within a single one."""
+        docs = docs.sort_by("tile")
+        tiles, copies = docs["tile"].to_numpy(), docs["copies"].to_numpy()
+        sets = self._sets(docs["text"])
+        sizes, sketches = sets.sizes, folded_sketches(sets)
+        high_start, counts = np.searchsorted(tiles, docs["high_tile"][0].as_py()), np.zeros(len(docs), np.int64)
+        for one in np.flatnonzero(tiles == docs["low_tile"][0].as_py()):
+            start = max(one + 1, high_start)
+            near = hamming(sketches[one], sketches[start:]) <= self._bound.max_difference(sizes[one] + sizes[start:])
+            linked = [at for at in start + np.flatnonzero(near) if self._bound.holds(sets.at(one), sets.at(at))]
+            counts[one] += copies[linked].sum()
+            counts[linked] += copies[one]
+        return [docs["doc_id"], counts]
+
     def _links(self, one: np.ndarray, other: np.ndarray) -> bool:
         both = Lists(np.concatenate([one, other]), offsets_of([len(one), len(other)]))
         is_near = hamming(*folded_sketches(both)) <= self._bound.max_difference(len(both.values))
@@ -174,6 +199,22 @@ def _open_neighbourhoods(verdicts: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
+def _with_link_counts(groups: DataFrame, texts: DataFrame, comparer: _Comparer, tile_shingles: int) -> DataFrame:
+    """Add `n_links`. A representative stands for all its copies, and only counts leave a tile."""
+    sets = groups.groupBy(F.col("representative").alias("doc_id"), "component_id", "n_shingles")
+    sets = save(sets.agg(F.count("*").alias("copies")), "distinct-sets")
+    layouts = sets.groupBy("component_id").agg(
+        F.count("*").alias("sets"), F.expr(f"ceil(sum(n_shingles + {_DOCUMENT_WEIGHT}) / {tile_shingles}) AS tiles")
+    )
+    tiled = sets.join(splittable(layouts.where("sets > 1")), "component_id").join(texts, "doc_id")
+    tiled = tiled.selectExpr("*", "pmod(xxhash64(doc_id), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
+    tiled = tiled.selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
+    schema = "representative long, n_links long"
+    counts = map_groups(tiled, ["component_id", "low_tile", "high_tile"], comparer.count_across_tiles, schema)
+    counts = counts.union(sets.selectExpr("doc_id", "copies - 1")).groupBy("representative")
+    return groups.join(splittable(counts.agg(F.sum("n_links").alias("n_links"))), "representative")
+
+
 def _tile_pairs(docs: DataFrame) -> DataFrame:
     """Send each document to every pair of tiles in which its own tile has something to compare."""
     paired = docs.selectExpr("*", "explode(sequence(0, IF(tile < open_tiles, tiles, open_tiles) - 1)) AS other")

@@ -67,6 +67,16 @@ def test_it_equals_comparing_all_pairs(spark, width, threshold, tile_shingles):
     assert found == brute_force(rows, width, threshold)
 
 
+def test_links_are_counted_across_tiles_and_copies(spark):
+    texts = [" ".join(f"w{start + at}" for at in range(20)) for start in [*range(12), 0, 0, 5, 100, 100, 200]]
+    texts += ["", ""]
+    sets = [set(text.split()) for text in texts]
+    expected = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = by_id(similarity_groups(documents(spark, texts), 1, 0.8, tile_shingles=500, count_links=True))
+    assert {doc_id: row.n_links for doc_id, row in found.items()} == dict(enumerate(expected))
+    assert {doc_id: row[:3] for doc_id, row in found.items()} == brute_force(enumerate(texts), 1, 0.8)
+
+
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
