@@ -4,6 +4,7 @@ By the q-gram lemma, a passage of n characters and a copy with at most e edits s
 n + 1 - q * (e + 1) q-grams, all on e + 1 adjacent diagonals of their alignment matrix. So shared q-grams
 are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. The filter
 loses no match (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches", 2006).
+The search runs over characters and again over words, where a replaced word is one edit however long it is.
 
 The corpus is never shuffled: the benchmark is broadcast, in blocks of bounded size.
 """
@@ -11,14 +12,16 @@ The corpus is never shuffled: the benchmark is broadcast, in blocks of bounded s
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dishledger.llm.arrays import offsets_of, owners, ranges
+from dishledger.llm.arrays import RunHasher, offsets_of, owners, ranges
 from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save
 from dishledger.operators.merge import union_all
 
@@ -38,6 +41,9 @@ class MatchRule:
     end. A document matches if it holds a passage with at most `max_edits` insertions, deletions and
     substitutions. A shorter item is one passage with a smaller budget. An item below `min_chars` would
     match by chance and matches nothing.
+
+    A document also matches if it holds any `passage_words` successive words of an item, or the whole of a
+    shorter item of at least `min_words`, with at most `word_edits` inserted, deleted or replaced words.
     """
 
     passage_chars: int = 64
@@ -45,34 +51,50 @@ class MatchRule:
     max_edits: int = 4
     gram_chars: int = 11
     min_chars: int = 24
+    passage_words: int = 13
+    word_edits: int = 1
+    min_words: int = 10
 
     def __post_init__(self):
         if not 0 < self.gram_chars <= self.min_chars or self.stride < 1 or self.max_edits < 0:
             raise ValueError("gram_chars must lie between 1 and min_chars, stride above 0 and max_edits at 0 or above")
         if self.gram_chars * (self.max_edits + 1) > self.passage_chars:
             raise ValueError("With so many edits a copy need share no q-gram with its passage; lower gram_chars")
+        if not 0 <= self.word_edits < self.min_words <= self.passage_words:
+            raise ValueError("word_edits must be at least 0 and below min_words, and that at most passage_words")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths: in proportion, and leaving one q-gram intact."""
         return np.minimum(lengths * self.max_edits // self.passage_chars, lengths // self.gram_chars - 1)
 
 
+class _WordRule(MatchRule):
+    """A rule whose characters stand for words. Short items keep the whole budget."""
+
+    def budget(self, lengths: np.ndarray) -> np.ndarray:
+        return np.full_like(lengths, self.max_edits)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 4_000_000
 ) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) of which the document holds a passage.
 
     `span_start` and `span_end` (code points, end exclusive) enclose the matches, to within their edits.
-    `n_passages` counts the item's passages found, and `edits` is the distance of the closest. Documents
+    `n_passages` counts the item's passages found, and `edits` is the distance of the closest. Both refer
+    to the passages of characters, or to those of words if only these match. Documents
     without an id are skipped; items without one count as one item with a null `item_id`. The corpus is
     read once for every `block_chars` characters of benchmark.
     """
     texts, found = identified_texts(docs), []
     for items in _blocks(benchmark, block_chars):
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items, rule))
-        found.append(save(map_slices(texts, lambda part, index=index: index.value.search(part), MATCH_SCHEMA), "leaks"))
-        index.destroy()
-    return union_all(found).distinct()
+        indexes = docs.sparkSession.sparkContext.broadcast([PassageIndex(items, rule), WordIndex(items, rule)])
+        found.append(save(map_slices(texts, partial(_search, indexes), f"{MATCH_SCHEMA}, unit long"), "leaks"))
+        indexes.destroy()
+    span = F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
+    closest = F.min(F.struct("unit", "edits", "n_passages")).alias("closest")
+    matches = union_all(found).groupBy("doc_id", "item_id").agg(*span, closest)
+    return matches.select("doc_id", "item_id", "span_start", "span_end", "closest.n_passages", "closest.edits")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -81,6 +103,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = Match
     return docs.join(corpus_sized(contaminated), "doc_id", "left_anti").select(docs.columns)
 
 
+def _search(indexes: Broadcast, docs: pa.RecordBatch) -> Iterator[Columns]:
+    for unit, index in enumerate(indexes.value):
+        for columns in index.search(docs):
+            yield [*columns, np.full(len(columns[0]), unit)]
+
+
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct items, fetched a block at a time. Texts that share an id stay together."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
@@ -134,14 +162,32 @@ class FoldedTexts:
         return np.flatnonzero(self._kept)[positions] - self._separators[texts] - 1
 
 
+class FoldedWords(FoldedTexts):
+    """Folded texts in which a 64-bit hash of each word takes the place of a character."""
+
+    def __init__(self, texts: list[str]):
+        super().__init__(texts)
+        in_word, is_end = self.chars > _SPACE, self.chars == _TEXT_END
+        self._firsts = np.flatnonzero(is_end | in_word & ~np.roll(in_word, 1))
+        self._lasts = np.flatnonzero(is_end | in_word & ~np.roll(in_word, -1))
+        self.chars = RunHasher(self.chars)(self._firsts, self._lasts + 1)
+        self.chars[is_end[self._firsts]] = _TEXT_END
+
+    def source_offsets(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where the words at `positions[0]` start in their original `texts`, and where those at `positions[1]` end."""
+        return super().source_offsets(texts, np.stack([self._firsts[positions[0]], self._lasts[positions[1]]]))
+
+
 class PassageIndex:
     """The passages of some benchmark items, and the places of their q-grams."""
 
+    _fold = FoldedTexts
+
     def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule):
         self._rule = rule
         numbers = {item_id: number for number, item_id in enumerate(dict(items))}
         self._item_ids = pa.array(list(numbers), pa.int64())
-        folded = FoldedTexts([text for _, text in items])
+        folded = self._fold([text for _, text in items])
         self._chars = folded.chars
 
         starts, stops = folded.bounds
@@ -162,7 +208,7 @@ class PassageIndex:
 
     def search(self, docs: pa.RecordBatch) -> Iterator[Columns]:
         """The rows of `MATCH_SCHEMA` for some documents."""
-        folded = FoldedTexts(docs["text"].to_pylist())
+        folded = self._fold(docs["text"].to_pylist())
         found = [self._align(folded, *self._dense_bands(folded, *hits)) for hits in self._shared_grams(folded)]
         if not any(matches.size for matches in found):
             return
@@ -232,3 +278,15 @@ class PassageIndex:
         edits, start = costs.min(axis=0), origins[0] + costs.argmin(axis=0)
         matches = np.stack([text, passage, *np.clip([start, start + lengths], text_start, text_stop), edits])
         return matches[:, edits <= self._rule.budget(lengths)]
+
+
+class WordIndex(PassageIndex):
+    """The passages that start at each word of some benchmark items, with edits counted in words."""
+
+    _fold = FoldedWords
+
+    def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule):
+        starts, stops = FoldedTexts([text for _, text in items]).bounds
+        long_enough = [item for item, length in zip(items, stops - starts) if length >= rule.min_chars]
+        gram_words = rule.min_words // (rule.word_edits + 1)
+        super().__init__(long_enough, _WordRule(rule.passage_words, 1, rule.word_edits, gram_words, rule.min_words))

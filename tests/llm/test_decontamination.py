@@ -6,7 +6,7 @@ import pytest
 
 from dishledger.llm import decontamination
 from dishledger.llm.decontamination import MatchRule, PassageIndex, decontaminate, find_contamination
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edit_distance, edited, prose, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edit_distance, edited, prose, with_columns_named, words
 
 
 def benchmark(spark, items):
@@ -65,6 +65,25 @@ def test_copies_are_found_in_any_case_and_spacing_and_clean_texts_are_not(spark)
         assert texts[0][found[0].span_start : found[0].span_end] == items[0][1]
 
 
+def test_replaced_words_and_short_excerpts_are_found(spark):
+    chance = random.Random(3)
+    short, long, terse = words(chance, 12), words(chance, 40), [f"w{number}" for number in range(40)]
+    # Made-up edits: each replaced word costs more characters than a passage may differ in.
+    copies = [
+        [*short[:6], "x" * 12, *short[7:]],
+        ["x" * 12 if number % 10 == 5 else word for number, word in enumerate(long)],
+        terse[3:16],
+    ]
+    texts = [f"Some words before {' '.join(copy)} after it come more" for copy in [*copies, terse[3:14], words(chance, 5_000)]]
+    items = benchmark(spark, list(enumerate(map(" ".join, [short, long, terse]))))
+    found = by_id(find_contamination(documents(spark, texts), items))
+    assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 2}
+    for doc_id, row in found.items():
+        # A word next to an excerpt may count as the one replaced word of a passage.
+        span = texts[doc_id][row.span_start : row.span_end]
+        assert span.removeprefix("before ").removesuffix(" after") == " ".join(copies[doc_id])
+
+
 def test_repetitive_text_is_matched_in_runs():
     docs = pa.record_batch({"doc_id": [1], "text": ["ab" * 2_000]})
     [columns] = PassageIndex([(None, "ab" * 60)], MatchRule()).search(docs)
