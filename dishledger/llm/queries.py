@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of tables.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id, text) and
-`pages` (page_id, url, html).
+The tables are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 import os
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dishledger.files import scratch_folder
 from dishledger.llm import (
     bpe,
+    clustering,
     decontamination,
     jaccard_join,
     line_dedup,
@@ -19,6 +20,8 @@ from dishledger.llm import (
     pii,
     quality_classifier,
     quality_rules,
+    resampling,
+    sharding,
     warc,
 )
 from dishledger.llm.boosting import Forest
@@ -122,5 +125,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.select("page_id", *measures, "record_type", F.col("original_id").alias("refers_to"))
 
 
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents in random order into 16 shards of equal length, and describe what the shards hold."""
+    written = sharding.write_shards(read_table(spark, folder, "documents"), f"{scratch_folder(spark, 'shards')}/rows")
+    return written.selectExpr(
+        "doc_id",
+        "octet_length(coalesce(text, '')) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is in the tenth that is drawn."""
+    ranked = resampling.rank_documents(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of k-means, with its distance and the inertias."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings")).report()
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
+def own_columns(rows: DataFrame) -> list[Column]:
+    """The columns of `rows` by name, quoted so that a name may hold dots and backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of `rows`."""
     taken = {column.lower() for column in rows.columns}
@@ -79,7 +84,7 @@ def map_slices(
 ) -> DataFrame:
     """Call `function` on slices of about `size` bytes of `text`, which bounds the memory that it needs."""
     return map_batches(
-        rows, lambda batches: (found for part in _slices(batches, "text", size) for found in function(part)), schema
+        rows, lambda batches: (found for part in slices(batches, "text", size) for found in function(part)), schema
     )
 
 
@@ -91,7 +96,7 @@ def add_columns(
     kept = rows.drop(*added.names)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _slices(batches, source, size):
+        for part in slices(batches, source, size):
             yield [*part.columns, *function(part[source])]
 
     return _map_batches(kept, extend, StructType([*kept.schema, *added]))
@@ -123,6 +128,16 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], source: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about `size` bytes or list elements in the column `source`."""
+    for batch in batches:
+        measure = pc.list_value_length if pa.types.is_list(batch[source].type) else pc.binary_length
+        slice_numbers = np.cumsum(measure(batch[source]).fill_null(0).to_numpy()) // size
+        starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def _as_batch(group: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in group.columns], schema=group.schema)
 
@@ -138,15 +153,6 @@ def _map_batches(rows: DataFrame, function: Callable, schema: StructType) -> Dat
     return rows.mapInArrow(apply, schema)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], source: str, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        measure = pc.list_value_length if pa.types.is_list(batch[source].type) else pc.binary_length
-        slice_numbers = np.cumsum(measure(batch[source]).fill_null(0).to_numpy()) // size
-        starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, stop - start)
-
-
 def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed on them."""
     context = spark.sparkContext
