@@ -15,12 +15,13 @@ from dishledger.queries.catalog import QUERIES
 from dishledger.session import build_session
 from dishledger.sources.documents import ConnectorStore, JsonExport
 from dishledger.sources.extract import Scope, extract_sources
-from dishledger.sources.landing import FILES_PER_BATCH
+from dishledger.sources.landing import FILES_PER_BATCH, Landing
 from dishledger.sources.paged import DELIVERY_DAYS, HttpService
 from dishledger.sources.relational import JdbcDatabase
 from dishledger.streaming.follow import STREAMS, follow
-from dishledger.warehouse import upkeep, views
-from dishledger.warehouse.load import JOBS, load_warehouse, replay_staging
+from dishledger.warehouse import views
+from dishledger.warehouse.layout import Layout
+from dishledger.warehouse.load import JOBS, jobs_behind, replay_staging, run_jobs
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Grain
 
@@ -67,27 +68,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, options.grain)
-    follow(options.name, options.landing, warehouse, options.every, options.max_files)
+    follow(options.name, options.landing, _warehouse(spark, options), options.every, options.max_files)
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, options.grain)
+    warehouse = _warehouse(spark, options)
     if options.command == "load":
-        load_warehouse(spark, options.landing, options.warehouse, options.jobs, options.document_days, options.grain)
-    elif not warehouse.snapshot().manifest:
+        run_jobs(warehouse, jobs_behind(*options.jobs), Landing(spark, options.landing), options.document_days)
+    elif not warehouse.snapshot().state:
         raise SystemExit(f"There is no warehouse at {options.warehouse}")
     elif options.command == "replay":
         replay_staging(warehouse, options.jobs)
-    elif options.command == "compact":
-        upkeep.compact(warehouse)
-    elif options.command == "unused":
-        for path in upkeep.unused_folders(warehouse.snapshot()):
-            print(path)
-        return
     views.load_summary(warehouse.snapshot()).orderBy("job").show(_PREVIEW_ROWS, truncate=60)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, None if options.buckets is None else Layout(options.buckets, Grain.DAY))
+
+
 def _days(text: str) -> int | None:
     return None if text == "all" else int(text)
 
@@ -96,8 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     landing, warehouse, jobs, lookback = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     landing.add_argument("--landing", required=True, help="folder of the landing tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    daily = {"action": "store_const", "const": Grain.DAY, "default": Grain.MONTH, "dest": "grain"}
-    warehouse.add_argument("--daily-folders", **daily, help="write a folder per day rather than per month")
+    warehouse.add_argument("--buckets", type=int, help="partition a new warehouse by day, with so many buckets a day")
     days = {"type": _days, "metavar": "DAYS|all"}
     lookback.add_argument("--document-days", **days, default=LOOKBACK_DAYS, help="how old a document's change may be")
     jobs.add_argument(
@@ -117,8 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
     stream.add_argument("--max-files", type=int, default=FILES_PER_BATCH, help="landed files per micro-batch")
     commands.add_parser("replay", parents=[warehouse, jobs], help="reset the cursors and load all of staging again")
-    commands.add_parser("compact", parents=[warehouse], help="join up the small folders that loads have left")
-    commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
     commands.add_parser("status", parents=[warehouse], help="show row counts and control totals")
     commands.add_parser("list", help="list the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query")

@@ -1,8 +1,12 @@
 """Shared storage: small file operations, scratch folders and checkpoints."""
 
+import os
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,10 +34,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in and below a folder."""
-        return self._system.getContentSummary(self._locate(name)).getLength()
-
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._locate(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
@@ -58,11 +59,23 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that readers see whole or not at all. Returns False if the name is taken."""
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a file new content by a single rename, so that readers see all of the old text or all of the new."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
+        root = self._system.makeQualified(self._hadoop_path(self.root)).toUri()
+        if root.getScheme() == "file":
+            # On a local disk, Hadoop would move the file and its checksum in two steps.
+            local = Path(root.getPath())
+            local.mkdir(parents=True, exist_ok=True)
+            (local / draft).write_text(text, encoding="utf-8")
+            os.replace(local / draft, local / name)
+            return
         self.write_bytes(draft, text.encode())
-        return self.rename(draft, name)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(root, self._system.getConf())
+        context.rename(self._locate(draft), self._locate(name), options)
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file, which must not exist yet."""
@@ -96,6 +109,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, checkpoint_root(spark)).make_temporary(purpose)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a block that reads them several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive the loss of any executor."""
     checkpoint_root(rows.sparkSession)

@@ -1,5 +1,6 @@
 """Joins that attach one row of another table to each row."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from dishledger.files import materialize_measuring
 from dishledger.operators.ordering import latest, running, sort_in_slices
 from dishledger.operators.sizes import fits_broadcast, row_bytes
 
+_LISTED_KEYS = 1000
+
 
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation to be joined, on its key, with rows that are skewed on that key.
@@ -45,17 +48,48 @@ class Span(NamedTuple):
         return rows.where(F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in self)))
 
 
+class Probe(NamedTuple):
+    """What a Parquet scan is told of a batch's keys: the `lowest` as SQL literals, and whether there are `more`.
+
+    Ids grow with time, so the lowest are those of late rows. Looked up one by one in Bloom filters, they leave the
+    range of the others narrow, where a single old correction would stretch a plain range over all history since.
+    """
+
+    column: str
+    lowest: list[str]
+    more: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, listed: int = _LISTED_KEYS) -> "Probe":
+        first = rows.selectExpr(column).where(f"{column} IS NOT NULL").orderBy(column).limit(listed)
+        texts, [(_, sql_type)] = first.selectExpr(f"CAST({column} AS string)").collect(), first.dtypes
+        return cls(column, [_literal(text, sql_type) for (text,) in dict.fromkeys(texts)], len(texts) == listed)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys. Parquet skips by a list or by a range, but not by both in one scan."""
+        listed = rows.where(f"{self.column} IN ({', '.join(self.lowest) or 'NULL'})")
+        return listed.union(rows.where(f"{self.column} > {self.lowest[-1]}")) if self.more else listed
+
+
+def _literal(text: str, sql_type: str) -> str:
+    if sql_type == "string":
+        return f"'{text}'" if re.fullmatch(r"[\w-]*", text) else f"string(X'{text.encode().hex()}')"
+    return text if sql_type in ("int", "bigint") else f"CAST('{text}' AS {sql_type})"
+
+
 class KeySet(NamedTuple):
-    """The distinct keys of a batch, the span of their first column, and the days that they are stored under."""
+    """The distinct keys of a batch, and what narrows the search for them: their span, and their days or else a probe."""
 
     rows: DataFrame
     span: Span
     days: list[str] | None
+    probe: Probe | None
 
     def pick(self, others: DataFrame) -> DataFrame:
         """The rows of a much larger table that match a key in all the columns that both have."""
         shared = [name for name in self.rows.columns if name in others.columns]
-        return self.span.narrow(others, self.rows.columns[0]).join(self.rows, shared, "left_semi")
+        within = self.span.narrow(others, self.rows.columns[0])
+        return (self.probe.narrow(within) if self.probe else within).join(self.rows, shared, "left_semi")
 
 
 def key_set(rows: DataFrame, keys: Sequence[str], day: str | None = None) -> KeySet:
@@ -64,7 +98,8 @@ def key_set(rows: DataFrame, keys: Sequence[str], day: str | None = None) -> Key
     days = f"array_join(collect_set(CAST({day or 'NULL'} AS string)), ' ')"
     measures = f"struct(coalesce(sum({row_bytes(distinct)}), 0), {Span.sql(keys[0])}, {days})"
     saved, (size, span, days) = materialize_measuring(distinct, measures)
-    return KeySet(_broadcast_if_small(saved, size), Span(*span), days.split() if day else None)
+    whereabouts = (days.split(), None) if day else (None, Probe.of(saved, keys[0]))
+    return KeySet(_broadcast_if_small(saved, size), Span(*span), *whereabouts)
 
 
 def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:

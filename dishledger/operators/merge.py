@@ -58,30 +58,33 @@ def updated_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return stored.drop(*changed_columns).join(changes, list(keys))
 
 
-def compare(stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The stored rows whose key the batch holds, with `differs`: whether it has other values in `compared`."""
-    offered = batch.selectExpr(*keys, f"{_values(compared)} AS _new")
-    return stored.join(offered, list(keys)).selectExpr(*stored.columns, f"NOT {_values(compared)} <=> _new AS differs")
-
-
-def changes(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str], fixed: Sequence[str] = ()
+def upsert(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    fixed: Sequence[str] = (),
+    lineage: Sequence[str] = (),
+    unmatched: str = "kept",
 ) -> DataFrame:
-    """The rows of a batch that are new or differ in `compared`. A stored key keeps its `fixed` columns.
+    """The rows after an upsert, from one full outer join, each with its `action` and its stored values as `before`.
 
-    Together with `not_replaced` they are the table after an upsert.
+    A stored key takes the batch's values, even nulls, except in the `fixed` columns. The action is `inserted`,
+    `updated`, `resent` (only `lineage` columns differ), `unchanged`, or `unmatched` for a key that the batch lacks.
     """
-    held = compare(stored, batch, keys, compared).selectExpr(*keys, "differs", f"{_values(fixed)} AS _old")
-    columns = [f"IF(differs, _old.{name}, {name}) AS {name}" if name in fixed else name for name in batch.columns]
-    return batch.join(held, list(keys), "left").where("differs IS NOT FALSE").selectExpr(*columns)
 
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        values = ["true", *(column for column in rows.columns if column not in keys)]
+        return rows.selectExpr(*keys, f"struct({', '.join(values)}) AS {name}")
 
-def not_replaced(stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The stored rows that a batch does not hold, or holds with the same values in `compared`."""
-    offered = batch.selectExpr(*keys, f"{_values(compared)} AS _new")
-    paired = stored.join(offered, list(keys), "left")
-    return paired.where(f"_new IS NULL OR {_values(compared)} <=> _new").select(stored.columns)
+    def differ(names: Iterable[str]) -> str:
+        return " OR ".join(["false", *(f"NOT before.{name} <=> offered.{name}" for name in names)])
 
+    def merged(name: str) -> str:
+        first, second = ("before", "offered") if name in fixed else ("offered", "before")
+        return name if name in keys else f"IF({first} IS NULL, {second}.{name}, {first}.{name}) AS {name}"
 
-def _values(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(columns) or 'true'})"
+    revised = [name for name in batch.columns if name not in (*keys, *fixed, *lineage)]
+    action = f"""CASE WHEN before IS NULL THEN 'inserted' WHEN offered IS NULL THEN '{unmatched}'
+                      WHEN {differ(revised)} THEN 'updated' WHEN {differ(lineage)} THEN 'resent' ELSE 'unchanged' END"""
+    paired = packed(stored, "before").join(packed(batch, "offered"), list(keys), "full")
+    return paired.selectExpr(*map(merged, batch.columns), f"{action} AS action", "before")

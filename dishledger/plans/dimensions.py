@@ -19,7 +19,7 @@ _VALIDITY = ["update_ts AS active_from", f"{times.END_OF_TIME} AS active_to"]
 
 
 def decode_staged(envelopes: DataFrame, payload: Payload) -> DataFrame:
-    """Read staged documents. Loads and audits both start here, from the text whose wrappers staging has removed."""
+    """Read staged documents, from the text whose wrappers staging has removed."""
     return decode(envelopes.select("first_seq", "object_value"), payload, "object_value")
 
 
@@ -95,7 +95,7 @@ def orders(queue: Queue) -> DataFrame:
     return queue.ready.selectExpr(
         "first_seq AS order_sk",
         f"{times.to_seconds('order_ts')} AS timestamp_sk",
-        "CAST(NULL AS bigint) AS courier_sk",
+        f"{times.day_of('order_ts')} AS order_day",
         f"{times.day_of('order_ts')} AS filed_on",
         "* EXCEPT (first_seq, order_ts, miss)",
     )

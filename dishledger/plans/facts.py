@@ -54,6 +54,11 @@ def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: D
     return lines.join(spoiled, "event_id", "left").selectExpr(*lines.columns, rejection)
 
 
+def payment_verdicts(resolved_payments: DataFrame) -> DataFrame:
+    """The `event_id` and `rejection` of each payment."""
+    return resolved_payments.where("coalesce(line_no, 0) = 0").select("event_id", "rejection")
+
+
 def sales(resolved_payments: DataFrame) -> DataFrame:
     """A judged batch with the last accepted line per order and product, and one row per rejected payment.
 
@@ -61,7 +66,7 @@ def sales(resolved_payments: DataFrame) -> DataFrame:
     """
     judged = judge(
         resolved_payments.where("IF(rejection IS NULL, line_no IS NOT NULL, coalesce(line_no, 0) = 0)"),
-        [*SALE_KEY, *_SALE_MEASURES, "filed_on", "line_no"],
+        [*SALE_KEY, *_SALE_MEASURES, "filed_on", "event_id AS source_id", "line_no"],
         record_id="event_id",
         reason="rejection",
         payload="to_json(struct(event_id, order_key, defect))",
@@ -76,7 +81,7 @@ def resolve_deliveries(staged_polls: DataFrame, dim_orders: DataFrame, dim_couri
     )
     return judge(
         resolved,
-        [*payloads.DELIVERY.columns, "order_sk", "filed_on", "courier_sk", "load_ts", "first_seq"],
+        [*payloads.DELIVERY.columns, *DELIVERY_FIXED_COLUMNS, "first_seq", "last_seq AS source_id"],
         record_id="first_seq",
         reason=first_that_applies(_DELIVERY_REJECTIONS),
         payload=f"to_json(struct({', '.join(payloads.DELIVERY.columns)}))",

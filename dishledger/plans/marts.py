@@ -1,7 +1,7 @@
 """Marts: what each restaurant is owed per day, and each courier per month.
 
 Both facts are summed per order before any join, so every join is one to one and no busy restaurant,
-courier or order can skew it. An order's day and month follow from its time key, without a lookup.
+courier or order can skew it. An order carries its day, so the time dimension is not joined.
 
 Both marts are judged batches: a day or month with an amount too large for its column is set aside.
 """
@@ -9,11 +9,10 @@ Both marts are judged batches: a day or month with an amount too large for its c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions import money, times
+from dishledger.functions import money
 from dishledger.operators.constraints import any_null
 from dishledger.operators.verdicts import judge
 from dishledger.plans.current import IS_CLOSED
-from dishledger.plans.dimensions import ORDER_TIME
 
 RESTAURANT_DAY = ("restaurant_sk", "settlement_date")
 COURIER_MONTH = ("courier_sk", "settlement_year", "settlement_month")
@@ -21,16 +20,8 @@ COURIER_MONTH = ("courier_sk", "settlement_year", "settlement_month")
 
 def settled_orders(dim_orders: DataFrame) -> DataFrame:
     """The closed orders, each with the restaurant day and the courier month that it counts towards."""
-    return dim_orders.where(IS_CLOSED).selectExpr(
-        "order_sk",
-        "order_key",
-        "restaurant_sk",
-        "courier_sk",
-        "filed_on",
-        f"{times.day_of(ORDER_TIME)} AS settlement_date",
-        f"year({ORDER_TIME}) AS settlement_year",
-        f"month({ORDER_TIME}) AS settlement_month",
-    )
+    periods = "order_day AS settlement_date", "year(order_day) AS settlement_year", "month(order_day) AS settlement_month"
+    return dim_orders.where(IS_CLOSED).selectExpr("*", *periods)
 
 
 def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
@@ -42,6 +33,13 @@ def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants:
     sums = [F.sum(name).alias(name) for name in ("count", "total_sum", "bonus_payment", "bonus_grant")]
     days = orders.join(sales.groupBy("order_sk").agg(*sums), "order_sk").groupBy(*RESTAURANT_DAY).agg(*sums)
     fee = f"total_sum * {money.PROCESSING_FEE_RATE}"
+    amounts = {
+        "orders_total_sum": "total_sum",
+        "orders_bonus_payment_sum": "bonus_payment",
+        "orders_bonus_granted_sum": "bonus_grant",
+        "order_processing_fee": fee,
+        "restaurant_reward_sum": f"total_sum - {fee} - bonus_payment",
+    }
     names = dim_restaurants.select("restaurant_sk", "restaurant_id", "restaurant_name")
     priced = days.join(names, "restaurant_sk").selectExpr(
         "restaurant_sk",
@@ -49,11 +47,8 @@ def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants:
         "restaurant_name",
         "settlement_date",
         "count AS orders_count",
-        f"{money.round_exact('total_sum')} AS orders_total_sum",
-        f"{money.round_exact('bonus_payment')} AS orders_bonus_payment_sum",
-        f"{money.round_exact('bonus_grant')} AS orders_bonus_granted_sum",
-        f"{money.round_exact(fee)} AS order_processing_fee",
-        f"{money.round_exact(f'total_sum - {fee} - bonus_payment')} AS restaurant_reward_sum",
+        *(f"{money.round_exact(amount)} AS {name}" for name, amount in amounts.items()),
+        f"struct({', '.join(f'{amount} AS {name}' for name, amount in amounts.items())}) AS unrounded",
     )
     return _judge_amounts(priced, "restaurant_sk")
 
@@ -115,11 +110,13 @@ def courier_ledger(delivered: DataFrame, dim_couriers: DataFrame) -> DataFrame:
         f"{money.round_float(order_pay)} AS courier_order_sum",
         f"{money.round_exact('paired_tips')} AS courier_tips_sum",
         f"{monthly_reward('paired')} AS courier_reward_sum",
+        "struct(paired_total AS orders_total_sum, paired_tips AS courier_tips_sum) AS unrounded",
     )
     return _judge_amounts(priced, "courier_sk")
 
 
 def _judge_amounts(priced: DataFrame, payee: str) -> DataFrame:
+    """Reject the rows with an amount that did not fit. Only their payload keeps the `unrounded` amounts."""
     overflows = any_null([name for name, sql_type in priced.dtypes if sql_type.startswith("decimal")])
     reason = f"IF({overflows}, 'amount_too_large', NULL)"
-    return judge(priced, ["*"], record_id=payee, reason=reason, payload="to_json(struct(*))")
+    return judge(priced, ["* EXCEPT (unrounded)"], record_id=payee, reason=reason, payload="to_json(struct(*))")

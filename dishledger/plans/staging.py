@@ -30,6 +30,8 @@ RANK_VIOLATIONS = {
 ACCOUNT_VIOLATIONS = {"required": "order_user_id IS NULL"}
 EVENT_VIOLATIONS = {"required": any_null(["event_ts", "event_type", "event_value"])}
 
+_PLACE_IN_POLL = ("seq AS first_seq", "seq AS last_seq", "read_ts AS load_ts")
+
 
 def ranks(snapshots: DataFrame) -> DataFrame:
     """Each rank's latest usable row."""
@@ -74,7 +76,7 @@ def polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
     """One envelope per poll and key. A key that repeats within a poll keeps its first place and its last body."""
     judged = judge(
         decode(records, payload.only(payload.key)),
-        [f"{payload.key} AS object_id", "body AS object_value", "seq AS first_seq", "read_ts AS load_ts"],
+        [f"{payload.key} AS object_id", "body AS object_value", *_PLACE_IN_POLL],
         record_id="seq",
         reason="defect",
         payload="body",
@@ -85,7 +87,7 @@ def polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
 def decoded_polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
     """What decoding the accepted rows of `polled_objects` gives, without shuffling their text."""
     keyed = decode(records, payload).where(f"{payload.key} IS NOT NULL")
-    versions = keyed.selectExpr(*payload.columns, "defect", "seq AS first_seq", "read_ts AS load_ts")
+    versions = keyed.selectExpr(*payload.columns, "defect", *_PLACE_IN_POLL)
     staged = collapse(versions, [payload.key, "load_ts"], ["first_seq"], first=["first_seq"])
     return staged.selectExpr("*", "CAST(NULL AS string) AS object_value")
 

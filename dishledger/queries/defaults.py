@@ -9,7 +9,7 @@ from dishledger.plans.rebuild import Rebuild
 from dishledger.sources.landing import Landing
 from dishledger.warehouse.figures import StoredFigures
 from dishledger.warehouse.load import jobs_behind, run_jobs
-from dishledger.warehouse.store import Warehouse
+from dishledger.warehouse.store import Snapshot, Warehouse
 
 # The moment that lookback windows end at.
 AS_OF = datetime(2024, 4, 1)
@@ -17,6 +17,12 @@ AS_OF = datetime(2024, 4, 1)
 CUTOFF = datetime(2024, 3, 1)
 # Eleven loads ten days apart, and a last one that sees everything.
 LOAD_SCHEDULE = (*(datetime(2023, 12, 1) + timedelta(days=10 * run_no) for run_no in range(1, 12)), None)
+# Up to when each of five polls sees documents, and up to when events. The fourth brings documents only.
+PAYMENT_POLLS = (
+    *((datetime(2024, month, 1),) * 2 for month in (1, 2, 3)),
+    (datetime(2024, 3, 2), datetime(2024, 3, 1)),
+    (None, None),
+)
 RESTATED_MONTH = date(2024, 2, 1)
 FORECAST_START = date(2024, 3, 25)
 
@@ -32,17 +38,24 @@ def warehouse_with(landing: Landing, *jobs: str) -> Warehouse:
     return warehouse
 
 
+def existing_warehouse(spark: SparkSession, warehouse_dir: str) -> Snapshot:
+    stored = Warehouse(spark, warehouse_dir).snapshot()
+    if not stored.state:
+        raise FileNotFoundError(f"There is no warehouse at {warehouse_dir}")
+    return stored
+
+
 def figures(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None, save_sales: bool = False
 ) -> Rebuild | StoredFigures:
     """What an audit starts from: a stored warehouse if one is named, or else a rebuild from the landing tables."""
     if warehouse_dir:
-        return StoredFigures(Warehouse(spark, warehouse_dir).snapshot())
+        return StoredFigures(existing_warehouse(spark, warehouse_dir))
     return Rebuild(Landing(spark, landing_dir), save_sales)
 
 
 def fresh_figures(spark: SparkSession, landing_dir: str, warehouse_dir: str | None) -> Rebuild:
     """One load from empty, of all that a stored warehouse has staged if one is named, or else of the landing tables."""
     if warehouse_dir:
-        return Rebuild(StoredFigures(Warehouse(spark, warehouse_dir).snapshot()).staging)
+        return Rebuild(StoredFigures(existing_warehouse(spark, warehouse_dir)).staging)
     return Rebuild(Landing(spark, landing_dir))

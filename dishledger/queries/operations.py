@@ -17,6 +17,7 @@ from dishledger.queries.defaults import (
     LOAD_SCHEDULE,
     RESTATED_MONTH,
     empty_warehouse,
+    existing_warehouse,
     figures,
     fresh_figures,
     warehouse_with,
@@ -24,7 +25,7 @@ from dishledger.queries.defaults import (
 from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.landing import ORDER_DOCS, Landing
-from dishledger.warehouse import exports, first_wins, journal, registers, views
+from dishledger.warehouse import exports, first_wins, journal, registers, trail, views
 from dishledger.warehouse.drill import load_sales_with_stops
 from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
 from dishledger.warehouse.store import Warehouse
@@ -49,6 +50,20 @@ def courier_ledger_incremental_load(spark: SparkSession, landing_dir: str, first
     return views.ledger(run_jobs(warehouse, jobs_behind("courier_ledger"), landing))
 
 
+def payout_audit_trail(
+    spark: SparkSession, landing_dir: str, first_run: datetime = CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every restaurant and courier payout with the fact rows behind it, and the source record that supplied each.
+
+    The payouts are those of the warehouse at `warehouse_dir`, or else of two loads that are split at `first_run`.
+    """
+    if warehouse_dir:
+        return trail.payout_trail(existing_warehouse(spark, warehouse_dir))
+    landing, both_marts = Landing(spark, landing_dir), ("restaurant_settlement", "courier_ledger")
+    warehouse = warehouse_with(landing.as_seen_at(first_run), *both_marts)
+    return trail.payout_trail(run_jobs(warehouse, jobs_behind(*both_marts), landing))
+
+
 def warehouse_load_journal(
     spark: SparkSession,
     landing_dir: str,

@@ -4,17 +4,21 @@ Each query replays its input in instalments, stops the stream after each one, re
 checkpoint, and returns the table that the stream has built.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishledger.queries.defaults import warehouse_with
+from dishledger.queries.defaults import PAYMENT_POLLS, empty_warehouse, warehouse_with
 from dishledger.session import run_together
-from dishledger.sources.landing import Landing
-from dishledger.streaming import matching, orders, outbox
+from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
+from dishledger.streaming import marts, matching, orders, outbox
 from dishledger.streaming.follow import STREAMS
 from dishledger.streaming.replay import Replay, play
-from dishledger.warehouse import views
+from dishledger.streaming.sink import run_streams
+from dishledger.warehouse import trail, views
+from dishledger.warehouse.load import jobs_behind, run_jobs
 from dishledger.warehouse.store import Warehouse
 
 
@@ -24,6 +28,22 @@ def stream_product_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     return views.sales(warehouse.snapshot())
 
 
+def stream_payment_retries(
+    spark: SparkSession, landing_dir: str, polls: Sequence[tuple[datetime | None, datetime | None]] = PAYMENT_POLLS
+) -> DataFrame:
+    """What became of each payment that was streamed into a warehouse whose orders and menus were still loading.
+
+    Each of the `polls` loads the documents read before its first moment, and then streams the events before its second.
+    """
+    landing, warehouse = Landing(spark, landing_dir), empty_warehouse(spark)
+    replay = Replay(landing, LOYALTY_OUTBOX, [landing.as_seen_at(events_end) for _, events_end in polls])
+    for number, (documents_end, _) in enumerate(polls):
+        run_jobs(warehouse, jobs_behind("dim_orders", "dim_products"), landing.as_seen_at(documents_end))
+        replay.release(number)
+        run_streams([marts.sales_writer(replay.stream, warehouse)])
+    return trail.payment_outcomes(warehouse.snapshot())
+
+
 def stream_restaurant_settlement(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The daily settlement, kept current as payments and their corrections arrive."""
     warehouse = _replayed(spark, landing_dir, "restaurant_settlement", after=("dim_orders", "dim_products"))

@@ -21,7 +21,6 @@ CUSTOMER_SKETCHES = Table(
     {"restaurant_id": TEXT, "month": DATE, "orders": BIGINT, "sketch": "binary"},
     key=("restaurant_id", "month"),
     merge=Merge.UPSERT,
-    version="orders",
     partitioning=Partitioning("month", grain=Grain.MONTH),
 )
 

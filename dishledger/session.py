@@ -54,6 +54,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Parsing JSON costs far more than starting a task, so even small tables are split over the cores.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Listing a year of daily partitions takes less time than starting a job to do so.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
         # Streams keep a row per account for ever, which must not have to fit the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }
@@ -68,6 +70,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     If a step fails, the others still finish before its error is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in started]

@@ -63,17 +63,16 @@ ALL = (*SNAPSHOTS, LOYALTY_OUTBOX, USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, *FEED
 
 
 class Landing:
-    """Reads the landing tables under one folder, optionally as they were at an earlier moment."""
+    """Reads the landing tables under one folder. `condition` gives SQL for the rows of a table that it shows."""
 
-    def __init__(self, spark: SparkSession, root: str, condition: Callable[[Source], str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, condition: Callable[[Source], str] = lambda source: "true"):
         self.spark = prepare(spark)
         self.root = root
-        self._condition = condition
+        self.condition = condition
 
     def read(self, source: Source) -> DataFrame:
         """A table with its declared schema."""
-        scan = self._scan(source)
-        return scan.where(self._condition(source)) if self._condition else scan
+        return self._scan(source).where(self.condition(source))
 
     def dated_before(self, moment: datetime) -> "Landing":
         """Only the rows whose own time lies before `moment`, however late they were written."""

@@ -5,8 +5,14 @@ moment. There is no watermark, because a payment may be corrected months later.
 
 The facts have cursors of their own, so loads and streams may feed the same warehouse in any order and no row
 counts twice. A mart is refreshed for every order that a batch names, whichever job loaded its facts.
+
+A payment can be read before its order or menu is loaded. Like a load, a stream retries the rejected payments
+that the fact's cursor has not passed: it stores them, and puts them before the events of its next trigger.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,25 +22,28 @@ from dishledger.operators.verdicts import accepted
 from dishledger.plans import staging
 from dishledger.session import run_together
 from dishledger.sources.landing import DELIVERY_FEED, LOYALTY_OUTBOX
-from dishledger.sources.payloads import DELIVERY
+from dishledger.sources.payloads import DELIVERY, PAYMENT_EVENT
 from dishledger.streaming.sink import merge_polls
 from dishledger.warehouse import core_jobs, tables
+from dishledger.warehouse.cursors import past_position
 from dishledger.warehouse.mart_jobs import refresh_ledger, refresh_settlement
 from dishledger.warehouse.store import Transaction, Warehouse
+from dishledger.warehouse.table import Merge, Table
+
+
+def waiting_payments(stream_name: str) -> Table:
+    """The payments that a stream will retry. Each has its own, so that it refreshes its mart whoever accepts them."""
+    return replace(tables.STG_EVENTS, name=f"{stream_name}_waiting_payments", merge=Merge.REPLACE)
 
 
 def sales_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upserts payments into the sales fact, and quarantines those that it rejects."""
-    return merge_polls({LOYALTY_OUTBOX: outbox}, warehouse, "product_sales", _merge_payments)
+    return _payments_writer(outbox, warehouse, "product_sales", lambda tx, orders: None)
 
 
 def settlement_writer(outbox: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Does what `sales_writer` does, and settles anew the restaurant days that each batch touches."""
-
-    def merge(tx: Transaction, events: DataFrame) -> None:
-        refresh_settlement(tx, _merge_payments(tx, events))
-
-    return merge_polls({LOYALTY_OUTBOX: outbox}, warehouse, "restaurant_settlement", merge)
+    return _payments_writer(outbox, warehouse, "restaurant_settlement", refresh_settlement)
 
 
 def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -48,23 +57,42 @@ def ledger_writer(delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def payouts_writer(outbox: DataFrame, delivery_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keeps both facts and both marts current. A payment changes its restaurant's day and its courier's month."""
+    waiting = waiting_payments("payouts")
 
     def merge(tx: Transaction, events: DataFrame, polls: DataFrame) -> None:
-        paid = materialize(_merge_payments(tx, events))
-        touched = paid.unionByName(_merge_deliveries(tx, polls))
+        paid, delivered = run_together(
+            tx.spark, lambda: materialize(_merge_payments(tx, events, waiting)), lambda: _merge_deliveries(tx, polls)
+        )
+        touched = paid.unionByName(delivered)
         run_together(tx.spark, lambda: refresh_settlement(tx, paid), lambda: refresh_ledger(tx, touched))
 
-    return merge_polls({LOYALTY_OUTBOX: outbox, DELIVERY_FEED: delivery_feed}, warehouse, "payouts", merge)
+    return merge_polls({LOYALTY_OUTBOX: outbox, DELIVERY_FEED: delivery_feed}, warehouse, "payouts", merge, waiting)
+
+
+def _payments_writer(
+    outbox: DataFrame, warehouse: Warehouse, name: str, refresh: Callable[[Transaction, DataFrame], None]
+) -> DataStreamWriter:
+    waiting = waiting_payments(name)
+
+    def merge(tx: Transaction, events: DataFrame) -> None:
+        refresh(tx, _merge_payments(tx, events, waiting))
+
+    return merge_polls({LOYALTY_OUTBOX: outbox}, warehouse, name, merge, waiting)
 
 
-def _merge_payments(tx: Transaction, events: DataFrame) -> DataFrame:
-    """Returns the stored orders that the events touch."""
-    return core_jobs.merge_payments(tx, accepted(staging.events(events)))
+def _merge_payments(tx: Transaction, events: DataFrame, waiting: Table) -> DataFrame:
+    """Judge the waiting payments and the new ones. Returns the stored orders that they touch."""
+    landed = accepted(staging.events(events)).where(f"event_type = '{PAYMENT_EVENT}'")
+    payments = tx.read(waiting).unionByName(landed)
+    touched = core_jobs.merge_payments(tx, payments)
+    # The cursor stands at the last payment accepted, so all that lie past it were rejected.
+    tx.merge(waiting, past_position(payments, "id", tx.cursor(tables.FACT_PRODUCT_SALES.name)))
+    return touched
 
 
 def _merge_deliveries(tx: Transaction, polls: DataFrame) -> DataFrame:
     """Returns the stored orders that the polls touch: those that a delivery names now, and those it is stored under."""
     resolved = accepted(core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY)))
-    stored = tx.lookup(tables.FACT_DELIVERIES, key_set(resolved, ["delivery_id"]))
-    touched = resolved.select("order_sk").union(stored.select("order_sk"))
-    return tx.lookup(tables.DIM_ORDERS, key_set(touched, ["order_sk"]))
+    stored, order = tx.lookup(tables.DELIVERY_DAYS, key_set(resolved, ["delivery_id"])), ["order_sk", "filed_on"]
+    touched = resolved.select(order).union(stored.select(order))
+    return tx.lookup(tables.DIM_ORDERS, key_set(touched, order, day="filed_on"))

@@ -30,7 +30,6 @@ LATEST_ORDER_VERSIONS = Table(
     {"order_key": TEXT, "last_seq": BIGINT, **_VERSION, "versions": BIGINT},
     key=("order_key",),
     merge=Merge.UPSERT,
-    version="versions",
     nullable=tuple(_ORDER_FIELDS),
     partitioning=Partitioning("read_ts", follows_key=False),
 )

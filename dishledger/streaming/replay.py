@@ -5,6 +5,7 @@ This builds a stream's tables from history, in batches of a chosen size. No row
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,19 +16,22 @@ from dishledger.streaming.sink import run_streams
 
 
 class Replay:
-    """A landing table cut into consecutive instalments: the outbox by id, other tables by whole polls."""
+    """A landing table cut into consecutive instalments: the outbox by id, other tables by whole polls.
 
-    def __init__(self, landing: Landing, source: Source, instalments: int = 3):
-        self.instalments = instalments
+    `instalments` is their number, if they are to be of about equal size, or else the landing area as it stood
+    after each of them.
+    """
+
+    def __init__(self, landing: Landing, source: Source, instalments: int | Sequence[Landing] = 3):
         self._folder = Folder(landing.spark, scratch_folder(landing.spark, f"replay-{source.name}"))
         self._folder.make("inbox")
         rows = landing.read(source)
-        place = source.position if source is LOYALTY_OUTBOX else times.to_micros(source.time)
-        shares = [number / instalments for number in range(1, instalments + 1)]
-        cuts = rows.select(F.percentile_approx(F.expr(place), shares, 100)).scalar()
-        numbered = rows.withColumn("cuts", cuts).selectExpr(
-            *rows.columns, f"size(filter(cuts, cut -> cut < {place})) AS instalment"
-        )
+        if isinstance(instalments, int):
+            self.instalments, numbered = instalments, _in_equal_parts(rows, source, instalments)
+        else:
+            first_seen = (f"WHEN {seen.condition(source)} THEN {number}" for number, seen in enumerate(instalments))
+            self.instalments = len(instalments)
+            numbered = rows.selectExpr("*", f"CASE {' '.join(first_seen)} END AS instalment")
         # Every instalment gets files from all tasks, so that the stream can parse it on all cores.
         numbered.hint("rebalance").write.partitionBy("instalment").parquet(self._folder.path("held"))
         self.stream = source.stream(landing.spark, self._folder.path("inbox"))
@@ -39,6 +43,14 @@ class Replay:
             raise OSError(f"Could not release {self._folder.path(held)}")
 
 
+def _in_equal_parts(rows: DataFrame, source: Source, parts: int) -> DataFrame:
+    place = source.position if source is LOYALTY_OUTBOX else times.to_micros(source.time)
+    shares = [number / parts for number in range(1, parts + 1)]
+    cuts = rows.select(F.percentile_approx(F.expr(place), shares, 100)).scalar()
+    instalment = f"size(filter(cuts, cut -> cut < {place})) AS instalment"
+    return rows.withColumn("cuts", cuts).selectExpr(*rows.columns, instalment)
+
+
 def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter]) -> None:
     """Release the instalments one by one. The streams stop after each, and resume for the next."""
     for number in range(max(replay.instalments for replay in replays)):

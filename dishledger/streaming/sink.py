@@ -11,6 +11,7 @@ from dishledger.session import run_together
 from dishledger.sources.landing import LOYALTY_OUTBOX, Source
 from dishledger.warehouse.cursors import from_time, latest_time, past_position
 from dishledger.warehouse.store import Transaction, Warehouse
+from dishledger.warehouse.table import Table
 
 
 def checkpoint_location(warehouse: Warehouse, name: str) -> str:
@@ -44,19 +45,30 @@ def merge_batches(
 
 
 def merge_polls(
-    streams: Mapping[Source, DataFrame], warehouse: Warehouse, name: str, merge: Callable[..., object]
+    streams: Mapping[Source, DataFrame],
+    warehouse: Warehouse,
+    name: str,
+    merge: Callable[..., object],
+    retries: Table | None = None,
 ) -> DataStreamWriter:
     """Like `merge_batches`, for a job that needs whole polls in order. `merge` gets a batch of each landing table.
 
     A bounded micro-batch may end within a poll, whose files come in no order. So the stream only tells which
     folders have new files, and these are read whole, from where the job has come to. The last poll can thus
     be passed to `merge` again, and must then change nothing.
+
+    While the table `retries` has rows, `merge` is called at every trigger, even if nothing has arrived.
     """
     folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B')) AS folder"
     arrivals = union_all(rows.selectExpr(f"'{source.name}' AS source", folder) for source, rows in streams.items())
+    if retries:
+        ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        arrivals = arrivals.union(ticks.selectExpr("NULL", "NULL"))
 
     def merge_folders(tx: Transaction, batch: DataFrame) -> None:
-        arrived = batch.distinct().collect()
+        arrived = batch.where("source IS NOT NULL").distinct().collect()
+        if not (arrived or retries and tx.has(retries)):
+            return
         unread, cursor_moves = [], []
         for source in streams:
             cursor = f"stream_{name}_{source.name}"

@@ -2,17 +2,19 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dishledger.files import Folder
+from dishledger.operators import merge
 from dishledger.operators.lookups import Span
-from dishledger.warehouse.table import Grain, Table
+from dishledger.warehouse.layout import REJECTED, Layout, partition_names, period_of
+from dishledger.warehouse.table import FIRST_LOAD, ROW_ID, WITHHELD, Merge, Table
 
-# The period of rows whose table has no partitioning, and that of rejected rows.
-UNDATED, REJECTED = "all", "rejected"
+_JSON_ROWS_PER_GROUP = 8_192
 
 
 class ConstraintError(Exception):
@@ -22,59 +24,146 @@ class ConstraintError(Exception):
         super().__init__(f"Rows for {table_name} break the rule: {rule}")
 
 
-class Batch(NamedTuple):
-    """Rows that are written but not yet part of a table, with the span of each column that they are matched by."""
-
-    folders: list[str]
-    row_count: int
-    spans: Mapping[str, Span]
-
-    def searched_periods(self, table: Table) -> list[str] | None:
-        """The only periods of `table` that can hold a key of the batch, or None if any can."""
-        return list(map(period_of, self.folders)) if table.partitioning and table.partitioning.follows_key else None
-
-
-def period_sql(table: Table, grain: Grain) -> str:
-    """SQL for the name of the period in whose folder a row belongs."""
-    if table.partitioning is None:
-        return repr(UNDATED)
-    return f"left(CAST({table.partitioning.day} AS string), {(table.partitioning.grain or grain).value})"
-
+class Changes(NamedTuple):
+    """How many of the keys that a table shows are new, have other values, or are gone."""
 
-def period_of(folder: str) -> str:
-    """A folder is named `period=<name>`, with `_<number>` added where one write makes several for a period."""
-    return folder.rpartition("=")[2].partition("_")[0]
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
 
 
-def write_periods(root: Folder, table: Table, rows: DataFrame, measures: Mapping[str, str]) -> tuple[list[str], dict]:
-    """Write a folder for each value of the column `period`. Returns them, and the SQL aggregates `measures`.
+class Batch(NamedTuple):
+    """Rows that are written but not yet part of a table.
 
-    Raises `ConstraintError` if a row, other than a rejected one, breaks a row rule.
+    They lie in `folders`, and take the place of the stored partitions that are `rewritten`. The folders of `rejected`
+    rows belong in the quarantine. There is a span for each column that the rows are matched by.
     """
-    observation, folder = Observation(), f"{table.name}/{uuid.uuid4().hex}"
-    broken = " ".join(f"WHEN NOT ({rule}) THEN {number}" for number, rule in enumerate(table.row_rules))
-    aggregates = {**measures, "broken_rule": f"min(IF(period = '{REJECTED}', NULL, CASE {broken} END))"}
-    metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    _arranged(table, rows).observe(observation, *metrics).write.partitionBy("period").parquet(root.path(folder))
-    measured = observation.get
-    if measured["broken_rule"] is not None:
-        raise ConstraintError(table.name, table.row_rules[measured["broken_rule"]])
-    return root.subfolders(folder), measured
-
-
-def batch_measures(table: Table, condition: str = "true") -> dict[str, str]:
-    """What `measured_batch` needs to know of the rows that are meant for `table`."""
-    spans = {f"{table.name}_{name}": Span.sql(f"IF({condition}, {name}, NULL)") for name in table.searched_columns}
-    return {table.name: f"count_if({condition})", **spans}
-
 
-def measured_batch(table: Table, folders: list[str], measured: Mapping[str, Any]) -> Batch:
-    spans = {name: Span(*measured[f"{table.name}_{name}"]) for name in table.searched_columns}
-    return Batch(folders, measured[table.name], spans)
-
-
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    if table.sorted_by:
-        return rows.orderBy("period", *table.sorted_by)
-    # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-    return rows.hint("rebalance", "period") if table.partitioning else rows
+    folders: list[str]
+    rejected: list[str]
+    rewritten: list[str]
+    changes: Changes
+    spans: Mapping[str, Span]
+    measured: Mapping[str, Any]
+
+
+@dataclass(frozen=True)
+class BatchWriter:
+    """Writes rows with the table's typed columns. New ones get ids above `last_row_id`, and the number of the load."""
+
+    root: Folder
+    table: Table
+    layout: Layout
+    last_row_id: int
+    load_no: int
+
+    def add(self, rows: DataFrame, measures: Mapping[str, str], accepted: str = "true") -> Batch:
+        """Write new rows, and beside them those that are not `accepted`. `measures` are SQL aggregates of both."""
+        place = self.layout.columns(self.table)
+        place["period"] = f"IF({accepted}, {place['period']}, '{REJECTED}')"
+        placed = rows.selectExpr("*", *_named(place))
+        if self.table.sorted_by:
+            placed = placed.orderBy(*self._file_order)
+        elif self.table.partitioning or "bucket" in place:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            placed = placed.hint("rebalance", *place).sortWithinPartitions(*self._file_order)
+        return self._write(placed, measures)
+
+    def merge(self, stored: DataFrame, rows: DataFrame) -> Batch:
+        """Merge rows into the whole `stored` partitions that may hold their keys, with one join and one write.
+
+        A partition is written again only if one of its rows changes or goes. Otherwise just its new rows are written,
+        except in a mirrored table, whose partitions stay whole and sorted.
+        """
+        table, place = self.table, self.layout.columns(self.table)
+        merged = merge.upsert(
+            stored.selectExpr("*", f"{place['period']} AS period"),
+            rows,
+            table.key,
+            fixed=table.fixed + table.generated_columns,
+            lineage=table.lineage,
+            unmatched="deleted" if table.merge is Merge.MIRROR else "kept",
+        )
+        # A row that moves to another period is also seen by the partition that it leaves.
+        both_periods = f"explode(array_distinct(array({place['period']}, coalesce(before.period, {place['period']}))))"
+        placed = merged.selectExpr("*", f"{place['period']} AS own_period", *_named(place | {"period": both_periods}))
+        outdates = "period <=> before.period AND action IN ('updated', 'resent', 'deleted')"
+        if table.merge is Merge.MIRROR:
+            outdates = "action != 'unchanged'"
+        flagged = placed.selectExpr("*", f"bool_or({outdates}) OVER (PARTITION BY {', '.join(place)}) AS rewritten")
+
+        rewritten = partition_names({name: name for name in place}, "rewritten")
+        counted, observation = _observed(flagged, {**self._change_counts("period <=> own_period"), "rewritten": rewritten})
+        is_new_here = "before IS NULL OR period != before.period"
+        needed = counted.where(f"period <=> own_period AND action != 'deleted' AND (rewritten OR {is_new_here})")
+        batch = self._write(needed.selectExpr(*table.columns, *place).sortWithinPartitions(*self._file_order), {})
+        counts = observation.get
+        return batch._replace(rewritten=counts.pop("rewritten").split(), changes=Changes(**counts))
+
+    @property
+    def _file_order(self) -> list[str]:
+        return [*self.layout.columns(self.table), *(self.table.sorted_by or self.table.key)]
+
+    def _is_shown(self, prefix: str = "") -> str:
+        return f"NOT {prefix}{WITHHELD}" if WITHHELD in self.table.columns else "true"
+
+    def _change_counts(self, once: str) -> dict[str, str]:
+        was, now = f"(before IS NOT NULL AND {self._is_shown('before.')})", f"(action != 'deleted' AND {self._is_shown()})"
+        kinds = f"{now} AND NOT {was}", f"{now} AND {was} AND action = 'updated'", f"{was} AND NOT {now}"
+        return {name: f"count_if({once} AND {condition})" for name, condition in zip(Changes._fields, kinds)}
+
+    def _write(self, placed: DataFrame, measures: Mapping[str, str]) -> Batch:
+        """Raises `ConstraintError` if a row, other than a rejected one, breaks a row rule."""
+        table, place = self.table, list(self.layout.columns(self.table))
+        accepted = f"period IS DISTINCT FROM '{REJECTED}'"
+        broken = " ".join(f"WHEN NOT ({rule}) THEN {number}" for number, rule in enumerate(table.row_rules))
+        aggregates = {
+            **measures,
+            **{f"span_{name}": Span.sql(f"IF({accepted}, {name}, NULL)") for name in table.searched_columns},
+            "last_row_id": f"max({ROW_ID if ROW_ID in table.columns else 'bigint(NULL)'})",
+            "shown_rows": f"count_if({accepted} AND {self._is_shown()})",
+            "broken_rule": f"min(IF({accepted}, CASE {broken} END, NULL))",
+            "partitions": partition_names({name: name for name in place}),
+        }
+        observed, observation = _observed(self._with_generated_columns(placed), aggregates)
+        folder = f"{table.name}/write={uuid.uuid4().hex}"
+        observed.write.options(**self._parquet_options).partitionBy(*place).parquet(self.root.path(folder))
+        measured = observation.get
+        if measured["broken_rule"] is not None:
+            raise ConstraintError(table.name, table.row_rules[measured["broken_rule"]])
+        written = sorted(f"{folder}/{partition}" for partition in measured["partitions"].split())
+        return Batch(
+            folders=[each for each in written if period_of(each) != REJECTED],
+            rejected=[each for each in written if period_of(each) == REJECTED],
+            rewritten=[],
+            changes=Changes(inserted=measured["shown_rows"]),
+            spans={name: Span(*measured[f"span_{name}"]) for name in table.searched_columns},
+            measured=measured,
+        )
+
+    def _with_generated_columns(self, placed: DataFrame) -> DataFrame:
+        """Ids are made by the tasks that write them, each in a range of its own, so a retried task repeats none."""
+        values = {ROW_ID: f"{self.last_row_id + 1} + monotonically_increasing_id()", FIRST_LOAD: self.load_no}
+        filled = {name: F.expr(f"coalesce({name}, {values[name]})") for name in self.table.generated_columns}
+        return placed.withColumns(filled) if filled else placed
+
+    @property
+    def _parquet_options(self) -> dict[str, Any]:
+        options: dict[str, Any] = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        if self.table.holds_json:
+            options["parquet.block.row.count.limit"] = _JSON_ROWS_PER_GROUP
+        if self.table.indexed:
+            key = self.table.key[0]
+            # Of ten sizes, Parquet keeps the smallest filter that suits the row group.
+            options |= {f"parquet.bloom.filter.enabled#{key}": True, f"parquet.bloom.filter.candidates.number#{key}": 10}
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+        return options
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
+
+
+def _observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, _named(aggregates))), observation

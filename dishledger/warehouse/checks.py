@@ -1,4 +1,4 @@
-"""Enforce a table's unique and foreign keys on a batch, against the stored rows too."""
+"""Enforce unique and foreign keys on the batches of a transaction, against the stored rows too."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -6,48 +6,82 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.constraints import dangling_keys, repeated_keys
 from dishledger.operators.merge import union_all, with_keys
+from dishledger.operators.sizes import file_bytes, fits_broadcast
 from dishledger.warehouse.batches import Batch, ConstraintError
+from dishledger.warehouse.layout import period_of
 from dishledger.warehouse.table import Merge, Table
 
+# Gives a table's rows in some periods (None: all) outside some folders, or None if it has none there.
+type OtherRows = Callable[[Table, list[str] | None, list[str]], DataFrame | None]
+
 
 class Addition(NamedTuple):
-    """A batch that has entered a table, its rows, and whether the table holds others."""
+    """A batch that has entered a table, its rows, and whether the table held others before."""
 
     table: Table
     batch: Batch
     rows: DataFrame
     joins_stored_rows: bool
 
-    def meeting(self, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        """As much of a stored table as can hold one of the new keys. It is cut down before any shuffle."""
-        if not self.joins_stored_rows:
-            return others
-        return with_keys(self.batch.spans[key[0]].narrow(others, key[0]), self.rows, key)
 
+class _Rule(NamedTuple):
+    """Each `key` of a batch must have exactly one holder: among `others` or, if it is `own`, the row itself."""
+
+    text: str
+    key: tuple[str, ...]
+    own: bool
+    others: DataFrame | None
+
+
+def check_keys(additions: Iterable[Addition], other_rows: OtherRows) -> None:
+    """Raise if a new row repeats a unique key or points at no parent.
 
-def check_keys(additions: Iterable[Addition], read: Callable[..., DataFrame]) -> None:
-    """Raise if a new row repeats a unique key or points at no parent. `read` shows the tables with the new rows."""
-    faults = [
-        keys.select(F.lit(addition.table.name).alias("table_name"), F.lit(rule).alias("rule"))
-        for addition in additions
-        for rule, keys in _faulty_keys(addition, read)
-    ]
-    fault = union_all(faults).orderBy("table_name", "rule").first() if faults else None
-    if fault:
-        raise ConstraintError(*fault)
+    All rules share one scan of each batch and one aggregation, in which keys of any type meet as 128-bit hashes.
+    """
+    faults, tallies = [], []
+    for addition in additions:
+        claims = []
+        for rule in _rules(addition, other_rows):
+            claims.append(_tally(len(faults), rule.key, holders=rule.own))
+            if rule.others is not None:
+                held = _tally(len(faults), rule.key, holders=1)
+                tallies.append(_meeting(addition, rule).selectExpr(f"inline(array({held}))"))
+            faults.append(ConstraintError(addition.table.name, rule.text))
+        if claims:
+            tallies.append(addition.rows.selectExpr(f"inline(array({', '.join(claims)}))"))
+    if not tallies:
+        return
+    keys = union_all(tallies).where("rule IS NOT NULL").groupBy("rule", "hash_a", "hash_b")
+    broken = keys.agg(F.expr("sum(holders) AS holders")).where("holders != 1").orderBy("rule").first()
+    if broken:
+        raise faults[broken.rule]
 
 
-def _faulty_keys(addition: Addition, read: Callable[..., DataFrame]) -> Iterator[tuple[str, DataFrame]]:
-    table = addition.table
+def _rules(addition: Addition, other_rows: OtherRows) -> Iterator[_Rule]:
+    table, folders = addition.table, addition.batch.folders
+    periods = list(map(period_of, folders))
     for key in table.unique_keys:
-        holders = addition.rows
+        others = None
         # Any merge but an append has already matched the table's own key with the stored ones.
-        if addition.joins_stored_rows and (key != table.key or table.merge is Merge.APPEND):
-            periods = addition.batch.searched_periods(table) if key == table.key else None
-            holders = addition.meeting(read(table, periods), key)
-        yield f"unique ({', '.join(key)})", repeated_keys(holders, key)
+        if key != table.key or table.merge is Merge.APPEND:
+            follows = key == table.key and table.partitioning and table.partitioning.follows_key
+            others = other_rows(table, periods if follows else None, folders)
+        yield _Rule(f"unique ({', '.join(key)})", key, True, others)
     for parent in table.parents:
-        known = addition.meeting(read(parent), (parent.surrogate,))
-        yield f"{parent.surrogate} in {parent.name}", dangling_keys(addition.rows, known, parent.surrogate)
+        filed_with_parent = table.partitioning and table.partitioning.day == parent.day_column
+        others = other_rows(parent, periods if filed_with_parent else None, [])
+        yield _Rule(f"{parent.surrogate} in {parent.name}", (parent.surrogate,), False, others)
+
+
+def _meeting(addition: Addition, rule: _Rule) -> DataFrame:
+    """As much of a stored table as can hold a new key. After a first load, a large one is cut down before any shuffle."""
+    if not addition.joins_stored_rows or fits_broadcast(addition.rows.sparkSession, file_bytes(rule.others)):
+        return rule.others
+    leading = rule.key[0]
+    return with_keys(addition.batch.spans[leading].narrow(rule.others, leading), addition.rows, rule.key)
+
+
+def _tally(number: int, key: tuple[str, ...], holders: int) -> str:
+    hashes = f"xxhash64(1, {', '.join(key)}) AS hash_a, xxhash64(2, {', '.join(key)}) AS hash_b"
+    return f"struct(IF({key[0]} IS NULL, NULL, {number}) AS rule, {hashes}, {holders:d} AS holders)"

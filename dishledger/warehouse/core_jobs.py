@@ -6,14 +6,13 @@ by a replay. The delivery job works in whole polls, and always judges the latest
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.files import materialize, materialize_measuring
 from dishledger.operators import merge
-from dishledger.operators.lookups import key_set, lookup_table
+from dishledger.operators.lookups import Probe, key_set, lookup_table
 from dishledger.operators.ordering import number_rows
 from dishledger.operators.sizes import file_bytes, fits_broadcast
 from dishledger.operators.verdicts import accepted
@@ -21,19 +20,10 @@ from dishledger.plans import dimensions, facts
 from dishledger.session import run_together
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode
-from dishledger.warehouse import tables
+from dishledger.warehouse import documents, tables
 from dishledger.warehouse.cursors import from_time, latest_time, past_position, past_time
 from dishledger.warehouse.store import Snapshot, Transaction
-from dishledger.warehouse.table import Merge, Table
-
-# Setting an order's courier changes a column that the order load may not, and never moves the order to another day.
-_ORDER_COURIERS = replace(
-    tables.DIM_ORDERS,
-    fixed=(),
-    version="courier_sk",
-    parents=(tables.DIM_COURIERS,),
-    partitioning=replace(tables.DIM_ORDERS.partitioning, follows_key=True),
-)
+from dishledger.warehouse.table import Table
 
 
 def load_users(tx: Transaction) -> None:
@@ -111,13 +101,14 @@ def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
     payments, orders, products = _with_dimensions(tx, table, facts.decode_payments(staged_events), named)
     resolved = facts.resolve_payments(payments, orders, products)
     new = past_position(resolved, "event_id", tx.cursor(table.name))
-    # A payment without lines is no sale, but it is accepted and so moves the cursor.
-    _, last_accepted = run_together(
+    verdicts = facts.payment_verdicts(new).selectExpr("*", f"{tx.load_no} AS load_no")
+    # A payment without lines is no sale, but it is accepted. So it is the verdicts that move the cursor.
+    last_accepted = {table.name: "max(IF(rejection IS NULL, event_id, NULL))"}
+    run_together(
         tx.spark,
         lambda: tx.load(table, facts.sales(new), cursor=None),
-        lambda: new.where("rejection IS NULL").agg(F.max("event_id")).first()[0],
+        lambda: tx.merge(tables.PAYMENT_VERDICTS, verdicts, cursors=last_accepted),
     )
-    tx.advance_cursor(table.name, last_accepted)
     return merge.with_keys(orders, resolved, ["order_sk"])
 
 
@@ -143,34 +134,40 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
     if last_poll is None:
         return resolved
     due = from_time(resolved, "load_ts", tx.cursor(table.name))
-    assignments = facts.order_couriers(due)
-    if tx.cursor(table.name) is None and not tx.has(table):
-        # The first load gives nearly every order its courier, so there are no unchanged folders to look for.
-        reassignment = replace(_ORDER_COURIERS, merge=Merge.REPLACE), merge.update(orders, assignments, ["order_sk"])
-    else:
-        reassignment = _ORDER_COURIERS, merge.updated_rows(orders, assignments, ["order_sk"])
-    run_together(tx.spark, lambda: tx.load(table, facts.deliveries(due), cursor=None), lambda: tx.merge(*reassignment))
+    deliveries = facts.deliveries(due)
+    if tx.has(tables.DELIVERY_DAYS):
+        # With the day that each delivery is stored under, the merge opens no other day of the fact.
+        stored_days = tx.lookup(tables.DELIVERY_DAYS, key_set(due, table.key))
+        deliveries = merge.update(deliveries, lookup_table(stored_days), table.key)
+    run_together(
+        tx.spark,
+        lambda: tx.load(table, deliveries, cursor=None),
+        lambda: tx.merge(tables.DELIVERY_DAYS, accepted(deliveries)),
+        lambda: tx.update(tables.ORDER_COURIERS, facts.order_couriers(due), orders),
+    )
     tx.advance_cursor(table.name, last_poll)
     return resolved
 
 
-def new_documents(stored: Snapshot, staged: Table, payload: Payload, target: Table) -> DataFrame:
+def new_documents(stored: Snapshot, staged: tables.StagedCollection, payload: Payload, target: Table) -> DataFrame:
     """The staged documents past the cursor of `target`, decoded."""
-    new = past_position(stored.read(staged), "first_seq", stored.cursor(target.name))
-    return dimensions.decode_staged(new, payload)
+    return documents.decoded(stored, staged, payload, after=stored.cursor(target.name))
 
 
 def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: Mapping[Table, str]) -> list[DataFrame]:
     """A batch for `target`, followed by as much of each dimension as it needs. `named` gives SQL for the ids it names.
 
-    Dimensions grow with the business, while after the first load a batch names only a sliver of
-    them. Filtering a large one by the batch's ids saves shuffling all of it in every run.
+    Dimensions grow with the business, while after the first load a batch names only a sliver of them. Its ids
+    skip the files of an indexed dimension, and spare one that is too large to broadcast a shuffle in every run.
     """
     needed = {table: stored.read(table) for table in named}
-    large = [table for table, rows in needed.items() if not fits_broadcast(stored.spark, file_bytes(rows))]
-    if large and stored.has(target):
-        batch = materialize(batch)
-        for table in large:
-            ids = key_set(batch.selectExpr(named[table]).toDF(*table.key), table.key)
-            needed[table] = lookup_table(stored.lookup(table, ids))
+    if not stored.has(target):
+        return [batch, *needed.values()]
+    batch = materialize(batch)
+    for table, rows in needed.items():
+        ids = batch.selectExpr(named[table]).toDF(*table.key)
+        if not fits_broadcast(stored.spark, file_bytes(rows)):
+            needed[table] = lookup_table(key_set(ids, table.key).pick(rows))
+        elif table.indexed:
+            needed[table] = Probe.of(ids, *table.key).narrow(rows)
     return [batch, *needed.values()]

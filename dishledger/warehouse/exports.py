@@ -1,6 +1,5 @@
 """Tables for consumers outside the warehouse, stored in one folder per day or month."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -74,6 +73,5 @@ def restate_month(warehouse: Warehouse, fresh_settlement: DataFrame, month: date
     table = SETTLEMENT_BY_MONTH
     with warehouse.transaction() as tx:
         before = tx.read(table).selectExpr(*table.key, "restaurant_reward_sum AS previous_reward_sum")
-        tx.drop(table, tx.folders(table, [f"{month:%Y-%m}"]))
-        tx.merge(replace(table, merge=Merge.APPEND), fresh_settlement.where(times.in_month("settlement_date", month)))
+        tx.merge(table, fresh_settlement.where(times.in_month("settlement_date", month)), within=[f"{month:%Y-%m}"])
     return tx.read(table).join(before, list(table.key), "left").select(*table.columns, "previous_reward_sum")

@@ -7,9 +7,10 @@ from dishledger.plans import dimensions, marts
 from dishledger.sources import landing as source
 from dishledger.sources import payloads
 from dishledger.sources.decoding import Payload, decode
-from dishledger.warehouse import tables
+from dishledger.warehouse import documents, tables
 from dishledger.warehouse.core_jobs import new_documents
 from dishledger.warehouse.store import Snapshot
+from dishledger.warehouse.table import ROW_ID
 
 _STAGED_IN = {
     source.USER_DOCS: tables.STG_USERS,
@@ -27,7 +28,7 @@ class StoredStaging:
         self._stored = stored
 
     def documents(self, collection: source.Source) -> DataFrame:
-        return self._stored.read(_STAGED_IN[collection])
+        return documents.envelopes(self._stored, _STAGED_IN[collection])
 
     def events(self) -> DataFrame:
         return self._stored.read(tables.STG_EVENTS)
@@ -38,8 +39,6 @@ class StoredStaging:
 
 class StoredFigures:
     def __init__(self, stored: Snapshot):
-        if not stored.manifest:
-            raise FileNotFoundError(f"There is no warehouse at {stored.folder.root}")
         self._stored = stored
         self.staging = StoredStaging(stored)
 
@@ -55,13 +54,13 @@ class StoredFigures:
 
     @property
     def delivered_orders(self) -> DataFrame:
-        orders = marts.settled_orders(self._stored.read(tables.DIM_ORDERS))
+        orders = marts.settled_orders(self._stored.read_with(tables.ORDER_COURIERS))
         return marts.delivered_orders(orders, *map(self._stored.read, tables.FACTS))
 
     @property
     def restaurant_settlement(self) -> DataFrame:
-        return self._stored.read(tables.RESTAURANT_SETTLEMENT).drop("run_no")
+        return self._stored.read(tables.RESTAURANT_SETTLEMENT).drop(ROW_ID)
 
     @property
     def courier_ledger(self) -> DataFrame:
-        return self._stored.read(tables.COURIER_LEDGER)
+        return self._stored.read(tables.COURIER_LEDGER).drop(ROW_ID)

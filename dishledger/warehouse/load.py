@@ -1,44 +1,39 @@
-"""Run the load jobs in dependency order, each in a transaction of its own."""
+"""Call the load jobs in dependency order, each in a transaction of its own."""
 
 import logging
 from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from dishledger.plans.staging import LOOKBACK_DAYS
+from dishledger.session import run_together
 from dishledger.sources import landing as source
 from dishledger.sources.landing import Landing, Source
 from dishledger.sources.payloads import COLLECTIONS
-from dishledger.warehouse import core_jobs, mart_jobs, staging_jobs, tables
-from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
-from dishledger.warehouse.table import Grain
+from dishledger.warehouse import core_jobs, documents, mart_jobs, staging_jobs, tables
+from dishledger.warehouse.layout import Layout
+from dishledger.warehouse.store import LOAD_NO, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_LOADS_FINISHED = "loads_finished"
 
-class Job(NamedTuple):
-    """A staging job reads a landing table; any other job reads what the jobs it comes `after` have stored.
 
-    A job does not need those that it `yields_to`. It writes to their tables, so it waits for them if they run.
-    """
+class Job(NamedTuple):
+    """A staging job reads a landing table; any other job reads what the jobs it comes `after` have stored."""
 
     run: Callable[..., None]
     reads: Source | None = None
     after: tuple[str, ...] = ()
-    yields_to: tuple[str, ...] = ()
 
 
-# Every job is listed below the jobs that it waits for.
+# Every job is listed below the jobs that it needs.
 JOBS = {
-    "stg_orders": Job(partial(staging_jobs.stage_documents, table=tables.STG_ORDERS), reads=source.ORDER_DOCS),
-    "stg_users": Job(partial(staging_jobs.stage_documents, table=tables.STG_USERS), reads=source.USER_DOCS),
-    "stg_restaurants": Job(
-        partial(staging_jobs.stage_documents, table=tables.STG_RESTAURANTS), reads=source.RESTAURANT_DOCS
-    ),
+    "stg_orders": Job(partial(documents.stage, collection=tables.STG_ORDERS), reads=source.ORDER_DOCS),
+    "stg_users": Job(partial(documents.stage, collection=tables.STG_USERS), reads=source.USER_DOCS),
+    "stg_restaurants": Job(partial(documents.stage, collection=tables.STG_RESTAURANTS), reads=source.RESTAURANT_DOCS),
     "stg_ranks": Job(staging_jobs.stage_ranks, reads=source.LOYALTY_RANKS),
     "stg_loyalty_users": Job(staging_jobs.stage_accounts, reads=source.LOYALTY_USERS),
     "stg_events": Job(staging_jobs.stage_events, reads=source.LOYALTY_OUTBOX),
@@ -49,15 +44,21 @@ JOBS = {
     "dim_timestamps": Job(core_jobs.load_timestamps, after=("stg_orders",)),
     "dim_couriers": Job(core_jobs.load_couriers, after=("stg_couriers",)),
     "dim_products": Job(core_jobs.load_products, after=("dim_restaurants",)),
-    "dim_orders": Job(
-        core_jobs.load_orders, after=("stg_orders", "dim_users", "dim_restaurants"), yields_to=("dim_timestamps",)
-    ),
+    "dim_orders": Job(core_jobs.load_orders, after=("stg_orders", "dim_users", "dim_restaurants")),
     "fact_product_sales": Job(core_jobs.load_sales, after=("stg_events", "dim_orders", "dim_products")),
     "fact_deliveries": Job(core_jobs.load_deliveries, after=("stg_deliveries", "dim_orders", "dim_couriers")),
     "restaurant_settlement": Job(mart_jobs.load_settlement, after=("fact_product_sales",)),
     "courier_ledger": Job(mart_jobs.load_ledger, after=("fact_product_sales", "fact_deliveries")),
 }
 
+# A load is four steps. The lists of a step share no table, so they run side by side.
+STEPS = (
+    (["stg_orders", "dim_timestamps"], ["stg_users", "dim_users"], ["stg_restaurants", "dim_restaurants"]),
+    (["dim_orders"], ["dim_products"], ["stg_events"], ["stg_deliveries"], ["stg_couriers", "dim_couriers"]),
+    (["fact_product_sales"], ["fact_deliveries"]),
+    (["restaurant_settlement"], ["courier_ledger"], ["stg_ranks"], ["stg_loyalty_users"]),
+)
+
 
 def load_warehouse(
     spark: SparkSession,
@@ -65,15 +66,15 @@ def load_warehouse(
     warehouse_dir: str,
     targets: Iterable[str] = tuple(JOBS),
     lookback_days: int | None = LOOKBACK_DAYS,
-    grain: Grain = Grain.MONTH,
+    layout: Layout | None = None,
 ) -> Snapshot:
     """Bring the warehouse at `warehouse_dir`, which may be new, up to date, checking every constraint."""
-    warehouse = Warehouse(spark, warehouse_dir, grain)
+    warehouse = Warehouse(spark, warehouse_dir, layout)
     return run_jobs(warehouse, jobs_behind(*targets), Landing(spark, landing_dir), lookback_days)
 
 
 def jobs_behind(*targets: str) -> list[str]:
-    """The target jobs and all that they depend on, in running order."""
+    """The target jobs and all that they depend on."""
     unknown = set(targets) - set(JOBS)
     if unknown:
         raise ValueError(f"Unknown jobs: {', '.join(sorted(unknown))}")
@@ -90,48 +91,31 @@ def run_jobs(
     landing: Landing | None = None,
     lookback_days: int | None = LOOKBACK_DAYS,
 ) -> Snapshot:
-    """Run exactly these jobs and return the warehouse as they leave it. Only staging jobs need `landing`.
+    """Run exactly these jobs as one load, and return the warehouse as they leave it. Only staging jobs need `landing`.
 
-    Independent jobs share the cluster at the same time. A job starts as soon as those before it have written
-    their rows, while their keys are still being checked, and is published only after them. If one fails, nothing
-    of it or of the jobs that depend on it is published, all others finish, and its error is then raised.
+    If a job fails, those that need it are left out, all others run, and its error is then raised. The next call
+    counts as the same load.
     """
-    written: dict[str, Future] = {}
-    published: dict[str, Future] = {}
-
-    def write(name: str, earlier: list[str]) -> Transaction:
-        job, tx = JOBS[name], warehouse.begin(after=[written[other].result() for other in earlier])
-        inputs = [landing.read(job.reads)] if job.reads else []
-        if job.reads in COLLECTIONS.values():
-            inputs.append(lookback_days)
-        job.run(tx, *inputs)
-        return tx
-
-    def publish(name: str, earlier: list[str]) -> None:
-        tx = written[name].result()
-        tx.verify_keys()
-        for other in earlier:
-            published[other].result()
-        warehouse.publish(tx.start, tx)
-        logger.info("Finished %s", name)
-
-    with ThreadPoolExecutor(max_workers=2 * len(JOBS)) as pool:
-        for name, earlier in _running_order(set(names)).items():
-            for outcomes, step in ((written, write), (published, publish)):
-                outcomes[name] = pool.submit(inheritable_thread_target(warehouse.spark)(step), name, earlier)
-    for outcome in published.values():
-        outcome.result()
-    return warehouse.snapshot()
+    chosen, errors = set(names), {}
 
+    def run_in_turn(listed: list[str]) -> None:
+        for name in listed:
+            if name in chosen and not any(needed in errors for needed in jobs_behind(name)):
+                try:
+                    _run_job(warehouse, name, landing, lookback_days)
+                except Exception as error:
+                    logger.error("%s failed: %s", name, error)
+                    errors[name] = error
 
-def _running_order(names: set[str]) -> dict[str, list[str]]:
-    """Each of the jobs with all among them that it waits for, directly or not."""
-    order: dict[str, list[str]] = {}
-    for name in sorted(names, key=list(JOBS).index):
-        direct = names.intersection(JOBS[name].after + JOBS[name].yields_to)
-        waits_for = direct.union(*(order[other] for other in direct))
-        order[name] = [other for other in order if other in waits_for]
-    return order
+    with warehouse.transaction() as tx:
+        tx.set_cursor(LOAD_NO, (tx.cursor(_LOADS_FINISHED) or 0) + 1)
+    for step in STEPS:
+        run_together(warehouse.spark, *(partial(run_in_turn, listed) for listed in step if chosen.intersection(listed)))
+    if errors:
+        raise errors[min(errors, key=list(JOBS).index)]
+    with warehouse.transaction() as tx:
+        tx.set_cursor(_LOADS_FINISHED, tx.load_no)
+    return warehouse.snapshot()
 
 
 def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS), reset_to: int | None = None) -> Snapshot:
@@ -146,3 +130,13 @@ def replay_staging(warehouse: Warehouse, targets: Iterable[str] = tuple(JOBS), r
             if table.name in names:
                 tx.set_cursor(table.name, reset_to)
     return run_jobs(warehouse, names)
+
+
+def _run_job(warehouse: Warehouse, name: str, landing: Landing | None, lookback_days: int | None) -> None:
+    job = JOBS[name]
+    inputs = [landing.read(job.reads)] if job.reads else []
+    if job.reads in COLLECTIONS.values():
+        inputs.append(lookback_days)
+    with warehouse.transaction() as tx:
+        job.run(tx, *inputs)
+    logger.info("Finished %s", name)

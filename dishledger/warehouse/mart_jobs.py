@@ -1,40 +1,37 @@
 """Jobs that compute the marts from the stored dimensions and facts: in full, or for what some orders affect.
 
 A day or month is always summed again from the facts, so corrections need no undoing and rounding never adds up.
+Only the partitions in which an amount comes out differently are written.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dishledger.operators.lookups import key_set
 from dishledger.plans import marts
 from dishledger.warehouse import tables
 from dishledger.warehouse.store import Transaction
-from dishledger.warehouse.table import Grain, Merge
+from dishledger.warehouse.table import WITHHELD, Grain
 
 
 def load_settlement(tx: Transaction) -> None:
     """Recompute every restaurant day and upsert it."""
-    name = tables.RESTAURANT_SETTLEMENT.name
-    tx.set_cursor(name, (tx.cursor(name) or 0) + 1)
     _settle(tx, marts.settled_orders(tx.read(tables.DIM_ORDERS)), tx.read(tables.FACT_PRODUCT_SALES))
 
 
 def refresh_settlement(tx: Transaction, touched_orders: DataFrame) -> None:
-    """Upsert the restaurant days of some stored orders, reading only the folders of those days' orders and sales."""
+    """Upsert the restaurant days of some stored orders, reading only those days' orders and their sales."""
     days = key_set(marts.settled_orders(touched_orders), marts.RESTAURANT_DAY, day="settlement_date")
-    on_those_days = days.pick(marts.settled_orders(tx.read(tables.DIM_ORDERS, days.days)))
+    if not days.days:
+        return
+    dated = tx.read(tables.DIM_ORDERS).where(f"order_day IN ({', '.join(f'DATE {day!r}' for day in days.days)})")
+    on_those_days = days.pick(marts.settled_orders(dated))
     orders = key_set(on_those_days, ["order_sk", "filed_on", *marts.RESTAURANT_DAY], day="filed_on")
     _settle(tx, orders.rows, tx.lookup(tables.FACT_PRODUCT_SALES, orders))
 
 
 def load_ledger(tx: Transaction) -> None:
     """Recompute every courier month and replace the mart, so that months without orders disappear."""
-    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS))
-    delivered = marts.delivered_orders(orders, *map(tx.read, tables.FACTS))
-    tx.load(tables.COURIER_LEDGER, marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS)), cursor=None)
+    _price_months(tx, marts.settled_orders(tx.read_with(tables.ORDER_COURIERS)))
 
 
 def refresh_ledger(tx: Transaction, touched_orders: DataFrame) -> None:
@@ -44,16 +41,24 @@ def refresh_ledger(tx: Transaction, touched_orders: DataFrame) -> None:
     """
     month = f"left(CAST(settlement_date AS string), {Grain.MONTH.value})"
     months = marts.settled_orders(touched_orders).selectExpr(f"collect_set({month})").first()[0]
-    orders = marts.settled_orders(tx.read(tables.DIM_ORDERS, months))
-    filed_days = orders.selectExpr("collect_set(CAST(filed_on AS string))").first()[0]
-    delivered = marts.delivered_orders(orders, *(tx.read(fact, filed_days) for fact in tables.FACTS))
-    table = replace(tables.COURIER_LEDGER, merge=Merge.APPEND)
-    tx.drop(table, tx.folders(table, months))
-    tx.load(table, marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS)), cursor=None)
+    if not months:
+        return
+    in_months = " OR ".join(f"order_day BETWEEN DATE '{each}-01' AND last_day(DATE '{each}-01')" for each in months)
+    filed = tx.read(tables.DIM_ORDERS).where(in_months).selectExpr("collect_set(CAST(filed_on AS string))").first()[0]
+    _price_months(tx, marts.settled_orders(tx.read_with(tables.ORDER_COURIERS, filed).where(in_months)), filed, months)
 
 
 def _settle(tx: Transaction, settled_orders: DataFrame, sales: DataFrame) -> None:
-    """Upsert the days of these orders, stamped with the number of the mart's latest full run."""
-    table = tables.RESTAURANT_SETTLEMENT
+    """Upsert the days of these orders. One that is set aside is also merged, to withhold what was stored for it."""
     days = marts.restaurant_settlement(settled_orders, sales, tx.read(tables.DIM_RESTAURANTS))
-    tx.load(table, days.withColumn("run_no", F.lit(tx.cursor(table.name) or 0)), cursor=None)
+    verdicts = "explode(array_distinct(array(reason, NULL))) AS reason"
+    batch = days.selectExpr("* EXCEPT (reason)", f"reason IS NOT NULL AS {WITHHELD}", verdicts)
+    tx.load(tables.RESTAURANT_SETTLEMENT, batch, cursor=None)
+
+
+def _price_months(
+    tx: Transaction, settled_orders: DataFrame, filed_days: list[str] | None = None, months: list[str] | None = None
+) -> None:
+    delivered = marts.delivered_orders(settled_orders, *(tx.read(fact, filed_days) for fact in tables.FACTS))
+    ledger = marts.courier_ledger(delivered, tx.read(tables.DIM_COURIERS))
+    tx.load(tables.COURIER_LEDGER, ledger, cursor=None, within=months)

@@ -35,7 +35,6 @@ SALES_LINES = Table(
     },
     key=("order_id", "product_id"),
     merge=Merge.UPSERT,
-    version="event_id",
     partitioning=Partitioning("event_ts", follows_key=False),
 )
 STRICT_ORDERS = Table(

@@ -30,12 +30,6 @@ def stage_events(tx: Transaction, outbox: DataFrame) -> None:
     tx.load(tables.STG_EVENTS, staging.events(new))
 
 
-def stage_documents(tx: Transaction, records: DataFrame, lookback_days: int | None, table: Table) -> None:
-    """Merge one collection. A record that did not land never will, so the cursor passes those too."""
-    new = past_position(records, "seq", tx.cursor(table.name))
-    tx.load(table, staging.documents(new, lookback_days), cursor="max(record_id)")
-
-
 def stage_couriers(tx: Transaction, records: DataFrame) -> None:
     _stage_polls(tx, records, payloads.COURIER, tables.STG_COURIER_POLLS, tables.STG_COURIERS)
 

@@ -1,70 +1,83 @@
-"""Parquet tables and cursors that change together or not at all.
+"""Partitioned Parquet tables, each published together with its cursor.
 
-A table is a list of plain Parquet folders, each with rows of one period, and a read is one scan of them. A merge
-adds its new and changed rows as new folders, and writes anew only those that held a changed row. A manifest
-then names the folders of each table. Nothing is visible before that and nothing is overwritten, so a job can
-stop at any point and simply be run again.
+Spark writes every batch to new folders, and the state file then names the folders of each table. Nothing is visible
+before that and no data file is overwritten, so a job can stop at any point and simply be run again.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dishledger.files import Folder
+from dishledger.files import Folder, cached
 from dishledger.operators import merge
-from dishledger.operators.lookups import KeySet
-from dishledger.operators.verdicts import LAST_ACCEPTED, VERDICT_COLUMNS
+from dishledger.operators.lookups import KeySet, Probe
+from dishledger.operators.verdicts import LAST_ACCEPTED, VERDICT_COLUMNS, accepted
 from dishledger.session import prepare, run_together
-from dishledger.warehouse import batches
-from dishledger.warehouse.batches import REJECTED, Batch, period_of
+from dishledger.warehouse import state
+from dishledger.warehouse.batches import Batch, BatchWriter, Changes
 from dishledger.warehouse.checks import Addition, check_keys
-from dishledger.warehouse.manifests import Manifest, Manifests, changes
-from dishledger.warehouse.table import Grain, Merge, Table
+from dishledger.warehouse.layout import Layout, overlapping, partition_names, partition_of
+from dishledger.warehouse.state import State
+from dishledger.warehouse.table import FIRST_LOAD, WITHHELD, Grain, Merge, Table
 
-# SQL for the folder that a stored row lies in, relative to the warehouse.
-_OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+# The cursor that holds the number of the latest load, counted from 1.
+LOAD_NO = "load_no"
+
+type Periods = Collection[str] | None
 
 
 class Snapshot:
-    """The tables and cursors as the manifest of one `version` describes them."""
+    """The tables and cursors as they were published at one moment."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int, manifest: Manifest):
+    def __init__(self, spark: SparkSession, folder: Folder, entries: State):
         self.spark = spark
         self.folder = folder
-        self.version = version
-        self.manifest = manifest
+        self.state = entries
 
     def cursor(self, name: str) -> int | None:
         """How far a job has come, or None if it starts from the beginning."""
-        return self.manifest.get(f"cursor:{name}")
+        return self.state.get(f"cursor:{name}")
+
+    def changes(self, table: Table) -> Changes:
+        """The sum of what all merges into a table have counted."""
+        return Changes(*(self.cursor(f"{table.name}.{kind}") or 0 for kind in Changes._fields))
 
     def has(self, table: Table) -> bool:
         return bool(self.folders(table))
 
-    def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+    def folders(self, table: Table, periods: Periods = None) -> list[str]:
         """The table's folders, relative to the warehouse, or only those that overlap some days or months."""
-        folders = self.manifest.get(f"table:{table.name}", [])
-        if periods is None or table.partitioning is None:
-            return folders
-        month = slice(Grain.MONTH.value)
-        wanted, overlapped = set(periods), {*periods, *(period[month] for period in periods)}
-        return [each for each in folders if period_of(each) in overlapped or period_of(each)[month] in wanted]
+        folders = self.state.get(f"table:{table.name}", [])
+        return folders if periods is None or table.partitioning is None else overlapping(folders, periods)
 
-    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
-        return self.scan(table, self.folders(table, periods))
+    def read(self, table: Table, periods: Periods = None) -> DataFrame:
+        """One scan, which Spark prunes by any filter or join on the day column. Other `periods` are not even listed."""
+        rows = self._scan(table, self.folders(table, periods))
+        return rows.where(f"NOT {WITHHELD}").drop(WITHHELD) if WITHHELD in table.columns else rows
+
+    def read_with(self, side: Table, periods: Periods = None) -> DataFrame:
+        """The owner of a side table with the side's columns, which are null where they were never set."""
+        owner = side.parents[0]
+        shared = [name for name in side.columns if name in owner.columns]
+        return self.read(owner, periods).join(self.read(side, periods).drop(FIRST_LOAD), shared, "left")
 
     def lookup(self, table: Table, keys: KeySet) -> DataFrame:
         """The rows that match one of the `keys`. If these know their days, no other folder is opened."""
         return keys.pick(self.read(table, keys.days))
 
-    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(table.schema).parquet(*map(self.folder.path, folders))
+        paths, day = map(self.folder.path, folders), table.day_column
+        if day is None:
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        reader = self.spark.read.schema(f"{table.schema}, write string, period date")
+        partitioned = reader.option("basePath", self.folder.path(table.name)).parquet(*paths)
+        return partitioned.selectExpr(*(f"period AS {day}" if name == day else name for name in table.columns))
 
 
 class Transaction(Snapshot):
@@ -73,150 +86,164 @@ class Transaction(Snapshot):
     `start` shows the tables as they were. Different tables may be changed from different threads at once.
     """
 
-    def __init__(self, start: Snapshot, grain: Grain):
-        super().__init__(start.spark, start.folder, start.version, dict(start.manifest))
+    def __init__(self, start: Snapshot, layout: Layout):
+        super().__init__(start.spark, start.folder, dict(start.state))
         self.start = start
+        buckets, grain = self.state.setdefault("layout", [layout.buckets, layout.grain.name])
+        self._layout = Layout(buckets, Grain[grain])
         self._additions: list[Addition] = []
-        self._grain = grain
+
+    @property
+    def load_no(self) -> int:
+        return self.cursor(LOAD_NO) or 0
 
     def set_cursor(self, name: str, position: int | None) -> None:
-        self.manifest[f"cursor:{name}"] = position
+        self.state[f"cursor:{name}"] = position
 
     def advance_cursor(self, name: str, position: int | None) -> None:
         """Move a cursor forward. A position that is null or behind it changes nothing."""
         if position is not None and (self.cursor(name) is None or position > self.cursor(name)):
             self.set_cursor(name, position)
 
-    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Apply a batch with one row per key, in the way that the table declares. Returns the new and changed rows."""
-        written = batches.write_periods(self.folder, table, self._dated(table, rows), batches.batch_measures(table))
-        return self._merge_batch(table, batches.measured_batch(table, *written))
+    def merge(
+        self, table: Table, rows: DataFrame, cursors: Mapping[str, str] | None = None, within: Periods = None
+    ) -> DataFrame:
+        """Apply a batch with one row per key, in the way that the table declares. Returns the rows that were written.
 
-    def load(self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED) -> DataFrame:
-        """Merge a judged batch: accepted rows into the table, rejected ones into its quarantine.
-
-        The batch is computed and written once. The table's cursor advances to `cursor`, an SQL aggregate
-        of the table's and the verdict's columns. Returns the table's new and changed rows.
+        Each of the `cursors` advances to an SQL aggregate of the batch. A batch that replaces or mirrors a table
+        may stand for only the periods `within`.
         """
-        measures = {"cursor": cursor or "bigint(NULL)"} | batches.batch_measures(table, "reason IS NULL")
-        measures |= batches.batch_measures(table.quarantine, "reason IS NOT NULL")
-        period = f"IF(reason IS NULL, {batches.period_sql(table, self._grain)}, '{REJECTED}') AS period"
-        routed = judged.selectExpr(*table.typed_columns, *VERDICT_COLUMNS, period)
-        folders, measured = batches.write_periods(self.folder, table, routed, measures)
-
-        def merge_part(target: Table) -> DataFrame:
-            own = [folder for folder in folders if (period_of(folder) == REJECTED) == target.is_quarantine]
-            return self._merge_batch(target, batches.measured_batch(target, own, measured))
-
-        stored, _ = run_together(self.spark, partial(merge_part, table), partial(merge_part, table.quarantine))
-        self.advance_cursor(table.name, measured["cursor"])
-        return stored
-
-    def drop(self, table: Table, folders: Collection[str]) -> None:
-        """Take folders out of a table. Their files stay, for readers of older versions."""
-        if dropped := set(folders):
-            self.manifest[f"table:{table.name}"] = [each for each in self.folders(table) if each not in dropped]
+        rows, cursors = rows.selectExpr(*table.typed_columns), cursors or {}
+        if not self._compares(table, within):
+            return self._enter(table, self._writer(table).add(rows, cursors), cursors, within)
+        with cached(rows):
+            measured = self._survey(table, rows, cursors)
+            return self._enter(table, self._reconcile(table, rows, measured, within), cursors, within)
+
+    def load(
+        self, table: Table, judged: DataFrame, cursor: str | None = LAST_ACCEPTED, within: Periods = None
+    ) -> DataFrame:
+        """Like `merge` for a judged batch: accepted rows go into the table, and rejected ones into its quarantine.
+
+        The table's cursor advances to `cursor`, an SQL aggregate of the table's and the verdict's columns.
+        """
+        rows, cursors = judged.selectExpr(*table.typed_columns, *VERDICT_COLUMNS), {table.name: cursor} if cursor else {}
+        measures = {**cursors, "first_rejected": "min(IF(reason IS NULL, NULL, record_id))"}
+        if not self._compares(table, within):
+            batch = self._writer(table).add(rows, measures, accepted="reason IS NULL")
+            if batch.rejected and self.has(table.quarantine):
+                self._set_aside(table, self._scan(table.quarantine, batch.rejected), batch.measured["first_rejected"])
+            else:
+                self._exchange(table.quarantine, [], batch.rejected)
+            return self._enter(table, batch, cursors, within)
+        with cached(rows):
+            measured = self._survey(table, rows, measures, "reason IS NULL")
+            steps = [partial(self._reconcile, table, accepted(rows), measured, within)]
+            if (first_rejected := measured["first_rejected"]) is not None:
+                steps.append(partial(self._set_aside, table, rows.where("reason IS NOT NULL"), first_rejected))
+            return self._enter(table, run_together(self.spark, *steps)[0], cursors, within)
+
+    def update(self, side: Table, changes: DataFrame, owners: DataFrame | None = None) -> None:
+        """Set a side table's columns on the stored rows that `changes` names. It adds no row and rewrites no other column.
+
+        A caller that has already looked up the `owners` of the side can pass them.
+        """
+        owners = self.read(side.parents[0]) if owners is None else owners
+        self.merge(side, merge.updated_rows(owners, changes, side.key))
 
     def verify_keys(self) -> None:
         """Raise `ConstraintError` if a batch added so far breaks a unique or a foreign key."""
-        check_keys(self._additions, self.read)
-
-    def _dated(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*table.typed_columns, f"{batches.period_sql(table, self._grain)} AS period")
-
-    def _merge_batch(self, table: Table, batch: Batch) -> DataFrame:
-        if table.merge is Merge.REPLACE:
-            self.drop(table, self.folders(table))
-        elif table.merge is not Merge.APPEND and batch.folders:
-            batch = self._reconcile(table, batch)
-        added = self.scan(table, batch.folders)
-        if batch.folders and not table.is_quarantine:
-            self._additions.append(Addition(table, batch, added, self.has(table)))
-        self._attach(table, batch.folders)
-        return added
-
-    def _attach(self, table: Table, folders: list[str]) -> None:
-        if folders:
-            self.manifest[f"table:{table.name}"] = self.folders(table) + folders
-
-    def _reconcile(self, table: Table, batch: Batch) -> Batch:
-        """Reduce a batch to its new and changed rows, and take the rows that it replaces out of the table.
-
-        Read back, a batch has a known size, so Spark can compare a small one without shuffling the table.
-        """
-        searched = self.folders(table, batch.searched_periods(table))
-        if not searched:
-            return batch
-        offered, key = self.scan(table, batch.folders), list(table.key)
-        stored = batch.spans[key[0]].narrow(self._with_folders(table, searched), key[0])
-        pairs = merge.compare(stored, offered, key, table.compared_columns)
-        holders = pairs.groupBy("folder").agg(F.count("*").alias("keys"), F.bool_or("differs").alias("stale")).collect()
-        stale = [holder.folder for holder in holders if holder.stale]
-        if not holders:
-            return batch
-        if not stale and sum(holder["keys"] for holder in holders) == batch.row_count:
-            return batch._replace(folders=[], row_count=0)
-
-        held = batch.spans[key[0]].narrow(self.scan(table, [holder.folder for holder in holders]), key[0])
-        changes = merge.changes(held, offered, key, table.compared_columns, table.fixed)
-        return self._rewrite(table, changes, stale, offered)
-
-    def _rewrite(self, table: Table, changes: DataFrame, stale: list[str], offered: DataFrame) -> Batch:
-        """In one write, store `changes` and the `stale` folders without the rows that `offered` replaces.
-
-        Each stale folder stays one of its own, so that rewrites never grow with the table's history.
-        """
-        rows = self._dated(table, changes)
-        if stale:
-            kept = merge.not_replaced(self._with_folders(table, stale), offered, table.key, table.compared_columns)
-            own_period = "concat(regexp_extract(folder, '=([^_]*)'), '_', hex(xxhash64(folder))) AS period"
-            rows = rows.union(kept.selectExpr(*table.typed_columns, own_period))
-        measures = batches.batch_measures(table, "NOT contains(period, '_')")
-        folders, measured = batches.write_periods(self.folder, table, rows, measures)
-        added = [folder for folder in folders if folder.endswith(f"={period_of(folder)}")]
-        self.drop(table, stale)
-        self._attach(table, sorted(set(folders) - set(added)))
-        return batches.measured_batch(table, added, measured)
-
-    def _with_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.scan(table, folders).selectExpr("*", f"{_OWN_FOLDER} AS folder")
+
+        def other_rows(table: Table, periods: Periods, own: list[str]) -> DataFrame | None:
+            folders = sorted(set(self.folders(table, periods)).difference(own))
+            return self._scan(table, folders) if folders else None
+
+        check_keys(self._additions, other_rows)
+
+    def _compares(self, table: Table, within: Periods) -> bool:
+        return table.merge not in (Merge.APPEND, Merge.REPLACE) and bool(self.folders(table, within))
+
+    def _writer(self, table: Table) -> BatchWriter:
+        return BatchWriter(self.folder, table, self._layout, self.cursor(f"{table.name}.row_id") or 0, self.load_no)
+
+    def _survey(self, table: Table, rows: DataFrame, measures: Mapping[str, str], condition: str = "true") -> dict:
+        """The `measures` of some rows, and the `partitions` of the table that those with the `condition` belong in."""
+        aggregates = {**measures, "partitions": partition_names(self._layout.columns(table), condition)}
+        return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first().asDict()
+
+    def _reconcile(self, table: Table, rows: DataFrame, measured: dict, within: Periods) -> Batch:
+        """Write what a batch changes in a table that has rows. Only partitions that may hold its keys are opened."""
+        if not measured["partitions"] and table.merge is not Merge.MIRROR:
+            return Batch([], [], [], Changes(), {}, measured)
+        writer, opened = self._writer(table), self.folders(table, within)
+        if table.merge is Merge.INSERT_MISSING:
+            rows, opened = merge.without_keys(rows, self._holders(table, rows), table.key), []
+        elif table.merge is Merge.UPSERT:
+            is_placed = table.partitioning is None or table.partitioning.follows_key
+            holding = measured if is_placed else self._survey(table, self._holders(table, rows), {})
+            partitions = set(holding["partitions"].split())
+            opened = [folder for folder in opened if partition_of(folder) in partitions]
+        batch = writer.merge(self._scan(table, opened), rows) if opened else writer.add(rows, {})
+        return batch._replace(measured=measured | batch.measured)
+
+    def _holders(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that have a key of the batch."""
+        probe = Probe.of(rows, table.key[0])
+        return merge.with_keys(probe.narrow(self._scan(table, self.folders(table))), rows, table.key)
+
+    def _set_aside(self, table: Table, rejected: DataFrame, first_record_id: int) -> None:
+        """Add the rejected rows that the quarantine lacks. Only its newest files can hold one of them."""
+        quarantine = table.quarantine
+        recent = self.read(quarantine).where(f"record_id >= {first_record_id}")
+        new = merge.without_keys(rejected.selectExpr(*quarantine.typed_columns), recent, quarantine.key)
+        self._exchange(quarantine, [], self._writer(quarantine).add(new, {}).folders)
+
+    def _enter(self, table: Table, batch: Batch, cursors: Collection[str], within: Periods) -> DataFrame:
+        """Make a written batch part of its table."""
+        rewritten, written = set(batch.rewritten), self._scan(table, batch.folders)
+        stored = self.folders(table, within)
+        outdated = stored if table.merge is Merge.REPLACE else [old for old in stored if partition_of(old) in rewritten]
+        if batch.folders:
+            self._additions.append(Addition(table, batch, written, self.has(table)))
+        self._exchange(table, outdated, batch.folders)
+        totals = dict(zip(Changes._fields, map(add, self.changes(table), batch.changes)))
+        for counter, value in (totals | {"row_id": batch.measured.get("last_row_id")}).items():
+            self.advance_cursor(f"{table.name}.{counter}", value or None)
+        for name in cursors:
+            self.advance_cursor(name, batch.measured[name])
+        return written
+
+    def _exchange(self, table: Table, outdated: list[str], new: list[str]) -> None:
+        if outdated or new:
+            self.state[f"table:{table.name}"] = sorted({*self.folders(table), *new}.difference(outdated))
 
 
 class Warehouse:
     """The tables and cursors under one folder. Row rules and keys are checked before anything is published.
 
-    New rows go into folders of one `grain`. Days suit a warehouse whose months are too large to rewrite; the
-    grain may change from one run to the next.
+    A new warehouse gets the given `layout`, or one that suits the session; an existing one keeps its own.
+    One application at a time may write to it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.MONTH):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
-        self._manifests = Manifests(self.folder)
-        self._grain = grain
+        self._layout = layout or Layout.for_session(spark)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest version, or an earlier one."""
-        found = self._manifests.newest() if version is None else (version, self._manifests.read(version))
-        return Snapshot(self.spark, self.folder, *found)
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self.spark, self.folder, state.read(self.folder))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def begin(self, after: Iterable[Transaction] = ()) -> Transaction:
-        """A transaction that already sees the changes of those it comes `after`, which must be published before it."""
-        newest = self.snapshot()
-        pending = {entry: value for tx in after for entry, value in changes(tx.start.manifest, tx.manifest).items()}
-        return Transaction(Snapshot(self.spark, self.folder, newest.version, newest.manifest | pending), self._grain)
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        transaction = self.begin()
+        transaction = Transaction(self.snapshot(), self._layout)
         yield transaction
         transaction.verify_keys()
         self.publish(transaction.start, transaction)
 
     def publish(self, start: Snapshot, end: Snapshot) -> None:
-        """The one step that makes a transaction visible. Raises `ConflictError` if another job got there first."""
-        self._manifests.publish(start.manifest, end.manifest)
+        """The one step that makes a transaction visible."""
+        state.publish(self.folder, start.state, end.state)

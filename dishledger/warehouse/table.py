@@ -12,6 +12,12 @@ DATE = "date"
 MONEY = "decimal(19,5)"
 CENTS = "decimal(14,2)"
 
+# A table that declares these columns has them filled when a row is inserted, and they never change:
+# an id above all earlier ones, and the number of the load.
+ROW_ID, FIRST_LOAD = "row_id", "first_load"
+# A table that declares this boolean column keeps the rows that have it set, but does not show them to readers.
+WITHHELD = "withheld"
+
 
 class Merge(Enum):
     """What a batch does to the rows that a table already holds."""
@@ -22,12 +28,14 @@ class Merge(Enum):
     """Stored rows stay as they are; only new keys are added."""
     UPSERT = auto()
     """New keys are added; stored keys take the batch's values, except in the table's fixed columns."""
+    MIRROR = auto()
+    """Like an upsert, and stored keys that the batch lacks are deleted."""
     REPLACE = auto()
-    """The batch becomes the whole table."""
+    """The batch becomes the whole table, without being compared with it."""
 
 
 class Grain(Enum):
-    """The period that one folder covers, as the length of its name: 2024-02 or 2024-02-29."""
+    """The period that one partition covers, as the length of its name: 2024-02 or 2024-02-29."""
 
     MONTH = 7
     DAY = 10
@@ -35,9 +43,9 @@ class Grain(Enum):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Rows lie in folders by the period of `day`, an SQL expression, at `grain` or else at the warehouse's.
+    """Rows are partitioned by the period of `day`, an SQL expression, at `grain` or else at the warehouse's.
 
-    With `follows_key`, a key has the same day in every batch, so a merge searches only the batch's periods.
+    With `follows_key`, a key has the same day in every batch, so a merge need not search for its partition.
     """
 
     day: str
@@ -49,10 +57,11 @@ class Partitioning:
 class Table:
     """A table's columns, its merge behaviour, its constraints and its layout.
 
-    Every column is required unless listed in `nullable`. `key` and `surrogate` are each unique.
-    `checks` are SQL conditions on a row. For each of its `parents`, the table has a column that is
-    named like that parent's surrogate key and points at it. A `version` column changes whenever any
-    other does, which spares a merge from reading the others.
+    Every column is required unless listed in `nullable`. `key` and `surrogate` are each unique; a log has no key.
+    `checks` are SQL conditions on a row. For each of its `parents`, the table has a column that is named like that
+    parent's surrogate key and points at it. `lineage` columns say where a row's values came from: they are kept
+    up to date, but a change in them alone is not counted as an update. An `indexed` table has Parquet Bloom
+    filters on its key. One that `holds_json` has small row groups, since its rows cost far more to parse than to read.
     """
 
     name: str
@@ -61,22 +70,30 @@ class Table:
     merge: Merge
     surrogate: str | None = None
     fixed: tuple[str, ...] = ()
-    version: str | None = None
+    lineage: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     parents: tuple["Table", ...] = ()
     partitioning: Partitioning | None = None
     sorted_by: tuple[str, ...] = ()
-    is_quarantine: bool = False
+    indexed: bool = False
+    holds_json: bool = False
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def generated_columns(self) -> tuple[str, ...]:
+        return tuple(name for name in (ROW_ID, FIRST_LOAD) if name in self.columns)
+
     @property
     def typed_columns(self) -> list[str]:
-        """SQL that selects the table's columns with their declared types."""
-        return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
+        """SQL that selects the table's columns from a batch, with their declared types. Generated ones are null."""
+        return [
+            f"CAST({'NULL' if name in self.generated_columns else name} AS {sql_type}) AS {name}"
+            for name, sql_type in self.columns.items()
+        ]
 
     @property
     def row_rules(self) -> list[str]:
@@ -84,7 +101,7 @@ class Table:
 
     @property
     def unique_keys(self) -> list[tuple[str, ...]]:
-        return [self.key, (self.surrogate,)] if self.surrogate else [self.key]
+        return list(dict.fromkeys(key for key in (self.key, (self.surrogate,)) if any(key)))
 
     @property
     def searched_columns(self) -> list[str]:
@@ -92,14 +109,29 @@ class Table:
         return list(dict.fromkeys([key[0] for key in self.unique_keys] + [each.surrogate for each in self.parents]))
 
     @property
-    def compared_columns(self) -> list[str]:
-        """The columns in which a batch must differ from a stored row in order to replace it."""
-        if self.merge is not Merge.UPSERT:
-            return []
-        return [self.version] if self.version else [name for name in self.columns if name not in self.key + self.fixed]
+    def day_column(self) -> str | None:
+        """The date column that has one value per partition, if there is one."""
+        daily = self.partitioning and self.partitioning.grain is Grain.DAY
+        return self.partitioning.day if daily and self.columns.get(self.partitioning.day) == DATE else None
 
     @property
     def quarantine(self) -> "Table":
         """Where the records that this table's load rejected are kept, each once per reason."""
-        columns = {"record_id": "bigint", "reason": "string", "payload": "string"}
-        return Table(f"{self.name}_quarantine", columns, tuple(columns), Merge.INSERT_MISSING, is_quarantine=True)
+        columns = {"record_id": BIGINT, "reason": TEXT, "payload": TEXT}
+        return Table(f"{self.name}_quarantine", columns, tuple(columns), Merge.INSERT_MISSING)
+
+    def side_table(self, name: str, columns: Mapping[str, str], parents: tuple["Table", ...] = ()) -> "Table":
+        """A narrow table for nullable columns that are set on this one's rows later, without rewriting those rows.
+
+        It is keyed by this table's surrogate, is partitioned by its day column, and has it as its first parent.
+        """
+        shared = {own: self.columns[own] for own in (self.surrogate, self.day_column) if own}
+        return Table(
+            name,
+            {**shared, **columns, FIRST_LOAD: INT},
+            key=(self.surrogate,),
+            merge=Merge.UPSERT,
+            nullable=tuple(columns),
+            parents=(self, *parents),
+            partitioning=self.day_column and Partitioning(self.day_column),
+        )

@@ -1,9 +1,26 @@
 """The tables of the warehouse, layer by layer."""
 
-from dishledger.plans.dimensions import ORDER_TIME
+from typing import NamedTuple
+
+from dishledger.operators.constraints import any_null
 from dishledger.plans.facts import DELIVERY_FIXED_COLUMNS, SALE_KEY
 from dishledger.plans.marts import COURIER_MONTH, RESTAURANT_DAY
-from dishledger.warehouse.table import BIGINT, CENTS, DATE, INT, MONEY, TEXT, TIME, Grain, Merge, Partitioning, Table
+from dishledger.warehouse.table import (
+    BIGINT,
+    CENTS,
+    DATE,
+    FIRST_LOAD,
+    INT,
+    MONEY,
+    ROW_ID,
+    TEXT,
+    TIME,
+    WITHHELD,
+    Grain,
+    Merge,
+    Partitioning,
+    Table,
+)
 
 # Staging
 
@@ -22,20 +39,38 @@ STG_EVENTS = Table(
     {"id": BIGINT, "event_ts": TIME, "event_type": TEXT, "event_value": TEXT},
     key=("id",),
     merge=Merge.APPEND,
+    holds_json=True,
 )
 
 
-def _staged_collection(name: str) -> Table:
-    return Table(
+class StagedCollection(NamedTuple):
+    """A row per document in `keys`, whose `body_seq` points at its current JSON in the log `bodies`."""
+
+    keys: Table
+    bodies: Table
+
+
+def _staged_collection(name: str) -> StagedCollection:
+    positions = dict.fromkeys(("first_seq", "last_seq", "body_seq"), BIGINT)
+    version = {"object_id": TEXT, "update_ts": TIME, **positions, "digest": "binary"}
+    keys = Table(
         name,
-        {"object_id": TEXT, "object_value": TEXT, "update_ts": TIME, "first_seq": BIGINT, "last_seq": BIGINT},
+        version,
         key=("object_id",),
         merge=Merge.UPSERT,
         surrogate="first_seq",
         fixed=("update_ts", "first_seq"),
-        version="last_seq",
         partitioning=Partitioning("update_ts", follows_key=False),
     )
+    bodies = Table(
+        f"{name}_bodies",
+        {**version, "object_value": TEXT},
+        key=("last_seq",),
+        merge=Merge.APPEND,
+        nullable=("object_value",),
+        holds_json=True,
+    )
+    return StagedCollection(keys, bodies)
 
 
 STG_USERS = _staged_collection("stg_users")
@@ -48,8 +83,9 @@ STG_COLLECTIONS = {"users": STG_USERS, "restaurants": STG_RESTAURANTS, "orders":
 _ENVELOPE = {"object_id": TEXT, "object_value": TEXT, "first_seq": BIGINT, "load_ts": TIME}
 STG_COURIERS = Table("stg_couriers", _ENVELOPE, key=("object_id",), merge=Merge.REPLACE)
 STG_DELIVERIES = Table("stg_deliveries", _ENVELOPE, key=("object_id",), merge=Merge.REPLACE)
-STG_COURIER_POLLS = Table("stg_courier_polls", _ENVELOPE, key=("object_id", "load_ts"), merge=Merge.APPEND)
-STG_DELIVERY_POLLS = Table("stg_delivery_polls", _ENVELOPE, key=("object_id", "load_ts"), merge=Merge.APPEND)
+_POLLED = {**_ENVELOPE, "last_seq": BIGINT}
+STG_COURIER_POLLS = Table("stg_courier_polls", _POLLED, ("object_id", "load_ts"), Merge.APPEND, holds_json=True)
+STG_DELIVERY_POLLS = Table("stg_delivery_polls", _POLLED, ("object_id", "load_ts"), Merge.APPEND, holds_json=True)
 
 # Dimensions
 
@@ -100,9 +136,8 @@ DIM_COURIERS = Table(
     surrogate="courier_sk",
     fixed=("courier_sk",),
 )
-# The courier is set later, by the delivery load. Files written without that column read as null there.
-# `filed_on` is the day that the order had when it was first loaded. Its facts are stored under that day,
-# so they stay where they are if a replay changes the order's date.
+# `filed_on` is the day that an order had when it was first loaded. The order and its facts are stored under that
+# day, so they stay where they are if a replay changes its `order_day`.
 DIM_ORDERS = Table(
     "dim_orders",
     {
@@ -112,29 +147,42 @@ DIM_ORDERS = Table(
         "restaurant_sk": BIGINT,
         "timestamp_sk": BIGINT,
         "user_sk": BIGINT,
-        "courier_sk": BIGINT,
+        "order_day": DATE,
         "filed_on": DATE,
     },
     key=("order_key",),
     merge=Merge.UPSERT,
     surrogate="order_sk",
-    fixed=("order_sk", "courier_sk", "filed_on"),
-    nullable=("courier_sk",),
-    parents=(DIM_RESTAURANTS, DIM_TIMESTAMPS, DIM_USERS, DIM_COURIERS),
-    partitioning=Partitioning(ORDER_TIME, follows_key=False),
+    fixed=("order_sk", "filed_on"),
+    parents=(DIM_RESTAURANTS, DIM_TIMESTAMPS, DIM_USERS),
+    partitioning=Partitioning("filed_on", follows_key=False, grain=Grain.DAY),
+    indexed=True,
 )
+ORDER_COURIERS = DIM_ORDERS.side_table("order_couriers", {"courier_sk": BIGINT}, parents=(DIM_COURIERS,))
 
 # Facts
 
+_BY_ORDER_DAY = Partitioning("filed_on", grain=Grain.DAY)
+# `source_id` is the position of the last accepted event or feed record that was applied to a row.
+_PROVENANCE = {ROW_ID: BIGINT, FIRST_LOAD: INT, "source_id": BIGINT}
 _SALE_MEASURES = {"count": INT, "price": MONEY, "total_sum": MONEY, "bonus_payment": MONEY, "bonus_grant": MONEY}
 FACT_PRODUCT_SALES = Table(
     "fact_product_sales",
-    {"order_sk": BIGINT, "product_sk": BIGINT, **_SALE_MEASURES, "filed_on": DATE},
+    {"order_sk": BIGINT, "product_sk": BIGINT, **_SALE_MEASURES, "filed_on": DATE, **_PROVENANCE},
     key=SALE_KEY,
     merge=Merge.UPSERT,
+    lineage=("source_id",),
     checks=tuple(f"{measure} >= 0" for measure in _SALE_MEASURES),
     parents=(DIM_ORDERS, DIM_PRODUCTS),
-    partitioning=Partitioning("filed_on"),
+    partitioning=_BY_ORDER_DAY,
+)
+# A row for each time that a payment was judged. Its `rejection` is null if it was accepted.
+PAYMENT_VERDICTS = Table(
+    "payment_verdicts",
+    {"event_id": BIGINT, "load_no": INT, "rejection": TEXT},
+    key=(),
+    merge=Merge.APPEND,
+    nullable=("rejection",),
 )
 FACT_DELIVERIES = Table(
     "fact_deliveries",
@@ -147,13 +195,23 @@ FACT_DELIVERIES = Table(
         "delivery_ts": TIME,
         "load_ts": TIME,
         "filed_on": DATE,
+        **_PROVENANCE,
     },
     key=("delivery_id",),
     merge=Merge.UPSERT,
     fixed=DELIVERY_FIXED_COLUMNS,
+    lineage=("source_id",),
     checks=("rate BETWEEN 1 AND 5",),
     parents=(DIM_ORDERS, DIM_COURIERS),
-    partitioning=Partitioning("filed_on", follows_key=False),
+    partitioning=_BY_ORDER_DAY,
+)
+# The order and day that each delivery is stored under. A later poll may name another order for it.
+DELIVERY_DAYS = Table(
+    "delivery_days",
+    {"delivery_id": TEXT, "order_sk": BIGINT, "filed_on": DATE},
+    key=("delivery_id",),
+    merge=Merge.INSERT_MISSING,
+    indexed=True,
 )
 
 # Marts
@@ -169,19 +227,23 @@ SETTLEMENT_COLUMNS = {
     "order_processing_fee": CENTS,
     "restaurant_reward_sum": CENTS,
 }
-# `run_no` is the last run that produced the row. Rows are never deleted, so an older number marks a stale row.
+_SETTLED_AMOUNTS = tuple(name for name, sql_type in SETTLEMENT_COLUMNS.items() if sql_type == CENTS)
+# Rows are never deleted. A day is withheld for as long as one of its amounts is too large for its column.
 RESTAURANT_SETTLEMENT = Table(
     "restaurant_settlement",
-    {"restaurant_sk": BIGINT, **SETTLEMENT_COLUMNS, "run_no": BIGINT},
+    {ROW_ID: BIGINT, "restaurant_sk": BIGINT, **SETTLEMENT_COLUMNS, WITHHELD: "boolean"},
     key=RESTAURANT_DAY,
     merge=Merge.UPSERT,
     fixed=("restaurant_name",),
+    nullable=_SETTLED_AMOUNTS,
+    checks=(f"{WITHHELD} OR NOT {any_null(_SETTLED_AMOUNTS)}",),
     parents=(DIM_RESTAURANTS,),
     partitioning=Partitioning("settlement_date"),
 )
 COURIER_LEDGER = Table(
     "courier_ledger",
     {
+        ROW_ID: BIGINT,
         "courier_sk": BIGINT,
         "courier_id": TEXT,
         "courier_name": TEXT,
@@ -196,7 +258,7 @@ COURIER_LEDGER = Table(
         "courier_reward_sum": CENTS,
     },
     key=COURIER_MONTH,
-    merge=Merge.REPLACE,
+    merge=Merge.MIRROR,
     checks=("settlement_month BETWEEN 1 AND 12",),
     parents=(DIM_COURIERS,),
     partitioning=Partitioning("make_date(settlement_year, settlement_month, 1)", grain=Grain.MONTH),
@@ -207,7 +269,7 @@ STAGING = (
     STG_RANKS,
     STG_LOYALTY_USERS,
     STG_EVENTS,
-    *STG_COLLECTIONS.values(),
+    *(table for collection in STG_COLLECTIONS.values() for table in collection),
     STG_COURIERS,
     STG_DELIVERIES,
     STG_COURIER_POLLS,
@@ -216,4 +278,4 @@ STAGING = (
 DIMENSIONS = (DIM_USERS, DIM_RESTAURANTS, DIM_PRODUCTS, DIM_TIMESTAMPS, DIM_COURIERS, DIM_ORDERS)
 FACTS = (FACT_PRODUCT_SALES, FACT_DELIVERIES)
 MARTS = (RESTAURANT_SETTLEMENT, COURIER_LEDGER)
-ALL = (*STAGING, *DIMENSIONS, *FACTS, *MARTS)
+ALL = (*STAGING, *DIMENSIONS, ORDER_COURIERS, *FACTS, PAYMENT_VERDICTS, DELIVERY_DAYS, *MARTS)

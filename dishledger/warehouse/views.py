@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.operators.merge import union_all
+from dishledger.operators.merge import union_all, with_keys
+from dishledger.plans import marts
 from dishledger.plans.dimensions import ORDER_TIME
 from dishledger.warehouse import tables
+from dishledger.warehouse.documents import envelopes
 from dishledger.warehouse.store import Snapshot
-from dishledger.warehouse.table import Table
+from dishledger.warehouse.table import ROW_ID, Table
 
 # The column that each fact or mart is reconciled by.
 _CONTROL_TOTALS = {
@@ -38,8 +40,8 @@ def with_source_ids(stored: Snapshot, rows: DataFrame, *dimensions: Table) -> Da
 
 def documents(stored: Snapshot) -> DataFrame:
     return union_all(
-        stored.read(table).selectExpr(f"'{collection}' AS collection", "*")
-        for collection, table in tables.STG_COLLECTIONS.items()
+        envelopes(stored, collection).selectExpr(f"'{name}' AS collection", "*")
+        for name, collection in tables.STG_COLLECTIONS.items()
     )
 
 
@@ -58,7 +60,7 @@ def orders(stored: Snapshot) -> DataFrame:
 
 
 def order_couriers(stored: Snapshot) -> DataFrame:
-    rows = with_source_ids(stored, stored.read(tables.DIM_ORDERS), tables.DIM_COURIERS)
+    rows = with_source_ids(stored, stored.read_with(tables.ORDER_COURIERS), tables.DIM_COURIERS)
     return rows.select("order_key", "order_status", "courier_id")
 
 
@@ -77,19 +79,21 @@ def settlement(stored: Snapshot) -> DataFrame:
 
 
 def settlement_with_staleness(stored: Snapshot) -> DataFrame:
-    """The settlement with `stale`: whether the latest run no longer produced the row."""
-    table = tables.RESTAURANT_SETTLEMENT
-    latest_run = stored.cursor(table.name) or 0
-    return stored.read(table).selectExpr(*tables.SETTLEMENT_COLUMNS, f"run_no < {latest_run} AS stale")
+    """The settlement with `stale`: whether the day has no closed order with sales any more, so that no run renews it."""
+    closed = marts.settled_orders(stored.read(tables.DIM_ORDERS))
+    sold = with_keys(closed, stored.read(tables.FACT_PRODUCT_SALES), ["order_sk"])
+    live_days = sold.selectExpr(*marts.RESTAURANT_DAY, "true AS is_live").distinct()
+    days = stored.read(tables.RESTAURANT_SETTLEMENT).join(live_days, list(marts.RESTAURANT_DAY), "left")
+    return days.selectExpr(*tables.SETTLEMENT_COLUMNS, "is_live IS NULL AS stale")
 
 
 def ledger(stored: Snapshot) -> DataFrame:
-    return stored.read(tables.COURIER_LEDGER).drop("courier_sk")
+    return stored.read(tables.COURIER_LEDGER).drop(ROW_ID, "courier_sk")
 
 
 def payees(stored: Snapshot) -> DataFrame:
     """Both marts as one list of who is owed what for which day or month. Each keeps its own counting and rounding."""
-    marts = {
+    owed = {
         "restaurant": (settlement(stored), "settlement_date"),
         "courier": (ledger(stored), "make_date(settlement_year, settlement_month, 1)"),
     }
@@ -104,7 +108,7 @@ def payees(stored: Snapshot) -> DataFrame:
             "order_processing_fee",
             f"{kind}_reward_sum AS reward",
         )
-        for kind, (rows, start) in marts.items()
+        for kind, (rows, start) in owed.items()
     )
 
 
@@ -113,8 +117,8 @@ def load_summary(stored: Snapshot) -> DataFrame:
     single_tables = [tables.STG_RANKS, tables.STG_LOYALTY_USERS, tables.STG_EVENTS]
     single_tables += [tables.STG_COURIERS, tables.STG_DELIVERIES, *tables.DIMENSIONS, *tables.FACTS, *tables.MARTS]
     results = {table.name: stored.read(table) for table in single_tables}
-    results["stg_documents"] = documents(stored)
-    results["order_couriers"] = results[tables.DIM_ORDERS.name].where("courier_sk IS NOT NULL")
+    results["stg_documents"] = union_all(stored.read(each.keys) for each in tables.STG_COLLECTIONS.values())
+    results["order_couriers"] = stored.read(tables.ORDER_COURIERS)
     return totals(stored.spark, results)
 
 

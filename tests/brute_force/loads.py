@@ -1,7 +1,7 @@
 """The warehouse as dictionaries, loaded one record at a time, and the queries that show its tables."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -70,6 +70,7 @@ class Loaded:
         self.users, self.restaurants, self.products, self.orders, self.sales = {}, {}, {}, {}, {}
         self.times, self.mart, self.cursors = set(), {}, defaultdict(lambda: -math.inf)
         self.couriers, self.deliveries, self.order_courier, self.staged_poll = {}, {}, {}, datetime.min
+        self.runs, self.verdicts, self.first_run, self.source = 0, defaultdict(list), {}, {}
         self.run(sources)
 
     def past_cursor(self, sources, table, job):
@@ -77,7 +78,12 @@ class Loaded:
         staged = staged_versions(sources, table)
         return [(first.seq, as_staged(last, table)) for first, last in staged if first.seq > start]
 
-    def run(self, sources):
+    def applied(self, fact_row, record_id):
+        self.first_run.setdefault(fact_row, self.runs)
+        self.source[fact_row] = record_id
+
+    def run(self, sources, outbox=None):
+        self.runs += 1
         for table, job, target in (
             ("user_docs", "dim_users", self.users),
             ("restaurant_docs", "dim_restaurants", self.restaurants),
@@ -96,7 +102,7 @@ class Loaded:
                 self.times.add(order.date)
                 self.cursors["dim_timestamps"] = position
         self.load_orders(sources)
-        self.load_sales(sources)
+        self.load_sales(outbox or sources)
         self.load_deliveries(sources)
         self.fresh = self.settle()
         self.mart.update(self.fresh)
@@ -131,11 +137,14 @@ class Loaded:
         for event in sources.events:
             if event.type != PAYMENT or event.id <= start or event.ts is None or event.body is None:
                 continue
+            self.verdicts[event.id].append((self.runs, self.rejection(event)))
             if self.rejection(event):
                 self.rejected_payments.append(event)
             else:
                 self.sales.update({(event.order, line.product_id): line for line in event.lines})
                 self.cursors["fact_product_sales"] = event.id
+                for line in event.lines:
+                    self.applied(("sale", event.order, line.product_id), event.id)
 
     def settle(self):
         with_orders = [(self.orders[key], line) for (key, _), line in self.sales.items()]
@@ -169,6 +178,7 @@ class Loaded:
                 else:
                     first = self.deliveries.get(delivery.key, (delivery,))[0]
                     self.deliveries[delivery.key] = (first, delivery)
+                    self.applied(("delivery", first.order, delivery.key), delivery.seq)
                     self.order_courier[delivery.order] = delivery.courier
 
     def courier_months(self):
@@ -338,6 +348,24 @@ def courier_ledger_incremental_load(sources):
     return Loaded(sources.as_seen_at(CUTOFF)).run(sources).ledger()
 
 
+def payout_audit_trail(sources):
+    loaded, counted = Loaded(sources.as_seen_at(CUTOFF)).run(sources), []
+    for (key, product), line in loaded.sales.items():
+        order = loaded.orders[key]
+        if order.status == "CLOSED":
+            counted.append((("restaurant", order.restaurant, order.date.date()), ("sale", key, product), line.product_cost))
+    for (courier, year, month), orders in loaded.courier_months().items():
+        payee = ("courier", courier, datetime(year, month, 1).date())
+        for order in orders:
+            for line, delivery in paired([order]):
+                counted.append((payee, ("sale", order[0], line.product_id), line.product_cost))
+                counted.append((payee, ("delivery", order[0], delivery.key), delivery.tip))
+    return [
+        (*payee, *row, loaded.first_run[row], loaded.source[row], amount, times)
+        for (payee, row, amount), times in Counter(counted).items()
+    ]
+
+
 def warehouse_load_journal(sources):
     seen = [sources.as_seen_at(cutoff) if cutoff else sources for cutoff in JOURNAL_CUTOFFS]
     loaded, rows = Loaded(sources.as_seen_at(datetime.min)), []

@@ -1,7 +1,7 @@
 """What each stream's table holds once all input has arrived."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests.brute_force import loads
 from tests.brute_force.reports import first_true, in_time_order
@@ -12,6 +12,18 @@ stream_restaurant_settlement = loads.restaurant_settlement
 stream_courier_ledger = loads.courier_ledger
 
 
+def stream_payment_retries(sources):
+    first, second, third, fourth = (sources.as_seen_at(datetime(2024, *day)) for day in ((1, 1), (2, 1), (3, 1), (3, 2)))
+    loaded, rows = loads.Loaded(first).run(second).run(third).run(fourth, outbox=third).run(sources), []
+    winning = grouped(loaded.sales, lambda sale: loaded.source["sale", *sale])
+    for event_id, verdicts in loaded.verdicts.items():
+        (first_poll, _), (last_poll, reason) = verdicts[0], verdicts[-1]
+        outcome = first_true(accepted=not reason, lost=event_id < loaded.cursors["fact_product_sales"], waiting=True)
+        amount = sum(loaded.sales[sale].product_cost for sale in winning.get(event_id, []))
+        rows.append((event_id, first_poll, last_poll, outcome, reason, amount))
+    return rows
+
+
 def stream_outbox_landing(sources):
     landed = [row for row in sources.rows["loyalty_outbox"] if None not in row.values()]
     rows = []

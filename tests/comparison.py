@@ -1,6 +1,7 @@
 """Compare query results with expected rows."""
 
 import io
+import uuid
 from collections import Counter
 from contextlib import redirect_stdout
 
@@ -32,6 +33,18 @@ def plan_of(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows computing a DataFrame reads from files, before any filter of Spark's own."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "count scanned rows")
+    rows.write.format("noop").mode("append").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -57,12 +70,26 @@ def assert_same_rows(actual, expected) -> None:
     assert not (unexpected or missing), report
 
 
+def _assert_row_ids(trail: list[tuple]) -> None:
+    """Each mart row and fact row has one id, which no other row of its table has. Later loads gave higher ones."""
+    mart_rows = {((kind, mart_id), (kind, payee, period)) for kind, payee, period, mart_id, *_ in trail}
+    fact_rows = {((row[4], row[7]), row[4:7]) for row in trail}
+    for pairs in (mart_rows, fact_rows):
+        assert len(pairs) == len(dict(pairs)) == len({row for _, row in pairs})
+        assert all(row_id is not None for (_, row_id), _ in pairs)
+    runs_by_id = [(fact, run) for fact, _, run in sorted((row[4], row[7], row[8]) for row in trail)]
+    assert runs_by_id == sorted(runs_by_id)
+
+
 def assert_matches_brute_force(name: str, result: DataFrame | pa.Table, sources: Sources) -> None:
     actual, expected = rows_of(result), BRUTE_FORCE[name](sources)
     if name.startswith("dim_"):
         ids = {row[0] for row in actual}
         assert None not in ids and len(ids) == len(actual)
         actual = [row[1:] for row in sorted(actual)]
+    if name == "payout_audit_trail":
+        _assert_row_ids(actual)
+        actual = [(*row[:3], *row[4:7], *row[8:]) for row in actual]
     if name == "stg_documents":
         actual = {row[:2]: (parse_object(row[2]), *row[3:]) for row in actual}, len(actual)
         assert actual == ({row[:2]: row[2:] for row in expected}, len(expected))

@@ -34,10 +34,10 @@ def test_maintenance_needs_a_warehouse_and_changes_no_totals(spark, awkward_dir,
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["status", *where], spark)
 
-    main(["load", "--landing", awkward_dir, *where, "--jobs", "dim_couriers"], spark)
+    main(["load", "--landing", awkward_dir, *where, "--buckets", "3", "--jobs", "dim_couriers"], spark)
     summary = capsys.readouterr().out
     assert "dim_couriers|        8" in summary
-    for command in (["replay", *where, "--jobs", "dim_couriers"], ["compact", *where]):
+    for command in (["replay", *where, "--jobs", "dim_couriers"], ["status", *where]):
         main(command, spark)
         assert capsys.readouterr().out == summary
 

@@ -15,14 +15,17 @@ from dishledger.plans import current
 from dishledger.plans.rebuild import Rebuild
 from dishledger.queries import finance
 from dishledger.queries.data_quality import pending_orders, rejected_deliveries, rejected_payment_events
-from dishledger.queries.operations import incremental_settlement_drift, warehouse_incremental_load
+from dishledger.queries.operations import incremental_settlement_drift, payout_audit_trail, warehouse_incremental_load
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.streaming.follow import follow
-from dishledger.warehouse import exports, first_wins, registers, tables, views
+from dishledger.warehouse import exports, first_wins, registers, tables, trail, views
 from dishledger.warehouse.batches import ConstraintError
-from dishledger.warehouse.load import JOBS, jobs_behind, load_warehouse, replay_staging, run_jobs
+from dishledger.warehouse.layout import Layout
+from dishledger.warehouse.load import JOBS, STEPS, jobs_behind, load_warehouse, replay_staging, run_jobs
 from dishledger.warehouse.store import Warehouse
+from dishledger.warehouse.table import Grain
 from tests.builders import LandingBuilder, at, line
+from tests.brute_force.sources import grouped
 from tests.comparison import assert_matches_brute_force, assert_same_rows, plan_of, rows_of
 
 
@@ -113,10 +116,31 @@ def test_rejected_records_are_quarantined_and_the_cursor_stops_at_the_last_accep
     assert loaded.cursor("fact_product_sales") == 6
 
 
-def test_a_run_that_finds_nothing_new_only_recomputes_the_marts(loaded, load):
+def new_files(stored, loaded) -> dict[str, list[Path]]:
+    """Per table, the files that a copy of the `loaded` warehouse has got since."""
+    root, original = Path(stored.folder.root), Path(loaded.folder.root)
+    added = [file for file in root.rglob("*.parquet") if not (original / file.relative_to(root)).exists()]
+    return grouped(added, lambda file: file.relative_to(root).parts[0])
+
+
+def make_unreadable(warehouse: Warehouse, folders: list[str]) -> None:
+    # These copies are corrupted on purpose, so that opening one would fail the job.
+    for file in (file for folder in folders for file in Path(warehouse.folder.path(folder)).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+
+
+def test_every_job_runs_after_those_that_it_needs():
+    done = []
+    for step in STEPS:
+        for listed in step:
+            assert all(set(JOBS[name].after) <= {*done, *listed[:number]} for number, name in enumerate(listed))
+        done += [name for listed in step for name in listed]
+    assert sorted(done) == sorted(JOBS)
+
+
+def test_a_run_that_finds_nothing_new_writes_only_its_verdict_on_the_waiting_payment(loaded, load):
     again = load(first_day(), *JOBS)
-    changed = {entry.partition(":")[2] for entry, value in again.manifest.items() if value != loaded.manifest[entry]}
-    assert changed == {"restaurant_settlement", "courier_ledger"}
+    assert new_files(again, loaded).keys() == {"payment_verdicts"}
     assert_same_rows(views.settlement(again), views.settlement(loaded))
     assert_same_rows(views.ledger(again), views.ledger(loaded))
 
@@ -156,7 +180,7 @@ def test_changed_documents_reach_the_marts_only_through_a_replay(loaded, load, w
 
     replayed = replay_staging(warehouse)
     identity = ["order_key", "order_sk", "courier_sk"]
-    assert_same_rows(replayed.read(tables.DIM_ORDERS).select(identity), loaded.read(tables.DIM_ORDERS).select(identity))
+    assert_same_rows(*(stored.read_with(tables.ORDER_COURIERS).select(identity) for stored in (replayed, loaded)))
     days = views.settlement_with_staleness(replayed).select("restaurant_name", "stale")
     assert sorted(rows_of(days)) == [("Pasta Place", False), ("Steak Stop", True)]
     assert rows_of(views.ledger(replayed).select("courier_id")) == [("c1",)]
@@ -176,6 +200,56 @@ def test_a_reassigned_delivery_moves_the_order_but_not_the_fact(loaded, load):
     assert_same_rows(*(each.read(tables.DIM_COURIERS).drop("courier_name") for each in (stored, loaded)))
 
 
+def test_a_poll_opens_only_the_days_of_its_deliveries_and_rewrites_no_order(loaded, load, warehouse):
+    sources = first_day()
+    sources.delivery("d4", "o4", "c2", 1, "2024-02-01 00:50:00")
+    load(sources, "fact_deliveries")
+    sources.now = at("2024-02-03")
+    sources.delivery("d3", "o1", "c2", 2, "2024-02-01 00:40:00")
+    make_unreadable(warehouse, loaded.folders(tables.FACT_DELIVERIES, ["2024-01-31"]))
+    stored = load(sources, "fact_deliveries")
+    assert new_files(stored, loaded).keys() == {"stg_deliveries", "stg_delivery_polls", "fact_deliveries", "order_couriers"}
+    revised = stored.read(tables.FACT_DELIVERIES).where("filed_on = '2024-02-01'")
+    assert_same_rows(revised.select("delivery_id", "order_sk", "rate", "source_id"), [("d3", 3, 2, 8), ("d4", 4, 1, 7)])
+
+
+def test_only_a_changed_document_has_its_json_written_again(loaded, load):
+    sources = first_day()
+    sources.record("order_docs", sources.rows["order_docs"][0][-1])
+    sources.order("o2", "r1", "u2", "2024-01-31 23:59:59", "REOPENED")
+    stored = load(sources, "stg_orders")
+    written = [pq.ParquetFile(file).read() for files in new_files(stored, loaded).values() for file in files]
+    [text] = [row["object_value"] for rows in written for row in rows.to_pylist() if row.get("object_value")]
+    orders = views.documents(stored).where("collection = 'orders'").select("object_id", "last_seq", "object_value")
+    found = {key: (seq, json.loads(body)["final_status"]) for key, seq, body in rows_of(orders)}
+    assert found == {"o1": (5, "CLOSED"), "o2": (6, "REOPENED"), "o3": (3, "CLOSED"), "o4": (4, "CANCELLED")}
+    assert "REOPENED" in text
+
+
+def test_the_trail_of_a_stored_warehouse_keeps_its_ids_and_changes_nothing(spark, loaded, load):
+    def trail_of(stored) -> dict:
+        rows = rows_of(payout_audit_trail(spark, "unused", warehouse_dir=stored.folder.root))
+        return {(row[0], *row[4:7]): (row[3], *row[7:]) for row in rows}
+
+    sources = first_day()
+    sources.payment("o1", line("p1", 1, 1), line("p2", 1, 250.5, 0, 12.525))
+    stored = load(sources, "restaurant_settlement", "courier_ledger")
+    files = set(Path(stored.folder.root).rglob("*"))
+    before, after = trail_of(loaded), trail_of(stored)
+    assert {key: row[:3] for key, row in after.items()} == {key: row[:3] for key, row in before.items()}
+    assert [after["restaurant", "sale", "o1", product][3:] for product in ("p1", "p2")] == [(8, 1, 1), (8, 250.5, 1)]
+    assert after["courier", "delivery", "o1", "d1"][3:] == (1, 100, 2)
+    assert stored.changes(tables.FACT_PRODUCT_SALES) == (5, 1, 0) and set(Path(stored.folder.root).rglob("*")) == files
+
+
+def test_two_loads_into_many_buckets_pay_the_same(spark, awkward_dir, sources_in, tmp_path):
+    landing, warehouse = Landing(spark, awkward_dir), Warehouse(spark, str(tmp_path), Layout(3, Grain.DAY))
+    for known in (landing.as_seen_at(at("2024-03-01")), landing):
+        stored = run_jobs(warehouse, jobs_behind("restaurant_settlement", "courier_ledger"), known)
+    assert_matches_brute_force("payout_audit_trail", trail.payout_trail(stored), sources_in(awkward_dir))
+    assert_matches_brute_force("warehouse_incremental_load", views.settlement(stored), sources_in(awkward_dir))
+
+
 def test_streams_carry_on_from_where_the_last_load_stopped(spark, warehouse, tmp_path):
     sources = first_day()
     sources.payment("o3", line("p3", 1, 4000))
@@ -227,10 +301,8 @@ def test_a_batch_neither_reads_nor_writes_the_sales_and_marts_of_other_months(wa
         pruned = (tables.FACT_PRODUCT_SALES, *tables.MARTS)
         return [folder for table in pruned for folder in warehouse.snapshot().folders(table, ["2024-01"])]
 
-    # These copies are corrupted on purpose, so that opening one would fail the stream.
     untouched = january()
-    for file in (file for folder in untouched for file in Path(warehouse.folder.path(folder)).glob("*.parquet")):
-        file.write_bytes(b"unreadable")
+    make_unreadable(warehouse, untouched)
     follow("payouts", as_polls(sources, tmp_path), warehouse)
     assert len(untouched) == 3 and january() == untouched
     february = warehouse.snapshot().read(tables.COURIER_LEDGER, ["2024-02"])
@@ -293,10 +365,10 @@ def test_in_strict_mode_one_conflict_leaves_the_table_as_it_was(spark, warehouse
     payments = current.payments(Landing(spark, first_day().write(tmp_path / "landing")))
     lines = current.payment_lines(payments).withColumnRenamed("event_id", "record_id")
     first_wins.append_batch(warehouse, first_wins.FIRST_SALES, lines.where("record_id <= 3"), strict=True)
-    before = warehouse.snapshot().manifest
+    before = warehouse.snapshot().state
     with pytest.raises(ConstraintError, match="unique"):
         first_wins.append_batch(warehouse, first_wins.FIRST_SALES, lines.where("record_id >= 3"), strict=True)
-    assert warehouse.snapshot().manifest == before and warehouse.read(first_wins.FIRST_SALES).count() == 3
+    assert warehouse.snapshot().state == before and warehouse.read(first_wins.FIRST_SALES).count() == 3
 
 
 def test_a_poll_without_any_readable_key_empties_the_staged_roster(load):
@@ -320,7 +392,7 @@ def test_nothing_that_was_built_on_a_refused_batch_is_published(loaded, load, wa
     sources.rows["loyalty_outbox"] += sources.rows["loyalty_outbox"][-1:]
     with pytest.raises(ConstraintError, match="stg_events"):
         load(sources, "fact_product_sales")
-    assert warehouse.snapshot().manifest == loaded.manifest
+    assert warehouse.snapshot().state == loaded.state | {"cursor:load_no": 2}
 
 
 def test_staging_in_several_runs_equals_staging_at_once(spark, awkward_dir, sources_in, tmp_path):
@@ -345,7 +417,8 @@ def test_each_month_of_the_ledger_is_stored_in_courier_order(loaded, warehouse,
     months = loaded.read(table).drop("settlement_month").sort("courier_id", ascending=False)
     with warehouse.transaction() as tx:
         tx.merge(table, months.selectExpr("*", "explode(sequence(12, 1)) AS settlement_month"))
-    files = sorted(file for folder in tx.folders(table) for file in Path(tx.folder.path(folder)).glob("*.parquet"))
+    files = [file for folder in tx.folders(table) for file in Path(tx.folder.path(folder)).glob("*.parquet")]
+    files.sort(key=lambda file: file.parts[-2:])
     stored = [row for file in files for row in rows_of(pq.read_table(file, columns=["courier_id", "settlement_month"]))]
     assert stored == [(courier, month) for month in range(1, 13) for courier in ("c1", "c2")]
 

@@ -28,8 +28,8 @@ def test_merging_two_batches_equals_applying_their_rows_one_by_one(spark, first,
     expected = {}
     for key, fixed, revised in first + second:
         expected[key] = (key, expected.get(key, (key, fixed))[1], revised)
-    upsert = collapsed(first), collapsed(second), ["key"], ["revised"]
-    assert_same_rows(merge.not_replaced(*upsert).union(merge.changes(*upsert, ["fixed"])), list(expected.values()))
+    merged = merge.upsert(collapsed(first), collapsed(second), ["key"], fixed=["fixed"])
+    assert_same_rows(merged.select("key", "fixed", "revised"), list(expected.values()))
 
 
 def test_updates_can_set_null_or_add_a_column_but_never_insert(spark):

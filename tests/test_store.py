@@ -1,16 +1,18 @@
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from dishledger.operators.lookups import key_set
+from dishledger.files import Folder
+from dishledger.operators.lookups import Probe, key_set
 from dishledger.warehouse.batches import ConstraintError
-from dishledger.warehouse.manifests import ConflictError
-from dishledger.warehouse.store import Warehouse
-from dishledger.warehouse.table import Grain, Merge, Partitioning, Table
-from dishledger.warehouse.upkeep import compact, unused_folders
-from tests.comparison import assert_same_rows, frame, plan_of
+from dishledger.warehouse.layout import Layout, partition_of
+from dishledger.warehouse.state import ConflictError
+from dishledger.warehouse.store import LOAD_NO, Warehouse
+from dishledger.warehouse.table import FIRST_LOAD, ROW_ID, WITHHELD, Grain, Merge, Partitioning, Table
+from tests.comparison import assert_same_rows, frame, plan_of, rows_of, rows_scanned
 
 SHELVES = Table("shelves", {"shelf_sk": "int"}, key=("shelf_sk",), merge=Merge.APPEND, surrogate="shelf_sk")
 ITEMS = Table(
@@ -29,6 +31,7 @@ READINGS = Table(
     merge=Merge.UPSERT,
     partitioning=Partitioning("day", follows_key=False),
 )
+DAILY = replace(READINGS, columns={**READINGS.columns, "day": "date"}, partitioning=Partitioning("day", grain=Grain.DAY))
 
 
 def merge_into(warehouse: Warehouse, table: Table, *rows: tuple) -> None:
@@ -53,6 +56,7 @@ def warehouse(warehouse):
         (replace(ITEMS, fixed=("shelf_sk",)), [("a", 1, 1), ("b", 1, 2), ("c", 2, 2)]),
         (replace(ITEMS, merge=Merge.INSERT_MISSING), [("a", 1, 1), ("b", 1, 1), ("c", 2, 2)]),
         (replace(ITEMS, merge=Merge.REPLACE), [("b", None, 2), ("c", 2, 2)]),
+        (replace(ITEMS, merge=Merge.MIRROR), [("b", None, 2), ("c", 2, 2)]),
     ],
 )
 def test_a_batch_is_merged_as_its_table_declares(spark, warehouse, table, expected):
@@ -78,13 +82,13 @@ def test_an_empty_batch_empties_a_replaced_table_only(warehouse):
 
 def test_a_failed_transaction_publishes_nothing(spark, warehouse):
     merge_into(warehouse, ITEMS, ("a", 1, 1))
-    before = warehouse.snapshot().manifest
+    before = warehouse.snapshot().state
     with pytest.raises(KeyboardInterrupt), warehouse.transaction() as tx:
         tx.merge(ITEMS, frame(spark, [("a", 1, 5)], ITEMS.schema))
         tx.set_cursor("items", 5)
         assert_same_rows(tx.read(ITEMS), [("a", 1, 5)])
         raise KeyboardInterrupt
-    assert warehouse.snapshot().manifest == before
+    assert warehouse.snapshot().state == before
     assert_same_rows(warehouse.read(ITEMS), [("a", 1, 1)])
 
 
@@ -128,20 +132,100 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     assert_same_rows(warehouse.read(ITEMS), [("a", 1, 3)])
 
 
+def rows_on_disk(warehouse: Warehouse) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in data_files(warehouse))
+
+
 def test_what_a_load_writes_does_not_grow_with_history(warehouse):
-    def rows_on_disk() -> int:
-        return sum(pq.read_metadata(file).num_rows for file in data_files(warehouse))
+    def reading(key: int, load: int) -> tuple:
+        return key, date(2024, 1, key // 100 + 1), load
 
     written = []
     for load in range(26):
-        before = rows_on_disk()
+        before = rows_on_disk(warehouse)
         new_and_one_revised = range(max(100 * load - 1, 0), 100 * (load + 1))
-        merge_into(warehouse, READINGS, *((key, "2024-01-01", load) for key in new_and_one_revised))
-        written.append(rows_on_disk() - before)
-    # A load writes its batch as offered and as stored, and the rest of the one folder that held the revised row.
-    assert written == [100, 301] + [302] * 24
-    assert_same_rows(warehouse.read(READINGS), [(key, "2024-01-01", min((key + 1) // 100, 25)) for key in range(2600)])
-    assert "Join" not in plan_of(warehouse.read(READINGS))
+        merge_into(warehouse, DAILY, *(reading(key, load) for key in new_and_one_revised))
+        written.append(rows_on_disk(warehouse) - before)
+    # A load writes its batch once, and the rest of the one day that held the revised row.
+    assert written == [100] + [200] * 25
+    assert_same_rows(warehouse.read(DAILY), [reading(key, min((key + 1) // 100, 25)) for key in range(2600)])
+    assert "Join" not in plan_of(warehouse.read(DAILY))
+
+
+def test_a_changed_row_rewrites_one_bucket_of_one_day_and_a_new_row_none(spark, tmp_path):
+    rows = [(key, date(2024, 1, key % 3 + 1), 0) for key in range(1_200)]
+    merge_into(Warehouse(spark, str(tmp_path), Layout(buckets=4)), DAILY, *rows)
+    reopened = Warehouse(spark, str(tmp_path))
+    first = set(reopened.snapshot().folders(DAILY))
+    changed, new = (0, date(2024, 1, 1), 9), (1_200, date(2024, 1, 3), 0)
+    merge_into(reopened, DAILY, changed, *rows[1:50], new)
+
+    [outdated] = first - set(reopened.snapshot().folders(DAILY))
+    assert len(first) == 12 and partition_of(outdated).startswith("period=2024-01-01/bucket=")
+    assert rows_on_disk(reopened) == 1_200 + pq.read_table(tmp_path / outdated).num_rows + 1
+    assert_same_rows(reopened.read(DAILY), [changed, *rows[1:], new])
+    assert reopened.snapshot().changes(DAILY) == (1_201, 1, 0)
+
+
+def test_spark_prunes_the_days_by_a_filter_and_by_a_join(spark, warehouse, tmp_path):
+    merge_into(warehouse, DAILY, *((key, date(2024, 1, key % 10 + 1), 0) for key in range(1_000)))
+    assert rows_scanned(warehouse.read(DAILY).where("dayofmonth(day) = 2")) == 100
+    frame(spark, [(date(2024, 1, 4), 1), (date(2024, 1, 5), 0)], "day date, wanted int").write.parquet(f"{tmp_path}/days")
+    joined = warehouse.read(DAILY).join(spark.read.parquet(f"{tmp_path}/days").where("wanted = 1"), "day")
+    assert "dynamicpruning" in plan_of(joined) and rows_scanned(joined) <= 102
+
+
+def test_rows_keep_their_ids_and_later_loads_give_higher_ones(spark, warehouse):
+    table = replace(READINGS, columns={**READINGS.columns, ROW_ID: "bigint", FIRST_LOAD: "int"})
+    seen = []
+    for load, keys in enumerate((range(0, 60), range(30, 90)), 1):
+        with warehouse.transaction() as tx:
+            tx.set_cursor(LOAD_NO, load)
+            tx.merge(table, frame(spark, [(key, f"2024-0{key % 3 + load}", load) for key in keys], READINGS.schema))
+        seen.append({row[0]: row[3:] for row in rows_of(warehouse.read(table))})
+    old, new = ([seen[1][key] for key in keys] for keys in (range(60), range(60, 90)))
+    assert seen[0].items() <= seen[1].items() and len({row_id for row_id, _ in old + new}) == 90
+    assert max(old) < min(new) and {load for _, load in old} == {1} and {load for _, load in new} == {2}
+
+
+def test_merges_count_what_readers_see_change(warehouse):
+    columns = {"id": "int", "value": "int", "source": "int", WITHHELD: "boolean"}
+    table = Table("totals", columns, key=("id",), merge=Merge.MIRROR, lineage=("source",))
+    merge_into(warehouse, table, *((key, 0, 0, key == 6) for key in range(1, 7)))
+    assert warehouse.snapshot().changes(table) == (5, 0, 0)
+    merge_into(warehouse, table, (1, 0, 0, False), (2, 0, 9, False), (3, 9, 9, False), (4, 0, 0, True), (6, 0, 0, False))
+    assert warehouse.snapshot().changes(table) == (6, 1, 2)
+    assert_same_rows(warehouse.read(table), [(1, 0, 0), (2, 0, 9), (3, 9, 9), (6, 0, 0)])
+    merge_into(warehouse, table)
+    assert warehouse.snapshot().changes(table) == (6, 1, 6) and not warehouse.snapshot().has(table)
+
+
+def test_an_update_sets_its_own_columns_only_and_inserts_nothing(spark, warehouse):
+    labels = SHELVES.side_table("labels", {"label": "string"})
+    shelf_folders = warehouse.snapshot().folders(SHELVES)
+    for changes in ([(1, "a"), (2, "b"), (9, "no such shelf")], [(2, None)]):
+        with warehouse.transaction() as tx:
+            tx.update(labels, frame(spark, changes, "shelf_sk int, label string"))
+    assert_same_rows(tx.read_with(labels), [(1, "a"), (2, None), (7, None)])
+    assert tx.folders(SHELVES) == shelf_folders and tx.read(labels).count() == 2
+
+
+def test_a_few_old_keys_do_not_make_a_lookup_read_all_history_since(spark, warehouse):
+    table = replace(DAILY, columns={**DAILY.columns, "id": "string"}, indexed=True)
+    merge_into(warehouse, table, *((f"{key:05}", date(2024, 1, key // 100 + 1), 0) for key in range(3_000)))
+    wanted = frame(spark, [(f"{key:05}",) for key in (3, 1_507, *range(2_950, 3_000))], "id string")
+    for listed in (1_000, 5):
+        found = Probe.of(wanted, "id", listed).narrow(warehouse.read(table))
+        assert_same_rows(found.select("id"), wanted)
+        assert rows_scanned(found) <= 400
+
+
+def test_keys_with_quotes_and_other_odd_text_are_found_again(warehouse):
+    table = replace(ITEMS, merge=Merge.INSERT_MISSING)
+    rows = [(key, None, 1) for key in ("", "it's", "back\\slash", "${spark.master}", "two\nlines\n", "é😀")]
+    for _ in range(2):
+        merge_into(warehouse, table, *rows)
+    assert_same_rows(warehouse.read(table), rows)
 
 
 def test_only_folders_with_a_changed_row_are_rewritten(warehouse):
@@ -149,7 +233,7 @@ def test_only_folders_with_a_changed_row_are_rewritten(warehouse):
     merge_into(warehouse, READINGS, *rows)
     first = warehouse.snapshot()
     merge_into(warehouse, READINGS, *rows[1:])
-    assert warehouse.snapshot().manifest == first.manifest
+    assert warehouse.snapshot().state == first.state
 
     merge_into(warehouse, READINGS, rows[0], (2, "2024-04-01", 9))
     rewritten = set(first.folders(READINGS)) - set(warehouse.snapshot().folders(READINGS))
@@ -158,39 +242,26 @@ def test_only_folders_with_a_changed_row_are_rewritten(warehouse):
     assert_same_rows(first.read(READINGS), rows)
 
 
-def test_daily_and_monthly_folders_mix_and_a_lookup_opens_only_its_own(spark, warehouse):
+def test_a_row_that_moves_into_a_stored_period_joins_the_rows_there(warehouse):
+    merge_into(warehouse, READINGS, (1, "2024-01-05", 0), (2, "2024-02-05", 0))
+    merge_into(warehouse, READINGS, (1, "2024-02-06", 1))
+    assert_same_rows(warehouse.read(READINGS), [(1, "2024-02-06", 1), (2, "2024-02-05", 0)])
+
+
+def test_a_warehouse_keeps_its_grain_and_a_lookup_opens_only_its_own_days(spark, tmp_path):
     table = replace(READINGS, partitioning=Partitioning("day"))
-    daily = Warehouse(spark, warehouse.folder.root, Grain.DAY)
-    merge_into(warehouse, table, (1, "2024-01-05", 0), (2, "2024-02-05", 0))
-    merge_into(daily, table, (2, "2024-02-05", 1), (3, "2024-02-06", 1), (4, "2024-02-07", 1))
-    merge_into(warehouse, table, (3, "2024-02-06", 2))
-    keys = key_set(warehouse.read(table).where("id IN (2, 3)"), ["id", "day"], day="day")
-    found = warehouse.snapshot().lookup(table, keys)
-    assert_same_rows(found, [(2, "2024-02-05", 1), (3, "2024-02-06", 2)])
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"period=2024-02-05", "period=2024-02"}
-
-
-def test_compaction_joins_the_folders_of_a_period_and_changes_no_row(warehouse):
-    rows = [(1, "2024-01-05", 0), (2, "2024-02-05", 0), (3, "2024-02-06", 0)]
-    for row in rows:
-        merge_into(warehouse, READINGS, row)
-    [january] = warehouse.snapshot().folders(READINGS, ["2024-01"])
-    compact(warehouse, [READINGS])
-    assert len(warehouse.snapshot().folders(READINGS)) == 2 and january in warehouse.snapshot().folders(READINGS)
-    assert_same_rows(warehouse.read(READINGS), rows)
-
-
-def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, warehouse):
-    verdicts = "record_id bigint, reason string, payload string"
-    for key in (1, 2):
-        rows = [(f"item {key}", None, key, key, None, None), (None, None, None, -key, "broken", "")]
-        with warehouse.transaction() as tx:
-            tx.load(ITEMS, frame(spark, rows[:key], f"{ITEMS.schema}, {verdicts}"))
-    assert unused_folders(warehouse.snapshot(), [ITEMS]) == []
-
-    compact(warehouse, [ITEMS])
-    folders = unused_folders(warehouse.snapshot(), [ITEMS])
-    unused = {file for folder in folders for file in Path(folder).rglob("*.parquet")}
-    read = [file for table in (SHELVES, ITEMS, ITEMS.quarantine) for file in warehouse.read(table).inputFiles()]
-    in_use = {Path(file.removeprefix("file://")) for file in read}
-    assert unused and data_files(warehouse) - unused == in_use
+    created, reopened = Warehouse(spark, str(tmp_path), Layout(grain=Grain.DAY)), Warehouse(spark, str(tmp_path))
+    merge_into(created, table, (1, "2024-01-05", 0), (2, "2024-02-05", 0))
+    merge_into(reopened, table, (2, "2024-02-05", 1), (3, "2024-02-06", 1), (4, "2024-02-07", 1))
+    keys = key_set(reopened.read(table).where("id IN (2, 3)"), ["id", "day"], day="day")
+    found = reopened.snapshot().lookup(table, keys)
+    assert_same_rows(found, [(2, "2024-02-05", 1), (3, "2024-02-06", 1)])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"period=2024-02-05", "period=2024-02-06"}
+
+
+def test_a_file_is_replaced_on_storage_that_only_hadoop_reaches(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://test/data/warehouse")
+    for text in ("first", "second"):
+        folder.replace_text("note", text)
+        assert folder.read_text("note") == text
