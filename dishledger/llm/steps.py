@@ -19,6 +19,7 @@ from dishledger.files import Folder, scratch_folder
 
 SLICE_BYTES = 1 << 20
 
+_ID_SLOTS = 1 << 21
 _ARCHIVE = "dishledger.zip"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -64,6 +65,19 @@ def corpus_sized(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is null or not among `ids`.
+
+    The ids are hashed into a fixed number of slots, and the occupied slots are broadcast: a Bloom filter with one
+    hash. Only the rows that fall into one are shuffled to meet the ids, so a short list moves little text.
+    """
+    ids, name = save(ids.select("doc_id").distinct(), "dropped"), unused_name(docs, "slot")
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_ID_SLOTS))
+    occupied = F.broadcast(ids.select(slot.alias(name)).distinct())
+    cleared, suspected = (docs.join(occupied, slot == F.col(name), how) for how in ("left_anti", "left_semi"))
+    return cleared.union(suspected.join(corpus_sized(ids), "doc_id", "left_anti").select(own_columns(docs)))
+
+
 def with_shared_key(rows: DataFrame) -> DataFrame:
     """The rows whose `key` occurs more than once, with the number of its `holders`.
 
@@ -80,11 +94,15 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, size: int = SLICE_BYTES
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    size: int = SLICE_BYTES,
+    source: str = "text",
 ) -> DataFrame:
-    """Call `function` on slices of about `size` bytes of `text`, which bounds the memory that it needs."""
+    """Call `function` on `slices` of the rows, which bounds the memory that it needs."""
     return map_batches(
-        rows, lambda batches: (found for part in slices(batches, "text", size) for found in function(part)), schema
+        rows, lambda batches: (found for part in slices(batches, source, size) for found in function(part)), schema
     )
 
 
@@ -94,12 +112,14 @@ def add_columns(
     """Add the columns that `function` computes from slices of the column `source`, replacing namesakes."""
     added = StructType.fromDDL(schema)
     kept = rows.drop(*added.names)
+    # `mapInArrow` would read a dot in a column's name as a path, so the columns pass it under their positions.
+    numbered, position = kept.toDF(*map(str, range(len(kept.columns)))), str(kept.columns.index(source))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, source, size):
-            yield [*part.columns, *function(part[source])]
+        for part in slices(batches, position, size):
+            yield [*part.columns, *function(part[position])]
 
-    return _map_batches(kept, extend, StructType([*kept.schema, *added]))
+    return _map_batches(numbered, extend, StructType([*numbered.schema, *added])).toDF(*kept.columns, *added.names)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str):
@@ -128,7 +148,9 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], source: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterator[pa.RecordBatch], source: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about `size` bytes or list elements in the column `source`."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[source].type) else pc.binary_length
