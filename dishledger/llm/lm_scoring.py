@@ -15,9 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, sums, word_hashes
+from dishledger.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, sums, utf8, word_hashes
 from dishledger.llm.frequency_filter import FrequencyFilter, block_of, build_block, expected_counts, quantise
-from dishledger.llm.steps import Columns, identified_texts, map_cogroups, map_groups, map_slices, save
+from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_cogroups, map_groups, map_slices, save
 from dishledger.operators.merge import union_all
 
 _END = np.uint64(0)
@@ -25,7 +25,7 @@ _SCORE_SCHEMA = "doc_id long, score double"
 _COUNTED_BYTES_AT_ONCE = 3 << 20
 # So much text gives a block about a million n-grams of each order, which one task merges in memory.
 _TEXT_BYTES_PER_BLOCK = 4 << 20
-# Probes are several times as large as their text. They travel in waves, of which only one is on disk at a time.
+# Keys are several times as large as their text. They travel in waves, of which only one is on disk at a time.
 _WAVES = 2
 
 
@@ -67,39 +67,69 @@ class LanguageModel:
     smoothing: Smoothing
 
 
+class _Share(NamedTuple):
+    """One of several equal ranges of the filter's blocks."""
+
+    number: int
+    shares: int
+    total_blocks: int
+
+    def numbers_of(self, keys: np.ndarray) -> np.ndarray:
+        """The share that each key belongs to."""
+        return block_of(keys, self.total_blocks) * self.shares // self.total_blocks
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return self.numbers_of(keys) == self.number
+
+
 def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> LanguageModel:
-    """Count every n-gram of every row that has an id. Tasks add up their own n-grams before the one shuffle."""
+    """Count every n-gram of every row that has an id. Tasks add up their own n-grams before they are shuffled."""
     texts = identified_texts(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total_blocks = max(_text_bytes(texts) // _TEXT_BYTES_PER_BLOCK, 4 * partitions)
-    partial_counts = map_slices(
-        texts.select("text"),
-        partial(_count_ngrams, order=smoothing.order, total_blocks=total_blocks),
-        "block long, keys array<long>, counts array<int>",
-        size=_COUNTED_BYTES_AT_ONCE,
-    )
     schema = "block long, bits binary, tokens array<long>, counts array<long>, n_tokens long"
-    blocks = save(map_groups(partial_counts, ["block"], _merge_block, schema), "language-model")
+
+    def blocks_of(wave: int) -> DataFrame:
+        count = partial(_count_ngrams, order=smoothing.order, share=_Share(wave, _WAVES, total_blocks))
+        counted = "block long, keys array<long>, counts array<int>"
+        partial_counts = map_slices(texts.select("text"), count, counted, size=_COUNTED_BYTES_AT_ONCE)
+        return save(map_groups(partial_counts, ["block"], _merge_block, schema), "language-model")
+
+    blocks = union_all(map(blocks_of, range(_WAVES)))
     sizes = blocks.selectExpr("sum(length(bits))", "sum(n_tokens)", "sum(size(counts))").first()
     filter_bytes, *totals = (size or 0 for size in sizes)
     return LanguageModel(blocks, total_blocks, filter_bytes, Totals(*totals), smoothing)
 
 
-def score_documents(
-    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 64 << 20, bundle_bytes: int = 2 << 20
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, shard_bytes: int = 64 << 20) -> DataFrame:
     """For each row that has an id, `doc_id` and `score`, the log10 probability of its text.
 
-    A filter of at most `broadcast_bytes` is broadcast, and nothing is shuffled. It grows with the training corpus,
-    so a larger one stays in its blocks, and the probes of about `bundle_bytes` of text at a time travel to them.
-    Both ways take linear work and give the same scores.
+    The filter grows with the training corpus, so it is broadcast in shards of about `shard_bytes`, one after another.
+    Each probes the n-grams in its range of keys and leaves a byte for each, from which the texts are then scored.
+    That reads the texts once per shard; for a filter of hundreds of shards, `score_by_shuffle` is cheaper.
+    """
+    texts = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    count, identity = min(model.filter_bytes // shard_bytes + 1, model.total_blocks), ["doc_id", "text_hash"]
+    shards = [_Share(number, count, model.total_blocks) for number in range(count)]
+    answers = union_all(_probe_shard(texts, model, shard) for shard in shards)
+    per_text = answers.groupBy(identity).agg(F.collect_set(F.struct("shard", "levels")).alias("answers"))
+    score = partial(_score_from_shards, model.totals, model.smoothing, shards[0])
+    return map_slices(texts.join(corpus_sized(per_text), identity), score, _SCORE_SCHEMA)
+
+
+def score_by_shuffle(docs: DataFrame, model: LanguageModel, bundle_bytes: int = 2 << 20) -> DataFrame:
+    """The scores of `score_documents` in work that is linear however large the filter, which stays in its blocks.
+
+    The texts are dealt into bundles of about `bundle_bytes`, each of which asks the blocks for its distinct n-grams.
+    A common n-gram is asked for once per bundle, so no block is hot. This shuffles several times the size of the texts.
     """
     texts = identified_texts(docs)
-    if model.filter_bytes > broadcast_bytes:
-        return _score_by_shuffle(texts, model, bundle_bytes)
-    whole = FrequencyFilter(dict(model.blocks.select("block", "bits").collect()), model.total_blocks)
-    shared = docs.sparkSession.sparkContext.broadcast(whole)
-    return map_slices(texts, partial(_score_by_probing, shared, model.totals, model.smoothing), _SCORE_SCHEMA)
+    per_wave = _text_bytes(texts) // (bundle_bytes * _WAVES) + 1
+    bundled = texts.selectExpr(f"pmod(xxhash64(doc_id), {per_wave * _WAVES}) AS bundle", "doc_id", "text")
+    waves = (bundled.where(f"bundle DIV {per_wave} = {number}") for number in range(_WAVES))
+    answers = union_all(save(_probe_blocks(wave, per_wave, model), "levels") for wave in waves)
+    score = partial(_score_from_answers, model.totals, model.smoothing)
+    return map_cogroups(bundled, answers, ["bundle"], score, _SCORE_SCHEMA)
 
 
 def unigram_baseline(docs: DataFrame, model: LanguageModel, broadcast_tokens: int = 4_000_000) -> DataFrame:
@@ -132,17 +162,15 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 0)").first()[0]
 
 
-def _score_by_shuffle(texts: DataFrame, model: LanguageModel, bundle_bytes: int) -> DataFrame:
-    """Deal the texts into bundles, each of which asks the filter's blocks for its distinct n-grams.
-
-    A common n-gram is asked for once per bundle, so no block is hot.
-    """
-    per_wave = _text_bytes(texts) // (bundle_bytes * _WAVES) + 1
-    bundled = texts.selectExpr(f"pmod(xxhash64(doc_id), {per_wave * _WAVES}) AS bundle", "doc_id", "text")
-    waves = (bundled.where(f"bundle DIV {per_wave} = {number}") for number in range(_WAVES))
-    answers = union_all(save(_probe_blocks(wave, per_wave, model), "levels") for wave in waves)
-    score = partial(_score_from_answers, model.totals, model.smoothing)
-    return map_cogroups(bundled, answers, ["bundle"], score, _SCORE_SCHEMA)
+def _probe_shard(texts: DataFrame, model: LanguageModel, shard: _Share) -> DataFrame:
+    """Per text, the `levels` of its n-grams that lie in one `shard` of the filter."""
+    own_blocks = model.blocks.where(f"block * {shard.shares} DIV {shard.total_blocks} = {shard.number}")
+    bits = dict(own_blocks.select("block", "bits").collect())
+    held = texts.sparkSession.sparkContext.broadcast(FrequencyFilter(bits, model.total_blocks))
+    schema = "doc_id long, text_hash long, shard long, levels string"
+    answers = save(map_slices(texts, partial(_probe, held, shard, model.smoothing.order), schema), "levels")
+    held.destroy()
+    return answers
 
 
 def _probe_blocks(bundled: DataFrame, bundles: int, model: LanguageModel) -> DataFrame:
@@ -179,6 +207,7 @@ class _Ngrams:
         tokens_before = ranges(0, words.sizes + 2)
         self.is_token = tokens_before > 0
         self.within_text = tokens_before >= np.arange(order)[:, None]
+        self.keys[~self.within_text] = _END
 
     def levels(self, of_keys: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The level of each key, from a function that is given the distinct ones in ascending order."""
@@ -187,9 +216,9 @@ class _Ngrams:
         levels[self.within_text] = of_keys(distinct)[numbers]
         return levels
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in ascending order, and how often each occurs."""
-        return np.unique(self.keys[self.within_text & self.is_token], return_counts=True)
+    def counted(self, chosen: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct `chosen` keys in ascending order, and how often each occurs."""
+        return np.unique(self.keys[self.within_text & self.is_token & chosen], return_counts=True)
 
 
 def _cut_into_blocks(sorted_keys: np.ndarray, total_blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,10 +228,12 @@ def _cut_into_blocks(sorted_keys: np.ndarray, total_blocks: int) -> tuple[np.nda
     return blocks[offsets[:-1]], offsets
 
 
-def _count_ngrams(docs: pa.RecordBatch, order: int, total_blocks: int) -> Iterator[Columns]:
-    keys, counts = _Ngrams(docs["text"], order).counted()
-    blocks, offsets = _cut_into_blocks(keys, total_blocks)
-    yield [blocks, list_array(keys.view(np.int64), offsets), list_array(counts.astype(np.int32), offsets)]
+def _count_ngrams(docs: pa.RecordBatch, order: int, share: _Share) -> Iterator[Columns]:
+    grams = _Ngrams(docs["text"], order)
+    keys, counts = grams.counted(share.holds(grams.keys))
+    blocks, offsets = _cut_into_blocks(keys, share.total_blocks)
+    if len(keys):
+        yield [blocks, list_array(keys.view(np.int64), offsets), list_array(counts.astype(np.int32), offsets)]
 
 
 def _merge_block(partial_counts: pa.RecordBatch) -> Columns:
@@ -231,16 +262,30 @@ def _answer(questions: pa.RecordBatch, block: pa.RecordBatch, total_blocks: int)
 
 def _score_from_answers(totals: Totals, smoothing: Smoothing, docs: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
     levels = answers.sort_by("block")["levels"].flatten().to_numpy()
-    return _scores(docs, lambda _: levels, totals, smoothing)
+    grams = _Ngrams(docs["text"], smoothing.order)
+    return [docs["doc_id"], _scores(grams, grams.levels(lambda _: levels), totals, smoothing)]
 
 
-def _score_by_probing(held: Broadcast, totals: Totals, smoothing: Smoothing, docs: pa.RecordBatch) -> Iterator[Columns]:
-    yield _scores(docs, held.value.levels, totals, smoothing)
+def _probe(held: Broadcast, shard: _Share, order: int, docs: pa.RecordBatch) -> Iterator[Columns]:
+    """The levels of each text's keys in a shard, position by position. Levels are below 64, so they make valid text."""
+    grams = _Ngrams(docs["text"], order)
+    own = np.flatnonzero(shard.holds(grams.keys).T)
+    distinct, numbers = np.unique(grams.keys[own % order, own // order], return_inverse=True)
+    buffers = np.searchsorted(own, grams.offsets * order).astype(np.int32), held.value.levels(distinct)[numbers]
+    levels = pa.Array.from_buffers(pa.string(), len(docs), [None, *map(pa.py_buffer, buffers)])
+    yield [docs["doc_id"], docs["text_hash"], np.full(len(docs), shard.number), levels]
 
 
-def _scores(docs: pa.RecordBatch, levels_of_keys: Callable, totals: Totals, smoothing: Smoothing) -> Columns:
-    grams = _Ngrams(docs["text"], smoothing.order)
-    levels = grams.levels(levels_of_keys)
+def _score_from_shards(totals: Totals, smoothing: Smoothing, shards: _Share, docs: pa.RecordBatch) -> Iterator[Columns]:
+    grams, answers = _Ngrams(docs["text"], smoothing.order), docs["answers"].flatten()
+    shard_by_shard = answers.field("levels").take(np.argsort(answers.field("shard").to_numpy(), kind="stable"))
+    shard_numbers = shards.numbers_of(grams.keys).astype(np.min_scalar_type(shards.shares)).T.ravel()
+    levels = np.empty(len(shard_numbers), np.int8)
+    levels[np.argsort(shard_numbers, kind="stable")] = utf8(shard_by_shard).values
+    yield [docs["doc_id"], _scores(grams, levels.reshape(-1, smoothing.order).T * grams.within_text, totals, smoothing)]
+
+
+def _scores(grams: _Ngrams, levels: np.ndarray, totals: Totals, smoothing: Smoothing) -> np.ndarray:
     counts = expected_counts(levels[0])
     probability = np.minimum(counts + 0.5, totals.smoothed) / totals.smoothed
     for longer_levels in levels[1:]:
@@ -249,7 +294,7 @@ def _scores(docs: pa.RecordBatch, levels_of_keys: Callable, totals: Totals, smoo
         counts = np.minimum(expected_counts(longer_levels), np.minimum(context, counts))
         weight_per_count = smoothing.max_weight / (context + smoothing.half_weight_count)
         probability += weight_per_count * (counts - context * probability)
-    return [docs["doc_id"], sums(np.log10(probability) * grams.is_token, grams.offsets)]
+    return sums(np.log10(probability) * grams.is_token, grams.offsets)
 
 
 def _sum_common_tokens(docs: pa.RecordBatch, common: Broadcast) -> Iterator[Columns]:

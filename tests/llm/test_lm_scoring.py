@@ -8,7 +8,13 @@ import pytest
 
 from dishledger.llm.arrays import mix
 from dishledger.llm.frequency_filter import FrequencyFilter, build_block, quantise
-from dishledger.llm.lm_scoring import Smoothing, score_documents, train_language_model, unigram_baseline
+from dishledger.llm.lm_scoring import (
+    Smoothing,
+    score_by_shuffle,
+    score_documents,
+    train_language_model,
+    unigram_baseline,
+)
 from dishledger.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_columns_named, words
 
@@ -77,16 +83,17 @@ def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, texts, mo
 def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark, texts, model, counts, bundle_bytes):
     docs = with_columns_named(documents(spark, [*texts, (0, texts[0])]), "found", "score")
     whole = sorted(score_documents(docs, model).collect())
-    assert sorted(score_documents(docs, model, model.filter_bytes - 1, bundle_bytes).collect()) == whole
+    assert sorted(score_by_shuffle(docs, model, bundle_bytes).collect()) == whole
+    assert sorted(score_documents(docs, model, shard_bytes=model.filter_bytes // 2).collect()) == whole
     errors = [abs(row.score / exact_score(texts[row.doc_id], counts, model.totals.smoothed) - 1) for row in whole]
     assert len(whole) == len(texts) + 1 and np.mean(errors) < 0.01
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
-def test_word_order_seen_only_once_in_training_is_known(spark, broadcast_bytes):
+@pytest.mark.parametrize("score", [score_by_shuffle, score_documents])
+def test_word_order_seen_only_once_in_training_is_known(spark, score):
     once = [f"word{number}" for number in range(2_000)]
     docs = documents(spark, [" ".join(once), " ".join(reversed(once))])
-    scores = dict(score_documents(docs, train_language_model(docs.where("doc_id = 0")), broadcast_bytes).collect())
+    scores = dict(score(docs, train_language_model(docs.where("doc_id = 0"))).collect())
     assert scores[0] > scores[1] + len(once)
 
 
@@ -96,17 +103,17 @@ def test_unseen_text_scores_higher_than_its_shuffled_words(spark, texts, model):
     assert all(scores[number] > scores[number + 40] + 20 for number in range(40))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
-def test_a_model_of_nothing_knows_only_the_unknown_token(spark, model, broadcast_bytes):
+@pytest.mark.parametrize("score", [score_by_shuffle, score_documents])
+def test_a_model_of_nothing_knows_only_the_unknown_token(spark, model, score):
     empty, docs = train_language_model(documents(spark, [])), documents(spark, ["a b"])
-    assert score_documents(docs, empty, broadcast_bytes).first().score == 0
+    assert score(docs, empty).first().score == 0
     assert unigram_baseline(docs, empty).first() == (0, 3, 0, 0)
-    assert score_documents(documents(spark, []), model, broadcast_bytes).isEmpty()
+    assert score(documents(spark, []), model).isEmpty()
 
 
 def test_probes_of_blocks_that_training_left_empty_read_as_unseen(spark, texts):
     sparse, docs = train_language_model(documents(spark, ["one one one"])), documents(spark, texts[-20:])
-    assert by_id(score_documents(docs, sparse, broadcast_bytes=0)) == by_id(score_documents(docs, sparse))
+    assert by_id(score_by_shuffle(docs, sparse)) == by_id(score_documents(docs, sparse))
 
 
 def test_the_query_beats_the_unigram_model_on_held_out_text(spark, data_dir):
