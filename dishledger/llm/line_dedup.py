@@ -1,50 +1,36 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
-This is a deletion-neighbourhood join (Bocek, Hunt and Stiller, "Fast similarity search in large
-dictionaries", 2007). A variant of a line has `max_edits` marked gaps, at each of which one word or none is
-deleted. Two lines are within the edit bound exactly if they have a variant in common. So each line is
-verified only against the earliest holder of each variant, and no group is expanded into pairs.
-
-A line has about (2 * words) ** max_edits variants, so two lossless steps come first. Exact repeats are
-settled by a 128-bit digest. And since `max_edits` edits leave one of `max_edits + 1` segments intact, a
-line that shares no segment with another has no neighbour and need not emit its variants.
-
-Long lines are allowed too many edits for variants. Those that share a fingerprint with another are cut into short
-phrases, of which the edits must leave one of the rarest intact, and are verified against earlier holders of these.
+This is a deletion-neighbourhood join (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
+Lines within the edit bound have a variant in common, and no step loses such a pair:
+
+1. Exact repeats are settled by a 128-bit digest. A line that shares no intact run of words with another has no
+   neighbour, and need not emit its variants.
+2. A variant of a short line has `max_edits` marked gaps, at each of which one word or none is deleted. A long line is
+   allowed too many edits for that, so it is dealt into segments, and its variants delete one word or none from one.
+3. Equal variants are joined. Their earliest holder is their hub, and each line is verified against its earliest hub.
+   That settles all short lines and groups of near copies.
+4. A long line that is still open, such as a filled-in template, may be close to another line around the same hub. So
+   the join is repeated on variants of the words in which these lines differ from the hub, earliest holders first.
+   Only lines that this cannot tell apart, and that are not close to such a holder, meet each other.
 """
 
-from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, combinations_with_replacement, islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.arrays import (
-    GOLDEN,
-    Lists,
-    RunHasher,
-    list_array,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    sums,
-    word_hashes,
-)
-from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save, unused_name, with_shared_key
+from dishledger.llm import line_variants
+from dishledger.llm.line_variants import EditRule
+from dishledger.llm.shared_keys import shared_holdings
+from dishledger.llm.steps import corpus_sized, identified_texts, map_slices, own_columns, save, unused_name
 from dishledger.operators.lookups import splittable
+from dishledger.operators.ordering import number_rows
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest_a", "digest_b"]
 _LINE_SCHEMA = "doc_id long, line_no int, digest_a long, digest_b long, keys array<long>"
-_VARIANTS_AT_ONCE = 200_000
-_WORDS_PER_EDIT = 20
-# These two only steer the search; the result does not depend on them.
-_FINGERPRINT_WORDS, _PHRASE_WORDS = 7, 4
+_MEMBER = ["hub", "line", "is_open", "reach", "hub_reach"]
+_DIFFERENCES_AT_ONCE = 10_000
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
@@ -59,7 +45,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6)
     """Like `dedup_lines`, but adding no column and leaving out the documents that lose all their words."""
     removed = unused_name(docs, "removed_lines")
     shortened = _cut_lines(docs, repeated_lines(docs, max_edits, min_words), removed)
-    return shortened.where((F.size(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return shortened.where((F.size(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(own_columns(docs))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
@@ -70,211 +56,117 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
     or, unless that is 0, by one for every 20 words of the longer line if these are more.
     The earlier line counts even if it is itself a repeat.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and below min_words")
-    texts = identified_texts(docs)
-    describe = partial(_describe_lines, max_edits=max_edits, min_words=min_words)
-    lines = save(map_slices(texts, describe, _LINE_SCHEMA), "lines")
-    is_copy = F.coalesce(F.struct(*_PLACE) != F.col("earliest"), F.lit(False)).alias("is_copy")
-    judged = lines.join(_earliest_holders(lines, _DIGEST), _DIGEST, "left")
-    judged = save(judged.select(*_PLACE, "keys", is_copy), "lines")
-
-    segments = judged.where("NOT is_copy").select(*_PLACE, F.explode("keys").alias("key"))
-    wanted = _per_document(with_shared_key(segments), "numbers")
-    numbered = F.arrays_zip(F.col("numbers").alias("line_no"), _lines_at(F.col("numbers")).alias("text"))
-    suspects = texts.join(corpus_sized(save(wanted, "suspects")), "doc_id").select("doc_id", F.inline(numbered))
-    suspects = save(suspects, "suspects")
-    near = _near_repeats(suspects, max_edits).union(_long_repeats(suspects, max_edits)).distinct()
-    return judged.where("is_copy").select(*_PLACE).union(near)
+    rule, texts = EditRule(max_edits, min_words), identified_texts(docs)
+    lines = save(map_slices(texts, partial(line_variants.describe_lines, rule), _LINE_SCHEMA), "lines")
+    copies = save(_exact_repeats(lines.drop("keys")), "copies")
+    suspects = _sharing_a_run(lines).join(corpus_sized(copies), _PLACE, "left_anti").distinct()
+    suspects = save(_numbered_with_text(save(suspects, "suspects"), texts), "suspects")
+
+    spokes = save(_spokes(suspects, rule), "spokes")
+    involved = corpus_sized(spokes.selectExpr("explode(array(line, hub)) AS line").distinct())
+    suspects = save(suspects.join(involved, "line", "left_semi").dropDuplicates(["line"]), "suspects")
+    settled = _verified(spokes.groupBy("line").agg(F.min("hub").alias("other")), suspects, rule)
+    near = settled.union(_close_around_hubs(_open_groups(spokes, settled), suspects, rule))
+    return copies.union(suspects.drop("text").join(corpus_sized(near), "line", "left_semi").select(_PLACE))
+
+
+def cut_from(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` of each of the `docs` whose lines all occur in the text that has this id in `originals`."""
+    line_hashes = "array_distinct(transform(split(text, '\\n'), line -> xxhash64(line)))"
+    left, whole = (identified_texts(rows).selectExpr("doc_id", line_hashes).distinct() for rows in (docs, originals))
+    both = left.toDF("doc_id", "left").join(corpus_sized(whole.toDF("doc_id", "whole")), "doc_id")
+    return both.where(F.size(F.array_except("left", "whole")) == 0).select("doc_id")
+
+
+def _exact_repeats(places: DataFrame) -> DataFrame:
+    holders = places.groupBy(_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("lines"))
+    repeated = corpus_sized(save(holders.where("lines > 1").drop("lines"), "repeated"))
+    return places.join(repeated, _DIGEST).where(F.struct(*_PLACE) != F.col("earliest")).select(_PLACE)
+
+
+def _sharing_a_run(lines: DataFrame) -> DataFrame:
+    """The places of the lines that have a key in common with a different line."""
+    n_keys = lines.selectExpr("coalesce(sum(size(keys)), 0)").first()[0]
+    sharing = shared_holdings(lines.selectExpr("digest_a AS owner", "keys"), n_keys, with_keys=False).toDF("digest_a")
+    return lines.drop("keys").join(corpus_sized(sharing), "digest_a", "left_semi").select(_PLACE)
+
+
+def _numbered_with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines at `places` with their `text`, and with `line`, a number that rises in corpus order."""
+    numbered = number_rows(places, _PLACE, "line")
+    wanted = numbered.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
+    found = F.arrays_zip("wanted", _lines_at(F.col("wanted.line_no")).alias("text"))
+    lines = texts.join(corpus_sized(wanted), "doc_id").select("doc_id", F.inline(found))
+    return lines.select("doc_id", "wanted.*", "text")
+
+
+def _spokes(lines: DataFrame, rule: EditRule) -> DataFrame:
+    """Each `line` with each earlier `hub` of one of its variants."""
+    variants = map_slices(lines, partial(line_variants.deletion_variants, rule), "owner long, keys array<long>")
+    about_words = lines.selectExpr("coalesce(sum(octet_length(text)), 0) DIV 5").first()[0]
+    shared = save(shared_holdings(variants, about_words).withColumnRenamed("owner", "line"), "variants")
+    hubs = corpus_sized(splittable(shared.groupBy("key").agg(F.min("line").alias("hub"))))
+    return shared.join(hubs, "key").where("hub < line").select("line", "hub").distinct()
+
+
+def _open_groups(spokes: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each hub that has an unsettled line, with itself and all its lines, and whether each `is_open`."""
+    marked = spokes.join(corpus_sized(settled.selectExpr("line", "false AS is_open")), "line", "left").fillna(True)
+    hubs = save(marked.where("is_open").select("hub").distinct(), "open-hubs")
+    members = marked.join(corpus_sized(hubs), "hub")
+    return members.unionByName(hubs.selectExpr("hub", "hub AS line", "false AS is_open"))
+
+
+def _close_around_hubs(members: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:
+    """Each open `line` that is close to an earlier member of one of its groups."""
+    variants, kind = save(_difference_variants(members, lines, rule), "variants"), ["key", "its_extra", "its_lacking"]
+    holders = variants.selectExpr("key", "extra AS its_extra", "lacking AS its_lacking", "line AS other")
+    earliest = corpus_sized(splittable(holders.groupBy(kind).agg(F.min("other").alias("other"))))
+    may_be_close = "other < line AND extra + its_lacking <= reach AND lacking + its_extra <= reach"
+    met = save(variants.where("is_open").join(earliest, "key").where(may_be_close), "met")
+    settled = _verified(met, lines, rule)
+    left_open = met.select("line", *kind).join(corpus_sized(settled), "line", "left_anti")
+    return settled.union(_verified(left_open.join(corpus_sized(holders), kind).where("other < line"), lines, rule))
+
+
+def _difference_variants(members: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:
+    """Rank each member's differences from its hub by how many of the group have them, and emit their variants."""
+    paired = _with_texts(members.withColumnRenamed("hub", "other"), lines)
+    schema = "hub long, line long, is_open boolean, reach long, hub_reach long, words array<long>"
+    compared = save(map_slices(paired, partial(line_variants.differences, rule), schema), "differences")
+    words = compared.select(*_MEMBER, F.explode_outer("words").alias("word"))
+    counts = words.groupBy("hub", "word").agg(F.count("word").alias("holders"))
+    counted = words.join(corpus_sized(save(counts.where("holders > 1"), "common-words")), ["hub", "word"], "left")
+    summary = [
+        "sort_array(collect_list(IF(holders IS NULL, NULL, struct(holders, word)))).word AS shared",
+        "count_if(holders IS NULL AND word & 1 = 1) AS own_extra",
+        "count_if(holders IS NULL AND word & 1 = 0) AS own_lacking",
+    ]
+    ranked = counted.groupBy(_MEMBER).agg(*map(F.expr, summary)).where("own_extra <= reach AND own_lacking <= reach")
+    schema = "line long, is_open boolean, reach long, key long, extra long, lacking long"
+    return map_slices(ranked, line_variants.difference_variants, schema, _DIFFERENCES_AT_ONCE, "shared")
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:
+    """Each `line` of the `candidates` that is within the edit bound of its `other`."""
+    pairs = _with_texts(candidates.select("line", "other").distinct(), lines)
+    return save(map_slices(pairs, partial(line_variants.close_lines, rule), "line long"), "settled")
+
+
+def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    texts = lines.select("line", "text")
+    return pairs.join(corpus_sized(texts.toDF("other", "other_text")), "other").join(corpus_sized(texts), "line")
 
 
 def _cut_lines(docs: DataFrame, places: DataFrame, removed: str) -> DataFrame:
     """Cut the lines at `places` from `text`, and list their numbers in the new column `removed`."""
-    marked = docs.join(corpus_sized(save(_per_document(places, removed), "removed-lines")), "doc_id", "left")
+    numbers = places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(removed))
+    marked = docs.join(corpus_sized(save(numbers, "removed-lines")), "doc_id", "left")
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), removed)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(F.array_join(_lines_at(kept_numbers), "\n"))
     return marked.withColumns({"text": text, removed: F.coalesce(removed, F.array())})
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those of the distinct, short `lines` that have an earlier one within `max_edits`."""
-    variants = map_slices(lines, partial(_variants, max_edits=max_edits), "doc_id long, line_no int, key long")
-    shared = save(with_shared_key(variants), "variants")
-    candidates = shared.join(_earliest_holders(shared, ["key"]), "key").where(F.struct(*_PLACE) != F.col("earliest"))
-    return _verified(candidates, lines, max_edits)
-
-
-def _long_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those of the distinct, long `lines` that have an earlier one within the edit bound.
-
-    The earliest holder of a phrase settles a group of near copies in linear work. Only the lines that
-    it leaves open meet the other holders.
-    """
-    schema, place = "doc_id long, line_no int, size long, reach long, at long, key long", F.struct(*_PLACE)
-    phrases = map_slices(lines, partial(_phrases, max_edits=max_edits), schema)
-    holders = phrases.groupBy("key").agg(F.min(place).alias("earliest"), F.count("*").alias("holders"))
-    holders = corpus_sized(save(holders.where("holders > 1"), "phrases"))
-    disjoint = phrases.where(F.col("at") % _PHRASE_WORDS == 0).join(holders, "key", "left")
-    disjoint = disjoint.withColumn("holders", F.when(F.col("earliest") < place, F.col("holders")).otherwise(0))
-    ranked = disjoint.withColumn("rank", F.dense_rank().over(Window.partitionBy(*_PLACE).orderBy("holders", "at")))
-    probes = save(ranked.where("rank <= reach + 1 AND holders > 0").drop("at", "rank", "holders").distinct(), "probes")
-    settled = save(_verified(probes, lines, max_edits), "settled")
-
-    left_open = save(probes.join(corpus_sized(settled), _PLACE, "left_anti").drop("earliest"), "probes")
-    others = phrases.select("key", place.alias("earliest"), F.col("size").alias("other_size"))
-    pairs = left_open.join(corpus_sized(others), "key").where(F.col("earliest") < place)
-    return settled.union(_verified(pairs.where("abs(size - other_size) <= reach"), lines, max_edits))
-
-
-def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the `candidates` that are within the edit bound of the line at their `earliest`."""
-    earlier_lines = lines.select(F.struct(*_PLACE).alias("earliest"), F.col("text").alias("earlier_text"))
-    pairs = candidates.select(*_PLACE, "earliest").distinct().join(lines, _PLACE).join(earlier_lines, "earliest")
-    return map_slices(pairs, partial(_verify, max_edits=max_edits), "doc_id long, line_no int").distinct()
-
-
-def _earliest_holders(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    holders = lines.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("lines"))
-    return corpus_sized(splittable(holders.where("lines > 1").drop("lines")))
-
-
-def _per_document(places: DataFrame, name: str) -> DataFrame:
-    return places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(name))
-
-
 def _lines_at(numbers: Column) -> Column:
     """The lines of `text` with these numbers. The outer lambda makes Spark split the text only once."""
     return F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(numbers, lambda n: F.get(lines, n)))[0]
-
-
-def _describe_lines(docs: pa.RecordBatch, max_edits: int, min_words: int) -> Iterator[Columns]:
-    """The place, digest and segment keys or fingerprints of each line that has words."""
-    lines = pc.split_pattern(docs["text"], "\n")
-    line_counts = pc.list_value_length(lines).to_numpy()
-    words = word_hashes(lines.flatten())
-    hash_run = RunHasher(words.values)
-    filled = np.flatnonzero(words.sizes)
-    starts, sizes = words.offsets[filled], words.sizes[filled]
-    placed_words = mix(words.values + GOLDEN * ranges(0, words.sizes).view(np.uint64))
-
-    keys = np.sort(np.column_stack(list(_segment_keys(hash_run, starts, sizes, max_edits))), axis=1)
-    needed = np.ones(keys.shape, bool)
-    needed[:, 1:] = keys[:, 1:] != keys[:, :-1]
-    needed[(sizes < min_words) | (_bound(sizes, max_edits) > max_edits)] = False
-    prints = _fingerprints(hash_run, starts, sizes * (sizes >= min_words), max_edits)
-    segment_offsets = offsets_of(needed.sum(axis=1))
-    keys = np.insert(keys[needed], np.repeat(segment_offsets[1:], prints.sizes), prints.values)
-    yield [
-        np.repeat(docs["doc_id"].to_numpy(), line_counts)[filled],
-        ranges(0, line_counts)[filled].astype(np.int32),
-        hash_run(starts, starts + sizes).view(np.int64),
-        sums(placed_words, words.offsets)[filled].view(np.int64),
-        list_array(keys.view(np.int64), segment_offsets + prints.offsets),
-    ]
-
-
-def _segment_keys(hash_run: RunHasher, starts: np.ndarray, sizes: np.ndarray, max_edits: int) -> Iterator[np.ndarray]:
-    """Hashes of each line's own segments, and of wherever it may hold a segment of a neighbour that is no longer.
-
-    Some segment `i` is intact with at most `i` edits before it and `max_edits - i` after it, which
-    bounds its shift (Li et al., "Pass-Join", 2011).
-    """
-    segments = max_edits + 1
-    for shorter_by in range(segments):
-        length = sizes - shorter_by
-        for before in range(segments):
-            after = max_edits - before
-            for shift in range(max(-before, shorter_by - after), min(before, shorter_by + after) + 1):
-                start, stop = (np.clip(length * cut // segments + shift, 0, sizes) for cut in (before, before + 1))
-                yield hash_run(starts + start, starts + stop) + np.uint64(before)
-
-
-def _variants(lines: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    """The hash of every variant of every short line. Gap `2i` lies before word `i`, and gap `2i + 1` deletes it."""
-    words = word_hashes(lines["text"])
-    hash_run = RunHasher(words.values)
-    for line, gaps in _gap_choices(words, max_edits):
-        resume, keys = words.offsets[line], np.zeros(len(line), np.uint64)
-        for gap in gaps.T:
-            keys = mix(keys) + hash_run(resume, words.offsets[line] + gap // 2)
-            resume = words.offsets[line] + (gap + 1) // 2
-        keys = mix(keys) + hash_run(resume, words.offsets[line + 1])
-        yield [lines["doc_id"].take(line), lines["line_no"].take(line), keys.view(np.int64)]
-
-
-def _gap_choices(words: Lists, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each line's number with each choice of gaps that deletes no word twice, a bounded number at a time."""
-    choices = (
-        (line, *gaps)
-        for line, size in enumerate(words.sizes.tolist())
-        if _bound(size, max_edits) == max_edits
-        for gaps in combinations_with_replacement(range(2 * size + 1), max_edits)
-    )
-    while len(chunk := np.fromiter(chain.from_iterable(islice(choices, _VARIANTS_AT_ONCE)), np.int64)):
-        line, gaps = np.hsplit(chunk.reshape(-1, max_edits + 1), [1])
-        possible = ~((gaps[:, 1:] == gaps[:, :-1]) & (gaps[:, 1:] % 2 == 1)).any(axis=1)
-        yield line[possible, 0], gaps[possible]
-
-
-def _bound(longer: np.ndarray | int, max_edits: int) -> np.ndarray:
-    """The edits allowed between two lines, from the number of words of the longer."""
-    return np.maximum(longer // _WORDS_PER_EDIT * (max_edits > 0), max_edits)
-
-
-def _reach(sizes: np.ndarray, max_edits: int) -> np.ndarray:
-    """The most edits allowed between a line and any neighbour, which may be longer by as many words."""
-    return _bound(sizes + sizes // (_WORDS_PER_EDIT - 1), max_edits)
-
-
-def _fingerprints(hash_run: RunHasher, starts: np.ndarray, sizes: np.ndarray, max_edits: int) -> Lists:
-    """For long lines, the least phrase hash in each run of as many words as any neighbour leaves intact somewhere.
-
-    Neighbours thus share one (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
-    """
-    is_long, pieces = _reach(sizes, max_edits) > max_edits, _bound(sizes, max_edits) + 1
-    intact = np.minimum(sizes // pieces, _WORDS_PER_EDIT * pieces // (pieces + 1))
-    phrases, runs = (sizes - _FINGERPRINT_WORDS + 1) * is_long, (sizes - intact + 1) * is_long
-    places = ranges(starts, phrases)
-    hashes = hash_run(places, places + _FINGERPRINT_WORDS)
-    firsts, spans = ranges(offsets_of(phrases)[:-1], runs), np.repeat(intact - _FINGERPRINT_WORDS, runs)
-    least = hashes[firsts]
-    for span in range(1, spans.max(initial=0) + 1):
-        hashes, ending = np.minimum(hashes[:-1], hashes[1:]), spans == span
-        least[ending] = hashes[firsts[ending]]
-    is_new = (least != np.roll(least, 1)) | (ranges(0, runs) == 0)
-    return Lists(least[is_new], offsets_of(sums(is_new, offsets_of(runs))))
-
-
-def _phrases(lines: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    """Every phrase of the long lines, with its line's size and reach and its own position."""
-    words = word_hashes(lines["text"])
-    reach = _reach(words.sizes, max_edits)
-    counts = (words.sizes - _PHRASE_WORDS + 1) * (reach > max_edits)
-    line, starts = owners(counts), ranges(words.offsets[:-1], counts)
-    keys = RunHasher(words.values)(starts, starts + _PHRASE_WORDS).view(np.int64)
-    yield [*lines.select(_PLACE).take(line).columns, words.sizes[line], reach[line], ranges(0, counts), keys]
-
-
-def _verify(pairs: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    sides = (map(bytes.split, pairs[name].cast(pa.binary()).to_pylist()) for name in ("text", "earlier_text"))
-    close = [_within(one, other, int(_bound(max(len(one), len(other)), max_edits))) for one, other in zip(*sides)]
-    yield pairs.select(_PLACE).filter(pa.array(close)).columns
-
-
-def _within(one: list[bytes], other: list[bytes], edits: int) -> bool:
-    """Whether at most so many edits turn one sequence of words into the other.
-
-    For each number of edits, this follows every diagonal of the alignment as far as it gets (Ukkonen, 1985).
-    """
-    goal, furthest = len(other) - len(one), {0: -1}
-    for spent in range(edits + 1):
-        before, furthest, left = furthest, {}, edits - spent
-        for shift in range(max(-spent, -len(one), goal - left), min(spent, len(other), goal + left) + 1):
-            end = min(len(one), len(other) - shift)
-            at = min(max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1)), end)
-            while at < end and one[at] == other[at + shift]:
-                at += 1
-            furthest[shift] = at
-        if furthest.get(goal) == len(one):
-            return True
-    return False

@@ -1,8 +1,11 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from dishledger.llm.line_dedup import dedup_lines, drop_repeated_lines
+from dishledger.llm import line_dedup
+from dishledger.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_lines
+from dishledger.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edit_distance, edited, with_columns_named, words
 
 
@@ -58,6 +61,60 @@ def test_the_bound_starts_at_six_words_and_grows_with_the_line(spark):
     assert {key: (row.text, row.removed_lines) for key, row in found.items()} == brute_force(rows, 1, 6)
 
 
+@pytest.fixture
+def repeats_and_work(spark, monkeypatch):
+    """Gives the numbers of the lines that repeat, and how many pairs were verified to find them."""
+    verify, verified = line_dedup._verified, []
+
+    def counting(candidates, *arguments):
+        verified.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    def run(lines):
+        verified.clear()
+        found = repeated_lines(documents(spark, list(map(" ".join, lines)))).collect()
+        return {row.doc_id for row in found}, sum(verified)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return run
+
+
+def test_twice_as_many_lines_of_one_template_take_twice_the_work(repeats_and_work):
+    template = words(random.Random(0), 45)
+    lines = [[*template[:20], f"a{number}", f"b{number}", f"c{number}", *template[23:]] for number in range(2_000)]
+    (in_half, half_work), (in_all, work) = repeats_and_work(lines[:1_000]), repeats_and_work(lines)
+    assert not in_half and not in_all and work < min(2.2 * half_work, 2 * len(lines))
+
+
+def test_lines_that_are_close_to_each_other_but_not_to_their_hub_are_found_without_pairing_all(repeats_and_work):
+    # Made-up boilerplate: a form with six fields of few values, and a paragraph with noise in three random places.
+    chance, count = random.Random(1), 500
+    form, paragraph = words(chance, 39), words(chance, 70)
+    lines = [[*(f"{field}{chance.randrange(12)}" for field in "uvwxyz"), *form] for _ in range(count)]
+    for number in range(count):
+        noisy = chance.sample(range(70), 3)
+        lines.append([f"n{number}" if at in noisy else word for at, word in enumerate(paragraph)])
+
+    def is_repeat(number):
+        line, earlier = lines[number], lines[number // count * count : number]
+        return any(len(set(line) - set(other)) <= 3 and is_close(line, other, 1, 6) for other in earlier)
+
+    (found, work), sample = repeats_and_work(lines), range(0, len(lines), 10)
+    assert found.intersection(sample) == set(filter(is_repeat, sample)) != set() and work < 2 * len(lines)
+
+
+def test_the_query_removes_every_exact_repeat_and_only_the_lines_that_it_lists(spark, data_dir):
+    found, seen = by_id(deduplicated_lines(spark, str(data_dir / "sf0.001"))), {()}
+    for doc in pq.read_table(data_dir / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pylist():
+        row, lines = found.pop(doc["doc_id"]), doc["text"].split("\n")
+        removed = [int(number) for number in row.removed_lines.split(",") if number]
+        assert row.text == "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        for number, own in enumerate(tuple(line.encode().split()) for line in lines):
+            assert number in removed or own not in seen or not own
+            seen.add(own)
+    assert not found
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = words(random.Random(3), 30_000)
     changed = " ".join([*long[:12_345], "other", *long[12_346:]])
@@ -70,7 +127,7 @@ def test_odd_rows_and_very_long_lines(spark):
 
 def test_one_of_many_variants_stays_and_emptied_documents_go(spark):
     rows = [(number, f"this is page {number} of a long made up list of pages") for number in range(2_000)]
-    docs = with_columns_named(documents(spark, [*rows, rows[0], (-1, ""), (-2, None)]), "removed_lines")
+    docs = with_columns_named(documents(spark, [*rows, rows[0], (-1, ""), (-2, None)]), "removed_lines", "meta.url")
     kept = drop_repeated_lines(docs).orderBy("doc_id").collect()
     assert [row[:2] for row in kept] == [(-2, None), (-1, ""), rows[0], rows[0]]
     assert {row.removed_lines for row in kept} == {"own removed_lines"}
