@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import RunHasher, offsets_of, owners, ranges
-from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_slices, save
+from dishledger.llm.steps import Columns, identified_texts, map_slices, save, without_ids
 from dishledger.operators.merge import union_all
 
 MATCH_SCHEMA = "doc_id long, item_id long, span_start long, span_end long, n_passages long, edits long"
@@ -39,8 +39,8 @@ class MatchRule:
     Texts are compared in lower case, with each run of characters other than letters and digits as one
     space. An item is cut into passages of `passage_chars`, one every `stride` characters and one at its
     end. A document matches if it holds a passage with at most `max_edits` insertions, deletions and
-    substitutions. A shorter item is one passage with a smaller budget. An item below `min_chars` would
-    match by chance and matches nothing.
+    substitutions. A shorter item is one passage with a smaller budget. An item below `min_chars` has no
+    edit to spare: it matches where a document holds exactly its words.
 
     A document also matches if it holds any `passage_words` successive words of an item, or the whole of a
     shorter item of at least `min_words`, with at most `word_edits` inserted, deleted or replaced words.
@@ -82,25 +82,32 @@ def find_contamination(
 
     `span_start` and `span_end` (code points, end exclusive) enclose the matches, to within their edits.
     `n_passages` counts the item's passages found, and `edits` is the distance of the closest. Both refer
-    to the passages of characters, or to those of words if only these match. Documents
-    without an id are skipped; items without one count as one item with a null `item_id`. The corpus is
-    read once for every `block_chars` characters of benchmark.
+    to the passages of characters, or to those of words if only these match. `short_item` flags an item so
+    short that a document may hold it by chance. Documents without an id are skipped; items without one count
+    as one item with a null `item_id`. The corpus is read once for every `block_chars` characters of benchmark;
+    if the texts of one id fall into several blocks, `n_passages` is that of one of these.
     """
     texts, found = identified_texts(docs), []
     for items in _blocks(benchmark, block_chars):
-        indexes = docs.sparkSession.sparkContext.broadcast([PassageIndex(items, rule), WordIndex(items, rule)])
+        indexes = docs.sparkSession.sparkContext.broadcast([index(items, rule) for index in _INDEXES])
         found.append(save(map_slices(texts, partial(_search, indexes), f"{MATCH_SCHEMA}, unit long"), "leaks"))
         indexes.destroy()
     span = F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
     closest = F.min(F.struct("unit", "edits", "n_passages")).alias("closest")
     matches = union_all(found).groupBy("doc_id", "item_id").agg(*span, closest)
-    return matches.select("doc_id", "item_id", "span_start", "span_end", "closest.n_passages", "closest.edits")
+    measures = "closest.n_passages", "closest.edits", f"closest.unit = {_INDEXES.index(ShortItemIndex)} AS short_item"
+    return matches.selectExpr("doc_id", "item_id", "span_start", "span_end", *measures)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows of `docs` that hold no benchmark passage."""
-    contaminated = find_contamination(docs, benchmark, rule).select("doc_id").distinct()
-    return docs.join(corpus_sized(contaminated), "doc_id", "left_anti").select(docs.columns)
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), min_match_chars: int = 16
+) -> DataFrame:
+    """The rows of `docs` that hold no benchmark passage.
+
+    A short item whose match is below `min_match_chars`, such as the answer "yes", is no reason to drop a document.
+    """
+    matches = find_contamination(docs, benchmark, rule)
+    return without_ids(docs, matches.where(f"NOT short_item OR span_end - span_start >= {min_match_chars:d}"))
 
 
 def _search(indexes: Broadcast, docs: pa.RecordBatch) -> Iterator[Columns]:
@@ -110,13 +117,13 @@ def _search(indexes: Broadcast, docs: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items, fetched a block at a time. Texts that share an id stay together."""
+    """The distinct items, fetched a block at a time."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     parts = items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // block_chars + 1
-    by_id = items.repartition(parts, "item_id").distinct().sortWithinPartitions("item_id")
+    in_parts = items.repartition(parts, *items.columns).distinct().sortWithinPartitions(items.columns)
     block, size = [], 0
-    for item_id, text in by_id.toLocalIterator():
-        if block and size + len(text) > block_chars and item_id != block[-1][0]:
+    for item_id, text in in_parts.toLocalIterator():
+        if block and size + len(text) > block_chars:
             yield block
             block, size = [], 0
         block.append((item_id, text))
@@ -290,3 +297,37 @@ class WordIndex(PassageIndex):
         long_enough = [item for item, length in zip(items, stops - starts) if length >= rule.min_chars]
         gram_words = rule.min_words // (rule.word_edits + 1)
         super().__init__(long_enough, _WordRule(rule.passage_words, 1, rule.word_edits, gram_words, rule.min_words))
+
+
+class ShortItemIndex:
+    """The items below `min_chars`, each as a hash of its words."""
+
+    def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule):
+        texts = [text for _, text in items]
+        (char_starts, char_stops), words = FoldedTexts(texts).bounds, FoldedWords(texts)
+        starts, stops = words.bounds
+        short = np.flatnonzero((char_stops - char_starts < rule.min_chars) & (stops > starts))
+        hashes = RunHasher(words.chars)(starts[short], stops[short])
+        order = np.argsort(hashes)
+        self._hashes, self._widths = hashes[order], np.unique((stops - starts)[short])
+        self._item_ids = pa.array([items[number][0] for number in short[order]], pa.int64())
+
+    def search(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        """A row of `MATCH_SCHEMA` for each place at which some documents hold an item."""
+        if not len(self._widths):
+            return
+        folded = FoldedWords(docs["text"].to_pylist())
+        hash_run = RunHasher(folded.chars)
+        for width in self._widths:
+            positions = np.arange(len(folded.chars) - width + 1)
+            runs = hash_run(positions, positions + width)
+            firsts = np.searchsorted(self._hashes, runs)
+            counts = np.searchsorted(self._hashes, runs, "right") - firsts
+            found = np.repeat(positions, counts)
+            text = np.searchsorted(folded.bounds[0][1:], found, "right")
+            first_char, last_char = folded.source_offsets(text, np.stack([found, found + width - 1]))
+            ids = docs["doc_id"].take(text), self._item_ids.take(ranges(firsts, counts))
+            yield [*ids, first_char, last_char + 1, np.ones_like(found), np.zeros_like(found)]
+
+
+_INDEXES = (PassageIndex, WordIndex, ShortItemIndex)

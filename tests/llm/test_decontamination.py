@@ -2,10 +2,12 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from dishledger.llm import decontamination
-from dishledger.llm.decontamination import MatchRule, PassageIndex, decontaminate, find_contamination
+from dishledger.llm.decontamination import MatchRule, PassageIndex, WordIndex, decontaminate, find_contamination
+from dishledger.llm.queries import benchmark_matches
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edit_distance, edited, prose, with_columns_named, words
 
 
@@ -46,6 +48,40 @@ def test_the_filter_loses_no_match(seed, monkeypatch):
     assert {(doc_id, item): (n, edits) for doc_id, item, _, _, n, edits in rows} == brute_force(texts, items, rule)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_passages_of_words_equal_aligning_every_one(seed):
+    chance, alphabet, expected = random.Random(seed), ["aa", "bb", "cc", "dd", "ee"][seed:], {}
+    items = [chance.choices(alphabet, k=size) for size in (9, 10, 12, 13, 25)]
+    texts = [edited(chance, chance.choice(items), chance.randint(0, 4), alphabet) for _ in range(60)]
+    texts = [chance.choices(alphabet, k=chance.choice([0, 9])) + text for text in texts]
+    for item_id, item in enumerate(items[1:], 1):
+        passages = [item[at : at + 13] for at in range(max(len(item) - 12, 1))]
+        for doc_id, text in enumerate(texts):
+            if close := [edits for passage in passages if (edits := edit_distance(passage, text, True)) <= 1]:
+                expected[doc_id, item_id] = (len(close), min(close))
+    index = WordIndex(list(enumerate(map(" ".join, items))), MatchRule())
+    [columns] = index.search(pa.record_batch({"doc_id": range(len(texts)), "text": list(map(" ".join, texts))}))
+    rows = zip(*(pa.array(column).to_pylist() for column in columns))
+    assert {(doc_id, item): (n, edits) for doc_id, item, _, _, n, edits in rows} == expected
+
+
+def test_a_short_item_matches_as_whole_words_and_is_flagged(spark):
+    items = benchmark(spark, [(1, "Who wrote Middlemarch?"), (2, "Yes")])
+    texts = ["So: who  WROTE Middlemarch, then?", "Who wrote Middlemarches", "Who wrote", "Middlemarch? Yes.", "Eyes"]
+    found = by_id(find_contamination(documents(spark, texts), items))
+    spans = {key: (texts[key][row.span_start : row.span_end], row.short_item) for key, row in found.items()}
+    assert spans == {0: ("who  WROTE Middlemarch", True), 3: ("Yes", True)}
+    assert by_id(decontaminate(documents(spark, texts), items)).keys() == {1, 2, 3, 4}
+
+
+def test_the_query_finds_every_verbatim_item_and_leaves_most_documents_alone(spark, data_dir):
+    docs, items = (pq.read_table(data_dir / "sf0.01" / f"{name}.parquet") for name in ("documents", "benchmark"))
+    texts = [(item["item_id"], item["text"]) for item in items.to_pylist()]
+    verbatim = {(doc["doc_id"], key) for doc in docs.to_pylist() for key, text in texts if text in doc["text"]}
+    found = {row[:2] for row in benchmark_matches(spark, str(data_dir / "sf0.01")).collect()}
+    assert verbatim and verbatim <= found and len(found) < len(docs) / 10
+
+
 def test_copies_are_found_in_any_case_and_spacing_and_clean_texts_are_not(spark):
     chance = random.Random(1)
     items = [(item_id, prose(chance, 40).rstrip(" .,\n")) for item_id in range(6)]
@@ -61,7 +97,8 @@ def test_copies_are_found_in_any_case_and_spacing_and_clean_texts_are_not(spark)
     with_odd_items = benchmark(spark, [*items, items[0], (7, None), (8, ""), (9, "one"), (None, None)])
     for block_chars in (10**6, 600):
         found = by_id(find_contamination(documents(spark, texts), with_odd_items, block_chars=block_chars))
-        assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 2, 3: 3}
+        assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 2, 3: 3, texts.index("one"): 9}
+        assert [row.item_id for row in found.values() if row.short_item] == [9]
         assert texts[0][found[0].span_start : found[0].span_end] == items[0][1]
 
 
@@ -74,7 +111,8 @@ def test_replaced_words_and_short_excerpts_are_found(spark):
         ["x" * 12 if number % 10 == 5 else word for number, word in enumerate(long)],
         terse[3:16],
     ]
-    texts = [f"Some words before {' '.join(copy)} after it come more" for copy in [*copies, terse[3:14], words(chance, 5_000)]]
+    clean = [terse[3:14], words(chance, 5_000)]
+    texts = [f"Some words before {' '.join(copy)} after it come more" for copy in copies + clean]
     items = benchmark(spark, list(enumerate(map(" ".join, [short, long, terse]))))
     found = by_id(find_contamination(documents(spark, texts), items))
     assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 2}
@@ -93,7 +131,7 @@ def test_repetitive_text_is_matched_in_runs():
 def test_decontamination_keeps_other_rows_and_columns_as_they_are(spark):
     item = prose(random.Random(2), 30)
     rows = [(1, item), (1, item), (2, "fine"), (2, "fine"), (3, None), (None, "no id")]
-    docs = with_columns_named(documents(spark, rows), "item_id", "edits")
+    docs = with_columns_named(documents(spark, rows), "item_id", "edits", "slot", "meta.url")
     kept = decontaminate(docs, benchmark(spark, [(1, item)]))
     assert kept.columns == docs.columns
     assert sorted((row.doc_id or 0, row.edits) for row in kept.collect()) == [(i, "own edits") for i in (0, 2, 2, 3)]
