@@ -1,7 +1,8 @@
 """Turn raw documents into token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables
-`documents`, `labels` and `benchmark`. All but the last return the columns that they were given.
+`documents`, `labels` and `benchmark`. All but the last return the columns that they were given, whatever
+their names. Every stage reads texts of any length whole, and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,49 @@ from pyspark.sql import functions as F
 
 from dishledger.llm import bpe, decontamination, jaccard_join, line_dedup, quality_classifier
 from dishledger.llm.queries import quality_model, read_table, word_tokenizer_file
-from dishledger.llm.steps import save
+from dishledger.llm.steps import own_columns, save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as an empty one. Each row is judged by its text alone, even if its id repeats or is null.
+    """
     return quality_classifier.drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines, drop the documents that had no others, and bring `n_chars` up to date."""
+    """Cut repeated lines, drop the documents that had no others, and bring `n_chars` up to date.
+
+    Null and empty texts, and rows without an id, stay as they are. Rows that share an id are cut alike.
+    """
     shortened = line_dedup.drop_repeated_lines(docs)
-    return shortened.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return shortened.withColumn("n_chars", F.length("text").cast("long")).select(own_columns(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Line dedup leaves of a near copy just the lines in which it differs. So documents link by their texts as they are
+    now, and also by the whole texts in `documents` that these were cut from. Texts without words and rows without
+    an id link with nothing and stay. Rows that share an id stay or go together.
+    """
+    whole = read_table(spark, sf_dir, "documents")
+    former_groups = jaccard_join.similarity_groups(whole, shingle_words=5, threshold=0.8)
+    still_valid = former_groups.join(line_dedup.cut_from(docs, whole), "doc_id", "left_semi")
+    return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8, known_groups=still_valid)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage.
+
+    Null and empty texts, and rows without an id, stay. Rows that share an id stay or go together.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` and `n_tokens`."""
+    """The `doc_id`, `token_ids` and `n_tokens` of every row, repeated or not. A null or empty text has no tokens."""
     return bpe.encode_documents(docs.select("doc_id", "text"), word_tokenizer_file()).drop("text")
 
 

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import Lists, list_array, mix, offsets_of, shingle_sets, sums, word_hashes
 from dishledger.llm.parity_sketch import JaccardBound, folded_sketches, hamming
-from dishledger.llm.steps import Columns, corpus_sized, identified_texts, map_groups, map_slices, save, with_shared_key
+from dishledger.llm.steps import (
+    Columns,
+    corpus_sized,
+    identified_texts,
+    map_groups,
+    map_slices,
+    save,
+    with_shared_key,
+    without_ids,
+)
 from dishledger.operators.components import component_labels
 from dishledger.operators.lookups import splittable
 
@@ -67,10 +76,21 @@ def similarity_groups(
     return groups.drop("representative")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of `docs` that have the smallest id of their group, or no id."""
-    later = similarity_groups(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(corpus_sized(save(later, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, known_groups: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `docs` that have the smallest id of their group, or no id.
+
+    `known_groups` may give some of the documents a `component_id` from elsewhere. Those that share one are linked too.
+    """
+    later = similarity_groups(docs, shingle_words, threshold).where("doc_id != component_id")
+    if known_groups is None:
+        return without_ids(docs, later)
+    known = save(known_groups.select("doc_id", "component_id"), "known-groups")
+    firsts = corpus_sized(splittable(known.groupBy("component_id").agg(F.min("doc_id").alias("first"))))
+    known_links = known.join(firsts, "component_id").where("doc_id != first").select("first", "doc_id")
+    labels = component_labels(save(known_links.union(later.select("component_id", "doc_id")).toDF("a", "b"), "links"))
+    return without_ids(docs, labels.where("node != component").selectExpr("node AS doc_id"))
 
 
 class _Comparer:

@@ -5,9 +5,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dishledger.llm.queries import word_tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, with_columns_named, words
 
-CLASHING_NAMES = ("score", "predicted", "removed_lines", "component_id", "item_id", "key", "token_ids")
+CLASHING_NAMES = ("score", "predicted", "removed_lines", "component_id", "item_id", "key", "token_ids", "meta.url")
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,16 @@ def test_every_stage_takes_effect_and_clean_documents_pass_whole(spark, folder,
     assert encoded == {key: library.encode(text, add_special_tokens=False).ids for key, text in expected.items()}
 
 
+def test_what_line_dedup_leaves_of_a_near_copy_still_goes(spark, tmp_path):
+    chance = random.Random(14)
+    lines = [" ".join(words(chance, 30)) for _ in range(22)]
+    texts = ["\n".join([*lines[:19], last]) for last in lines[19:]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    # The first document has gone in an earlier stage, and line dedup has left only its own line of the third.
+    kept = corpus_pipeline.keep_one_per_group(spark, documents(spark, [(1, texts[1]), (2, lines[21])]), str(tmp_path))
+    assert by_id(kept).keys() == {1}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, folder, clean, name, stage):
     rows = [(0, clean[0]), (0, clean[0]), (None, clean[1]), *enumerate(ODD_TEXTS, 300)]
