@@ -66,7 +66,7 @@ class Probe(NamedTuple):
         return cls(column, [_literal(text, sql_type) for (text,) in dict.fromkeys(texts)], len(texts) == listed)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that may have one of the keys. Parquet skips by a list or by a range, but not by both in one scan."""
+        """The rows that may have one of the keys. One scan can skip by a list or by a range, but not by both."""
         listed = rows.where(f"{self.column} IN ({', '.join(self.lowest) or 'NULL'})")
         return listed.union(rows.where(f"{self.column} > {self.lowest[-1]}")) if self.more else listed
 
@@ -78,7 +78,7 @@ def _literal(text: str, sql_type: str) -> str:
 
 
 class KeySet(NamedTuple):
-    """The distinct keys of a batch, and what narrows the search for them: their span, and their days or else a probe."""
+    """The distinct keys of a batch, and what narrows a search for them: their span, and their days or a probe."""
 
     rows: DataFrame
     span: Span

@@ -20,8 +20,8 @@ COURIER_MONTH = ("courier_sk", "settlement_year", "settlement_month")
 
 def settled_orders(dim_orders: DataFrame) -> DataFrame:
     """The closed orders, each with the restaurant day and the courier month that it counts towards."""
-    periods = "order_day AS settlement_date", "year(order_day) AS settlement_year", "month(order_day) AS settlement_month"
-    return dim_orders.where(IS_CLOSED).selectExpr("*", *periods)
+    month = "year(order_day) AS settlement_year", "month(order_day) AS settlement_month"
+    return dim_orders.where(IS_CLOSED).selectExpr("*", "order_day AS settlement_date", *month)
 
 
 def restaurant_settlement(orders: DataFrame, sales: DataFrame, dim_restaurants: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class BatchWriter:
         flagged = placed.selectExpr("*", f"bool_or({outdates}) OVER (PARTITION BY {', '.join(place)}) AS rewritten")
 
         rewritten = partition_names({name: name for name in place}, "rewritten")
-        counted, observation = _observed(flagged, {**self._change_counts("period <=> own_period"), "rewritten": rewritten})
+        counted, observation = _observed(flagged, self._change_counts() | {"rewritten": rewritten})
         is_new_here = "before IS NULL OR period != before.period"
         needed = counted.where(f"period <=> own_period AND action != 'deleted' AND (rewritten OR {is_new_here})")
         batch = self._write(needed.selectExpr(*table.columns, *place).sortWithinPartitions(*self._file_order), {})
@@ -107,10 +107,11 @@ class BatchWriter:
     def _is_shown(self, prefix: str = "") -> str:
         return f"NOT {prefix}{WITHHELD}" if WITHHELD in self.table.columns else "true"
 
-    def _change_counts(self, once: str) -> dict[str, str]:
-        was, now = f"(before IS NOT NULL AND {self._is_shown('before.')})", f"(action != 'deleted' AND {self._is_shown()})"
+    def _change_counts(self) -> dict[str, str]:
+        was = f"(before IS NOT NULL AND {self._is_shown('before.')})"
+        now = f"(action != 'deleted' AND {self._is_shown()})"
         kinds = f"{now} AND NOT {was}", f"{now} AND {was} AND action = 'updated'", f"{was} AND NOT {now}"
-        return {name: f"count_if({once} AND {condition})" for name, condition in zip(Changes._fields, kinds)}
+        return {name: f"count_if(period = own_period AND {kind})" for name, kind in zip(Changes._fields, kinds)}
 
     def _write(self, placed: DataFrame, measures: Mapping[str, str]) -> Batch:
         """Raises `ConstraintError` if a row, other than a rejected one, breaks a row rule."""
@@ -155,7 +156,8 @@ class BatchWriter:
         if self.table.indexed:
             key = self.table.key[0]
             # Of ten sizes, Parquet keeps the smallest filter that suits the row group.
-            options |= {f"parquet.bloom.filter.enabled#{key}": True, f"parquet.bloom.filter.candidates.number#{key}": 10}
+            options[f"parquet.bloom.filter.enabled#{key}"] = True
+            options[f"parquet.bloom.filter.candidates.number#{key}"] = 10
             options["parquet.bloom.filter.adaptive.enabled"] = True
         return options
 

@@ -75,7 +75,7 @@ def _rules(addition: Addition, other_rows: OtherRows) -> Iterator[_Rule]:
 
 
 def _meeting(addition: Addition, rule: _Rule) -> DataFrame:
-    """As much of a stored table as can hold a new key. After a first load, a large one is cut down before any shuffle."""
+    """The stored rows that may hold a new key. After a first load, a large table is cut down before any shuffle."""
     if not addition.joins_stored_rows or fits_broadcast(addition.rows.sparkSession, file_bytes(rule.others)):
         return rule.others
     leading = rule.key[0]

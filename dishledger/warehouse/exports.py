@@ -47,7 +47,7 @@ def sales_star(stored: Snapshot) -> DataFrame:
         stored.read(tables.DIM_ORDERS)
         .join(stored.read(tables.DIM_RESTAURANTS), "restaurant_sk")
         .join(stored.read(tables.DIM_USERS), "user_sk")
-        .selectExpr("*", f"{ORDER_TIME} AS order_ts", f"{times.day_of(ORDER_TIME)} AS order_day")
+        .selectExpr("*", f"{ORDER_TIME} AS order_ts")
     )
     products = stored.read(tables.DIM_PRODUCTS).select("product_sk", "product_id", "product_name")
     sales = stored.read(tables.FACT_PRODUCT_SALES).join(products, "product_sk")

@@ -53,10 +53,10 @@ JOBS = {
 
 # A load is four steps. The lists of a step share no table, so they run side by side.
 STEPS = (
-    (["stg_orders", "dim_timestamps"], ["stg_users", "dim_users"], ["stg_restaurants", "dim_restaurants"]),
-    (["dim_orders"], ["dim_products"], ["stg_events"], ["stg_deliveries"], ["stg_couriers", "dim_couriers"]),
+    (["stg_orders"], ["stg_users", "dim_users"], ["stg_restaurants", "dim_restaurants"], ["stg_deliveries"]),
+    (["dim_orders"], ["dim_products"], ["stg_events"], ["stg_couriers", "dim_couriers"]),
     (["fact_product_sales"], ["fact_deliveries"]),
-    (["restaurant_settlement"], ["courier_ledger"], ["stg_ranks"], ["stg_loyalty_users"]),
+    (["restaurant_settlement"], ["courier_ledger"], ["dim_timestamps"], ["stg_ranks"], ["stg_loyalty_users"]),
 )
 
 

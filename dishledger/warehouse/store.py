@@ -127,7 +127,8 @@ class Transaction(Snapshot):
 
         The table's cursor advances to `cursor`, an SQL aggregate of the table's and the verdict's columns.
         """
-        rows, cursors = judged.selectExpr(*table.typed_columns, *VERDICT_COLUMNS), {table.name: cursor} if cursor else {}
+        rows = judged.selectExpr(*table.typed_columns, *VERDICT_COLUMNS)
+        cursors = {table.name: cursor} if cursor else {}
         measures = {**cursors, "first_rejected": "min(IF(reason IS NULL, NULL, record_id))"}
         if not self._compares(table, within):
             batch = self._writer(table).add(rows, measures, accepted="reason IS NULL")
@@ -144,9 +145,9 @@ class Transaction(Snapshot):
             return self._enter(table, run_together(self.spark, *steps)[0], cursors, within)
 
     def update(self, side: Table, changes: DataFrame, owners: DataFrame | None = None) -> None:
-        """Set a side table's columns on the stored rows that `changes` names. It adds no row and rewrites no other column.
+        """Set a side table's columns on the stored rows that `changes` names.
 
-        A caller that has already looked up the `owners` of the side can pass them.
+        This adds no row and rewrites no other column. A caller that has looked up the `owners` can pass them.
         """
         owners = self.read(side.parents[0]) if owners is None else owners
         self.merge(side, merge.updated_rows(owners, changes, side.key))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.merge import union_all
 from dishledger.plans import marts
 from dishledger.warehouse import tables, views
 from dishledger.warehouse.store import Snapshot
@@ -40,12 +39,9 @@ def payout_trail(stored: Snapshot) -> DataFrame:
             f"{times_counted} AS times_counted",
         )
 
-    return union_all(
-        [
-            behind("restaurant", tables.RESTAURANT_SETTLEMENT, closed, sales, "1L"),
-            behind("courier", tables.COURIER_LEDGER, paid, sales.union(deliveries), "IF(fact = 'sale', deliveries, products)"),
-        ]
-    )
+    pairs = "IF(fact = 'sale', deliveries, products)"
+    of_restaurants = behind("restaurant", tables.RESTAURANT_SETTLEMENT, closed, sales, "1L")
+    return of_restaurants.union(behind("courier", tables.COURIER_LEDGER, paid, sales.union(deliveries), pairs))
 
 
 def payment_outcomes(stored: Snapshot) -> DataFrame:

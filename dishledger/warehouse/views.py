@@ -79,7 +79,7 @@ def settlement(stored: Snapshot) -> DataFrame:
 
 
 def settlement_with_staleness(stored: Snapshot) -> DataFrame:
-    """The settlement with `stale`: whether the day has no closed order with sales any more, so that no run renews it."""
+    """The settlement with `stale`: whether the day has no closed order with sales left, so that no run renews it."""
     closed = marts.settled_orders(stored.read(tables.DIM_ORDERS))
     sold = with_keys(closed, stored.read(tables.FACT_PRODUCT_SALES), ["order_sk"])
     live_days = sold.selectExpr(*marts.RESTAURANT_DAY, "true AS is_live").distinct()

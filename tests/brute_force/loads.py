@@ -353,7 +353,8 @@ def payout_audit_trail(sources):
     for (key, product), line in loaded.sales.items():
         order = loaded.orders[key]
         if order.status == "CLOSED":
-            counted.append((("restaurant", order.restaurant, order.date.date()), ("sale", key, product), line.product_cost))
+            payee = ("restaurant", order.restaurant, order.date.date())
+            counted.append((payee, ("sale", key, product), line.product_cost))
     for (courier, year, month), orders in loaded.courier_months().items():
         payee = ("courier", courier, datetime(year, month, 1).date())
         for order in orders:

@@ -13,7 +13,8 @@ stream_courier_ledger = loads.courier_ledger
 
 
 def stream_payment_retries(sources):
-    first, second, third, fourth = (sources.as_seen_at(datetime(2024, *day)) for day in ((1, 1), (2, 1), (3, 1), (3, 2)))
+    cutoffs = (datetime(2024, month, day) for month, day in ((1, 1), (2, 1), (3, 1), (3, 2)))
+    first, second, third, fourth = map(sources.as_seen_at, cutoffs)
     loaded, rows = loads.Loaded(first).run(second).run(third).run(fourth, outbox=third).run(sources), []
     winning = grouped(loaded.sales, lambda sale: loaded.source["sale", *sale])
     for event_id, verdicts in loaded.verdicts.items():

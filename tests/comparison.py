@@ -1,7 +1,6 @@
 """Compare query results with expected rows."""
 
 import io
-import uuid
 from collections import Counter
 from contextlib import redirect_stdout
 
@@ -35,14 +34,19 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows computing a DataFrame reads from files, before any filter of Spark's own."""
-    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "count scanned rows")
-    rows.write.format("noop").mode("append").save()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
 
 
 def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:

@@ -208,7 +208,8 @@ def test_a_poll_opens_only_the_days_of_its_deliveries_and_rewrites_no_order(load
     sources.delivery("d3", "o1", "c2", 2, "2024-02-01 00:40:00")
     make_unreadable(warehouse, loaded.folders(tables.FACT_DELIVERIES, ["2024-01-31"]))
     stored = load(sources, "fact_deliveries")
-    assert new_files(stored, loaded).keys() == {"stg_deliveries", "stg_delivery_polls", "fact_deliveries", "order_couriers"}
+    written = new_files(stored, loaded).keys()
+    assert written == {"stg_deliveries", "stg_delivery_polls", "fact_deliveries", "order_couriers"}
     revised = stored.read(tables.FACT_DELIVERIES).where("filed_on = '2024-02-01'")
     assert_same_rows(revised.select("delivery_id", "order_sk", "rate", "source_id"), [("d3", 3, 2, 8), ("d4", 4, 1, 7)])
 

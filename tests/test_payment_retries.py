@@ -83,8 +83,11 @@ def test_a_waiting_payment_is_retried_without_new_events_and_once_despite_stops(
     for stopping in (StopsBeforePublishing, StopsAfterPublishing):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             platform.stream("product_sales", stopping)
-    outcomes = [(1, 1, 1, "accepted", None, 1), (2, 1, 2, "accepted", None, 777), (3, 1, 2, "waiting", "unknown_order", 0)]
-    assert_same_rows(trail.payment_outcomes(platform.stream("product_sales")), outcomes)
+    assert sorted(rows_of(trail.payment_outcomes(platform.stream("product_sales")))) == [
+        (1, 1, 1, "accepted", None, 1),
+        (2, 1, 2, "accepted", None, 777),
+        (3, 1, 2, "waiting", "unknown_order", 0),
+    ]
 
 
 def test_a_stream_settles_its_waiting_payment_even_if_a_load_accepts_it_first(platform):

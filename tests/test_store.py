@@ -31,7 +31,8 @@ READINGS = Table(
     merge=Merge.UPSERT,
     partitioning=Partitioning("day", follows_key=False),
 )
-DAILY = replace(READINGS, columns={**READINGS.columns, "day": "date"}, partitioning=Partitioning("day", grain=Grain.DAY))
+BY_DAY = Partitioning("day", grain=Grain.DAY)
+DAILY = replace(READINGS, columns={**READINGS.columns, "day": "date"}, partitioning=BY_DAY)
 
 
 def merge_into(warehouse: Warehouse, table: Table, *rows: tuple) -> None:
@@ -170,7 +171,8 @@ def test_a_changed_row_rewrites_one_bucket_of_one_day_and_a_new_row_none(spark,
 def test_spark_prunes_the_days_by_a_filter_and_by_a_join(spark, warehouse, tmp_path):
     merge_into(warehouse, DAILY, *((key, date(2024, 1, key % 10 + 1), 0) for key in range(1_000)))
     assert rows_scanned(warehouse.read(DAILY).where("dayofmonth(day) = 2")) == 100
-    frame(spark, [(date(2024, 1, 4), 1), (date(2024, 1, 5), 0)], "day date, wanted int").write.parquet(f"{tmp_path}/days")
+    days = frame(spark, [(date(2024, 1, 4), 1), (date(2024, 1, 5), 0)], "day date, wanted int")
+    days.write.parquet(f"{tmp_path}/days")
     joined = warehouse.read(DAILY).join(spark.read.parquet(f"{tmp_path}/days").where("wanted = 1"), "day")
     assert "dynamicpruning" in plan_of(joined) and rows_scanned(joined) <= 102
 
@@ -193,9 +195,10 @@ def test_merges_count_what_readers_see_change(warehouse):
     table = Table("totals", columns, key=("id",), merge=Merge.MIRROR, lineage=("source",))
     merge_into(warehouse, table, *((key, 0, 0, key == 6) for key in range(1, 7)))
     assert warehouse.snapshot().changes(table) == (5, 0, 0)
-    merge_into(warehouse, table, (1, 0, 0, False), (2, 0, 9, False), (3, 9, 9, False), (4, 0, 0, True), (6, 0, 0, False))
+    shown = [(1, 0, 0), (2, 0, 9), (3, 9, 9), (6, 0, 0)]
+    merge_into(warehouse, table, (4, 0, 0, True), *((*row, False) for row in shown))
     assert warehouse.snapshot().changes(table) == (6, 1, 2)
-    assert_same_rows(warehouse.read(table), [(1, 0, 0), (2, 0, 9), (3, 9, 9), (6, 0, 0)])
+    assert_same_rows(warehouse.read(table), shown)
     merge_into(warehouse, table)
     assert warehouse.snapshot().changes(table) == (6, 1, 6) and not warehouse.snapshot().has(table)
 
