@@ -45,8 +45,9 @@ class Grid:
         (about two million on the default grid) that a squared distance might not fit 64 bits.
         """
         limit = isqrt(2**62 // self.dimensions) // 2
-        usable = f"size(embedding) = {self.dimensions} AND forall(embedding, x -> abs(double(x) * {self.scale}) < {limit})"
-        return embeddings.where(f"vec_id IS NOT NULL AND {usable}").selectExpr(
+        in_range = f"forall(embedding, x -> abs(double(x) * {self.scale}) < {limit})"
+        usable = f"vec_id IS NOT NULL AND size(embedding) = {self.dimensions} AND {in_range}"
+        return embeddings.where(usable).selectExpr(
             "bigint(vec_id) AS vec_id", f"transform(embedding, x -> int(floor(double(x) * {self.scale}))) AS vector"
         )
 
@@ -130,7 +131,8 @@ def cluster_vectors(
     sample = np.array([row.vector for row in drawn], np.int64).reshape(-1, grid.dimensions)
     centroids = Centroids(sample[:clusters], spread_out(sample, pivots))
 
-    table = save(add_columns(vectors, partial(_measure, centroids.pivots), "to_pivots array<double>", "vector"), "pivots")
+    measure = partial(_measure, centroids.pivots)
+    table = save(add_columns(vectors, measure, "to_pivots array<double>", source="vector"), "pivot-table")
     for _ in range(rounds):
         centroids = _moved_to_means(table, context.broadcast(centroids))
     assign = partial(_assign, context.broadcast(centroids))
@@ -175,7 +177,9 @@ def _measure(pivots: np.ndarray, vectors: pa.Array) -> Columns:
     return [list_array(distances.ravel(), np.arange(len(vectors) + 1) * len(pivots))]
 
 
-def _searched(centroids: Centroids, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, Nearest]]:
+def _searched(
+    centroids: Centroids, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, np.ndarray, Nearest]]:
     """The ids, vectors and nearest centroids of slices of the pivot table, small enough to hold all their bounds."""
     clusters, dimensions = centroids.points.shape
     for part in slices(batches, "vector", _BOUNDS_AT_ONCE * dimensions // max(clusters, dimensions)):

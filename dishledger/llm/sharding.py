@@ -49,7 +49,7 @@ def write_shards(
 ) -> DataFrame:
     """Write `shuffle_into_shards` to the new folder `path` as Parquet, a subfolder per shard, and read it back.
 
-    Each bucket is written by its own task. Reading a shard's files in the order of their names gives its slots in order.
+    Each bucket is written by its own task. A shard's files, sorted by name, hold its slots in order.
     """
     sharded = shuffle_into_shards(records, shards, seed, bucket_bytes)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -100,7 +100,7 @@ def test_long_conversations_are_cut_into_parts_that_join_up(spark, many_slices):
     ids, numbers = [0] * 40 + list(range(1, 41)), [None, *range(99)]
     rows = [tuple(map(chance.choice, (ids, numbers, roles, texts))) for _ in range(1_500)]
     rows += rows[:50] + [(50, 0, "assistant", "long " * 50_000)]
-    turns = with_columns_named(conversations(spark, rows), "weight", "part")
+    turns = with_columns_named(conversations(spark, rows), "weight", "part", "meta.url")
     whole = by_id(format_conversations(turns, instruct_format()), "conv_id")
     parts = format_conversations(turns, instruct_format(), part_bytes=2_000)
     hot = parts.where("conv_id = 0").orderBy("first_turn").collect()

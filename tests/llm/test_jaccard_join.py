@@ -88,7 +88,7 @@ def test_one_document_of_a_large_group_stays(spark):
     short, long = words(chance, 120), words(chance, 40_000)
     texts = [" ".join(edited(chance, short, 1, words(chance, 5))) for _ in range(1_500)]
     texts += [" ".join(edited(chance, long, 50, short)) for _ in range(2)] + ["", None]
-    docs = with_columns_named(documents(spark, [*texts, (None, texts[0])]), "component_id", "hub")
+    docs = with_columns_named(documents(spark, [*texts, (None, texts[0])]), "component_id", "hub", "meta.url")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert by_id(kept).keys() == {0, 1_500, 1_502, 1_503, None}

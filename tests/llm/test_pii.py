@@ -86,7 +86,8 @@ def test_long_runs_take_linear_time(unit):
 
 def test_odd_rows_get_spans_and_redactions(spark):
     text = "Write jo at example dot com from 192.0.2.1."
-    docs = with_columns_named(documents(spark, [*ODD_TEXTS, (9, text), (9, text), (None, text)]), "spans", "redacted")
+    rows = [*ODD_TEXTS, (9, text), (9, text), (None, text)]
+    docs = with_columns_named(documents(spark, rows), "spans", "redacted", "meta.url")
     rows = redact_personal_data(find_personal_data(docs)).collect()
     expected = [(0, odd) for odd in ODD_TEXTS] + [(2, "Write [EMAIL] from [IP].")] * 3
     assert [(len(row.spans), row.redacted) for row in rows] == expected

@@ -1,10 +1,14 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dishledger.llm.boosting import grow_forest
-from dishledger.llm.quality_classifier import drop_low_quality, score_quality, train_classifier
+from dishledger.llm.boosting import Boosting, grow_forest
+from dishledger.llm.quality_classifier import drop_low_quality, score_quality, text_statistics, train_classifier
 from dishledger.llm.queries import quality_scores, read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, with_columns_named
 
@@ -33,9 +37,10 @@ def test_trees_learn_an_interaction_of_features():
 
 
 def test_unseen_documents_are_told_apart_and_other_columns_stay(spark, texts, forest):
-    docs = with_columns_named(documents(spark, texts), "score", "predicted").where("doc_id >= 200")
+    docs = with_columns_named(documents(spark, texts), "score", "predicted", "meta.url").where("doc_id >= 200")
     kept = by_id(drop_low_quality(docs, forest))
-    assert kept == {number: (number, texts[number], "own score", "own predicted") for number in range(201, 300, 2)}
+    others = "own score", "own predicted", "own meta.url"
+    assert kept == {number: (number, texts[number], *others) for number in range(201, 300, 2)}
 
 
 def test_odd_texts_get_a_score(spark, forest):
@@ -61,3 +66,50 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     judged = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     assert judged.selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
+
+
+def test_the_statistics_equal_plain_python(texts):
+    kinds = [rb"a-z", rb"A-Z", rb"aeiouAEIOU", rb"0-9", rb" \t", rb"\n", rb".", rb",;:", rb"!?"]
+    kinds += [rb"#*$%&|<>@=+^~_\\/", rb"()\[\]{}\"'", rb"\x80-\xff"]
+    chosen = [*texts[:20], *ODD_TEXTS, "x (1) y\n" * 9]
+    for text, found in zip(chosen, text_statistics(pa.array(chosen))):
+        data = (text or "").encode()
+        words, lines, size = data.split(), data.split(b"\n"), max(len(data), 1)
+        trigrams = set(zip(words, words[1:], words[2:])) or words[:1]
+        expected = [len(re.findall(b"[%s]" % kind, data)) / size for kind in kinds]
+        expected += [-sum(count / size * math.log2(count / size) for count in Counter(data).values()), len(words)]
+        expected += [len(data) / max(len(words), 1), len(words) / len(lines), len(set(words)) / max(len(words), 1)]
+        expected += [len(trigrams) / max(len(words) - 2, 1), len(set(lines)) / len(lines)]
+        assert found.tolist() == pytest.approx(expected)
+
+
+def test_histogram_trees_in_arrays_equal_recursive_trees_that_try_every_split():
+    chance, settings = random.Random(6), Boosting(trees=6, depth=3)
+    samples = [tuple(chance.randrange(6) for _ in range(3)) for _ in range(400)]
+    truth = [int(a * b + chance.gauss(0, 3) > 2 * c) for a, b, c in samples]
+
+    def totals(rows):
+        return sum(chances[row] - truth[row] for row in rows), sum(chances[row] * (1 - chances[row]) for row in rows)
+
+    def merit(*sides):
+        return sum(gradient**2 / (hessian + settings.l2) for gradient, hessian in map(totals, sides))
+
+    def leaves(rows, depth):
+        splits = (
+            [[row for row in rows if (samples[row][feature] > cut) == is_right] for is_right in (False, True)]
+            for feature in range(3)
+            for cut in range(5)
+        )
+        best = max(splits, key=lambda sides: merit(*sides))
+        if not depth or merit(*best) - merit(rows) <= settings.min_gain:
+            return [rows]
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
+
+    margins = np.full(len(truth), math.log((sum(truth) + 0.5) / (len(truth) - sum(truth) + 0.5)))
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        for leaf in leaves(list(range(len(truth))), settings.depth):
+            gradient, hessian = totals(leaf)
+            margins[leaf] -= settings.learning_rate * gradient / (hessian + settings.l2)
+    forest = grow_forest(np.array(samples, float), np.array(truth), settings)
+    assert forest.probabilities(np.array(samples, float)) == pytest.approx(1 / (1 + np.exp(-margins)))

@@ -81,5 +81,6 @@ def test_the_query_describes_every_document(spark, data_dir):
     rows = shuffled_shards(spark, str(data_dir / "sf0.01")).collect()
     source = pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist()
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in source}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items())
+    expected = [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert_even_and_gapless(rows, 16)

@@ -27,7 +27,8 @@ def test_pages_that_quote_records_survive_a_round_trip(spark, tmp_path, gzip_lev
     texts = [*ODD_TEXTS, quoted * 60, "x" + quoted[:-4], "WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"]
     texts += [prose(chance, 100) for _ in range(20)]
     rows = [(key, f"http://example.com/é/{key}" if key else None, text) for key, text in enumerate(texts * 2)]
-    folder, crawl = str(tmp_path / "with blank"), with_columns_named(pages(spark, rows), "payload", "digest")
+    folder = str(tmp_path / "with blank")
+    crawl = with_columns_named(pages(spark, rows), "payload", "digest", "meta.url")
     write_archives(crawl, folder, gzip_level=gzip_level, file_bytes=90_000)
     found = by_id(resolve_revisits(read_archives(spark, folder, range_bytes)), "page_id")
     assert len(found) == len(rows)
