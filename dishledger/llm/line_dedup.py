@@ -65,8 +65,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
     spokes = save(_spokes(suspects, rule), "spokes")
     involved = corpus_sized(spokes.selectExpr("explode(array(line, hub)) AS line").distinct())
     suspects = save(suspects.join(involved, "line", "left_semi").dropDuplicates(["line"]), "suspects")
-    settled = _verified(spokes.groupBy("line").agg(F.min("hub").alias("other")), suspects, rule)
-    near = settled.union(_close_around_hubs(_open_groups(spokes, settled), suspects, rule))
+    earliest_hubs = spokes.groupBy("line").agg(F.min("hub").alias("other"))
+    settled = _verified(earliest_hubs, suspects, rule)
+    near = settled.union(_close_around_hubs(_open_groups(spokes, earliest_hubs, settled), suspects, rule))
     return copies.union(suspects.drop("text").join(corpus_sized(near), "line", "left_semi").select(_PLACE))
 
 
@@ -109,12 +110,19 @@ def _spokes(lines: DataFrame, rule: EditRule) -> DataFrame:
     return shared.join(hubs, "key").where("hub < line").select("line", "hub").distinct()
 
 
-def _open_groups(spokes: DataFrame, settled: DataFrame) -> DataFrame:
-    """Each hub that has an unsettled line, with itself and all its lines, and whether each `is_open`."""
+def _open_groups(spokes: DataFrame, earliest_hubs: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each hub that has an unsettled line, with itself and all its lines, and whether each `is_open`.
+
+    Near copies are hubs of each other. So each group moves whole to its hub's own earliest hub, which leaves a line
+    in few groups and parts no pair.
+    """
     marked = spokes.join(corpus_sized(settled.selectExpr("line", "false AS is_open")), "line", "left").fillna(True)
-    hubs = save(marked.where("is_open").select("hub").distinct(), "open-hubs")
-    members = marked.join(corpus_sized(hubs), "hub")
-    return members.unionByName(hubs.selectExpr("hub", "hub AS line", "false AS is_open"))
+    hubs = marked.where("is_open").select("hub").distinct()
+    hubs = hubs.join(corpus_sized(earliest_hubs.toDF("hub", "other")), "hub", "left")
+    hubs = save(hubs.selectExpr("hub", "coalesce(other, hub) AS centre"), "open-hubs")
+    members = marked.join(corpus_sized(hubs), "hub").selectExpr("centre AS hub", "line", "is_open")
+    with_hubs = members.union(hubs.selectExpr("centre", "hub", "false"))
+    return with_hubs.groupBy("hub", "line").agg(F.bool_or("is_open").alias("is_open"))
 
 
 def _close_around_hubs(members: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:
