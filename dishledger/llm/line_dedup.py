@@ -88,8 +88,8 @@ def _exact_repeats(places: DataFrame) -> DataFrame:
 def _sharing_a_run(lines: DataFrame) -> DataFrame:
     """The places of the lines that have a key in common with a different line."""
     n_keys = lines.selectExpr("coalesce(sum(size(keys)), 0)").first()[0]
-    sharing = shared_holdings(lines.selectExpr("digest_a AS owner", "keys"), n_keys, with_keys=False).toDF("digest_a")
-    return lines.drop("keys").join(corpus_sized(sharing), "digest_a", "left_semi").select(_PLACE)
+    sharing = shared_holdings(lines.select("digest_a", "keys"), line_variants.run_keys, n_keys, with_keys=False)
+    return lines.drop("keys").join(corpus_sized(sharing.toDF("digest_a")), "digest_a", "left_semi").select(_PLACE)
 
 
 def _numbered_with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -103,9 +103,9 @@ def _numbered_with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _spokes(lines: DataFrame, rule: EditRule) -> DataFrame:
     """Each `line` with each earlier `hub` of one of its variants."""
-    variants = map_slices(lines, partial(line_variants.deletion_variants, rule), "owner long, keys array<long>")
     about_words = lines.selectExpr("coalesce(sum(octet_length(text)), 0) DIV 5").first()[0]
-    shared = save(shared_holdings(variants, about_words).withColumnRenamed("owner", "line"), "variants")
+    shared = shared_holdings(lines.select("line", "text"), partial(line_variants.deletion_variants, rule), about_words)
+    shared = save(shared.withColumnRenamed("owner", "line"), "variants")
     hubs = corpus_sized(splittable(shared.groupBy("key").agg(F.min("line").alias("hub"))))
     return shared.join(hubs, "key").where("hub < line").select("line", "hub").distinct()
 

@@ -22,7 +22,7 @@ from dishledger.llm.arrays import (
     sums,
     word_hashes,
 )
-from dishledger.llm.steps import Columns
+from dishledger.llm.steps import Columns, slices
 
 _WORDS_PER_EDIT = 20
 # These three only steer the search; the result does not depend on them.
@@ -75,12 +75,19 @@ def describe_lines(rule: EditRule, docs: pa.RecordBatch) -> Iterator[Columns]:
     ]
 
 
-def deletion_variants(rule: EditRule, lines: pa.RecordBatch) -> Iterator[Columns]:
-    """Each `line`, maybe several times, with a list of the hashes of its variants."""
-    words = word_hashes(lines["text"])
-    for numbers, keys in chain(_whole_line_variants(rule, words), _segment_variants(rule, _occurrences(words))):
-        offsets = np.flatnonzero(np.diff(numbers, prepend=-1, append=-2))
-        yield [lines["line"].take(numbers[offsets[:-1]]), list_array(keys.view(np.int64), offsets)]
+def run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `keys` of described lines, each with its line's digest."""
+    for lines in slices(batches, "keys", _VARIANTS_AT_ONCE):
+        keys = lines["keys"]
+        yield keys.flatten().to_numpy(), np.repeat(lines["digest_a"].to_numpy(), keys.value_lengths().to_numpy())
+
+
+def deletion_variants(rule: EditRule, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all variants, each with its `line`."""
+    for lines in slices(batches):
+        words = word_hashes(lines["text"])
+        for numbers, keys in chain(_whole_line_variants(rule, words), _segment_variants(rule, _occurrences(words))):
+            yield keys.view(np.int64), lines["line"].to_numpy()[numbers]
 
 
 def close_lines(rule: EditRule, pairs: pa.RecordBatch) -> Iterator[Columns]:

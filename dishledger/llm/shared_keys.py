@@ -1,11 +1,11 @@
 """Find the hashes that several owners hold, where most hashes occur once.
 
-The input has an `owner` and its `keys`, which are 64-bit hashes. Keys travel as arrays, one per range of keys,
-rather than as a row each. Every step passes on only one owner per key and reports the others, so however common
-a key is, a task holds no more than the distinct keys of its range.
+Keys are 64-bit hashes. They travel as arrays, one per range of keys, rather than as a row each. Every step passes
+on only one owner per key and reports the others, so however common a key is, a task holds no more than the distinct
+keys of its range.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -14,19 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dishledger.llm.arrays import list_array
-from dishledger.llm.steps import Columns, map_batches, slices
+from dishledger.llm.steps import Columns, map_batches
 
-_KEYS_PER_PART = 1 << 20
+_KEYS_PER_PART = 1 << 19
 
+# Turns a task's rows into pairs of moderately long arrays: some keys, and the owner of each.
+type KeyMaker = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
 
-def shared_holdings(rows: DataFrame, about_keys: int, with_keys: bool = True) -> DataFrame:
+
+def shared_holdings(rows: DataFrame, make_keys: KeyMaker, about_keys: int, with_keys: bool = True) -> DataFrame:
     """Each `key` that has several owners with each `owner`, maybe repeatedly. Without `with_keys`, just those owners.
 
     `about_keys` is roughly how many keys the `rows` have in all. It only sizes the tasks.
     """
     parts = max(about_keys // _KEYS_PER_PART + 1, rows.sparkSession.sparkContext.defaultParallelism)
     schema = "part int, keys array<long>, owners array<long>, found_keys array<long>, found_owners array<long>"
-    dealt = map_batches(rows.select("owner", "keys"), partial(_deal, parts, with_keys), schema)
+    dealt = map_batches(rows, partial(_deal, make_keys, parts, with_keys), schema)
     found = map_batches(dealt.repartitionById(parts, "part"), partial(_gather, with_keys), "key long, owner long")
     return found if with_keys else found.drop("key")
 
@@ -50,12 +53,24 @@ class _Holdings(NamedTuple):
         return firsts, found if with_keys else found.take(np.unique(found.owners, return_index=True)[1])
 
 
-def _deal(parts: int, with_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _in_chunks(pieces: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[_Holdings]:
+    """Join up keys and their owners until there are `size` of them."""
+    pending, count = [], 0
+    for keys, owners in pieces:
+        pending.append((keys, owners))
+        count += len(keys)
+        if count >= size:
+            yield _Holdings(*np.hstack(pending))
+            pending, count = [], 0
+    if count:
+        yield _Holdings(*np.hstack(pending))
+
+
+def _deal(make_keys: KeyMaker, parts: int, with_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A row per range of keys. What is already known to be shared rides along, spread evenly."""
     range_starts = np.array([part * 2**64 // parts - 2**63 for part in range(parts)])
-    for rows in slices(batches, "keys", _KEYS_PER_PART):
-        owners = np.repeat(rows["owner"].to_numpy(), rows["keys"].value_lengths().to_numpy())
-        firsts, found = _Holdings(rows["keys"].flatten().to_numpy(), owners).thin_out(with_keys)
+    for chunk in _in_chunks(make_keys(batches), _KEYS_PER_PART // 2):
+        firsts, found = chunk.thin_out(with_keys)
         by_key = np.append(np.searchsorted(firsts.keys, range_starts), len(firsts.keys))
         evenly = np.arange(parts + 1) * len(found.keys) // parts
         filled = np.flatnonzero(np.diff(by_key + evenly)).astype(np.int32)
@@ -64,15 +79,8 @@ def _deal(parts: int, with_keys: bool, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _gather(with_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pending, unsorted = [], 0
+    seen = _Holdings(*np.empty((2, 0), np.int64))
     for batch in batches:
-        keys, owners, *found = (lists.flatten().to_numpy() for lists in batch.drop_columns("part").columns)
-        yield found
-        pending.append((keys, owners))
-        unsorted += len(keys)
-        if unsorted > 2 * _KEYS_PER_PART:
-            firsts, found = _Holdings(*np.hstack(pending)).thin_out(with_keys)
-            pending, unsorted = [firsts], 0
-            yield found
-    if unsorted:
-        yield _Holdings(*np.hstack(pending)).thin_out(with_keys)[1]
+        keys, owners, *found_earlier = (lists.flatten().to_numpy() for lists in batch.drop_columns("part").columns)
+        seen, found = _Holdings(*np.hstack([seen, (keys, owners)])).thin_out(with_keys)
+        yield from (found_earlier, found)
