@@ -48,6 +48,15 @@ class Folder:
         self._system.deleteOnExit(self._locate(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder, which is removed again when the block ends."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._hadoop_path(path), True)
+
     def rename(self, name: str, new_name: str) -> bool:
         """Rename a file or folder, unless the new name is taken."""
         return not self.exists(new_name) and self._system.rename(self._locate(name), self._locate(new_name))
