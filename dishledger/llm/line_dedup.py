@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from dishledger.llm import line_variants
 from dishledger.llm.line_variants import EditRule
 from dishledger.llm.shared_keys import shared_holdings
-from dishledger.llm.steps import corpus_sized, identified_texts, map_slices, own_columns, save, unused_name
+from dishledger.llm.steps import (
+    corpus_sized,
+    identified_texts,
+    map_slices,
+    own_columns,
+    save,
+    save_only_result,
+    unused_name,
+)
 from dishledger.operators.lookups import splittable
 from dishledger.operators.ordering import number_rows
 
@@ -56,7 +64,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
     or, unless that is 0, by one for every 20 words of the longer line if these are more.
     The earlier line counts even if it is itself a repeat.
     """
-    rule, texts = EditRule(max_edits, min_words), identified_texts(docs)
+    find = partial(_repeats, identified_texts(docs), EditRule(max_edits, min_words))
+    return save_only_result(docs.sparkSession, find, "repeated-lines")
+
+
+def cut_from(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` of each of the `docs` whose lines all occur in the text that has this id in `originals`."""
+    line_hashes = "array_distinct(transform(split(text, '\\n'), line -> xxhash64(line)))"
+    left, whole = (identified_texts(rows).selectExpr("doc_id", line_hashes).distinct() for rows in (docs, originals))
+    both = left.toDF("doc_id", "left").join(corpus_sized(whole.toDF("doc_id", "whole")), "doc_id")
+    return both.where(F.size(F.array_except("left", "whole")) == 0).select("doc_id")
+
+
+def _repeats(texts: DataFrame, rule: EditRule) -> DataFrame:
     lines = save(map_slices(texts, partial(line_variants.describe_lines, rule), _LINE_SCHEMA), "lines")
     copies = save(_exact_repeats(lines.drop("keys")), "copies")
     suspects = _sharing_a_run(lines).join(corpus_sized(copies), _PLACE, "left_anti").distinct()
@@ -71,14 +91,6 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
     return copies.union(suspects.drop("text").join(corpus_sized(near), "line", "left_semi").select(_PLACE))
 
 
-def cut_from(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The `doc_id` of each of the `docs` whose lines all occur in the text that has this id in `originals`."""
-    line_hashes = "array_distinct(transform(split(text, '\\n'), line -> xxhash64(line)))"
-    left, whole = (identified_texts(rows).selectExpr("doc_id", line_hashes).distinct() for rows in (docs, originals))
-    both = left.toDF("doc_id", "left").join(corpus_sized(whole.toDF("doc_id", "whole")), "doc_id")
-    return both.where(F.size(F.array_except("left", "whole")) == 0).select("doc_id")
-
-
 def _exact_repeats(places: DataFrame) -> DataFrame:
     holders = places.groupBy(_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("lines"))
     repeated = corpus_sized(save(holders.where("lines > 1").drop("lines"), "repeated"))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
 from functools import cache
 from importlib import resources
 from itertools import pairwise
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dishledger.files import Folder, scratch_folder
+from dishledger.files import Folder, checkpoint_root, scratch_folder
 
 SLICE_BYTES = 1 << 20
 
 _ID_SLOTS = 1 << 21
 _ARCHIVE = "dishledger.zip"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 type Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -50,7 +52,7 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     Nothing can need the shuffle files behind a saved table again, so Spark is told to drop them at once.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = f"{Folder(spark, _WORKING_FOLDER.get() or checkpoint_root(spark)).make_temporary(purpose)}/rows"
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
@@ -60,6 +62,17 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_only_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Save what `compute` returns, and then free the disk of the tables that it has saved on its way."""
+    with Folder(spark, checkpoint_root(spark)).temporary("working") as working:
+        token = _WORKING_FOLDER.set(working)
+        try:
+            rows = compute()
+        finally:
+            _WORKING_FOLDER.reset(token)
+        return save(rows, purpose)
+
+
 def corpus_sized(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the corpus. It is never broadcast, so every size runs the same plan."""
     return rows.hint("merge")
