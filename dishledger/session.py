@@ -19,6 +19,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes rejected rows and those of a few periods to separate folders, which needs no sort if all are open.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A merge caches its batch. A small one must not keep a partition, and get a file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing a year of daily partitions takes less time than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 
@@ -54,8 +58,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Parsing JSON costs far more than starting a task, so even small tables are split over the cores.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        # Listing a year of daily partitions takes less time than starting a job to do so.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
         # Streams keep a row per account for ever, which must not have to fit the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }
