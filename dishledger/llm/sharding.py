@@ -7,12 +7,19 @@ order of the corpus equally likely. The records cross the network once, and no t
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from dishledger.llm.steps import corpus_sized, own_columns, save
 from dishledger.operators.lookups import lookup_table
 
 # What a record takes in memory besides its values, so that a bucket of tiny records stays small too.
 _RECORD_BYTES = 256
+_NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def shuffle_into_shards(records: DataFrame, shards: int = 16, seed: int = 0, bucket_bytes: int = 64 << 20) -> DataFrame:
@@ -83,12 +90,19 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
 
 
 def _fingerprinted(records: DataFrame, seed: int) -> DataFrame:
-    """Each row as one `record`, with a seeded `fingerprint` of its values and about its `size` in memory."""
-    values = [column.cast("string") for column in own_columns(records)]
-    lengths = [F.coalesce(F.octet_length(value), F.lit(-1)).cast("long") for value in values]
+    """Each row as one `record`, with a seeded `fingerprint` of its values and about its `size` in memory.
+
+    Rows with one fingerprint are taken for copies. It has 128 bits, since 64 would collide among a few billion rows.
+    """
+    values = [
+        F.to_json(column, _LOSSLESS_JSON) if isinstance(field.dataType, _NESTED_TYPES) else column
+        for column, field in zip(own_columns(records), records.schema)
+    ]
+    lengths = [F.coalesce(F.octet_length(value.cast("string")), F.lit(-1)).cast("long") for value in values]
+    halves = (F.xxhash64(F.lit(f"{seed} {half}"), *values, *lengths).alias(half) for half in ("high", "low"))
     return records.select(
         F.struct("*").alias("record"),
-        F.xxhash64(F.lit(seed).cast("long"), *values, *lengths).alias("fingerprint"),
+        F.struct(*halves).alias("fingerprint"),
         sum(lengths, F.lit(_RECORD_BYTES)).alias("size"),
     )
 

@@ -61,6 +61,18 @@ def test_odd_rows_and_columns_are_written_whole_and_files_hold_the_slots_in_orde
         assert slots == list(range(len(slots)))
 
 
+def test_different_rows_that_print_alike_are_not_taken_for_copies(spark):
+    # In the session's zone the clocks go back between the first two moments, so both read 01:30.
+    docs = spark.sql("""
+        SELECT tags, timestamp_seconds(second) AS seen, map('at', timestamp_micros(micros)) AS meta FROM VALUES
+            (array('a', 'b'), 1730611800, 1), (array('a', 'b'), 1730615400, 1), (array('a', 'b'), 1730611800, 2),
+            (array('a, b'), 1730611800, 1), (array('null'), 0, 1), (array(string(NULL)), 0, 1)
+        AS docs(tags, second, micros)""")
+    exact = "tags", "unix_seconds(seen)", "unix_micros(meta.at)"
+    found, given = (Counter(map(str, rows.selectExpr(*exact).collect())) for rows in (shuffle_into_shards(docs), docs))
+    assert found == given and len(found) == 6
+
+
 def test_a_row_that_fills_half_the_table_is_spread_over_all_buckets(spark):
     docs = spark.range(8_000).selectExpr("IF(id % 2 = 0, 0, id) AS doc_id", "'same' AS text")
     sharded = shuffle_into_shards(docs, shards=8)
