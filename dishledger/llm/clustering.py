@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt
+from math import inf, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from dishledger.llm.arrays import list_array
 from dishledger.llm.steps import Columns, add_columns, map_batches, save, slices
 
 _EXACT_SUM = "decimal(38,0)"
+_LARGEST_LONG = 2**63 - 1
 _PIVOT_CANDIDATES = 512
 _BOUNDS_AT_ONCE = 1 << 20
 # Pivot distances are rounded square roots. A bound gives way by this share of them, far more than rounding can add.
@@ -41,14 +42,13 @@ class Grid:
     def snap(self, embeddings: DataFrame) -> DataFrame:
         """`vec_id` and the integer `vector` of each usable row of (`vec_id`, `embedding`).
 
-        A row is left out if it has no id or another length, or a component that is null, not finite or so large
-        (about two million on the default grid) that a squared distance might not fit 64 bits.
+        A row is left out if it has no id or another length, or a component that has no 64-bit integer: one that is
+        null, not finite or, on the default grid, beyond 1.4e17.
         """
-        limit = isqrt(2**62 // self.dimensions) // 2
-        in_range = f"forall(embedding, x -> abs(double(x) * {self.scale}) < {limit})"
+        in_range = f"forall(embedding, x -> abs(double(x) * {self.scale}) < {_LARGEST_LONG}D)"
         usable = f"vec_id IS NOT NULL AND size(embedding) = {self.dimensions} AND {in_range}"
         return embeddings.where(usable).selectExpr(
-            "bigint(vec_id) AS vec_id", f"transform(embedding, x -> int(floor(double(x) * {self.scale}))) AS vector"
+            "bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor(double(x) * {self.scale})) AS vector"
         )
 
 
@@ -64,7 +64,7 @@ class Centroids:
     """Integer centroids, numbered from 0, with their distances to the pivots."""
 
     def __init__(self, points: np.ndarray, pivots: np.ndarray):
-        self.points, self.pivots = points, pivots
+        self.points, self.pivots = _exact(points), pivots
         self._to_pivots = pivot_distances(points, pivots)
 
     def nearest(self, vectors: np.ndarray, to_pivots: np.ndarray) -> Nearest:
@@ -74,10 +74,12 @@ class Centroids:
             np.maximum(bounds, np.abs(own[:, None] - theirs), out=bounds)
         bounds -= _ROUNDING * (to_pivots.max(axis=1)[:, None] + self._to_pivots.max(axis=1))
 
-        cluster, distance = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.iinfo(np.int64).max)
+        vectors, cluster = _exact(vectors), np.zeros(len(vectors), np.int32)
+        integers = np.result_type(vectors, self.points)
+        distance = np.full(len(vectors), _LARGEST_LONG if integers == np.int64 else inf, integers)
         searching, measured = np.arange(len(vectors)), 0
         for candidates in np.argsort(bounds, axis=1).T:
-            searching = searching[bounds[searching, candidates[searching]] <= np.sqrt(distance[searching])]
+            searching = searching[bounds[searching, candidates[searching]] <= _root(distance[searching])]
             if not len(searching):
                 break
             tried = candidates[searching]
@@ -93,7 +95,10 @@ class Centroids:
 
 
 class Clustering(NamedTuple):
-    """The final `centroids`, and the `vec_id`, `cluster` and squared `distance` of all `members`."""
+    """The final `centroids`, and the `vec_id`, `cluster` and squared `distance` of all `members`.
+
+    A distance that does not fit 64 bits is null. It has still decided the cluster exactly.
+    """
 
     centroids: Centroids
     members: DataFrame
@@ -103,7 +108,8 @@ class Clustering(NamedTuple):
 
         A sum that does not fit 64 bits is null.
         """
-        sums = self.members.groupBy("cluster").agg(F.sum(F.col("distance").cast(_EXACT_SUM)).alias("summed"))
+        summed = f"sum(coalesce(CAST(distance AS {_EXACT_SUM}), {_LARGEST_LONG + 1})) AS summed"
+        sums = self.members.groupBy("cluster").agg(F.expr(summed))
         one_row_per_cluster = sums.select(
             "cluster",
             F.expr("try_cast(summed AS long) AS cluster_inertia"),
@@ -141,28 +147,40 @@ def cluster_vectors(
 
 def spread_out(points: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` of the points, each the farthest from those before it. Such pivots give the tightest bounds."""
-    chosen, to_chosen = [], np.full(len(points), np.iinfo(np.int64).max)
+    chosen, to_chosen = [], np.full(len(points), inf)
     while len(chosen) < count and to_chosen.any():
         chosen.append(to_chosen.argmax())
-        to_chosen = np.minimum(to_chosen, _squared_distances(points, points[chosen[-1]]))
+        to_chosen = np.minimum(to_chosen, pivot_distances(points, points[chosen[-1:]]).ravel())
     return points[chosen]
 
 
 def pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The Euclidean distance of each point (a row) to each pivot (a column)."""
-    return np.sqrt([_squared_distances(points, pivot) for pivot in pivots]).reshape(len(pivots), len(points)).T
+    points, pivots = _exact(points), _exact(pivots)
+    return np.reshape([_root(_squared_distances(points, pivot)) for pivot in pivots], (len(pivots), len(points))).T
 
 
 def _moved_to_means(table: DataFrame, centroids: Broadcast) -> Centroids:
-    per_task = map_batches(table, partial(_sum_members, centroids), "cluster long, members long, sums array<long>")
+    schema = f"cluster long, members long, sums array<{_EXACT_SUM}>"
+    per_task = map_batches(table, partial(_sum_members, centroids), schema)
     components = per_task.selectExpr("cluster", "members", "posexplode(sums) AS (axis, summed)")
-    totals = components.groupBy("cluster", "axis").agg(F.sum(F.col("summed").cast(_EXACT_SUM)), F.sum("members"))
-    points = centroids.value.points.copy()
+    totals = components.groupBy("cluster", "axis").agg(F.sum("summed"), F.sum("members"))
+    points = centroids.value.points.astype(np.int64)
     for cluster, axis, summed, members in totals.collect():
         points[cluster, axis] = int(summed) // members
     return Centroids(points, centroids.value.pivots)
 
 
+def _exact(points: np.ndarray) -> np.ndarray:
+    """The points as they are, or as Python's unbounded integers if a squared distance might overflow 64 bits."""
+    limit = isqrt(_LARGEST_LONG // 2 // points.shape[1]) // 2
+    return points if np.abs(points).max(initial=0) <= limit else points.astype(object)
+
+
+def _root(squares: np.ndarray) -> np.ndarray:
+    return np.sqrt(squares.astype(np.float64))
+
+
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     differences = points - others
     return np.einsum("ij,ij->i", differences, differences)
@@ -188,15 +206,18 @@ def _searched(
 
 
 def _sum_members(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals = np.zeros_like(centroids.value.points)
+    totals = np.zeros(centroids.value.points.shape, object)
     members = np.zeros(len(totals), np.int64)
     for _, vectors, nearest in _searched(centroids.value, batches):
-        np.add.at(totals, nearest.cluster, vectors)
-        members += np.bincount(nearest.cluster, minlength=len(members))
+        by_cluster = np.argsort(nearest.cluster)
+        present, starts, sizes = np.unique(nearest.cluster[by_cluster], return_index=True, return_counts=True)
+        totals[present] += np.add.reduceat(_exact(vectors[by_cluster]), starts)
+        members[present] += sizes
     filled = np.flatnonzero(members)
-    yield [filled, members[filled], list_array(totals[filled].ravel(), np.arange(len(filled) + 1) * totals.shape[1])]
+    yield [filled, members[filled], totals[filled].tolist()]
 
 
 def _assign(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for ids, _, nearest in _searched(centroids.value, batches):
-        yield [ids, nearest.cluster, nearest.distance]
+        fitting = np.minimum(nearest.distance, _LARGEST_LONG).astype(np.int64)
+        yield [ids, nearest.cluster, pa.array(fitting, mask=nearest.distance > _LARGEST_LONG)]
