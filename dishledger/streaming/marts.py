@@ -25,7 +25,6 @@ from dishledger.sources.landing import DELIVERY_FEED, LOYALTY_OUTBOX
 from dishledger.sources.payloads import DELIVERY, PAYMENT_EVENT
 from dishledger.streaming.sink import merge_polls
 from dishledger.warehouse import core_jobs, tables
-from dishledger.warehouse.cursors import past_position
 from dishledger.warehouse.mart_jobs import refresh_ledger, refresh_settlement
 from dishledger.warehouse.store import Transaction, Warehouse
 from dishledger.warehouse.table import Merge, Table
@@ -83,11 +82,7 @@ def _payments_writer(
 def _merge_payments(tx: Transaction, events: DataFrame, waiting: Table) -> DataFrame:
     """Judge the waiting payments and the new ones. Returns the stored orders that they touch."""
     landed = accepted(staging.events(events)).where(f"event_type = '{PAYMENT_EVENT}'")
-    payments = tx.read(waiting).unionByName(landed)
-    touched = core_jobs.merge_payments(tx, payments)
-    # The cursor stands at the last payment accepted, so all that lie past it were rejected.
-    tx.merge(waiting, past_position(payments, "id", tx.cursor(tables.FACT_PRODUCT_SALES.name)))
-    return touched
+    return core_jobs.merge_payments(tx, tx.read(waiting).unionByName(landed), waiting)
 
 
 def _merge_deliveries(tx: Transaction, polls: DataFrame) -> DataFrame:

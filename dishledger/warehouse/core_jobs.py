@@ -91,8 +91,8 @@ def load_sales(tx: Transaction) -> None:
     merge_payments(tx, past_position(tx.read(tables.STG_EVENTS), "id", tx.cursor(tables.FACT_PRODUCT_SALES.name)))
 
 
-def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
-    """Upsert the payments past the cursor into the sales fact.
+def merge_payments(tx: Transaction, staged_events: DataFrame, waiting: Table | None = None) -> DataFrame:
+    """Upsert the payments past the cursor into the sales fact, and leave in `waiting` the events still past it then.
 
     Returns the stored orders that any of the events name, even those that another job has loaded already.
     """
@@ -104,11 +104,13 @@ def merge_payments(tx: Transaction, staged_events: DataFrame) -> DataFrame:
     verdicts = facts.payment_verdicts(new).selectExpr("*", f"{tx.load_no} AS load_no")
     # A payment without lines is no sale, but it is accepted. So it is the verdicts that move the cursor.
     last_accepted = {table.name: "max(IF(rejection IS NULL, event_id, NULL))"}
-    run_together(
-        tx.spark,
-        lambda: tx.load(table, facts.sales(new), cursor=None),
-        lambda: tx.merge(tables.PAYMENT_VERDICTS, verdicts, cursors=last_accepted),
-    )
+
+    def record_verdicts() -> None:
+        tx.merge(tables.PAYMENT_VERDICTS, verdicts, cursors=last_accepted)
+        if waiting:
+            tx.merge(waiting, past_position(staged_events, "id", tx.cursor(table.name)))
+
+    run_together(tx.spark, lambda: tx.load(table, facts.sales(new), cursor=None), record_verdicts)
     return merge.with_keys(orders, resolved, ["order_sk"])
 
 
