@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from pathlib import Path
 from typing import Any
 
@@ -14,6 +15,15 @@ from pyspark.sql import functions as F
 
 _CHECKPOINT_SETUP = threading.Lock()
 
+# On a mounted disk Hadoop gives each file a checksum file, and without its native library starts `chmod` for both.
+# Parquet pages carry checksums of their own. Reading ranges on other threads pays only over a network.
+_MOUNTED_DISK_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
@@ -31,6 +41,11 @@ class Folder:
         """The folder with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._hadoop_path(self.root)).toString()
 
+    @cached_property
+    def parquet_options(self) -> dict[str, str]:
+        """The options with which Parquet is best read and written on this folder's kind of storage."""
+        return _MOUNTED_DISK_OPTIONS if self.qualified_root().startswith("file:") else {}
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 

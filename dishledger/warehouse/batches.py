@@ -15,6 +15,7 @@ from dishledger.warehouse.layout import REJECTED, Layout, partition_names, perio
 from dishledger.warehouse.table import FIRST_LOAD, ROW_ID, WITHHELD, Merge, Table
 
 _JSON_ROWS_PER_GROUP = 8_192
+_INDEXED_ROWS_PER_PAGE = 1_024
 
 
 class ConstraintError(Exception):
@@ -67,6 +68,9 @@ class BatchWriter:
         elif self.table.partitioning or "bucket" in place:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", *place).sortWithinPartitions(*self._file_order)
+        elif self.table.indexed:
+            # Each file may span all keys, but once it is sorted, its page index leads a lookup to a few pages.
+            placed = placed.sortWithinPartitions(*self._file_order)
         return self._write(placed, measures)
 
     def merge(self, stored: DataFrame, rows: DataFrame) -> Batch:
@@ -159,7 +163,8 @@ class BatchWriter:
             options[f"parquet.bloom.filter.enabled#{key}"] = True
             options[f"parquet.bloom.filter.candidates.number#{key}"] = 10
             options["parquet.bloom.filter.adaptive.enabled"] = True
-        return options
+            options["parquet.page.row.count.limit"] = _INDEXED_ROWS_PER_PAGE
+        return options | self.root.parquet_options
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:

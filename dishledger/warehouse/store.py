@@ -73,9 +73,10 @@ class Snapshot:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         paths, day = map(self.folder.path, folders), table.day_column
+        reader = self.spark.read.options(**self.folder.parquet_options)
         if day is None:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        reader = self.spark.read.schema(f"{table.schema}, write string, period date")
+            return reader.schema(table.schema).parquet(*paths)
+        reader = reader.schema(f"{table.schema}, write string, period date")
         partitioned = reader.option("basePath", self.folder.path(table.name)).parquet(*paths)
         return partitioned.selectExpr(*(f"period AS {day}" if name == day else name for name in table.columns))
 

@@ -60,8 +60,9 @@ class Table:
     Every column is required unless listed in `nullable`. `key` and `surrogate` are each unique; a log has no key.
     `checks` are SQL conditions on a row. For each of its `parents`, the table has a column that is named like that
     parent's surrogate key and points at it. `lineage` columns say where a row's values came from: they are kept
-    up to date, but a change in them alone is not counted as an update. An `indexed` table has Parquet Bloom
-    filters on its key. One that `holds_json` has small row groups, since its rows cost far more to parse than to read.
+    up to date, but a change in them alone is not counted as an update. The files of an `indexed` table are sorted by
+    its key, in small pages and with Parquet Bloom filters. One that `holds_json` has small row groups, since its rows
+    cost far more to parse than to read.
     """
 
     name: str

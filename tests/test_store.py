@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dishledger.files import Folder
 from dishledger.operators.lookups import Probe, key_set
@@ -223,6 +224,29 @@ def test_a_few_old_keys_do_not_make_a_lookup_read_all_history_since(spark, wareh
         assert rows_scanned(found) <= 400
 
 
+def test_a_large_poll_reads_only_the_newest_pages_of_a_table_that_was_loaded_at_once(spark, warehouse):
+    table = Table("tickets", {"id": "string", "seat": "bigint"}, key=("id",), merge=Merge.INSERT_MISSING, indexed=True)
+    tickets = spark.range(100_000).selectExpr("format_string('%06d', id) AS id", "id AS seat")
+    with warehouse.transaction() as tx:
+        tx.merge(table, tickets.repartition(2, "seat").sortWithinPartitions(F.hash("seat")))
+    wanted = tickets.where("seat >= 98000")
+    found = Probe.of(wanted, "id").narrow(warehouse.read(table))
+    assert_same_rows(found, wanted)
+    assert rows_scanned(found) < 10_000
+
+
+def test_a_damaged_page_is_noticed_without_checksum_files(warehouse):
+    merge_into(warehouse, ITEMS, ("a", 1, 1))
+    [file] = Path(warehouse.folder.path(ITEMS.name)).rglob("*.*")
+    stock = pq.read_metadata(file).row_group(0).column(2)
+    # The damage is made up for the test: one bit of the stored stock flips.
+    content = bytearray(file.read_bytes())
+    content[stock.data_page_offset + stock.total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        warehouse.read(ITEMS).collect()
+
+
 def test_keys_with_quotes_and_other_odd_text_are_found_again(warehouse):
     table = replace(ITEMS, merge=Merge.INSERT_MISSING)
     rows = [(key, None, 1) for key in ("", "it's", "back\\slash", "${spark.master}", "two\nlines\n", "é😀")]
