@@ -30,6 +30,8 @@ RECORD_SCHEMA = (
     "date string, declared_digest string, payload binary"
 )
 _PLACE = ["path", "offset"]
+_ACCEPTED = "accepted"
+_RANGES_PER_TASK = 64
 
 
 def write_archives(
@@ -45,34 +47,38 @@ def write_archives(
     The payload is the html in UTF-8, empty for a null. Of pages with equal payloads of at least
     `min_revisit_bytes`, the smallest id is the response and the others revisit it. Rows without an id are
     skipped, and a repeated row is written again. Without `gzip_level` the files are plain. They appear
-    only once every task has succeeded, so a task that was retried leaves no second copy.
+    all at once, by the rename of one new subfolder, so neither a retried task nor a stopped job leaves a part.
     """
     target, date = Folder(pages.sparkSession, folder), (captured_at or datetime.now(UTC)).astimezone(UTC)
-    target.make("_drafts")
+    crawl = f"{date:%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+    target.make(f"_drafts/{crawl}/{_ACCEPTED}")
+    drafts = f"{target.qualified_root()}/_drafts/{crawl}"
     rows = pages.where("page_id IS NOT NULL").selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     marked = rows.join(lookup_table(_revisits(rows, min_revisit_bytes)), "page_id", "left")
     write = partial(
         _write_drafts,
-        folder=f"{target.qualified_root()}/_drafts",
+        folder=drafts,
         date=f"{date:%Y-%m-%dT%H:%M:%SZ}",
         gzip_level=gzip_level,
         file_bytes=file_bytes,
     )
     needed = marked.withColumn("payload", F.expr("IF(original_id IS NULL, payload, X'')"))
-    for (name,) in map_batches(needed, write, "name string").collect():
-        if not target.rename(f"_drafts/{name}", name):
-            raise OSError(f"Could not publish {target.path(name)}")
+    names = save(map_batches(needed, write, "name string"), "archive-names")
+    map_batches(names, partial(_accept_drafts, folder=drafts), "name string").write.format("noop").mode("append").save()
+    if not target.rename(f"_drafts/{crawl}/{_ACCEPTED}", crawl):
+        raise OSError(f"Could not publish {target.path(crawl)}")
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
-    """Every record of the `.warc` and `.warc.gz` files in `folder`, with the columns of `RECORD_SCHEMA`.
+    """Every record of the `.warc` and `.warc.gz` files under `folder`, with the columns of `RECORD_SCHEMA`.
 
     A file whose chain of records breaks fails the job with `CorruptArchiveError`, rather than losing its rest.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.selectExpr("path", "length", f"(length + {range_bytes - 1}) DIV {range_bytes} AS ranges")
     files = files.where("length > 0")
-    tasks, most_ranges = files.selectExpr("coalesce(sum(ranges), 1)", "coalesce(max(ranges), 1)").first()
+    all_ranges, most_ranges = files.selectExpr("coalesce(sum(ranges), 1)", "coalesce(max(ranges), 1)").first()
+    tasks = min(all_ranges, max(all_ranges // _RANGES_PER_TASK, 4 * spark.sparkContext.defaultParallelism))
 
     ranges = files.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes}L)) AS offset")
     jumps = map_batches(ranges.repartition(tasks), partial(_scan, range_bytes), "path string, offset long, target long")
@@ -128,6 +134,16 @@ def _write_drafts(
         yield [[name]]
 
 
+def _accept_drafts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
+    """Set the named files apart from those of failed attempts. A retry skips the files that it has moved before."""
+    system, root = file_system(folder)
+    for draft in _rows(batches):
+        name = draft["name"]
+        if not system.get_file_info(f"{root}/{_ACCEPTED}/{name}").is_file:
+            system.move(f"{root}/{name}", f"{root}/{_ACCEPTED}/{name}")
+        yield [[name]]
+
+
 @contextmanager
 def _open_range(path: str, offset: int, range_bytes: int) -> Iterator[ArchiveRange]:
     """The archive from `offset` to the end of the range in which that lies."""

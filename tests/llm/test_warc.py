@@ -4,11 +4,13 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from dishledger.files import Folder
 from dishledger.llm.queries import archived_pages
-from dishledger.llm.warc import read_archives, resolve_revisits, write_archives
+from dishledger.llm.warc import _accept_drafts, read_archives, resolve_revisits, write_archives
 from dishledger.llm.warc_records import format_record, gzip_member
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, with_columns_named
 
@@ -56,10 +58,30 @@ def test_a_broken_chain_fails_instead_of_losing_records(spark, tmp_path):
 
 def test_a_url_cannot_add_header_fields(spark, tmp_path):
     write_archives(pages(spark, [(1, "http://a/\r\nContent-Length: 0", "body"), (None, "", "no id")]), str(tmp_path))
-    [archive] = tmp_path.glob("*.warc.gz")
+    [archive] = tmp_path.rglob("*.warc.gz")
     assert b"WARC-Target-URI: http://a/%0D%0AContent-Length:%200\r\n" in gzip.decompress(archive.read_bytes())
 
 
+def test_a_stopped_write_publishes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    write_archives(pages(spark, [(0, None, "earlier crawl")]), str(tmp_path))
+    crawl = pages(spark, [(key, None, f"page {key}") for key in range(1, 6)])
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="Could not publish"):
+        stopped.setattr(Folder, "rename", lambda *_: False)
+        write_archives(crawl, str(tmp_path), file_bytes=1)
+    assert [row.page_id for row in read_archives(spark, str(tmp_path)).collect()] == [0]
+    write_archives(crawl, str(tmp_path), file_bytes=1)
+    assert sorted(row.page_id for row in read_archives(spark, str(tmp_path)).collect()) == list(range(6))
+
+
+def test_accepting_drafts_can_be_retried_and_leaves_out_failed_attempts(tmp_path):
+    (tmp_path / "accepted").mkdir()
+    for name in ("a.warc", "b.warc", "failed.warc"):
+        (tmp_path / name).write_text(name)
+    for names in (["a.warc"], ["a.warc", "b.warc"]):
+        list(_accept_drafts(iter([pa.record_batch({"name": names})]), f"file:{tmp_path}"))
+    assert sorted(file.read_text() for file in (tmp_path / "accepted").iterdir()) == ["a.warc", "b.warc"]
+
+
 @pytest.mark.parametrize("sizes", [[], [(7, 100), (3, 100), (3, 100), (9, 100), (1, 99), (2, 99), (4, 0)]])
 def test_the_query_revisits_from_one_hundred_bytes(spark, tmp_path, sizes):
     crawl = pages(spark, [(key, None, "x" * size or None) for key, size in sizes])
