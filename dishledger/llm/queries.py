@@ -25,7 +25,7 @@ from dishledger.llm import (
     warc,
 )
 from dishledger.llm.boosting import Forest
-from dishledger.llm.steps import corpus_sized, save
+from dishledger.llm.steps import save, with_ids
 from dishledger.session import prepare
 
 
@@ -75,7 +75,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule measures and verdict. The trusted text is that of the documents labelled as good."""
     docs = _texts(spark, folder)
-    trusted = docs.join(corpus_sized(read_table(spark, folder, "labels").where("quality = 1")), "doc_id", "left_semi")
+    trusted = with_ids(docs, read_table(spark, folder, "labels").where("quality = 1"))
     return quality_rules.judge_documents(docs, quality_rules.fit_weights(trusted, docs))
 
 

@@ -79,16 +79,23 @@ def corpus_sized(rows: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is null or not among `ids`.
+    """The rows of `docs` whose `doc_id` is null or not among `ids`. Only rows that may match are shuffled."""
+    ids = save(ids.select("doc_id").distinct(), "dropped")
+    cleared, suspected = (_join_slots(docs, ids, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(suspected.join(corpus_sized(ids), "doc_id", "left_anti").select(own_columns(docs)))
 
-    The ids are hashed into a fixed number of slots, and the occupied slots are broadcast: a Bloom filter with one
-    hash. Only the rows that fall into one are shuffled to meet the ids, so a short list moves little text.
-    """
-    ids, name = save(ids.select("doc_id").distinct(), "dropped"), unused_name(docs, "slot")
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is among `ids`, which a null never is. Only rows that may match are shuffled."""
+    suspected = _join_slots(docs, ids, "left_semi")
+    return suspected.join(corpus_sized(ids.select("doc_id")), "doc_id", "left_semi").select(own_columns(docs))
+
+
+def _join_slots(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Filter `docs` by a Bloom filter with one hash: the occupied ones of a fixed number of slots are broadcast."""
+    name = unused_name(docs, "slot")
     slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_ID_SLOTS))
-    occupied = F.broadcast(ids.select(slot.alias(name)).distinct())
-    cleared, suspected = (docs.join(occupied, slot == F.col(name), how) for how in ("left_anti", "left_semi"))
-    return cleared.union(suspected.join(corpus_sized(ids), "doc_id", "left_anti").select(own_columns(docs)))
+    return docs.join(F.broadcast(ids.select(slot.alias(name)).distinct()), slot == F.col(name), how)
 
 
 def with_shared_key(rows: DataFrame) -> DataFrame:
