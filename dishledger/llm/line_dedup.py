@@ -10,8 +10,9 @@ Lines within the edit bound have a variant in common, and no step loses such a p
 3. Equal variants are joined. Their earliest holder is their hub, and each line is verified against its earliest hub.
    That settles all short lines and groups of near copies.
 4. A long line that is still open, such as a filled-in template, may be close to another line around the same hub. So
-   the join is repeated on variants of the words in which these lines differ from the hub, earliest holders first.
-   Only lines that this cannot tell apart, and that are not close to such a holder, meet each other.
+   the join is repeated on variants of the words in which these lines differ from the hub. A line is verified against
+   one holder per variant, likeliest first, and only if these fail against the earliest holder of each kind. Only
+   lines that this cannot tell apart, and that are not close to such a holder, meet each other.
 """
 
 from functools import partial
@@ -39,6 +40,8 @@ _DIGEST = ["digest_a", "digest_b"]
 _LINE_SCHEMA = "doc_id long, line_no int, digest_a long, digest_b long, keys array<long>"
 _MEMBER = ["hub", "line", "is_open", "reach", "hub_reach"]
 _DIFFERENCES_AT_ONCE = 10_000
+# Which of its offers a line tries in each turn. This only steers the search; the result does not depend on it.
+_TURNS = ("rank = 1", "rank BETWEEN 2 AND 5", "rank > 5")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
@@ -141,12 +144,51 @@ def _close_around_hubs(members: DataFrame, lines: DataFrame, rule: EditRule) ->
     """Each open `line` that is close to an earlier member of one of its groups."""
     variants, kind = save(_difference_variants(members, lines, rule), "variants"), ["key", "its_extra", "its_lacking"]
     holders = variants.selectExpr("key", "extra AS its_extra", "lacking AS its_lacking", "line AS other")
+    lines = save(lines.join(corpus_sized(variants.select("line").distinct()), "line", "left_semi"), "holders")
+    open_variants = variants.where("is_open")
+    matched = _verified_in_turns(save(_offers(open_variants, holders), "offers"), lines, rule)
+    unmatched = open_variants.join(corpus_sized(matched), "line", "left_anti")
     earliest = corpus_sized(splittable(holders.groupBy(kind).agg(F.min("other").alias("other"))))
-    may_be_close = "other < line AND extra + its_lacking <= reach AND lacking + its_extra <= reach"
-    met = save(variants.where("is_open").join(earliest, "key").where(may_be_close), "met")
+    met = save(unmatched.join(earliest, "key").where(_may_be_close()), "met")
+    if met.isEmpty():
+        return matched
     settled = _verified(met, lines, rule)
     left_open = met.select("line", *kind).join(corpus_sized(settled), "line", "left_anti")
-    return settled.union(_verified(left_open.join(corpus_sized(holders), kind).where("other < line"), lines, rule))
+    paired = _verified(left_open.join(corpus_sized(holders), kind).where("other < line"), lines, rule)
+    return matched.union(settled).union(paired)
+
+
+def _offers(variants: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each `line` with at most one earlier `other` per variant. The fewer words they delete, the lower its `rank`.
+
+    A variant meets a single row, with its earliest holder and its nearest, however many lines hold it.
+    """
+    holder = "struct(other, its_extra, its_lacking)"
+    leaders = holders.groupBy("key").agg(
+        F.expr(f"min({holder}) AS earliest"),
+        F.expr(f"min_by({holder}, struct(its_extra + its_lacking, other)) AS nearest"),
+    )
+    offer = " ".join(f"WHEN {_may_be_close(f'{name}.')} THEN {name}" for name in ("nearest", "earliest"))
+    led = variants.join(corpus_sized(splittable(leaders)), "key").selectExpr("*", f"CASE {offer} END AS offer")
+    offers = led.where("offer IS NOT NULL").select("line", "extra", "lacking", "offer.*")
+    pairs = offers.groupBy("line", "other").agg(F.expr("min(extra + lacking + its_extra + its_lacking) AS deleted"))
+    return pairs.selectExpr("line", "other", "row_number() OVER (PARTITION BY line ORDER BY deleted, other) AS rank")
+
+
+def _verified_in_turns(offers: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:
+    """Each `line` that is close to one of its offers. One is enough, so a settled line takes no further turn."""
+    settled = offers.select("line").limit(0)
+    for turn in _TURNS:
+        due = offers.where(turn)
+        if due.isEmpty():
+            break
+        settled = settled.union(_verified(due.join(corpus_sized(settled), "line", "left_anti"), lines, rule))
+    return settled
+
+
+def _may_be_close(holder: str = "") -> str:
+    """SQL for whether a variant's holder, whose columns have this prefix, is earlier than a line and within its reach."""
+    return f"{holder}other < line AND extra + {holder}its_lacking <= reach AND lacking + {holder}its_extra <= reach"
 
 
 def _difference_variants(members: DataFrame, lines: DataFrame, rule: EditRule) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,17 @@ def test_lines_that_are_close_to_each_other_but_not_to_their_hub_are_found_witho
     assert found.intersection(sample) == set(filter(is_repeat, sample)) != set() and work < 2 * len(lines)
 
 
+def test_a_line_with_many_close_ones_around_its_hub_meets_few_of_them(repeats_and_work):
+    # Made-up boilerplate: a paragraph, and versions of it in which six of twelve places are reworded.
+    chance = random.Random(2)
+    paragraph = words(chance, 90)
+    reworded = [set(), *map(set, chance.sample(list(combinations(range(0, 84, 7), 6)), 400))]
+    lines = [[f"new{at}" if at in places else word for at, word in enumerate(paragraph)] for places in reworded]
+    found, work = repeats_and_work(lines)
+    assert found == {at for at, places in enumerate(reworded) if any(len(places ^ each) <= 4 for each in reworded[:at])}
+    assert work < 8 * len(lines)
+
+
 def test_the_query_removes_every_exact_repeat_and_only_the_lines_that_it_lists(spark, data_dir):
     found, seen = by_id(deduplicated_lines(spark, str(data_dir / "sf0.001"))), {()}
     for doc in pq.read_table(data_dir / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pylist():
