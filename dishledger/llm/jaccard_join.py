@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.arrays import Lists, list_array, mix, offsets_of, shingle_sets, sums, word_hashes
 from dishledger.llm.parity_sketch import JaccardBound, folded_sketches, hamming
+from dishledger.llm.shared_keys import shared_holdings
 from dishledger.llm.steps import (
     Columns,
     corpus_sized,
     identified_texts,
+    map_batches,
     map_groups,
     map_slices,
     save,
+    slices,
     with_shared_key,
     without_ids,
 )
@@ -56,7 +59,7 @@ def similarity_groups(
     """
     texts, comparer = identified_texts(docs), _Comparer(shingle_words, JaccardBound(threshold))
     members = _equal_sets(texts, comparer)
-    spokes = _spokes(texts, members.where("doc_id != representative").select("doc_id"), comparer)
+    spokes = _spokes(_shared_blocks(texts, members, comparer))
     involved = corpus_sized(spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct())
     candidates = save(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
 
@@ -106,9 +109,18 @@ class _Comparer:
         halves = (sums(values, sets.offsets).view(np.int64) for values in (sets.values, mix(sets.values)))
         yield [docs["doc_id"], sets.sizes, *halves]
 
-    def block_keys(self, docs: pa.RecordBatch) -> Iterator[Columns]:
-        chosen, bands, spare, keys = self._bound.block_keys(self._sets(docs["text"]))
-        yield [docs["doc_id"].take(chosen), bands, spare, list_array(keys.values.view(np.int64), keys.offsets)]
+    def cuts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """A document is cut for two adjacent bands at most, so the lowest bit of a band tells them apart."""
+        for docs in batches:
+            chosen, bands, blocks, spare = self._bound.cuts(docs["n_shingles"].to_numpy())
+            yield [docs["doc_id"].take(chosen), docs["representative"].take(chosen), bands & 1, blocks, spare]
+
+    def block_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each key with its document. The lowest bit of a key is that of its band."""
+        for docs in slices(batches):
+            chosen, bands, _, keys = self._bound.block_keys(self._sets(docs["text"]))
+            marked = (keys.values.view(np.int64) & ~1) | np.repeat(bands & 1, keys.sizes)
+            yield marked, np.repeat(docs["doc_id"].to_numpy()[chosen], keys.sizes)
 
     def against_hub(self, pairs: pa.RecordBatch) -> Iterator[Columns]:
         hub_texts = pairs["hub_text"].dictionary_encode()
@@ -167,22 +179,33 @@ def _equal_sets(texts: DataFrame, comparer: _Comparer) -> DataFrame:
     return save(members.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS representative"), "members")
 
 
-def _spokes(texts: DataFrame, copies: DataFrame, comparer: _Comparer) -> DataFrame:
+def _shared_blocks(texts: DataFrame, members: DataFrame, comparer: _Comparer) -> DataFrame:
+    """Each `key` that a representative shares with another document, with its `band` and that band's `spare`.
+
+    Most keys occur once. They are sifted out as arrays, in tasks of bounded size, and never become rows.
+    """
+    cuts = map_batches(members, comparer.cuts, "doc_id long, representative long, band long, blocks long, spare long")
+    cuts = save(cuts, "cuts")
+    shared = shared_holdings(texts, comparer.block_keys, cuts.selectExpr("coalesce(sum(blocks), 0)").first()[0])
+    blocks = shared.selectExpr("key", "owner AS doc_id", "key & 1 AS band")
+    # Copies leave only now, when few rows are left. Any earlier, all texts would be shuffled to find them.
+    own_cuts = corpus_sized(cuts.where("doc_id = representative").select("doc_id", "band", "spare"))
+    return save(blocks.join(own_cuts, ["doc_id", "band"]).distinct(), "blocks")
+
+
+def _spokes(blocks: DataFrame) -> DataFrame:
     """Pairs of a `hub` and a `doc_id`. Two similar representatives form such a pair or have a hub in common.
 
     All documents leave out their spare keys in one order, commonest first, so a similar pair keeps the
     rarest key that it shares.
     """
-    blocks = map_slices(texts, comparer.block_keys, "doc_id long, band int, spare int, keys array<long>")
-    shared = with_shared_key(blocks.select("doc_id", "band", "spare", F.explode("keys").alias("key")))
+    shared = with_shared_key(blocks)
     sketch = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
     whole_sketch = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = shared.withColumns(
         {"rank": F.dense_rank().over(sketch), "centrality": F.sum("holders").over(whole_sketch)}
     )
     entries = save(ranked.where("rank > spare").select("key", "doc_id", "centrality"), "buckets")
-    # Copies leave only now, when few rows are left. Any earlier, all sketches would be shuffled to find them.
-    entries = entries.join(copies, "doc_id", "left_anti")
     hubs = entries.groupBy("key").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
     spokes = entries.join(splittable(hubs), "key").where("doc_id != hub").select("hub", "doc_id")
     return save(spokes.distinct(), "spokes")

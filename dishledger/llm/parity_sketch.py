@@ -20,6 +20,15 @@ _BAND_GROWTH = Fraction(3, 2)
 _FOLDED_BITS_PER_ELEMENT = 8
 
 
+class Cuts(NamedTuple):
+    """For some sets, a size band, the number of their blocks there, and how many of these a join may leave out."""
+
+    sets: np.ndarray
+    bands: np.ndarray
+    blocks: np.ndarray
+    spare: np.ndarray
+
+
 class BlockKeys(NamedTuple):
     """For some sets, a size band, the keys of their blocks there, and how many of these a join may leave out."""
 
@@ -51,26 +60,30 @@ class JaccardBound:
         total = len(one) + len(other)
         return total - 2 * len(np.intersect1d(one, other, assume_unique=True)) <= self.max_difference(total)
 
-    def block_keys(self, sets: Lists) -> BlockKeys:
+    def cuts(self, sizes: np.ndarray) -> Cuts:
         """Cut the sketch of each non-empty set for its own size band, and for the band below if it may match there.
 
         A similar pair meets in the band of its smaller set. A band has more blocks than the pigeonhole
         principle needs, so that every set can leave out its commonest keys, such as those of boilerplate.
         """
-        sizes, filled = sets.sizes, np.flatnonzero(sets.sizes)
+        filled = np.flatnonzero(sizes)
         home = np.searchsorted(self._band_tops, sizes[filled])
         visits = np.searchsorted(self._band_tops, -(-sizes[filled] * self._shared // self._union)) < home
         chosen, bands = np.concatenate([filled, filled[visits]]), np.concatenate([home, home[visits] - 1])
         sizes, tops = sizes[chosen], self._band_tops[bands]
         blocks = self.max_difference(tops + self._largest_partner(tops)) * 5 // 4 + 8
         needed = self.max_difference(sizes + np.where(sizes > tops, tops, self._largest_partner(sizes))) + 1
+        return Cuts(chosen, bands, blocks, blocks - needed)
 
-        offsets = offsets_of(blocks)
+    def block_keys(self, sets: Lists) -> BlockKeys:
+        """The key of each block of the sets' `cuts`."""
+        chosen, bands, blocks, spare = self.cuts(sets.sizes)
+        sizes, offsets = sets.sizes[chosen], offsets_of(blocks)
         elements = sets.values[ranges(sets.offsets[chosen], sizes)]
         block = ((elements >> 33).view(np.int64) * np.repeat(blocks, sizes)) >> 31
         parities = mix((np.repeat(bands, blocks) << 40) + ranges(0, blocks))
         np.bitwise_xor.at(parities, np.repeat(offsets[:-1], sizes) + block, elements)
-        return BlockKeys(chosen, bands, blocks - needed, Lists(parities, offsets))
+        return BlockKeys(chosen, bands, spare, Lists(parities, offsets))
 
     def _largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * self._union // self._shared

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dishledger.llm import jaccard_join
 from dishledger.llm.arrays import Lists, mix, offsets_of
 from dishledger.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from dishledger.llm.parity_sketch import JaccardBound, folded_sketches, hamming
@@ -94,5 +95,19 @@ def test_one_document_of_a_large_group_stays(spark):
     assert by_id(kept).keys() == {0, 1_500, 1_502, 1_503, None}
 
 
+def test_keys_that_only_one_document_holds_are_never_counted_as_rows(spark, monkeypatch):
+    count_holders, holders = jaccard_join.with_shared_key, set()
+
+    def recording(blocks):
+        holders.update(row.doc_id for row in blocks.select("doc_id").distinct().collect())
+        return count_holders(blocks)
+
+    monkeypatch.setattr(jaccard_join, "with_shared_key", recording)
+    texts = [" ".join(f"w{number}x{at}" for at in range(2_000)) for number in range(20)]
+    found = by_id(similarity_groups(documents(spark, [*texts, f"{texts[3]} end"]), threshold=0.99))
+    assert [found[number].component_id for number in range(21)] == [*range(20), 3]
+    assert holders == {3, 20}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_groups(documents(spark, [])).isEmpty()
