@@ -1,17 +1,18 @@
 """Write a batch to new Parquet folders, checking its rows and measuring it in the same pass."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dishledger.files import Folder
+from dishledger.files import Folder, materialize
 from dishledger.operators import merge
-from dishledger.operators.lookups import Span
-from dishledger.warehouse.layout import REJECTED, Layout, partition_names, period_of
+from dishledger.operators.lookups import Span, broadcast_if_small
+from dishledger.operators.sizes import row_bytes
+from dishledger.warehouse.layout import REJECTED, Layout, partition_name, partition_names, period_of
 from dishledger.warehouse.table import FIRST_LOAD, ROW_ID, WITHHELD, Merge, Table
 
 _JSON_ROWS_PER_GROUP = 8_192
@@ -37,7 +38,8 @@ class Batch(NamedTuple):
     """Rows that are written but not yet part of a table.
 
     They lie in `folders`, and take the place of the stored partitions that are `rewritten`. The folders of `rejected`
-    rows belong in the quarantine. There is a span for each column that the rows are matched by.
+    rows belong in the quarantine. There is a span for each column that the rows are matched by. After a merge,
+    the folders also hold stored rows that were only copied; `offered` has the others.
     """
 
     folders: list[str]
@@ -46,6 +48,7 @@ class Batch(NamedTuple):
     changes: Changes
     spans: Mapping[str, Span]
     measured: Mapping[str, Any]
+    offered: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -63,22 +66,40 @@ class BatchWriter:
         place = self.layout.columns(self.table)
         place["period"] = f"IF({accepted}, {place['period']}, '{REJECTED}')"
         placed = rows.selectExpr("*", *_named(place))
-        if self.table.sorted_by:
-            placed = placed.orderBy(*self._file_order)
-        elif self.table.partitioning or "bucket" in place:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            placed = placed.hint("rebalance", *place).sortWithinPartitions(*self._file_order)
+        if self.table.sorted_by or self.table.partitioning or "bucket" in place:
+            placed = self._gathered(placed)
         elif self.table.indexed:
             # Each file may span all keys, but once it is sorted, its page index leads a lookup to a few pages.
             placed = placed.sortWithinPartitions(*self._file_order)
         return self._write(placed, measures)
 
-    def merge(self, stored: DataFrame, rows: DataFrame) -> Batch:
-        """Merge rows into the whole `stored` partitions that may hold their keys, with one join and one write.
+    def merge(self, stored: DataFrame, rows: DataFrame, rows_in: Callable[[list[str]], DataFrame]) -> Batch:
+        """Compare rows with the `stored` ones that may hold their keys, and write what that changes.
 
-        A partition is written again only if one of its rows changes or goes. Otherwise just its new rows are written,
-        except in a mirrored table, whose partitions stay whole and sorted.
+        A partition is written again, from the `rows_in` it, only if one of them changes or goes. Otherwise just its
+        new rows are written, except in a mirrored table, whose partitions stay whole and sorted. Both steps spread a
+        large partition over many tasks.
         """
+        table = self.table
+        compared, measured = self._compare(stored, rows)
+        rewritten = sorted(set(measured["rewritten"].split()))
+        changes = Changes(*(measured[kind] for kind in Changes._fields))
+        if not measured["changed"]:
+            return Batch([], [], [], changes, {}, {})
+
+        columns = [name if name in table.key else f"_values.{name}" for name in table.columns]
+        needed = compared.where("_values IS NOT NULL").selectExpr(*columns)
+        if rewritten:
+            outdated = compared.where("action NOT IN ('inserted', 'unchanged')")
+            outdated = broadcast_if_small(outdated, measured["outdated_bytes"])
+            needed = needed.union(merge.without_keys(rows_in(rewritten), outdated, table.key).select(*table.columns))
+        batch = self._write(self._gathered(needed.selectExpr("*", *_named(self.layout.columns(table)))), {})
+        was_copied = f"action = 'unchanged' AND _was_in IN ({', '.join(map(repr, rewritten)) or 'NULL'})"
+        offered = compared.where(f"_values IS NOT NULL OR {was_copied}").selectExpr(*columns)
+        return batch._replace(rewritten=rewritten, changes=changes, measured=batch.measured | measured, offered=offered)
+
+    def _compare(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        """Each offered or deleted key with its `action`, the partition that it `_was_in`, and any new `_values`."""
         table, place = self.table, self.layout.columns(self.table)
         merged = merge.upsert(
             stored.selectExpr("*", f"{place['period']} AS period"),
@@ -88,21 +109,26 @@ class BatchWriter:
             lineage=table.lineage,
             unmatched="deleted" if table.merge is Merge.MIRROR else "kept",
         )
-        # A row that moves to another period is also seen by the partition that it leaves.
-        both_periods = f"explode(array_distinct(array({place['period']}, coalesce(before.period, {place['period']}))))"
-        placed = merged.selectExpr("*", f"{place['period']} AS own_period", *_named(place | {"period": both_periods}))
-        outdates = "period <=> before.period AND action IN ('updated', 'resent', 'deleted')"
-        if table.merge is Merge.MIRROR:
-            outdates = "action != 'unchanged'"
-        flagged = placed.selectExpr("*", f"bool_or({outdates}) OVER (PARTITION BY {', '.join(place)}) AS rewritten")
-
-        rewritten = partition_names({name: name for name in place}, "rewritten")
-        counted, observation = _observed(flagged, self._change_counts() | {"rewritten": rewritten})
-        is_new_here = "before IS NULL OR period != before.period"
-        needed = counted.where(f"period <=> own_period AND action != 'deleted' AND (rewritten OR {is_new_here})")
-        batch = self._write(needed.selectExpr(*table.columns, *place).sortWithinPartitions(*self._file_order), {})
-        counts = observation.get
-        return batch._replace(rewritten=counts.pop("rewritten").split(), changes=Changes(**counts))
+        former_place, is_changed = place | {"period": "before.period"}, "action != 'unchanged'"
+        outdated_places = [former_place, place] if table.merge is Merge.MIRROR else [former_place]
+        key_bytes = row_bytes(rows.select(*table.key))
+        measures = {
+            **self._change_counts(),
+            "changed": f"count_if({is_changed})",
+            "rewritten": " || ' ' || ".join(partition_names(each, is_changed) for each in outdated_places),
+            "outdated_bytes": f"sum(IF({is_changed} AND before IS NOT NULL, {key_bytes}, 0))",
+        }
+        observed, observation = _observed(merged.where("action != 'kept'"), measures)
+        values = ", ".join(["true", *(name for name in table.columns if name not in table.key)])
+        new_values = f"IF(action IN ('unchanged', 'deleted'), NULL, struct({values})) AS _values"
+        compared = observed.selectExpr(*table.key, "action", f"{partition_name(former_place)} AS _was_in", new_values)
+        return materialize(compared), observation.get
+
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
+        if self.table.sorted_by:
+            return placed.orderBy(*self._file_order)
+        return placed.hint("rebalance", *self.layout.columns(self.table)).sortWithinPartitions(*self._file_order)
 
     @property
     def _file_order(self) -> list[str]:
@@ -115,7 +141,7 @@ class BatchWriter:
         was = f"(before IS NOT NULL AND {self._is_shown('before.')})"
         now = f"(action != 'deleted' AND {self._is_shown()})"
         kinds = f"{now} AND NOT {was}", f"{now} AND {was} AND action = 'updated'", f"{was} AND NOT {now}"
-        return {name: f"count_if(period = own_period AND {kind})" for name, kind in zip(Changes._fields, kinds)}
+        return {name: f"count_if({kind})" for name, kind in zip(Changes._fields, kinds)}
 
     def _write(self, placed: DataFrame, measures: Mapping[str, str]) -> Batch:
         """Raises `ConstraintError` if a row, other than a rejected one, breaks a row rule."""

@@ -18,7 +18,7 @@ class Layout:
     """How finely a warehouse is partitioned. It is chosen when the warehouse is created.
 
     Each period of a table that is upserted is split into `buckets` by the hash of its key. One such partition
-    is what a changed row rewrites, and what one task merges. Tables that name no grain of their own use `grain`.
+    is what a changed row rewrites. Tables that name no grain of their own use `grain`.
     """
 
     buckets: int = 1
@@ -43,10 +43,14 @@ class Layout:
         return {"period": period}
 
 
+def partition_name(columns: dict[str, str]) -> str:
+    """SQL for the name of a row's partition."""
+    return " || '/' || ".join(f"'{column}=' || {value}" for column, value in columns.items())
+
+
 def partition_names(columns: dict[str, str], condition: str = "true") -> str:
     """An SQL aggregate: the names of the partitions that hold a row with the `condition`, separated by spaces."""
-    name = " || '/' || ".join(f"'{column}=' || {value}" for column, value in columns.items())
-    return f"array_join(collect_set(IF({condition}, {name}, NULL)), ' ')"
+    return f"array_join(collect_set(IF({condition}, {partition_name(columns)}, NULL)), ' ')"
 
 
 def partition_of(folder: str) -> str:

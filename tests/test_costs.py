@@ -1,7 +1,14 @@
 """What loads and merges cost: their jobs, and what they shuffle and write. All rows are made up for the tests."""
 
+from dataclasses import replace
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
 from dishledger.operators.lookups import Probe, key_set
-from dishledger.warehouse.table import Merge, Table
+from dishledger.warehouse.batches import ConstraintError
+from dishledger.warehouse.table import Merge, Partitioning, Table
 from tests.comparison import assert_same_rows
 
 COUNTERS = Table("counters", {"id": "bigint", "value": "bigint"}, key=("id",), merge=Merge.UPSERT)
@@ -16,3 +23,23 @@ def test_only_a_large_table_is_worth_a_probe(spark, warehouse, configure, monkey
         configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
         assert_same_rows(tx.lookup(COUNTERS, key_set(spark.range(2), ["id"])), [(0, 0), (1, 1)])
         assert probes == expected
+
+
+def test_a_large_partition_is_merged_by_many_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    table = replace(COUNTERS, columns={**COUNTERS.columns, "day": "string"}, partitioning=Partitioning("day", False))
+    with warehouse.transaction() as tx:
+        for value in range(2):
+            ids = spark.range(value * 20_000, 40_000 + value * 20_000, numPartitions=8)
+            tx.merge(table, ids.selectExpr("id", f"{value} AS value", "'2024-01-05' AS day"))
+    [folder] = tx.folders(table)
+    assert max(pq.read_metadata(file).num_rows for file in Path(tx.folder.path(folder)).glob("*.parquet")) <= 30_000
+    assert_same_rows(tx.read(table).drop("day"), [(key, int(key >= 20_000)) for key in range(60_000)])
+    assert tx.changes(table) == (60_000, 20_000, 0)
+
+
+def test_a_key_that_comes_both_unchanged_and_changed_is_refused(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.merge(COUNTERS, spark.range(3).selectExpr("id", "0 AS value"))
+    with pytest.raises(ConstraintError, match="unique"), warehouse.transaction() as tx:
+        tx.merge(COUNTERS, spark.range(2).selectExpr("id AS value", "1 AS id"))
