@@ -111,11 +111,12 @@ class BatchWriter:
         )
         former_place, is_changed = place | {"period": "before.period"}, "action != 'unchanged'"
         outdated_places = [former_place, place] if table.merge is Merge.MIRROR else [former_place]
-        key_bytes = row_bytes(rows.select(*table.key))
+        key_bytes = self._key_bytes(rows)
         measures = {
             **self._change_counts(),
             "changed": f"count_if({is_changed})",
             "rewritten": " || ' ' || ".join(partition_names(each, is_changed) for each in outdated_places),
+            "checked_bytes": f"sum({key_bytes})",
             "outdated_bytes": f"sum(IF({is_changed} AND before IS NOT NULL, {key_bytes}, 0))",
         }
         observed, observation = _observed(merged.where("action != 'kept'"), measures)
@@ -134,6 +135,9 @@ class BatchWriter:
     def _file_order(self) -> list[str]:
         return [*self.layout.columns(self.table), *(self.table.sorted_by or self.table.key)]
 
+    def _key_bytes(self, rows: DataFrame) -> str:
+        return row_bytes(rows.select(*dict.fromkeys([*self.table.key, *self.table.searched_columns])))
+
     def _is_shown(self, prefix: str = "") -> str:
         return f"NOT {prefix}{WITHHELD}" if WITHHELD in self.table.columns else "true"
 
@@ -153,6 +157,7 @@ class BatchWriter:
             **{f"span_{name}": Span.sql(f"IF({accepted}, {name}, NULL)") for name in table.searched_columns},
             "last_row_id": f"max({ROW_ID if ROW_ID in table.columns else 'bigint(NULL)'})",
             "shown_rows": f"count_if({accepted} AND {self._is_shown()})",
+            "checked_bytes": f"sum({self._key_bytes(placed)})",
             "broken_rule": f"min(IF({accepted}, CASE {broken} END, NULL))",
             "partitions": partition_names({name: name for name in place}),
         }

@@ -1,6 +1,6 @@
 """Enforce unique and foreign keys on the batches of a transaction, against the stored rows too."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,16 @@ from dishledger.operators.merge import union_all, with_keys
 from dishledger.operators.sizes import file_bytes, fits_broadcast
 from dishledger.warehouse.batches import Batch, ConstraintError
 from dishledger.warehouse.layout import period_of
-from dishledger.warehouse.table import Merge, Table
+from dishledger.warehouse.table import BIGINT, DATE, INT, Merge, Table
 
 # Gives a table's rows in some periods (None: all) outside some folders, or None if it has none there.
 type OtherRows = Callable[[Table, list[str] | None, list[str]], DataFrame | None]
 
+_AS_NUMBER = {INT: "bigint({})", BIGINT: "bigint({})", DATE: "bigint(unix_date({}))"}
+
 
 class Addition(NamedTuple):
-    """A batch that has entered a table, its rows, and whether the table held others before."""
+    """A batch that has entered a table, its own rows, and whether the table held others before."""
 
     table: Table
     batch: Batch
@@ -34,40 +36,53 @@ class _Rule(NamedTuple):
     others: DataFrame | None
 
 
-def check_keys(additions: Iterable[Addition], other_rows: OtherRows) -> None:
+def check_keys(additions: Collection[Addition], other_rows: OtherRows) -> None:
     """Raise if a new row repeats a unique key or points at no parent.
 
-    All rules share one scan of each batch and one aggregation, in which keys of any type meet as 128-bit hashes.
+    All rules share one scan of each batch and one aggregation, in which each key is one bit of a word. Close
+    numbers share a word, so a task shuffles up to 64 of them as one row.
     """
+    if _first_breach(additions, other_rows, screening=True) and (breach := _first_breach(additions, other_rows)):
+        raise breach
+
+
+def _first_breach(
+    additions: Collection[Addition], other_rows: OtherRows, screening: bool = False
+) -> ConstraintError | None:
+    """`screening` compares unique keys by half their hash. That misses no breach, but may suspect one wrongly."""
     faults, tallies = [], []
     for addition in additions:
         claims = []
         for rule in _rules(addition, other_rows):
-            claims.append(_tally(len(faults), rule.key, holders=rule.own))
+            place = _place(addition.table, rule.key, by_half_hash=screening and rule.own)
+            claims.append(_tally(len(faults), rule.key, place, holders=rule.own))
             if rule.others is not None:
-                held = _tally(len(faults), rule.key, holders=1)
+                held = _tally(len(faults), rule.key, place, holders=1)
                 tallies.append(_meeting(addition, rule).selectExpr(f"inline(array({held}))"))
             faults.append(ConstraintError(addition.table.name, rule.text))
         if claims:
             tallies.append(addition.rows.selectExpr(f"inline(array({', '.join(claims)}))"))
     if not tallies:
-        return
-    keys = union_all(tallies).where("rule IS NOT NULL").groupBy("rule", "hash_a", "hash_b")
-    broken = keys.agg(F.expr("sum(holders) AS holders")).where("holders != 1").orderBy("rule").first()
-    if broken:
-        raise faults[broken.rule]
+        return None
+    sums = "sum(holders) AS holders", "bit_or(bit) AS named", "bit_or(bit * holders) AS held"
+    words = union_all(tallies).where("rule IS NOT NULL").groupBy("rule", "high", "word").agg(*map(F.expr, sums))
+    broken = words.where("named != held OR holders != bit_count(held)").orderBy("rule").first()
+    return faults[broken.rule] if broken else None
 
 
 def _rules(addition: Addition, other_rows: OtherRows) -> Iterator[_Rule]:
     table, folders = addition.table, addition.batch.folders
     periods = list(map(period_of, folders))
     for key in table.unique_keys:
-        others = None
+        others, own = None, True
+        if key != table.key and addition.batch.offered is not None:
+            # Copied rows lie among the batch's own, so its folders count as holders too.
+            others, own = other_rows(table, None, []), False
         # Any merge but an append has already matched the table's own key with the stored ones.
-        if key != table.key or table.merge is Merge.APPEND:
+        elif key != table.key or table.merge is Merge.APPEND:
             follows = key == table.key and table.partitioning and table.partitioning.follows_key
             others = other_rows(table, periods if follows else None, folders)
-        yield _Rule(f"unique ({', '.join(key)})", key, True, others)
+        yield _Rule(f"unique ({', '.join(key)})", key, own, others)
     for parent in table.parents:
         filed_with_parent = table.partitioning and table.partitioning.day == parent.day_column
         others = other_rows(parent, periods if filed_with_parent else None, [])
@@ -76,12 +91,23 @@ def _rules(addition: Addition, other_rows: OtherRows) -> Iterator[_Rule]:
 
 def _meeting(addition: Addition, rule: _Rule) -> DataFrame:
     """The stored rows that may hold a new key. After a first load, a large table is cut down before any shuffle."""
-    if not addition.joins_stored_rows or fits_broadcast(addition.rows.sparkSession, file_bytes(rule.others)):
+    spark, leading = addition.rows.sparkSession, rule.key[0]
+    if not addition.joins_stored_rows or fits_broadcast(spark, file_bytes(rule.others)):
         return rule.others
-    leading = rule.key[0]
-    return with_keys(addition.batch.spans[leading].narrow(rule.others, leading), addition.rows, rule.key)
+    within = addition.batch.spans[leading].narrow(rule.others, leading)
+    is_small = fits_broadcast(spark, addition.batch.measured["checked_bytes"])
+    return with_keys(within, F.broadcast(addition.rows), rule.key) if is_small else within
+
+
+def _place(table: Table, key: tuple[str, ...], by_half_hash: bool) -> str:
+    """One or two numbers stand for themselves. Any other key has a word of its own, found by a 128-bit hash."""
+    forms = [_AS_NUMBER.get(table.columns[name]) for name in key]
+    if len(key) <= 2 and all(forms) and not set(key[1:]) & set(table.nullable):
+        high, low = ["0L", *(form.format(name) for form, name in zip(forms, key))][-2:]
+        return f"{high} AS high, shiftright({low}, 6) AS word, shiftleft(1L, int({low} & 63)) AS bit"
+    high, low = (f"xxhash64({seed}, {', '.join(key)})" for seed in (1, 2))
+    return f"{'0L' if by_half_hash else high} AS high, {low} AS word, 1L AS bit"
 
 
-def _tally(number: int, key: tuple[str, ...], holders: int) -> str:
-    hashes = f"xxhash64(1, {', '.join(key)}) AS hash_a, xxhash64(2, {', '.join(key)}) AS hash_b"
-    return f"struct(IF({key[0]} IS NULL, NULL, {number}) AS rule, {hashes}, {holders:d} AS holders)"
+def _tally(number: int, key: tuple[str, ...], place: str, holders: int) -> str:
+    return f"struct(IF({key[0]} IS NULL, NULL, {number}) AS rule, {place}, {holders:d} AS holders)"

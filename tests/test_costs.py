@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from dishledger.operators.lookups import Probe, key_set
+from dishledger.warehouse import checks
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, frame
 
 COUNTERS = Table("counters", {"id": "bigint", "value": "bigint"}, key=("id",), merge=Merge.UPSERT)
 
@@ -43,3 +44,26 @@ def test_a_key_that_comes_both_unchanged_and_changed_is_refused(spark, warehouse
         tx.merge(COUNTERS, spark.range(3).selectExpr("id", "0 AS value"))
     with pytest.raises(ConstraintError, match="unique"), warehouse.transaction() as tx:
         tx.merge(COUNTERS, spark.range(2).selectExpr("id AS value", "1 AS id"))
+
+
+def test_close_keys_are_checked_as_one_row(spark, warehouse, monkeypatch):
+    unite, tallies = checks.union_all, []
+    monkeypatch.setattr(checks, "union_all", lambda frames: tallies.append(unite(frames)) or tallies[-1])
+    with warehouse.transaction() as tx:
+        tx.merge(COUNTERS, spark.range(6_400).selectExpr("id", "0 AS value"))
+    with warehouse.transaction() as tx:
+        tx.merge(COUNTERS, spark.range(5).selectExpr("id", "1 AS value"))
+    assert tallies[0].drop("bit").distinct().count() == 100
+    assert tallies[1].count() == 5
+
+
+def test_keys_at_the_ends_of_a_word_are_told_apart(spark, warehouse):
+    parent = Table("parents", {"id": "bigint"}, key=("id",), merge=Merge.APPEND, surrogate="id")
+    child = Table("children", {"id": "bigint"}, key=(), merge=Merge.APPEND, parents=(parent,))
+    ids = [(key,) for key in (-(2**63), -65, -64, -1, 0, 31, 63, 64, 2**63 - 1)]
+    with warehouse.transaction() as tx:
+        tx.merge(parent, frame(spark, ids, parent.schema))
+        tx.merge(child, frame(spark, ids * 2, child.schema))
+    for table, key, rule in ((parent, 63, "unique"), (parent, -1, "unique"), (child, 32, "id in parents")):
+        with pytest.raises(ConstraintError, match=rule), warehouse.transaction() as tx:
+            tx.merge(table, frame(spark, [(key,)], table.schema))
