@@ -22,26 +22,37 @@ def payout_trail(stored: Snapshot) -> DataFrame:
     closed = marts.settled_orders(stored.read(tables.DIM_ORDERS))
     paid = marts.delivered_orders(marts.settled_orders(stored.read_with(tables.ORDER_COURIERS)), sold, delivered)
 
-    def behind(kind: str, mart: Table, orders: DataFrame, items: DataFrame, times_counted: str) -> DataFrame:
+    def counted_in(kind: str, mart: Table, orders: DataFrame, per_sale: str, per_delivery: str) -> DataFrame:
         payouts = stored.read(mart).selectExpr(*mart.key, f"{kind}_id AS payee_id", f"{ROW_ID} AS mart_row_id")
-        return items.join(orders.join(payouts, list(mart.key)), "order_sk").selectExpr(
+        return orders.join(payouts, list(mart.key)).selectExpr(
+            "order_sk",
+            "order_key",
             f"'{kind}' AS payee_kind",
             "payee_id",
             f"{mart.partitioning.day} AS period_start",
             "mart_row_id",
-            "fact",
-            "order_key",
-            "item_id",
-            "fact_row_id",
-            "first_run",
-            "source_id",
-            "amount",
-            f"{times_counted} AS times_counted",
+            f"{per_sale} AS per_sale",
+            f"{per_delivery} AS per_delivery",
         )
 
-    pairs = "IF(fact = 'sale', deliveries, products)"
-    of_restaurants = behind("restaurant", tables.RESTAURANT_SETTLEMENT, closed, sales, "1L")
-    return of_restaurants.union(behind("courier", tables.COURIER_LEDGER, paid, sales.union(deliveries), pairs))
+    # Both payees of an order are found first, so that the far more numerous fact rows are joined only once.
+    of_restaurants = counted_in("restaurant", tables.RESTAURANT_SETTLEMENT, closed, "1L", "0L")
+    payees = of_restaurants.union(counted_in("courier", tables.COURIER_LEDGER, paid, "deliveries", "products"))
+    items = sales.union(deliveries).join(payees, "order_sk")
+    return items.selectExpr(
+        "payee_kind",
+        "payee_id",
+        "period_start",
+        "mart_row_id",
+        "fact",
+        "order_key",
+        "item_id",
+        "fact_row_id",
+        "first_run",
+        "source_id",
+        "amount",
+        "IF(fact = 'sale', per_sale, per_delivery) AS times_counted",
+    ).where("times_counted > 0")
 
 
 def payment_outcomes(stored: Snapshot) -> DataFrame:

@@ -243,6 +243,11 @@ def test_the_trail_of_a_stored_warehouse_keeps_its_ids_and_changes_nothing(spark
     assert stored.changes(tables.FACT_PRODUCT_SALES) == (5, 1, 0) and set(Path(stored.folder.root).rglob("*")) == files
 
 
+def test_the_trail_joins_the_sales_once_for_both_payees(loaded):
+    scans = [text for text in plan_of(trail.payout_trail(loaded)).splitlines() if text.startswith("ReadSchema")]
+    assert len([scan for scan in scans if "total_sum" in scan and "source_id" in scan]) == 1
+
+
 def test_two_loads_into_many_buckets_pay_the_same(spark, awkward_dir, sources_in, tmp_path):
     landing, warehouse = Landing(spark, awkward_dir), Warehouse(spark, str(tmp_path), Layout(3, Grain.DAY))
     for known in (landing.as_seen_at(at("2024-03-01")), landing):
