@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.files import materialize, materialize_measuring
+from dishledger.files import cached, materialize, materialize_measuring
 from dishledger.operators import merge
 from dishledger.operators.lookups import Probe, key_set, lookup_table
 from dishledger.operators.ordering import number_rows
@@ -142,12 +142,13 @@ def merge_deliveries(tx: Transaction, staged_polls: DataFrame) -> DataFrame:
         # With the day that each delivery is stored under, the merge opens no other day of the fact.
         stored_days = tx.lookup(tables.DELIVERY_DAYS, key_set(due, table.key))
         deliveries = merge.update(deliveries, lookup_table(stored_days), table.key)
-    run_together(
-        tx.spark,
-        lambda: tx.load(table, deliveries, cursor=None),
-        lambda: tx.merge(tables.DELIVERY_DAYS, accepted(deliveries)),
-        lambda: tx.update(tables.ORDER_COURIERS, facts.order_couriers(due), orders),
-    )
+    with cached(deliveries):
+        run_together(
+            tx.spark,
+            lambda: tx.load(table, deliveries, cursor=None),
+            lambda: tx.merge(tables.DELIVERY_DAYS, accepted(deliveries)),
+            lambda: tx.update(tables.ORDER_COURIERS, facts.order_couriers(due), orders),
+        )
     tx.advance_cursor(table.name, last_poll)
     return resolved
 

@@ -22,7 +22,7 @@ from dishledger.warehouse import exports, first_wins, registers, tables, trail,
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.load import JOBS, STEPS, jobs_behind, load_warehouse, replay_staging, run_jobs
-from dishledger.warehouse.store import Warehouse
+from dishledger.warehouse.store import Transaction, Warehouse
 from dishledger.warehouse.table import Grain
 from tests.builders import LandingBuilder, at, line
 from tests.brute_force.sources import grouped
@@ -214,6 +214,20 @@ def test_a_poll_opens_only_the_days_of_its_deliveries_and_rewrites_no_order(load
     assert_same_rows(revised.select("delivery_id", "order_sk", "rate", "source_id"), [("d3", 3, 2, 8), ("d4", 4, 1, 7)])
 
 
+def test_a_poll_is_reduced_once_for_the_fact_and_for_its_days(load, monkeypatch):
+    merge, plans = Transaction.merge, {}
+
+    def recording(tx, table, rows, *arguments):
+        plans[table.name] = plan_of(rows)
+        return merge(tx, table, rows, *arguments)
+
+    monkeypatch.setattr(Transaction, "merge", recording)
+    sources = first_day()
+    sources.delivery("d7", "o3", "c2", 5, "2024-02-02 09:30:00")
+    assert load(sources, "fact_deliveries").read(tables.DELIVERY_DAYS).count() == 5
+    assert "InMemoryTableScan" in plans[tables.DELIVERY_DAYS.name]
+
+
 def test_only_a_changed_document_has_its_json_written_again(loaded, load):
     sources = first_day()
     sources.record("order_docs", sources.rows["order_docs"][0][-1])
