@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 _CHECKPOINT_SETUP = threading.Lock()
 
+# Ids and JSON take about half the room that they do with Spark's default codec.
+_PARQUET_OPTIONS = {"compression": "zstd"}
+
 # On a mounted disk Hadoop gives each file a checksum file, and without its native library starts `chmod` for both.
 # Parquet pages carry checksums of their own. Reading ranges on other threads pays only over a network.
 _MOUNTED_DISK_OPTIONS = {
@@ -44,7 +47,7 @@ class Folder:
     @cached_property
     def parquet_options(self) -> dict[str, str]:
         """The options with which Parquet is best read and written on this folder's kind of storage."""
-        return _MOUNTED_DISK_OPTIONS if self.qualified_root().startswith("file:") else {}
+        return _PARQUET_OPTIONS | (_MOUNTED_DISK_OPTIONS if self.qualified_root().startswith("file:") else {})
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))

@@ -67,3 +67,14 @@ def test_keys_at_the_ends_of_a_word_are_told_apart(spark, warehouse):
     for table, key, rule in ((parent, 63, "unique"), (parent, -1, "unique"), (child, 32, "id in parents")):
         with pytest.raises(ConstraintError, match=rule), warehouse.transaction() as tx:
             tx.merge(table, frame(spark, [(key,)], table.schema))
+
+
+def codecs_in(folder: str | Path) -> set[str]:
+    files = [pq.read_metadata(file) for file in Path(folder).rglob("part-*.parquet")]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_stored_tables_are_tightly_compressed(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.merge(COUNTERS, spark.range(10).selectExpr("id", "0 AS value"))
+    assert codecs_in(warehouse.folder.root) == {"ZSTD"}
