@@ -14,6 +14,8 @@ from dishledger.functions import times
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing, Source
 from dishledger.streaming.sink import run_streams
 
+_ROWS_PER_GROUP = 8_192
+
 
 class Replay:
     """A landing table cut into consecutive instalments: the outbox by id, other tables by whole polls.
@@ -32,8 +34,9 @@ class Replay:
             first_seen = (f"WHEN {seen.condition(source)} THEN {number}" for number, seen in enumerate(instalments))
             self.instalments = len(instalments)
             numbered = rows.selectExpr("*", f"CASE {' '.join(first_seen)} END AS instalment")
-        # Every instalment gets files from all tasks, so that the stream can parse it on all cores.
-        numbered.hint("rebalance").write.partitionBy("instalment").parquet(self._folder.path("held"))
+        # Small row groups let the stream parse even a single file on many cores, so no payload need be shuffled.
+        options = self._folder.parquet_options | {"parquet.block.row.count.limit": _ROWS_PER_GROUP}
+        numbered.write.options(**options).partitionBy("instalment").parquet(self._folder.path("held"))
         self.stream = source.stream(landing.spark, self._folder.path("inbox"))
 
     def release(self, number: int) -> None:

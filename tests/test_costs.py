@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from dishledger.operators.lookups import Probe, key_set
+from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
+from dishledger.streaming.replay import Replay
 from dishledger.warehouse import checks
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
@@ -78,3 +80,13 @@ def test_stored_tables_are_tightly_compressed(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.merge(COUNTERS, spark.range(10).selectExpr("id", "0 AS value"))
     assert codecs_in(warehouse.folder.root) == {"ZSTD"}
+
+
+def test_instalments_are_cut_without_a_shuffle_into_files_that_can_be_split(spark, tmp_path):
+    columns = "id", "TIMESTAMP_NTZ '2024-01-01' AS event_ts", "'note' AS event_type", "md5(string(id)) AS event_value"
+    spark.range(30_000, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/{LOYALTY_OUTBOX.file_name}")
+    replay = Replay(Landing(spark, str(tmp_path)), LOYALTY_OUTBOX)
+    held = Path(replay._folder.path("held").removeprefix("file:"))
+    files = [pq.ParquetFile(file) for file in sorted(held.rglob("part-*.parquet"))]
+    assert [key for file in files for key in file.read()["id"].to_pylist()] == list(range(30_000))
+    assert [file.num_row_groups for file in files] == [2, 2, 2]
