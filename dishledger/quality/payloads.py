@@ -19,6 +19,8 @@ MALFORMED_RECORDS = Table(
     nullable=("field", "payload"),
 )
 
+_PROFILE_TOTALS = ("sum(payloads) AS payloads", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
+
 
 def malformed_records(landing: Landing) -> DataFrame:
     """Every record, and every event of a known type, that is not well-formed, with its first unreadable field."""
@@ -57,11 +59,28 @@ def key_profile(landing: Landing) -> DataFrame:
     parsed = texts.selectExpr("*", f"{json_fields.parse_framed('text')} AS framed")
     members = json_fields.framed_object("text", "framed", "map<string,variant>")
     shape = f"map_entries(transform_values({members}, (key, value) -> {json_fields.json_type('value')}))"
-    # Copies of a record are dropped once only its keys are left, so that no payload is shuffled.
-    shapes = parsed.selectExpr("source", "record_id", "seen", f"{shape} AS shape").distinct()
-    keys = shapes.selectExpr("source", "seen", "inline_outer(shape) AS (json_key, json_type)")
-    return (
-        keys.where("json_key IS NOT NULL")
-        .groupBy("source", "json_key", "json_type")
-        .agg(F.count("*").alias("payloads"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    shapes = _count_shapes(parsed.selectExpr("record_id", "seen", f"struct(source, {shape} AS members) AS shape"))
+    keys = shapes.selectExpr("*", "shape.source AS source", "inline(shape.members) AS (json_key, json_type)")
+    return keys.groupBy("source", "json_key", "json_type").agg(*map(F.expr, _PROFILE_TOTALS))
+
+
+def _count_shapes(records: DataFrame) -> DataFrame:
+    """Per `shape`: its `payloads`, of which copies count once, and when it was first and last seen.
+
+    A shape is wide, so a task holds it only once. Apart from it, a record is just one bit of a word under the shape's
+    128-bit digest, and its copies set the same bit.
+    """
+    digests = [f"xxhash64({seed}, shape) AS digest_{seed}" for seed in (1, 2)]
+    halves = records.selectExpr("*", *digests).selectExpr("*", "explode(array(true, false)) AS counts")
+    entries = halves.selectExpr(
+        "digest_1",
+        "digest_2",
+        "IF(counts, NULL, shape) AS shape",
+        "IF(counts, NULL, seen) AS seen",
+        "IF(counts, coalesce(shiftright(record_id, 6), xxhash64(seen)), NULL) AS word",
+        "IF(counts, shiftleft(1L, int(coalesce(record_id, 0) & 63)), 0L) AS bit",
     )
+    sums = "bit_count(bit_or(bit)) AS payloads", "min(seen) AS first_seen", "max(seen) AS last_seen"
+    words = entries.groupBy("digest_1", "digest_2", "word", "shape").agg(*map(F.expr, sums))
+    counts = words.groupBy("digest_1", "digest_2", "shape").agg(*map(F.expr, _PROFILE_TOTALS))
+    return counts.groupBy("digest_1", "digest_2").agg(*map(F.expr, ("max(shape) AS shape", *_PROFILE_TOTALS)))

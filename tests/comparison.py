@@ -34,16 +34,22 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows computing a DataFrame reads from files, before any filter of Spark's own."""
+    return _metric_total(rows, "FileSourceScanExec", "numOutputRows")
 
+
+def rows_shuffled(rows: DataFrame) -> int:
+    return _metric_total(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def _metric_total(rows: DataFrame, operator: str, metric: str) -> int:
     def below(node) -> int:
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return node.metrics().apply("numOutputRows").value()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+        own = node.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())

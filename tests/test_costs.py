@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from dishledger.operators.lookups import Probe, key_set
+from dishledger.quality.payloads import key_profile
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
 from dishledger.streaming.replay import Replay
 from dishledger.warehouse import checks
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
-from tests.comparison import assert_same_rows, frame
+from tests.builders import LandingBuilder
+from tests.comparison import assert_same_rows, frame, rows_shuffled
 
 COUNTERS = Table("counters", {"id": "bigint", "value": "bigint"}, key=("id",), merge=Merge.UPSERT)
 
@@ -90,3 +92,11 @@ def test_instalments_are_cut_without_a_shuffle_into_files_that_can_be_split(spar
     files = [pq.ParquetFile(file) for file in sorted(held.rglob("part-*.parquet"))]
     assert [key for file in files for key in file.read()["id"].to_pylist()] == list(range(30_000))
     assert [file.num_row_groups for file in files] == [2, 2, 2]
+
+
+def test_the_key_profile_counts_copies_once_without_holding_a_row_per_record(spark, tmp_path):
+    sources = LandingBuilder()
+    sources.rows["courier_feed"] = [(seq, sources.now, '{"name": "Some Rider"}') for seq in range(-640, 640)] * 2
+    profile = key_profile(Landing(spark, sources.write(tmp_path)))
+    assert rows_shuffled(profile) < 50
+    assert_same_rows(profile, [("courier_feed", "name", "string", 1_280, sources.now, sources.now)])
