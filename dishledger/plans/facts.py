@@ -31,8 +31,10 @@ _DELIVERY_REJECTIONS = {
 
 
 def decode_payments(staged_events: DataFrame) -> DataFrame:
+    """Lines leave their product's name behind here, as Spark would carry a list's unused fields through every join."""
     payments = payloads.decode_events(staged_events, payloads.PAYMENT_EVENT)
-    return payments.select("event_id", "order_key", "well_formed", "defect", "lines")
+    fields = ", ".join(f"lines.{name}" for name in ("product_id", *payloads.LINE_NUMBERS))
+    return payments.selectExpr("event_id", "order_key", "well_formed", "defect", f"arrays_zip({fields}) AS lines")
 
 
 def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: D
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("* EXCEPT (line)", "line.*")
         .join(dim_products.select("product_id", "product_sk"), "product_id", "left")
-        .drop("product_id", "product_name")
+        .drop("product_id")
     )
     unknown = lines.where("order_sk IS NOT NULL AND line_no IS NOT NULL AND product_sk IS NULL")
     spoiled = lookup_table(unknown.selectExpr("event_id", "true AS has_unknown_product").distinct())

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from dishledger.operators.lookups import Probe, key_set
+from dishledger.plans.facts import decode_payments
 from dishledger.quality.payloads import key_profile
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
 from dishledger.streaming.replay import Replay
 from dishledger.warehouse import checks
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
-from tests.builders import LandingBuilder
+from tests.builders import LandingBuilder, line
 from tests.comparison import assert_same_rows, frame, rows_shuffled
 
 COUNTERS = Table("counters", {"id": "bigint", "value": "bigint"}, key=("id",), merge=Merge.UPSERT)
@@ -100,3 +101,12 @@ def test_the_key_profile_counts_copies_once_without_holding_a_row_per_record(spa
     profile = key_profile(Landing(spark, sources.write(tmp_path)))
     assert rows_shuffled(profile) < 50
     assert_same_rows(profile, [("courier_feed", "name", "string", 1_280, sources.now, sources.now)])
+
+
+def test_a_product_name_is_judged_but_not_carried_to_the_joins(spark, tmp_path):
+    sources = LandingBuilder()
+    sources.payment("o1", line("p1", 2, 10))
+    sources.payment("o2", line("p1", 2, 10) | {"product_name": None})
+    payments = decode_payments(Landing(spark, sources.write(tmp_path)).read(LOYALTY_OUTBOX))
+    expected = [(is_named, "p1", 5, 2, 10, 0, 0) for is_named in (True, False)]
+    assert_same_rows(payments.selectExpr("well_formed", "inline(lines)"), expected)
