@@ -78,7 +78,7 @@ def append_by_month(warehouse: Warehouse, table: Table, rows: DataFrame, time: s
     """Append one batch per calendar month of the column `time`, oldest first. The rows are computed only once."""
     months = Folder(warehouse.spark, scratch_folder(warehouse.spark, table.name))
     dated = rows.selectExpr(*table.typed_columns, f"{times.month_of(time)} AS month")
-    dated.hint("rebalance", "month").write.partitionBy("month").parquet(months.path("rows"))
+    dated.write.options(**months.parquet_options).partitionBy("month").parquet(months.path("rows"))
     for month in months.subfolders("rows"):
         append_batch(warehouse, table, warehouse.spark.read.schema(table.schema).parquet(months.path(month)), strict)
 

@@ -11,7 +11,7 @@ from dishledger.plans.facts import decode_payments
 from dishledger.quality.payloads import key_profile
 from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
 from dishledger.streaming.replay import Replay
-from dishledger.warehouse import checks
+from dishledger.warehouse import checks, first_wins
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
 from tests.builders import LandingBuilder, line
@@ -110,3 +110,14 @@ def test_a_product_name_is_judged_but_not_carried_to_the_joins(spark, tmp_path):
     payments = decode_payments(Landing(spark, sources.write(tmp_path)).read(LOYALTY_OUTBOX))
     expected = [(is_named, "p1", 5, 2, 10, 0, 0) for is_named in (True, False)]
     assert_same_rows(payments.selectExpr("well_formed", "inline(lines)"), expected)
+
+
+def test_rows_are_filed_by_month_by_the_tasks_that_read_them(spark, warehouse, monkeypatch):
+    batches = []
+    monkeypatch.setattr(first_wins, "append_batch", lambda warehouse, table, batch, strict: batches.append(batch))
+    time = "make_timestamp_ntz(2024, 1 + id % 2, 1, 0, 0, 0) AS time"
+    rows = spark.range(60, numPartitions=3).selectExpr("id", "0 AS value", time)
+    first_wins.append_by_month(warehouse, COUNTERS, rows, "time")
+    assert [len(batch.inputFiles()) for batch in batches] == [3, 3]
+    for month, batch in enumerate(batches):
+        assert_same_rows(batch, [(key, 0) for key in range(month, 60, 2)])
