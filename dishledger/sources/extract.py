@@ -152,7 +152,8 @@ class Poll:
         """Write under a name that readers skip and then rename, so that staging never sees half a poll."""
         draft = f"{target.file_name}/_draft-{uuid.uuid4().hex}"
         stamped = rows.withColumn("read_ts", F.expr(times.literal(self._as_of)))
-        stamped.to(StructType.fromDDL(target.schema)).write.parquet(self._folder.path(draft))
+        typed = stamped.to(StructType.fromDDL(target.schema))
+        typed.write.options(**self._folder.parquet_options).parquet(self._folder.path(draft))
         if not self._folder.rename(draft, _poll_folder(target, self._as_of)):
             raise OSError(f"Could not publish {self._folder.path(draft)}")
 

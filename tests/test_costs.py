@@ -9,12 +9,13 @@ import pytest
 from dishledger.operators.lookups import Probe, key_set
 from dishledger.plans.facts import decode_payments
 from dishledger.quality.payloads import key_profile
-from dishledger.sources.landing import LOYALTY_OUTBOX, Landing
+from dishledger.sources.extract import Poll
+from dishledger.sources.landing import COURIER_FEED, LOYALTY_OUTBOX, Landing
 from dishledger.streaming.replay import Replay
 from dishledger.warehouse import checks, first_wins
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.table import Merge, Partitioning, Table
-from tests.builders import LandingBuilder, line
+from tests.builders import LandingBuilder, at, line
 from tests.comparison import assert_same_rows, frame, rows_shuffled
 
 COUNTERS = Table("counters", {"id": "bigint", "value": "bigint"}, key=("id",), merge=Merge.UPSERT)
@@ -121,3 +122,10 @@ def test_rows_are_filed_by_month_by_the_tasks_that_read_them(spark, warehouse, m
     assert [len(batch.inputFiles()) for batch in batches] == [3, 3]
     for month, batch in enumerate(batches):
         assert_same_rows(batch, [(key, 0) for key in range(month, 60, 2)])
+
+
+def test_landed_polls_are_tightly_compressed(spark, tmp_path):
+    answer = frame(spark, [(0, "{}")], "row_offset bigint, body string")
+    Poll(spark, str(tmp_path), at("2024-02-01")).pages(answer, COURIER_FEED)
+    assert_same_rows(Landing(spark, str(tmp_path)).read(COURIER_FEED), [(1, at("2024-02-01"), "{}")])
+    assert codecs_in(tmp_path) == {"ZSTD"}
