@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dishledger.files import Folder, materialize
 from dishledger.operators import merge
 from dishledger.operators.lookups import Span, broadcast_if_small
-from dishledger.operators.sizes import row_bytes
+from dishledger.operators.sizes import fits_broadcast, row_bytes
 from dishledger.warehouse.layout import REJECTED, Layout, partition_name, partition_names, period_of
 from dishledger.warehouse.table import FIRST_LOAD, ROW_ID, WITHHELD, Merge, Table
 
@@ -91,9 +91,10 @@ class BatchWriter:
         needed = compared.where("_values IS NOT NULL").selectExpr(*columns)
         if rewritten:
             outdated = compared.where("action NOT IN ('inserted', 'unchanged')")
-            outdated = broadcast_if_small(outdated, measured["outdated_bytes"])
-            needed = needed.union(merge.without_keys(rows_in(rewritten), outdated, table.key).select(*table.columns))
-        batch = self._write(self._gathered(needed.selectExpr("*", *_named(self.layout.columns(table)))), {})
+            placed = self._with_copies(needed, rows_in(rewritten), outdated, measured["outdated_bytes"])
+        else:
+            placed = self._gathered(self._placed(needed))
+        batch = self._write(placed, {})
         was_copied = f"action = 'unchanged' AND _was_in IN ({', '.join(map(repr, rewritten)) or 'NULL'})"
         offered = compared.where(f"_values IS NOT NULL OR {was_copied}").selectExpr(*columns)
         return batch._replace(rewritten=rewritten, changes=changes, measured=batch.measured | measured, offered=offered)
@@ -125,6 +126,27 @@ class BatchWriter:
         compared = observed.selectExpr(*table.key, "action", f"{partition_name(former_place)} AS _was_in", new_values)
         return materialize(compared), observation.get
 
+    def _with_copies(self, new: DataFrame, stored: DataFrame, outdated: DataFrame, outdated_bytes: int) -> DataFrame:
+        """The `new` rows and the `stored` ones that are not `outdated`, ready to be written.
+
+        Keys that are too many to broadcast travel with the rows to the tasks that write, and strike them out there.
+        A join would shuffle every stored row once more.
+        """
+        table, place = self.table, list(self.layout.columns(self.table))
+        if table.sorted_by or fits_broadcast(new.sparkSession, outdated_bytes):
+            copies = merge.without_keys(stored, broadcast_if_small(outdated, outdated_bytes), table.key)
+            return self._gathered(self._placed(new.union(copies.select(*table.columns))))
+        former_place = {name: f"str_to_map(_was_in, '/', '=')['{name}']" for name in place}
+        rows = self._placed(new.selectExpr("*", "true AS _is_new").union(stored.selectExpr(*table.columns, "false")))
+        marks = outdated.selectExpr(*table.key, *_named(former_place))
+        ranged = rows.unionByName(marks, allowMissingColumns=True).repartitionByRange(*self._file_order)
+        is_marked = f"bool_or(_is_new IS NULL) OVER (PARTITION BY {', '.join(self._file_order)}) AS _is_marked"
+        kept = ranged.selectExpr("*", is_marked).where("_is_new OR NOT _is_marked")
+        return kept.select(*table.columns, *place).sortWithinPartitions(*self._file_order)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *_named(self.layout.columns(self.table)))
+
     def _gathered(self, placed: DataFrame) -> DataFrame:
         """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
         if self.table.sorted_by:
