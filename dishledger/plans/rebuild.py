@@ -22,9 +22,9 @@ from dishledger.sources.decoding import Payload, valid
 
 
 class Staging(Protocol):
-    """The accepted rows of the staging layer. Polls come decoded, and the others as text."""
+    """The accepted rows of the staging layer. Documents and polls come decoded, and events as text."""
 
-    def documents(self, collection: source.Source) -> DataFrame: ...
+    def documents(self, collection: source.Source, payload: Payload) -> DataFrame: ...
 
     def events(self) -> DataFrame: ...
 
@@ -35,8 +35,11 @@ class _FreshStaging:
     def __init__(self, landing: source.Landing):
         self._landing = landing
 
-    def documents(self, collection: source.Source) -> DataFrame:
-        return accepted(staging.documents(self._landing.read(collection)))
+    def documents(self, collection: source.Source, payload: Payload) -> DataFrame:
+        records = self._landing.read(collection)
+        if payload.has_list:
+            return dimensions.decode_staged(accepted(staging.documents(records)), payload)
+        return staging.decoded_documents(records, payload)
 
     def events(self) -> DataFrame:
         return accepted(staging.events(self._landing.read(source.LOYALTY_OUTBOX)))
@@ -124,5 +127,5 @@ class Rebuild:
 
     def _staged(self, collection: source.Source, payload: Payload) -> DataFrame:
         """No quarantine is written here, so the documents' text is not carried beyond decoding."""
-        decoded = dimensions.decode_staged(self._staging.documents(collection), payload)
+        decoded = self._staging.documents(collection, payload)
         return decoded.selectExpr("* EXCEPT (object_value)", "CAST(NULL AS string) AS object_value")

@@ -72,6 +72,28 @@ def documents(records: DataFrame, lookback_days: int | None = LOOKBACK_DAYS) ->
     return envelopes.withColumn("object_value", extended_json.unwrap("object_value"))
 
 
+def decoded_documents(records: DataFrame, payload: Payload) -> DataFrame:
+    """What decoding the accepted rows of `documents` gives, for a payload with an id, a change time and no list.
+
+    Removing wrappers changes no field that can be read with them. So only a document with an unreadable field,
+    or one that may be respelled, has its text shuffled, unwrapped and parsed a second time.
+    """
+    columns = [*payload.columns, "well_formed", "defect"]
+    is_staged = f"{payload.key} IS NOT NULL AND {_within_lookback('read_ts', LOOKBACK_DAYS)}"
+    is_final = r"well_formed AND NOT contains(body, '\\' || 'u00')"
+    staged = decode(records, payload).where(is_staged)
+    versions = staged.selectExpr(
+        f"{payload.key} AS object_id",
+        "seq AS first_seq",
+        f"struct({', '.join(columns)}) AS _as_sent",
+        f"IF({is_final}, NULL, body) AS object_value",
+    )
+    latest = collapse(versions, ["object_id"], ["first_seq"], first=["first_seq"])
+    unwrapped = decode(latest.withColumn("object_value", extended_json.unwrap("object_value")), payload, "object_value")
+    values = (f"IF(object_value IS NULL, _as_sent.{name}, {name}) AS {name}" for name in columns)
+    return unwrapped.selectExpr("first_seq", "object_value", *values)
+
+
 def polled_objects(records: DataFrame, payload: Payload) -> DataFrame:
     """One envelope per poll and key. A key that repeats within a poll keeps its first place and its last body."""
     judged = judge(

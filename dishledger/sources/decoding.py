@@ -58,11 +58,14 @@ class Payload:
     def columns(self) -> list[str]:
         return [each.column for each in self.fields]
 
+    @property
+    def has_list(self) -> bool:
+        return any(isinstance(each.read, json_fields.ListOf) for each in self.fields)
+
     @property
     def regular_shape(self) -> json_shapes.Shape | None:
         """The shape that spares most payloads the strict readers. Only with a list does that repay checking it."""
-        has_list = any(isinstance(each.read, json_fields.ListOf) for each in self.fields)
-        return json_shapes.object_shape({each.path: each.read for each in self.fields}) if has_list else None
+        return json_shapes.object_shape({each.path: each.read for each in self.fields}) if self.has_list else None
 
     def only(self, *columns: str) -> "Payload":
         """The same payload with just these fields and no rules, for jobs that need no more."""

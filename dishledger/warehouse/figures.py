@@ -27,8 +27,8 @@ class StoredStaging:
     def __init__(self, stored: Snapshot):
         self._stored = stored
 
-    def documents(self, collection: source.Source) -> DataFrame:
-        return documents.envelopes(self._stored, _STAGED_IN[collection])
+    def documents(self, collection: source.Source, payload: Payload) -> DataFrame:
+        return dimensions.decode_staged(documents.envelopes(self._stored, _STAGED_IN[collection]), payload)
 
     def events(self) -> DataFrame:
         return self._stored.read(tables.STG_EVENTS)

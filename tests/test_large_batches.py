@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from dishledger.operators.verdicts import accepted
+from dishledger.plans import dimensions, staging
+from dishledger.sources.landing import ORDER_DOCS, Landing
+from dishledger.sources.payloads import ORDER
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Grain, Merge, Partitioning, Table
+from tests.builders import LandingBuilder
 from tests.comparison import assert_same_rows, plan_of
 
 READINGS = {"id": "bigint", "value": "bigint", "day": "date"}
@@ -41,3 +46,21 @@ def test_the_rows_that_a_merge_copies_are_shuffled_once(spark, tmp_path, write_p
         tx.merge(table, new)
     assert_same_rows(tx.read(table), new if merge is Merge.MIRROR else new.union(old.where("id < 50")))
     assert shuffles_in(write_plans["readings"]) == 1
+
+
+def test_only_documents_that_unwrapping_may_change_are_parsed_twice(spark, tmp_path):
+    sources = LandingBuilder()
+    sources.order("plain", "r1", "u1", "2024-01-31 10:00:00", "OPEN")
+    sources.order("plain", {"$oid": "r1"}, "u1", {"$date": "2024-01-31T10:00:00.5Z"})
+    sources.order("early", "r1", "u1", "1999-01-31 10:00:00")
+    sources.order("wrapped", "r1", "u1", "2024-01-31 10:00:00", {"$oid": "CLOSED"})
+    sources.order("escaped", "r1", "é", "2024-01-31 10:00:00")
+    sources.order("undated", "r1", "u1", "soon")
+    sources.document("order_docs", "old", update_ts="2020-01-01 00:00:00")
+    sources.record("order_docs", {"_id": "timeless"})
+    records = Landing(spark, sources.write(tmp_path)).read(ORDER_DOCS)
+    decoded = staging.decoded_documents(records, ORDER)
+    from_envelopes = dimensions.decode_staged(accepted(staging.documents(records)), ORDER)
+    assert_same_rows(decoded.drop("object_value"), from_envelopes.drop("object_value"))
+    with_text = decoded.where("object_value IS NOT NULL").select("order_key")
+    assert_same_rows(with_text, [("wrapped",), ("escaped",), ("undated",)])
