@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -73,15 +74,18 @@ class BatchWriter:
             placed = placed.sortWithinPartitions(*self._file_order)
         return self._write(placed, measures)
 
-    def merge(self, stored: DataFrame, rows: DataFrame, rows_in: Callable[[list[str]], DataFrame]) -> Batch:
+    def merge(
+        self, stored: DataFrame, rows: DataFrame, rows_in: Callable[[list[str]], DataFrame], is_new: str = "false"
+    ) -> Batch:
         """Compare rows with the `stored` ones that may hold their keys, and write what that changes.
 
+        Rows with the SQL condition `is_new` are known to have no stored key, and stay out of the join.
         A partition is written again, from the `rows_in` it, only if one of them changes or goes. Otherwise just its
         new rows are written, except in a mirrored table, whose partitions stay whole and sorted. Both steps spread a
         large partition over many tasks.
         """
         table = self.table
-        compared, measured = self._compare(stored, rows)
+        compared, measured = self._compare(stored, rows, is_new)
         rewritten = sorted(set(measured["rewritten"].split()))
         changes = Changes(*(measured[kind] for kind in Changes._fields))
         if not measured["changed"]:
@@ -99,17 +103,18 @@ class BatchWriter:
         offered = compared.where(f"_values IS NOT NULL OR {was_copied}").selectExpr(*columns)
         return batch._replace(rewritten=rewritten, changes=changes, measured=batch.measured | measured, offered=offered)
 
-    def _compare(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    def _compare(self, stored: DataFrame, rows: DataFrame, is_new: str) -> tuple[DataFrame, dict[str, Any]]:
         """Each offered or deleted key with its `action`, the partition that it `_was_in`, and any new `_values`."""
         table, place = self.table, self.layout.columns(self.table)
-        merged = merge.upsert(
-            stored.selectExpr("*", f"{place['period']} AS period"),
-            rows,
-            table.key,
+        upsert = partial(
+            merge.upsert,
+            keys=table.key,
             fixed=table.fixed + table.generated_columns,
             lineage=table.lineage,
             unmatched="deleted" if table.merge is Merge.MIRROR else "kept",
         )
+        dated = stored.selectExpr("*", f"{place['period']} AS period")
+        merged = upsert(dated, rows.where(f"NOT ({is_new})")).union(upsert(dated.limit(0), rows.where(is_new)))
         former_place, is_changed = place | {"period": "before.period"}, "action != 'unchanged'"
         outdated_places = [former_place, place] if table.merge is Merge.MIRROR else [former_place]
         key_bytes = self._key_bytes(rows)

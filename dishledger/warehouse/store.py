@@ -21,7 +21,7 @@ from dishledger.session import prepare, run_together
 from dishledger.warehouse import state
 from dishledger.warehouse.batches import Batch, BatchWriter, Changes
 from dishledger.warehouse.checks import Addition, check_keys
-from dishledger.warehouse.layout import Layout, overlapping, partition_names, partition_of
+from dishledger.warehouse.layout import Layout, overlapping, partition_names, partition_of, period_of
 from dishledger.warehouse.state import State
 from dishledger.warehouse.table import FIRST_LOAD, WITHHELD, Grain, Merge, Table
 
@@ -170,12 +170,23 @@ class Transaction(Snapshot):
     def _writer(self, table: Table) -> BatchWriter:
         return BatchWriter(self.folder, table, self._layout, self.cursor(f"{table.name}.row_id") or 0, self.load_no)
 
+    def _in_new_period(self, table: Table) -> str:
+        """SQL for the rows of an upsert whose keys cannot be stored, because nothing of their period is."""
+        if table.merge is not Merge.UPSERT or not (table.partitioning and table.partitioning.follows_key):
+            return "false"
+        periods = ", ".join(sorted({repr(period_of(folder)) for folder in self.folders(table)}))
+        return f"coalesce({self._layout.columns(table)['period']} NOT IN ({periods}), false)"
+
     def _survey(self, table: Table, rows: DataFrame, measures: Mapping[str, str], condition: str = "true") -> dict:
-        """The `measures` of some rows, and of those with the `condition` their `partitions` and their `key_bytes`."""
+        """The `measures` of some rows, and of those with the `condition` their `partitions`.
+
+        `key_bytes` is the size of the keys among these that must be searched for.
+        """
+        is_sought = f"{condition} AND NOT ({self._in_new_period(table)})"
         aggregates = {
             **measures,
             "partitions": partition_names(self._layout.columns(table), condition),
-            "key_bytes": f"sum(IF({condition}, {row_bytes(rows.select(*table.key))}, 0))",
+            "key_bytes": f"sum(IF({is_sought}, {row_bytes(rows.select(*table.key))}, 0))",
         }
         return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first().asDict()
 
@@ -183,19 +194,19 @@ class Transaction(Snapshot):
         """Write what a batch changes in a table that has rows. Only partitions that may hold its keys are opened."""
         if not measured["partitions"] and table.merge is not Merge.MIRROR:
             return Batch([], [], [], Changes(), {}, measured)
-        writer, folders = self._writer(table), self.folders(table, within)
+        writer, folders, is_new = self._writer(table), self.folders(table, within), self._in_new_period(table)
 
         def folders_of(partitions: Collection[str]) -> list[str]:
             wanted = set(partitions)
             return [folder for folder in folders if partition_of(folder) in wanted]
 
         def merged_with(stored: DataFrame) -> Batch:
-            return writer.merge(stored, rows, lambda partitions: self._scan(table, folders_of(partitions)))
+            return writer.merge(stored, rows, lambda partitions: self._scan(table, folders_of(partitions)), is_new)
 
         def holders(stored: DataFrame) -> DataFrame:
             """Few keys pick their rows before any shuffle. For many, that would only add one."""
-            is_small = fits_broadcast(self.spark, measured["key_bytes"])
-            return merge.with_keys(stored, F.broadcast(rows), table.key) if is_small else stored
+            sought, is_small = rows.where(f"NOT ({is_new})"), fits_broadcast(self.spark, measured["key_bytes"])
+            return merge.with_keys(stored, F.broadcast(sought), table.key) if is_small else stored
 
         if table.merge is Merge.MIRROR:
             batch = merged_with(self._scan(table, folders))

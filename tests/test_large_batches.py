@@ -8,12 +8,13 @@ from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, staging
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
+from dishledger.warehouse import batches
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Grain, Merge, Partitioning, Table
 from tests.builders import LandingBuilder
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, plan_of, rows_shuffled
 
 READINGS = {"id": "bigint", "value": "bigint", "day": "date"}
 
@@ -64,3 +65,16 @@ def test_only_documents_that_unwrapping_may_change_are_parsed_twice(spark, tmp_p
     assert_same_rows(decoded.drop("object_value"), from_envelopes.drop("object_value"))
     with_text = decoded.where("object_value IS NOT NULL").select("order_key")
     assert_same_rows(with_text, [("wrapped",), ("escaped",), ("undated",)])
+
+
+def test_a_batch_of_new_days_shuffles_only_its_corrections_to_compare_them(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    save, shuffled = batches.materialize, []
+    monkeypatch.setattr(batches, "materialize", lambda rows: shuffled.append(rows_shuffled(rows)) or save(rows))
+    table = Table("readings", READINGS, ("id",), Merge.UPSERT, partitioning=Partitioning("day", grain=Grain.DAY))
+    days = spark.range(2_000).selectExpr("id", "DATE '2024-01-01' + int(id DIV 1000) AS day")
+    with warehouse.transaction() as tx:
+        tx.merge(table, days.where("id < 1000").selectExpr("*", "0 AS value"))
+        tx.merge(table, days.where("id >= 995").selectExpr("*", "1 AS value"))
+    assert_same_rows(tx.read(table).drop("day"), [(key, int(key >= 995)) for key in range(2_000)])
+    assert tx.changes(table) == (2_000, 5, 0) and shuffled == [10]
