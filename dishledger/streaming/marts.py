@@ -88,6 +88,9 @@ def _merge_payments(tx: Transaction, events: DataFrame, waiting: Table) -> DataF
 def _merge_deliveries(tx: Transaction, polls: DataFrame) -> DataFrame:
     """Returns the stored orders that the polls touch: those that a delivery names now, and those it is stored under."""
     resolved = accepted(core_jobs.merge_deliveries(tx, staging.decoded_polled_objects(polls, DELIVERY)))
-    stored, order = tx.lookup(tables.DELIVERY_DAYS, key_set(resolved, ["delivery_id"])), ["order_sk", "filed_on"]
-    touched = resolved.select(order).union(stored.select(order))
-    return tx.lookup(tables.DIM_ORDERS, key_set(touched, order, day="filed_on"))
+    touched = resolved.select("order_sk", "filed_on")
+    # A delivery that these polls have added is stored under an order that they name.
+    if tx.start.has(tables.DELIVERY_DAYS):
+        earlier = tx.start.lookup(tables.DELIVERY_DAYS, key_set(resolved, ["delivery_id"]))
+        touched = touched.union(earlier.select(touched.columns))
+    return tx.lookup(tables.DIM_ORDERS, key_set(touched, touched.columns, day="filed_on"))

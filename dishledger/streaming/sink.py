@@ -59,14 +59,17 @@ def merge_polls(
 
     While the table `retries` has rows, `merge` is called at every trigger, even if nothing has arrived.
     """
-    folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B')) AS folder"
-    arrivals = union_all(rows.selectExpr(f"'{source.name}' AS source", folder) for source, rows in streams.items())
+    folder = "url_decode(replace(regexp_replace(file, '/[^/]*$', ''), '+', '%2B')) AS folder"
+    file = "_metadata.file_path AS file"
+    arrivals = union_all(rows.selectExpr(f"'{source.name}' AS source", file) for source, rows in streams.items())
     if retries:
         ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         arrivals = arrivals.union(ticks.selectExpr("NULL", "NULL"))
 
     def merge_folders(tx: Transaction, batch: DataFrame) -> None:
-        arrived = batch.where("source IS NOT NULL").distinct().collect()
+        # Cutting a path costs more than reading a row, so it is done once per file.
+        files = batch.where("source IS NOT NULL").distinct()
+        arrived = files.selectExpr(f"inline(collect_set(struct(source, {folder})))").collect()
         if not (arrived or retries and tx.has(retries)):
             return
         unread, cursor_moves = [], []

@@ -22,7 +22,7 @@ from dishledger.warehouse import exports, first_wins, registers, tables, trail,
 from dishledger.warehouse.batches import ConstraintError
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.load import JOBS, STEPS, jobs_behind, load_warehouse, replay_staging, run_jobs
-from dishledger.warehouse.store import Transaction, Warehouse
+from dishledger.warehouse.store import Snapshot, Transaction, Warehouse
 from dishledger.warehouse.table import Grain
 from tests.builders import LandingBuilder, at, line
 from tests.brute_force.sources import grouped
@@ -329,6 +329,21 @@ def test_a_batch_neither_reads_nor_writes_the_sales_and_marts_of_other_months(wa
     assert rows_of(february.select("courier_id", "courier_reward_sum")) == [("c1", 400)]
 
 
+def test_the_ledger_stream_does_not_search_the_deliveries_that_it_has_just_added(warehouse, tmp_path, monkeypatch):
+    lookup, searched = Snapshot.lookup, set()
+
+    def recording(stored, table, keys):
+        searched.update(stored.folders(table) if table is tables.DELIVERY_DAYS else [])
+        return lookup(stored, table, keys)
+
+    monkeypatch.setattr(Snapshot, "lookup", recording)
+    sources, earlier = first_day(), warehouse.snapshot().folders(tables.DELIVERY_DAYS)
+    sources.delivery("d7", "o3", "c1", 5, "2024-02-02 09:30:00")
+    follow("courier_ledger", as_polls(sources, tmp_path), warehouse)
+    months = views.ledger(warehouse.snapshot()).select("courier_id", "settlement_month")
+    assert sorted(rows_of(months)) == [("c1", 1), ("c1", 2)] and searched == set(earlier)
+
+
 def test_a_delivery_whose_order_waited_is_paid_without_a_new_poll(load):
     sources = first_day()
     sources.order("o5", "r2", "late", "2024-03-01 09:00:00")
