@@ -95,12 +95,20 @@ class KeySet(NamedTuple):
     def rows(self) -> DataFrame:
         return broadcast_if_small(self.saved, self.size)
 
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.saved.sparkSession, self.size)
+
+    def narrow(self, others: DataFrame) -> DataFrame:
+        """The rows that may match a key, as far as their scan can tell. Nothing is shuffled."""
+        leading = self.saved.columns[0]
+        within = self.span.narrow(others, leading)
+        return probed(within, self.saved, leading) if self.days is None else within
+
     def pick(self, others: DataFrame) -> DataFrame:
         """The rows of a much larger table that match a key in all the columns that both have."""
-        shared, leading = [name for name in self.saved.columns if name in others.columns], self.saved.columns[0]
-        within = self.span.narrow(others, leading)
-        narrowed = probed(within, self.saved, leading) if self.days is None else within
-        return narrowed.join(self.rows, shared, "left_semi")
+        shared = [name for name in self.saved.columns if name in others.columns]
+        return self.narrow(others).join(self.rows, shared, "left_semi")
 
 
 def key_set(rows: DataFrame, keys: Sequence[str], day: str | None = None) -> KeySet:

@@ -56,9 +56,14 @@ def resolve_payments(payments: DataFrame, dim_orders: DataFrame, dim_products: D
     return lines.join(spoiled, "event_id", "left").selectExpr(*lines.columns, rejection)
 
 
+def first_lines(resolved_payments: DataFrame) -> DataFrame:
+    """One row per payment."""
+    return resolved_payments.where("coalesce(line_no, 0) = 0")
+
+
 def payment_verdicts(resolved_payments: DataFrame) -> DataFrame:
     """The `event_id` and `rejection` of each payment."""
-    return resolved_payments.where("coalesce(line_no, 0) = 0").select("event_id", "rejection")
+    return first_lines(resolved_payments).select("event_id", "rejection")
 
 
 def sales(resolved_payments: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def refresh_settlement(tx: Transaction, touched_orders: DataFrame) -> None:
     dated = tx.read(tables.DIM_ORDERS).where(f"order_day IN ({', '.join(f'DATE {day!r}' for day in days.days)})")
     on_those_days = days.pick(marts.settled_orders(dated))
     orders = key_set(on_those_days, ["order_sk", "filed_on", *marts.RESTAURANT_DAY], day="filed_on")
-    _settle(tx, orders.rows, tx.lookup(tables.FACT_PRODUCT_SALES, orders))
+    sales = tx.read(tables.FACT_PRODUCT_SALES, orders.days)
+    # Many orders could pick their sales only by shuffling each. They meet the far fewer sums per order instead.
+    _settle(tx, orders.rows, orders.pick(sales) if orders.is_small else orders.narrow(sales))
 
 
 def load_ledger(tx: Transaction) -> None:

@@ -1,6 +1,7 @@
 """How often batches that are too large to broadcast are shuffled. All rows are made up for the tests."""
 
 import re
+import shutil
 
 import pytest
 
@@ -8,12 +9,13 @@ from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, staging
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
-from dishledger.warehouse import batches
+from dishledger.warehouse import batches, mart_jobs, tables, views
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
+from dishledger.warehouse.load import jobs_behind, run_jobs
 from dishledger.warehouse.store import Warehouse
 from dishledger.warehouse.table import Grain, Merge, Partitioning, Table
-from tests.builders import LandingBuilder
+from tests.builders import LandingBuilder, line
 from tests.comparison import assert_same_rows, plan_of, rows_shuffled
 
 READINGS = {"id": "bigint", "value": "bigint", "day": "date"}
@@ -78,3 +80,39 @@ def test_a_batch_of_new_days_shuffles_only_its_corrections_to_compare_them(spark
         tx.merge(table, days.where("id >= 995").selectExpr("*", "1 AS value"))
     assert_same_rows(tx.read(table).drop("day"), [(key, int(key >= 995)) for key in range(2_000)])
     assert tx.changes(table) == (2_000, 5, 0) and shuffled == [10]
+
+
+@pytest.fixture(scope="module")
+def first_load(spark, tmp_path_factory) -> Warehouse:
+    sources, folder = LandingBuilder(), tmp_path_factory.mktemp("first_load")
+    sources.user("u1", "Some Guest")
+    sources.restaurant("r1", "Pasta Place", p1=10, p2=20)
+    sources.restaurant("r2", "Steak Stop")
+    for order, restaurant in (("o1", "r1"), ("o2", "r2"), ("o3", "r1")):
+        sources.order(order, restaurant, "u1", "2024-01-31 10:00:00")
+        sources.payment(order, line("p1", 1, 10), line("p2", 1, 20))
+    sources.order("unpaid", "r2", "u1", "2024-01-30 10:00:00")
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    run_jobs(warehouse, jobs_behind("fact_product_sales"), Landing(spark, sources.write(folder / "landing")))
+    return warehouse
+
+
+@pytest.fixture
+def with_sales(spark, first_load, tmp_path) -> Warehouse:
+    """A copy of the warehouse after its first load."""
+    return Warehouse(spark, shutil.copytree(first_load.folder.root, str(tmp_path / "warehouse")))
+
+
+def test_many_orders_are_settled_without_shuffling_their_single_sales(with_sales, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    settle, shuffled = mart_jobs._settle, []
+
+    def recording(tx, orders, sales):
+        shuffled.append(rows_shuffled(sales))
+        settle(tx, orders, sales)
+
+    monkeypatch.setattr(mart_jobs, "_settle", recording)
+    with with_sales.transaction() as tx:
+        mart_jobs.refresh_settlement(tx, tx.read(tables.DIM_ORDERS).where("order_key = 'o1'"))
+    assert_same_rows(views.settlement(tx).select("restaurant_id", "orders_total_sum"), [("r1", 60)])
+    assert shuffled == [0]
