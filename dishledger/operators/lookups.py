@@ -139,6 +139,18 @@ def cut_at_first_miss(rows: DataFrame, position: str, miss: str) -> Queue:
     return Queue(ready=rows.where(is_ready), waiting=rows.where(f"NOT {is_ready}"))
 
 
+def join_in_ranges(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on `keys` that are never null and are unique in `owners`. Each task gets a range of the keys.
+
+    With a day as the first key, the joined rows can be filed by day without another shuffle, and a busy day is split.
+    """
+    values = [name for name in owners.columns if name not in keys]
+    packed = owners.selectExpr(*keys, f"struct({', '.join(values)}) AS _owner")
+    ranged = rows.unionByName(packed, allowMissingColumns=True).repartitionByRange(*keys)
+    matched = ranged.selectExpr("*", f"first(_owner, true) OVER (PARTITION BY {', '.join(keys)}) AS _found")
+    return matched.where("_owner IS NULL AND _found IS NOT NULL").selectExpr(*rows.columns, "_found.*")
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give each row the other columns of the last `history` row with the same keys at or before it.
 

@@ -67,7 +67,9 @@ class BatchWriter:
         place = self.layout.columns(self.table)
         place["period"] = f"IF({accepted}, {place['period']}, '{REJECTED}')"
         placed = rows.selectExpr("*", *_named(place))
-        if self.table.sorted_by or self.table.partitioning or "bucket" in place:
+        if self.table.arranged and "bucket" not in place:
+            placed = placed.sortWithinPartitions(*self._file_order)
+        elif self.table.sorted_by or self.table.partitioning or "bucket" in place:
             placed = self._gathered(placed)
         elif self.table.indexed:
             # Each file may span all keys, but once it is sorted, its page index leads a lookup to a few pages.

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dishledger.functions import times
+from dishledger.operators.lookups import join_in_ranges
 from dishledger.plans.dimensions import ORDER_TIME
 from dishledger.warehouse import tables
 from dishledger.warehouse.store import Snapshot, Warehouse
@@ -31,6 +32,7 @@ SALES_STAR = Table(
     key=("order_key", "product_id"),
     merge=Merge.REPLACE,
     partitioning=Partitioning("order_day", grain=Grain.DAY),
+    arranged=True,
 )
 SETTLEMENT_BY_MONTH = Table(
     "settlement_by_month",
@@ -51,7 +53,12 @@ def sales_star(stored: Snapshot) -> DataFrame:
     )
     products = stored.read(tables.DIM_PRODUCTS).select("product_sk", "product_id", "product_name")
     sales = stored.read(tables.FACT_PRODUCT_SALES).join(products, "product_sk")
-    return sales.join(orders, "order_sk").select(*SALES_STAR.columns)
+    keys = ["filed_on", "order_sk"]
+
+    def exported(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, *(name for name in rows.columns if name in SALES_STAR.columns))
+
+    return join_in_ranges(exported(sales), exported(orders), keys).select(*SALES_STAR.columns)
 
 
 def export_sales_star(warehouse: Warehouse) -> DataFrame:

@@ -62,7 +62,8 @@ class Table:
     parent's surrogate key and points at it. `lineage` columns say where a row's values came from: they are kept
     up to date, but a change in them alone is not counted as an update. The files of an `indexed` table are sorted by
     its key, in small pages and with Parquet Bloom filters. One that `holds_json` has small row groups, since its rows
-    cost far more to parse than to read.
+    cost far more to parse than to read. The batches of an `arranged` table have only a few periods in each task, so
+    its new rows can be written where they are.
     """
 
     name: str
@@ -79,6 +80,7 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     indexed: bool = False
     holds_json: bool = False
+    arranged: bool = False
 
     @property
     def schema(self) -> str:

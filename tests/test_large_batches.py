@@ -9,7 +9,7 @@ from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, staging
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
-from dishledger.warehouse import batches, mart_jobs, tables, views
+from dishledger.warehouse import batches, exports, mart_jobs, tables, views
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.load import jobs_behind, run_jobs
@@ -116,3 +116,11 @@ def test_many_orders_are_settled_without_shuffling_their_single_sales(with_sales
         mart_jobs.refresh_settlement(tx, tx.read(tables.DIM_ORDERS).where("order_key = 'o1'"))
     assert_same_rows(views.settlement(tx).select("restaurant_id", "orders_total_sum"), [("r1", 60)])
     assert shuffled == [0]
+
+
+def test_the_wide_rows_of_the_export_are_never_shuffled(with_sales, write_plans):
+    exported = exports.export_sales_star(with_sales).select("order_key", "restaurant_name", "product_name")
+    orders = ("o1", "Pasta Place"), ("o2", "Steak Stop"), ("o3", "Pasta Place")
+    assert_same_rows(exported, [(*order, dish) for order in orders for dish in ("Dish p1", "Dish p2")])
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", write_plans["sales_star"])
+    assert shuffled and not any("user_name" in columns and "product_name" in columns for columns in shuffled)
