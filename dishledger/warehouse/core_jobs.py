@@ -163,6 +163,7 @@ def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: M
 
     Dimensions grow with the business, while after the first load a batch names only a sliver of them. Its ids
     skip the files of an indexed dimension, and spare one that is too large to broadcast a shuffle in every run.
+    Ids that are too many to broadcast only narrow the scan, since picking by them would shuffle the dimension twice.
     """
     if not stored.has(target):
         return [batch, *(_resolving_columns(stored, table) for table in named)]
@@ -171,7 +172,8 @@ def _with_dimensions(stored: Snapshot, target: Table, batch: DataFrame, named: M
     def needed(table: Table) -> DataFrame:
         rows, ids = _resolving_columns(stored, table), batch.selectExpr(named[table]).toDF(*table.key)
         if not fits_broadcast(stored.spark, file_bytes(rows)):
-            return lookup_table(key_set(ids, table.key).pick(rows))
+            keys = key_set(ids, table.key)
+            return lookup_table(keys.pick(rows) if keys.is_small else keys.narrow(rows))
         return Probe.of(ids, *table.key).narrow(rows) if table.indexed else rows
 
     return [batch, *run_together(stored.spark, *(partial(needed, table) for table in named))]

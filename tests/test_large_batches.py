@@ -9,7 +9,7 @@ from dishledger.operators.verdicts import accepted
 from dishledger.plans import dimensions, staging
 from dishledger.sources.landing import ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
-from dishledger.warehouse import batches, exports, mart_jobs, tables, views
+from dishledger.warehouse import batches, core_jobs, exports, mart_jobs, tables, views
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.load import jobs_behind, run_jobs
@@ -124,3 +124,13 @@ def test_the_wide_rows_of_the_export_are_never_shuffled(with_sales, write_plans)
     assert_same_rows(exported, [(*order, dish) for order in orders for dish in ("Dish p1", "Dish p2")])
     shuffled = re.findall(r"\) Exchange\nInput (.*)", write_plans["sales_star"])
     assert shuffled and not any("user_name" in columns and "product_name" in columns for columns in shuffled)
+
+
+def test_a_dimension_is_narrowed_for_a_large_batch_without_a_shuffle(spark, first_load, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    save, shuffled = core_jobs.lookup_table, []
+    monkeypatch.setattr(core_jobs, "lookup_table", lambda rows: shuffled.append(rows_shuffled(rows)) or save(rows))
+    batch, named = spark.range(2, 4).selectExpr("'o' || id AS order_key"), {tables.DIM_ORDERS: "order_key"}
+    _, orders = core_jobs._with_dimensions(first_load.snapshot(), tables.FACT_PRODUCT_SALES, batch, named)
+    assert_same_rows(orders.select("order_key"), batch)
+    assert shuffled == [0]
