@@ -66,10 +66,11 @@ def payment_verdicts(resolved_payments: DataFrame) -> DataFrame:
     return first_lines(resolved_payments).select("event_id", "rejection")
 
 
-def sales(resolved_payments: DataFrame) -> DataFrame:
+def sales(resolved_payments: DataFrame, by_day: bool = False) -> DataFrame:
     """A judged batch with the last accepted line per order and product, and one row per rejected payment.
 
     A later line replaces an earlier one and is never added to it. Costs are taken as sent.
+    With `by_day`, the shuffle that finds the last lines also arranges them by the day that they are filed on.
     """
     judged = judge(
         resolved_payments.where("IF(rejection IS NULL, line_no IS NOT NULL, coalesce(line_no, 0) = 0)"),
@@ -78,7 +79,8 @@ def sales(resolved_payments: DataFrame) -> DataFrame:
         reason="rejection",
         payload="to_json(struct(event_id, order_key, defect))",
     )
-    return collapse_accepted(judged, SALE_KEY, ["record_id", "line_no"]).drop("line_no")
+    keys = ("filed_on", *SALE_KEY) if by_day else SALE_KEY
+    return collapse_accepted(judged, keys, ["record_id", "line_no"], in_ranges=by_day).drop("line_no")
 
 
 def resolve_deliveries(staged_polls: DataFrame, dim_orders: DataFrame, dim_couriers: DataFrame) -> DataFrame:

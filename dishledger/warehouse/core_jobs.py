@@ -111,7 +111,7 @@ def merge_payments(tx: Transaction, staged_events: DataFrame, waiting: Table | N
         if waiting:
             tx.merge(waiting, past_position(staged_events, "id", tx.cursor(table.name)))
 
-    run_together(tx.spark, lambda: tx.load(table, facts.sales(new), cursor=None), record_verdicts)
+    run_together(tx.spark, lambda: tx.load(table, facts.sales(new, by_day=True), cursor=None), record_verdicts)
     return merge.with_keys(orders, facts.first_lines(resolved), ["order_sk"])
 
 
