@@ -43,10 +43,15 @@ def envelopes(stored: Snapshot, collection: StagedCollection) -> DataFrame:
 def decoded(stored: Snapshot, collection: StagedCollection, payload: Payload, after: int | None) -> DataFrame:
     """The documents first staged `after` a cursor, decoded. Only invalid ones keep their text, so little is shuffled.
 
-    No body is older than its document, so the cursor prunes the log of bodies too.
+    No body is older than its document, so the cursor prunes the log of bodies too. Until a stored document
+    is sent again, that log has just one body for each, and the keys need not be joined.
     """
-    bodies = decode(past_position(_texts(stored, collection), "body_seq", after), payload, "object_value")
+    is_revised = stored.changes(collection.keys).updated > 0
+    position = "body_seq" if is_revised else "first_seq"
+    bodies = decode(past_position(_texts(stored, collection, position), position, after), payload, "object_value")
     narrow = bodies.selectExpr("* EXCEPT (object_value)", "IF(defect IS NULL, NULL, object_value) AS object_value")
+    if not is_revised:
+        return narrow
     current = past_position(stored.read(collection.keys), "first_seq", after).select("body_seq", "first_seq")
     return narrow.join(current, "body_seq").drop("body_seq")
 
@@ -55,5 +60,5 @@ def _store(tx: Transaction, collection: StagedCollection, versions: DataFrame) -
     tx.merge(collection.keys, tx.load(collection.bodies, versions, cursor="max(record_id)"))
 
 
-def _texts(stored: Snapshot, collection: StagedCollection) -> DataFrame:
-    return stored.read(collection.bodies).where("object_value IS NOT NULL").select("body_seq", "object_value")
+def _texts(stored: Snapshot, collection: StagedCollection, position: str = "body_seq") -> DataFrame:
+    return stored.read(collection.bodies).where("object_value IS NOT NULL").select(position, "object_value")

@@ -9,7 +9,7 @@ from dishledger.operators.verdicts import accepted, collapse_accepted, collapse_
 from dishledger.plans import dimensions, staging
 from dishledger.sources.landing import LOYALTY_OUTBOX, ORDER_DOCS, Landing
 from dishledger.sources.payloads import ORDER
-from dishledger.warehouse import batches, core_jobs, exports, mart_jobs, tables, views
+from dishledger.warehouse import batches, core_jobs, documents, exports, mart_jobs, tables, views
 from dishledger.warehouse.batches import BatchWriter
 from dishledger.warehouse.layout import Layout
 from dishledger.warehouse.load import jobs_behind, run_jobs
@@ -158,3 +158,14 @@ def test_one_shuffle_finds_the_last_lines_and_files_them_by_day(spark, with_sale
     assert_same_rows(views.sales(tx).select("product_id", "total_sum"), [("p1", 12), ("p2", 20)])
     assert_same_rows(tx.read(table.quarantine).drop("payload"), [(3, "unknown_order")])
     assert shuffles_in(write_plans[table.name]) == 1
+
+
+def test_documents_are_joined_with_their_keys_only_once_one_was_sent_again(spark, warehouse, tmp_path):
+    sources = LandingBuilder()
+    sources.order("o1", "r1", "u1", "2024-01-31 10:00:00", "NEW")
+    for status, is_joined in (("OPEN", False), ("CLOSED", True)):
+        sources.order("o1", "r1", "u1", "2024-01-31 10:00:00", status)
+        stored = run_jobs(warehouse, ["stg_orders"], Landing(spark, sources.write(tmp_path / status)))
+        orders, later = (documents.decoded(stored, tables.STG_ORDERS, ORDER, after) for after in (None, 1))
+        assert_same_rows(orders.select("first_seq", "order_status"), [(1, status)])
+        assert later.isEmpty() and ("Join" in plan_of(orders)) == is_joined
