@@ -34,6 +34,8 @@ _WORD_END = 0x200
 
 _SLICE_BYTES = 2 << 20
 _MAX_CACHED_CHUNKS, _MAX_CACHED_CHUNK_CHARS = 600_000, 40
+_MAX_CACHE_PIECES = 64
+_ENCODED_CHUNKS = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
 _PROBE_TEXT = "It's  a test,\n\n of 12 cuts. \n\tÉté (x)\ny "
 
 
@@ -97,7 +99,7 @@ class Codec:
             {self._symbols(text): token for text, token in model["vocab"].items()},
             [(self._symbols(left), self._symbols(right)) for left, right in merges],
         )
-        self._cache: dict[str, bytes] = {}
+        self._cache = _ENCODED_CHUNKS.empty_table()
 
         # Without a decoder, a text is its tokens as they are written, with spaces between them.
         self._separator = b"" if spec["decoder"] else b" "
@@ -112,9 +114,7 @@ class Codec:
         """The ids of each text. Every distinct chunk of the texts is encoded once."""
         chunks, firsts = _chunks(texts)
         distinct = chunks.dictionary_encode()
-        cached = self._cache.get
-        packed = [cached(chunk) or self._encode_chunk(chunk) for chunk in distinct.dictionary.to_numpy(False)]
-        data, offsets = utf8(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        data, offsets = utf8(self._packed_ids(distinct.dictionary).take(distinct.indices))
         return Lists(data.view(np.int32), offsets[firsts] // 4)
 
     def decode(self, ids: Lists) -> list[str]:
@@ -128,6 +128,26 @@ class Codec:
     def _splitter(self) -> "_WordSplitter":
         return _WordSplitter(self._text_rules)
 
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks as bytes. The cache is looked up in the chunks, so it needs no hash table."""
+        places = pc.index_in(self._cache["chunk"], chunks)
+        known, known_ids = places.drop_null().to_numpy(), self._cache["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(chunks)), known)
+        new_chunks = chunks.take(new)
+        new_ids = pa.array([self._encode_chunk(chunk) for chunk in new_chunks.to_numpy(False)], pa.large_binary())
+        self._remember(pa.table([new_chunks, new_ids], schema=_ENCODED_CHUNKS))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, encoded: pa.Table) -> None:
+        """Add the short chunks to the cache. As Python objects they would take several times the memory."""
+        short = encoded.filter(pc.less_equal(pc.utf8_length(encoded["chunk"]), _MAX_CACHED_CHUNK_CHARS))
+        if len(self._cache) + len(short) > _MAX_CACHED_CHUNKS:
+            # Common chunks are met early, so the later half holds the rare ones.
+            self._cache = self._cache[: _MAX_CACHED_CHUNKS // 2]
+        self._cache = pa.concat_tables([self._cache, short])[:_MAX_CACHED_CHUNKS]
+        if self._cache["chunk"].num_chunks > _MAX_CACHE_PIECES:
+            self._cache = self._cache.combine_chunks()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         ids = []
         for part in self._special_pattern.split(chunk):
@@ -136,14 +156,7 @@ class Codec:
                 continue
             for word in self._splitter.words(part):
                 ids += self._encoder.encode(_with_word_end(word) if self._suffix else word)
-        packed = array("i", ids).tobytes()
-        if len(self._cache) >= _MAX_CACHED_CHUNKS:
-            # Common chunks are met early, so the later half holds the rare ones.
-            for _ in range(_MAX_CACHED_CHUNKS // 2):
-                self._cache.popitem()
-        if len(chunk) <= _MAX_CACHED_CHUNK_CHARS:
-            self._cache[chunk] = packed
-        return packed
+        return array("i", ids).tobytes()
 
     def _symbols(self, token: str) -> str:
         stem = token.removesuffix(self._suffix)

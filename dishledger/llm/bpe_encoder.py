@@ -8,7 +8,9 @@ encoding, so a position that failed is never tried again and the time is linear
 """
 
 import math
+from array import array
 from collections.abc import Sequence
+from functools import cached_property
 
 import ahocorasick
 
@@ -22,7 +24,6 @@ class BacktrackingEncoder:
     def __init__(self, tokens: dict[str, int], merges: Sequence[tuple[str, str]]):
         self._id_count = size = max(tokens.values()) + 1
         self._pair_ranks: dict[int, int] = {}
-        self._known_pairs: dict[int, bool] = {}
         self._ranks, self._left_parts, self._right_parts = [-1] * size, [_NO_TOKEN] * size, [_NO_TOKEN] * size
         usable = {text: token for text, token in tokens.items() if len(text) == 1}
         for rank, (left, right) in enumerate(merges):
@@ -58,18 +59,24 @@ class BacktrackingEncoder:
                 continue
             untried[position] = shorter[token]
             if chosen:
-                compatible = known.get(chosen[-1] * id_count + token)
-                if not (self._learn_pair(chosen[-1], token) if compatible is None else compatible):
+                pair = chosen[-1] * id_count + token
+                entry = known[pair % _MAX_KNOWN_PAIRS]
+                if entry != pair and (entry == ~pair or not self._learn_pair(chosen[-1], token)):
                     continue
             chosen.append(token)
             position += lengths[token]
         return chosen
 
+    @cached_property
+    def _known_pairs(self) -> array:
+        """A slot holds the number of the last pair that fell into it, or its complement if that is not compatible."""
+        no_pair = self._id_count**2
+        return array("q", [no_pair]) * _MAX_KNOWN_PAIRS
+
     def _learn_pair(self, left: int, right: int) -> bool:
         """Enter a pair in the compatibility table, which is filled on demand because it would have billions."""
-        if len(self._known_pairs) >= _MAX_KNOWN_PAIRS:
-            self._known_pairs.clear()
-        compatible = self._known_pairs[left * self._id_count + right] = self._stay_apart(left, right)
+        pair, compatible = left * self._id_count + right, self._stay_apart(left, right)
+        self._known_pairs[pair % _MAX_KNOWN_PAIRS] = pair if compatible else ~pair
         return compatible
 
     def _stay_apart(self, left: int, right: int) -> bool:

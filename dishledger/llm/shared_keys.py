@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dishledger.llm.arrays import list_array
-from dishledger.llm.steps import Columns, map_batches
+from dishledger.llm.steps import Columns, joined, map_batches
 
 _KEYS_PER_PART = 1 << 19
+# Twice what the keys and owners of a part take, so that a part is usually sorted only once.
+_SORTED_BYTES_AT_ONCE = 32 * _KEYS_PER_PART
 
 # Turns a task's rows into pairs of moderately long arrays: some keys, and the owner of each.
 type KeyMaker = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -80,7 +82,7 @@ def _deal(make_keys: KeyMaker, parts: int, with_keys: bool, batches: Iterator[pa
 
 def _gather(with_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     seen = _Holdings(*np.empty((2, 0), np.int64))
-    for batch in batches:
+    for batch in joined(batches, _SORTED_BYTES_AT_ONCE):
         keys, owners, *found_earlier = (lists.flatten().to_numpy() for lists in batch.drop_columns("part").columns)
         seen, found = _Holdings(*np.hstack([seen, (keys, owners)])).thin_out(with_keys)
         yield from (found_earlier, found)
