@@ -1,8 +1,6 @@
 """Compare query results with expected rows."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -27,9 +25,8 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    """What `explain("formatted")` prints. Loads run in threads, which would mix up captured output."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def rows_scanned(rows: DataFrame) -> int:
